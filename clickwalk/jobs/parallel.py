@@ -1,0 +1,21 @@
+"""Running the independent parts of a build side by side."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+
+def together(spark: SparkSession, *parts: Callable[[], Any]) -> list[Any]:
+    """The results of ``parts``, whose Spark jobs are submitted at the same time.
+
+    Each part ends in stages with few tasks, during which a cluster would otherwise sit idle.
+    """
+    with ThreadPoolExecutor(len(parts)) as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(part)) for part in parts]
+        return [part.result() for part in running]

@@ -1,0 +1,78 @@
+"""The arithmetic that a task does for :mod:`clickwalk.operators.linear_systems`."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+# A system is solved when no equation is off by more than this, relative to the size of its terms.
+TOLERANCE = 1e-12
+# Smaller relative residuals are floating-point noise, and chasing them would stall the real ones.
+NOISE = 1e-14
+
+_SWEEPS = 32
+# (states solved exactly, cycles). Ordinary traffic needs two or three cycles of the first attempt.
+_ATTEMPTS = ((256, 20), (2048, 2000))
+
+
+def extrapolate(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The mix of the residuals r[0..m] of m sweeps that leaves the least error, and the mix that remains.
+
+    ``gram`` holds the inner products of r[0] - r[1], ..., r[m-1] - r[m] and r[m]. Plain sweeping would
+    add each of r[0..m-1] once; least squares then adds what many more sweeps would have.
+    """
+    norms = np.sqrt(np.diag(gram)[:-1])
+    norms[norms == 0] = 1
+    extra = np.linalg.lstsq(gram[:-1, :-1] / np.outer(norms, norms), gram[:-1, -1] / norms, rcond=1e-13)[0]
+    step = np.append(1 + extra / norms, 0)
+    return step, np.append(1, step[:-1]) - step
+
+
+def _relax(
+    state: np.ndarray, neighbour: np.ndarray, weight: np.ndarray, diagonal: np.ndarray, constant: np.ndarray
+) -> np.ndarray:
+    size = len(diagonal)
+    share = weight / diagonal[state]
+
+    def pull(values: np.ndarray) -> np.ndarray:
+        return np.bincount(state, share * values[neighbour], size)
+
+    def invert_among(core: np.ndarray) -> np.ndarray:
+        slot = np.full(size, -1)
+        slot[core] = np.arange(len(core))
+        inside = (slot[state] >= 0) & (slot[neighbour] >= 0)
+        block = np.eye(len(core))
+        np.subtract.at(block, (slot[state[inside]], slot[neighbour[inside]]), share[inside])
+        return np.linalg.inv(block)
+
+    solution = np.zeros(size)
+    for core_size, cycles in _ATTEMPTS:
+        core = np.argsort(-diagonal)[:core_size]
+        core_inverse = invert_among(core)
+        for _ in range(cycles):
+            residual = constant / diagonal + pull(solution) - solution
+            error = abs(residual) / (1 + abs(solution) + pull(abs(solution)))
+            if (error <= TOLERANCE).all():
+                return solution
+            swept = [np.where(error > NOISE, residual, 0)]
+            for _ in range(_SWEEPS):
+                swept.append(pull(swept[-1]))
+            basis = -np.diff(swept, axis=0, append=0)
+            step, remaining = (mix @ swept for mix in extrapolate((basis * diagonal) @ basis.T))
+            remaining[core] = core_inverse @ remaining[core]
+            solution += step + remaining
+    raise ArithmeticError(f"a system of {size} states has not converged")
+
+
+def solve_table(states: pa.Table, links: pa.Table, unknowns: Sequence[str]) -> pa.Table:
+    """Solve one system: ``states`` with the constants in each of the ``unknowns`` replaced by its solution."""
+    names = states["state"].combine_chunks()
+    state, neighbour = (pc.index_in(links[end], names).to_numpy() for end in ("state", "neighbour"))
+    weight, diagonal = links["weight"].to_numpy(), states["diagonal"].to_numpy()
+    for name in unknowns:
+        solution = _relax(state, neighbour, weight, diagonal, states[name].to_numpy())
+        states = states.set_column(states.schema.get_field_index(name), name, pa.array(solution))
+    return states
