@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,20 +22,32 @@ UNLISTED = "other / unlisted"
 EVENT_CHANNELS = (GOOGLE_ADS, CHATGPT, GOOGLE_ORGANIC, LINKEDIN, DIRECT, OTHER_REFERRAL)
 
 
+def _source() -> Column:
+    """An event's own source, or else its visitor's first; '' without either."""
+    return F.coalesce(blank_to_null("event_source"), or_empty("traffic_source"))
+
+
 def channel_rank() -> Column:
     """An analytics event's channel, as its index in ``EVENT_CHANNELS``."""
-    source = F.coalesce(blank_to_null("event_source"), or_empty("traffic_source"))
+    source = _source()
+    lowered = F.lower(source)
     evidence = {
         GOOGLE_ADS: is_filled("click_id"),
-        CHATGPT: F.lower(source).contains("chatgpt"),
-        GOOGLE_ORGANIC: F.lower(source).contains("google"),
-        LINKEDIN: F.lower(source).contains("linkedin"),
         DIRECT: source.isin("", "(direct)", "(none)"),
+        CHATGPT: lowered.contains("chatgpt"),
+        GOOGLE_ORGANIC: lowered.contains("google"),
+        LINKEDIN: lowered.contains("linkedin"),
     }
     ranks = [(found, EVENT_CHANNELS.index(channel)) for channel, found in evidence.items()]
     return first_match(ranks, EVENT_CHANNELS.index(OTHER_REFERRAL))
 
 
+def assistant_name(assistants: Sequence[str]) -> Column:
+    """The first of the ``assistants`` that an event's source names, unless the event is an ad click."""
+    lowered = F.lower(_source())
+    return F.when(~is_filled("click_id"), first_match((lowered.contains(name), name) for name in assistants))
+
+
 def touch() -> Column:
     """An event's ``ts`` and ``channel_rank`` as one value, of which a session's smallest is its first touch."""
     return F.struct("ts", "channel_rank")

@@ -41,7 +41,7 @@ def is_icp() -> Column:
 
 def size_band(size_text: Column | str) -> Column:
     """The band of the first number in a free-form seat count. Read as a double, it cannot overflow."""
-    size = F.regexp_extract(size_text, "[0-9]+", 0).try_cast("double")
+    size = blank_to_null(F.regexp_extract(size_text, "[0-9]+", 0)).cast("double")
     return first_match([(size >= smallest, band) for band, smallest in reversed(SIZE_BANDS)], UNKNOWN_SIZE)
 
 

@@ -39,12 +39,13 @@ def _or_root(path: Column) -> Column:
     return F.when(path == "", "/").otherwise(path)
 
 
-def normalize_path(path: Column | str, site: SiteSettings) -> Column:
+def normalize_path(path: Column, site: SiteSettings) -> Column:
     """A path without its locale and without one trailing slash, so that a page has one name."""
-    noise = [r"/\z"]
-    if site.locales:
-        noise.insert(0, rf"^/(?:{'|'.join(map(re.escape, site.locales))})(?=/|\z)")
-    return _or_root(F.regexp_replace(path, "|".join(noise), ""))
+    prefixes = [f"/{locale}" for locale in site.locales]
+    noise = rf"^(?:{'|'.join(map(re.escape, prefixes))})(?=/|\z)|/\z"
+    # Most paths are clean, and a pattern costs more than the rest of the scan, so plain tests come first.
+    untidy = path.endswith("/") | F.substring_index(path, "/", 2).isin(prefixes)
+    return first_match([(path.isin("/", ""), "/"), (untidy, _or_root(F.regexp_replace(path, noise, "")))], path)
 
 
 def site_paths(url_list: Column | str, site: SiteSettings) -> Column:
@@ -65,8 +66,9 @@ def hide_entity_id(page: Column, site: SiteSettings) -> Column:
     """One shared name for all the app pages that differ only in the id of a customer's object."""
     if not site.entity_folder:
         return page
-    pattern = rf"^{re.escape(f'{site.entity_folder}/{site.entity_name}')}_[0-9a-f]+\z"
-    return F.when(page.rlike(pattern), f"{site.entity_folder}/:{site.entity_name}").otherwise(page)
+    prefix = f"{site.entity_folder}/{site.entity_name}_"
+    has_id = page.startswith(prefix) & page.rlike(rf"^{re.escape(prefix)}[0-9a-f]+\z")
+    return F.when(has_id, f"{site.entity_folder}/:{site.entity_name}").otherwise(page)
 
 
 def holds_email(name: Column) -> Column:

@@ -16,7 +16,11 @@ WHITE_SPACE = (
 
 def strip(text: Column | str) -> Column:
     """The text without Unicode white space at either end."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    text = F.col(text) if isinstance(text, str) else text
+    # Trimming a set of characters walks the whole string. Text with visible ASCII at both ends skips that.
+    last_byte = F.substring(text.cast("binary"), -1, 1).cast("string")
+    tidy = text.between("!", "~") & last_byte.between("!", "~")
+    return F.when(tidy, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def or_empty(text: Column | str) -> Column:
@@ -42,7 +46,7 @@ def is_filled(name: str) -> Column:
 
 def normalize_identity(text: Column | str) -> Column:
     """An email, domain or tag as a join key: stripped and lower-cased, with '' for null."""
-    return F.lower(strip(or_empty(text)))
+    return or_empty(F.lower(strip(text)))
 
 
 def first_match(rules: Iterable[tuple[Column, object]], otherwise: object = None) -> Column:

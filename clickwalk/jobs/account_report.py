@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from clickwalk.jobs.output import Output
-from clickwalk.jobs.parallel import together
+from clickwalk.parallel import together
 from clickwalk.reports import accounts, exports
 from clickwalk.settings import require
 from clickwalk.sinks.documents import records

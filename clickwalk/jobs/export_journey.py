@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwalk.jobs.output import Output
-from clickwalk.jobs.parallel import together
 from clickwalk.jobs.sections import FunnelChart
+from clickwalk.parallel import together
 from clickwalk.reports import exports
 from clickwalk.settings import SiteSettings, require
 from clickwalk.sinks.scratch import materialize, scratch_scope

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Row
 
 from clickwalk.jobs import inputs
-from clickwalk.jobs.parallel import together
 from clickwalk.operators.funnel import column_balance, require_balance
 from clickwalk.operators.pageviews import SESSION, site_views, site_walk
 from clickwalk.operators.reshape import stack
+from clickwalk.parallel import together
 from clickwalk.reports import exports, lead_sessions, paid, traffic
 from clickwalk.settings import SiteSettings
 from clickwalk.sinks.scratch import materialize, scratch_scope

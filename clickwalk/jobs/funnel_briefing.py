@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickwalk.jobs.output import Output
-from clickwalk.jobs.parallel import together
 from clickwalk.operators import funnel, markov, pageviews
 from clickwalk.operators.reshape import stack
 from clickwalk.operators.sessions import steps_of
+from clickwalk.parallel import together
 from clickwalk.reports import exports, gravity, lead_records, lead_sessions, leads, sales, trends
 from clickwalk.settings import SiteSettings, require
 from clickwalk.sinks.documents import records, render_list

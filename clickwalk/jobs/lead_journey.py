@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from clickwalk.functions.pages import SITE
 from clickwalk.jobs.output import Output
-from clickwalk.jobs.parallel import together
 from clickwalk.jobs.sections import FunnelChart, edge_list, entry_list, page_list
+from clickwalk.parallel import together
 from clickwalk.reports import lead_records, lead_sessions
 from clickwalk.reports.lead_sessions import DOCS_ONLY, PURE_APP
 from clickwalk.settings import SiteSettings, require

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from clickwalk.jobs.output import Output
-from clickwalk.jobs.parallel import together
+from clickwalk.parallel import together
 from clickwalk.reports import lead_journeys
 from clickwalk.reports.leads import ICP_BREAKDOWNS, TEAM_BREAKDOWN, booking_rates, breakdowns, size_bands, weekly_leads
 from clickwalk.settings import SiteSettings, require

@@ -83,11 +83,10 @@ class NightlyRun:
 
     def status(self) -> DataFrame:
         """Per job: the start that finished it, and its documents, headline and build time in the store."""
-        expected = literal_rows(
-            self._output.spark,
-            [(view.job, key, view.headline if key == view.keys[0] else None) for view in self._views for key in view.keys],
-            "job string, payload_key string, headline string",
-        )
+        keys = [
+            (view.job, key, view.headline if key == view.keys[0] else None) for view in self._views for key in view.keys
+        ]
+        expected = literal_rows(self._output.spark, keys, "job string, payload_key string, headline string")
         stored = (
             expected.join(self._output.store.current(), "payload_key", "left")
             .groupBy("job")

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from clickwalk.jobs.output import Output
-from clickwalk.jobs.parallel import together
 from clickwalk.jobs.sections import FunnelChart
 from clickwalk.operators.pageviews import site_views
+from clickwalk.parallel import together
 from clickwalk.reports import paid
 from clickwalk.settings import SiteSettings, require
 from clickwalk.sinks.documents import RenderedList, records, render_list

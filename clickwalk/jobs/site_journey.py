@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from clickwalk.functions.pages import SITE
 from clickwalk.jobs.output import Output
-from clickwalk.jobs.parallel import together
 from clickwalk.jobs.sections import FunnelChart, edge_list, entry_list, page_list
 from clickwalk.operators import pageviews
+from clickwalk.parallel import together
 from clickwalk.reports import traffic
-from clickwalk.reports.lead_sessions import SCOPES
 from clickwalk.settings import SiteSettings, require
 from clickwalk.sinks.documents import records
 from clickwalk.sinks.scratch import materialize, scratch_scope
@@ -27,14 +26,12 @@ _SUMMARY = (
 
 
 def _graph_sections(walk: DataFrame, site: SiteSettings) -> dict[str, list]:
-    """The graph has only marketing pages, so both positions of the chart's scope switch show all of it."""
     graph = materialize(traffic.site_graph(walk, site))
     pages = graph.where("kind = 'page'").withColumns(
         {"page": F.col("src"), "prop": F.lit(SITE), "visits": F.col("n"), "visits_www": F.col("n")}
     )
-    edges = records(edge_list(graph))
-    entries = entry_list(graph.withColumn("scope", F.explode(F.lit(list(SCOPES)))))
-    return {"pages": records(page_list(pages)), "edges": edges, "edgesWww": edges, "entryOrigins": records(entries)}
+    entries = entry_list(graph.withColumn("scope", F.lit("all")))
+    return {"pages": records(page_list(pages)), "edges": records(edge_list(graph)), "entryOrigins": records(entries)}
 
 
 @scratch_scope()

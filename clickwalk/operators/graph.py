@@ -49,15 +49,20 @@ def page_stats(hops: DataFrame, views: DataFrame, visitor: str, **more: Column)
 
     Visitors cannot be added up from hops, so they are counted from the ``views``.
     """
-    totals = hops.groupBy("path").agg(
-        F.sum("n").alias("visits"),
-        F.sum("dwell_s").alias("dwell_s"),
-        views_where("origin IS NOT NULL").alias("entries"),
-        views_where("booked").alias("visits_booked"),
-        views_where("NOT booked").alias("visits_lost"),
-        *(aggregate.alias(name) for name, aggregate in more.items()),
+    visitors = views.groupBy("path").agg(F.count_distinct(visitor).alias("visitors"))
+    return (
+        hops.unionByName(visitors, allowMissingColumns=True)
+        .groupBy("path")
+        .agg(
+            F.sum("n").alias("visits"),
+            F.sum("dwell_s").alias("dwell_s"),
+            F.sum("visitors").alias("visitors"),
+            views_where("origin IS NOT NULL").alias("entries"),
+            views_where("booked").alias("visits_booked"),
+            views_where("NOT booked").alias("visits_lost"),
+            *(aggregate.alias(name) for name, aggregate in more.items()),
+        )
     )
-    return totals.join(views.groupBy("path").agg(F.count_distinct(visitor).alias("visitors")), "path")
 
 
 def fate() -> Column:

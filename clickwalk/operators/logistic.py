@@ -6,8 +6,8 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,14 +62,13 @@ def fit_logistic(training: DataFrame, label: str, max_features: int = 100, ridge
     if not names or positives in (0, rows):
         return LogisticModel(math.log((positives + 1) / (rows - positives + 1)), {})
 
-    values = F.map_from_entries("features")
-    vector = array_to_vector(F.transform(F.lit(names), lambda name: F.coalesce(F.col("values")[name], F.lit(0.0))))
-    # MLlib weighs the penalty against the mean loss, where the prior weighs against the total.
-    penalty = max(ridge / (positives * (1 - positives / rows)), 1e-6)
-    regression = GeneralizedLinearRegression(
-        family="binomial", featuresCol="vector", weightCol="count", regParam=penalty, tol=1e-9
+    values = F.transform(F.lit(names), lambda name: F.coalesce(F.col("by_name")[name], F.lit(0.0)))
+    vectors = cells.withColumn("by_name", F.map_from_entries("features")).select(
+        array_to_vector(values).alias("features"), "label", "count"
     )
-    fitted = regression.fit(materialize(cells.withColumn("values", values).select(vector.alias("vector"), "label", "count")))
+    # MLlib weighs the penalty against the mean loss, where the prior weighs against the total.
+    regression = LogisticRegression(weightCol="count", regParam=ridge / rows, standardization=False)
+    fitted = regression.fit(vectors)
     # Tasks finish in any order, which moves the last digits of a sum; dropping them makes scores repeatable.
     weights = {name: round(float(weight), 6) for name, weight in zip(names, fitted.coefficients, strict=True)}
     return LogisticModel(round(fitted.intercept, 6), weights)

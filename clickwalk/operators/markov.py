@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from clickwalk.operators.graph import BOOKED_END, views_where
 from clickwalk.operators.linear_systems import LinearSystems, solve
 from clickwalk.operators.ranking import with_place
+from clickwalk.operators.reshape import OVERALL, and_overall
 from clickwalk.operators.skew import lookup, settled
 from clickwalk.sinks.scratch import materialize
 
@@ -39,6 +40,7 @@ class Chains:
     """The observed transitions of several chains, which are told apart by the ``model`` columns.
 
     ``transitions`` are hops (see :mod:`clickwalk.operators.graph`) with their session's ``end_state``.
+    Models come from closed lists, such as scopes, lenses or channels, so a row per model is tiny.
     """
 
     model: Sequence[str]
@@ -61,7 +63,7 @@ class Chains:
             views_where("next_path = path").alias("reloads"),
             views_where(_ENDS_BOOKED).alias("booked_ends"),
         )
-        return lookup(pages, base_rates, self.model)
+        return pages.join(F.broadcast(base_rates), list(self.model))
 
 
 def transition_probabilities(chains: Chains, failure_state: Column, kappa: float = DEFAULT_KAPPA) -> DataFrame:
@@ -127,7 +129,7 @@ def entry_gravity(chains: Chains, gravity: DataFrame) -> DataFrame:
     entries = chains.transitions.where(_ENTERS).withColumnRenamed("path", "page")
     return (
         entries.join(gravity, [*chains.model, "page"])
-        .withColumn("origin", F.explode(F.array("origin", F.lit("(all)"))))
+        .withColumn("origin", and_overall("origin"))
         .groupBy(*chains.model, "origin")
         .agg(
             F.sum("n").alias("sessions"),
@@ -191,3 +193,23 @@ def check_chains(
         & F.expr("abs(start_gravity - base_rate - shrinkage / sessions) <= 1e-5")
     )
     return sessions.join(evidence, chains.model, "left").withColumn("passed", passed.eqNullSafe(True)).drop("shrinkage")
+
+
+def removal_effects(chains: Chains, pages: Sequence[str]) -> DataFrame:
+    """Per model and each of a few ``pages``: the share of conversions lost if it became a dead end.
+
+    Gravity says where converting visitors are; this says which pages they cannot do without. Each page
+    gets a chain of its own, unsmoothed so that the intact chain reproduces the base rate exactly.
+    """
+    dead_end = F.col("path") == F.col("removed")
+    variants = chains.transitions.withColumn("removed", F.explode(F.lit(list(pages)).cast("array<string>")))
+    cut = variants.withColumns({name: F.when(~dead_end, F.col(name)) for name in ("next_path", "end_state")})
+    model = [*chains.model, "removed"]
+    starts = entry_gravity(Chains(model, variants), page_gravity(Chains(model, cut), kappas=[0]))
+    return starts.where(F.col("origin") == OVERALL).selectExpr(
+        *chains.model,
+        "removed AS page",
+        "observed AS base_rate",
+        "predicted AS rate_without",
+        "1 - try_divide(predicted, observed) AS removal_effect",
+    )

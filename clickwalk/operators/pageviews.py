@@ -15,7 +15,7 @@ from clickwalk.functions.text import blank_to_null, is_filled
 from clickwalk.operators import sequences as seq
 from clickwalk.operators.funnel import booked_or_exit
 from clickwalk.operators.sequences import OrderedGroups
-from clickwalk.operators.sessions import derive_dwell, follow_views, number_steps
+from clickwalk.operators.sessions import build_walk, dwell_seconds
 from clickwalk.settings import SiteSettings
 
 SESSION = ["visitor_id", "session_id"]
@@ -38,7 +38,7 @@ def page_view_events(events: DataFrame, site: SiteSettings) -> DataFrame:
 def site_views(events: DataFrame, site: SiteSettings) -> DataFrame:
     """The usable page views: session, ``ts`` and normalized ``path``, without the excluded pages."""
     usable = page_view_events(events, site).where(f"{HAS_SESSION} AND page_path IS NOT NULL")
-    views = usable.select(*SESSION, "ts", normalize_path("page_path", site).alias("path"))
+    views = usable.select(*SESSION, "ts", normalize_path(F.col("page_path"), site).alias("path"))
     return views.where(~F.col("path").isin(*site.excluded_paths))
 
 
@@ -60,7 +60,7 @@ def in_session_order(views: DataFrame) -> OrderedGroups:
 
 def session_touches(events: DataFrame, site: SiteSettings) -> DataFrame:
     """The site's events of any name, narrowed to time and channel; ``path`` is set on usable views only."""
-    path = normalize_path("page_path", site)
+    path = normalize_path(F.col("page_path"), site)
     usable_path = F.when(F.expr(IS_PAGE_VIEW) & ~path.isin(*site.excluded_paths), path)
     return (
         on_site(events, site)
@@ -113,20 +113,25 @@ def click_sessions(events: DataFrame, site: SiteSettings) -> DataFrame:
     )
 
 
-def walk_sessions(touches: OrderedGroups, site: SiteSettings) -> DataFrame:
-    """The walk of the sessions in grouped :func:`session_touches`; see :func:`site_walk`.
+def walk_touches(touches: DataFrame, site: SiteSettings, session_facts: DataFrame | None = None) -> DataFrame:
+    """The walk of :func:`session_touches`, joined with any ``session_facts``, at most one row per session.
 
     The other events ride along with the views through the one shuffle and leave once the origin is
     known. That is cheaper than aggregating origins apart and joining them back.
     """
-    views = touches.annotate(
-        first_touch=seq.overall(F.min, touch()), start_date=seq.overall(F.min, "event_date")
-    ).where("path IS NOT NULL")
-    walk = number_steps(derive_dwell(follow_views(views), site.max_dwell_s)).rows()
+    sessions = OrderedGroups.of(touches.withColumn("is_view", F.isnotnull("path")), SESSION, ["is_view", *VIEW_ORDER])
+    if session_facts is not None:
+        sessions = sessions.join(session_facts, SESSION)
+    walk = build_walk(sessions, first_touch=seq.overall(F.min, touch()), start_date=seq.overall(F.min, "event_date"))
     booked = F.col("last_path") == site.form_path
-    return walk.withColumns(
-        {"origin": touch_channel(F.col("first_touch")), "booked": booked, "outcome": booked_or_exit(booked)}
-    ).drop("event_date", "channel_rank", "first_touch", "next_ts", "previous_view", "last_path")
+    derived = {
+        "dwell_s": dwell_seconds(site.max_dwell_s),
+        "origin": touch_channel(F.col("first_touch")),
+        "booked": booked,
+        "outcome": booked_or_exit(booked),
+    }
+    scaffolding = ("is_view", "event_date", "channel_rank", "first_touch", "next_ts", "last_path", "previous_view")
+    return walk.rows().withColumns(derived).drop(*scaffolding)
 
 
 def site_walk(events: DataFrame, site: SiteSettings) -> DataFrame:
@@ -134,7 +139,7 @@ def site_walk(events: DataFrame, site: SiteSettings) -> DataFrame:
 
     Analytics sees few real submissions, so ``booked`` here means that the session ended on the form.
     """
-    return walk_sessions(in_session_order(session_touches(events, site)), site)
+    return walk_touches(session_touches(events, site), site)
 
 
 def latest_event_date(events: DataFrame) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from clickwalk.sources.literals import literal_rows
 
+# The label of the row that totals the others.
+OVERALL = "(all)"
+
 
 def stack(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Tables with the same columns as one, with each table's name in the first column, ``label``."""
@@ -17,18 +20,28 @@ def stack(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, labelled)
 
 
+def _those_that_apply(items: Iterable[tuple[Column, Column]]) -> Column:
+    """The array of the items whose condition holds, built without a lambda so that it is compiled."""
+    return F.concat(*(F.when(applies, F.array(item)).otherwise(F.array()) for applies, item in items))
+
+
 def memberships(conditions: Mapping[str, Column]) -> Column:
     """A generator that repeats a row once for each overlapping group whose condition it meets."""
-    return F.explode(F.array_compact(F.array(*(F.when(met, name) for name, met in conditions.items()))))
+    return F.explode(_those_that_apply((met, F.lit(name)) for name, met in conditions.items()))
+
+
+def and_overall(column: str) -> Column:
+    """A generator that counts a row under its own value and again under ``OVERALL``."""
+    return F.explode(F.array(column, F.lit(OVERALL)))
 
 
 def emit(*records: tuple[Column, Mapping[str, object]]) -> Column:
     """A generator of up to one row per (condition, fields) record, so that one pass feeds them all."""
     structs = (
-        F.when(condition, F.struct(*(F.lit(value).alias(name) for name, value in fields.items())))
+        (condition, F.struct(*(F.lit(value).alias(name) for name, value in fields.items())))
         for condition, fields in records
     )
-    return F.inline(F.array_compact(F.array(*structs)))
+    return F.inline(_those_that_apply(structs))
 
 
 def with_every(counts: DataFrame, column: str, values: Sequence[object]) -> DataFrame:

@@ -14,7 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from clickwalk.operators.skew import HotKeys, find_hot_keys, hot_key_rows, lookup, shuffle_partitions
+from clickwalk.operators.skew import HotKeys, find_hot_keys, lookup
 from clickwalk.sinks.scratch import materialize
 
 _SLICE = "_slice"
@@ -63,6 +63,11 @@ def running_sum(value: Value) -> Measure:
     )
 
 
+def running_count(condition: Column) -> Measure:
+    """The number of rows that meet a condition, up to and including the row."""
+    return running_sum(condition.cast("int"))
+
+
 def position() -> Measure:
     """The row's number in its group, from 1."""
     return running_sum(F.lit(1))
@@ -110,12 +115,10 @@ def overall(aggregate: Callable[[Value], Column], value: Value) -> Measure:
 
 def _cut_into_slices(rows: DataFrame, order: Sequence[str], hot: HotKeys) -> DataFrame:
     """Number consecutive ranges of the hot rows, and store them so that every reader sees the same cuts."""
-    spark = rows.sparkSession
-    tasks = min(1 + hot.rows // hot_key_rows(spark), shuffle_partitions(spark))
-    # The input partition tells identical rows apart, so even a flood of copies is cut.
-    ranged = rows.withColumn(_SLICE, F.spark_partition_id()).repartitionByRange(
-        tasks * _SLICES_PER_TASK, *hot.columns, *order, _SLICE
-    )
+    # Numbering the rows lets even a flood of identical ones be cut. Storing the numbers keeps them the
+    # same in a retried task, and spares the source the extra pass in which Spark looks for the ranges.
+    numbered = materialize(rows.withColumn(_SLICE, F.monotonically_increasing_id()))
+    ranged = numbered.repartitionByRange(hot.tasks * _SLICES_PER_TASK, *hot.columns, *order, _SLICE)
     return materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
 
 
@@ -172,25 +175,26 @@ class OrderedGroups:
             ordinary = lookup(self.ordinary, table, on, how)
         if self.sliced is None:
             return replace(self, ordinary=ordinary)
-        # Both broadcasts hold at most one row per hot key, and the list of hot keys has a fixed limit.
+        # Both broadcasts hold at most one row per hot key, so no more than there are shuffle partitions.
         matching = table.join(F.broadcast(self.sliced.select(*on).distinct()), on, "left_semi")
         return replace(self, ordinary=ordinary, sliced=self.sliced.join(F.broadcast(materialize(matching)), on, how))
 
-    def concatenate(self, column: str, separator: str, name: str) -> DataFrame:
+    def concatenate(self, column: str, separator: str, name: str, keep: Sequence[str] = ()) -> DataFrame:
         """One row per group, with a text column's values joined in order as ``name``.
 
-        A hot group is sorted and joined slice by slice; only the finished pieces meet in its one row.
+        ``keep`` lists columns that are constant within a group. A hot group is sorted and joined slice by
+        slice; only the finished pieces meet in its one row.
         """
 
-        def joined(rows: DataFrame, keys: Sequence[str], order: Sequence[str], text: str) -> DataFrame:
+        def joined(rows: DataFrame, part: Sequence[str], order: Sequence[str], text: str) -> DataFrame:
             items = F.sort_array(F.collect_list(F.struct(*order, F.col(text).alias("_text"))))
-            return rows.groupBy(*keys).agg(F.array_join(items["_text"], separator).alias(name))
+            return rows.groupBy(*self.keys, *keep, *part).agg(F.array_join(items["_text"], separator).alias(name))
 
-        texts = joined(self.ordinary, self.keys, self.order, column)
+        texts = joined(self.ordinary, [], self.order, column)
         if self.sliced is None:
             return texts
-        pieces = joined(self.sliced, [*self.keys, _SLICE], self.order, column)
-        return texts.unionByName(joined(pieces, self.keys, [_SLICE], name))
+        pieces = joined(self.sliced, [_SLICE], self.order, column)
+        return texts.unionByName(joined(pieces, [], [_SLICE], name))
 
     def _each(self, change: Callable[[DataFrame], DataFrame]) -> OrderedGroups:
         sliced = None if self.sliced is None else change(self.sliced)
@@ -212,12 +216,13 @@ class OrderedGroups:
             for name, measure in measures.items()
         }
         # The broadcast has at most one row per slice and one more per hot key, however large the table.
-        joined = self.sliced.join(F.broadcast(materialize(legacies)), slice_keys)
+        # As an outer join on a unique key, it is dropped from plans that read none of these measures.
+        joined = self.sliced.join(F.broadcast(legacies), slice_keys, "left")
         return joined.withColumns(columns).drop(*inherited)
 
 
 def as_of(
-    probes: DataFrame, events: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure
+    probes: DataFrame, events: DataFrame, keys: Sequence[str], order: Sequence[str], /, **measures: Measure
 ) -> DataFrame:
     """Give each probe row running measures of its key's events up to and including its time.
 

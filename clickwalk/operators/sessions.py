@@ -1,8 +1,8 @@
 """From page views to walks.
 
-A *walk* is a table of page views in which each view knows its place in its session. These operators
-take sessions as :class:`OrderedGroups` with ``ts`` and ``path`` columns, and only ever add columns.
-They can be chained freely: the chain costs one shuffle, and Catalyst drops the windows nobody reads.
+A *walk* is a table of page views in which each view knows its place in its session. Building it costs
+one shuffle and one sort, and Catalyst drops whatever a reader doesn't use, so every report starts from
+the same full definition.
 """
 
 from __future__ import annotations
@@ -12,43 +12,45 @@ from pyspark.sql import functions as F
 
 from clickwalk.functions.dates import whole_seconds
 from clickwalk.operators import sequences as seq
-from clickwalk.operators.sequences import OrderedGroups
+from clickwalk.operators.sequences import Measure, OrderedGroups
 
 
-def follow_views(sessions: OrderedGroups) -> OrderedGroups:
-    """Add ``view_no``, the following view's ``next_path`` and ``next_ts``, and the session's ``last_path``."""
-    return sessions.annotate(
-        view_no=seq.position(),
-        next_path=seq.following("path"),
+def build_walk(sessions: OrderedGroups, eligible: Column | None = None, **per_session: Measure) -> OrderedGroups:
+    """Tell each view of ``sessions``, which have ``ts`` and ``path``, what comes before and after it.
+
+    * ``view_no`` counts views from 1, reloads included.
+    * ``next_path`` and ``next_ts`` describe the following view, and ``last_path`` the session's last.
+    * ``is_step`` marks views that are not a reload of the view before. ``step`` counts those from 1 up
+      to ``steps_total``, and ``previous_path`` is the page of the step before.
+
+    Views that are not ``eligible`` never become steps but still separate two views of one page, so with
+    app pages ruled out, "A, app, A" is two steps. ``per_session`` measures are taken in the same pass.
+    Rows without a path, which must sort before the views, feed only those and are then dropped.
+    """
+    path = F.col("path")
+    eligible = F.lit(True) if eligible is None else eligible
+    views = sessions.annotate(
+        view_no=seq.running_count(path.isNotNull()),
+        next_path=seq.following(path),
         next_ts=seq.following("ts"),
-        last_path=seq.last("path"),
+        last_path=seq.last(path),
+        previous_view=seq.previous(path),
+        previous_path=seq.previous(F.when(eligible, path)),
+        **per_session,
+    ).where(path.isNotNull())
+    is_step = F.col("is_step")
+    return views.with_columns(is_step=eligible & F.expr("NOT path <=> previous_view")).annotate(
+        step=seq.running_count(is_step), steps_total=seq.overall(F.sum, is_step.cast("int"))
     )
 
 
-def derive_dwell(followed: OrderedGroups, max_dwell_s: int) -> OrderedGroups:
-    """Add ``dwell_s`` after :func:`follow_views`: the seconds to the next view, and 0 for the last.
+def dwell_seconds(max_dwell_s: int) -> Column:
+    """The whole seconds from a view of a walk to the next, and 0 for the last.
 
     The cap keeps a tab that was left open from counting as attention.
     """
     gap = whole_seconds(F.col("next_ts")) - whole_seconds(F.col("ts"))
-    return followed.with_columns(dwell_s=F.least(F.coalesce(gap, F.lit(0)), F.lit(max_dwell_s)))
-
-
-def number_steps(sessions: OrderedGroups, eligible: Column | None = None) -> OrderedGroups:
-    """Mark and number the steps of each session: the views that are not a reload of the view before.
-
-    Adds ``is_step``, ``step``, ``steps_total`` and ``previous_path``, the path of the step before. Views
-    that are not ``eligible`` never become steps but still separate two views of one page, so with
-    app pages ruled out, "A, app, A" is two steps.
-    """
-    path = F.col("path")
-    eligible = F.lit(True) if eligible is None else eligible
-    counted = F.col("is_step").cast("int")
-    return (
-        sessions.annotate(previous_view=seq.previous(path), previous_path=seq.previous(F.when(eligible, path)))
-        .with_columns(is_step=eligible & ~path.eqNullSafe(F.col("previous_view")))
-        .annotate(step=seq.running_sum(counted), steps_total=seq.overall(F.sum, counted))
-    )
+    return F.least(F.coalesce(gap, F.lit(0)), F.lit(max_dwell_s))
 
 
 def cut_at_confirmation(sessions: OrderedGroups, confirmation_path: str) -> OrderedGroups:
@@ -65,5 +67,5 @@ def cut_at_confirmation(sessions: OrderedGroups, confirmation_path: str) -> Orde
 
 
 def steps_of(walk: DataFrame) -> DataFrame:
-    """The views of a walk that :func:`number_steps` marked as steps."""
+    """A walk without its reloads."""
     return walk.where("is_step")

@@ -7,26 +7,26 @@ operators ask here first. The answer only decides which route a row takes, never
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickwalk.sinks.files import Location
 from clickwalk.sinks.scratch import materialize
 
 HOT_KEY_ROWS = "spark.clickwalk.hotKeyRows"
 SALT = "_salt"
 
-# A key that misses a list of this length holds less than 1/10,000 of the rows and takes the plain route.
-_MAX_HOT_KEYS = 10_000
-# How often the probe expects to meet a key that is just hot; 100 estimates its size to about 10%.
+# One task gets through this many rows sooner than they could be spread over several.
+_MIN_HOT_ROWS = 200_000
+# How often the probe expects to meet a key of that size; 100 estimates the size to about 10%.
 _PROBE_HITS = 100
-
-
-def hot_key_rows(spark: SparkSession) -> int:
-    """The number of rows from which a key is spread over several tasks."""
-    return int(spark.conf.get(HOT_KEY_ROWS, "200000"))
+# An input of up to this many rows is not worth a probe.
+_SMALL_ROWS = 500_000
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -34,13 +34,24 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def is_small(rows: DataFrame) -> bool:
+def _has_light_sources(rows: DataFrame) -> bool:
     """Whether every source behind ``rows`` is within the size that Spark would broadcast."""
     limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     return all(sources.apply(index).stats().sizeInBytes() <= limit for index in range(sources.size()))
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether the sources behind ``rows`` are known, without running a job, to be too small for skew to matter.
+
+    Bytes alone don't prove it, because Parquet compresses a flood of copies to almost nothing.
+    """
+    if not _has_light_sources(rows):
+        return False
+    files = (unquote(uri) for uri in rows.inputFiles() if uri.endswith(".parquet"))
+    return sum(Location(rows.sparkSession, file).parquet_rows() for file in files) <= _SMALL_ROWS
+
+
 def settled(rows: DataFrame) -> DataFrame:
     """``rows`` in a form that a search for hot keys can read without repeating their shuffles."""
     return rows if is_small(rows) else materialize(rows)
@@ -48,11 +59,11 @@ def settled(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The frequent values of some key columns, held as hashes, and about how many rows they have."""
+    """The frequent values of some key columns, held as hashes, and how many tasks their rows would fill."""
 
     columns: Sequence[str]
     hashes: Sequence[int] = ()
-    rows: int = 0
+    tasks: int = 0
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -73,22 +84,31 @@ class HotKeys:
 
 
 def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
-    """Estimate which keys are hot, from one pass over the key columns that shuffles almost nothing."""
+    """Estimate which keys are hot, from one pass over the key columns that shuffles almost nothing.
+
+    A key is hot if it alone has more rows than a task's fair share, so there are at most as many hot
+    keys as shuffle partitions. The ``HOT_KEY_ROWS`` setting puts a fixed size in place of that share.
+    """
     if is_small(rows):
         return HotKeys(columns)
-    threshold = hot_key_rows(rows.sparkSession)
-    fraction = min(1.0, _PROBE_HITS / threshold)
-    found = (
+    partitions = shuffle_partitions(rows.sparkSession)
+    fixed_size = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, "0"))
+    min_rows = fixed_size or _MIN_HOT_ROWS
+    min_hits = min(_PROBE_HITS, min_rows)
+    counted = (
         rows.select(F.xxhash64(*columns).alias("key"))
-        .sample(fraction, seed=0)
-        .groupBy("key")
+        .sample(min_hits / min_rows, seed=0)
+        .rollup("key")
         .agg(F.count("*").alias("hits"))
-        .where(F.col("hits") >= threshold * fraction)
+        .where(F.col("hits") >= min_hits)
         .orderBy(F.desc("hits"))
-        .limit(_MAX_HOT_KEYS)
-        .collect()
+        .limit(partitions + 1)
     )
-    return HotKeys(columns, [row.key for row in found], int(sum(row.hits for row in found) / fraction))
+    hits = dict(counted.collect())
+    fair_share = hits.pop(None, 0) / partitions
+    threshold = min_hits if fixed_size else max(min_hits, fair_share)
+    hot = {key: count for key, count in hits.items() if count >= threshold}
+    return HotKeys(columns, list(hot), min(partitions, math.ceil(sum(hot.values()) / threshold)))
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import pkgutil
 import re
 from collections.abc import Callable
 from importlib import import_module
@@ -15,7 +16,8 @@ _PLANS = Path(__file__).parent
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of every subject's ``queries`` module, by name."""
-    modules = (import_module(f"{__package__}.{file.parent.name}.queries") for file in sorted(_PLANS.glob("*/queries.py")))
+    subjects = (module.name for module in pkgutil.iter_modules([str(_PLANS)]) if module.ispkg)
+    modules = (import_module(f"{__package__}.{subject}.queries") for subject in subjects)
     return {
         name: function
         for module in modules

@@ -1,6 +1,7 @@
 -- uses: parsed_visits, all_page_views, lead_journeys
 WITH read(cohort, view_no, path) AS (
-    SELECT 'enterprise visitors', generate_subscripts(views, 1), unnest(views) FROM parsed_visits WHERE stage_reached = 3
+    SELECT 'enterprise visitors', generate_subscripts(views, 1), unnest(views) FROM parsed_visits
+    WHERE stage_reached = 3
     UNION ALL
     SELECT 'submitters', row_number() OVER (PARTITION BY visitor_id, session_id ORDER BY ts, path), path
     FROM all_page_views SEMI JOIN lead_journeys USING (visitor_id, session_id)

@@ -5,7 +5,8 @@ WITH steps AS (
     FROM parsed_visits
 ), named AS (
     SELECT path, row_number() OVER (ORDER BY n DESC, path) AS place,
-           if(path = '/', 'homepage', if(path = '/gate' OR place <= 12, path, coalesce(bucket, '(other site pages)'))) AS node
+           if(path = '/', 'homepage',
+               if(path = '/gate' OR place <= 12, path, coalesce(bucket, '(other site pages)'))) AS node
     FROM (SELECT path, count(*) AS n FROM steps GROUP BY path) LEFT JOIN coarse_buckets ON regexp_matches(path, pattern)
 ), lines AS (
     SELECT thanks IS NULL AND count(*) > 6 AS too_long,

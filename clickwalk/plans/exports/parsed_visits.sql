@@ -1,7 +1,8 @@
 -- The exported visits with their company, stage, channel, viewed paths and steps.
 -- uses: distinct_visits
 WITH pieces AS (
-    SELECT *, [regexp_replace(piece, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g') FOR piece IN split(coalesce(pages_viewed, ''), ',')] AS urls,
+    SELECT *, [regexp_replace(piece, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g')
+               FOR piece IN split(coalesce(pages_viewed, ''), ',')] AS urls,
            ltrim(regexp_replace(utm_params, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g'), '?') AS tags
     FROM distinct_visits
 ), viewed AS (

@@ -8,7 +8,8 @@ WITH RECURSIVE credited AS (
 ), moves AS (
     SELECT scope, lens, unnest([0, 2, 10, 20]) AS kappa, page, next_page, dwell_s, end_state FROM chain_moves
     UNION ALL
-    SELECT channel, 'channel', 2, page, next_page, dwell_s, end_state FROM chain_moves WHERE scope = 'www' AND lens = 'event'
+    SELECT channel, 'channel', 2, page, next_page, dwell_s, end_state FROM chain_moves
+    WHERE scope = 'www' AND lens = 'event'
     UNION ALL
     SELECT scope, 'last session', 2, page, next_page, dwell_s, coalesce(end_state, '__EXIT__')
     FROM lead_moves LEFT JOIN credited USING (email, session_key) WHERE scope = 'all'

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickwalk.jobs import inputs
 from clickwalk.operators import markov
 from clickwalk.operators.markov import Chains, page_gravity
 from clickwalk.operators.pageviews import site_views, site_walk
-from clickwalk.jobs import inputs
 from clickwalk.reports import gravity
 from clickwalk.reports.lead_records import lead_views
 from clickwalk.settings import EXAMPLE_SITE, SiteSettings
@@ -77,3 +77,14 @@ def last_session_gravity(spark: SparkSession, data_dir: str, site: SiteSettings
     """Page gravity when a booking is credited to the visitor's last session before it."""
     chain = gravity.last_session_chain(*inputs.lead_activity(Tables.in_folder(spark, data_dir), site), site)
     return page_gravity(chain).select("page", "visits", "base_rate", "gravity")
+
+
+def lens_disagreement(spark: SparkSession, data_dir: str, site: SiteSettings = EXAMPLE_SITE) -> DataFrame:
+    """The pages that mark the booking kind of visitor, against those on which bookings happen."""
+    return gravity.lens_disagreement(gravity.lead_chains(inputs.lead_walk(Tables.in_folder(spark, data_dir), site)))
+
+
+def page_removal_effect(spark: SparkSession, data_dir: str, site: SiteSettings = EXAMPLE_SITE) -> DataFrame:
+    """For each main page, the share of form reach that would be lost if visitors got stuck on it."""
+    walk = site_walk(Tables.in_folder(spark, data_dir).web_events, site)
+    return gravity.removal_effects(gravity.site_chain(walk, site))

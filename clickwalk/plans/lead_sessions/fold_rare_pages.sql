@@ -1,6 +1,7 @@
 -- uses: lead_moves, lead_graph_edges
 WITH rare AS (
-    SELECT scope, page, '(other ' || if(page ^@ 'dashboard.', 'app', if(page ^@ 'docs.', 'docs', 'site')) || ' pages)' AS node
+    SELECT scope, page, '(other ' || if(page ^@ 'dashboard.', 'app', if(page ^@ 'docs.', 'docs', 'site'))
+           || ' pages)' AS node
     FROM lead_moves WHERE page <> '/gate' GROUP BY scope, page HAVING count(*) < 8
 )
 SELECT edges.scope, coalesce(tail.node, edges.src) AS src, coalesce(head.node, edges.dst) AS dst,

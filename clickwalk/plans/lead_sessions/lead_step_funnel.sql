@@ -4,7 +4,8 @@ WITH named AS (
            if(page = '/', 'homepage', if(page = '/gate' OR place <= 12, page, bucket)) AS node
     FROM lead_graph_pages WHERE prop <> 'dashboard'
 ), sessions AS (
-    SELECT *, if(pages[-1] ^@ 'dashboard.', 'app', if(pages[-1] = '/gate' AND outcome = 'booked', 'booked', 'exit')) AS ending
+    SELECT *, if(pages[-1] ^@ 'dashboard.', 'app',
+               if(pages[-1] = '/gate' AND outcome = 'booked', 'booked', 'exit')) AS ending
     FROM lead_routes WHERE inclusion = 'www'
 ), views AS (
     SELECT email, session_key, origin, ending, generate_subscripts(pages, 1) AS view_no, unnest(pages) AS page,

@@ -1,6 +1,7 @@
 -- uses: classified_leads, site_routes
 WITH sides(channel, is_lead, booked) AS (
-    SELECT regexp_extract(origin, '^(google|chatgpt|direct / untagged)'), false, NULL FROM site_routes WHERE '/gate' IN paths
+    SELECT regexp_extract(origin, '^(google|chatgpt|direct / untagged)'), false, NULL FROM site_routes
+    WHERE '/gate' IN paths
     UNION ALL
     SELECT MAP {'google_search': 'google', 'chatgpt': 'chatgpt', 'recommendation': 'recommendation'}
                [regexp_replace(heard_about, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g')], true, booked

@@ -34,6 +34,11 @@ def host_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.host_share(Tables.in_folder(spark, data_dir).web_events)
 
 
+def heavy_visitors(spark: SparkSession, data_dir: str, site: SiteSettings = EXAMPLE_SITE) -> DataFrame:
+    """The visitors, usually robots, who each make up a thousandth or more of the site's page views."""
+    return quality.heavy_visitors(site_views(Tables.in_folder(spark, data_dir).web_events, site))
+
+
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's span, missing days and lag, as green, amber or red."""
     tables = Tables.in_folder(spark, data_dir)

@@ -6,10 +6,10 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickwalk.jobs.parallel import together
+from clickwalk.jobs import inputs
 from clickwalk.operators.pageviews import viewing_sessions
 from clickwalk.operators.reshape import stack
-from clickwalk.jobs import inputs
+from clickwalk.parallel import together
 from clickwalk.reports import scoring
 from clickwalk.settings import EXAMPLE_SITE, SiteSettings
 from clickwalk.sources.tables import Tables

@@ -5,7 +5,8 @@ WITH ends AS (
     UNION ALL SELECT unnest(['lead site sessions', 'lead all sessions']), * FROM lead_step_funnel
 ), counts AS (
     SELECT cohort,
-           if(cohort = 'lead all sessions', (SELECT count(*) FROM lead_routes), coalesce(sum(n), 0))::BIGINT AS sessions,
+           if(cohort = 'lead all sessions', (SELECT count(*) FROM lead_routes),
+               coalesce(sum(n), 0))::BIGINT AS sessions,
            coalesce(sum(n) FILTER (dst = 'booked'), 0)::BIGINT AS converted
     FROM unnest(['all traffic', 'identified', 'lead site sessions', 'lead all sessions']) cohorts(cohort)
     LEFT JOIN (FROM ends WHERE kind = 'end') USING (cohort) GROUP BY cohort

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickwalk.jobs.parallel import together
+from clickwalk.jobs import inputs
 from clickwalk.operators.funnel import outcome_steps
 from clickwalk.operators.pageviews import site_walk, viewing_sessions
 from clickwalk.operators.reshape import stack
-from clickwalk.jobs import inputs
+from clickwalk.parallel import together
 from clickwalk.reports import lead_sessions, traffic, trends
 from clickwalk.settings import EXAMPLE_SITE, SiteSettings
 from clickwalk.sources.tables import Tables
@@ -27,6 +27,12 @@ def source_week_over_week(spark: SparkSession, data_dir: str, site: SiteSettings
     return trends.source_week_over_week(viewing_sessions(events, site), events)
 
 
+def assistant_sessions(spark: SparkSession, data_dir: str, site: SiteSettings = EXAMPLE_SITE) -> DataFrame:
+    """The sessions that each AI assistant refers, week by week, and how many of them reach the form."""
+    events = Tables.in_folder(spark, data_dir).web_events
+    return trends.assistant_sessions(viewing_sessions(events, site), events, site)
+
+
 def stage_weekly_rates(spark: SparkSession, data_dir: str, site: SiteSettings = EXAMPLE_SITE) -> DataFrame:
     """The recent weekly volume at each stage from session to kept meeting."""
     tables = Tables.in_folder(spark, data_dir)

@@ -1,6 +1,7 @@
 -- uses: site_routes
 WITH days AS (
-    SELECT unnest(generate_series(min(event_date), max(event_date) - 6, INTERVAL 1 DAY))::DATE AS week_start FROM web_events
+    SELECT unnest(generate_series(min(event_date), max(event_date) - 6, INTERVAL 1 DAY))::DATE AS week_start
+    FROM web_events
 ), grid AS (
     SELECT week_start, unnest(['google ads', 'chatgpt', 'google organic', 'linkedin', 'direct / untagged',
                                'other referral', '(all)']) AS origin

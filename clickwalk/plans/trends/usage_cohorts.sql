@@ -4,7 +4,8 @@ WITH RECURSIVE accounts AS (
     FROM product_usage LEFT JOIN signups USING (account_id) GROUP BY ALL
 ), calendar AS (
     SELECT cohort, min(week_start) AS first_week,
-           unnest(generate_series(min(week_start), (SELECT max(week_start) FROM accounts), INTERVAL 7 DAY))::DATE AS week_start
+           unnest(generate_series(min(week_start), (SELECT max(week_start) FROM accounts),
+               INTERVAL 7 DAY))::DATE AS week_start
     FROM accounts GROUP BY cohort
 ), weeks AS MATERIALIZED (
     SELECT cohort, first_week, week_start, count(*) FILTER (used > 0) AS active_accounts, coalesce(sum(used), 0) AS used

@@ -12,7 +12,9 @@ facts(metric, happened, amount) AS (
               WHERE stage_reached = 3 AND company IS NOT NULL AND visited_at IS NOT NULL GROUP BY 2
     UNION ALL SELECT 'charge_cents', ts, amount_cents FROM paid
     UNION ALL SELECT 'new_paying_accounts', min(ts), 1 FROM paid WHERE account_id IS NOT NULL GROUP BY account_id
-), totals AS (SELECT metric, date_trunc('week', happened)::DATE AS week_start, sum(amount) AS n FROM facts GROUP BY ALL),
+), totals AS (
+    SELECT metric, date_trunc('week', happened)::DATE AS week_start, sum(amount) AS n FROM facts GROUP BY ALL
+),
 weeks AS (
     SELECT metric, unnest(generate_series(min(week_start), max(week_start), INTERVAL 7 DAY))::DATE AS week_start
     FROM totals GROUP BY metric

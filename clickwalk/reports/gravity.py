@@ -109,6 +109,28 @@ def gravity_ranking(chains: Chains, site: SiteSettings) -> DataFrame:
     )
 
 
+def lens_disagreement(chains: Chains) -> DataFrame:
+    """Each well-visited page's gravity and place under both lenses of :func:`lead_chains`.
+
+    A large positive ``places_apart`` marks a page that shapes who books, typically in the product, and
+    a negative one a page on which the booking gets done.
+    """
+    ranked = markov.rank_by_gravity(markov.page_gravity(chains), MODEL)
+    sides = (
+        F.max(F.when(F.col("lens") == lens, F.col(measure))).alias(f"{lens}_{measure}")
+        for measure in ("gravity", "place")
+        for lens in (FATE, EVENT)
+    )
+    paired = ranked.groupBy("scope", "page", "visits").agg(*sides)
+    return paired.withColumn("places_apart", F.expr("event_place - fate_place"))
+
+
+def removal_effects(chain: Chains) -> DataFrame:
+    """The removal effect of every node of :func:`site_chain`, whose number the settings bound."""
+    nodes = sorted(row.path for row in chain.transitions.select("path").distinct().collect())
+    return markov.removal_effects(chain, nodes).drop(*MODEL)
+
+
 def chain_checks(chains: Chains, lead_views: DataFrame, site_views: DataFrame, site: SiteSettings) -> DataFrame:
     """Validate :func:`all_chains` against sessions that are counted afresh from the views."""
     lead_sessions = (

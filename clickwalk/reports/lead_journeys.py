@@ -28,7 +28,11 @@ def lead_journeys(leads: DataFrame, events: DataFrame, site: SiteSettings) -> Da
     ``booked`` ride along, so that reports need not join the leads again.
     """
     submissions = leads.where(is_filled("visitor_id")).select(
-        "lead_id", "visitor_id", F.col("submitted_at").alias("ts"), is_icp().alias("icp"), flag("booked").alias("booked")
+        "lead_id",
+        "visitor_id",
+        F.col("submitted_at").alias("ts"),
+        is_icp().alias("icp"),
+        flag("booked").alias("booked"),
     )
     views = (
         pageviews.in_session_order(pageviews.site_views(events, site.with_all_pages()))
@@ -43,7 +47,7 @@ def lead_journeys(leads: DataFrame, events: DataFrame, site: SiteSettings) -> Da
         settled(views),
         ["visitor_id"],
         ["ts", "session_id"],
-        pageviews=seq.running_sum(is_view.cast("int")),
+        pageviews=seq.running_count(is_view),
         sessions=seq.running_sum("opens_session"),
         first_ts=seq.overall(F.min, F.when(is_view, F.col("ts"))),
         latest=seq.previous(F.when(is_view, F.struct("session_id", "landing_path"))),
@@ -146,12 +150,12 @@ def search_query_demand(demand: DataFrame, search_clicks: DataFrame) -> DataFram
         .agg(F.sum("clicks").alias("clicks"))
         .where("query != '' AND clicks > 0")
     )
-    pages = clicks.groupBy("landing_path").agg(F.sum("clicks").alias("page_clicks")).join(demand, "landing_path", "left")
+    pages = clicks.groupBy("landing_path").agg(F.sum("clicks").alias("page_clicks"))
     credited = (
-        F.expr(f"coalesce(sum({name} / page_clicks * clicks), 0)").alias(name) for name in ("routed", "icp", "icp_booked")
+        F.expr(f"coalesce(sum({name} / page_clicks * clicks), 0) AS {name}") for name in ("routed", "icp", "icp_booked")
     )
     queries = (
-        lookup(clicks, pages, ["landing_path"])
+        lookup(clicks, pages.join(demand, "landing_path", "left"), ["landing_path"])
         .groupBy("query")
         .agg(F.count("*").alias("pages"), F.sum("clicks").alias("clicks"), *credited)
         .withColumn("icp_per_click", F.expr("icp / clicks"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickwalk.functions.channels import UNLISTED, reported_channel
 from clickwalk.functions.pages import hide_entity_id, page_property
-from clickwalk.functions.text import first_match, normalize_identity, or_empty, strip
+from clickwalk.functions.text import first_match, normalize_identity, or_empty, or_label, strip
 from clickwalk.operators.funnel import BOOKED
 from clickwalk.operators.ranking import latest_per_key
 from clickwalk.operators.skew import lookup
@@ -61,7 +61,7 @@ def lead_views(records: DataFrame, site: SiteSettings) -> DataFrame:
         F.col("ts_utc").try_cast("timestamp_ntz").alias("ts"),
         hide_entity_id(page, site).alias("page"),
         page_property(page, site).alias("prop"),
-        F.coalesce(strip("dwell_s").try_cast("bigint"), F.lit(0)).alias("dwell_s"),
+        or_label(strip("dwell_s"), "0").try_cast("bigint").alias("dwell_s"),
     )
 
 

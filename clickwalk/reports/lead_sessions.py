@@ -19,7 +19,7 @@ from clickwalk.operators.graph import BOOKED_END, LOST_END, START, views_where
 from clickwalk.operators.ranking import top_values
 from clickwalk.operators.reshape import memberships, share_of_total, with_every
 from clickwalk.operators.sequences import OrderedGroups
-from clickwalk.operators.sessions import follow_views, number_steps, steps_of
+from clickwalk.operators.sessions import build_walk, steps_of
 from clickwalk.reports.lead_records import UNKNOWN_VISITOR
 from clickwalk.settings import SiteSettings
 
@@ -30,37 +30,31 @@ APP_ORIGIN, APP_OUTCOME = "app dashboard", "app"
 
 
 def _classified(views: DataFrame, outcomes: DataFrame) -> OrderedGroups:
-    """Sessions with their ``inclusion`` and ``origin``, and their visitor's ``outcome`` and ``channel``."""
-    prop = F.col("prop")
+    """Walks with their ``inclusion`` and ``origin``, and their visitor's ``outcome`` and ``channel``."""
+    in_app = F.col("prop") == APP
     sessions = OrderedGroups.of(views.withColumnRenamed("page", "path"), LEAD_SESSION, ["ts", "line_no"])
+    walks = build_walk(
+        sessions.join(outcomes, ["email"]),
+        eligible=~in_app,
+        starts_in_app=seq.first(in_app),
+        touches_site=seq.overall(F.max, F.col("prop") == SITE),
+        only_app=seq.overall(F.min, in_app),
+    )
     channel = F.coalesce("origin", F.lit(UNKNOWN_VISITOR["origin"]))
-    return (
-        sessions.join(outcomes, ["email"])
-        .annotate(
-            starts_in_app=seq.first(prop == APP),
-            touches_site=seq.overall(F.max, prop == SITE),
-            only_app=seq.overall(F.min, prop == APP),
-        )
-        .with_columns(
-            inclusion=first_match([(F.col("touches_site"), SITE), (F.col("only_app"), PURE_APP)], DOCS_ONLY),
-            channel=channel,
-            origin=F.when(F.col("starts_in_app"), APP_ORIGIN).otherwise(channel),
-            outcome=F.coalesce("outcome", F.lit(UNKNOWN_VISITOR["outcome"])),
-        )
+    return walks.with_columns(
+        inclusion=first_match([(F.col("touches_site"), SITE), (F.col("only_app"), PURE_APP)], DOCS_ONLY),
+        channel=channel,
+        origin=F.when(F.col("starts_in_app"), APP_ORIGIN).otherwise(channel),
+        outcome=F.coalesce("outcome", F.lit(UNKNOWN_VISITOR["outcome"])),
     )
 
 
 def session_routes(views: DataFrame, outcomes: DataFrame) -> DataFrame:
     """One row per session, with its whole ``route`` and whether it belongs in the marketing funnel."""
-    sessions = _classified(views, outcomes)
-    facts = (
-        sessions.rows()
-        .groupBy(*LEAD_SESSION, "inclusion", "origin", "outcome")
-        .agg(F.min("ts").alias("started_at"), F.count("*").alias("views"))
-    )
-    return facts.join(sessions.concatenate("path", " > ", "route"), LEAD_SESSION).select(
-        *LEAD_SESSION, "started_at", "views", "route", "inclusion", "origin", "outcome"
-    )
+    sessions = _classified(views, outcomes).annotate(started_at=seq.first("ts"), views=seq.overall(F.sum, F.lit(1)))
+    size, classes = ["started_at", "views"], ["inclusion", "origin", "outcome"]
+    routes = sessions.concatenate("path", " > ", "route", keep=size + classes)
+    return routes.select(*LEAD_SESSION, *size, "route", *classes)
 
 
 def lead_walk(views: DataFrame, outcomes: DataFrame, site: SiteSettings) -> DataFrame:
@@ -75,7 +69,7 @@ def lead_walk(views: DataFrame, outcomes: DataFrame, site: SiteSettings) -> Data
         (pages.is_app(F.col("last_path"), site), APP_OUTCOME),
         (booked & (F.col("last_path") == site.form_path), BOOKED),
     ]
-    walk = number_steps(follow_views(_classified(views, outcomes)), eligible=F.col("prop") != APP).rows()
+    walk = _classified(views, outcomes).rows()
     return walk.withColumns({"booked": booked, "ending": first_match(endings, EXIT)}).drop(
         "line_no", "submitted_at", "only_app", "next_ts", "previous_view"
     )

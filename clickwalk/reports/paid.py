@@ -16,7 +16,7 @@ from clickwalk.operators import sequences as seq
 from clickwalk.operators.funnel import booked_or_exit, count_moves, fold_moves
 from clickwalk.operators.pageviews import HAS_SESSION, SESSION
 from clickwalk.operators.ranking import latest_per_key, top_per_group, top_values
-from clickwalk.operators.sessions import cut_at_confirmation, number_steps, steps_of
+from clickwalk.operators.sessions import build_walk, cut_at_confirmation, steps_of
 from clickwalk.operators.skew import lookup
 from clickwalk.reports.lead_journeys import leads_per_session
 from clickwalk.reports.traffic import funnel_nodes
@@ -94,7 +94,7 @@ def paid_moves(views: DataFrame, paid: DataFrame, site: SiteSettings) -> DataFra
     """The counted steps of paid sessions up to their confirmation, by whether they ``reached_form``."""
     sessions = pageviews.in_session_order(views).join(paid.select(*SESSION, "origin"), SESSION, "inner")
     before_confirmation = cut_at_confirmation(sessions, site.confirmation_path).where("before_cut")
-    walk = number_steps(before_confirmation).annotate(saw_form=seq.overall(F.max, F.col("path") == site.form_path))
+    walk = build_walk(before_confirmation, saw_form=seq.overall(F.max, F.col("path") == site.form_path))
     steps = steps_of(walk.rows()).withColumns(
         {"outcome": booked_or_exit(F.col("confirmed")), "reached_form": F.expr("confirmed OR saw_form")}
     )
@@ -174,7 +174,9 @@ def campaign_spend(stats: DataFrame, campaigns: DataFrame, extent: DataFrame) ->
     )
 
 
-def ads_full_funnel(paid: DataFrame, views: DataFrame, journeys: DataFrame, spend: DataFrame, site: SiteSettings) -> DataFrame:
+def ads_full_funnel(
+    paid: DataFrame, views: DataFrame, journeys: DataFrame, spend: DataFrame, site: SiteSettings
+) -> DataFrame:
     """Per campaign: spend, sessions, form visits, the leads submitted in them and their bookings."""
     reached = views.where(F.col("path").isin(site.form_path, site.confirmation_path)).select(*SESSION).distinct()
     results = (

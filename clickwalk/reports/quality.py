@@ -98,6 +98,18 @@ def host_share(events: DataFrame) -> DataFrame:
     return hosts.select("host", "pageviews", share.alias("share"), "visitors")
 
 
+def heavy_visitors(views: DataFrame, min_share: float = 0.001) -> DataFrame:
+    """The visitors with at least ``min_share`` of all views. Reports count robots too; this says how much."""
+    visitors = materialize(
+        views.groupBy(*SESSION)
+        .count()
+        .groupBy("visitor_id")
+        .agg(F.sum("count").alias("views"), F.count("*").alias("sessions"), F.max("count").alias("longest_session"))
+    )
+    share = F.col("views") / visitors.agg(F.sum("views")).scalar()
+    return visitors.withColumn("share", share).where(F.col("share") >= min_share)
+
+
 def source_freshness(
     feeds: Mapping[str, DataFrame], today: Column, green_lag: int = 1, amber_lag: int = 7
 ) -> DataFrame:
@@ -124,7 +136,7 @@ def source_freshness(
 
 
 def metric_anomalies(events: DataFrame, leads: DataFrame, signups: DataFrame, site: SiteSettings) -> DataFrame:
-    """Judge each day against the median of the same weekday in the four weeks before it."""
+    """Compare each day with the median of the same weekday in the four weeks before it."""
     dated = {
         "pageviews": pageviews.page_view_events(events, site).selectExpr("event_date AS metric_date"),
         "leads": leads.selectExpr("date(submitted_at) AS metric_date"),

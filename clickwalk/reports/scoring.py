@@ -70,7 +70,10 @@ def visitor_booking(views: DataFrame, outcomes: DataFrame, named_pages: int = 12
     """
     submitted = materialize(outcomes.where("submitted_at IS NOT NULL"))
     visitors = submitted.select(
-        "email", "submitted_at", (F.col("outcome") == BOOKED).alias("booked"), _submitted_lately(submitted).alias("held_out")
+        "email",
+        "submitted_at",
+        (F.col("outcome") == BOOKED).alias("booked"),
+        _submitted_lately(submitted).alias("held_out"),
     )
     evidence = materialize(
         lookup(views.where(F.col("prop") != SITE), visitors, ["email"], "inner")

@@ -8,12 +8,10 @@ from pyspark.sql import functions as F
 from clickwalk.functions.pages import Naming
 from clickwalk.operators import pageviews
 from clickwalk.operators.pageviews import SESSION
-from clickwalk.operators.reshape import fill_gaps, stack
+from clickwalk.operators.reshape import OVERALL, and_overall, fill_gaps, stack
 from clickwalk.settings import SiteSettings
 from clickwalk.sinks.scratch import materialize
 
-ALL_PAGES = "(all)"
-
 # HyperLogLog with 2**14 registers: a standard error of 0.8%, and at most 16 KiB per sketch.
 _LOG_REGISTERS = 14
 # The frequent-items sketch errs by at most 3.5 / this of all views.
@@ -39,7 +37,11 @@ def rolling_visitors(events: DataFrame, site: SiteSettings, window_days: int = 1
         pageviews.page_view_events(events, site)
         .where("visitor_id IS NOT NULL")
         .groupBy("event_date")
-        .agg(F.count("*").alias("pageviews"), _sketch("visitor_id").alias("visitors"), _sketch(*SESSION).alias("sessions"))
+        .agg(
+            F.count("*").alias("pageviews"),
+            _sketch("visitor_id").alias("visitors"),
+            _sketch(*SESSION).alias("sessions"),
+        )
     )
     windows = (
         days.withColumn("days_later", F.explode(F.sequence(F.lit(0), F.lit(window_days - 1))))
@@ -58,12 +60,12 @@ def path_sketches(views: DataFrame) -> DataFrame:
 
 def page_visitors(sketches: DataFrame, node: Naming) -> DataFrame:
     """Views and estimated visitors from :func:`path_sketches`, per path, per ``node`` and for the site."""
-    views = F.expr("coalesce(sum(views), 0)").alias("views")
-    nodes = sketches.groupBy(node(F.col("path")).alias("label")).agg(views, F.hll_union_agg("visitors").alias("visitors"))
+    merged = [F.expr("coalesce(sum(views), 0) AS views"), F.hll_union_agg("visitors").alias("visitors")]
+    nodes = sketches.groupBy(node(F.col("path")).alias("label")).agg(*merged)
     grains = {
         "path": sketches.withColumnRenamed("path", "label"),
         "node": nodes,
-        "site": nodes.agg(F.lit(ALL_PAGES).alias("label"), views, F.hll_union_agg("visitors").alias("visitors")),
+        "site": nodes.agg(F.lit(OVERALL).alias("label"), *merged),
     }
     return stack("grain", grains).withColumn("visitors", F.hll_sketch_estimate("visitors"))
 
@@ -78,7 +80,7 @@ def dwell_quantiles(ordered_views: DataFrame, node: Naming) -> DataFrame:
         ordered_views.where("next_path IS NOT NULL")
         .groupBy(node(F.col("path")).alias("node"), "dwell_s")
         .agg(F.count("*").alias("n"))
-        .withColumn("page", F.explode(F.array("node", F.lit(ALL_PAGES))))
+        .withColumn("page", and_overall("node"))
         .selectExpr(
             "*",
             "sum(n) OVER (PARTITION BY page ORDER BY dwell_s) AS up_to",
@@ -98,13 +100,14 @@ def heavy_pages(views: DataFrame, min_share: float = 0.0015) -> DataFrame:
     Counts are off by at most 0.035% of the total. Tasks' sketches are merged in two levels, so that no
     single task has to read them all.
     """
-    partial = views.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("merge_group").agg(
-        F.expr(f"approx_top_k_accumulate(path, {_TRACKED_PATHS})").alias("sketch"), F.count("*").alias("views")
-    )
-    merged = partial.selectExpr(
-        f"approx_top_k_combine(sketch, {_TRACKED_PATHS}) AS sketch", "sum(views) AS total_views"
+    partial = (
+        views.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("merge_group")
+        .agg(F.expr(f"approx_top_k_accumulate(path, {_TRACKED_PATHS}) AS sketch"), F.count("*").alias("views"))
     )
-    return (
-        merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {_TRACKED_PATHS})) AS (path, views)", "total_views")
-        .where(F.col("views") >= min_share * F.col("total_views"))
+    # Grouping by a constant gives no row for no views, where combining zero sketches would fail.
+    merged = partial.groupBy(F.lit(OVERALL)).agg(
+        F.expr(f"approx_top_k_combine(sketch, {_TRACKED_PATHS}) AS sketch"), F.sum("views").alias("total_views")
     )
+    estimates = f"inline(approx_top_k_estimate(sketch, {_TRACKED_PATHS})) AS (path, views)"
+    return merged.selectExpr(estimates, "total_views").where(F.col("views") >= min_share * F.col("total_views"))

@@ -18,15 +18,16 @@ from clickwalk.operators.funnel import count_moves, fold_moves
 from clickwalk.operators.pageviews import SESSION
 from clickwalk.operators.ranking import top_values
 from clickwalk.operators.reshape import memberships
-from clickwalk.operators.sessions import derive_dwell, follow_views, number_steps, steps_of
+from clickwalk.operators.sessions import build_walk, dwell_seconds, steps_of
 from clickwalk.settings import SiteSettings
 from clickwalk.sinks.scratch import materialize
 
 
 def ordered_views(views: DataFrame, site: SiteSettings) -> DataFrame:
     """Each view with its number in the session, the next path and its dwell time."""
-    followed = derive_dwell(follow_views(pageviews.in_session_order(views)), site.max_dwell_s)
-    return followed.rows().select(*SESSION, "view_no", "ts", "path", "next_path", "dwell_s")
+    walk = build_walk(pageviews.in_session_order(views)).rows()
+    dwell = dwell_seconds(site.max_dwell_s).alias("dwell_s")
+    return walk.select(*SESSION, "view_no", "ts", "path", "next_path", dwell)
 
 
 def funnel_nodes(steps: DataFrame, site: SiteSettings, weight: str | None = None) -> Naming:
@@ -62,8 +63,8 @@ def audience_funnels(events: DataFrame, site: SiteSettings, window_days: Sequenc
         .groupBy("visitor_id")
         .agg(F.min(F.struct("ts", "session_id"))["session_id"].alias("session_id"), F.lit(True).alias("is_new"))
     )
-    touches = pageviews.in_session_order(pageviews.session_touches(events, site)).join(first_sessions, SESSION)
-    steps = steps_of(pageviews.walk_sessions(touches, site)).withColumn("today", pageviews.latest_event_date(events))
+    walk = pageviews.walk_touches(pageviews.session_touches(events, site), site, first_sessions)
+    steps = steps_of(walk).withColumn("today", pageviews.latest_event_date(events))
     recent = {f"in_{days}_days": in_last_days("start_date", days, F.col("today")) for days in window_days}
     moves = materialize(count_moves(steps.withColumns(recent), site.max_steps, ["is_new", *recent]))
 
@@ -95,21 +96,25 @@ def site_graph(walk: DataFrame, site: SiteSettings) -> DataFrame:
 def page_leaks(views: DataFrame, site: SiteSettings) -> DataFrame:
     """Per path: the sessions that pass it, enter on it, bounce, leave from it, or go on to the form."""
     on_form = F.col("path") == site.form_path
-    steps = number_steps(pageviews.in_session_order(views)).where("is_step")
+    last_form_step = seq.overall(F.max, F.when(on_form, F.col("step")))
+    walk = build_walk(pageviews.in_session_order(views)).annotate(last_form_step=last_form_step)
     passes = (
-        steps.annotate(last_form_step=seq.overall(F.max, F.when(on_form, F.col("step"))))
-        .rows()
-        .groupBy(*SESSION, "path", "steps_total", "last_form_step")
-        .agg(F.min("step").alias("first_step"), F.max("step").alias("last_step"))
+        steps_of(walk.rows())
+        .groupBy(*SESSION, "path")
+        .agg(
+            F.expr("bool_or(step = 1) AS enters"),
+            F.expr("bool_or(steps_total = 1) AS bounces"),
+            F.bool_or(F.expr("step = steps_total") & ~on_form).alias("exits"),
+            F.expr("bool_or(step < last_form_step) AS goes_on"),
+        )
     )
-    exits = F.count_if(F.expr("last_step = steps_total") & ~on_form)
     return passes.groupBy("path").agg(
         F.count("*").alias("sessions"),
-        F.expr("count_if(first_step = 1)").alias("entries"),
-        F.expr("count_if(steps_total = 1)").alias("bounces"),
-        exits.alias("exits"),
-        (exits / F.count("*")).alias("exit_rate"),
-        F.expr("count_if(first_step < last_form_step)").alias("on_to_form"),
+        F.count_if("enters").alias("entries"),
+        F.count_if("bounces").alias("bounces"),
+        F.count_if("exits").alias("exits"),
+        F.expr("count_if(exits) / count(*) AS exit_rate"),
+        F.count_if("goes_on").alias("on_to_form"),
     )
 
 

@@ -11,14 +11,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickwalk.functions.channels import CHATGPT, EVENT_CHANNELS
+from clickwalk.functions.channels import CHATGPT, EVENT_CHANNELS, GOOGLE_ADS, assistant_name
 from clickwalk.functions.dates import in_last_days, month_start, week_start
 from clickwalk.functions.leads import email_domain, flag, is_icp, meeting_kept
 from clickwalk.functions.text import first_match
 from clickwalk.operators import pageviews
 from clickwalk.operators.funnel import BOOKED
 from clickwalk.operators.pageviews import HAS_SESSION, SESSION
-from clickwalk.operators.reshape import fill_gaps, memberships, stack, with_every
+from clickwalk.operators.reshape import OVERALL, and_overall, fill_gaps, memberships, stack, with_every
 from clickwalk.reports.accounts import enterprise_visits
 from clickwalk.reports.exports import accepted_records, converts
 from clickwalk.settings import SiteSettings
@@ -46,8 +46,6 @@ STAGE_DAYS: Mapping[str, int] = {
     "meetings kept": 27,
 }
 
-ALL_ORIGINS = "(all)"
-
 
 def _weekly(rows: DataFrame, time: str, **metrics: Column) -> DataFrame:
     """Aggregates per week as ``metric``, ``week_start`` and ``n``, without the weeks in which one is null."""
@@ -67,6 +65,7 @@ def weekly_kpis(
     # Copies of a visit cannot change a count of distinct companies, so they need not be removed first.
     accounts = enterprise_visits(accepted_records(export_records)).dropna(subset=["company", "visited_at"])
     payments = charges.where("status = 'succeeded'")
+    each_once = payments.select("charge_id", "ts", "amount_cents").distinct()
     first_payments = payments.where("account_id IS NOT NULL").groupBy("account_id").agg(F.min("ts").alias("ts"))
     series = [
         _weekly(
@@ -85,7 +84,7 @@ def weekly_kpis(
         ),
         _weekly(signups, "created_at", signups=F.count("*")),
         _weekly(accounts, "visited_at", icp_accounts=F.count_distinct("company")),
-        _weekly(payments.select("charge_id", "ts", "amount_cents").distinct(), "ts", charge_cents=F.sum("amount_cents")),
+        _weekly(each_once, "ts", charge_cents=F.sum("amount_cents")),
         _weekly(first_payments, "ts", new_paying_accounts=F.count("*")),
     ]
     return fill_gaps(reduce(DataFrame.unionByName, series), ["metric"], "week_start", 7)
@@ -129,11 +128,11 @@ def complete_weeks(events: DataFrame) -> DataFrame:
 def source_week_over_week(sessions: DataFrame, events: DataFrame) -> DataFrame:
     """Sessions and form reach per complete week and channel, each against the week before."""
     counts = (
-        sessions.select(week_start("start_date"), F.explode(F.array("origin", F.lit(ALL_ORIGINS))).alias("origin"), "reached")
+        sessions.select(week_start("start_date"), and_overall("origin").alias("origin"), "reached")
         .groupBy("week_start", "origin")
         .agg(F.count("*").alias("sessions"), F.count_if("reached").alias("reached"))
     )
-    grid = complete_weeks(events).withColumn("origin", F.explode(F.lit([*EVENT_CHANNELS, ALL_ORIGINS])))
+    grid = complete_weeks(events).withColumn("origin", F.explode(F.lit([*EVENT_CHANNELS, OVERALL])))
     weeks = Window.partitionBy("origin").orderBy("week_start")
     measures = ("sessions", "reached")
     return (
@@ -146,6 +145,22 @@ def source_week_over_week(sessions: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def assistant_sessions(sessions: DataFrame, events: DataFrame, site: SiteSettings) -> DataFrame:
+    """Per week and AI assistant: the sessions whose first touch it was, and those that reached the form.
+
+    The channel list names one assistant and files the others under referrals; this tells them apart.
+    """
+    assistant = assistant_name(site.assistants)
+    first_touch = F.min(F.struct("ts", assistant.isNull(), assistant.alias("assistant")))
+    referred = pageviews.on_site(events, site).groupBy(*SESSION).agg(first_touch["assistant"].alias("assistant"))
+    return (
+        sessions.where(F.col("origin") != GOOGLE_ADS)
+        .join(referred.where("assistant IS NOT NULL"), SESSION)
+        .groupBy(week_start("start_date"), "assistant")
+        .agg(F.count("*").alias("sessions"), F.count_if("reached").alias("reached"))
+    )
+
+
 def recent_sessions(events: DataFrame, site: SiteSettings, days: int) -> DataFrame:
     """The distinct sessions with a page_view event in the feed's last ``days`` reporting days."""
     recent = in_last_days("event_date", days, pageviews.latest_event_date(events))
@@ -162,7 +177,8 @@ def stage_weekly_rates(events: DataFrame, leads: DataFrame, site: SiteSettings)
     def stages(rows: DataFrame, time: str, conditions: Mapping[str, Column]) -> DataFrame:
         recent = rows.where(in_last_days(time, max(STAGE_DAYS[stage] for stage in conditions), last_day))
         timely = {stage: met & (F.col("age") < STAGE_DAYS[stage]) for stage, met in conditions.items()}
-        return recent.withColumn("age", F.datediff(last_day, F.to_date(time))).select(memberships(timely).alias("stage"))
+        aged = recent.withColumn("age", F.datediff(last_day, F.to_date(time)))
+        return aged.select(memberships(timely).alias("stage"))
 
     name = F.col("event_name")
     actions = {"demo starts": name == "demo_start", "signup clicks": name == "signup_click"}

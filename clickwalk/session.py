@@ -10,6 +10,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.ui.enabled": "false",
+    # A build compiles several hundred stages, and streaming jobs the same ones for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

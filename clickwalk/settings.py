@@ -81,6 +81,7 @@ class SiteSettings:
         entity_name: The word that such an object's id begins with, as in ``item_3fa9``.
         campaign_prefix: The account name that the ad platform puts before every campaign name.
         free_mail_domains: Mail providers whose addresses say nothing about an employer.
+        assistants: The lower-case words by which a traffic source is known to be an AI assistant.
         max_steps: The number of page columns in a funnel.
         funnel_pages: How many pages keep their own name in a funnel.
         graph_pages: How many pages keep their own name in the all-traffic graph.
@@ -103,6 +104,7 @@ class SiteSettings:
     entity_name: str = ""
     campaign_prefix: str = ""
     free_mail_domains: Sequence[str] = ()
+    assistants: Sequence[str] = ("chatgpt", "perplexity", "gemini", "copilot")
     max_steps: int = 6
     funnel_pages: int = 12
     graph_pages: int = 60
@@ -130,4 +132,5 @@ EXAMPLE_SITE = SiteSettings(
     entity_name="item",
     campaign_prefix="Acct",
     free_mail_domains=("freemail.example", "postbox.example", "inboxly.example", "mailhut.example"),
+    assistants=("chatgpt", "askwex"),
 )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -34,6 +34,12 @@ class Location:
         """This file's length in bytes."""
         return self._fs.getFileStatus(self._path).getLen()
 
+    def parquet_rows(self) -> int:
+        """The number of rows in this Parquet file, from its footer."""
+        parquet = self.spark._jvm.org.apache.parquet.hadoop
+        with closing(parquet.ParquetFileReader.open(self._conf, self._path)) as reader:
+            return reader.getRecordCount()
+
     def names(self, prefix: str = "") -> list[str]:
         """The sorted names in this folder that start with ``prefix``; none if the folder is missing."""
         if not self.exists():
@@ -57,20 +63,14 @@ class Location:
     def writing(self) -> Iterator[JavaObject]:
         """An output stream whose content replaces this file once the block has ended without error."""
         draft_path = self._hadoop("fs.Path")(self._path.getParent(), f"_draft-{uuid.uuid4().hex}")
-        stream = self._fs.create(draft_path, False)
-        try:
+        with closing(self._fs.create(draft_path, False)) as stream:
             yield stream
-        finally:
-            stream.close()
         Location(self.spark, draft_path.toString()).move_to(self, replace=True)
 
     def copy_into(self, stream: JavaObject, length: int) -> None:
         """Append this file's first ``length`` bytes to an output stream, through a fixed-size buffer."""
-        source = self._fs.open(self._path)
-        try:
+        with closing(self._fs.open(self._path)) as source:
             self.spark._jvm.org.apache.commons.io.IOUtils.copyLarge(source, stream, 0, length)
-        finally:
-            source.close()
 
 
 class TemporaryFolder(Location):

@@ -102,10 +102,15 @@ class SnapshotTable(_BatchedTable):
 
     def read(self, partitions: Collection[object] | None = None) -> DataFrame:
         """The current rows, or those of some ``partitions``."""
-        newest: dict[str, str] = {}
-        for folder in self._folders().values():
-            newest.update(self._parts(folder, partitions))
-        return self._load(newest.values())
+        return self._load(self._newest_parts(partitions))
+
+    def superseded(self) -> list[str]:
+        """The folders whose files no new reader will open, for whoever decides how long to keep them.
+
+        The batch folders themselves must stay, even if empty, since they record what was applied.
+        """
+        parts = {part for folder in self._folders().values() for part in self._parts(folder).values()}
+        return [f"{self._root.path}/{part}" for part in sorted(parts.difference(self._newest_parts()))]
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the content of the partitions that they fall into, or of an undivided table."""
@@ -125,3 +130,9 @@ class SnapshotTable(_BatchedTable):
             return combine(self.read(self.partitions_of(incoming)).unionByName(incoming))
 
         self._commit(batch, merged)
+
+    def _newest_parts(self, wanted: Collection[object] | None = None) -> list[str]:
+        newest: dict[str, str] = {}
+        for folder in self._folders().values():
+            newest.update(self._parts(folder, wanted))
+        return list(newest.values())

@@ -2,6 +2,7 @@
 
 All are UTF-8, with or without a byte order mark, and their columns are found by name. Spark's own
 reader binds a declared schema by position, which would silently swap the columns of a reordered file.
+A lead file without a ``line_no`` column is numbered in the order in which it is read.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from clickwalk.sinks.scratch import materialize
 from clickwalk.sources.schemas import EXPORTED_VISIT, JOURNEY_PAGES, VISITOR_OUTCOMES, Schema
 
 EXPORT_FILE_PATTERN = "*Visitors Export*.csv"
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _EXPORT_SEPARATOR = ";"
 
 
@@ -24,6 +26,8 @@ def _read_by_header(
     spark: SparkSession, path: str, schema: Schema, optional: Collection[str], multiline: bool
 ) -> DataFrame:
     text = spark.read.csv(path, header=True, enforceSchema=False, escape='"', multiLine=multiline)
+    if "line_no" not in text.columns:
+        text = text.withColumn("line_no", F.monotonically_increasing_id())
     missing = [name for name in schema if name not in text.columns and name not in optional]
     if missing:
         raise SchemaError(f"{path} lacks the columns: {', '.join(missing)}")
@@ -49,22 +53,23 @@ def read_lead_outcomes(spark: SparkSession, path: str, multiline: bool = True) -
 
 
 def export_headers(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per export file in ``folder``: its ``file_path`` and the column names in its ``header``.
+    """One row per export file in ``folder``: its ``file_path``, its ``header`` and the ``columns`` that this names.
 
+    A title such as "Pages Viewed" names the column ``pages_viewed``.
     The files grow in number, so tasks find the headers: a file's first line that names any known column.
     """
-    lines = spark.read.text(folder, pathGlobFilter=EXPORT_FILE_PATTERN)
-    candidates = lines.where(F.col("value").rlike("|".join(EXPORTED_VISIT))).select(
-        "_metadata.file_path",
-        "value",
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),
+    any_column = "(?i)" + "|".join(name.replace("_", "[_ ]") for name in EXPORTED_VISIT)
+    lines = spark.read.text(folder, pathGlobFilter=EXPORT_FILE_PATTERN).where("_metadata.file_block_start = 0")
+    candidates = lines.where(F.col("value").rlike(any_column)).select(
+        "_metadata.file_path", "value", F.monotonically_increasing_id().alias("position")
     )
-    names = F.split(F.translate(F.min_by("value", "position"), '"\ufeff', ""), _EXPORT_SEPARATOR)
-    return materialize(candidates.groupBy("file_path").agg(names.alias("header")))
+    header = F.split(F.translate(F.min_by("value", "position"), '"' + BYTE_ORDER_MARK, ""), _EXPORT_SEPARATOR)
+    columns = F.transform("header", lambda title: F.translate(F.lower(title), " ", "_"))
+    return materialize(candidates.groupBy("file_path").agg(header.alias("header")).withColumn("columns", columns))
 
 
 def _exported_value(name: str, data_type: str) -> Column:
-    position = F.array_position("header", name).cast("int")
+    position = F.array_position("columns", name).cast("int")
     complaint = F.raise_error(F.concat("file_path", F.lit(" has no header")))
     value = F.when(position > 0, F.element_at("cells", position)).otherwise(complaint)
     return value.try_cast(data_type).alias(name)
@@ -80,7 +85,7 @@ def read_visitor_exports(spark: SparkSession, folder: str, headers: DataFrame |
         SchemaError: if a file's header lacks a declared column.
     """
     headers = export_headers(spark, folder) if headers is None else headers
-    lacking = F.array_except(F.lit(list(EXPORTED_VISIT)), "header")
+    lacking = F.array_except(F.lit(list(EXPORTED_VISIT)), "columns")
     width, faulty = headers.agg(
         F.max(F.size("header")), F.min(F.when(F.size(lacking) > 0, F.struct("file_path", lacking)))
     ).first()

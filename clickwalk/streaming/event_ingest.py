@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwalk.functions.text import first_match
+from clickwalk.parallel import together
 from clickwalk.sinks.scratch import materialize
 from clickwalk.sinks.stored_tables import AppendTable
 from clickwalk.sources.schemas import WEB_EVENTS
@@ -38,16 +39,13 @@ class EventIngest(StreamJob):
     def apply(self, batch: str, rows: DataFrame) -> None:
         content = F.to_json(F.struct(*_CONTENT), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
         reason = first_match([(F.isnull("visitor_id"), "no visitor id"), (F.isnull("session_id"), "no session id")])
-        arrived = materialize(
+        arrived = (
             rows.groupBy(*_CONTENT)
             .agg(F.min("loaded_at").alias("loaded_at"), F.count("*").alias("copies"))
             .withColumns({"event_key": F.unhex(F.sha2(content, 256)), "reason": reason})
         )
-        known = self._known_keys(self.events.partitions_of(arrived), batch)
+        known = self._known_keys(self.events.partitions_of(rows), batch)
         judged = materialize(arrived.join(known, "event_key", "left").withColumn("is_new", F.isnull("known")))
-
-        self.events.append(batch, judged.where("is_new AND reason IS NULL"))
-        self.quarantine.append(batch, judged.where("is_new AND reason IS NOT NULL"))
         receipt = judged.groupBy("event_date").agg(
             F.expr("sum(copies) AS received"),
             F.expr("count_if(is_new AND reason IS NULL) AS stored"),
@@ -55,9 +53,14 @@ class EventIngest(StreamJob):
             F.expr("sum(copies) - count_if(is_new) AS duplicates"),
             F.expr("count_if(is_new AND reason IS NULL AND datediff(date(loaded_at), event_date) > 1) AS late"),
         )
-        self._receipts.append(batch, receipt)
+        together(
+            self.spark,
+            lambda: self.events.append(batch, judged.where("is_new AND reason IS NULL")),
+            lambda: self.quarantine.append(batch, judged.where("is_new AND reason IS NOT NULL")),
+            lambda: self._receipts.append(batch, receipt),
+        )
 
-    def daily_counts(self) -> DataFrame:
+    def current(self) -> DataFrame:
         """Per day: the rows received, where they went, and how many stored events came over a day late."""
         return self._receipts.read().groupBy("event_date").agg(*(F.sum(name).alias(name) for name in _COUNTS))
 

@@ -49,7 +49,11 @@ class GapVisits(StreamJob):
     def prepare(self, events: DataFrame) -> DataFrame:
         views = page_view_events(events, self._site).where("visitor_id IS NOT NULL")
         return views.selectExpr(
-            "visitor_id", "ts AS started_at", "ts AS ended_at", "1 AS views", "int(session_id IS NULL) AS untracked_views"
+            "visitor_id",
+            "ts AS started_at",
+            "ts AS ended_at",
+            "1 AS views",
+            "int(session_id IS NULL) AS untracked_views",
         )
 
     def apply(self, batch: str, rows: DataFrame) -> None:
@@ -67,5 +71,6 @@ class GapVisits(StreamJob):
         in_order = Window.partitionBy(*keys).orderBy("started_at")
         busy_until = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         after_pause = F.col("started_at") > busy_until + minutes(self._gap_minutes)
-        numbered = spans.withColumn("after_pause", after_pause).withColumn("visit", F.count_if("after_pause").over(in_order))
+        marked = spans.withColumn("after_pause", after_pause)
+        numbered = marked.withColumn("visit", F.count_if("after_pause").over(in_order))
         return numbered.groupBy(*keys, "visit").agg(*_span_totals()).drop("visit")

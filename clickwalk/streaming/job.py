@@ -44,6 +44,10 @@ class StreamJob(ABC):
     def apply(self, batch: str, rows: DataFrame) -> None:
         """Bring the stored tables up to date with one batch of prepared rows."""
 
+    @abstractmethod
+    def current(self) -> DataFrame:
+        """The job's result as of the last finished batch."""
+
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or with an interval such as '10 minutes' keep running."""
 

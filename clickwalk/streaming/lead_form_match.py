@@ -40,7 +40,7 @@ def match_form_views(leads: DataFrame, views: DataFrame, lookback: Column) -> Da
         views.select(*SESSION, "ts"),
         ["visitor_id"],
         ["ts", "session_id"],
-        seen=seq.running_sum(is_view.cast("int")),
+        seen=seq.running_count(is_view),
         latest=seq.previous(F.when(is_view, F.struct("ts", "session_id"))),
     )
     form_views = F.max("seen") - F.min("seen")
@@ -48,7 +48,11 @@ def match_form_views(leads: DataFrame, views: DataFrame, lookback: Column) -> Da
     matched = (
         ends.withColumn("ts", F.col("submitted_at"))
         .groupBy(*leads.columns)
-        .agg(form_views.alias("form_views"), latest["ts"].alias("last_view_at"), latest["session_id"].alias("session_id"))
+        .agg(
+            form_views.alias("form_views"),
+            latest["ts"].alias("last_view_at"),
+            latest["session_id"].alias("session_id"),
+        )
     )
     return matched.unionByName(leads.where(~tracked).withColumn("form_views", F.lit(0)), allowMissingColumns=True)
 

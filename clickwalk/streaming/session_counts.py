@@ -13,7 +13,7 @@ from clickwalk.operators import graph, pageviews
 from clickwalk.operators.funnel import count_moves, fold_moves
 from clickwalk.operators.pageviews import SESSION
 from clickwalk.operators.reshape import emit
-from clickwalk.operators.sessions import follow_views, steps_of
+from clickwalk.operators.sessions import build_walk, steps_of
 from clickwalk.operators.skew import lookup, settled
 from clickwalk.settings import SiteSettings
 from clickwalk.sinks.stored_tables import AppendTable, SnapshotTable
@@ -72,7 +72,7 @@ class LiveFunnel(SessionCounts):
         return pageviews.session_touches(events, self._site)
 
     def contribution(self, rows: DataFrame) -> DataFrame:
-        walk = pageviews.walk_sessions(pageviews.in_session_order(rows), self._site)
+        walk = pageviews.walk_touches(rows, self._site)
         return fold_moves(count_moves(steps_of(walk), self._site.max_steps), self._node)
 
 
@@ -88,7 +88,7 @@ class LiveTransitions(SessionCounts):
 
     def contribution(self, rows: DataFrame) -> DataFrame:
         path = F.col("path")
-        walk = follow_views(pageviews.in_session_order(rows)).rows()
+        walk = build_walk(pageviews.in_session_order(rows)).rows()
         transitions = emit(
             (F.col("view_no") == 1, {"src": graph.START, "dst": path}),
             (F.lit(True), {"src": path, "dst": F.coalesce("next_path", graph.fate())}),
