@@ -21,12 +21,6 @@ START, BOOKED_END, LOST_END = "__START__", "__BOOKED__", "__LOST__"
 EDGE, ENTRY = "edge", "entry"
 
 
-def rename_pages(walk: DataFrame, node: Naming) -> DataFrame:
-    """A walk with ``path`` and ``next_path`` replaced by their chart names."""
-    next_node = F.when(F.isnotnull("next_path"), node(F.col("next_path")))
-    return walk.withColumns({"path": node(F.col("path")), "next_path": next_node})
-
-
 def count_hops(walk: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Count views as ``n``, and sum ``dwell_s``, by ``path``, ``next_path`` and the session's ``booked``.
 
@@ -38,6 +32,15 @@ def count_hops(walk: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def fold_hops(hops: DataFrame, node: Naming) -> DataFrame:
+    """Hops between paths, merged into hops between their chart names."""
+    next_node = F.when(F.isnotnull("next_path"), node(F.col("next_path")))
+    named = hops.withColumns({"path": node(F.col("path")), "next_path": next_node})
+    return named.groupBy(*hops.drop("n", "dwell_s").columns).agg(
+        F.sum("n").alias("n"), F.sum("dwell_s").alias("dwell_s")
+    )
+
+
 def views_where(condition: Column | str) -> Column:
     """An aggregate of hops: the number of views that meet a condition, given as a column or as SQL."""
     met = F.expr(condition) if isinstance(condition, str) else condition

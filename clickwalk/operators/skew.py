@@ -114,10 +114,14 @@ def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, in which any key may be hot, to a ``table`` that has at most one row per key.
 
-    A small table is left to Spark to broadcast. Otherwise the hot keys, and only those, are salted.
+    A table that is proven small is broadcast. Otherwise the hot keys, and only those, are salted.
     ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'.
     """
-    hot = HotKeys(on) if is_small(table) else find_hot_keys(rows, on)
+    if is_small(rows):
+        return rows.join(table, list(on), how)
+    if is_small(table):
+        return rows.join(F.broadcast(table), list(on), how)
+    hot = find_hot_keys(rows, on)
     if not hot:
         return rows.join(table, list(on), how)
     return hot.spread(rows).join(hot.replicate(table), [*on, SALT], how).drop(SALT)

@@ -21,6 +21,7 @@ from clickwalk.operators.markov import Chains
 from clickwalk.operators.pageviews import SESSION
 from clickwalk.operators.reshape import emit
 from clickwalk.operators.skew import lookup, settled
+from clickwalk.parallel import together
 from clickwalk.reports.lead_sessions import APP_OUTCOME, LEAD_SESSION, lead_hops, lead_walk, scope
 from clickwalk.reports.traffic import site_hops
 from clickwalk.settings import SiteSettings
@@ -39,37 +40,34 @@ def _event_end() -> Column:
     return first_match([(ending == BOOKED, BOOKED_END), (ending == APP_OUTCOME, APP_END)], EXIT_END)
 
 
-def _under_lead_lenses(walk: DataFrame) -> DataFrame:
-    always = F.lit(True)
-    lenses = emit(
-        (always, {"lens": FATE, "end_state": graph.fate()}), (always, {"lens": EVENT, "end_state": _event_end()})
-    )
-    return lead_hops(walk).withColumn("scope", scope()).select("*", lenses).drop("touches_site", "ending")
-
-
-def _under_reach_lens(hops: DataFrame) -> DataFrame:
-    return hops.withColumns({**_site_model(), "end_state": graph.fate()})
+def _reach_chain(hops: DataFrame) -> Chains:
+    return Chains.fit(hops.withColumns({**_site_model(), "end_state": graph.fate()}), MODEL)
 
 
 def lead_chains(walk: DataFrame) -> Chains:
     """Four chains over a lead walk: both scopes under the fate and the event lens."""
-    return Chains.fit(_under_lead_lenses(walk), MODEL)
+    end_states = {FATE: graph.fate(), EVENT: _event_end()}
+    lenses = emit(*((F.lit(True), {"lens": lens, "end_state": state}) for lens, state in end_states.items()))
+    return Chains.fit(lead_hops(walk).withColumn("scope", scope()).select("*", lenses), MODEL)
 
 
 def site_chain(walk: DataFrame, site: SiteSettings) -> Chains:
     """The chain over the nodes of the all-traffic graph."""
-    return Chains.fit(_under_reach_lens(site_hops(walk, site)), MODEL)
+    hops, _ = site_hops(walk, site)
+    return _reach_chain(hops)
 
 
 def unfolded_site_chain(walk: DataFrame) -> Chains:
     """The all-traffic chain in which every path is a state of its own."""
-    return Chains.fit(_under_reach_lens(graph.count_hops(walk)), MODEL)
+    return _reach_chain(graph.count_hops(walk))
 
 
 def all_chains(leads_walk: DataFrame, site_walk: DataFrame, site: SiteSettings) -> Chains:
     """The four lead chains and the site chain, to be solved together."""
-    hops = _under_lead_lenses(leads_walk).unionByName(_under_reach_lens(site_hops(site_walk, site)))
-    return Chains.fit(hops, MODEL)
+    leads, traffic = together(
+        site_walk.sparkSession, lambda: lead_chains(leads_walk), lambda: site_chain(site_walk, site)
+    )
+    return Chains(MODEL, leads.transitions.unionByName(traffic.transitions))
 
 
 def channel_chains(walk: DataFrame) -> Chains:

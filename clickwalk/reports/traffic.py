@@ -75,18 +75,20 @@ def audience_funnels(events: DataFrame, site: SiteSettings, window_days: Sequenc
     return fold_moves(sliced, funnel_nodes(moves, site, "n"), ["period", "audience"])
 
 
-def site_hops(walk: DataFrame, site: SiteSettings) -> DataFrame:
-    """The hops between the nodes of the page graph."""
-    return graph.count_hops(graph.rename_pages(walk, graph_nodes(walk, site)))
+def site_hops(walk: DataFrame, site: SiteSettings) -> tuple[DataFrame, Naming]:
+    """The hops between the nodes of the page graph, and the rule that names those nodes.
 
+    As in a funnel, hops are first counted by path and the names chosen from the counts, to read the walk once.
+    """
+    hops = materialize(graph.count_hops(walk))
+    node = graph_nodes(hops, site, "n")
+    return graph.fold_hops(hops, node), node
 
-def site_graph(walk: DataFrame, site: SiteSettings) -> DataFrame:
-    """The page graph as one table of kinds 'page', 'edge' and 'entry'.
 
-    Pages are folded before they are counted, because distinct visitors cannot be added up afterwards.
-    """
-    named = graph.rename_pages(walk, graph_nodes(walk, site))
-    hops = materialize(graph.count_hops(named))
+def site_graph(walk: DataFrame, site: SiteSettings) -> DataFrame:
+    """The page graph as one table of kinds 'page', 'edge' and 'entry'."""
+    hops, node = site_hops(walk, site)
+    named = walk.select("visitor_id", node(F.col("path")).alias("path"))
     pages = graph.page_stats(hops, named, "visitor_id").selectExpr(
         "'page' AS kind", "path AS src", "'' AS dst", "visits AS n", "dwell_s", "visitors", "entries", "visits_booked"
     )
