@@ -18,6 +18,7 @@ from clickwalk.operators.skew import HotKeys, find_hot_keys, lookup
 from clickwalk.sinks.scratch import materialize
 
 _SLICE = "_slice"
+_TIE = "_tie"
 # Slices reach tasks by hash, so each task should get several for the load to even out.
 _SLICES_PER_TASK = 4
 
@@ -115,10 +116,11 @@ def overall(aggregate: Callable[[Value], Column], value: Value) -> Measure:
 
 def _cut_into_slices(rows: DataFrame, order: Sequence[str], hot: HotKeys) -> DataFrame:
     """Number consecutive ranges of the hot rows, and store them so that every reader sees the same cuts."""
-    # Numbering the rows lets even a flood of identical ones be cut. Storing the numbers keeps them the
-    # same in a retried task, and spares the source the extra pass in which Spark looks for the ranges.
-    numbered = materialize(rows.withColumn(_SLICE, F.monotonically_increasing_id()))
-    ranged = numbered.repartitionByRange(hot.tasks * _SLICES_PER_TASK, *hot.columns, *order, _SLICE)
+    # A scrambled row number lets even a flood of identical rows be cut. It also keeps them from compressing
+    # so well that adaptive execution merges their slices again. Stored, it stays the same in a retried
+    # task, and the source is spared the extra pass in which Spark looks for the ranges.
+    numbered = materialize(rows.withColumn(_TIE, F.xxhash64(F.monotonically_increasing_id())))
+    ranged = numbered.repartitionByRange(hot.tasks * _SLICES_PER_TASK, *hot.columns, *order, _TIE)
     return materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
 
 
@@ -149,7 +151,7 @@ class OrderedGroups:
 
     def rows(self) -> DataFrame:
         """All rows as one DataFrame again."""
-        return self.ordinary if self.sliced is None else self.ordinary.unionByName(self.sliced.drop(_SLICE))
+        return self.ordinary if self.sliced is None else self.ordinary.unionByName(self.sliced.drop(_SLICE, _TIE))
 
     def where(self, condition: Column | str) -> OrderedGroups:
         """Keep some rows; later measures see only those."""
@@ -210,7 +212,7 @@ class OrderedGroups:
         legacies = summaries.withColumns(
             {name: measure.across(F.col(name), slices) for name, measure in inherited.items()}
         )
-        rows = Window.partitionBy(*slice_keys).orderBy(*self.order)
+        rows = Window.partitionBy(*slice_keys).orderBy(*self.order, _TIE)
         columns = {
             name: measure.combine(measure.within(rows), F.col(f"_inherited_{name}"))
             for name, measure in measures.items()
