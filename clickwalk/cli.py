@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from datetime import UTC, date, datetime, time
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from clickwalk.errors import ConservationError, ConvergenceError, MissingSettingError, SchemaError
@@ -146,7 +147,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command. A failed check ends the process with its message and status 1."""
+    """Run one command. A missing input or a failed check ends the process with its message and status 1."""
     options = _parser().parse_args(arguments)
     if options.command == "list":
         for name, query in named_queries().items():
@@ -157,5 +158,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     try:
         site = SiteSettings.from_mapping(json.loads(options.site.read_text(encoding="utf-8")))
         options.action(build_session(), site, options)
-    except (MissingSettingError, SchemaError, ConservationError, ConvergenceError) as error:
+    except (MissingSettingError, SchemaError, ConservationError, ConvergenceError, AnalysisException) as error:
         raise SystemExit(f"clickwalk: {error}") from error

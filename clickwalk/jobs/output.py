@@ -58,3 +58,8 @@ class Output:
         table = SnapshotTable(self.spark, f"{self.folder}/private/{name}", dict(rows.dtypes))
         table.replace(rows)
         return table.read()
+
+    def read_table(self, name: str) -> DataFrame:
+        """The current rows of a private table. Its folder also holds the versions that they replaced."""
+        path = f"{self.folder}/private/{name}"
+        return SnapshotTable(self.spark, path, dict(self.spark.read.parquet(path).drop("batch").dtypes)).read()

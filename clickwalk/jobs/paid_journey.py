@@ -40,7 +40,7 @@ def _funnels(views: DataFrame, sessions: DataFrame, site: SiteSettings) -> dict[
 
 def _results(views: DataFrame, sessions: DataFrame, site: SiteSettings) -> tuple[Row, list[dict]]:
     conversions = materialize(paid.paid_conversions(views, sessions, site))
-    return paid.form_counts(conversions).first(), records(paid.campaign_outcomes(conversions, site).orderBy("place"))
+    return paid.form_counts(conversions).first(), records(paid.campaign_outcomes(conversions).orderBy("place"))
 
 
 def _costs(extent: DataFrame, stats: DataFrame, campaigns: DataFrame) -> tuple[Row, int, RenderedList]:

@@ -126,7 +126,11 @@ def page_gravity(chains: Chains, kappas: Sequence[float] = (DEFAULT_KAPPA,)) ->
 
 def entry_gravity(chains: Chains, gravity: DataFrame) -> DataFrame:
     """Per model and origin, and for '(all)': the mean gravity of first pages beside the observed rate."""
-    entries = chains.transitions.where(_ENTERS).withColumnRenamed("path", "page")
+    entries = (
+        chains.transitions.where(_ENTERS)
+        .groupBy(*chains.model, F.col("path").alias("page"), "origin", "end_state")
+        .agg(F.sum("n").alias("n"))
+    )
     return (
         entries.join(gravity, [*chains.model, "page"])
         .withColumn("origin", and_overall("origin"))

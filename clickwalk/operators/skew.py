@@ -25,8 +25,8 @@ SALT = "_salt"
 _MIN_HOT_ROWS = 200_000
 # How often the probe expects to meet a key of that size; 100 estimates the size to about 10%.
 _PROBE_HITS = 100
-# An input of up to this many rows is not worth a probe.
-_SMALL_ROWS = 500_000
+# An input of up to this many rows is not worth a probe, and more files are not worth opening to find out.
+_SMALL_ROWS, _SMALL_FILES = 500_000, 200
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -48,8 +48,9 @@ def is_small(rows: DataFrame) -> bool:
     """
     if not _has_light_sources(rows):
         return False
-    files = (unquote(uri) for uri in rows.inputFiles() if uri.endswith(".parquet"))
-    return sum(Location(rows.sparkSession, file).parquet_rows() for file in files) <= _SMALL_ROWS
+    files = [unquote(uri) for uri in rows.inputFiles() if uri.endswith(".parquet")]
+    counts = (Location(rows.sparkSession, file).parquet_rows() for file in files)
+    return len(files) <= _SMALL_FILES and sum(counts) <= _SMALL_ROWS
 
 
 def settled(rows: DataFrame) -> DataFrame:

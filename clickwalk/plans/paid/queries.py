@@ -52,7 +52,7 @@ def campaign_outcomes(spark: SparkSession, data_dir: str, site: SiteSettings = E
     """The paid origins, ranked by the confirmed submissions that they brought."""
     tables = Tables.in_folder(spark, data_dir)
     conversions = paid.paid_conversions(site_views(tables.web_events, site), inputs.paid_sessions(tables, site), site)
-    return paid.campaign_outcomes(conversions, site)
+    return paid.campaign_outcomes(conversions)
 
 
 def ads_full_funnel(spark: SparkSession, data_dir: str, site: SiteSettings = EXAMPLE_SITE) -> DataFrame:

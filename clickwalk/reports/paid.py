@@ -5,7 +5,7 @@ Analytics is only trusted with a conversion here when it saw the confirmation pa
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickwalk.functions.campaigns import campaign_number, is_paid_medium, short_campaign_name, unnamed_campaign
@@ -15,7 +15,7 @@ from clickwalk.operators import pageviews
 from clickwalk.operators import sequences as seq
 from clickwalk.operators.funnel import booked_or_exit, count_moves, fold_moves
 from clickwalk.operators.pageviews import HAS_SESSION, SESSION
-from clickwalk.operators.ranking import latest_per_key, top_per_group, top_values
+from clickwalk.operators.ranking import latest_per_key, top_values
 from clickwalk.operators.sessions import build_walk, cut_at_confirmation, steps_of
 from clickwalk.operators.skew import lookup
 from clickwalk.reports.lead_journeys import leads_per_session
@@ -25,9 +25,6 @@ from clickwalk.sinks.scratch import materialize
 
 UNTAGGED_ADS = "google ads (untagged)"
 
-# How many origins there are besides the named campaigns.
-_OTHER_ORIGINS = 4
-
 
 def current_campaigns(versions: DataFrame, site: SiteSettings) -> DataFrame:
     """Each campaign's newest version with its display ``label``.
@@ -135,15 +132,16 @@ def form_counts(conversions: DataFrame) -> DataFrame:
     )
 
 
-def campaign_outcomes(conversions: DataFrame, site: SiteSettings) -> DataFrame:
+def campaign_outcomes(conversions: DataFrame) -> DataFrame:
     """Per origin: sessions, form visits and submissions, which the funnel loses track of after one step."""
     totals = conversions.groupBy("origin").agg(
         F.count("*").alias("sessions"),
         F.count_if("reached").alias("reached"),
         F.count_if("submitted").alias("submitted"),
     )
-    order = [F.desc("submitted"), F.desc("sessions"), F.col("origin")]
-    return top_per_group(totals, [], order, site.named_campaigns + _OTHER_ORIGINS)
+    # There are only the named campaigns and four other origins to rank.
+    ranking = Window.orderBy(F.desc("submitted"), F.desc("sessions"), "origin")
+    return totals.withColumn("place", F.row_number().over(ranking))
 
 
 def paid_extent(events: DataFrame, paid: DataFrame, site: SiteSettings) -> DataFrame:

@@ -24,8 +24,13 @@ def _sketch(*columns: str) -> Column:
     return F.hll_sketch_agg(F.when(F.isnotnull(columns[-1]), F.xxhash64(*columns)), _LOG_REGISTERS)
 
 
+def _estimate(sketch: Column | str) -> Column:
+    """A sketch's count. Its union with itself forgets the order of arrival, which would sway the estimate."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def _distinct_in(sketches: str) -> Column:
-    return F.hll_sketch_estimate(F.hll_union_agg(sketches)).alias(sketches)
+    return _estimate(F.hll_union_agg(sketches)).alias(sketches)
 
 
 def rolling_visitors(events: DataFrame, site: SiteSettings, window_days: int = 10) -> DataFrame:
@@ -67,7 +72,7 @@ def page_visitors(sketches: DataFrame, node: Naming) -> DataFrame:
         "node": nodes,
         "site": nodes.agg(F.lit(OVERALL).alias("label"), *merged),
     }
-    return stack("grain", grains).withColumn("visitors", F.hll_sketch_estimate("visitors"))
+    return stack("grain", grains).withColumn("visitors", _estimate("visitors"))
 
 
 def dwell_quantiles(ordered_views: DataFrame, node: Naming) -> DataFrame:

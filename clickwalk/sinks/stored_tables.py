@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable, Collection, Iterable
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,6 +33,8 @@ class _BatchedTable:
         self._root = Location(spark, path)
         self._schema = schema
         self._partition = partition
+        # A committed batch never changes, so a long-running job lists each one only once.
+        self._partition_names = cache(lambda folder: (self._root / folder).names(f"{partition}="))
 
     def batches(self) -> list[str]:
         """The names of the batches applied so far, oldest first."""
@@ -48,8 +51,7 @@ class _BatchedTable:
         """Where one batch keeps each of its partitions; an undivided table has the one partition ''."""
         if not self._partition:
             return {"": folder}
-        names = (self._root / folder).names(f"{self._partition}=")
-        parts = {name.partition("=")[2]: f"{folder}/{name}" for name in names}
+        parts = {name.partition("=")[2]: f"{folder}/{name}" for name in self._partition_names(folder)}
         return parts if wanted is None else {key: parts[key] for key in map(str, wanted) if key in parts}
 
     def _load(self, parts: Iterable[str]) -> DataFrame:

@@ -85,7 +85,7 @@ def test_a_paid_session_that_starts_confirmed_counts_as_an_outcome_but_not_in_th
     conversions = paid.paid_conversions(*inputs, SITE)
     assert paid.paid_moves(*inputs, SITE).isEmpty()
     assert rows(paid.form_counts(conversions), "form_touched", "confirmation_only") == [(0, 1)]
-    assert rows(paid.campaign_outcomes(conversions, SITE)) == [("google ads (untagged)", 1, 1, 1, 1)]
+    assert rows(paid.campaign_outcomes(conversions)) == [("google ads (untagged)", 1, 1, 1, 1)]
 
 
 def test_a_campaign_id_alone_is_not_paid_and_ids_compare_as_text(spark):

@@ -122,7 +122,7 @@ def test_an_unbalanced_funnel_stops_the_build_and_the_audit(awkward, output, mon
 def test_storing_paid_sessions_again_replaces_them(awkward, output):
     campaigns = paid.current_campaigns(awkward.campaign_history, SITE)
     first, second = (rows(store_paid_sessions(awkward.web_events, campaigns, SITE, output)) for _ in range(2))
-    assert first == second != []
+    assert first == second == rows(output.read_table("paid_sessions")) != []
 
 
 def test_missing_settings_stop_a_build(spark, awkward):
@@ -134,7 +134,7 @@ def test_missing_settings_stop_a_build(spark, awkward):
         build_site_journey(awkward, None, None)
 
 
-def test_the_lead_document_is_built_from_csv_without_identities(spark, output, tmp_path):
+def test_the_lead_document_is_built_from_csv_without_identities(output, tmp_path):
     # The address and the entity id are made up for the test.
     email = "pat@firm.example"
     pages = ["/", "dashboard.example.com/items/item_9f3", "/gate", " "]
@@ -152,7 +152,7 @@ def test_the_lead_document_is_built_from_csv_without_identities(spark, output, t
     assert built["sankey"]["ends"] == [{"c": 2, "from": "/gate", "end": "booked", "n": 1}]
     assert built["inclusion"] == {"sessionsAll": 2, "sessionsWww": 1, "excluded": {"pure app": 1, "docs, no site": 0}}
     assert not any(secret in text_of(output, "lead-journey") for secret in ("@", "9f3"))
-    assert rows(spark.read.parquet(f"{output.folder}/private/rejected_lead_pages"), "reason") == [("missing page",)]
+    assert rows(output.read_table("rejected_lead_pages"), "reason") == [("missing page",)]
 
 
 def test_a_copied_export_changes_only_the_intake_counts(output, tmp_path):

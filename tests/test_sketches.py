@@ -3,9 +3,12 @@
 import pytest
 
 from clickwalk.functions.pages import fine_bucket, fold_tail
+from clickwalk.jobs.output import Output
+from clickwalk.operators.pageviews import site_views
 from clickwalk.plans.catalog import sql_for
 from clickwalk.plans.sketches import queries
 from clickwalk.reports import sketches
+from clickwalk.sources.tables import Tables
 from tests.builders import SITE, rows
 from tests.comparison import connect
 
@@ -27,9 +30,18 @@ def test_distinct_counts_are_within_five_percent(request, spark, tables, query,
         assert found[-estimated:] == pytest.approx(exact[-estimated:], rel=0.05)
 
 
+def test_estimates_depend_neither_on_copies_nor_on_row_order(spark, large_sample_dir):
+    def estimates(events):
+        pages = sketches.page_visitors(sketches.path_sketches(site_views(events, SITE)), fold_tail([], SITE))
+        return rows(pages.drop("views")), rows(sketches.rolling_visitors(events, SITE).drop("pageviews"))
+
+    events = Tables.in_folder(spark, large_sample_dir).web_events
+    assert estimates(events.union(events).repartition(7)) == estimates(events)
+
+
 def test_stored_sketches_answer_for_another_folding(spark, awkward_dir, tmp_path):
     queries.approx_page_visitors(spark, awkward_dir, output_dir=str(tmp_path))
-    stored = spark.read.parquet(f"{tmp_path}/private/path_sketches").drop("batch")
+    stored = Output(spark, str(tmp_path)).read_table("path_sketches")
     blog = sketches.page_visitors(stored, fold_tail([], SITE, fine_bucket)).where("label = '(other blog)'")
     with connect(awkward_dir) as connection:
         views = connection.sql(sql_for("site_pageviews")).filter("path ^@ '/blog' OR path ^@ '/glossary'")
