@@ -19,7 +19,7 @@ def strip(text: Column | str) -> Column:
     text = F.col(text) if isinstance(text, str) else text
     # Trimming a set of characters walks the whole string. Text with visible ASCII at both ends skips that.
     last_byte = F.substring(text.cast("binary"), -1, 1).cast("string")
-    tidy = text.between("!", "~") & last_byte.between("!", "~")
+    tidy = (F.least(text, last_byte) >= "!") & (F.greatest(text, last_byte) <= "~")
     return F.when(tidy, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 

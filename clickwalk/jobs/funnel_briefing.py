@@ -39,10 +39,8 @@ _SCOPES = {
     "lead sessions": ("lead sessions that book, of those that touch the site", "lead sessions"),
 }
 
-Window = list[date | None]
 
-
-def _windows(tables: Tables, lead_views: DataFrame) -> dict[str, Window]:
+def _windows(tables: Tables, lead_views: DataFrame) -> dict[str, list[date | None]]:
     """The first and last day of each window that ``_SCOPES`` names."""
     days = {
         "tracking": tables.web_events.selectExpr("event_date AS day"),
@@ -61,11 +59,9 @@ def _windows(tables: Tables, lead_views: DataFrame) -> dict[str, Window]:
 
 def _sections(tables: Tables, lead_views: DataFrame, site: SiteSettings) -> dict[str, Any]:
     events = tables.web_events
-    walk, sessions = together(
-        events.sparkSession,
-        lambda: materialize(pageviews.site_walk(events, site).drop(*pageviews.SESSION, "ts", "previous_path")),
-        lambda: materialize(pageviews.viewing_sessions(events, site).select("origin", "saw_form", "reached")),
-    )
+    walk = materialize(pageviews.site_walk(events, site).drop("ts", "start_date", "previous_path"))
+    sessions = walk.where("view_no = 1").selectExpr("booked AS reached")
+    at_form = walk.where(F.col("path") == site.form_path).select(*pageviews.SESSION, "origin").distinct()
 
     def page_gravity() -> list[dict]:
         pages = markov.page_gravity(gravity.site_chain(walk, site)).where(F.col("page") != site.form_path)
@@ -84,7 +80,7 @@ def _sections(tables: Tables, lead_views: DataFrame, site: SiteSettings) -> dict
         "stage_weekly_rates": stages,
         "depth_survival": lambda: records(funnel.depth_survival(steps_of(walk), site.max_steps).orderBy("depth")),
         "site_page_gravity": page_gravity,
-        "attribution_gap": lambda: records(leads.attribution_gap(sessions, events, tables.leads).orderBy("channel")),
+        "attribution_gap": lambda: records(leads.attribution_gap(at_form, events, tables.leads).orderBy("channel")),
         "deals_by_segment": lambda: render_list(
             sales.deals_by_segment(tables.leads, tables.deals).orderBy("cohort", F.desc("deals"), "segment")
         ),

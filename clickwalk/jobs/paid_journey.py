@@ -54,18 +54,20 @@ def _costs(extent: DataFrame, stats: DataFrame, campaigns: DataFrame) -> tuple[R
 def build_paid_journey(tables: Tables, site: SiteSettings, output: Output) -> DataFrame:
     """Store the paid sessions, publish both documents, and return one row of totals for each.
 
+    The paid sessions' page views are set apart first, so that the reports don't each read all events.
     Both funnels are checked against a separate count of their sessions before either is written.
     """
     require(tables=tables, site=site, output=output)
     events, stats = tables.web_events, tables.campaign_stats
     campaigns = paid.current_campaigns(tables.campaign_history, site)
     sessions = store_paid_sessions(events, campaigns, site, output)
-    views = site_views(events, site)
+    page_views = materialize(paid.paid_page_views(events, sessions, site))
+    views = site_views(page_views, site)
     funnels, (counts, outcomes), (extent, spend, spend_list) = together(
         output.spark,
         lambda: _funnels(views, sessions, site),
         lambda: _results(views, sessions, site),
-        lambda: _costs(paid.paid_extent(events, sessions, site), stats, campaigns),
+        lambda: _costs(paid.paid_extent(page_views), stats, campaigns),
     )
     funnels["all"].check("paid", counts.in_funnel)
     funnels["form"].check("paid form", counts.form_touched)

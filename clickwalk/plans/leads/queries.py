@@ -59,7 +59,8 @@ def landing_pages(spark: SparkSession, data_dir: str, site: SiteSettings = EXAMP
 def attribution_gap(spark: SparkSession, data_dir: str, site: SiteSettings = EXAMPLE_SITE) -> DataFrame:
     """The channels that analytics sees at the form, against those that leads name themselves."""
     tables = Tables.in_folder(spark, data_dir)
-    return leads.attribution_gap(site_sessions(tables.web_events, site), tables.web_events, tables.leads)
+    form_sessions = site_sessions(tables.web_events, site).where("saw_form")
+    return leads.attribution_gap(form_sessions, tables.web_events, tables.leads)
 
 
 def organic_icp_demand(spark: SparkSession, data_dir: str, site: SiteSettings = EXAMPLE_SITE) -> DataFrame:

@@ -20,7 +20,8 @@ def _moves(tables: Tables, site: SiteSettings) -> DataFrame:
 
 def _spend(tables: Tables, sessions: DataFrame, site: SiteSettings) -> DataFrame:
     campaigns = paid.current_campaigns(tables.campaign_history, site)
-    return paid.campaign_spend(tables.campaign_stats, campaigns, paid.paid_extent(tables.web_events, sessions, site))
+    extent = paid.paid_extent(paid.paid_page_views(tables.web_events, sessions, site))
+    return paid.campaign_spend(tables.campaign_stats, campaigns, extent)
 
 
 def paid_sessions_table(

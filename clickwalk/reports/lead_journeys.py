@@ -34,9 +34,10 @@ def lead_journeys(leads: DataFrame, events: DataFrame, site: SiteSettings) -> Da
         is_icp().alias("icp"),
         flag("booked").alias("booked"),
     )
+    submitters = submissions.select("visitor_id").distinct()
+    their_views = lookup(pageviews.site_views(events, site.with_all_pages()), submitters, ["visitor_id"], "left_semi")
     views = (
-        pageviews.in_session_order(pageviews.site_views(events, site.with_all_pages()))
-        .join(submissions.select("visitor_id").distinct(), ["visitor_id"], "left_semi")
+        pageviews.in_session_order(settled(their_views))
         .annotate(view_no=seq.position(), landing_path=seq.first("path"))
         .rows()
         .selectExpr(*SESSION, "ts", "landing_path", "int(view_no = 1) AS opens_session")

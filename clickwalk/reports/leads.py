@@ -90,17 +90,14 @@ def size_bands(leads: DataFrame) -> DataFrame:
     return with_every(counts, "band", bands).select("band", place.alias("place"), "n")
 
 
-def attribution_gap(sessions: DataFrame, events: DataFrame, leads: DataFrame) -> DataFrame:
-    """Per channel: its share of the ``sessions`` that saw the form, and of what leads say themselves.
+def attribution_gap(form_sessions: DataFrame, events: DataFrame, leads: DataFrame) -> DataFrame:
+    """Per channel: its share of the sessions that saw the form, and of what leads say themselves.
 
     The two sides cover the same days but are not linked. A channel that leads name far more often than
     analytics sees it is being filed under direct traffic.
     """
-    observed = (
-        sessions.where("saw_form")
-        .groupBy(as_reported_channel(F.col("origin")).alias("channel"))
-        .agg(F.count("*").alias("observed"))
-    )
+    observed_channel = as_reported_channel(F.col("origin")).alias("channel")
+    observed = form_sessions.groupBy(observed_channel).agg(F.count("*").alias("observed"))
     tracked = F.to_date("submitted_at").between(
         pageviews.earliest_event_date(events), pageviews.latest_event_date(events)
     )

@@ -144,11 +144,16 @@ def campaign_outcomes(conversions: DataFrame) -> DataFrame:
     return totals.withColumn("place", F.row_number().over(ranking))
 
 
-def paid_extent(events: DataFrame, paid: DataFrame, site: SiteSettings) -> DataFrame:
-    """One row: the days and the number of the paid sessions' page_view events, whatever their path."""
+def paid_page_views(events: DataFrame, paid: DataFrame, site: SiteSettings) -> DataFrame:
+    """The paid sessions' page_view events, whatever their path: all that the paid reports need of the feed."""
     page_views = pageviews.page_view_events(events, site).where(HAS_SESSION)
-    paid_views = lookup(page_views, paid.select(*SESSION), SESSION, "left_semi")
-    return paid_views.selectExpr("min(event_date) AS first_day", "max(event_date) AS last_day", "count(*) AS pageviews")
+    narrow = page_views.select(*SESSION, "ts", "event_date", "event_name", "host", "page_path")
+    return lookup(narrow, paid.select(*SESSION), SESSION, "left_semi")
+
+
+def paid_extent(page_views: DataFrame) -> DataFrame:
+    """One row: the days and the number of the :func:`paid_page_views`."""
+    return page_views.selectExpr("min(event_date) AS first_day", "max(event_date) AS last_day", "count(*) AS pageviews")
 
 
 def campaign_spend(stats: DataFrame, campaigns: DataFrame, extent: DataFrame) -> DataFrame:

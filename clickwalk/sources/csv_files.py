@@ -22,9 +22,14 @@ BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _EXPORT_SEPARATOR = ";"
 
 
-def _read_by_header(
-    spark: SparkSession, path: str, schema: Schema, optional: Collection[str], multiline: bool
-) -> DataFrame:
+def _has_line_breaks_in_values(spark: SparkSession, path: str) -> bool:
+    """Whether any line ends inside quotes. Only then must a file be read from its start, by one task."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return spark.read.text(path).where(quotes % 2 == 1).count() > 0
+
+
+def _read_by_header(spark: SparkSession, path: str, schema: Schema, optional: Collection[str]) -> DataFrame:
+    multiline = _has_line_breaks_in_values(spark, path)
     text = spark.read.csv(path, header=True, enforceSchema=False, escape='"', multiLine=multiline)
     if "line_no" not in text.columns:
         text = text.withColumn("line_no", F.monotonically_increasing_id())
@@ -39,40 +44,34 @@ def _read_by_header(
     )
 
 
-def read_lead_pages(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """The page views of known leads, from one CSV file or a folder of parts with the same header.
-
-    Turn ``multiline`` off if no value holds a line break; Spark can then split large files.
-    """
-    return _read_by_header(spark, path, JOURNEY_PAGES, {"email"}, multiline)
+def read_lead_pages(spark: SparkSession, path: str) -> DataFrame:
+    """The page views of known leads, from one CSV file or a folder of parts with the same header."""
+    return _read_by_header(spark, path, JOURNEY_PAGES, optional={"email"})
 
 
-def read_lead_outcomes(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def read_lead_outcomes(spark: SparkSession, path: str) -> DataFrame:
     """What became of known leads, from one CSV file or a folder of parts with the same header."""
-    return _read_by_header(spark, path, VISITOR_OUTCOMES, {"heard_about", "submitted_at"}, multiline)
+    return _read_by_header(spark, path, VISITOR_OUTCOMES, optional={"heard_about", "submitted_at"})
 
 
 def export_headers(spark: SparkSession, folder: str) -> DataFrame:
     """One row per export file in ``folder``: its ``file_path``, its ``header`` and the ``columns`` that this names.
 
-    A title such as "Pages Viewed" names the column ``pages_viewed``.
-    The files grow in number, so tasks find the headers: a file's first line that names any known column.
+    The files grow in number, so tasks find their first lines. A title such as "Pages Viewed" names the
+    column ``pages_viewed``.
     """
-    any_column = "(?i)" + "|".join(name.replace("_", "[_ ]") for name in EXPORTED_VISIT)
-    lines = spark.read.text(folder, pathGlobFilter=EXPORT_FILE_PATTERN).where("_metadata.file_block_start = 0")
-    candidates = lines.where(F.col("value").rlike(any_column)).select(
-        "_metadata.file_path", "value", F.monotonically_increasing_id().alias("position")
+    lines = (
+        spark.read.text(folder, pathGlobFilter=EXPORT_FILE_PATTERN)
+        .where("_metadata.file_block_start = 0 AND value != ''")
+        .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("position"))
     )
     header = F.split(F.translate(F.min_by("value", "position"), '"' + BYTE_ORDER_MARK, ""), _EXPORT_SEPARATOR)
     columns = F.transform("header", lambda title: F.translate(F.lower(title), " ", "_"))
-    return materialize(candidates.groupBy("file_path").agg(header.alias("header")).withColumn("columns", columns))
+    return materialize(lines.groupBy("file_path").agg(header.alias("header")).withColumn("columns", columns))
 
 
 def _exported_value(name: str, data_type: str) -> Column:
-    position = F.array_position("columns", name).cast("int")
-    complaint = F.raise_error(F.concat("file_path", F.lit(" has no header")))
-    value = F.when(position > 0, F.element_at("cells", position)).otherwise(complaint)
-    return value.try_cast(data_type).alias(name)
+    return F.element_at("cells", F.array_position("columns", name).cast("int")).try_cast(data_type).alias(name)
 
 
 def read_visitor_exports(spark: SparkSession, folder: str, headers: DataFrame | None = None) -> DataFrame:
@@ -101,7 +100,7 @@ def read_visitor_exports(spark: SparkSession, folder: str, headers: DataFrame |
         multiLine=True,
         pathGlobFilter=EXPORT_FILE_PATTERN,
     ).select("_metadata.file_path", "_metadata.file_name", F.array(*positions).alias("cells"))
-    is_header = F.slice("cells", 1, F.size("header")).eqNullSafe(F.col("header")) & F.isnotnull("header")
+    is_header = F.slice("cells", 1, F.size("header")) == F.col("header")
     file_name = F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B")))
     return (
         lookup(records, headers, ["file_path"])

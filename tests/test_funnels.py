@@ -100,7 +100,7 @@ def test_spend_is_summed_per_label_before_it_becomes_whole_units(spark):
     costs = [(1, 0), (2, 0), (2, 1)]
     stats = [{"campaign_id": id_, "stat_date": at(days=day).date(), "cost_micros": 1_250_000} for id_, day in costs]
     events = table(spark, "web_events", visit("/", click_id="c"))
-    extent = paid.paid_extent(events, paid.paid_signals(events, SITE), SITE)
+    extent = paid.paid_extent(paid.paid_page_views(events, paid.paid_signals(events, SITE), SITE))
     campaigns = paid.current_campaigns(table(spark, "campaign_history", history), SITE)
     assert rows(paid.campaign_spend(table(spark, "campaign_stats", stats), campaigns, extent)) == [("Brand", 3, 0)]
 

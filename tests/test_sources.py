@@ -58,10 +58,19 @@ def test_outcomes_are_read_by_header_and_the_last_record_wins(spark, tmp_path, e
 
 def test_without_line_numbers_the_order_of_the_file_counts(spark, tmp_path):
     records = [{"email": "a", "status": "Not Scheduled"}, {"email": "a", "status": "Meeting Scheduled"}]
-    outcomes = read_lead_outcomes(spark, write_csv(tmp_path / "outcomes.csv", records), multiline=False)
+    outcomes = read_lead_outcomes(spark, write_csv(tmp_path / "outcomes.csv", records))
     assert rows(lead_records.current_outcomes(outcomes), "outcome") == [("booked",)]
 
 
+@pytest.mark.parametrize(("page", "splits"), [('/a,"b"', True), ("/a\nb", False), ("/a\rb", False)])
+def test_a_large_file_is_shared_among_tasks_unless_a_value_holds_a_line_break(spark, tmp_path, configure, page, splits):
+    configure("spark.sql.files.maxPartitionBytes", 2000)
+    records = [{"session_key": "s", "ts_utc": "t", "page": page, "dwell_s": f"{number:04d}"} for number in range(500)]
+    pages = read_lead_pages(spark, write_csv(tmp_path / "pages.csv", records, "utf-8-sig"))
+    assert (pages.rdd.getNumPartitions() > 1) is splits
+    assert [row[1:] for row in rows(pages, "line_no", "page", "dwell_s")] == [(page, row["dwell_s"]) for row in records]
+
+
 def test_malformed_page_records_are_rejected_with_their_reason(spark, tmp_path):
     sound = {"email": "a", "session_key": "1", "ts_utc": "2025-03-03 12:00:00", "page": "/", "dwell_s": " +7 "}
     changes = [{}, {"dwell_s": ""}, {"ts_utc": "2025-02-30 12:00:00"}, {"page": "\t"}, {"dwell_s": "1.5"}]
@@ -105,5 +114,5 @@ def test_an_export_file_that_lacks_a_column_is_named(spark, tmp_path):
 
 def test_an_export_file_without_a_header_is_not_read_as_blank_visits(spark, tmp_path):
     (tmp_path / "Visitors Export.csv").write_text("a;b\n")
-    with pytest.raises(Exception, match="has no header"):
-        read_visitor_exports(spark, str(tmp_path)).collect()
+    with pytest.raises(SchemaError, match="lacks the columns"):
+        read_visitor_exports(spark, str(tmp_path))
