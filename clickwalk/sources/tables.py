@@ -41,12 +41,25 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
 
 
 class Tables:
-    """The input tables, as attributes named like those in :mod:`clickwalk.sources.schemas`.
+    """The input tables, with the columns that :mod:`clickwalk.sources.schemas` declares.
 
     ``read`` maps a table's name to a DataFrame, so ``Tables(spark.table)`` reads from the catalog. A table
     is read and checked when it is first used, and a job needs only the ones that it uses.
     """
 
+    web_events: DataFrame
+    campaign_history: DataFrame
+    campaign_stats: DataFrame
+    journey_pages: DataFrame
+    visitor_outcomes: DataFrame
+    visitor_exports: DataFrame
+    leads: DataFrame
+    deals: DataFrame
+    sales_calls: DataFrame
+    signups: DataFrame
+    charges: DataFrame
+    product_usage: DataFrame
+
     def __init__(self, read: Callable[[str], DataFrame]) -> None:
         self._read = read
 

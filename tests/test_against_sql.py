@@ -1,5 +1,7 @@
 """Every named query that SQL can state must return what DuckDB computes from that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from clickwalk.plans.catalog import named_queries, sql_files, sql_for
@@ -44,25 +46,44 @@ FIXED_SHAPE = (
 )
 
 
-def check(spark, name, data_dir):
-    assert_matches_sql(QUERIES[name](spark, data_dir), sql_for(name), data_dir)
+@pytest.fixture(scope="module")
+def comparisons():
+    return {}
+
+
+@pytest.fixture
+def check(request, spark, comparisons):
+    """Compares a query with its SQL. One alone leaves most cores idle, so a test's cases run side by side."""
+    test = request.node.originalname
+
+    def compare(name, data_dir):
+        assert_matches_sql(QUERIES[name](spark, data_dir), sql_for(name), data_dir)
+
+    def outcome(name, data_dir):
+        if test not in comparisons:
+            cases = [item.callspec.params["name"] for item in request.session.items if item.originalname == test]
+            with ThreadPoolExecutor(4) as pool:
+                comparisons[test] = {case: pool.submit(compare, case, data_dir) for case in cases}
+        comparisons[test][name].result()
+
+    return outcome
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    check(spark, name, awkward_dir)
+def test_on_awkward_tables(check, awkward_dir, name):
+    check(name, awkward_dir)
 
 
 @pytest.mark.parametrize("name", [name for name in STATED if name.endswith("funnel")])
-def test_on_sample_tables(spark, sample_dir, name):
-    check(spark, name, sample_dir)
+def test_on_sample_tables(check, sample_dir, name):
+    check(name, sample_dir)
 
 
 @pytest.mark.parametrize("name", SKEW_SENSITIVE)
-def test_with_hot_keys_spread(spark, awkward_dir, at_scale, name):
-    check(spark, name, awkward_dir)
+def test_with_hot_keys_spread(check, awkward_dir, at_scale, name):
+    check(name, awkward_dir)
 
 
 @pytest.mark.parametrize("name", FIXED_SHAPE)
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+def test_on_empty_tables(check, empty_dir, name):
+    check(name, empty_dir)
