@@ -8,4 +8,5 @@ WITH counts AS (
     FROM (SELECT (date_trunc('month', max(event_date)) - to_months(unnest(range(12))))::DATE AS month_start
         FROM web_events)
 )
-SELECT *, signups / nullif(visitors, 0) AS signup_ratio, bookings / nullif(visitors, 0) AS booking_ratio FROM counts
+SELECT *, signups / nullif(visitors, 0) AS signup_ratio, bookings / nullif(visitors, 0) AS booking_ratio
+FROM counts WHERE month_start IS NOT NULL

@@ -249,6 +249,7 @@ def monthly_ratio_index(
     """Signups and bookings per site visitor and month. Nobody is followed: it is an index, not a funnel."""
     calendar = (
         events.agg(F.trunc(F.max("event_date"), "month").alias("last_month"))
+        .where("last_month IS NOT NULL")
         .withColumn("offset", F.explode(F.sequence(F.lit(1 - months), F.lit(0))))
         .select(F.add_months("last_month", "offset").alias("month_start"))
     )

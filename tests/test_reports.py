@@ -60,6 +60,15 @@ def test_only_weeks_covered_from_monday_to_sunday_are_complete(spark):
     assert complete(1, 12) == []
 
 
+def test_the_monthly_index_ends_with_the_feed_and_has_no_months_without_it(spark):
+    def months(events):
+        others = table(spark, "signups", []), table(spark, "leads", [])
+        return rows(trends.monthly_ratio_index(table(spark, "web_events", events), *others, SITE), "month_start")
+
+    assert months([event("/")])[::11] == [(date(2024, 4, 1),), (date(2025, 3, 1),)]
+    assert months([]) == []
+
+
 def test_streaks_count_weeks_of_growth_and_decline_through_gaps(spark):
     seconds = {0: 60, 7: 120, 14: 180, 21: 180, 28: 60, 49: 30}
     usage = [{"account_id": 1, "usage_date": at(days=day).date(), "used_seconds": n} for day, n in seconds.items()]
