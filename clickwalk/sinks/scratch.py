@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,18 +15,25 @@ from clickwalk.errors import MissingSettingError
 from clickwalk.sinks.files import TemporaryFolder
 
 _made_in_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("made_in_scope", default=None)
+_folder_of: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+_local_folder_of: WeakKeyDictionary[SparkSession, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may fall back to a temporary one."""
+    """The session's checkpoint folder.
+
+    A cluster has to name one. A single-machine session that names none gets a folder of its own, which
+    goes when the application ends; the session's settings are left as they are.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
     if context.master.partition("[")[0] != "local":
         raise MissingSettingError("missing setting: spark.checkpoint.dir, a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="clickwalk-"))
-    return context.getCheckpointDir()
+    if spark not in _local_folder_of:
+        _local_folder_of[spark] = TemporaryFolder(spark, tempfile.gettempdir()).path
+    return _local_folder_of[spark]
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -33,8 +41,8 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/clickwalk-{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, for several readers or to cut a long lineage.
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
+    """Compute ``rows`` once, for several readers or to cut a long lineage. ``options`` go to the writer.
 
     The copy is a Parquet table on shared storage. Unlike a cache it survives the loss of executors,
     and unlike an RDD checkpoint it gives later plans column pruning and its true size.
@@ -43,17 +51,36 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = TemporaryFolder(spark, shared_folder(spark))
     if (made := _made_in_scope.get()) is not None:
         made.append(folder)
-    rows.write.mode("append").parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    rows.write.mode("append").options(**options).parquet(folder.path)
+    table = spark.read.schema(rows.schema).parquet(folder.path)
+    _folder_of[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that :func:`materialize` returned and that nothing will read again."""
+    for table in tables:
+        _folder_of.pop(table).remove()
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Remove the tables materialized inside the block when it ends, so that long runs don't pile them up."""
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the tables materialized inside the block when it ends, so that long runs don't pile them up.
+
+    The block gets a function that spares one of its tables, and hands it over to the enclosing scope.
+    """
     made: list[TemporaryFolder] = []
+    enclosing = _made_in_scope.get()
+
+    def keep(table: DataFrame) -> DataFrame:
+        made.remove(_folder_of[table])
+        if enclosing is not None:
+            enclosing.append(_folder_of[table])
+        return table
+
     token = _made_in_scope.set(made)
     try:
-        yield
+        yield keep
     finally:
         _made_in_scope.reset(token)
         for folder in made:
