@@ -1,0 +1,75 @@
+"""Token ids of whole texts, from a vocabulary file of the ``tokenizers`` library."""
+
+from __future__ import annotations
+
+import os
+from itertools import chain
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+
+from clickwalk.llm.arrays import WordMemo, as_lists, offsets_of, split_words, text_chunks
+from clickwalk.llm.frames import share
+
+BATCH_BYTES = 8 << 20
+
+# Put between words that are encoded in one call, to find their borders among the ids.
+_DIVIDER = "~"
+_CALL_BYTES = 16 << 10
+_WHITE_SPACE_PROBE = f" One two\tthree\n\n4,  five's {_DIVIDER} six.\r\n\x0b\x0cseven "
+
+
+class TextEncoder:
+    """Encodes texts exactly as the tokenizer does when it adds no special tokens.
+
+    If the tokenizer drops white space, a text's ids are those of its words in turn. Each distinct word is
+    then encoded only once, which is several times faster.
+    """
+
+    def __init__(self, tokenizer_file: str) -> None:
+        self._tokenizer = Tokenizer.from_file(tokenizer_file)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._divider_ids, whole, *words = self._ids([_DIVIDER, _WHITE_SPACE_PROBE, *_WHITE_SPACE_PROBE.split()])
+        drops_white_space = len(self._divider_ids) == 1 and whole == list(chain(*words))
+        self._word_ids = WordMemo(self._encode_words) if drops_white_space else None
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and how many each text has. A null text has none."""
+        if self._word_ids is None:
+            ids = pa.array(self._ids(texts.fill_null("").to_pylist()), pa.list_(pa.uint32()))
+            return ids.flatten().to_numpy(), np.diff(ids.offsets).astype(np.int64)
+        words, counts = split_words(texts)
+        ids = self._word_ids(words)
+        return ids.flatten().to_numpy(), np.diff(ids.offsets.to_numpy()[offsets_of(counts)]).astype(np.int64)
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        encoded = [pa.array([], pa.list_(pa.uint32()))]
+        for chunk in text_chunks(words, _CALL_BYTES):
+            some = words[chunk].to_numpy(zero_copy_only=False).tolist()
+            ids = np.array(self._ids([f" {_DIVIDER} ".join([*some, ""])])[0], np.uint32)
+            ends = np.flatnonzero(ids == self._divider_ids[0])
+            if len(ends) == len(some):
+                encoded.append(as_lists(np.delete(ids, ends), np.diff(ends, prepend=-1) - 1))
+            else:  # One of the words holds the divider itself.
+                encoded.append(pa.array(self._ids(some), pa.list_(pa.uint32())))
+        return pa.concat_arrays(encoded)
+
+
+def token_count(spark: SparkSession, text: Column | str, tokenizer_file: str) -> Column:
+    """The number of tokens in ``text``; 0 for a null."""
+    encoder = share(spark, TextEncoder(tokenizer_file))
+
+    @F.arrow_udf("long")
+    def count_tokens(texts: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([encoder.value(texts[part])[1] for part in text_chunks(texts, BATCH_BYTES)]))
+
+    return count_tokens(text)
