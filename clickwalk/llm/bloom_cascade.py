@@ -1,0 +1,92 @@
+"""Exact set membership as a column expression, by a cascade of Bloom filters (Larisch et al., "CRLite", 2017).
+
+The first filter holds the listed keys. The second holds the unlisted keys that the first lets through, the
+third the listed keys that the second lets through, and so on until nothing is let through wrongly. The
+answer is exact for every key of the universe over which the cascade was built, and for no others.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from clickwalk.llm.frames import store
+from clickwalk.sinks.scratch import scratch_scope
+
+
+def _positions(key: Column, depth: int, hashes: int, words: int) -> Column:
+    seeds = F.sequence(F.lit(1), F.lit(hashes))
+    return F.transform(seeds, lambda seed: F.pmod(F.xxhash64(F.lit(depth), seed, key), F.lit(64 * words)))
+
+
+@dataclass(frozen=True)
+class _Level:
+    depth: int
+    hashes: int
+    words: np.ndarray
+
+    @classmethod
+    def of(cls, keys: DataFrame, depth: int, hashes: int, size: int) -> _Level:
+        filled = (
+            keys.select(F.explode(_positions(F.col("key"), depth, hashes, size)).alias("position"))
+            .groupBy(F.expr("position div 64").alias("word"))
+            .agg(F.expr("bit_or(shiftleft(1L, int(position % 64)))").alias("bits"))
+            .collect()
+        )
+        words = np.zeros(size, np.int64)
+        words[[row.word for row in filled]] = [row.bits for row in filled]
+        return cls(depth, hashes, words)
+
+    def lets_through(self, key: Column) -> Column:
+        # The optimizer folds this into one array constant; a literal for each word would be slow to build.
+        words = F.split(F.lit(",".join(map(str, self.words.tolist()))), ",").cast("array<long>")
+        return F.forall(
+            _positions(key, self.depth, self.hashes, len(self.words)),
+            lambda position: F.getbit(words[F.shiftright(position, 6)], (position % 64).cast("int")) == 1,
+        )
+
+
+@dataclass(frozen=True)
+class BloomCascade:
+    """A list of keys in a few bytes each, which any task can test without a join or a shuffle."""
+
+    levels: tuple[_Level, ...]
+
+    def contains(self, key: Column) -> Column:
+        """Whether a key of the universe is listed. The first level that stops it decides."""
+        passes = F.lit(False)
+        for level in reversed(self.levels):
+            passes = level.lets_through(key) & ~passes
+        return passes
+
+
+def build_cascade(listed: DataFrame, universe: DataFrame, min_hashes: int = 4, max_bytes: int = 32 << 20) -> BloomCascade:
+    """The cascade that tells the ``listed`` keys from all others in ``universe``.
+
+    Both have a string column ``key``, in which nulls are ignored and repeats do no harm. The universe is
+    scanned twice, and only the few keys that pass the first level are shuffled.
+
+    Args:
+        min_hashes: Each hash function halves a level's false positives. Fewer make a smaller, deeper cascade.
+        max_bytes: The cascade travels with every plan that uses it, so a larger one is refused. The default
+            holds some five million keys out of a hundred billion.
+    """
+    listed, universe = (keys.select("key").dropna() for keys in (listed, universe))
+    levels: list[_Level] = []
+    with scratch_scope():
+        held, others = store(listed.distinct()), universe
+        n_others = universe.agg(F.approx_count_distinct("key")).first()[0]
+        while n_held := held.count():
+            # Enough hash functions to let through no more keys than the level holds.
+            hashes = max(min_hashes, (n_others // n_held).bit_length())
+            size = math.ceil(n_held * hashes / math.log(2) / 64)
+            if 8 * (size + sum(len(level.words) for level in levels)) > max_bytes:
+                raise ValueError(f"the listed keys need a cascade of more than {max_bytes} bytes")
+            levels.append(_Level.of(held, len(levels), hashes, size))
+            let_through = others.where(levels[-1].lets_through(F.col("key"))).distinct()
+            held, others, n_others = store(let_through.exceptAll(held)), held, n_held
+    return BloomCascade(tuple(levels))
