@@ -1,0 +1,82 @@
+"""Burrows-Wheeler transforms of string collections, and merging them without sorting their suffixes again.
+
+The merge is that of Holt and McMillan ("Merging of multi-string BWTs with applications", 2014). Common
+prefix lengths fall out of it as Egidi and Manzini showed ("Lightweight BWT and LCP merging", 2017).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+
+from clickwalk.llm.arrays import offsets_of
+
+# Ends every string. It sorts before all other symbols, and an earlier string's before a later one's.
+END = 0
+
+
+class Transform(NamedTuple):
+    """The suffixes of some strings in sorted order: where each ``starts``, and the symbol that ``precedes`` it."""
+
+    precedes: np.ndarray
+    starts: np.ndarray
+
+
+def transform(symbols: np.ndarray, offset: int = 0) -> Transform:
+    """Sort the suffixes of one shard by prefix doubling. Its strings lie end to end from ``offset`` on."""
+    is_end = symbols == END
+    rank = np.where(is_end, np.cumsum(is_end), symbols.astype(np.int64) + len(symbols))
+    compared = 1
+    while True:
+        pairs = rank << 32
+        pairs[:-compared] |= rank[compared:]
+        order = np.argsort(pairs)
+        pairs = pairs[order]
+        differs = pairs[1:] != pairs[:-1]
+        if differs.all():
+            return Transform(symbols[order - 1], order + offset)
+        rank[order] = offsets_of(differs)
+        compared *= 2
+
+
+def _longer_suffix(shard: Transform) -> np.ndarray:
+    """For each row of a shard, the row of the suffix that is one symbol longer (the last-to-first mapping)."""
+    rows = np.empty(len(shard.precedes), np.intp)
+    rows[np.argsort(shard.precedes, kind="stable")] = np.arange(len(rows))
+    return rows
+
+
+def merge(shards: Sequence[Transform], depth: int) -> tuple[Transform, np.ndarray]:
+    """Interleave the shards' rows until they are in order by their first ``depth`` symbols.
+
+    Each shard's own order is never questioned. A pass deals the current interleave into buckets by the
+    preceding symbol, which gives the interleave for prefixes that are one symbol longer. The pass in which
+    a row is first told apart from the row above is the length of their common prefix.
+
+    Returns:
+        The merged transform, and each row's common prefix with the row above, up to ``depth``.
+    """
+    first_rows = offsets_of(np.array([len(shard.precedes) for shard in shards]))
+    precedes, starts = (np.concatenate(column) for column in zip(*shards, strict=True))
+    placed = list(zip(first_rows, shards, strict=False))
+    longer = np.concatenate([first + _longer_suffix(shard) for first, shard in placed])
+    ends = np.concatenate([first + np.arange(np.count_nonzero(shard.precedes == END)) for first, shard in placed])
+    bucket_starts = np.union1d(np.arange(len(ends)), offsets_of(np.bincount(precedes))[:-1])
+
+    interleave = np.arange(len(precedes))
+    tied = np.ones(len(precedes), bool)
+    common = np.zeros(len(precedes), np.min_scalar_type(depth))
+    for _ in range(depth):
+        # On single bytes the stable sort is one counting pass.
+        dealt = np.argsort(precedes.take(interleave), kind="stable")
+        interleave = longer.take(interleave).take(dealt)
+        interleave[: len(ends)] = ends
+        block = np.cumsum(~tied, dtype=np.int32).take(dealt)
+        np.equal(block[1:], block[:-1], out=tied[1:])
+        tied[bucket_starts] = False
+        if not tied.any():
+            break
+        common += tied
+    return Transform(precedes[interleave], starts[interleave]), common

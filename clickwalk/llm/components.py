@@ -1,0 +1,56 @@
+"""Connected components by alternating large-star and small-star (Kiveris et al., SoCC 2014).
+
+Both steps re-attach nodes to the smallest node in sight and never add to the number of edges. A chain of n
+nodes becomes a star in about log n alternations, where spreading labels would take n.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from clickwalk.llm.frames import store
+from clickwalk.operators.skew import lookup
+from clickwalk.sinks.scratch import release
+
+
+def _least_neighbours(edges: DataFrame, node: str) -> DataFrame:
+    """The smallest neighbour of each node that has one smaller than itself."""
+    return edges.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("least"))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Each node hands its larger neighbours over to its smallest."""
+    return lookup(edges, _least_neighbours(edges, "low"), ["low"]).selectExpr("high", "coalesce(least, low) AS low")
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Each node attaches itself and its smaller neighbours to its smallest."""
+    edges = lookup(edges, _least_neighbours(edges, "high"), ["high"])
+    return edges.selectExpr("if(low = least, high, low) AS high", "least AS low")
+
+
+def _all_are_stars(edges: DataFrame) -> bool:
+    ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
+    return ends.groupBy("node").agg(F.expr("bool_or(is_high) AND count(*) > 1 AS inside")).where("inside").isEmpty()
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """The components of the graph whose edges are the first two columns of ``links``.
+
+    Loops, repeated links and links with a null are ignored. Every step is stored, so a lost executor costs
+    one step at most, and a node with a great many neighbours is salted.
+
+    Returns:
+        ``node`` and ``component``, which is the smallest node that it can reach, for every node but those
+        smallest ones themselves.
+    """
+    ends = links.columns[:2]
+    edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")).where("high > low")
+    edges = store(edges.distinct())
+    steps = [_large_star, _small_star]
+    while not _all_are_stars(edges):
+        before, edges = edges, store(steps[0](edges).distinct())
+        release(before)
+        steps.reverse()
+    return edges.toDF("node", "component")

@@ -1,0 +1,94 @@
+"""Hashed keys on which sequences within a small edit distance meet, and the distance itself."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+
+from clickwalk.llm.arrays import chunks, expand, offsets_of, scramble
+
+_VARIANTS_PER_STEP = 1 << 17
+
+
+def edit_distance(left: Sequence, right: Sequence, limit: int) -> int:
+    """The Levenshtein distance, or ``limit + 1`` if it is greater, in time linear in the length (Ukkonen, 1985)."""
+    # For each difference of positions: how much of `left` is matched with the edits made so far.
+    reached = {0: -1}
+    for edits in range(limit + 1):
+        before, reached = reached, {}
+        for shift in range(max(-edits, -len(left)), min(edits, len(right)) + 1):
+            end = min(len(left), len(right) - shift)
+            at = min(end, max(before.get(shift, -2) + 1, before.get(shift - 1, -2), before.get(shift + 1, -2) + 1))
+            while at < end and left[at] == right[at + shift]:
+                at += 1
+            reached[shift] = at
+        if reached.get(len(right) - len(left)) == len(left):
+            return edits
+    return limit + 1
+
+
+class Sequences:
+    """Sequences of hashed symbols that lie end to end, whose parts can be hashed in constant time.
+
+    A sequence's hash is the sum of its symbols, each times a random weight for its place. Running sums with the
+    weights moved by up to ``max_edits`` places give the hash of any stretch after deletions or insertions.
+    """
+
+    def __init__(self, symbols: np.ndarray, lengths: np.ndarray, max_edits: int) -> None:
+        self._symbols, self._lengths, self._max_edits = symbols, lengths, max_edits
+        self._firsts, self._places = offsets_of(lengths), expand(lengths)[1]
+        self._weights = scramble(np.arange(lengths.max(initial=0) + 2 * max_edits)) | np.uint64(1)
+        self._sums: dict[int, np.ndarray] = {}
+
+    def _hash(self, sequence: np.ndarray, start: np.ndarray, end: np.ndarray, shift: int) -> np.ndarray:
+        """The hash of some stretches as if they stood ``shift`` places further to the front."""
+        if shift not in self._sums:
+            weighted = self._symbols * self._weights[self._max_edits - shift :][self._places]
+            self._sums[shift] = np.cumulative_sum(weighted, include_initial=True)
+        first = self._firsts[sequence]
+        return self._sums[shift][first + end] - self._sums[shift][first + start]
+
+    def part_keys(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A few keys per sequence, of which any two within the bound share one; with each part's start and end.
+
+        Cut the shorter of two such sequences into ``max_edits + 1`` parts. One part escapes all edits, and so
+        occurs in the other sequence at nearly the same place (Li et al., "Pass-Join", 2011).
+        """
+        bound, everyone, keys = self._max_edits, np.arange(len(self._lengths)), []
+        for longer_by in range(bound + 1):
+            length = np.maximum(self._lengths - longer_by, 0)
+            for part in range(bound + 1):
+                for shift in range(max(-part, longer_by - bound + part), min(part, longer_by + bound - part) + 1):
+                    start, end = (np.clip(length * n // (bound + 1) + shift, 0, self._lengths) for n in (part, part + 1))
+                    key = self._hash(everyone, start, end, shift) + scramble(~(length * (bound + 1) + part))
+                    keys.append((key.view(np.int64), start, end))
+        return tuple(np.column_stack(column) for column in zip(*keys, strict=True))
+
+    def variant_keys(self, fixed_start: np.ndarray, fixed_end: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Batches of sequence numbers and the keys of all their variants that leave the fixed stretch alone.
+
+        A variant has ``max_edits`` marked gaps. At each, a symbol was deleted or another sequence may delete
+        one. Since the gaps are part of the key, two sequences share a key exactly if they are within the bound
+        (Bocek et al., "Fast Similarity Search in Large Dictionaries", 2007).
+        """
+
+        def mark_gaps(sequence: np.ndarray, resume: np.ndarray, key: np.ndarray, gaps: int, deleted: int) -> Iterator:
+            length = self._lengths[sequence]
+            if gaps == self._max_edits:
+                yield sequence, (key + self._hash(sequence, resume, length, deleted)).view(np.int64)
+                return
+            for deletes in (0, 1):
+                choices = length - resume + 1 - deletes
+                for some in chunks(choices, _VARIANTS_PER_STEP):
+                    parent, place = expand(choices[some])
+                    parent += some.start
+                    place += resume[parent]
+                    free = (place + deletes <= fixed_start[sequence[parent]]) | (place >= fixed_end[sequence[parent]])
+                    parent, place = parent[free], place[free]
+                    longer = key[parent] + self._hash(sequence[parent], resume[parent], place, deleted)
+                    longer += scramble(~(place - deleted))
+                    yield from mark_gaps(sequence[parent], place + deletes, longer, gaps + 1, deleted + deletes)
+
+        count = len(self._lengths)
+        return mark_gaps(np.arange(count), np.zeros(count, np.int64), np.zeros(count, np.uint64), 0, 0)

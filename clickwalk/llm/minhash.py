@@ -1,0 +1,103 @@
+"""MinHash signatures of word shingles, their band keys, and the two tests that a candidate pair must pass."""
+
+from __future__ import annotations
+
+import hashlib
+import math
+from dataclasses import dataclass
+from fractions import Fraction
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from clickwalk.llm.arrays import as_lists, hash_words, offsets_of, scramble, split_words
+
+SIGNATURE_FIELDS = "n_shingles long, set_digest binary, signature binary, buckets array<long>"
+
+# So many shingles times all hash functions stay within the processor's cache.
+_SHINGLES_PER_STEP = 256
+# The signatures of a pair at the threshold fall this many standard deviations short once in a million times.
+_SIGNATURE_SLACK = 5
+_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
+
+@dataclass(frozen=True)
+class MinHash:
+    """What counts as a near duplicate, and how candidates are found.
+
+    Words are what stands between ASCII white space, with A to Z in lower case. A text's set holds its
+    distinct runs of ``shingle_words`` words, or all its words as one if it has fewer. Two texts are linked if
+    the Jaccard similarity of their sets is at least ``threshold``.
+
+    A pair of similarity s shares a band with probability 1 - (1 - s ** band_rows) ** bands. The defaults miss
+    one in 760,000 pairs that are exactly at the threshold, and one in 400 million at 0.8.
+    """
+
+    shingle_words: int = 5
+    threshold: float = 0.75
+    bands: int = 50
+    band_rows: int = 5
+
+    @property
+    def size(self) -> int:
+        """The number of hash functions, which is also the length of a signature in bytes."""
+        return self.bands * self.band_rows
+
+    @property
+    def exact_threshold(self) -> Fraction:
+        """The threshold as it was written, so that a pair exactly at it is linked."""
+        return Fraction(str(self.threshold))
+
+    def shingle_hashes(self, texts: pa.Array) -> list[np.ndarray]:
+        """Each text's set, as sorted 64-bit hashes."""
+        words, counts = split_words(pc.ascii_lower(texts))
+        # Blanks after each text keep shingles from reaching into the next, and fill up a short text's only one.
+        width = self.shingle_words
+        padded = np.insert(hash_words(words), np.repeat(np.cumsum(counts), width), 0)
+        shingles = np.zeros(len(padded) - width + 1, np.uint64)
+        for word in range(width):
+            shingles = shingles * _ODD_MULTIPLIER + padded[word:][: len(shingles)]
+        sets = []
+        for start, count in zip(offsets_of(counts + width).tolist(), counts.tolist(), strict=False):
+            own = np.sort(shingles[start : start + min(count, max(count - width + 1, 1))])
+            sets.append(np.append(own[:1], own[1:][own[1:] != own[:-1]]))
+        return sets
+
+    def sign(self, texts: pa.Array) -> dict[str, pa.Array]:
+        """The ``SIGNATURE_FIELDS`` of each text. The signature keeps one byte of each minimum."""
+        # The high half of a * x + b is a strongly universal hash of a 32-bit x (Dietzfelbinger, 1996).
+        a, b = scramble(np.arange(2 * self.size)).reshape(2, -1)
+        sets = self.shingle_hashes(texts)
+        minima = np.full((len(sets), self.size), ~np.uint64(0))
+        hashed = np.empty((_SHINGLES_PER_STEP, self.size), np.uint64)
+        for least, shingles in zip(minima, sets, strict=True):
+            for start in range(0, len(shingles), _SHINGLES_PER_STEP):
+                x = shingles[start : start + _SHINGLES_PER_STEP, None] >> 32
+                values = np.multiply(x, a, out=hashed[: len(x)])
+                values += b
+                np.minimum(least, values.min(axis=0), out=least)
+        minima >>= 32
+        bands = scramble(minima + a).reshape(len(sets), self.bands, self.band_rows).sum(axis=2)
+        return {
+            "n_shingles": pa.array(map(len, sets), pa.int64()),
+            "set_digest": pa.array([hashlib.sha256(shingles).digest()[:16] for shingles in sets]),
+            "signature": pa.array(map(bytes, minima.astype(np.uint8))),
+            "buckets": as_lists(bands.view(np.int64).ravel(), np.full(len(sets), self.bands)),
+        }
+
+    def signatures_agree(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether rows of signature bytes agree often enough for their texts to be linked."""
+        deviation = math.sqrt(self.size * self.threshold * (1 - self.threshold))
+        agreements = np.bitwise_count(np.packbits(left == right, axis=-1)).sum(axis=-1, dtype=np.int32)
+        return agreements >= self.size * self.threshold - _SIGNATURE_SLACK * deviation
+
+    def shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
+        """A text's set itself, without any hashing."""
+        words = text.lower().split()
+        return set(zip(*(words[skip:] for skip in range(min(self.shingle_words, len(words)))), strict=False))
+
+    def are_linked(self, left: set, right: set) -> bool:
+        """Whether two sets are similar enough. An empty set is similar to nothing."""
+        shared = len(left & right)
+        return shared > 0 and shared >= self.exact_threshold * (len(left) + len(right) - shared)

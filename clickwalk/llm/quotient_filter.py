@@ -1,0 +1,86 @@
+"""A counting quotient filter: a compact, sorted multiset of fingerprints (Pandey et al., SIGMOD 2017)."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+from typing import NamedTuple
+
+import numpy as np
+
+from clickwalk.llm.arrays import expand, runs
+
+FILTER_FIELDS = "bits long, remainder_bits long, occupied binary, run_ends binary, counters binary, slots binary"
+
+_MAX_LOAD = 0.95
+
+
+def _bitmap(positions: np.ndarray, size: int) -> bytes:
+    flags = np.zeros(size, bool)
+    flags[positions] = True
+    return np.packbits(flags).tobytes()
+
+
+def _flags(bitmap: bytes) -> np.ndarray:
+    return np.unpackbits(np.frombuffer(bitmap, np.uint8)).view(bool)
+
+
+class CountingQuotientFilter(NamedTuple):
+    """Fingerprints of ``bits`` bits with their counts.
+
+    A fingerprint's leading bits, its quotient, name its home slot, and only the remainder is stored. The
+    remainders of a quotient form a sorted run, which starts at home or right after the run before it. A
+    count above one takes the slot after its remainder. Three bitmaps tell which quotients are
+    ``occupied``, which slots are ``run_ends`` and which are ``counters``.
+    """
+
+    bits: int
+    remainder_bits: int
+    occupied: bytes
+    run_ends: bytes
+    counters: bytes
+    slots: bytes
+
+    @classmethod
+    def from_sorted(cls, fingerprints: np.ndarray, counts: np.ndarray, bits: int) -> CountingQuotientFilter:
+        """The smallest filter for at least one distinct, ascending fingerprint."""
+        entry, is_counter = expand(1 + (counts > 1))
+        quotient_bits = min(bits, int(len(entry) / _MAX_LOAD).bit_length())
+        quotient, remainder = np.divmod(fingerprints[entry], 1 << (bits - quotient_bits))
+        number = np.arange(len(entry))
+        slot = np.maximum.accumulate(quotient - number) + number
+        slots = np.zeros(8 * (slot[-1] // 8 + 1), "<i8")
+        slots[slot] = np.where(is_counter, counts[entry], remainder)
+        slot_bytes = (int(slots.max()).bit_length() + 7) // 8
+        run_starts, run_lengths = runs(quotient)
+        return cls(
+            bits,
+            bits - quotient_bits,
+            _bitmap(quotient, 1 << quotient_bits),
+            _bitmap(slot[run_starts + run_lengths - 1], len(slots)),
+            _bitmap(slot[is_counter == 1], len(slots)),
+            slots.view(np.uint8).reshape(-1, 8)[:, :slot_bytes].tobytes(),
+        )
+
+    @classmethod
+    def merge(cls, filters: Iterable[CountingQuotientFilter]) -> CountingQuotientFilter:
+        """The filter of all that ``filters`` hold. It may have longer quotients, but loses no bit."""
+        filters = list(filters)
+        fingerprints, counts = map(np.concatenate, zip(*(part.items() for part in filters), strict=True))
+        # The stable sort finds the filters' sorted stretches and only merges them.
+        order = np.argsort(fingerprints, kind="stable")
+        starts, _ = runs(fingerprints[order])
+        return cls.from_sorted(fingerprints[order[starts]], np.add.reduceat(counts[order], starts), filters[0].bits)
+
+    def items(self) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct fingerprints in ascending order, and their counts."""
+        counters = _flags(self.counters)
+        stored = np.frombuffer(self.slots, np.uint8).reshape(len(counters), len(self.slots) // len(counters))
+        slots = np.zeros(len(counters), "<i8")
+        slots.view(np.uint8).reshape(-1, 8)[:, : stored.shape[1]] = stored
+
+        quotients, ends = np.flatnonzero(_flags(self.occupied)), np.flatnonzero(_flags(self.run_ends)) + 1
+        starts = np.maximum(quotients, np.concatenate([[0], ends[:-1]]))
+        run, place = expand(ends - starts)
+        values, is_counter = slots[starts[run] + place], counters[starts[run] + place]
+        counts = np.where(np.roll(is_counter, -1), np.roll(values, -1), 1)
+        return (quotients[run] << self.remainder_bits | values)[~is_counter], counts[~is_counter]
