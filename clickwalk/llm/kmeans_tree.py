@@ -1,0 +1,85 @@
+"""A hierarchical k-means tree with best-bin-first traversal (Muja and Lowe, "Scalable Nearest Neighbor Algorithms")."""
+
+from __future__ import annotations
+
+import heapq
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+
+_LLOYD_STEPS = 10
+_MAX_DEPTH = 32
+
+
+@dataclass(frozen=True)
+class _Node:
+    """An inner node. Each child is a node or the number of a leaf, with a centre and a ``reach`` beyond it."""
+
+    centres: np.ndarray
+    reach: np.ndarray
+    children: list[_Node | int]
+
+
+def _nearest_centre(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return np.argmax(vectors @ centres.T - (centres * centres).sum(axis=1) / 2, axis=1)
+
+
+def _cluster(vectors: np.ndarray, count: int, random: np.random.Generator) -> list[np.ndarray]:
+    """Up to ``count`` clusters by Lloyd's algorithm, none of them empty."""
+    centres = random.choice(vectors, count, replace=False)
+    for _ in range(_LLOYD_STEPS):
+        nearest = _nearest_centre(vectors, centres)
+        clusters = [vectors[nearest == centre] for centre in np.unique(nearest)]
+        centres = np.array([cluster.mean(axis=0) for cluster in clusters])
+    return clusters
+
+
+class KMeansTree:
+    """Divides space into ``leaves``, numbered so that those under one node are consecutive."""
+
+    def __init__(self, sample: np.ndarray, branching: int, leaf_size: int) -> None:
+        self.dimensions, self.leaves = sample.shape[1], 0
+        random = np.random.default_rng(0)
+
+        def grow(vectors: np.ndarray, depth: int) -> _Node:
+            clusters = _cluster(vectors, min(branching, math.ceil(len(vectors) / leaf_size)), random)
+            children: list[_Node | int] = []
+            for cluster in clusters:
+                if leaf_size < len(cluster) < len(vectors) and depth < _MAX_DEPTH:
+                    children.append(grow(cluster, depth + 1))
+                else:
+                    children.append(self.leaves)
+                    self.leaves += 1
+            # In any one direction, the farthest of n scattered points lies about √(2 ln n) deviations out.
+            reach = [math.sqrt(2 * math.log(len(cluster)) * cluster.var(axis=0).mean()) for cluster in clusters]
+            return _Node(np.array([cluster.mean(axis=0) for cluster in clusters]), np.array(reach), children)
+
+        self._root = grow(np.unique(sample, axis=0), 1)
+
+    def assign(self, vectors: np.ndarray) -> np.ndarray:
+        """The leaf that each vector reaches by always following the nearest centre."""
+        leaves, pending = np.empty(len(vectors), np.int64), [(self._root, np.arange(len(vectors)))]
+        while pending:
+            node, rows = pending.pop()
+            if isinstance(node, int):
+                leaves[rows] = node
+            else:
+                nearest = _nearest_centre(vectors[rows], node.centres)
+                pending += [(node.children[child], rows[nearest == child]) for child in np.unique(nearest)]
+        return leaves
+
+    def best_bins(self, query: np.ndarray) -> Iterator[int]:
+        """All leaves, always continuing with the branch that promises the largest inner product."""
+        queue: list[tuple[float, int, _Node | int]] = [(0.0, 0, self._root)]
+        length, pushed = math.hypot(*query), 0
+        while queue:
+            *_, node = heapq.heappop(queue)
+            if isinstance(node, int):
+                yield node
+                continue
+            promises = node.centres @ query + length * node.reach
+            for promise, child in zip(promises.tolist(), node.children, strict=True):
+                pushed += 1
+                heapq.heappush(queue, (-promise, pushed, child))

@@ -1,0 +1,163 @@
+"""The corpus operators applied to a folder of tables, with the parameters used in production."""
+
+from __future__ import annotations
+
+import os
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from clickwalk.llm.exact_duplicates import group_exact_duplicates
+from clickwalk.llm.license_rules import LICENSE_RULES, Rule
+from clickwalk.llm.licenses import labels_of, scan_licenses
+from clickwalk.llm.line_duplicates import drop_lines, find_repeated_lines
+from clickwalk.llm.mixing import mix_sources
+from clickwalk.llm.near_duplicates import group_near_duplicates
+from clickwalk.llm.neighbours import build_index
+from clickwalk.llm.packing import bucket_pieces, split_into_pieces
+from clickwalk.llm.repeated_passages import remove_repeated_passages
+from clickwalk.llm.tokens import token_count
+from clickwalk.llm.toxicity import toxicity_score, train_toxicity
+from clickwalk.llm.url_filter import ALLOW, BLOCK, judge_urls
+from clickwalk.settings import require
+from clickwalk.sources.literals import literal_rows
+
+VOCABULARY = "word_bpe_49k.json"
+END_OF_DOCUMENT = 2
+TOXIC_FROM = 0.7
+MAX_EPOCHS = 4
+
+# Plain mentions of three license families, which are reported even where a finer rule explains them.
+BASE_PHRASES = (
+    Rule("mit", "mit", "mit license", 0.75),
+    Rule("apache", "apache", "apache license", 0.75),
+    Rule("gpl", "general", "general public license", 0.75),
+)
+URL_RULES = (
+    ("com", "/", ALLOW),
+    ("example.com", "/en/", BLOCK),
+    ("www.example.com", "/en/", ALLOW),
+    ("net", "/es/", BLOCK),
+    ("net", "/fr/", BLOCK),
+)
+# Words in a host name that mark adult, advertising, gambling, pill and spam sites.
+BLOCKED_HOST_WORDS = (
+    *("adult", "escort", "porn", "xxx"),
+    *("ads", "adserver", "popunder"),
+    *("bets", "betting", "casino", "poker"),
+    *("pills", "viagra"),
+    *("malware", "phishing", "spam", "warez"),
+)
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table at ``<data_dir>/<name>.parquet``."""
+    require(data_dir=data_dir)
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
+def vocabulary_file(tokenizer_dir: str | None = None) -> str:
+    """The production vocabulary in the given folder, or else in the one that ``TOKENIZER_DIR`` names."""
+    tokenizer_dir = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
+    require(tokenizer_dir=tokenizer_dir)
+    return os.path.join(tokenizer_dir, VOCABULARY)
+
+
+def is_held_out() -> Column:
+    """Whether a document is in the third whose labels are kept for evaluation."""
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def checksummed_pieces(docs: DataFrame) -> DataFrame:
+    """The documents' power-of-two pieces, with their ids and a CRC-32 of those."""
+    return split_into_pieces(docs, vocabulary_file(), END_OF_DOCUMENT).withColumn("ids_crc32", F.crc32("ids"))
+
+
+def learned_toxicity(docs: DataFrame, labels: DataFrame) -> Column:
+    """The toxicity of ``text``, by a model that has not seen the held-out labels."""
+    return toxicity_score(docs.sparkSession, "text", train_toxicity(docs, labels.where(~is_held_out())))
+
+
+def tempered_draws(docs: DataFrame) -> DataFrame:
+    """As many tokens as ``docs`` holds, end marks included, with the sources halfway evened out."""
+    return mix_sources(docs, token_count(docs.sparkSession, "text", vocabulary_file()) + 1, max_repeats=MAX_EPOCHS)
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies among the training sequences."""
+    pieces = checksummed_pieces(read_table(spark, data_dir, "documents"))
+    return bucket_pieces(pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens"))
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licenses, and where it has one of the base phrases."""
+    scanned = scan_licenses(read_table(spark, data_dir, "documents"), LICENSE_RULES + BASE_PHRASES)
+    base = F.col("base")
+    return scanned.withColumn("base", F.filter("matches", lambda match: match["priority"] >= len(LICENSE_RULES))).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["first_word"]).cast("long").alias("first_word"),
+        F.array_max(base["first_word"]).cast("long").alias("last_word"),
+        F.array_join(labels_of(base), ",").alias("base_labels"),
+        F.array_join(labels_of(F.concat(base, "detections")), ",").alias("labels"),
+        "score",
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and why."""
+    rules = literal_rows(spark, URL_RULES, "host string, path string, verdict string")
+    return judge_urls(read_table(spark, data_dir, "pages"), rules, BLOCKED_HOST_WORDS)
+
+
+def passage_removals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 100 bytes or more of earlier text, and a digest of the rest."""
+    return remove_repeated_passages(read_table(spark, data_dir, "documents"), min_length=100).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score, and whether it is high enough to reject the document."""
+    docs = read_table(spark, data_dir, "documents")
+    score = learned_toxicity(docs, read_table(spark, data_dir, "labels"))
+    scored = docs.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the one that stays of all with its text."""
+    return group_exact_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the first of those that it is linked with by a similarity of 0.75 or more."""
+    return group_near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest of all embeddings for every twentieth of them."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return build_index(embeddings).search(embeddings.where("vec_id % 20 = 0"), k=20)
+
+
+def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that are within one word of an earlier line."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return drop_lines(docs, find_repeated_lines(docs)).select("document.*", "n_removed")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents are trained on, how often and in which order."""
+    return tempered_draws(read_table(spark, data_dir, "documents"))
+
+
+def sql_for(name: str) -> str:
+    """The DuckDB statement that computes the same as one of the queries above, for those that have one."""
+    return Path(__file__).with_name(f"{name}.sql").read_text(encoding="utf-8")

@@ -1,0 +1,122 @@
+"""The gap-weighted subsequence kernel between words (Lodhi et al., "Text Classification using String Kernels").
+
+Two words are similar if they share subsequences, which count for less with every letter that they skip. So
+"idiot" is close to "idxiot" and "idiiot", with which it has few n-grams in common. Subsequences with many
+gaps weigh next to nothing and are pruned, which makes the cost linear in the length of a word.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from clickwalk.llm.arrays import chunks, expand, runs, scramble
+
+# An occurrence is sorted as one number: the hash of its subsequence, then its word, then its gaps.
+_GAP_BITS, _WORD_BITS = 3, 13
+_LOW_BITS = _GAP_BITS + _WORD_BITS
+# A word is at least its two end marks, so the words of a chunk can be numbered in _WORD_BITS.
+_CHUNK_LETTERS = 1 << 12
+_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
+
+class Features(NamedTuple):
+    """Words as sparse unit vectors: the ``value`` of a ``subsequence`` (a hash) in a ``word`` (an index)."""
+
+    subsequence: np.ndarray
+    word: np.ndarray
+    value: np.ndarray
+
+
+class Expansion(NamedTuple):
+    """A weighted sum of words in the kernel's feature space, sorted by subsequence."""
+
+    subsequence: np.ndarray
+    weight: np.ndarray
+
+
+@dataclass(frozen=True)
+class SubsequenceKernel:
+    """A normalised kernel over the subsequences of the given ``lengths``, with marks at both ends of a word.
+
+    An occurrence that skips g letters weighs ``decay ** g``, and nothing beyond ``max_gaps`` (at most 7).
+    """
+
+    lengths: tuple[int, ...] = (3, 4)
+    decay: float = 0.6
+    max_gaps: int = 2
+
+    def _chunk_features(self, words: pa.Array, sizes: np.ndarray) -> Features:
+        marked = "".join(f"^{word}$" for word in words.to_numpy(zero_copy_only=False))
+        letters = scramble(np.frombuffer(marked.encode("utf-32-le"), np.uint32))
+        letters = np.pad(letters, (0, max(self.lengths) + self.max_gaps))
+        word, place = expand(sizes)
+        room, tags = sizes[word] - place, word.astype(np.uint64) << _GAP_BITS
+
+        # Each entry stands for one pattern of gaps, at every starting letter: (letters spanned, hashes).
+        patterns, occurrences = [(1, letters[: len(word)])], []
+        for length in range(2, max(self.lengths) + 1):
+            patterns = [
+                (span, hashes * _ODD_MULTIPLIER + letters[span - 1 :][: len(word)])
+                for spanned, hashes in patterns
+                for span in range(spanned + 1, length + self.max_gaps + 1)
+            ]
+            if length in self.lengths:
+                occurrences += [
+                    (hashes << _LOW_BITS | tags | np.uint64(span - length))[room >= span] for span, hashes in patterns
+                ]
+        found = np.sort(np.concatenate(occurrences)).view(np.int64)
+        starts, _ = runs(found >> _GAP_BITS)
+        weights = (self.decay ** np.arange(1 << _GAP_BITS))[found & ((1 << _GAP_BITS) - 1)]
+        value, found = np.add.reduceat(weights, starts), found[starts]
+        word = (found >> _GAP_BITS) & ((1 << _WORD_BITS) - 1)
+        norms = np.sqrt(np.bincount(word, value * value))
+        return Features(found.view(np.uint64) >> _LOW_BITS, word, value / norms[word])
+
+    def _features(self, words: pa.Array) -> Iterator[tuple[slice, Features]]:
+        sizes = pc.utf8_length(words).to_numpy().astype(np.int64) + 2
+        for chunk in chunks(sizes, _CHUNK_LETTERS):
+            yield chunk, self._chunk_features(words[chunk], sizes[chunk])
+
+    def _sorted_features(self, words: pa.Array) -> Features:
+        parts = [features._replace(word=features.word + chunk.start) for chunk, features in self._features(words)]
+        nothing = Features(np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0))
+        columns = [np.concatenate(column) for column in zip(nothing, *parts, strict=True)]
+        order = np.argsort(columns[0], kind="stable")
+        return Features(*(column[order] for column in columns))
+
+    def matrix(self, words: pa.Array, landmarks: pa.Array) -> np.ndarray:
+        """The kernel between every word and every landmark."""
+        known, result = self._sorted_features(landmarks), np.zeros((len(words), len(landmarks)))
+        for chunk, features in self._features(words):
+            first, end = (np.searchsorted(known.subsequence, features.subsequence, side) for side in ("left", "right"))
+            own, other = expand(end - first)
+            other += first[own]
+            cells = features.word[own] * len(landmarks) + known.word[other]
+            products = np.bincount(cells, features.value[own] * known.value[other], result[chunk].size)
+            result[chunk] = products.reshape(result[chunk].shape)
+        return result
+
+    def expansion(self, landmarks: pa.Array, coefficients: np.ndarray) -> Expansion:
+        """The landmarks summed up, so that :meth:`apply` costs the same however many there are."""
+        features = self._sorted_features(landmarks)
+        starts, _ = runs(features.subsequence)
+        weights = np.add.reduceat(features.value * coefficients[features.word], starts)
+        # The last entry is where a search for any greater subsequence ends.
+        return Expansion(np.append(features.subsequence[starts], ~np.uint64(0)), np.append(weights, 0.0))
+
+    def apply(self, words: pa.Array, expansion: Expansion) -> np.ndarray:
+        """The same as ``matrix(words, landmarks) @ coefficients``."""
+        result = np.zeros(len(words))
+        for chunk, features in self._features(words):
+            starts, lengths = runs(features.subsequence)
+            distinct = features.subsequence[starts]
+            at = np.searchsorted(expansion.subsequence, distinct)
+            weights = np.repeat(expansion.weight[at] * (expansion.subsequence[at] == distinct), lengths)
+            result[chunk] = np.bincount(features.word, weights * features.value, len(result[chunk]))
+        return result
