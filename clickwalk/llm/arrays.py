@@ -53,6 +53,12 @@ def as_lists(values: pa.Array | np.ndarray, counts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets_of(counts), pa.int32()), values)
 
 
+def as_binary(values: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """The bytes of ``values``, cut into one binary value for each count of them."""
+    buffers = [None, pa.py_buffer(offsets_of(counts) * values.itemsize), pa.py_buffer(values.view(np.uint8))]
+    return pa.Array.from_buffers(pa.large_binary(), len(counts), buffers).cast(pa.binary())
+
+
 def byte_lengths(strings: pa.Array) -> np.ndarray:
     """The size of each string or binary value; 0 for a null."""
     return pc.binary_length(strings).fill_null(0).to_numpy().astype(np.int64)

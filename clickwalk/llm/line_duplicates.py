@@ -9,7 +9,7 @@ and only if it shares a part with another; the rest provably have no partner.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Literal
@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 
 from clickwalk.llm.arrays import (
     Batches,
+    as_binary,
     as_bytes,
     as_lists,
+    byte_view,
     expand,
     hash_words,
     scramble,
@@ -32,11 +34,14 @@ from clickwalk.llm.arrays import (
 )
 from clickwalk.llm.edit_keys import Sequences, edit_distance
 from clickwalk.llm.frames import one_row_per_id, store, text_or_empty
+from clickwalk.llm.rivals import Packing, bucket_count, find_rivals, new_records, record_type
 from clickwalk.operators.skew import lookup
-from clickwalk.sinks.scratch import release, scratch_scope
+from clickwalk.sinks.scratch import scratch_scope
 
-_BATCH_BYTES = 2 << 20
-_PLACE = ["doc_id", "line_no"]
+_BATCH_BYTES = 1 << 20
+_PLACE, _PLACE_FIELDS = ["doc_id", "line_no"], "doc_id long, line_no int"
+_PART = np.dtype([("key", "i8"), ("start", "i4"), ("end", "i4")])
+_KEYED_LINE = record_type(start="i4", end="i4")
 
 
 @dataclass(frozen=True)
@@ -76,7 +81,7 @@ class LineSimilarity:
 
 
 def _describe_lines(batches: Batches, similarity: LineSimilarity) -> Batches:
-    """The digest and the part keys of every line that is not blank."""
+    """The digest and the parts of every line that is not blank."""
     for batch in small_batches(batches, "text", _BATCH_BYTES):
         lines = pc.split_pattern(batch["text"], "\n")
         row, line_no = expand(pc.list_value_length(lines).to_numpy())
@@ -85,22 +90,42 @@ def _describe_lines(batches: Batches, similarity: LineSimilarity) -> Batches:
         sequences, lengths = similarity.sequences(words, counts)
         is_long = lengths >= similarity.min_length
         key, start, end = (column[is_long] for column in sequences.part_keys())
-        parts = pa.StructArray.from_arrays([key.ravel(), start.ravel(), end.ravel()], ["key", "start", "end"])
+        parts = new_records(_PART, key=key.ravel(), start=start.ravel(), end=end.ravel())
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"].take(row),
-                "line_no": line_no,
+                "line_no": line_no.astype(np.int32),
                 "digest": pa.array([hashlib.sha256(line).digest()[:16] for line in spelt], pa.binary()),
-                "parts": as_lists(parts, is_long * key.shape[1]),
+                "parts": as_binary(parts, is_long * key.shape[1]),
             }
         ).filter(counts > 0)
 
 
-def _list_variants(batches: Batches, similarity: LineSimilarity) -> Batches:
+def _keyed(lines: pa.RecordBatch, row: np.ndarray, **fields: np.ndarray) -> np.ndarray:
+    """Records with the given fields, and with the place and the digest of the line in each ``row``."""
+    doc_id, line_no = (lines[name].to_numpy()[row] for name in _PLACE)
+    digest = byte_view(lines["digest"])[0].view(np.int64)[2 * row]
+    return new_records(_KEYED_LINE, doc_id=doc_id, position=line_no, digest=digest, **fields)
+
+
+def _list_parts(batches: Batches) -> Iterator[np.ndarray]:
+    for batch in batches:
+        data, offsets = byte_view(batch["parts"])
+        row, _ = expand(np.diff(offsets) // _PART.itemsize)
+        yield _keyed(batch, row, **{name: data.view(_PART)[name] for name in _PART.names})
+
+
+def _list_variants(batches: Batches, similarity: LineSimilarity) -> Iterator[np.ndarray]:
     for batch in small_batches(batches, "line", _BATCH_BYTES):
         sequences, _ = similarity.sequences(*split_words(batch["line"]))
         for row, key in sequences.variant_keys(batch["start"].to_numpy(), batch["end"].to_numpy()):
-            yield batch.select(_PLACE).take(row).append_column("key", pa.array(key))
+            yield _keyed(batch, row, key=key)
+
+
+def _contested(records: np.ndarray) -> pa.RecordBatch:
+    records = records[records["has_rival"]]
+    names = {"key": "key", "doc_id": "doc_id", "line_no": "position", "start": "start", "end": "end"}
+    return pa.record_batch({column: records[field].copy() for column, field in names.items()})
 
 
 def _measure(batches: Batches, similarity: LineSimilarity) -> Batches:
@@ -116,12 +141,17 @@ def _with_earliest(lines: DataFrame, key: str) -> DataFrame:
     return later.select(*_PLACE, "earlier")
 
 
-def _suspects(originals: DataFrame, texts: DataFrame) -> DataFrame:
+def _shared_keys(lines: DataFrame, list_keys: Callable[[Batches], Iterator[np.ndarray]], count: float) -> DataFrame:
+    """The keys, out of about ``count``, that different lines have in common; once for each such line."""
+    packing = Packing(_KEYED_LINE, bucket_count(lines.sparkSession, count))
+    return find_rivals(lines, list_keys, packing, _contested, f"key long, {_PLACE_FIELDS}, start int, end int")
+
+
+def _suspects(lines: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The lines that share a part with another, and the stretch that lies in all their shared parts."""
-    parts = originals.select(*_PLACE, F.inline("parts"))
-    shared = store(parts.groupBy("key").count().where("count > 1"))
     wanted = (
-        lookup(parts, shared, ["key"], "left_semi")
+        _shared_keys(lines, _list_parts, lines.count() * (similarity.max_edits + 1) ** 3)
+        .repartition("doc_id")
         .groupBy(*_PLACE)
         .agg(F.max("start").alias("start"), F.min("end").alias("end"))
         .groupBy("doc_id")
@@ -132,22 +162,21 @@ def _suspects(originals: DataFrame, texts: DataFrame) -> DataFrame:
         .select("doc_id", "wanted", F.split("text", "\n").alias("lines"))
         .select("doc_id", "lines", F.inline("wanted"))
         .select(*_PLACE, "start", "end", F.expr("lines[line_no] AS line"))
+        .withColumn("digest", F.unhex(F.substring(F.sha2("line", 256), 1, 32)))
     )
 
 
 def _near_repeats(suspects: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    place = "doc_id long, line_no long"
-    variants = store(suspects.mapInArrow(partial(_list_variants, similarity=similarity), f"{place}, key long"))
+    most_variants = suspects.agg(F.sum(F.pow(2 * F.length("line"), similarity.max_edits))).first()[0] or 0
+    variants = store(_shared_keys(suspects, partial(_list_variants, similarity=similarity), most_variants))
     pairs = store(_with_earliest(variants, "key").distinct())
-    release(variants)
+    measured = f"{_PLACE_FIELDS}, earlier struct<{_PLACE_FIELDS}>, distance int"
     earlier_lines = suspects.select(F.struct(*_PLACE).alias("earlier"), F.col("line").alias("earlier_line"))
     return (
         lookup(pairs, earlier_lines, ["earlier"], "inner")
         .join(suspects.select(*_PLACE, "line"), _PLACE)
-        .mapInArrow(partial(_measure, similarity=similarity), f"{place}, earlier struct<{place}>, distance int")
+        .mapInArrow(partial(_measure, similarity=similarity), measured)
         .where(F.col("distance") <= similarity.max_edits)
-        .groupBy(*_PLACE)
-        .agg(F.min("earlier").alias("earlier"), F.min_by("distance", "earlier").alias("distance"))
     )
 
 
@@ -164,14 +193,13 @@ def find_repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimila
         repeat names the line's first copy, and any other the earliest line within the bound.
     """
     texts = one_row_per_id(docs.select(F.col("doc_id").cast("long"), text_or_empty()))
-    schema = "doc_id long, line_no long, digest binary, parts array<struct<key long, start long, end long>>"
+    describe = partial(_describe_lines, similarity=similarity)
     with scratch_scope() as keep:
-        lines = store(texts.mapInArrow(partial(_describe_lines, similarity=similarity), schema))
-        copies = store(_with_earliest(lines, "digest"))
-        originals = store(lines.drop("digest").join(copies, _PLACE, "left_anti"))
-        release(lines)
-        near = _near_repeats(store(_suspects(originals, texts)), similarity)
-        return keep(store(copies.withColumn("distance", F.lit(0)).unionByName(near)))
+        lines = store(texts.mapInArrow(describe, f"{_PLACE_FIELDS}, digest binary, parts binary"))
+        near = _near_repeats(store(_suspects(lines, texts, similarity)), similarity)
+        repeats = _with_earliest(lines, "digest").withColumn("distance", F.lit(0)).unionByName(near)
+        best = F.min(F.struct(F.col("distance") > 0, "earlier", "distance")).alias("best")
+        return keep(store(repeats.groupBy(*_PLACE).agg(best).select(*_PLACE, "best.earlier", "best.distance")))
 
 
 def drop_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickwalk.llm.arrays import Batches, offsets_of, small_batches
+from clickwalk.llm.arrays import Batches, as_binary, offsets_of, small_batches
 from clickwalk.llm.frames import running_total, share, store
 from clickwalk.llm.tokens import BATCH_BYTES, TextEncoder
 
@@ -55,15 +55,13 @@ def split_into_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_len
             ids, counts = encoder.value(batch["text"])
             ids, doc_tokens = np.insert(ids, np.cumsum(counts), end_id).astype("<u4", copy=False), counts + 1
             document, length = _piece_lengths(doc_tokens, max_length)
-            borders = offsets_of(length)
-            buffers = [None, pa.py_buffer(borders * ids.itemsize), pa.py_buffer(ids)]
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take(document),
-                    "start": borders[:-1] - offsets_of(doc_tokens)[document],
+                    "start": offsets_of(length)[:-1] - offsets_of(doc_tokens)[document],
                     "length": length,
                     "doc_tokens": doc_tokens[document],
-                    "ids": pa.Array.from_buffers(pa.large_binary(), len(length), buffers).cast(pa.binary()),
+                    "ids": as_binary(ids, length),
                 }
             )
 

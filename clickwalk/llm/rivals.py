@@ -1,0 +1,113 @@
+"""Finding out which of very many tiny records share their key with a record of different content.
+
+A corpus yields a key for every few dozen bytes, and most keys occur once. As rows of their own they would cost
+far more to shuffle than their size, so tasks pack them into one binary value for each bucket of keys.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+from clickwalk.llm.arrays import Batches, as_binary, byte_view, expand, runs, scramble
+from clickwalk.operators.skew import shuffle_partitions
+
+PACKED = "bucket long, records binary"
+
+_RECORDS_PER_STEP = 1 << 19
+_BUCKETS_PER_PARTITION = 4
+# Of a key's different records in one step, this many go to the key's bucket. They prove it contested.
+_WITNESSES = 4
+
+
+def record_type(**payload: str) -> np.dtype:
+    """A record with a hashed ``key``, the ``digest`` of its content, its place, and more fields."""
+    fields = {"key": "i8", "digest": "i8", "doc_id": "i8", "position": "i4", "has_rival": "?", **payload}
+    return np.dtype(list(fields.items()))
+
+
+def new_records(kind: np.dtype, **fields: np.ndarray) -> np.ndarray:
+    """Records with the given fields, and zeros in the others."""
+    records = np.zeros(len(next(iter(fields.values()))), kind)
+    for name, values in fields.items():
+        records[name] = values
+    return records
+
+
+def bucket_count(spark: SparkSession, records: float) -> int:
+    """Enough buckets for each to fit a task easily, and for all tasks to get an even share."""
+    return max(_BUCKETS_PER_PARTITION * shuffle_partitions(spark), int(records // _RECORDS_PER_STEP))
+
+
+@dataclass(frozen=True)
+class Packing:
+    """Turns records of one ``kind`` into rows of the ``PACKED`` schema and back."""
+
+    kind: np.dtype
+    buckets: int
+
+    def pack(self, records: np.ndarray, by: np.ndarray) -> pa.RecordBatch:
+        """One row for each bucket that the values of ``by`` fall into."""
+        bucket = (scramble(by) % np.uint64(self.buckets)).astype(np.int64)
+        order = np.argsort(bucket)
+        starts, counts = runs(bucket[order])
+        return pa.record_batch({"bucket": bucket[order[starts]], "records": as_binary(records.take(order), counts)})
+
+    def unpack(self, rows: pa.Table) -> np.ndarray:
+        """All records of some rows."""
+        return byte_view(rows["records"].combine_chunks())[0].view(self.kind)
+
+
+def _in_steps(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    held, count = [], 0
+    for part in parts:
+        held.append(part.view(np.uint8))
+        count += len(part)
+        if count >= _RECORDS_PER_STEP:
+            yield np.concatenate(held).view(part.dtype)
+            held, count = [], 0
+    if count:
+        yield np.concatenate(held).view(part.dtype)
+
+
+def _first_copies(records: np.ndarray) -> np.ndarray:
+    """The earliest record of each key and digest, by key, with ``has_rival`` set where a key has several."""
+    order = np.argsort(records["key"].copy())
+    sizes = runs(records["key"][order])[1]
+    is_shared = np.repeat(sizes > 1, sizes)
+    shared = records.take(order[is_shared])
+    order[is_shared] = order[is_shared][np.lexsort([shared[name] for name in ("position", "doc_id", "digest", "key")])]
+    key, digest = records["key"][order], records["digest"][order]
+    firsts = records.take(order[np.append(True, (key[1:] != key[:-1]) | (digest[1:] != digest[:-1]))])
+    sizes = runs(firsts["key"])[1]
+    firsts["has_rival"] |= np.repeat(sizes > 1, sizes)
+    return firsts
+
+
+def find_rivals(
+    rows: DataFrame,
+    make_records: Callable[[Batches], Iterable[np.ndarray]],
+    packing: Packing,
+    report: Callable[[np.ndarray], pa.RecordBatch],
+    schema: str,
+) -> DataFrame:
+    """Have ``report`` turn the first copies among all records into rows, knowing which of them have a rival.
+
+    Copies are dropped before the shuffle too. Where a task already sees many rivals for a key, it spreads
+    them by digest, so no key can fill a bucket; of such records a later copy may be reported as well.
+    A retried task must meet its rows in the same order, as it does in a stored or a sorted table.
+    """
+
+    def send(batches: Batches) -> Batches:
+        for records in map(_first_copies, _in_steps(make_records(batches))):
+            _, rank = expand(runs(records["key"])[1])
+            yield packing.pack(records, np.where(rank < _WITNESSES, records["key"], records["digest"]))
+
+    def receive(bucket: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([report(_first_copies(packing.unpack(bucket)))])
+
+    return rows.mapInArrow(send, PACKED).groupBy("bucket").applyInArrow(receive, schema)
