@@ -107,11 +107,12 @@ def mix_sources(
     blocks = F.ceil(F.col("source_tokens") / block_tokens)
     candidates = (
         lookup(sized, budgets, ["origin"], "inner")
-        .withColumn("block", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), blocks))
+        .withColumn("draw", F.xxhash64(F.lit(seed), "doc_id"))
+        .withColumn("block", F.pmod("draw", blocks))
         .withColumn("epoch", F.explode(F.expr("sequence(0, int((budget - 1) div source_tokens))")))
         .withColumn("turn", F.xxhash64(F.lit(seed), "origin", "epoch", "block"))
     )
-    queued = running_total(candidates, ["origin", "epoch"], ["turn", "block", "doc_id"], F.col("tokens"))
+    queued = running_total(candidates, ["origin", "epoch"], ["turn", "block", "draw", "doc_id"], F.col("tokens"))
     return (
         queued.withColumn("position", F.expr("(epoch * source_tokens + before) / budget"))
         .where("position < 1")
