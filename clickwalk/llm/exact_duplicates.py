@@ -8,19 +8,18 @@ by their bytes, so a collision of fingerprints costs a comparison and never a do
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwalk.llm.arrays import Batches, as_bytes, runs, small_batches
-from clickwalk.llm.frames import one_row_per_id, store, text_or_empty
-from clickwalk.llm.quotient_filter import FILTER_FIELDS, CountingQuotientFilter
-from clickwalk.operators.skew import lookup
+from clickwalk.llm.arrays import Batches, as_bytes, expand, runs, small_batches
+from clickwalk.llm.frames import one_row_per_id, store
 from clickwalk.sinks.scratch import scratch_scope
 
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -30,6 +29,80 @@ _BATCHES_PER_FILTER = 256
 _FINGERPRINTS_PER_RANGE = 1 << 20
 _MIN_RANGE_BITS = 5
 _MAX_FINGERPRINT_BITS = 60
+_MAX_LOAD = 0.95
+_FILTERS = "range long, bits long, remainder_bits long, occupied binary, run_ends binary, counters binary, slots binary"
+
+
+def _bitmap(positions: np.ndarray, size: int) -> bytes:
+    flags = np.zeros(size, bool)
+    flags[positions] = True
+    return np.packbits(flags).tobytes()
+
+
+def _flags(bitmap: bytes) -> np.ndarray:
+    return np.unpackbits(np.frombuffer(bitmap, np.uint8)).view(bool)
+
+
+class CountingQuotientFilter(NamedTuple):
+    """Fingerprints of ``bits`` bits with their counts, compact and in sorted order (Pandey et al., SIGMOD 2017).
+
+    A fingerprint's leading bits, its quotient, name its home slot, and only the remainder is stored. The
+    remainders of a quotient form a sorted run, which starts at home or right after the run before it. A
+    count above one takes the slot after its remainder. Three bitmaps tell which quotients are
+    ``occupied``, which slots are ``run_ends`` and which are ``counters``.
+    """
+
+    bits: int
+    remainder_bits: int
+    occupied: bytes
+    run_ends: bytes
+    counters: bytes
+    slots: bytes
+
+    @classmethod
+    def from_sorted(cls, fingerprints: np.ndarray, counts: np.ndarray, bits: int) -> CountingQuotientFilter:
+        """The smallest filter for at least one distinct, ascending fingerprint."""
+        entry, is_counter = expand(1 + (counts > 1))
+        quotient_bits = min(bits, int(len(entry) / _MAX_LOAD).bit_length())
+        quotient, remainder = np.divmod(fingerprints[entry], 1 << (bits - quotient_bits))
+        number = np.arange(len(entry))
+        slot = np.maximum.accumulate(quotient - number) + number
+        slots = np.zeros(8 * (slot[-1] // 8 + 1), "<i8")
+        slots[slot] = np.where(is_counter, counts[entry], remainder)
+        slot_bytes = (int(slots.max()).bit_length() + 7) // 8
+        run_starts, run_lengths = runs(quotient)
+        return cls(
+            bits,
+            bits - quotient_bits,
+            _bitmap(quotient, 1 << quotient_bits),
+            _bitmap(slot[run_starts + run_lengths - 1], len(slots)),
+            _bitmap(slot[is_counter == 1], len(slots)),
+            slots.view(np.uint8).reshape(-1, 8)[:, :slot_bytes].tobytes(),
+        )
+
+    @classmethod
+    def merge(cls, filters: Iterable[CountingQuotientFilter]) -> CountingQuotientFilter:
+        """The filter of all that ``filters`` hold. It may have longer quotients, but loses no bit."""
+        filters = list(filters)
+        fingerprints, counts = map(np.concatenate, zip(*(part.items() for part in filters), strict=True))
+        # The stable sort finds the filters' sorted stretches and only merges them.
+        order = np.argsort(fingerprints, kind="stable")
+        starts, _ = runs(fingerprints[order])
+        return cls.from_sorted(fingerprints[order[starts]], np.add.reduceat(counts[order], starts), filters[0].bits)
+
+    def items(self) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct fingerprints in ascending order, and their counts."""
+        counters = _flags(self.counters)
+        stored = np.frombuffer(self.slots, np.uint8).reshape(len(counters), len(self.slots) // len(counters))
+        slots = np.zeros(len(counters), "<i8")
+        slots.view(np.uint8).reshape(-1, 8)[:, : stored.shape[1]] = stored
+
+        quotients, ends = np.flatnonzero(_flags(self.occupied)), np.flatnonzero(_flags(self.run_ends)) + 1
+        starts = np.maximum(quotients, np.concatenate([[0], ends[:-1]]))
+        run, place = expand(ends - starts)
+        values, is_counter = slots[starts[run] + place], counters[starts[run] + place]
+        counts = np.where(np.roll(is_counter, -1), np.roll(values, -1), 1)
+        return (quotients[run] << self.remainder_bits | values)[~is_counter], counts[~is_counter]
 
 
 def _digests(batches: Batches) -> Batches:
@@ -62,18 +135,20 @@ def _repeated_fingerprints(fingerprints: DataFrame, bits: int) -> DataFrame:
         inner, counts = CountingQuotientFilter.merge(parts).items()
         return pa.table({"fingerprint": filters["range"][0].as_py() << inner_bits | inner[counts > 1]})
 
-    filters = fingerprints.mapInArrow(build_filters, f"range long, {FILTER_FIELDS}")
+    filters = fingerprints.mapInArrow(build_filters, _FILTERS)
     return filters.groupBy("range").applyInArrow(merge_filters, "fingerprint long")
 
 
 def _verified_groups(suspects: DataFrame, texts: DataFrame) -> DataFrame:
     """For each suspect, the best of the documents with the very same bytes, and their number."""
     content = F.regexp_replace("text", f"[{_WHITE_SPACE}]+", "").cast("binary").alias("content")
-    suspects = store(suspects.join(texts, "doc_id").select("doc_id", "length", "fingerprint", content))
+    # A hash join spares sorting the texts.
+    suspects = texts.join(suspects.hint("shuffle_hash"), "doc_id")
+    suspects = store(suspects.select("doc_id", "length", "fingerprint", content))
     groups = suspects.groupBy("fingerprint", "content").agg(
         F.min_by("doc_id", F.struct(-F.col("length"), "doc_id")).alias("keep_id"), F.count("*").alias("group_size")
     )
-    return lookup(suspects, store(groups), ["fingerprint", "content"]).select("doc_id", "keep_id", "group_size")
+    return suspects.join(store(groups), ["fingerprint", "content"]).select("doc_id", "keep_id", "group_size")
 
 
 def group_exact_duplicates(docs: DataFrame, fingerprint_bits: int = 56) -> DataFrame:
@@ -90,7 +165,7 @@ def group_exact_duplicates(docs: DataFrame, fingerprint_bits: int = 56) -> DataF
     """
     if not 1 <= fingerprint_bits <= _MAX_FINGERPRINT_BITS:
         raise ValueError(f"fingerprint_bits must lie between 1 and {_MAX_FINGERPRINT_BITS}")
-    texts = one_row_per_id(docs.select(F.col("doc_id").cast("long"), text_or_empty()))
+    texts = one_row_per_id(docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")))
     leading_bits = F.conv(F.substring("text_sha256", 1, _MAX_FINGERPRINT_BITS // 4), 16, 10).cast("long")
     digests = texts.mapInArrow(_digests, "doc_id long, length long, text_sha256 string")
     digests = store(
@@ -98,7 +173,7 @@ def group_exact_duplicates(docs: DataFrame, fingerprint_bits: int = 56) -> DataF
     )
     with scratch_scope() as keep:
         repeated = store(_repeated_fingerprints(digests.select("fingerprint"), fingerprint_bits))
-        groups = keep(store(_verified_groups(lookup(digests, repeated, ["fingerprint"], "left_semi"), texts)))
+        groups = keep(store(_verified_groups(digests.join(repeated, "fingerprint", "left_semi"), texts)))
     keep_id = F.coalesce("keep_id", "doc_id")
     return digests.join(groups, "doc_id", "left").select(
         "doc_id",
@@ -107,3 +182,15 @@ def group_exact_duplicates(docs: DataFrame, fingerprint_bits: int = 56) -> DataF
         (keep_id == F.col("doc_id")).alias("kept"),
         "text_sha256",
     )
+
+
+def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the one that stays of all with its text."""
+    return group_exact_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"))
+
+
+def write_without_copies(spark: SparkSession, data_dir: str, output_dir: str) -> None:
+    """Write one document of each text, with all its columns."""
+    docs = one_row_per_id(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    copies = group_exact_duplicates(docs).where(~F.col("kept")).select("doc_id")
+    docs.join(copies.hint("shuffle_hash"), "doc_id", "left_anti").write.parquet(output_dir)

@@ -1,9 +1,13 @@
-"""DataFrame steps that several corpus operators share."""
+"""DataFrame steps that several corpus operators share.
+
+Any key of a corpus, be it a source, a line or a text, can hold a third of the rows. The operators all deal with
+that alike: they aggregate by the key, which shrinks it before the shuffle, :func:`store` the aggregate, and join
+it back. Such a join has a plain shuffle on either side, so adaptive execution splits the frequent key's partition.
+"""
 
 from __future__ import annotations
 
 import pickle
-import string
 from collections.abc import Sequence
 
 from pyspark import Broadcast, cloudpickle
@@ -16,16 +20,6 @@ from clickwalk.sinks.scratch import materialize
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def text_or_empty() -> Column:
-    """The ``text`` column, with the empty string in place of a null."""
-    return F.coalesce("text", F.lit("")).alias("text")
-
-
-def ascii_lower(text: Column) -> Column:
-    """``text`` with A to Z in lower case, and every other character as it was."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
 def store(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared scratch folder, and have Spark drop the shuffle files that led to them.
 
@@ -47,7 +41,7 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
     Usually none do, which a pass over the ids shows without moving any content.
     """
     rows = rows.where(F.col(key).isNotNull())
-    if rows.groupBy(key).count().where("count > 1").isEmpty():
+    if rows.groupBy(key).count().where(F.col("count") > 1).isEmpty():
         return rows
     wrapped = rows.select(key, content, F.struct("*").alias("row"))
     best = F.max_by("row", F.struct(content, F.col("row").cast("string")))

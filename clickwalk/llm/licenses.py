@@ -8,15 +8,22 @@ the more specific one is kept: "Lesser General Public License" is not also a "Ge
 from __future__ import annotations
 
 import json
+import string
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwalk.llm.frames import ascii_lower, text_or_empty
 from clickwalk.llm.license_rules import LICENSE_RULES, Rule
 
+# Plain mentions of three license families, which are reported even where a finer rule explains them.
+BASE_PHRASES = (
+    Rule("mit", "mit", "mit license", 0.75),
+    Rule("apache", "apache", "apache license", 0.75),
+    Rule("gpl", "general", "general public license", 0.75),
+)
+
 # Every ASCII character but the digits and the lower-case letters.
 _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _RULES_BY_KEYWORD = "map<string, array<struct<priority int, label string, confidence double, pattern string>>>"
@@ -92,7 +99,8 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = LICENSE_RULES) -> Dat
         resolved, and as ``score`` the greatest confidence among those, or 0. Each match has its
         ``first_word``, ``last_word``, ``priority`` (its rule's index), ``label`` and ``confidence``.
     """
-    words = F.array_remove(F.split(ascii_lower(text_or_empty()), _BETWEEN_WORDS), "")
+    lowered = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+    words = F.array_remove(F.split(lowered, _BETWEEN_WORDS), "")
     n_words = F.size("words").cast("long")
     return (
         docs.select("doc_id", words.alias("words"))
@@ -100,3 +108,27 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = LICENSE_RULES) -> Dat
         .withColumn("detections", _without_overlaps(F.col("matches")))
         .withColumn("score", F.coalesce(F.array_max("detections.confidence"), F.lit(0.0)))
     )
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licenses, and where it has one of the ``BASE_PHRASES``."""
+    scanned = scan_licenses(spark.read.parquet(f"{data_dir}/documents.parquet"), LICENSE_RULES + BASE_PHRASES)
+    base_matches, base = F.filter("matches", lambda match: match["priority"] >= len(LICENSE_RULES)), F.col("base")
+    return scanned.withColumn("base", base_matches).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["first_word"]).cast("long").alias("first_word"),
+        F.array_max(base["first_word"]).cast("long").alias("last_word"),
+        F.array_join(labels_of(base), ",").alias("base_labels"),
+        F.array_join(labels_of(F.concat(base, "detections")), ",").alias("labels"),
+        "score",
+    )
+
+
+def write_license_statements(spark: SparkSession, data_dir: str, output_dir: str) -> None:
+    """Write one row for each license statement, with the words that it spans and the rule that found it."""
+    scanned = scan_licenses(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    # For an inner generator, the optimizer would add a filter that runs the whole scan a second time.
+    statements = scanned.select("doc_id", F.inline_outer("detections")).where(F.col("label").isNotNull())
+    statements.write.parquet(output_dir)

@@ -17,7 +17,7 @@ from typing import Literal
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwalk.llm.arrays import (
@@ -33,7 +33,7 @@ from clickwalk.llm.arrays import (
     split_words,
 )
 from clickwalk.llm.edit_keys import Sequences, edit_distance
-from clickwalk.llm.frames import one_row_per_id, store, text_or_empty
+from clickwalk.llm.frames import one_row_per_id, store
 from clickwalk.llm.rivals import Packing, bucket_count, find_rivals, new_records, record_type
 from clickwalk.operators.skew import lookup
 from clickwalk.sinks.scratch import scratch_scope
@@ -192,7 +192,7 @@ def find_repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimila
         ``doc_id`` and ``line_no``, the same of the ``earlier`` line as a struct, and their ``distance``. An exact
         repeat names the line's first copy, and any other the earliest line within the bound.
     """
-    texts = one_row_per_id(docs.select(F.col("doc_id").cast("long"), text_or_empty()))
+    texts = one_row_per_id(docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")))
     describe = partial(_describe_lines, similarity=similarity)
     with scratch_scope() as keep:
         lines = store(texts.mapInArrow(describe, f"{_PLACE_FIELDS}, digest binary, parts binary"))
@@ -224,3 +224,17 @@ def drop_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
             F.coalesce(F.array_size("dropped"), F.lit(0)).cast("long").alias("n_removed"),
         )
     )
+
+
+def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that are within one word of an earlier line."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    return drop_lines(docs, find_repeated_lines(docs)).select("document.*", "n_removed")
+
+
+def write_without_repeated_lines(spark: SparkSession, data_dir: str, output_dir: str) -> None:
+    """Write the shortened ``documents``, and as ``removed_lines`` which earlier line each removed one repeats."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    repeats = find_repeated_lines(docs)
+    repeats.write.parquet(f"{output_dir}/removed_lines.parquet")
+    drop_lines(docs, repeats).select("document.*").write.parquet(f"{output_dir}/documents.parquet")

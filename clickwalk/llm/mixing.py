@@ -11,11 +11,14 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwalk.llm.frames import one_row_per_id, running_total, store
-from clickwalk.operators.skew import lookup
+from clickwalk.llm.packing import token_count, vocabulary_file
+
+# Up to about this many epochs, repeated text teaches nearly as much as new (Muennighoff et al., 2023).
+MAX_EPOCHS = 4
 
 _BISECTIONS = 50
 
@@ -101,20 +104,35 @@ def mix_sources(
     """
     # Inside a struct, a null source equals itself in joins.
     sized = store(one_row_per_id(docs).select("doc_id", F.struct("source").alias("origin"), tokens.alias("tokens")))
-    sized = sized.where("tokens > 0")
+    sized = sized.where(F.col("tokens") > 0)
     sources = store(sized.groupBy("origin").agg(F.sum("tokens").alias("source_tokens")))
-    budgets = _source_budgets(sources, budget, target_entropy, max_repeats).where("budget > 0")
-    blocks = F.ceil(F.col("source_tokens") / block_tokens)
+    budgets = _source_budgets(sources, budget, target_entropy, max_repeats).where(F.col("budget") > 0)
+    source_tokens = F.col("source_tokens")
+    blocks, epochs = F.ceil(source_tokens / block_tokens), F.ceil(F.col("budget") / source_tokens).cast("int")
     candidates = (
-        lookup(sized, budgets, ["origin"], "inner")
+        sized.join(budgets, "origin")
         .withColumn("draw", F.xxhash64(F.lit(seed), "doc_id"))
         .withColumn("block", F.pmod("draw", blocks))
-        .withColumn("epoch", F.explode(F.expr("sequence(0, int((budget - 1) div source_tokens))")))
+        .withColumn("epoch", F.explode(F.sequence(F.lit(0), epochs - 1)))
         .withColumn("turn", F.xxhash64(F.lit(seed), "origin", "epoch", "block"))
     )
     queued = running_total(candidates, ["origin", "epoch"], ["turn", "block", "draw", "doc_id"], F.col("tokens"))
     return (
-        queued.withColumn("position", F.expr("(epoch * source_tokens + before) / budget"))
-        .where("position < 1")
+        queued.withColumn("position", (F.col("epoch") * source_tokens + F.col("before")) / F.col("budget"))
+        .where(F.col("position") < 1)
         .select("doc_id", "origin.source", "epoch", "block", "tokens", "position", "weight", "exponent")
     )
+
+
+def source_mix(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Draws of as many tokens as the documents hold, end marks included, with the sources halfway evened out."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    tokens = token_count(spark, "text", vocabulary_file(tokenizer_dir)) + 1
+    return mix_sources(docs, tokens, max_repeats=MAX_EPOCHS)
+
+
+def write_mixed_corpus(spark: SparkSession, data_dir: str, output_dir: str, tokenizer_dir: str | None = None) -> None:
+    """Write the drawn texts in the order in which they are to be trained on, each once for every draw."""
+    texts = one_row_per_id(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"))
+    drawn = texts.join(source_mix(spark, data_dir, tokenizer_dir).hint("shuffle_hash"), "doc_id")
+    drawn.orderBy("position", "doc_id").write.parquet(output_dir)

@@ -17,12 +17,12 @@ from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwalk.llm.arrays import Batches, as_bytes, byte_view, chunks, expand, runs, small_batches, whole_groups
 from clickwalk.llm.components import connected_components
-from clickwalk.llm.frames import one_row_per_id, store, text_or_empty
+from clickwalk.llm.frames import one_row_per_id, store
 from clickwalk.llm.minhash import SIGNATURE_FIELDS, MinHash
 from clickwalk.operators.skew import lookup
 from clickwalk.sinks.scratch import scratch_scope
@@ -159,7 +159,7 @@ def group_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), block_s
         One row per document: ``doc_id``, the size of its set as ``n_shingles``, the smallest ``doc_id`` of its
         group as ``component_id``, and whether it is that one and so is ``kept``.
     """
-    texts = one_row_per_id(docs.select(F.col("doc_id").cast("long"), text_or_empty()))
+    texts = one_row_per_id(docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")))
     with scratch_scope() as keep:
         signed = store(texts.mapInArrow(partial(_sign, minhash=minhash), f"doc_id long, {SIGNATURE_FIELDS}"))
         sets = signed.where("n_shingles > 0").groupBy("set_digest").agg(F.min("doc_id").alias("node"))
@@ -169,3 +169,15 @@ def group_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), block_s
         component = F.coalesce("component", "node", "doc_id").alias("component_id")
         result = lookup(signed, store(groups), ["set_digest"]).select("doc_id", "n_shingles", component)
         return keep(store(result)).withColumn("kept", F.expr("doc_id = component_id"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the first of those that it is linked with by a similarity of 0.75 or more."""
+    return group_near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"))
+
+
+def write_without_near_copies(spark: SparkSession, data_dir: str, output_dir: str) -> None:
+    """Write the first document of each group, with all its columns."""
+    docs = one_row_per_id(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    copies = group_near_duplicates(docs).where(~F.col("kept")).select("doc_id")
+    docs.join(copies.hint("shuffle_hash"), "doc_id", "left_anti").write.parquet(output_dir)

@@ -1,6 +1,7 @@
 """Approximate search for the largest inner products, with a recall that is measured and not assumed.
 
-A k-means tree is fitted on a sample, and every vector is filed under a leaf. Some of the queries are answered
+A hierarchical k-means tree (Muja and Lowe, "Scalable Nearest Neighbor Algorithms", 2014) is fitted on a sample,
+and every vector is filed under a leaf. A query visits the leaves best bin first. Some of the queries are answered
 by brute force, and the number of leaves to visit is widened until the tree finds enough of those answers.
 Each query is then sent only to the leaves that it visits. Neither the vectors nor the queries are broadcast:
 they meet in tiles of bounded size, so a crowded or popular leaf is spread over many tasks.
@@ -8,6 +9,7 @@ they meet in tiles of bounded size, so a crowded or popular leaf is spread over
 
 from __future__ import annotations
 
+import heapq
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -16,21 +18,95 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickwalk.llm.arrays import Batches, as_lists, chunks, expand, runs
 from clickwalk.llm.frames import one_row_per_id, store
-from clickwalk.llm.kmeans_tree import KMeansTree
 from clickwalk.sources.literals import literal_rows
 
+_FILED = "vec_id long, embedding array<double>, leaf long"
 _FOUND = "query_id long, vec_id long, leaf long, score double"
 _QUERIES_PER_STEP = 256
+_LLOYD_STEPS = 10
+_MAX_DEPTH = 32
 _WIDENING = 1.1
 # Far more than the relative error of a matrix product.
 _ROUNDING = 1e-12
 
 
+@dataclass(frozen=True)
+class _Node:
+    """An inner node. Each child is a node or the number of a leaf, with a centre and a ``reach`` beyond it."""
+
+    centres: np.ndarray
+    reach: np.ndarray
+    children: list[_Node | int]
+
+
+def _nearest_centre(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return np.argmax(vectors @ centres.T - (centres * centres).sum(axis=1) / 2, axis=1)
+
+
+def _cluster(vectors: np.ndarray, count: int, random: np.random.Generator) -> list[np.ndarray]:
+    """Up to ``count`` clusters by Lloyd's algorithm, none of them empty."""
+    centres = random.choice(vectors, count, replace=False)
+    for _ in range(_LLOYD_STEPS):
+        nearest = _nearest_centre(vectors, centres)
+        clusters = [vectors[nearest == centre] for centre in np.unique(nearest)]
+        centres = np.array([cluster.mean(axis=0) for cluster in clusters])
+    return clusters
+
+
+class KMeansTree:
+    """Divides space into ``leaves``, numbered so that those under one node are consecutive."""
+
+    def __init__(self, sample: np.ndarray, branching: int, leaf_size: int) -> None:
+        self.dimensions, self.leaves = sample.shape[1], 0
+        random = np.random.default_rng(0)
+
+        def grow(vectors: np.ndarray, depth: int) -> _Node:
+            clusters = _cluster(vectors, min(branching, math.ceil(len(vectors) / leaf_size)), random)
+            children: list[_Node | int] = []
+            for cluster in clusters:
+                if leaf_size < len(cluster) < len(vectors) and depth < _MAX_DEPTH:
+                    children.append(grow(cluster, depth + 1))
+                else:
+                    children.append(self.leaves)
+                    self.leaves += 1
+            # In any one direction, the farthest of n scattered points lies about √(2 ln n) deviations out.
+            reach = [math.sqrt(2 * math.log(len(cluster)) * cluster.var(axis=0).mean()) for cluster in clusters]
+            return _Node(np.array([cluster.mean(axis=0) for cluster in clusters]), np.array(reach), children)
+
+        self._root = grow(np.unique(sample, axis=0), 1)
+
+    def assign(self, vectors: np.ndarray) -> np.ndarray:
+        """The leaf that each vector reaches by always following the nearest centre."""
+        leaves, pending = np.empty(len(vectors), np.int64), [(self._root, np.arange(len(vectors)))]
+        while pending:
+            node, rows = pending.pop()
+            if isinstance(node, int):
+                leaves[rows] = node
+            else:
+                nearest = _nearest_centre(vectors[rows], node.centres)
+                pending += [(node.children[child], rows[nearest == child]) for child in np.unique(nearest)]
+        return leaves
+
+    def best_bins(self, query: np.ndarray) -> Iterator[int]:
+        """All leaves, always continuing with the branch that promises the largest inner product."""
+        queue: list[tuple[float, int, _Node | int]] = [(0.0, 0, self._root)]
+        length, pushed = math.hypot(*query), 0
+        while queue:
+            *_, node = heapq.heappop(queue)
+            if isinstance(node, int):
+                yield node
+                continue
+            promises = node.centres @ query + length * node.reach
+            for promise, child in zip(promises.tolist(), node.children, strict=True):
+                pushed += 1
+                heapq.heappush(queue, (-promise, pushed, child))
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     vectors = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
@@ -97,7 +173,9 @@ def _file_under_leaves(batches: Batches, tree: KMeansTree) -> Batches:
         yield batch.append_column("leaf", pa.array(tree.assign(_matrix(batch, tree.dimensions))))
 
 
-def _plan_visits(batches: Batches, tree: KMeansTree, sizes: np.ndarray, packs: np.ndarray, visits: int, k: int) -> Batches:
+def _plan_visits(
+    batches: Batches, tree: KMeansTree, sizes: np.ndarray, packs: np.ndarray, visits: int, k: int
+) -> Batches:
     """One row for each query and pack, with the leaves that it visits there."""
     for batch in batches:
         for start in range(0, len(batch), _QUERIES_PER_STEP):
@@ -174,7 +252,8 @@ class VectorIndex:
             schema = pa.schema({"query_id": "int64", "vec_id": "int64", "leaf": "int64", "score": "double"})
             return pa.Table.from_batches(_search_rows(asking, rows, k, dimensions), schema)
 
-        asking, rows = (side.groupBy("pack", "row_part", "query_part") for side in self._tiles(planned, packs, tile_rows))
+        sides = self._tiles(planned, packs, tile_rows)
+        asking, rows = (side.groupBy("pack", "row_part", "query_part") for side in sides)
         found = asking.cogroup(rows).applyInArrow(search_tile, _FOUND)
         return _ranked(found, k).select("query_id", "rank", "vec_id", "score")
 
@@ -201,7 +280,9 @@ class VectorIndex:
         )
 
 
-def build_index(vectors: DataFrame, branching: int = 16, leaf_size: int = 32, sample_values: int = 1 << 21) -> VectorIndex:
+def build_index(
+    vectors: DataFrame, branching: int = 16, leaf_size: int = 32, sample_values: int = 1 << 21
+) -> VectorIndex:
     """File every ``embedding`` under a leaf of a k-means tree.
 
     A vector that is null, empty or zero, or has a null or non-finite component, takes no part. One that is
@@ -217,8 +298,22 @@ def build_index(vectors: DataFrame, branching: int = 16, leaf_size: int = 32, sa
     dimensions = vectors.agg(F.max(F.size("embedding"))).first()[0] or 1
     sample = _matrix(_drawn(vectors, max(1, sample_values // dimensions)), dimensions)
     tree = KMeansTree(sample if len(sample) else np.zeros((1, 1)), branching, leaf_size)
-    filed = vectors.mapInArrow(partial(_file_under_leaves, tree=tree), "vec_id long, embedding array<double>, leaf long")
+    filed = vectors.mapInArrow(partial(_file_under_leaves, tree=tree), _FILED)
     rows, leaf_sizes = store(filed), np.zeros(tree.leaves, np.int64)
     for leaf, size in rows.groupBy("leaf").count().collect():
         leaf_sizes[leaf] = size
     return VectorIndex(tree, rows, leaf_sizes)
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest of all embeddings for every twentieth of them."""
+    embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return build_index(embeddings).search(embeddings.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def write_neighbour_graph(spark: SparkSession, data_dir: str, output_dir: str, k: int = 20) -> None:
+    """Write one row for every embedding, with the list of its ``k`` nearest."""
+    embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    nearest_first = F.sort_array(F.collect_list(F.struct("rank", "vec_id", "score")))
+    found = build_index(embeddings).search(embeddings, k)
+    found.groupBy("query_id").agg(nearest_first.alias("neighbours")).write.parquet(output_dir)

@@ -7,18 +7,99 @@ number of tokens are drawn (Pouransari et al., "Dataset Decomposition", 2024).
 
 from __future__ import annotations
 
+import os
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from clickwalk.llm.arrays import Batches, as_binary, offsets_of, small_batches
+from tokenizers import Tokenizer
+
+from clickwalk.llm.arrays import (
+    Batches,
+    WordMemo,
+    as_binary,
+    as_lists,
+    offsets_of,
+    small_batches,
+    split_words,
+    text_chunks,
+)
 from clickwalk.llm.frames import running_total, share, store
-from clickwalk.llm.tokens import BATCH_BYTES, TextEncoder
+from clickwalk.settings import require
+
+VOCABULARY = "word_bpe_49k.json"
+END_OF_DOCUMENT = 2
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 # A sequence's id is its place in its bucket, followed by this many bits for the exponent of its length.
 _EXPONENT_BITS = 5
+_BATCH_BYTES = 8 << 20
+# Put between words that are encoded in one call, to find their borders among the ids.
+_DIVIDER = "~"
+_CALL_BYTES = 16 << 10
+_WHITE_SPACE_PROBE = f" One two\tthree\n\n4,  five's {_DIVIDER} six.\r\n\x0b\x0cseven "
+
+
+def vocabulary_file(tokenizer_dir: str | None = None) -> str:
+    """The production vocabulary in the given folder, or else in the one that ``TOKENIZER_DIR`` names."""
+    tokenizer_dir = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
+    require(tokenizer_dir=tokenizer_dir)
+    return os.path.join(tokenizer_dir, VOCABULARY)
+
+
+class TextEncoder:
+    """Encodes texts exactly as the tokenizer does when it adds no special tokens.
+
+    If the tokenizer drops white space, a text's ids are those of its words in turn. Each distinct word is
+    then encoded only once, which is several times faster.
+    """
+
+    def __init__(self, tokenizer_file: str) -> None:
+        self._tokenizer = Tokenizer.from_file(tokenizer_file)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._divider_ids, whole, *words = self._ids([_DIVIDER, _WHITE_SPACE_PROBE, *_WHITE_SPACE_PROBE.split()])
+        drops_white_space = len(self._divider_ids) == 1 and whole == list(chain(*words))
+        self._word_ids = WordMemo(self._encode_words) if drops_white_space else None
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and how many each text has. A null text has none."""
+        if self._word_ids is None:
+            ids = pa.array(self._ids(texts.fill_null("").to_pylist()), pa.list_(pa.uint32()))
+            return ids.flatten().to_numpy(), np.diff(ids.offsets).astype(np.int64)
+        words, counts = split_words(texts)
+        ids = self._word_ids(words)
+        return ids.flatten().to_numpy(), np.diff(ids.offsets.to_numpy()[offsets_of(counts)]).astype(np.int64)
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        encoded = [pa.array([], pa.list_(pa.uint32()))]
+        for chunk in text_chunks(words, _CALL_BYTES):
+            some = words[chunk].to_numpy(zero_copy_only=False).tolist()
+            ids = np.array(self._ids([f" {_DIVIDER} ".join([*some, ""])])[0], np.uint32)
+            ends = np.flatnonzero(ids == self._divider_ids[0])
+            if len(ends) == len(some):
+                encoded.append(as_lists(np.delete(ids, ends), np.diff(ends, prepend=-1) - 1))
+            else:  # One of the words holds the divider itself.
+                encoded.append(pa.array(self._ids(some), pa.list_(pa.uint32())))
+        return pa.concat_arrays(encoded)
+
+
+def token_count(spark: SparkSession, text: Column | str, tokenizer_file: str) -> Column:
+    """The number of tokens in ``text``; 0 for a null."""
+    encoder = share(spark, TextEncoder(tokenizer_file))
+
+    @F.arrow_udf("long")
+    def count_tokens(texts: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([encoder.value(texts[part])[1] for part in text_chunks(texts, _BATCH_BYTES)]))
+
+    return count_tokens(text)
 
 
 def _require_power_of_two(**values: int) -> None:
@@ -51,7 +132,7 @@ def split_into_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_len
     encoder = share(docs.sparkSession, TextEncoder(tokenizer_file))
 
     def cut_pieces(batches: Batches) -> Batches:
-        for batch in small_batches(batches, "text", BATCH_BYTES):
+        for batch in small_batches(batches, "text", _BATCH_BYTES):
             ids, counts = encoder.value(batch["text"])
             ids, doc_tokens = np.insert(ids, np.cumsum(counts), end_id).astype("<u4", copy=False), counts + 1
             document, length = _piece_lengths(doc_tokens, max_length)
@@ -81,13 +162,28 @@ def bucket_pieces(pieces: DataFrame, batch_tokens: int = 1 << 19, seed: int = 0)
     _require_power_of_two(batch_tokens=batch_tokens)
     drawn = store(pieces).withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "start"))
     placed = running_total(drawn, ["length"], ["draw", "doc_id", "start"], F.lit(1))
-    return (
-        placed.withColumn("per_batch", F.expr(f"greatest({batch_tokens} div length, 1)"))
-        .withColumn("full_batches", F.expr("total div per_batch"))
-        .select(
-            *pieces.drop("sequence_id", "offset", "batch").columns,
-            (F.shiftleft("before", _EXPONENT_BITS) + F.bit_count(F.col("length") - 1)).alias("sequence_id"),
-            F.lit(0).cast("long").alias("offset"),
-            F.expr("if(before < full_batches * per_batch, before % full_batches, full_batches)").alias("batch"),
-        )
+    place, per_batch = F.col("before"), F.ceil(batch_tokens / F.col("length"))
+    full_batches = F.floor(F.col("total") / per_batch)
+    return placed.select(
+        *pieces.drop("sequence_id", "offset", "batch").columns,
+        (F.shiftleft(place, _EXPONENT_BITS) + F.bit_count(F.col("length") - 1)).alias("sequence_id"),
+        F.lit(0).cast("long").alias("offset"),
+        F.when(place < full_batches * per_batch, place % full_batches).otherwise(full_batches).alias("batch"),
     )
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies among the training sequences, with a CRC-32 of its ids."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    pieces = split_into_pieces(docs, vocabulary_file(tokenizer_dir), END_OF_DOCUMENT)
+    return bucket_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+
+
+def write_training_sequences(
+    spark: SparkSession, data_dir: str, output_dir: str, tokenizer_dir: str | None = None
+) -> None:
+    """Write the token ids with one subfolder for each length, and with every batch together in one file."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    sequences = bucket_pieces(split_into_pieces(docs, vocabulary_file(tokenizer_dir), END_OF_DOCUMENT))
+    in_batches = sequences.repartition("length", "batch").sortWithinPartitions("length", "batch", "sequence_id")
+    in_batches.write.partitionBy("length").parquet(output_dir)

@@ -22,7 +22,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwalk.llm.arrays import (
@@ -37,7 +37,7 @@ from clickwalk.llm.arrays import (
     whole_groups,
 )
 from clickwalk.llm.burrows_wheeler import END, merge, transform
-from clickwalk.llm.frames import one_row_per_id, store, text_or_empty
+from clickwalk.llm.frames import one_row_per_id, store
 from clickwalk.operators.skew import lookup
 from clickwalk.sinks.scratch import release, scratch_scope
 
@@ -259,7 +259,8 @@ def remove_repeated_passages(docs: DataFrame, min_length: int = 100, max_rivals:
     """
     if min_length < 8:
         raise ValueError("min_length must be at least 8 bytes")
-    texts = one_row_per_id(docs.select(F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("text")))
+    encoded = F.coalesce("text", F.lit("")).cast("binary")
+    texts = one_row_per_id(docs.select(F.col("doc_id").cast("long"), encoded.alias("text")))
     unique = store(_by_document(_unique_runs(texts, min_length)))
     marked = texts.join(unique, "doc_id", "left")
     with scratch_scope() as keep:
@@ -269,3 +270,22 @@ def remove_repeated_passages(docs: DataFrame, min_length: int = 100, max_rivals:
         .select("doc_id", "text", F.flatten(F.array_compact(F.array("runs", "more_runs"))).alias("runs"))
         .mapInArrow(partial(_cut_repeats, length=min_length), _RESULT)
     )
+
+
+def passage_removals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 100 bytes or more of earlier text, and a digest of the rest."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return remove_repeated_passages(docs, min_length=100).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def write_without_repeated_passages(spark: SparkSession, data_dir: str, output_dir: str) -> None:
+    """Write what remains of each text, with the spans that were removed from it."""
+    cut = remove_repeated_passages(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    text = F.make_valid_utf8(F.col("kept").cast("string"))
+    cut.select("doc_id", text.alias("text"), "removed").write.parquet(output_dir)

@@ -1,23 +1,359 @@
-"""Training a toxicity model on labelled texts, and scoring a corpus with it in one pass without a shuffle."""
+"""Scoring texts for toxicity with a support vector machine on a subsequence string kernel.
+
+The gap-weighted subsequence kernel (Lodhi et al., "Text Classification using String Kernels", 2002) puts "idiot"
+close to "idxiot" and "idiiot", with which it has few n-grams in common. The Nyström method approximates it on a
+few hundred landmark words, which makes the machine a linear one.
+
+Labels say that a sentence is toxic, not which word makes it so. A sentence is therefore a bag of words (Andrews
+et al., "Support Vector Machines for Multiple-Instance Learning", 2002): no word of a clean sentence may score
+high, and one word of a toxic sentence, its witness, must.
+
+The machine is fitted on a bounded sample of the labelled texts. The corpus is then scored in one pass, without a
+shuffle, and each text gets the score of its worst sentence.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import islice
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickwalk.llm.arrays import text_chunks
+from clickwalk.llm.arrays import (
+    WordMemo,
+    byte_view,
+    chunks,
+    expand,
+    offsets_of,
+    runs,
+    scramble,
+    split_words,
+    text_chunks,
+)
 from clickwalk.llm.frames import share
-from clickwalk.llm.insult_model import InsultModel, fit_insult_model
-from clickwalk.llm.string_kernel import SubsequenceKernel
+
+# The score from which a document is rejected.
+TOXIC_FROM = 0.7
 
 _BATCH_BYTES = 8 << 20
 
+# An occurrence is sorted as one number: the hash of its subsequence, then its word, then its gaps.
+_GAP_BITS, _WORD_BITS = 3, 13
+_LOW_BITS = _GAP_BITS + _WORD_BITS
+# A word is at least its two end marks, so the words of a chunk can be numbered in _WORD_BITS.
+_CHUNK_LETTERS = 1 << 12
+_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
+# Longer runs of letters are read in pieces.
+_LONGEST_WORD = 40
+_SENTENCE_END = r"[.!?]+\s+|\n"
+# The margin of a clean sentence, which is also given to one without words.
+_CLEAN = -1.0
+_STEM_LENGTHS = (4, 5, 6, 7, _LONGEST_WORD)
+# The share of texts with an insult that are assumed to be labelled clean all the same.
+_LABEL_NOISE = 0.02
+_REFITS = 4
+_NEW_CLEAN_WORDS, _MAX_WITNESSES, _MAX_MISSPELLINGS = 1000, 3000, 1000
+_NEWTON_STEPS = 25
+
+
+class Features(NamedTuple):
+    """Words as sparse unit vectors: the ``value`` of a ``subsequence`` (a hash) in a ``word`` (an index)."""
+
+    subsequence: np.ndarray
+    word: np.ndarray
+    value: np.ndarray
+
+
+class Expansion(NamedTuple):
+    """A weighted sum of words in the kernel's feature space, sorted by subsequence."""
+
+    subsequence: np.ndarray
+    weight: np.ndarray
+
+
+@dataclass(frozen=True)
+class SubsequenceKernel:
+    """A normalised kernel over the subsequences of the given ``lengths``, with marks at both ends of a word.
+
+    Two words are similar if they share subsequences, which count for less with every letter that they skip.
+    An occurrence that skips g letters weighs ``decay ** g``, and nothing beyond ``max_gaps`` (at most 7).
+    """
+
+    lengths: tuple[int, ...] = (3, 4)
+    decay: float = 0.6
+    max_gaps: int = 2
+
+    def _chunk_features(self, words: pa.Array, sizes: np.ndarray) -> Features:
+        marked = "".join(f"^{word}$" for word in words.to_numpy(zero_copy_only=False))
+        letters = scramble(np.frombuffer(marked.encode("utf-32-le"), np.uint32))
+        letters = np.pad(letters, (0, max(self.lengths) + self.max_gaps))
+        word, place = expand(sizes)
+        room, tags = sizes[word] - place, word.astype(np.uint64) << _GAP_BITS
+
+        # Each entry stands for one pattern of gaps, at every starting letter: (letters spanned, hashes).
+        patterns, occurrences = [(1, letters[: len(word)])], []
+        for length in range(2, max(self.lengths) + 1):
+            patterns = [
+                (span, hashes * _ODD_MULTIPLIER + letters[span - 1 :][: len(word)])
+                for spanned, hashes in patterns
+                for span in range(spanned + 1, length + self.max_gaps + 1)
+            ]
+            if length in self.lengths:
+                occurrences += [
+                    (hashes << _LOW_BITS | tags | np.uint64(span - length))[room >= span] for span, hashes in patterns
+                ]
+        found = np.sort(np.concatenate(occurrences)).view(np.int64)
+        starts, _ = runs(found >> _GAP_BITS)
+        weights = (self.decay ** np.arange(1 << _GAP_BITS))[found & ((1 << _GAP_BITS) - 1)]
+        value, found = np.add.reduceat(weights, starts), found[starts]
+        word = (found >> _GAP_BITS) & ((1 << _WORD_BITS) - 1)
+        norms = np.sqrt(np.bincount(word, value * value))
+        return Features(found.view(np.uint64) >> _LOW_BITS, word, value / norms[word])
+
+    def _features(self, words: pa.Array) -> Iterator[tuple[slice, Features]]:
+        sizes = pc.utf8_length(words).to_numpy().astype(np.int64) + 2
+        for chunk in chunks(sizes, _CHUNK_LETTERS):
+            yield chunk, self._chunk_features(words[chunk], sizes[chunk])
+
+    def _sorted_features(self, words: pa.Array) -> Features:
+        parts = [features._replace(word=features.word + chunk.start) for chunk, features in self._features(words)]
+        nothing = Features(np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0))
+        columns = [np.concatenate(column) for column in zip(nothing, *parts, strict=True)]
+        order = np.argsort(columns[0], kind="stable")
+        return Features(*(column[order] for column in columns))
+
+    def matrix(self, words: pa.Array, landmarks: pa.Array) -> np.ndarray:
+        """The kernel between every word and every landmark."""
+        known, result = self._sorted_features(landmarks), np.zeros((len(words), len(landmarks)))
+        for chunk, features in self._features(words):
+            first, end = (np.searchsorted(known.subsequence, features.subsequence, side) for side in ("left", "right"))
+            own, other = expand(end - first)
+            other += first[own]
+            cells = features.word[own] * len(landmarks) + known.word[other]
+            products = np.bincount(cells, features.value[own] * known.value[other], result[chunk].size)
+            result[chunk] = products.reshape(result[chunk].shape)
+        return result
+
+    def expansion(self, landmarks: pa.Array, coefficients: np.ndarray) -> Expansion:
+        """The landmarks summed up, so that :meth:`apply` costs the same however many there are."""
+        features = self._sorted_features(landmarks)
+        starts, _ = runs(features.subsequence)
+        weights = np.add.reduceat(features.value * coefficients[features.word], starts)
+        # The last entry is where a search for any greater subsequence ends.
+        return Expansion(np.append(features.subsequence[starts], ~np.uint64(0)), np.append(weights, 0.0))
+
+    def apply(self, words: pa.Array, expansion: Expansion) -> np.ndarray:
+        """The same as ``matrix(words, landmarks) @ coefficients``."""
+        result = np.zeros(len(words))
+        for chunk, features in self._features(words):
+            starts, lengths = runs(features.subsequence)
+            distinct = features.subsequence[starts]
+            at = np.searchsorted(expansion.subsequence, distinct)
+            weights = np.repeat(expansion.weight[at] * (expansion.subsequence[at] == distinct), lengths)
+            result[chunk] = np.bincount(features.word, weights * features.value, len(result[chunk]))
+        return result
+
+
+def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """What stands between white space, with s p a c e d letters joined up, and how many each text has."""
+    tokens, counts = split_words(texts)
+    is_single, first_tokens = pc.utf8_length(tokens).to_numpy() == 1, offsets_of(counts)
+    joins = np.zeros(len(tokens) + 1, bool)
+    joins[1:-1] = is_single[:-1] & is_single[1:]
+    joins[first_tokens] = False
+    joins &= np.roll(joins, 1) | np.roll(joins, -1)
+    data, offsets = byte_view(tokens)
+    offsets = offsets[~joins].astype(np.int32)
+    joined = pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
+    return joined, counts - np.diff(np.searchsorted(np.flatnonzero(joins), first_tokens))
+
+
+def _readings(tokens: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The lower-case words that each token can be read as: its runs of letters, and all of them as one."""
+    apart = pc.ascii_trim_whitespace(pc.replace_substring_regex(pc.utf8_lower(tokens), r"[^\pL\pM]+", " "))
+    together = pc.if_else(pc.match_substring(apart, " "), pc.replace_substring(apart, " ", ""), "")
+    both = pc.binary_join_element_wise(apart, together, " ")
+    return split_words(pc.replace_substring_regex(both, f"([^ ]{{{_LONGEST_WORD}}})", r"\1 "))
+
+
+def _greatest(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The greatest margin in each of some consecutive lists, and at least that of a clean sentence."""
+    result = np.full(len(counts), _CLEAN)
+    result[counts > 0] = np.maximum.reduceat(values, offsets_of(counts)[:-1][counts > 0])
+    return np.maximum(result, _CLEAN)
+
+
+class InsultModel:
+    """Scores texts from 0 to 1, by a logistic curve over the margin of their worst sentence."""
+
+    def __init__(self, kernel: SubsequenceKernel, expansion: Expansion, bias: float, curve: np.ndarray) -> None:
+        self._kernel, self._expansion, self._bias, self._curve = kernel, expansion, bias, curve
+        self._token_margins = WordMemo(self._margins, max_bytes=32 << 20)
+
+    def _margins(self, tokens: pa.Array) -> pa.Array:
+        words, counts = _readings(tokens)
+        return pa.array(_greatest(self._kernel.apply(words, self._expansion) + self._bias, counts))
+
+    def score(self, texts: pa.Array) -> np.ndarray:
+        """How likely each text is to be toxic."""
+        tokens, counts = _tokens(texts)
+        margins = _greatest(self._token_margins(tokens).to_numpy(), counts)
+        return _logistic(np.polyval(self._curve, margins))
+
+
+@dataclass(frozen=True)
+class _Sample:
+    """Labelled texts as one entry per occurrence of a ``word`` of the ``vocabulary``, in reading order."""
+
+    vocabulary: pa.Array
+    word: np.ndarray
+    sentence: np.ndarray
+    text: np.ndarray
+    is_toxic: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array, is_toxic: np.ndarray) -> _Sample:
+        sentences = pc.split_pattern_regex(texts, _SENTENCE_END)
+        tokens, token_counts = _tokens(sentences.flatten())
+        tokens = tokens.dictionary_encode()
+        words, word_counts = _readings(tokens.dictionary)
+        words = words.dictionary_encode()
+        readings = pa.ListArray.from_arrays(offsets_of(word_counts), words.indices).take(tokens.indices)
+        lengths = np.diff(readings.offsets.to_numpy()[offsets_of(token_counts)])
+        sentence = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
+        text = pc.list_parent_indices(sentences).to_numpy().astype(np.int32)[sentence]
+        return cls(words.dictionary, readings.flatten().to_numpy(), sentence, text, is_toxic)
+
+    def _original_texts(self) -> np.ndarray:
+        """Which texts are not mostly a copy of earlier ones, going by their word triples."""
+        triples = scramble(np.arange(len(self.vocabulary)))[self.word]
+        triples += np.roll(triples, 1) * np.uint64(3) + np.roll(triples, 2) * np.uint64(9)
+        order = np.argsort(triples)
+        first = np.minimum.reduceat(order, runs(triples[order])[0])
+        new, total = (np.bincount(text, minlength=len(self.is_toxic)) for text in (self.text[first], self.text))
+        return 2 * new >= total
+
+    def suspicion(self) -> np.ndarray:
+        """A first guess at each word's margin, from how closely its beginnings go with the toxic label.
+
+        It is the log odds of "an insult" against "a word like any other", so it is positive only where
+        chance is no explanation.
+        """
+        counted = self._original_texts()[self.text]
+        pairs = np.sort(self.text[counted].astype(np.int64) << 32 | self.word[counted])
+        text, word = np.divmod(pairs[runs(pairs)[0]], 1 << 32)
+        by_chance = (np.count_nonzero(self.is_toxic[text]) + 1) / (len(text) + 2)
+        if_insult = 1 - _LABEL_NOISE * (1 - by_chance)
+        weight = np.where(self.is_toxic, np.log(if_insult / by_chance), np.log(_LABEL_NOISE))
+        best = np.full(len(self.vocabulary), -np.inf)
+        for length in _STEM_LENGTHS:
+            stem = pc.utf8_slice_codeunits(self.vocabulary, 0, length).dictionary_encode().indices.to_numpy()
+            pairs = np.sort(text << 32 | stem[word])
+            holder, held = np.divmod(pairs[runs(pairs)[0]], 1 << 32)
+            evidence = np.bincount(held, weight[holder], len(stem))[stem]
+            # A longer stem that speaks against the word overrules the shorter ones.
+            best = np.where(evidence < 0, evidence, np.maximum(best, evidence))
+        return best - np.log(len(self.vocabulary) + 1)
+
+    def witnesses(self, margins: np.ndarray, floor: float) -> np.ndarray:
+        """The worst word of each toxic sentence, the most frequent first.
+
+        The toxic sentences of a toxic text are those with a positive margin, and its worst if above ``floor``.
+        """
+        entries = np.flatnonzero(self.is_toxic[self.text] & (margins > floor)[self.word])
+        entries = entries[np.argsort(-margins[self.word[entries]], kind="stable")]
+        in_sentences, in_texts = (
+            self.word[entries[np.unique(bag[entries], return_index=True)[1]]] for bag in (self.sentence, self.text)
+        )
+        words, counts = np.unique(np.append(in_sentences[margins[in_sentences] > 0], in_texts), return_counts=True)
+        return words[np.argsort(-counts, kind="stable")]
+
+
+def _logistic(values: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(values / 2)) / 2
+
+
+def _misspelt(words: pa.Array) -> pa.Array:
+    """The first words with a stray letter in each place, and with each letter doubled."""
+    variants = (
+        word[:split] + extra + word[split:]
+        for word in words.to_pylist()
+        for split in range(1, len(word))
+        for extra in ("_", word[split])
+    )
+    return pa.array(islice(variants, _MAX_MISSPELLINGS), pa.string())
+
+
+def _fit_machine(kernels: np.ndarray, among_landmarks: np.ndarray, signs: np.ndarray, cost: float) -> np.ndarray:
+    """The landmarks' coefficients, then the bias, that minimise the squared hinge loss, by Newton's method."""
+    values, vectors = np.linalg.eigh(among_landmarks)
+    whitening = vectors[:, values > 1e-6] / np.sqrt(values[values > 1e-6])
+    features = np.column_stack([kernels @ whitening, np.ones(len(signs))])
+    inside_margin = np.ones(len(signs), bool)
+    for _ in range(_NEWTON_STEPS):
+        support = features[inside_margin]
+        ridge = np.eye(features.shape[1]) / (2 * cost)
+        weights = np.linalg.solve(support.T @ support + ridge, support.T @ (signs[inside_margin] - _CLEAN))
+        before, inside_margin = inside_margin, signs * (features @ weights + _CLEAN) < 1
+        if (before == inside_margin).all():
+            break
+    return np.append(whitening @ weights[:-1], weights[-1] + _CLEAN)
+
+
+def _fit_curve(margins: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
+    """The slope and intercept that turn margins into log odds (Platt scaling), for classes of equal weight."""
+    counts = np.bincount(is_toxic, minlength=2)
+    targets = np.where(is_toxic, len(margins) + 1, 1) / (len(margins) + 2)
+    shares = 1 / counts[is_toxic.astype(int)]
+    features, curve = np.column_stack([margins, np.ones(len(margins))]), np.zeros(2)
+    for _ in range(_NEWTON_STEPS):
+        fitted = _logistic(features @ curve)
+        curvature = features.T @ (features * (shares * fitted * (1 - fitted))[:, None]) + 1e-6 * np.eye(2)
+        curve += np.linalg.solve(curvature, features.T @ (shares * (targets - fitted)))
+    return curve
+
+
+def fit_insult_model(
+    texts: pa.Array, is_toxic: np.ndarray, kernel: SubsequenceKernel, landmarks: int, cost: float
+) -> InsultModel:
+    """Train on labelled sentences, or on longer texts whose sentences are labelled along the way.
+
+    Each refit takes the witnesses under the machine before it, and adds the clean words that it scored highest.
+    """
+    sample = _Sample.of(texts, is_toxic)
+    words = sample.vocabulary
+    margins, floor = sample.suspicion(), -np.log(len(words) + 1) / 2
+    is_clean = (np.bincount(sample.word[~is_toxic[sample.text]], minlength=len(words)) > 0) & (margins <= 0)
+    clean = np.random.default_rng(0).permutation(np.flatnonzero(is_clean))[:_NEW_CLEAN_WORDS]
+    for _ in range(_REFITS):
+        witnesses = words.take(sample.witnesses(np.where(is_clean, -np.inf, margins), floor)[:_MAX_WITNESSES])
+        toxic = pa.concat_arrays([witnesses, _misspelt(witnesses)])
+        chosen = pa.concat_arrays([witnesses[: landmarks * 2 // 3], words.take(clean)])[:landmarks]
+        kernels = kernel.matrix(pa.concat_arrays([toxic, words.take(clean)]), chosen)
+        signs = np.repeat([1.0, -1.0], [len(toxic), len(clean)])
+        *coefficients, bias = _fit_machine(kernels, kernel.matrix(chosen, chosen), signs, cost)
+        expansion = kernel.expansion(chosen, np.array(coefficients))
+
+        margins, floor = kernel.apply(words, expansion) + bias, _CLEAN / 2
+        by_margin = np.flatnonzero(is_clean)[np.argsort(-margins[is_clean], kind="stable")]
+        clean = by_margin[(np.arange(len(by_margin)) < _NEW_CLEAN_WORDS) | np.isin(by_margin, clean)]
+
+    text_margins = _greatest(margins[sample.word], np.bincount(sample.text, minlength=len(texts)))
+    return InsultModel(kernel, expansion, bias, _fit_curve(text_margins, is_toxic))
+
 
 def _training_sample(docs: DataFrame, labels: DataFrame, max_texts: int, max_bytes: int) -> pa.Table:
     """Whole labelled texts in a fixed random order, within both bounds for each class."""
-    labels = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(F.expr("max(int(toxic)) > 0 AS toxic"))
+    is_toxic = F.max(F.col("toxic").cast("int")) > 0
+    labels = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(is_toxic.alias("toxic"))
+    # Spark applies the limit on a row number before the shuffle too, so no class meets in one task.
     in_turn = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
     drawn = labels.withColumn("turn", F.row_number().over(in_turn)).where(F.col("turn") <= max_texts)
     texts = (
@@ -27,8 +363,8 @@ def _training_sample(docs: DataFrame, labels: DataFrame, max_texts: int, max_byt
         .groupBy("toxic", "doc_id", "turn")
         .agg(F.max("text").alias("text"))
     )
-    within_bytes = texts.withColumn("bytes", F.sum(F.octet_length("text")).over(in_turn)).where(f"bytes <= {max_bytes}")
-    return within_bytes.toArrow().sort_by([("toxic", "ascending"), ("turn", "ascending")])
+    sized = texts.withColumn("bytes", F.sum(F.octet_length("text")).over(in_turn))
+    return sized.where(F.col("bytes") <= max_bytes).toArrow().sort_by([("toxic", "ascending"), ("turn", "ascending")])
 
 
 def train_toxicity(
@@ -69,3 +405,20 @@ def toxicity_score(spark: SparkSession, text: Column | str, model: InsultModel)
         return pa.array(np.concatenate([shared.value.score(texts[part]) for part in text_chunks(texts, _BATCH_BYTES)]))
 
     return score_toxicity(text)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's score and verdict, by a model that has not seen the labels of the ``held_out`` third."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = train_toxicity(docs, labels.where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity_score(spark, "text", model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def write_without_toxic(spark: SparkSession, data_dir: str, output_dir: str) -> None:
+    """Write the documents that a model learned from the labels accepts, with all their columns."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    model = train_toxicity(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
+    docs.where(toxicity_score(spark, "text", model) < TOXIC_FROM).write.parquet(output_dir)

@@ -7,27 +7,128 @@ then tells exactly which of them are listed. No page is joined or shuffled, so a
 
 from __future__ import annotations
 
+import math
+import string
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwalk.llm.bloom_cascade import build_cascade
-from clickwalk.llm.frames import ascii_lower
+from clickwalk.llm.frames import store
+from clickwalk.sinks.scratch import scratch_scope
+from clickwalk.sources.literals import literal_rows
 
 ALLOW, BLOCK = "allow", "block"
 
+# The production rules: host, beginning of the path, and verdict.
+URL_RULES = (
+    ("com", "/", ALLOW),
+    ("example.com", "/en/", BLOCK),
+    ("www.example.com", "/en/", ALLOW),
+    ("net", "/es/", BLOCK),
+    ("net", "/fr/", BLOCK),
+)
+# Words in a host name that mark adult, advertising, gambling, pill and spam sites.
+BLOCKED_HOST_WORDS = (
+    *("adult", "escort", "porn", "xxx"),
+    *("ads", "adserver", "popunder"),
+    *("bets", "betting", "casino", "poker"),
+    *("pills", "viagra"),
+    *("malware", "phishing", "spam", "warez"),
+)
+
 _WORD = "word"
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
 
-def _key(kind: Column | str, entry: Column) -> Column:
-    return F.concat(F.lit(kind), F.lit(" "), entry)
+def _positions(key: Column, depth: int, hashes: int, words: int) -> Column:
+    seeds = F.sequence(F.lit(1), F.lit(hashes))
+    return F.transform(seeds, lambda seed: F.pmod(F.xxhash64(F.lit(depth), seed, key), F.lit(64 * words)))
 
 
-def _with_host_and_path(pages: DataFrame) -> DataFrame:
-    host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), _HOST_AND_PATH, group) for group in (1, 2))
-    return pages.select("page_id", ascii_lower(host).alias("host"), path.alias("path"))
+@dataclass(frozen=True)
+class _Level:
+    """One Bloom filter. Its bits are held in 64-bit ``words``, and its ``depth`` seeds its hash functions."""
+
+    depth: int
+    hashes: int
+    words: np.ndarray
+
+    @classmethod
+    def of(cls, keys: DataFrame, depth: int, hashes: int, size: int) -> _Level:
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("position") % 64).cast("int"))
+        filled = (
+            keys.select(F.explode(_positions(F.col("key"), depth, hashes, size)).alias("position"))
+            .groupBy(F.shiftright("position", 6).alias("word"))
+            .agg(F.bit_or(bit).alias("bits"))
+            .toArrow()
+        )
+        words = np.zeros(size, np.int64)
+        words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
+        return cls(depth, hashes, words)
+
+    def lets_through(self, key: Column) -> Column:
+        # The optimizer folds this into one array constant; a literal for each word would be slow to build.
+        words = F.split(F.lit(",".join(map(str, self.words.tolist()))), ",").cast("array<long>")
+        return F.forall(
+            _positions(key, self.depth, self.hashes, len(self.words)),
+            lambda position: F.getbit(words[F.shiftright(position, 6)], (position % 64).cast("int")) == 1,
+        )
+
+
+@dataclass(frozen=True)
+class BloomCascade:
+    """A list of keys in a few bytes each, which any task can test without a join (Larisch et al., "CRLite", 2017).
+
+    The first filter holds the listed keys. The second holds the unlisted keys that the first lets through, the
+    third the listed keys that the second lets through, and so on until nothing is let through wrongly. The
+    answer is exact for every key of the universe over which the cascade was built, and for no others.
+    """
+
+    levels: tuple[_Level, ...]
+
+    def contains(self, key: Column) -> Column:
+        """Whether a key of the universe is listed. The first level that stops it decides."""
+        passes = F.lit(False)
+        for level in reversed(self.levels):
+            passes = level.lets_through(key) & ~passes
+        return passes
+
+
+def build_cascade(
+    listed: DataFrame, universe: DataFrame, min_hashes: int = 4, max_bytes: int = 32 << 20
+) -> BloomCascade:
+    """The cascade that tells the ``listed`` keys from all others in ``universe``.
+
+    Both have a string column ``key``, in which nulls are ignored and repeats do no harm. The universe is
+    scanned twice, and only the few keys that pass the first level are shuffled.
+
+    Args:
+        min_hashes: Each hash function halves a level's false positives. Fewer make a smaller, deeper cascade.
+        max_bytes: The cascade travels with every plan that uses it, so a larger one is refused. The default
+            holds some five million keys out of a hundred billion.
+    """
+    listed, universe = (keys.select("key").dropna() for keys in (listed, universe))
+    levels: list[_Level] = []
+    with scratch_scope():
+        held, others = store(listed.distinct()), universe
+        n_others = universe.agg(F.approx_count_distinct("key")).first()[0]
+        while n_held := held.count():
+            # Enough hash functions to let through no more keys than the level holds.
+            hashes = max(min_hashes, (n_others // n_held).bit_length())
+            size = math.ceil(n_held * hashes / math.log(2) / 64)
+            if 8 * (size + sum(len(level.words) for level in levels)) > max_bytes:
+                raise ValueError(f"the listed keys need a cascade of more than {max_bytes} bytes")
+            levels.append(_Level.of(held, len(levels), hashes, size))
+            let_through = others.where(levels[-1].lets_through(F.col("key"))).distinct()
+            held, others, n_others = store(let_through.exceptAll(held)), held, n_held
+    return BloomCascade(tuple(levels))
+
+
+def _key(kind: Column | str, entry: Column) -> Column:
+    return F.concat(F.lit(kind), F.lit(" "), entry)
 
 
 def _possible_rules(rules: DataFrame) -> Column:
@@ -75,8 +176,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, blocked_words: Sequence[str]
         ``page_id``, ``host``, ``path``, the deciding ``rule`` as host and path or null, the ``verdict``, and
         the first ``blocked_word`` if that decided.
     """
-    urls = _with_host_and_path(pages)
-    rules = rules.select(ascii_lower(F.col("host")).alias("host"), "path", "verdict").dropna()
+    host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), _HOST_AND_PATH, group) for group in (1, 2))
+    lower_case_host = F.translate("host", string.ascii_uppercase, string.ascii_lowercase)
+    urls = pages.select("page_id", host.alias("host"), path.alias("path")).withColumn("host", lower_case_host)
+    rules = rules.select(lower_case_host.alias("host"), "path", "verdict").dropna()
     words = pages.sparkSession.range(1).select(
         F.explode(F.lit(list(blocked_words)).cast("array<string>")).alias("word")
     )
@@ -104,3 +207,15 @@ def judge_urls(pages: DataFrame, rules: DataFrame, blocked_words: Sequence[str]
             "blocked_word",
         )
     )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and why."""
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet")
+    rules = literal_rows(spark, URL_RULES, "host string, path string, verdict string")
+    return judge_urls(pages, rules, BLOCKED_HOST_WORDS)
+
+
+def write_url_verdicts(spark: SparkSession, data_dir: str, output_dir: str) -> None:
+    """Write the allowed and the blocked pages' URLs to a subfolder each."""
+    url_verdicts(spark, data_dir).write.partitionBy("verdict").parquet(output_dir)

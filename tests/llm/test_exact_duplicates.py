@@ -9,8 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from clickwalk.llm.exact_duplicates import group_exact_duplicates
-from clickwalk.llm.quotient_filter import CountingQuotientFilter
+from clickwalk.llm.exact_duplicates import CountingQuotientFilter, group_exact_duplicates
 from tests.builders import rows
 from tests.llm.corpora import documents, prose, untidy_corpus
 

@@ -14,9 +14,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from clickwalk.llm.arrays import WordMemo
-from clickwalk.llm.packing import bucket_pieces, split_into_pieces
-from clickwalk.llm.queries import vocabulary_file
-from clickwalk.llm.tokens import TextEncoder
+from clickwalk.llm.packing import TextEncoder, bucket_pieces, split_into_pieces, vocabulary_file
 from tests.builders import rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 

@@ -3,6 +3,7 @@
 import hashlib
 import zlib
 from collections import Counter
+from importlib.resources import files
 from random import Random
 
 import duckdb
@@ -11,7 +12,13 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from clickwalk.llm import queries
+from clickwalk.llm.exact_duplicates import exact_duplicate_groups
+from clickwalk.llm.licenses import BASE_PHRASES, license_findings
+from clickwalk.llm.near_duplicates import near_duplicate_groups
+from clickwalk.llm.neighbours import nearest_neighbours
+from clickwalk.llm.repeated_passages import passage_removals
+from clickwalk.llm.toxicity import toxicity_scores
+from clickwalk.llm.url_filter import url_verdicts
 from clickwalk.sinks.scratch import materialize
 from clickwalk.sources.literals import literal_rows
 from tests.builders import rows
@@ -29,18 +36,18 @@ def texts(sample_dir):
     return {row["doc_id"]: row["text"] for row in pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()}
 
 
-@pytest.mark.parametrize("name", ["url_verdicts", "exact_duplicate_groups", "near_duplicate_groups"])
-def test_against_sql(spark, sample_dir, name):
-    result = getattr(queries, name)(spark, sample_dir)
+@pytest.mark.parametrize("query", [url_verdicts, exact_duplicate_groups, near_duplicate_groups])
+def test_against_sql(spark, sample_dir, query):
+    result = query(spark, sample_dir)
     with duckdb.connect() as connection:
         for table in ("documents", "pages"):
             connection.read_parquet(f"{sample_dir}/{table}.parquet").create_view(table)
-        expected = connection.sql(queries.sql_for(name))
+        expected = connection.sql((files("clickwalk.llm") / f"{query.__name__}.sql").read_text(encoding="utf-8"))
         assert result.columns == expected.columns
         assert_same_rows(result.collect(), expected.fetchall())
 
 
-@pytest.mark.parametrize("query", [queries.license_findings, queries.url_verdicts])
+@pytest.mark.parametrize("query", [license_findings, url_verdicts])
 def test_scans_need_no_python_join_or_shuffle(spark, sample_dir, capsys, query):
     query(spark, sample_dir).explain()
     plan = capsys.readouterr().out
@@ -48,13 +55,13 @@ def test_scans_need_no_python_join_or_shuffle(spark, sample_dir, capsys, query):
 
 
 def test_base_phrases_are_counted_wherever_they_stand(spark, sample_dir, texts):
-    found = rows(queries.license_findings(spark, sample_dir))
+    found = rows(license_findings(spark, sample_dir))
     for doc_id, n_words, n_base, first, last, base_labels, labels, score in found:
         words = words_of(texts[doc_id])
         places = [
             (at, rule.label)
             for at, word in enumerate(words)
-            for rule in queries.BASE_PHRASES
+            for rule in BASE_PHRASES
             if word == rule.keyword and words[at : at + len(rule.pattern.split())] == rule.pattern.split()
         ]
         starts = [at for at, _ in places] or [None]
@@ -65,15 +72,15 @@ def test_base_phrases_are_counted_wherever_they_stand(spark, sample_dir, texts):
 
 
 def test_passage_digests(spark, sample_dir, texts):
-    assert rows(queries.passage_removals(spark, sample_dir)) == [
+    assert rows(passage_removals(spark, sample_dir)) == [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for doc_id, size, spans, kept in test_repeated_passages.brute_force(texts, 100)
     ]
 
 
 def test_toxicity_on_held_out_labels(spark, large_sample_dir):
-    labels = queries.read_table(spark, large_sample_dir, "labels")
-    held_out = queries.toxicity_scores(spark, large_sample_dir).where("held_out").join(labels, "doc_id")
+    labels = spark.read.parquet(f"{large_sample_dir}/labels.parquet")
+    held_out = toxicity_scores(spark, large_sample_dir).where("held_out").join(labels, "doc_id")
     found = rows(held_out, "doc_id", "toxic", "predicted")
     assert all(zlib.crc32(str(doc_id).encode()) % 3 == 1 for doc_id, *_ in found)
     counts = Counter(row[1:] for row in found)
@@ -83,7 +90,7 @@ def test_toxicity_on_held_out_labels(spark, large_sample_dir):
 
 def test_neighbours_of_every_twentieth_vector(spark, large_sample_dir):
     table = pq.read_table(f"{large_sample_dir}/embeddings.parquet").sort_by("vec_id")
-    found = rows(queries.nearest_neighbours(spark, large_sample_dir))
+    found = rows(nearest_neighbours(spark, large_sample_dir))
     assert len(found) == len(table) and recall(found, np.array(table["embedding"].to_pylist()), 20) >= 0.9
 
 

@@ -9,8 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from clickwalk.llm.string_kernel import SubsequenceKernel
-from clickwalk.llm.toxicity import toxicity_score, train_toxicity
+from clickwalk.llm.toxicity import SubsequenceKernel, toxicity_score, train_toxicity
 from clickwalk.sources.literals import literal_rows
 from tests.builders import rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns

@@ -6,9 +6,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from clickwalk.llm.bloom_cascade import build_cascade
-from clickwalk.llm.queries import URL_RULES
-from clickwalk.llm.url_filter import judge_urls
+from clickwalk.llm.url_filter import URL_RULES, build_cascade, judge_urls
 from clickwalk.sources.literals import literal_rows
 from tests.builders import rows
 from tests.llm.corpora import with_clashing_columns
@@ -21,7 +19,7 @@ def pages(spark, found):
 
 
 def keys(spark, count, step=1):
-    return spark.range(0, count, step).selectExpr("string(id) AS key")
+    return spark.range(0, count, step).select(F.col("id").cast("string").alias("key"))
 
 
 def test_a_cascade_of_leaky_filters_is_exact_on_its_universe(spark):
@@ -70,7 +68,8 @@ def test_many_rules_against_trying_each(spark):
         fitting = [(h + p, v) for h, p, v in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
         return max(fitting, key=lambda rule: (len(rule[0]), rule[1], rule[0]), default=(None, "allow"))
 
-    judged = judge_urls(pages(spark, enumerate(urls)), literal_rows(spark, [*rules, ("a", None, "block")], RULE_COLUMNS))
+    listed = literal_rows(spark, [*rules, ("a", None, "block")], RULE_COLUMNS)
+    judged = judge_urls(pages(spark, enumerate(urls)), listed)
     assert [row[3:5] for row in rows(judged)] == list(map(decide, urls))
 
 
