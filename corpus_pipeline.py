@@ -15,24 +15,21 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwalk.llm import queries
 from clickwalk.llm.frames import one_row_per_id, store
 from clickwalk.llm.line_duplicates import drop_lines, find_repeated_lines
+from clickwalk.llm.mixing import MAX_EPOCHS, mix_sources
 from clickwalk.llm.near_duplicates import group_near_duplicates
-from clickwalk.llm.packing import bucket_pieces
+from clickwalk.llm.packing import END_OF_DOCUMENT, bucket_pieces, split_into_pieces, token_count, vocabulary_file
+from clickwalk.llm.toxicity import TOXIC_FROM, toxicity_score, train_toxicity
 from clickwalk.session import build_session
 from clickwalk.sinks.scratch import release, scratch_scope
 
 
-def _documents_of(chosen: DataFrame, docs: DataFrame) -> DataFrame:
-    """One document for each row of ``chosen``."""
-    whole = one_row_per_id(docs).select("doc_id", F.struct("*").alias("document"))
-    return whole.join(chosen.select("doc_id"), "doc_id").select("document.*")
-
-
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn toxicity from the folder's ``labels``, and drop the documents that the model rejects."""
-    return docs.where(queries.learned_toxicity(docs, queries.read_table(spark, sf_dir, "labels")) < queries.TOXIC_FROM)
+    """Drop the documents that a model rejects. It learns from the folder's ``labels``, but for a held-out third."""
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    model = train_toxicity(docs, labels.where(F.crc32(F.col("doc_id").cast("string")) % 3 != 1))
+    return docs.where(toxicity_score(spark, "text", model) < TOXIC_FROM)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,17 +45,23 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates."""
-    return _documents_of(group_near_duplicates(docs).where("kept"), docs)
+    copies = group_near_duplicates(docs).where(~F.col("kept")).select("doc_id")
+    whole = one_row_per_id(docs).select("doc_id", F.struct("*").alias("document"))
+    return whole.join(copies.hint("shuffle_hash"), "doc_id", "left_anti").select("document.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Even out the sources. A document comes once for each epoch in which it is drawn, always under its own id."""
-    return _documents_of(queries.tempered_draws(docs), docs)
+    tokens = token_count(spark, "text", vocabulary_file()) + 1
+    draws = mix_sources(docs, tokens, max_repeats=MAX_EPOCHS).select("doc_id")
+    whole = one_row_per_id(docs).select("doc_id", F.struct("*").alias("document"))
+    return whole.join(draws.hint("shuffle_hash"), "doc_id").select("document.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every row into training sequences, with their token ``ids`` and their batch."""
-    return bucket_pieces(queries.checksummed_pieces(docs))
+    pieces = split_into_pieces(docs, vocabulary_file(), END_OF_DOCUMENT)
+    return bucket_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")))
 
 
 STAGES = [
@@ -72,7 +75,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``. Each result is stored, and removed once the next one is."""
-    docs, stored = queries.read_table(spark, sf_dir, "documents"), []
+    docs, stored = spark.read.parquet(f"{sf_dir}/documents.parquet"), []
     for _, stage in STAGES:
         with scratch_scope() as keep:
             docs = keep(store(stage(spark, docs, sf_dir)))
