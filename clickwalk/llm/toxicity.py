@@ -59,7 +59,8 @@ _STEM_LENGTHS = (4, 5, 6, 7, _LONGEST_WORD)
 # The share of texts with an insult that are assumed to be labelled clean all the same.
 _LABEL_NOISE = 0.02
 _REFITS = 4
-_NEW_CLEAN_WORDS, _MAX_WITNESSES, _MAX_MISSPELLINGS = 1000, 3000, 1000
+# What one refit learns from, and how many of the sample's words are looked at again after the first.
+_NEW_CLEAN_WORDS, _MAX_WITNESSES, _MAX_MISSPELLINGS, _CONTENDERS = 1000, 3000, 1000, 50_000
 _NEWTON_STEPS = 25
 
 
@@ -281,12 +282,12 @@ def _logistic(values: np.ndarray) -> np.ndarray:
 
 
 def _misspelt(words: pa.Array) -> pa.Array:
-    """The first words with a stray letter in each place, and with each letter doubled."""
+    """The first words with each inner letter in turn left out, doubled, or preceded by a stray one."""
     variants = (
-        word[:split] + extra + word[split:]
+        word[:at] + instead + word[at + 1 :]
         for word in words.to_pylist()
-        for split in range(1, len(word))
-        for extra in ("_", word[split])
+        for at in range(1, len(word) - 1)
+        for instead in ("", 2 * word[at], f"_{word[at]}")
     )
     return pa.array(islice(variants, _MAX_MISSPELLINGS), pa.string())
 
@@ -328,25 +329,32 @@ def fit_insult_model(
     Each refit takes the witnesses under the machine before it, and adds the clean words that it scored highest.
     """
     sample = _Sample.of(texts, is_toxic)
-    words = sample.vocabulary
+    words, contenders = sample.vocabulary, np.arange(len(sample.vocabulary))
     margins, floor = sample.suspicion(), -np.log(len(words) + 1) / 2
     is_clean = (np.bincount(sample.word[~is_toxic[sample.text]], minlength=len(words)) > 0) & (margins <= 0)
     clean = np.random.default_rng(0).permutation(np.flatnonzero(is_clean))[:_NEW_CLEAN_WORDS]
     for _ in range(_REFITS):
         witnesses = words.take(sample.witnesses(np.where(is_clean, -np.inf, margins), floor)[:_MAX_WITNESSES])
-        toxic = pa.concat_arrays([witnesses, _misspelt(witnesses)])
+        disguised = _misspelt(witnesses)
+        disguised = disguised.filter(pc.invert(pc.is_in(disguised, words.filter(is_clean))))
         chosen = pa.concat_arrays([witnesses[: landmarks * 2 // 3], words.take(clean)])[:landmarks]
-        kernels = kernel.matrix(pa.concat_arrays([toxic, words.take(clean)]), chosen)
-        signs = np.repeat([1.0, -1.0], [len(toxic), len(clean)])
+        kernels = kernel.matrix(pa.concat_arrays([witnesses, disguised, words.take(clean)]), chosen)
+        signs = np.repeat([1.0, -1.0], [len(witnesses) + len(disguised), len(clean)])
         *coefficients, bias = _fit_machine(kernels, kernel.matrix(chosen, chosen), signs, cost)
         expansion = kernel.expansion(chosen, np.array(coefficients))
 
-        margins, floor = kernel.apply(words, expansion) + bias, _CLEAN / 2
-        by_margin = np.flatnonzero(is_clean)[np.argsort(-margins[is_clean], kind="stable")]
-        clean = by_margin[(np.arange(len(by_margin)) < _NEW_CLEAN_WORDS) | np.isin(by_margin, clean)]
+        margins, floor = np.full(len(words), _CLEAN), _CLEAN / 2
+        margins[contenders] = kernel.apply(words.take(contenders), expansion) + bias
+        contenders = contenders[np.argsort(-margins[contenders], kind="stable")][:_CONTENDERS]
+        by_margin = contenders[is_clean[contenders]]
+        hardest = by_margin[:_NEW_CLEAN_WORDS]
+        clean = np.append(hardest, np.setdiff1d(clean, hardest))
 
+    # The disguised insults count as sentences of their own, so that the curve puts them on the toxic side.
     text_margins = _greatest(margins[sample.word], np.bincount(sample.text, minlength=len(texts)))
-    return InsultModel(kernel, expansion, bias, _fit_curve(text_margins, is_toxic))
+    all_margins = np.append(text_margins, kernel.apply(disguised, expansion) + bias)
+    curve = _fit_curve(all_margins, np.append(is_toxic, np.ones(len(disguised), bool)))
+    return InsultModel(kernel, expansion, bias, curve)
 
 
 def _training_sample(docs: DataFrame, labels: DataFrame, max_texts: int, max_bytes: int) -> pa.Table:

@@ -54,7 +54,7 @@ def test_the_kernel_equals_listing_all_subsequences():
 
 def test_insults_are_found_through_gaps_and_inserted_characters(spark, model):
     disguised = ["Grobnik!", "g.r.o.b.n.i.k", "so f u m p s t e r", "fumxpster", "dollthead", "dolth3ad", "oh,grobnik"]
-    assert min(scores(spark, model, disguised)) >= 0.7
+    assert min(scores(spark, model, [*disguised, "grbnik", "gr*bnik", "fuuumpster"])) >= 0.7
 
 
 def test_unseen_clean_texts_pass_however_long_or_odd(spark, model):
