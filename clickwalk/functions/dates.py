@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ def in_last_days(time: Column | str, days: int, last_day: Column) -> Column:
 
 def minutes(count: int) -> Column:
     """An interval to add to or subtract from a time."""
-    return F.expr(f"INTERVAL {count:d} MINUTES")
+    return F.lit(timedelta(minutes=count))
 
 
 def seconds_between(earlier: Column, later: Column) -> Column:
@@ -35,7 +35,7 @@ def seconds_between(earlier: Column, later: Column) -> Column:
 
 def whole_seconds(time: Column) -> Column:
     """A time floored to seconds. Counting from the year 1 keeps it positive, so truncating floors."""
-    return (time - F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'")).cast("bigint")
+    return (time - time_literal(datetime.min)).cast("bigint")
 
 
 def date_literal(day: date | None) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clickwalk.jobs.output import Output
 from clickwalk.parallel import together
@@ -31,11 +32,11 @@ def build_account_report(tables: Tables, output: Output) -> DataFrame:
     """
     require(tables=tables, output=output)
     stages = accounts.qualification_stages(exports.distinct_visits(tables.visitor_exports), tables.leads)
-    coverage = exports.file_spans(exports.accepted_records(tables.visitor_exports)).selectExpr(
-        "array(min(first_day), max(last_day)) AS date_range",
-        "count(*) AS files",
-        "count_if(hit_cap) AS files_at_row_cap",
-        "count_if(hit_cap) > 0 AS hit_row_cap",
+    coverage = exports.file_spans(exports.accepted_records(tables.visitor_exports)).agg(
+        F.array(F.min("first_day"), F.max("last_day")).alias("date_range"),
+        F.count("*").alias("files"),
+        F.count_if("hit_cap").alias("files_at_row_cap"),
+        (F.count_if("hit_cap") > 0).alias("hit_row_cap"),
     )
     rows, meta = together(output.spark, lambda: records(stages), coverage.first)
     order = list(accounts.SALES_QUALIFICATION.stages())

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
+from clickwalk.functions.pages import SITE
 from clickwalk.jobs import inputs
 from clickwalk.operators.funnel import column_balance, require_balance
 from clickwalk.operators.pageviews import SESSION, site_views, site_walk
@@ -37,18 +39,19 @@ def audit_funnels(tables: Tables, site: SiteSettings) -> DataFrame:
     def paid_funnels() -> list[Row]:
         sessions = inputs.paid_sessions(tables, site)
         moves = paid.paid_moves(views, sessions, site)
-        included = materialize(paid.paid_conversions(views, sessions, site).where("in_funnel").select("reached"))
+        included = materialize(paid.paid_conversions(views, sessions, site).where(F.col("in_funnel")).select("reached"))
         everyone = balance("paid", paid.paid_funnel(moves, site), included)
-        return everyone + balance("paid form", paid.paid_funnel(moves, site, form_only=True), included.where("reached"))
+        at_form = included.where(F.col("reached"))
+        return everyone + balance("paid form", paid.paid_funnel(moves, site, form_only=True), at_form)
 
     def lead_funnel() -> list[Row]:
         walk = inputs.lead_walk(tables, site)
-        on_site = walk.where("prop = 'www'").select(*lead_sessions.LEAD_SESSION).distinct()
+        on_site = walk.where(F.col("prop") == SITE).select(*lead_sessions.LEAD_SESSION).distinct()
         return balance("leads", lead_sessions.lead_funnel(walk, site), on_site)
 
     def export_funnel() -> list[Row]:
         visits = materialize(inputs.exported_steps(tables, site).select("paths", "origin"))
-        return balance("exports", exports.export_funnel(visits, site), visits.where("size(paths) > 0"))
+        return balance("exports", exports.export_funnel(visits, site), visits.where(F.size("paths") > 0))
 
     audits = together(events.sparkSession, site_funnel, paid_funnels, lead_funnel, export_funnel)
     columns = sorted(column for audit in audits for column in audit)

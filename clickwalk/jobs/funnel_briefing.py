@@ -43,10 +43,10 @@ _SCOPES = {
 def _windows(tables: Tables, lead_views: DataFrame) -> dict[str, list[date | None]]:
     """The first and last day of each window that ``_SCOPES`` names."""
     days = {
-        "tracking": tables.web_events.selectExpr("event_date AS day"),
-        "leads": tables.leads.selectExpr("date(submitted_at) AS day"),
-        "lead sessions": lead_views.selectExpr("date(ts) AS day"),
-        "exports": exports.accepted_records(tables.visitor_exports).selectExpr("date(visited_at) AS day"),
+        "tracking": tables.web_events.select(F.col("event_date").alias("day")),
+        "leads": tables.leads.select(F.to_date("submitted_at").alias("day")),
+        "lead sessions": lead_views.select(F.to_date("ts").alias("day")),
+        "exports": exports.accepted_records(tables.visitor_exports).select(F.to_date("visited_at").alias("day")),
     }
     spans = stack("source", {name: rows.agg(F.min("day"), F.max("day")) for name, rows in days.items()})
     windows = {source: span for source, *span in spans.collect()}
@@ -60,7 +60,7 @@ def _windows(tables: Tables, lead_views: DataFrame) -> dict[str, list[date | Non
 def _sections(tables: Tables, lead_views: DataFrame, site: SiteSettings) -> dict[str, Any]:
     events = tables.web_events
     walk = materialize(pageviews.site_walk(events, site).drop("ts", "start_date", "previous_path"))
-    sessions = walk.where("view_no = 1").selectExpr("booked AS reached")
+    sessions = walk.where(F.col("view_no") == 1).select(F.col("booked").alias("reached"))
     at_form = walk.where(F.col("path") == site.form_path).select(*pageviews.SESSION, "origin").distinct()
 
     def page_gravity() -> list[dict]:

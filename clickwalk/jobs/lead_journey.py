@@ -49,7 +49,7 @@ def _graph_sections(walk: DataFrame, site: SiteSettings) -> dict[str, RenderedLi
     )
     lists = {
         "pages": page_list(pages),
-        "edges": edge_list(edges.where("scope = 'all'")),
+        "edges": edge_list(edges.where(F.col("scope") == "all")),
         "edgesWww": edge_list(edges.where(F.col("scope") == SITE)),
         "entryOrigins": entry_list(edges),
     }

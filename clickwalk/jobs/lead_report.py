@@ -49,6 +49,7 @@ def build_lead_report(tables: Tables, site: SiteSettings, output: Output) -> Dat
     """Publish the report, which has no row for any single lead, and return one row of its totals."""
     require(tables=tables, site=site, output=output)
     leads, events = tables.leads, tables.web_events
+    day = F.to_date("submitted_at")
     (coverage, journeys), lists, rates, weeks, sizes, span = together(
         output.spark,
         lambda: _journey_sections(leads, events, site),
@@ -56,7 +57,7 @@ def build_lead_report(tables: Tables, site: SiteSettings, output: Output) -> Dat
         lambda: {rate.pop("segment"): rate for rate in records(booking_rates(leads).orderBy("segment"))},
         lambda: records(weekly_leads(leads).orderBy("week_start")),
         lambda: records(size_bands(leads).orderBy("place")),
-        leads.selectExpr("date(min(submitted_at)) AS first_day", "date(max(submitted_at)) AS last_day").first,
+        leads.agg(F.min(day).alias("first_day"), F.max(day).alias("last_day")).first,
     )
     meta = span.asDict() | coverage.asDict()
     document = {"meta": meta, "funnel": rates, "weekly": weeks, **journeys, **lists, "size_bands": sizes}

@@ -87,17 +87,18 @@ class NightlyRun:
             (view.job, key, view.headline if key == view.keys[0] else None) for view in self._views for key in view.keys
         ]
         expected = literal_rows(self._output.spark, keys, "job string, payload_key string, headline string")
+        headline = F.call_function("get_json_object", F.col("payload"), F.col("headline"))
         stored = (
             expected.join(self._output.store.current(), "payload_key", "left")
             .groupBy("job")
             .agg(
                 F.count("payload").alias("documents"),
-                F.expr("max(bigint(get_json_object(payload, headline)))").alias("headline"),
+                F.max(headline.cast("bigint")).alias("headline"),
                 F.max("built_at").alias("built_at"),
             )
         )
-        return stored.join(self._journal.read(), "job", "left").selectExpr(
-            "job", "start AS finished_in", "documents", "headline", "built_at"
+        return stored.join(self._journal.read(), "job", "left").select(
+            "job", F.col("start").alias("finished_in"), "documents", "headline", "built_at"
         )
 
     def _record(self, entry: str, job: str | None, start: int) -> None:

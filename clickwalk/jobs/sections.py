@@ -73,26 +73,26 @@ class FunnelChart:
 
 def page_list(pages: DataFrame) -> DataFrame:
     """Page statistics under the document's field names, the most visited first."""
-    return pages.selectExpr(
-        "page AS id",
+    return pages.select(
+        F.col("page").alias("id"),
         "prop",
         "visits",
-        "dwell_s AS dwell",
+        F.col("dwell_s").alias("dwell"),
         "visitors",
-        "visits_booked AS visitsBooked",
-        "visits - visits_booked AS visitsLost",
+        F.col("visits_booked").alias("visitsBooked"),
+        (F.col("visits") - F.col("visits_booked")).alias("visitsLost"),
         "entries",
-        "visits_www AS visitsWww",
+        F.col("visits_www").alias("visitsWww"),
     ).orderBy(F.desc("visits"), "id")
 
 
 def edge_list(graph: DataFrame) -> DataFrame:
     """A graph's transitions under the document's field names, the most used first."""
-    edges = graph.where(F.col("kind") == EDGE).selectExpr("src AS `from`", "dst AS `to`", "n")
+    edges = graph.where(F.col("kind") == EDGE).select(F.col("src").alias("from"), F.col("dst").alias("to"), "n")
     return edges.orderBy(F.desc("n"), "from", "to")
 
 
 def entry_list(graph: DataFrame) -> DataFrame:
     """A graph's entries by origin and ``scope`` under the document's field names, the most used first."""
-    entries = graph.where(F.col("kind") == ENTRY).selectExpr("src AS origin", "dst AS page", "scope", "n")
-    return entries.orderBy(F.desc("n"), "origin", "page", "scope")
+    entries = graph.where(F.col("kind") == ENTRY).withColumnsRenamed({"src": "origin", "dst": "page"})
+    return entries.select("origin", "page", "scope", "n").orderBy(F.desc("n"), "origin", "page", "scope")

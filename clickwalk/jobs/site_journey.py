@@ -27,7 +27,7 @@ _SUMMARY = (
 
 def _graph_sections(walk: DataFrame, site: SiteSettings) -> dict[str, list]:
     graph = materialize(traffic.site_graph(walk, site))
-    pages = graph.where("kind = 'page'").withColumns(
+    pages = graph.where(F.col("kind") == "page").withColumns(
         {"page": F.col("src"), "prop": F.lit(SITE), "visits": F.col("n"), "visits_www": F.col("n")}
     )
     entries = entry_list(graph.withColumn("scope", F.lit("all")))

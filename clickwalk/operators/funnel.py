@@ -55,7 +55,7 @@ def count_moves(steps: DataFrame, max_steps: int, by: Sequence[str] = ()) -> Dat
 def fold_moves(moves: DataFrame, node: Naming, by: Sequence[str] = ()) -> DataFrame:
     """Turn the result of :func:`count_moves` into a funnel whose pages are named by ``node``."""
     step, origin = F.col("step"), F.col("origin")
-    named = moves.where("step IS NOT NULL").withColumns(
+    named = moves.where(F.col("step").isNotNull()).withColumns(
         {
             "before": F.when(step == 1, origin).otherwise(node(F.col("previous_path"))),
             "here": F.when(step == 0, origin).otherwise(node(F.col("path"))),
@@ -73,7 +73,10 @@ def outcome_steps(funnel: DataFrame) -> DataFrame:
     ends = (
         funnel.where(F.col("kind") == END)
         .groupBy(F.col("dst").alias("outcome"), F.col("c").alias("step"))
-        .agg(F.sum("n").alias("sessions"), F.expr("sum(if(truncated, n, 0))").alias("truncated_sessions"))
+        .agg(
+            F.sum("n").alias("sessions"),
+            F.sum(F.when(F.col("truncated"), F.col("n")).otherwise(0)).alias("truncated_sessions"),
+        )
     )
     by_size = Window.partitionBy("outcome").orderBy(F.desc("sessions"), "step")
     return ends.withColumns(
@@ -119,7 +122,8 @@ def column_balance(funnel: DataFrame, population: DataFrame, max_steps: int) ->
         .groupBy("c")
         .agg(*(F.sum(name).alias(name) for name in ("inflow", "onward", "ended", "booked")))
     )
-    return with_every(totals, "c", range(max_steps + 1)).withColumn("balanced", F.expr("inflow = onward + ended"))
+    balanced = F.col("inflow") == F.col("onward") + F.col("ended")
+    return with_every(totals, "c", range(max_steps + 1)).withColumn("balanced", balanced)
 
 
 def require_balance(funnel: str, column: int, entering: int, leaving: int) -> None:

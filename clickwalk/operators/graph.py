@@ -41,10 +41,9 @@ def fold_hops(hops: DataFrame, node: Naming) -> DataFrame:
     )
 
 
-def views_where(condition: Column | str) -> Column:
-    """An aggregate of hops: the number of views that meet a condition, given as a column or as SQL."""
-    met = F.expr(condition) if isinstance(condition, str) else condition
-    return F.sum(F.when(met, F.col("n")).otherwise(0))
+def views_where(condition: Column) -> Column:
+    """An aggregate of hops: the number of views that meet a condition."""
+    return F.sum(F.when(condition, F.col("n")).otherwise(0))
 
 
 def page_stats(hops: DataFrame, views: DataFrame, visitor: str, **more: Column) -> DataFrame:
@@ -60,9 +59,9 @@ def page_stats(hops: DataFrame, views: DataFrame, visitor: str, **more: Column)
             F.sum("n").alias("visits"),
             F.sum("dwell_s").alias("dwell_s"),
             F.sum("visitors").alias("visitors"),
-            views_where("origin IS NOT NULL").alias("entries"),
-            views_where("booked").alias("visits_booked"),
-            views_where("NOT booked").alias("visits_lost"),
+            views_where(F.col("origin").isNotNull()).alias("entries"),
+            views_where(F.col("booked")).alias("visits_booked"),
+            views_where(~F.col("booked")).alias("visits_lost"),
             *(aggregate.alias(name) for name, aggregate in more.items()),
         )
     )

@@ -30,9 +30,17 @@ from clickwalk.sinks.scratch import materialize
 DEFAULT_KAPPA = 2
 MIN_RANKED_VISITS = 8
 
-_ENTERS = "origin IS NOT NULL"
-_ENDS = "next_path IS NULL"
-_ENDS_BOOKED = f"next_path IS NULL AND end_state = '{BOOKED_END}'"
+
+def _enters() -> Column:
+    return F.col("origin").isNotNull()
+
+
+def _ends() -> Column:
+    return F.col("next_path").isNull()
+
+
+def _ends_booked() -> Column:
+    return _ends() & (F.col("end_state") == BOOKED_END)
 
 
 @dataclass(frozen=True)
@@ -55,13 +63,13 @@ class Chains:
     def pages(self) -> DataFrame:
         """Per model and ``page``: its counts, and the model's ``base_rate``."""
         base_rates = self.transitions.groupBy(*self.model).agg(
-            F.try_divide(views_where(_ENDS_BOOKED), views_where(_ENDS)).alias("base_rate")
+            F.try_divide(views_where(_ends_booked()), views_where(_ends())).alias("base_rate")
         )
         pages = self.transitions.groupBy(*self.model, F.col("path").alias("page")).agg(
             F.sum("n").alias("visits"),
             F.sum("dwell_s").alias("dwell_s"),
-            views_where("next_path = path").alias("reloads"),
-            views_where(_ENDS_BOOKED).alias("booked_ends"),
+            views_where(F.col("next_path") == F.col("path")).alias("reloads"),
+            views_where(_ends_booked()).alias("booked_ends"),
         )
         return pages.join(F.broadcast(base_rates), list(self.model))
 
@@ -92,34 +100,36 @@ def page_gravity(chains: Chains, kappas: Sequence[float] = (DEFAULT_KAPPA,)) ->
     """
     system = [*chains.model, "kappa"]
     each_kappa = F.explode(F.lit(list(kappas)))
+    visits, kappa = F.col("visits"), F.col("kappa")
     states = (
         chains.pages()
         .withColumn("kappa", each_kappa)
-        .selectExpr(
+        .select(
             *system,
-            "page AS state",
+            F.col("page").alias("state"),
             "visits",
             "base_rate",
-            "double(visits - reloads + kappa) AS diagonal",
-            "booked_ends + kappa * base_rate AS gravity",
-            "double(visits + kappa) AS pageviews_left",
-            "dwell_s / visits * (visits + kappa) AS seconds_left",
+            (visits - F.col("reloads") + kappa).cast("double").alias("diagonal"),
+            (F.col("booked_ends") + kappa * F.col("base_rate")).alias("gravity"),
+            (visits + kappa).cast("double").alias("pageviews_left"),
+            (F.col("dwell_s") / visits * (visits + kappa)).alias("seconds_left"),
         )
     )
     links = (
-        chains.transitions.where("next_path != path")
+        chains.transitions.where(F.col("next_path") != F.col("path"))
         .withColumn("kappa", each_kappa)
-        .selectExpr(*system, "path AS state", "next_path AS neighbour", "double(n) AS weight")
+        .withColumnsRenamed({"path": "state", "next_path": "neighbour"})
+        .select(*system, "state", "neighbour", F.col("n").cast("double").alias("weight"))
     )
     solved = solve(LinearSystems(states, links, system, ["gravity", "pageviews_left", "seconds_left"]))
     # The bounds hold exactly in theory; the last digit of the arithmetic can cross them.
-    return solved.selectExpr(
+    return solved.select(
         *system,
-        "state AS page",
+        F.col("state").alias("page"),
         "visits",
         "base_rate",
-        "least(greatest(gravity, 0), 1) AS gravity",
-        "greatest(pageviews_left, 1) AS pageviews_left",
+        F.least(F.greatest("gravity", F.lit(0)), F.lit(1)).alias("gravity"),
+        F.greatest("pageviews_left", F.lit(1)).alias("pageviews_left"),
         "seconds_left",
     )
 
@@ -127,7 +137,7 @@ def page_gravity(chains: Chains, kappas: Sequence[float] = (DEFAULT_KAPPA,)) ->
 def entry_gravity(chains: Chains, gravity: DataFrame) -> DataFrame:
     """Per model and origin, and for '(all)': the mean gravity of first pages beside the observed rate."""
     entries = (
-        chains.transitions.where(_ENTERS)
+        chains.transitions.where(_enters())
         .groupBy(*chains.model, F.col("path").alias("page"), "origin", "end_state")
         .agg(F.sum("n").alias("n"))
     )
@@ -137,7 +147,7 @@ def entry_gravity(chains: Chains, gravity: DataFrame) -> DataFrame:
         .groupBy(*chains.model, "origin")
         .agg(
             F.sum("n").alias("sessions"),
-            F.expr("sum(n * gravity) / sum(n)").alias("predicted"),
+            (F.sum(F.col("n") * F.col("gravity")) / F.sum("n")).alias("predicted"),
             (views_where(F.col("end_state") == BOOKED_END) / F.sum("n")).alias("observed"),
         )
     )
@@ -151,7 +161,7 @@ def rank_by_gravity(gravity: DataFrame, model: Sequence[str], min_visits: int =
     return placed.withColumns(
         {
             "multiple": F.try_divide("gravity", "base_rate"),
-            "points_over_base": F.expr("100 * (gravity - base_rate)"),
+            "points_over_base": 100 * (F.col("gravity") - F.col("base_rate")),
         }
     )
 
@@ -175,9 +185,9 @@ def check_chains(
     that a correct solution satisfies: start gravity = p + kappa * sum(p - gravity) / sessions.
     """
     flows = chains.transitions.groupBy(*chains.model, F.col("path").alias("page")).agg(
-        views_where(_ENTERS).alias("entries"),
-        views_where(_ENDS).alias("absorbed"),
-        views_where(F.expr(_ENDS_BOOKED) & (F.col("path") != form_path)).alias("booked_off_gate"),
+        views_where(_enters()).alias("entries"),
+        views_where(_ends()).alias("absorbed"),
+        views_where(_ends_booked() & (F.col("path") != form_path)).alias("booked_off_gate"),
     )
     evidence = (
         flows.join(gravity, [*chains.model, "page"])
@@ -185,16 +195,20 @@ def check_chains(
         .agg(
             *(F.sum(name).alias(name) for name in ("entries", "absorbed", "booked_off_gate")),
             F.max("base_rate").alias("base_rate"),
-            F.expr("try_divide(sum(entries * gravity), sum(entries))").alias("start_gravity"),
+            F.try_divide(F.sum(F.col("entries") * F.col("gravity")), F.sum("entries")).alias("start_gravity"),
             F.min("gravity").alias("min_gravity"),
             F.max("gravity").alias("max_gravity"),
-            F.expr("sum(kappa * (base_rate - gravity))").alias("shrinkage"),
+            F.sum(F.col("kappa") * (F.col("base_rate") - F.col("gravity"))).alias("shrinkage"),
         )
     )
+    implied_start = F.col("base_rate") + F.col("shrinkage") / F.col("sessions")
     passed = (
-        F.expr("entries = sessions AND absorbed = sessions AND min_gravity >= 0 AND max_gravity <= 1")
+        (F.col("entries") == F.col("sessions"))
+        & (F.col("absorbed") == F.col("sessions"))
+        & (F.col("min_gravity") >= 0)
+        & (F.col("max_gravity") <= 1)
         & (books_anywhere | (F.col("booked_off_gate") == 0))
-        & F.expr("abs(start_gravity - base_rate - shrinkage / sessions) <= 1e-5")
+        & (F.abs(F.col("start_gravity") - implied_start) <= 1e-5)
     )
     return sessions.join(evidence, chains.model, "left").withColumn("passed", passed.eqNullSafe(True)).drop("shrinkage")
 
@@ -210,10 +224,10 @@ def removal_effects(chains: Chains, pages: Sequence[str]) -> DataFrame:
     cut = variants.withColumns({name: F.when(~dead_end, F.col(name)) for name in ("next_path", "end_state")})
     model = [*chains.model, "removed"]
     starts = entry_gravity(Chains(model, variants), page_gravity(Chains(model, cut), kappas=[0]))
-    return starts.where(F.col("origin") == OVERALL).selectExpr(
+    return starts.where(F.col("origin") == OVERALL).select(
         *chains.model,
-        "removed AS page",
-        "observed AS base_rate",
-        "predicted AS rate_without",
-        "1 - try_divide(predicted, observed) AS removal_effect",
+        F.col("removed").alias("page"),
+        F.col("observed").alias("base_rate"),
+        F.col("predicted").alias("rate_without"),
+        (1 - F.try_divide("predicted", "observed")).alias("removal_effect"),
     )

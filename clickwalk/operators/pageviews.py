@@ -21,8 +21,12 @@ from clickwalk.settings import SiteSettings
 SESSION = ["visitor_id", "session_id"]
 # Times tie within sessions; the path makes the order the same in every run.
 VIEW_ORDER = ["ts", "path"]
-HAS_SESSION = "visitor_id IS NOT NULL AND session_id IS NOT NULL"
-IS_PAGE_VIEW = "event_name = 'page_view'"
+PAGE_VIEW = "page_view"
+
+
+def has_session() -> Column:
+    """Whether an event has both ids that make up a session."""
+    return F.col("visitor_id").isNotNull() & F.col("session_id").isNotNull()
 
 
 def on_site(events: DataFrame, site: SiteSettings) -> DataFrame:
@@ -32,24 +36,23 @@ def on_site(events: DataFrame, site: SiteSettings) -> DataFrame:
 
 def page_view_events(events: DataFrame, site: SiteSettings) -> DataFrame:
     """All of the site's page_view events, whatever their ids and path."""
-    return on_site(events, site).where(IS_PAGE_VIEW)
+    return on_site(events, site).where(F.col("event_name") == PAGE_VIEW)
 
 
 def site_views(events: DataFrame, site: SiteSettings) -> DataFrame:
     """The usable page views: session, ``ts`` and normalized ``path``, without the excluded pages."""
-    usable = page_view_events(events, site).where(f"{HAS_SESSION} AND page_path IS NOT NULL")
+    usable = page_view_events(events, site).where(has_session() & F.col("page_path").isNotNull())
     views = usable.select(*SESSION, "ts", normalize_path(F.col("page_path"), site).alias("path"))
     return views.where(~F.col("path").isin(*site.excluded_paths))
 
 
 def unusable_views(events: DataFrame, site: SiteSettings) -> DataFrame:
     """One row: the page views that :func:`site_views` leaves out for a null, each under its first fault."""
-    faulty = page_view_events(events, site).where("visitor_id IS NULL OR session_id IS NULL OR page_path IS NULL")
-    return faulty.selectExpr(
-        "count(*) AS left_out",
-        "count_if(visitor_id IS NULL) AS no_visitor",
-        "count_if(visitor_id IS NOT NULL AND session_id IS NULL) AS no_session",
-        f"count_if({HAS_SESSION}) AS no_path",
+    return page_view_events(events, site).agg(
+        F.count_if(~has_session() | F.col("page_path").isNull()).alias("left_out"),
+        F.count_if(F.col("visitor_id").isNull()).alias("no_visitor"),
+        F.count_if(F.col("visitor_id").isNotNull() & F.col("session_id").isNull()).alias("no_session"),
+        F.count_if(has_session() & F.col("page_path").isNull()).alias("no_path"),
     )
 
 
@@ -61,10 +64,10 @@ def in_session_order(views: DataFrame) -> OrderedGroups:
 def session_touches(events: DataFrame, site: SiteSettings) -> DataFrame:
     """The site's events of any name, narrowed to time and channel; ``path`` is set on usable views only."""
     path = normalize_path(F.col("page_path"), site)
-    usable_path = F.when(F.expr(IS_PAGE_VIEW) & ~path.isin(*site.excluded_paths), path)
+    usable_path = F.when((F.col("event_name") == PAGE_VIEW) & ~path.isin(*site.excluded_paths), path)
     return (
         on_site(events, site)
-        .where(HAS_SESSION)
+        .where(has_session())
         .select(*SESSION, "ts", "event_date", channel_rank().alias("channel_rank"), usable_path.alias("path"))
     )
 
@@ -93,7 +96,7 @@ def site_sessions(events: DataFrame, site: SiteSettings) -> DataFrame:
 
 def viewing_sessions(events: DataFrame, site: SiteSettings) -> DataFrame:
     """The :func:`site_sessions` that have a usable view, with ``reached``: whether they end on the form."""
-    sessions = site_sessions(events, site).where("exit_path IS NOT NULL")
+    sessions = site_sessions(events, site).where(F.col("exit_path").isNotNull())
     return sessions.withColumn("reached", F.col("exit_path") == site.form_path)
 
 
@@ -101,14 +104,14 @@ def click_sessions(events: DataFrame, site: SiteSettings) -> DataFrame:
     """The sessions with an ad click id: ``start_date``, and the greatest ``campaign_id`` as text, if any."""
     return (
         on_site(events, site)
-        .where(HAS_SESSION)
+        .where(has_session())
         .groupBy(*SESSION)
         .agg(
             F.bool_or(is_filled("click_id")).alias("clicked"),
             F.min("event_date").alias("start_date"),
             F.max(blank_to_null("campaign_id")).alias("campaign_id"),
         )
-        .where("clicked")
+        .where(F.col("clicked"))
         .drop("clicked")
     )
 

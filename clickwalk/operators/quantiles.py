@@ -33,7 +33,7 @@ def exact_quantiles(rows: DataFrame, by: Sequence[str], **wanted: tuple[str, flo
     frequencies = (
         rows.select(*by, *(F.col(column).cast("double") for column in columns))
         .unpivot(list(by), columns, "_column", "_value")
-        .where("_value IS NOT NULL")
+        .where(F.col("_value").isNotNull())
         .groupBy(*by, "_column", "_value")
         .count()
     )

@@ -153,7 +153,7 @@ class OrderedGroups:
         """All rows as one DataFrame again."""
         return self.ordinary if self.sliced is None else self.ordinary.unionByName(self.sliced.drop(_SLICE, _TIE))
 
-    def where(self, condition: Column | str) -> OrderedGroups:
+    def where(self, condition: Column) -> OrderedGroups:
         """Keep some rows; later measures see only those."""
         return self._each(lambda rows: rows.where(condition))
 
@@ -238,4 +238,4 @@ def as_of(
         probes.withColumn("_is_probe", F.lit(True)), allowMissingColumns=True
     )
     measured = OrderedGroups.of(timeline, keys, [time, "_is_probe", *ties]).annotate(**measures)
-    return measured.rows().where("_is_probe").select(*probes.columns, *measures)
+    return measured.rows().where(F.col("_is_probe")).select(*probes.columns, *measures)

@@ -39,7 +39,7 @@ def build_walk(sessions: OrderedGroups, eligible: Column | None = None, **per_se
         **per_session,
     ).where(path.isNotNull())
     is_step = F.col("is_step")
-    return views.with_columns(is_step=eligible & F.expr("NOT path <=> previous_view")).annotate(
+    return views.with_columns(is_step=eligible & ~path.eqNullSafe(F.col("previous_view"))).annotate(
         step=seq.running_count(is_step), steps_total=seq.overall(F.sum, is_step.cast("int"))
     )
 
@@ -62,10 +62,10 @@ def cut_at_confirmation(sessions: OrderedGroups, confirmation_path: str) -> Orde
     confirmation_time = F.when(F.col("path") == confirmation_path, F.col("ts"))
     return sessions.annotate(confirmed_at=seq.overall(F.min, confirmation_time)).with_columns(
         confirmed=F.isnotnull("confirmed_at"),
-        before_cut=F.expr("confirmed_at IS NULL OR ts < confirmed_at"),
+        before_cut=F.col("confirmed_at").isNull() | (F.col("ts") < F.col("confirmed_at")),
     )
 
 
 def steps_of(walk: DataFrame) -> DataFrame:
     """A walk without its reloads."""
-    return walk.where("is_step")
+    return walk.where(F.col("is_step"))

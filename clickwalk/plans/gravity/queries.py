@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickwalk.jobs import inputs
 from clickwalk.operators import markov
@@ -41,7 +42,7 @@ def unfolded_site_gravity(spark: SparkSession, data_dir: str, site: SiteSettings
     """The gravity of every single path, however long the tail."""
     walk = site_walk(Tables.in_folder(spark, data_dir).web_events, site)
     solved = page_gravity(gravity.unfolded_site_chain(walk))
-    return solved.selectExpr("page AS path", "visits", "gravity", "pageviews_left")
+    return solved.select(F.col("page").alias("path"), "visits", "gravity", "pageviews_left")
 
 
 def entry_gravity(spark: SparkSession, data_dir: str, site: SiteSettings = EXAMPLE_SITE) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickwalk.operators.pageviews import site_sessions
 from clickwalk.reports import lead_journeys as journeys
@@ -59,7 +60,7 @@ def landing_pages(spark: SparkSession, data_dir: str, site: SiteSettings = EXAMP
 def attribution_gap(spark: SparkSession, data_dir: str, site: SiteSettings = EXAMPLE_SITE) -> DataFrame:
     """The channels that analytics sees at the form, against those that leads name themselves."""
     tables = Tables.in_folder(spark, data_dir)
-    form_sessions = site_sessions(tables.web_events, site).where("saw_form")
+    form_sessions = site_sessions(tables.web_events, site).where(F.col("saw_form"))
     return leads.attribution_gap(form_sessions, tables.web_events, tables.leads)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickwalk.jobs.funnel_audit import audit_funnels
 from clickwalk.operators.pageviews import latest_delivery_date, site_views
@@ -56,7 +57,7 @@ def label_privacy_scan(spark: SparkSession, data_dir: str, site: SiteSettings =
     """How many of the page names that could reach a report hold an email address or an entity id."""
     tables = Tables.in_folder(spark, data_dir)
     page_names = {
-        "site": site_views(tables.web_events, site).selectExpr("path AS name"),
-        "leads": lead_views(tables.journey_pages, site).selectExpr("page AS name"),
+        "site": site_views(tables.web_events, site).select(F.col("path").alias("name")),
+        "leads": lead_views(tables.journey_pages, site).select(F.col("page").alias("name")),
     }
     return quality.privacy_scan(page_names, site)

@@ -76,11 +76,9 @@ def qualification_stages(
     return (
         with_every(totals, "stage", list(stages))
         .join(medians, "stage", "left")
-        .selectExpr(
-            *("stage", "visits", "median_seconds", "median_pages", "companies", "submitted"),
-            "companies - submitted AS never_submitted",
-            "try_divide(companies - submitted, companies) AS never_share",
-        )
+        .select("stage", "visits", "median_seconds", "median_pages", "companies", "submitted")
+        .withColumn("never_submitted", F.col("companies") - F.col("submitted"))
+        .withColumn("never_share", F.try_divide("never_submitted", "companies"))
     )
 
 
@@ -88,7 +86,7 @@ def never_converted(visits: DataFrame, leads: DataFrame, rule: Qualification = S
     """The qualified companies from which no lead ever came. The CRM cannot know of them."""
     companies = (
         enterprise_visits(visits, rule)
-        .where("company IS NOT NULL")
+        .where(F.col("company").isNotNull())
         .groupBy("company")
         .agg(
             F.count("*").alias("visits"),
@@ -108,13 +106,14 @@ def cohort_content_mix(visits: DataFrame, journeys: DataFrame, views: DataFrame,
     enterprise = (
         enterprise_visits(visits)
         .select(F.posexplode(site_paths("pages_viewed", site)).alias("position", "path"))
-        .selectExpr("path", "true AS is_view", "position = 0 AS is_landing")
+        .select("path", F.lit(True).alias("is_view"), (F.col("position") == 0).alias("is_landing"))
     )
     sessions = materialize(journeys.select(*SESSION, "landing_path").distinct())
-    read = lookup(views, sessions, SESSION, "left_semi").selectExpr("path", "true AS is_view", "false AS is_landing")
-    landed = sessions.selectExpr("landing_path AS path", "false AS is_view", "true AS is_landing")
+    read = lookup(views, sessions, SESSION, "left_semi").select("path", F.lit(True).alias("is_view"))
+    landed = sessions.select(F.col("landing_path").alias("path"), F.lit(True).alias("is_landing"))
+    submitters = read.unionByName(landed, allowMissingColumns=True)
     totals = (
-        stack("cohort", {"enterprise visitors": enterprise, "submitters": read.unionByName(landed)})
+        stack("cohort", {"enterprise visitors": enterprise, "submitters": submitters})
         .groupBy("cohort", reading_section(F.col("path"), site).alias("content"))
         .agg(F.count_if("is_view").alias("views"), F.count_if("is_landing").alias("landings"))
     )

@@ -44,9 +44,8 @@ def with_steps(visits: DataFrame, site: SiteSettings) -> DataFrame:
 
 def visit_routes(stepped: DataFrame) -> DataFrame:
     """The visits of :func:`with_steps` with their steps counted and written out."""
-    return stepped.selectExpr(
-        "visited_at", "company_domain", "bigint(size(paths)) AS steps", "array_join(paths, ' > ') AS route", "origin"
-    )
+    steps, route = F.size("paths").cast("bigint"), F.array_join("paths", " > ")
+    return stepped.select("visited_at", "company_domain", steps.alias("steps"), route.alias("route"), "origin")
 
 
 def converts(site: SiteSettings) -> Column:
@@ -64,9 +63,10 @@ def export_funnel(stepped: DataFrame, site: SiteSettings) -> DataFrame:
     confirmation_step = F.array_position("paths", site.confirmation_path)
     steps_total = F.when(confirmation_step > 0, F.least(confirmation_step - 1, F.lit(site.max_steps)))
     # Position 0 stands for the origin, and is kept only for the visits that end there.
+    no_page = F.array(F.lit(None))
     pairs = F.arrays_zip(
-        F.expr("concat(array(NULL), paths)").alias("path"),
-        F.expr("slice(concat(array(NULL, NULL), paths), 1, size(paths) + 1)").alias("previous_path"),
+        F.concat(no_page, "paths").alias("path"),
+        F.slice(F.concat(no_page, no_page, "paths"), 1, F.size("paths") + 1).alias("previous_path"),
     )
     steps = stepped.select(
         "origin",
@@ -74,7 +74,7 @@ def export_funnel(stepped: DataFrame, site: SiteSettings) -> DataFrame:
         booked_or_exit(converts(site)).alias("outcome"),
         (confirmation_step == 1).alias("ends_at_origin"),
         F.posexplode(pairs).alias("step", "pair"),
-    ).where("step > 0 OR ends_at_origin")
+    ).where((F.col("step") > 0) | F.col("ends_at_origin"))
     moves = materialize(count_moves(steps.select("*", "pair.*"), site.max_steps))
     return fold_moves(moves, fold_tail(top_values(moves, "path", site.funnel_pages, "n"), site, coarse_bucket))
 
@@ -84,8 +84,8 @@ def intake_totals(stepped: DataFrame, site: SiteSettings) -> DataFrame:
     included = F.size("paths") > 0
     day = F.when(included, F.to_date("visited_at"))
     return stepped.agg(
-        F.expr("coalesce(sum(copies), 0)").alias("rows_read"),
-        F.expr("coalesce(sum(copies - 1), 0)").alias("duplicate_rows"),
+        F.coalesce(F.sum("copies"), F.lit(0)).alias("rows_read"),
+        F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("duplicate_rows"),
         F.count_if(~included).alias("empty_or_offsite"),
         F.count_if(included).alias("included"),
         F.count_if(F.array_contains("paths", site.confirmation_path)).alias("confirmed"),

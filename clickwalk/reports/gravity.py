@@ -72,7 +72,7 @@ def all_chains(leads_walk: DataFrame, site_walk: DataFrame, site: SiteSettings)
 
 def channel_chains(walk: DataFrame) -> Chains:
     """One event-lens chain per self-reported ``channel``, over the lead sessions that touch the site."""
-    hops = graph.count_hops(walk.where("touches_site"), ["channel", "ending"])
+    hops = graph.count_hops(walk.where(F.col("touches_site")), ["channel", "ending"])
     return Chains.fit(hops.withColumn("end_state", _event_end()), ["channel"])
 
 
@@ -84,12 +84,12 @@ def last_session_chain(views: DataFrame, outcomes: DataFrame, site: SiteSettings
     starts = views.groupBy(*LEAD_SESSION).agg(F.min("ts").alias("started_at"))
     credited = (
         lookup(settled(starts), outcomes.where(F.col("outcome") == BOOKED), ["email"], "inner")
-        .where("started_at <= submitted_at")
+        .where(F.col("started_at") <= F.col("submitted_at"))
         .groupBy("email")
         .agg(F.max(F.struct("started_at", "session_key"))["session_key"].alias("credited_session"))
     )
     walk = lead_walk(views, outcomes.join(credited, "email", "left"), site)
-    hops = graph.count_hops(walk.withColumn("booked", F.expr("session_key <=> credited_session")))
+    hops = graph.count_hops(walk.withColumn("booked", F.col("session_key").eqNullSafe(F.col("credited_session"))))
     end_state = F.when(F.col("booked"), BOOKED_END).otherwise(EXIT_END)
     return Chains.fit(hops.withColumns({"lens": F.lit("last session"), "end_state": end_state}), ["lens"])
 
@@ -120,7 +120,7 @@ def lens_disagreement(chains: Chains) -> DataFrame:
         for lens in (FATE, EVENT)
     )
     paired = ranked.groupBy("scope", "page", "visits").agg(*sides)
-    return paired.withColumn("places_apart", F.expr("event_place - fate_place"))
+    return paired.withColumn("places_apart", F.col("event_place") - F.col("fate_place"))
 
 
 def removal_effects(chain: Chains) -> DataFrame:
@@ -140,6 +140,6 @@ def chain_checks(chains: Chains, lead_views: DataFrame, site_views: DataFrame, s
         .withColumn("lens", F.explode(F.lit([FATE, EVENT])))
     )
     site_sessions = site_views.agg(F.count_distinct(*SESSION).alias("sessions")).withColumns(_site_model())
-    sessions = lead_sessions.unionByName(site_sessions).where("sessions > 0")
+    sessions = lead_sessions.unionByName(site_sessions).where(F.col("sessions") > 0)
     gravity = markov.page_gravity(chains)
     return markov.check_chains(chains, gravity, sessions, site.form_path, books_anywhere=F.col("lens") == FATE)

@@ -40,7 +40,7 @@ def lead_journeys(leads: DataFrame, events: DataFrame, site: SiteSettings) -> Da
         pageviews.in_session_order(settled(their_views))
         .annotate(view_no=seq.position(), landing_path=seq.first("path"))
         .rows()
-        .selectExpr(*SESSION, "ts", "landing_path", "int(view_no = 1) AS opens_session")
+        .select(*SESSION, "ts", "landing_path", (F.col("view_no") == 1).cast("int").alias("opens_session"))
     )
     is_view = F.isnotnull("session_id")
     journeys = seq.as_of(
@@ -55,7 +55,7 @@ def lead_journeys(leads: DataFrame, events: DataFrame, site: SiteSettings) -> Da
     )
     days = seconds_between(F.col("first_ts"), F.col("ts")) / 86_400
     return (
-        journeys.where("pageviews > 0")
+        journeys.where(F.col("pageviews") > 0)
         .select("*", "latest.*", days.alias("days_considering"))
         .select(*JOURNEY_COLUMNS, F.col("ts").alias("submitted_at"), "icp", "booked")
     )
@@ -67,7 +67,7 @@ def leads_per_session(journeys: DataFrame) -> DataFrame:
         F.count("*").alias("routed"),
         F.count_if("booked").alias("booked"),
         F.count_if("icp").alias("icp"),
-        F.expr("count_if(icp AND booked)").alias("icp_booked"),
+        F.count_if(F.col("icp") & F.col("booked")).alias("icp_booked"),
     )
 
 
@@ -77,20 +77,17 @@ def journey_coverage(leads: DataFrame, journeys: DataFrame, events: DataFrame) -
     flagged = leads.select("submitted_at", F.lit(False).alias("is_journey")).unionByName(
         journeys.select("submitted_at", F.lit(True).alias("is_journey"))
     )
-    counts = flagged.where(F.to_date("submitted_at") >= since).selectExpr(
-        "count_if(NOT is_journey) AS journey_eligible", "count_if(is_journey) AS journey_ok"
+    counts = flagged.where(F.to_date("submitted_at") >= since).agg(
+        F.count_if(~F.col("is_journey")).alias("journey_eligible"), F.count_if("is_journey").alias("journey_ok")
     )
-    coverage = F.expr("journey_ok / greatest(journey_eligible, 1)")
+    coverage = F.col("journey_ok") / F.greatest("journey_eligible", F.lit(1))
     return counts.select(since.alias("journeys_since"), "*", coverage.alias("coverage"))
 
 
 def journey_shape(journeys: DataFrame) -> DataFrame:
     """One row: how many pages, sessions and days ICP leads take before they submit."""
-    icp = materialize(
-        journeys.where("icp").selectExpr(
-            "pageviews", "sessions", "days_considering", "date(first_ts) = date(submitted_at) AS same_day"
-        )
-    )
+    same_day = (F.to_date("first_ts") == F.to_date("submitted_at")).alias("same_day")
+    icp = materialize(journeys.where(F.col("icp")).select("pageviews", "sessions", "days_considering", same_day))
     quantiles = exact_quantiles(
         icp,
         [],
@@ -99,8 +96,10 @@ def journey_shape(journeys: DataFrame) -> DataFrame:
         median_sessions=("sessions", 0.5),
         median_days_considering=("days_considering", 0.5),
     )
-    shares = icp.selectExpr(
-        "count(*) AS n", "avg(int(sessions > 1)) AS multi_session_share", "avg(int(same_day)) AS same_day_share"
+    shares = icp.agg(
+        F.count("*").alias("n"),
+        F.avg((F.col("sessions") > 1).cast("int")).alias("multi_session_share"),
+        F.avg(F.col("same_day").cast("int")).alias("same_day_share"),
     )
     return shares.withColumn("quantiles", quantiles.select(F.struct("*")).scalar()).select(
         "n", "quantiles.*", "multi_session_share", "same_day_share"
@@ -110,7 +109,7 @@ def journey_shape(journeys: DataFrame) -> DataFrame:
 def landing_pages(journeys: DataFrame, limit: int = 20) -> DataFrame:
     """The most common first pages of the sessions in which ICP leads submitted."""
     counts = (
-        journeys.where("icp")
+        journeys.where(F.col("icp"))
         .groupBy("landing_path")
         .agg(F.count("*").alias("n"), F.count_if("booked").alias("booked"))
     )
@@ -120,7 +119,7 @@ def landing_pages(journeys: DataFrame, limit: int = 20) -> DataFrame:
 def organic_landings(events: DataFrame, site: SiteSettings) -> DataFrame:
     """The sessions that came from organic search, each with its ``landing_path``."""
     sessions = pageviews.viewing_sessions(events, site.with_all_pages())
-    return sessions.where(F.col("origin") == GOOGLE_ORGANIC).selectExpr(*SESSION, "entry_path AS landing_path")
+    return sessions.where(F.col("origin") == GOOGLE_ORGANIC).select(*SESSION, F.col("entry_path").alias("landing_path"))
 
 
 def organic_demand(landings: DataFrame, journeys: DataFrame) -> DataFrame:
@@ -134,8 +133,8 @@ def organic_demand(landings: DataFrame, journeys: DataFrame) -> DataFrame:
     # Ranking the distinct lead counts, of which n leads can make only about sqrt(2n), spares sorting all pages.
     ahead = F.sum("count").over(Window.orderBy(F.desc("icp"))) - F.col("count")
     places = pages.groupBy("icp").count().select("icp", (ahead + 1).cast("int").alias("place"))
-    return pages.join(F.broadcast(places), "icp").selectExpr(
-        *pages.columns, "icp / sessions AS icp_per_session", "place"
+    return pages.join(F.broadcast(places), "icp").select(
+        *pages.columns, (F.col("icp") / F.col("sessions")).alias("icp_per_session"), "place"
     )
 
 
@@ -159,6 +158,6 @@ def search_query_demand(demand: DataFrame, search_clicks: DataFrame) -> DataFram
         lookup(clicks, pages.join(demand, "landing_path", "left"), ["landing_path"])
         .groupBy("query")
         .agg(F.count("*").alias("pages"), F.sum("clicks").alias("clicks"), *credited)
-        .withColumn("icp_per_click", F.expr("icp / clicks"))
+        .withColumn("icp_per_click", F.col("icp") / F.col("clicks"))
     )
     return with_place(queries, [], F.round("icp", 9), "query")

@@ -31,7 +31,7 @@ def current_outcomes(records: DataFrame) -> DataFrame:
         reported_channel("heard_about").alias("origin"),
         "submitted_at",
     )
-    return latest_per_key(outcomes.where("email != ''"), ["email"], ["line_no"]).drop("line_no")
+    return latest_per_key(outcomes.where(F.col("email") != ""), ["email"], ["line_no"]).drop("line_no")
 
 
 def _defect() -> Column:
@@ -48,7 +48,7 @@ def _defect() -> Column:
 
 def rejected_records(records: DataFrame) -> DataFrame:
     """The page records that cannot be used, as they came, each with its ``reason``."""
-    return records.withColumn("reason", _defect()).where("reason IS NOT NULL")
+    return records.withColumn("reason", _defect()).where(F.col("reason").isNotNull())
 
 
 def lead_views(records: DataFrame, site: SiteSettings) -> DataFrame:

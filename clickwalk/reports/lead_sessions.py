@@ -94,19 +94,19 @@ def lead_totals(walk: DataFrame, site: SiteSettings) -> DataFrame:
         "sessions": F.count_if(opens),
         "pageviews": F.count("*"),
         **{name: F.count_if(opens & (F.col("inclusion") == value)) for name, value in classes.items()},
-        "app_hops_elided": F.count_if(F.expr("touches_site AND step > 0") & _leaves_app(site)),
+        "app_hops_elided": F.count_if(F.col("touches_site") & (F.col("step") > 0) & _leaves_app(site)),
     }
     visitors = walk.groupBy("email", "booked").agg(
         F.min(start_day).alias("first_day"),
         F.max(start_day).alias("last_day"),
         *(count.alias(name) for name, count in counts.items()),
     )
-    return visitors.selectExpr(
-        "min(first_day) AS first_day",
-        "max(last_day) AS last_day",
-        "count(*) AS visitors",
-        "count_if(booked) AS visitors_booked",
-        *(f"coalesce(sum({name}), 0) AS {name}" for name in counts),
+    return visitors.agg(
+        F.min("first_day").alias("first_day"),
+        F.max("last_day").alias("last_day"),
+        F.count("*").alias("visitors"),
+        F.count_if("booked").alias("visitors_booked"),
+        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts),
     )
 
 
@@ -116,7 +116,7 @@ def lead_funnel(walk: DataFrame, site: SiteSettings) -> DataFrame:
     Pages are named by their views in all sessions, so that the funnel and the graph show the same ones.
     """
     named = top_values(walk.where(F.col("prop") != APP), "path", site.funnel_pages)
-    steps = steps_of(walk).where("touches_site").withColumn("outcome", F.col("ending"))
+    steps = steps_of(walk).where(F.col("touches_site")).withColumn("outcome", F.col("ending"))
     return fold_moves(count_moves(steps, site.max_steps), pages.fold_tail(named, site, pages.coarse_bucket))
 
 
@@ -127,7 +127,7 @@ def lead_hops(walk: DataFrame) -> DataFrame:
 
 def graph_pages(hops: DataFrame, walk: DataFrame, site: SiteSettings) -> DataFrame:
     """Every page with its statistics, and the content group and tail bucket that a chart may fold it into."""
-    stats = graph.page_stats(hops, walk, "email", visits_www=views_where("touches_site"))
+    stats = graph.page_stats(hops, walk, "email", visits_www=views_where(F.col("touches_site")))
     page = F.col("path")
     return stats.select(
         page.alias("page"),
@@ -178,12 +178,12 @@ def form_profile(edges: DataFrame, site: SiteSettings) -> DataFrame:
 
 def edge_fate_mix(walk: DataFrame) -> DataFrame:
     """Per page-to-page transition: how often it is made, by how many sessions, and how many of those book."""
-    uses = walk.where("next_path IS NOT NULL").groupBy(*LEAD_SESSION, "booked", "path", "next_path").count()
+    uses = walk.where(F.col("next_path").isNotNull()).groupBy(*LEAD_SESSION, "booked", "path", "next_path").count()
     return uses.groupBy(F.col("path").alias("src"), F.col("next_path").alias("dst")).agg(
         F.sum("count").alias("transitions"),
         F.count("*").alias("sessions"),
         F.count_if("booked").alias("booked_sessions"),
-        F.expr("count_if(booked) / count(*)").alias("booked_share"),
+        (F.count_if("booked") / F.count("*")).alias("booked_share"),
     )
 
 

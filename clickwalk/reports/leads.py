@@ -32,7 +32,7 @@ def booking_rates(leads: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("routed"),
             F.count_if("booked").alias("booked"),
-            F.expr("count_if(booked AND canceled)").alias("canceled"),
+            F.count_if(F.col("booked") & F.col("canceled")).alias("canceled"),
             F.count_if(meeting_kept()).alias("kept"),
         )
     )
@@ -52,17 +52,17 @@ def weekly_leads(leads: DataFrame) -> DataFrame:
         F.count_if("calendar_shown").alias("shown"),
         F.count_if(F.col("calendar_shown") & ~booked).alias("abandoned"),
     )
-    return counts.selectExpr(
+    return counts.select(
         "week_start",
         "routed",
         "booked",
         "icp",
         "icp_booked",
-        "try_divide(icp_booked, icp) AS icp_booked_rate",
+        F.try_divide("icp_booked", "icp").alias("icp_booked_rate"),
         "icp_recorded",
-        "(routed - booked) / routed AS not_booked_rate",
+        ((F.col("routed") - F.col("booked")) / F.col("routed")).alias("not_booked_rate"),
         "abandoned",
-        "try_divide(abandoned, shown) AS abandon_rate",
+        F.try_divide("abandoned", "shown").alias("abandon_rate"),
     )
 
 
@@ -79,7 +79,8 @@ def breakdowns(leads: DataFrame) -> DataFrame:
     placed = with_place(counts, ["dimension"], F.col("n"), "label", total=seq.overall(F.sum, "n"))
     dimension, place = F.col("dimension"), F.col("place")
     listed = first_match([(dimension == name, place <= top) for name, top in ICP_BREAKDOWNS.items() if top], True)
-    return placed.where(listed).selectExpr("dimension", "label", "n", "booked", "n / total AS share", "place")
+    share = F.col("n") / F.col("total")
+    return placed.where(listed).select("dimension", "label", "n", "booked", share.alias("share"), "place")
 
 
 def size_bands(leads: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from clickwalk.functions.text import blank_to_null, first_match, is_filled, or_e
 from clickwalk.operators import pageviews
 from clickwalk.operators import sequences as seq
 from clickwalk.operators.funnel import booked_or_exit, count_moves, fold_moves
-from clickwalk.operators.pageviews import HAS_SESSION, SESSION
+from clickwalk.operators.pageviews import SESSION, has_session
 from clickwalk.operators.ranking import latest_per_key, top_values
 from clickwalk.operators.sessions import build_walk, cut_at_confirmation, steps_of
 from clickwalk.operators.skew import lookup
@@ -55,7 +55,7 @@ def paid_signals(events: DataFrame, site: SiteSettings) -> DataFrame:
     paid, clicked = is_paid_medium("medium"), is_filled("click_id")
     return (
         pageviews.on_site(events, site)
-        .where(HAS_SESSION)
+        .where(has_session())
         .where(clicked | is_filled("campaign_id") | paid)
         .groupBy(*SESSION)
         .agg(
@@ -65,7 +65,7 @@ def paid_signals(events: DataFrame, site: SiteSettings) -> DataFrame:
             F.max(blank_to_null("campaign_id")).alias("campaign_id"),
             F.max(F.when(paid, blank_to_null("campaign_tag"))).alias("campaign_tag"),
         )
-        .where("clicked OR paid_medium")
+        .where(F.col("clicked") | F.col("paid_medium"))
     )
 
 
@@ -90,10 +90,10 @@ def paid_sessions(events: DataFrame, campaigns: DataFrame, site: SiteSettings) -
 def paid_moves(views: DataFrame, paid: DataFrame, site: SiteSettings) -> DataFrame:
     """The counted steps of paid sessions up to their confirmation, by whether they ``reached_form``."""
     sessions = pageviews.in_session_order(views).join(paid.select(*SESSION, "origin"), SESSION, "inner")
-    before_confirmation = cut_at_confirmation(sessions, site.confirmation_path).where("before_cut")
+    before_confirmation = cut_at_confirmation(sessions, site.confirmation_path).where(F.col("before_cut"))
     walk = build_walk(before_confirmation, saw_form=seq.overall(F.max, F.col("path") == site.form_path))
     steps = steps_of(walk.rows()).withColumns(
-        {"outcome": booked_or_exit(F.col("confirmed")), "reached_form": F.expr("confirmed OR saw_form")}
+        {"outcome": booked_or_exit(F.col("confirmed")), "reached_form": F.col("confirmed") | F.col("saw_form")}
     )
     return materialize(count_moves(steps, site.max_steps, ["reached_form"]))
 
@@ -103,7 +103,7 @@ def paid_funnel(moves: DataFrame, site: SiteSettings, form_only: bool = False) -
 
     With ``form_only`` it covers the sessions that reached the form, and names the pages that they use.
     """
-    kept = moves.where("reached_form") if form_only else moves
+    kept = moves.where(F.col("reached_form")) if form_only else moves
     return fold_moves(kept, funnel_nodes(kept, site, "n"))
 
 
@@ -125,10 +125,10 @@ def paid_conversions(views: DataFrame, paid: DataFrame, site: SiteSettings) -> D
 
 def form_counts(conversions: DataFrame) -> DataFrame:
     """One row: the funnel's sessions, those that touched the form, and those out for starting confirmed."""
-    return conversions.selectExpr(
-        "count_if(in_funnel) AS in_funnel",
-        "count_if(in_funnel AND reached) AS form_touched",
-        "count_if(NOT in_funnel) AS confirmation_only",
+    return conversions.agg(
+        F.count_if("in_funnel").alias("in_funnel"),
+        F.count_if(F.col("in_funnel") & F.col("reached")).alias("form_touched"),
+        F.count_if(~F.col("in_funnel")).alias("confirmation_only"),
     )
 
 
@@ -146,14 +146,16 @@ def campaign_outcomes(conversions: DataFrame) -> DataFrame:
 
 def paid_page_views(events: DataFrame, paid: DataFrame, site: SiteSettings) -> DataFrame:
     """The paid sessions' page_view events, whatever their path: all that the paid reports need of the feed."""
-    page_views = pageviews.page_view_events(events, site).where(HAS_SESSION)
+    page_views = pageviews.page_view_events(events, site).where(has_session())
     narrow = page_views.select(*SESSION, "ts", "event_date", "event_name", "host", "page_path")
     return lookup(narrow, paid.select(*SESSION), SESSION, "left_semi")
 
 
 def paid_extent(page_views: DataFrame) -> DataFrame:
     """One row: the days and the number of the :func:`paid_page_views`."""
-    return page_views.selectExpr("min(event_date) AS first_day", "max(event_date) AS last_day", "count(*) AS pageviews")
+    return page_views.agg(
+        F.min("event_date").alias("first_day"), F.max("event_date").alias("last_day"), F.count("*").alias("pageviews")
+    )
 
 
 def campaign_spend(stats: DataFrame, campaigns: DataFrame, extent: DataFrame) -> DataFrame:
@@ -161,19 +163,19 @@ def campaign_spend(stats: DataFrame, campaigns: DataFrame, extent: DataFrame) ->
     days = extent.select(F.struct("first_day", "last_day")).scalar()
     per_campaign = (
         stats.withColumn("days", days)
-        .where("stat_date BETWEEN days.first_day AND days.last_day")
+        .where(F.col("stat_date").between(F.col("days.first_day"), F.col("days.last_day")))
         .groupBy("campaign_id")
         .agg(
-            F.expr("sum(CAST(cost_micros AS decimal(20, 0)))").alias("micros"),
+            F.sum(F.col("cost_micros").cast("decimal(20, 0)")).alias("micros"),
             F.sum("ad_clicks").alias("ad_clicks"),
         )
     )
     return (
         per_campaign.join(campaigns, "campaign_id", "left")
         .groupBy(F.coalesce("label", unnamed_campaign(F.col("campaign_id"))).alias("label"))
-        .agg(F.sum("micros").alias("micros"), F.expr("coalesce(sum(ad_clicks), 0)").alias("ad_clicks"))
-        .where("micros > 0")
-        .selectExpr("label", "(micros + 500000) DIV 1000000 AS spend", "ad_clicks")
+        .agg(F.sum("micros").alias("micros"), F.coalesce(F.sum("ad_clicks"), F.lit(0)).alias("ad_clicks"))
+        .where(F.col("micros") > 0)
+        .select("label", F.round(F.col("micros") / 1_000_000).cast("bigint").alias("spend"), "ad_clicks")
     )
 
 

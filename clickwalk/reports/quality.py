@@ -48,7 +48,7 @@ def capture_rates(events: DataFrame, leads: DataFrame, site: SiteSettings) -> Da
         stack("measure", measures)
         .groupBy("measure", "week_start")
         .agg(F.count("*").alias("total"), F.count_if("hit").alias("n"))
-        .withColumn("rate", F.expr("n / total"))
+        .withColumn("rate", F.col("n") / F.col("total"))
     )
 
 
@@ -68,13 +68,15 @@ def submission_reconciliation(
         .agg(F.min("ts").alias("confirmed_at"))
         .select("visitor_id", "confirmed_at", (F.col("confirmed_at") + slack).alias("ts"))
     )
-    submissions = leads.where(is_filled("visitor_id")).selectExpr("visitor_id", "submitted_at", "submitted_at AS ts")
+    submissions = leads.where(is_filled("visitor_id")).select(
+        "visitor_id", "submitted_at", F.col("submitted_at").alias("ts")
+    )
     matched = seq.as_of(
         settled(confirmations), submissions, ["visitor_id"], ["ts"], last_lead_at=seq.previous("submitted_at")
     )
     leaked = F.coalesce(F.col("last_lead_at") < F.col("confirmed_at") - slack, F.lit(True))
     sources = {
-        "tracked": pageviews.on_site(events, site).where("event_name = 'form_submit'").select(week_start("ts")),
+        "tracked": pageviews.on_site(events, site).where(F.col("event_name") == "form_submit").select(week_start("ts")),
         "archived": leads.select(week_start("submitted_at")),
     }
     outcomes = {"confirmed": F.lit(True), "leaked": leaked}
@@ -90,7 +92,7 @@ def submission_reconciliation(
 def host_share(events: DataFrame) -> DataFrame:
     """Page views and visitors per host, which shows why every web report filters on one."""
     hosts = materialize(
-        events.where(pageviews.IS_PAGE_VIEW)
+        events.where(F.col("event_name") == pageviews.PAGE_VIEW)
         .groupBy(or_label("host", "(none)").alias("host"))
         .agg(F.count("*").alias("pageviews"), F.count_distinct("visitor_id").alias("visitors"))
     )
@@ -128,7 +130,7 @@ def source_freshness(
     lag = F.col("lag_days")
     return (
         with_every(spans, "feed", list(feeds))
-        .withColumn("missing_days", F.expr("datediff(last_day, first_day) + 1 - days"))
+        .withColumn("missing_days", F.datediff("last_day", "first_day") + 1 - F.col("days"))
         .withColumn("lag_days", F.datediff(today, "last_day"))
         .withColumn("health", first_match([(lag <= green_lag, "green"), (lag <= amber_lag, "amber")], "red"))
         .drop("days")
@@ -138,9 +140,9 @@ def source_freshness(
 def metric_anomalies(events: DataFrame, leads: DataFrame, signups: DataFrame, site: SiteSettings) -> DataFrame:
     """Compare each day with the median of the same weekday in the four weeks before it."""
     dated = {
-        "pageviews": pageviews.page_view_events(events, site).selectExpr("event_date AS metric_date"),
-        "leads": leads.selectExpr("date(submitted_at) AS metric_date"),
-        "signups": signups.selectExpr("date(created_at) AS metric_date"),
+        "pageviews": pageviews.page_view_events(events, site).select(F.col("event_date").alias("metric_date")),
+        "leads": leads.select(F.to_date("submitted_at").alias("metric_date")),
+        "signups": signups.select(F.to_date("created_at").alias("metric_date")),
     }
     counts = stack("metric", dated).groupBy("metric", "metric_date").agg(F.count("*").alias("n"))
     days = Window.partitionBy("metric").orderBy("metric_date")
@@ -176,4 +178,4 @@ def privacy_scan(page_names: Mapping[str, DataFrame], site: SiteSettings) -> Dat
         return views.groupBy("name").count().agg(F.array(*results).alias("results")).select(F.inline("results"))
 
     scans = stack("feed", {feed: scan(views) for feed, views in page_names.items()})
-    return scans.withColumn("clean", F.expr("flagged = 0"))
+    return scans.withColumn("clean", F.col("flagged") == 0)

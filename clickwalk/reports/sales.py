@@ -25,7 +25,7 @@ def _segment() -> Column:
 
 def _deals_after(meetings: DataFrame, deals: DataFrame) -> DataFrame:
     """The deals of these leads. One that predates its lead was not caused by it, and is left out."""
-    return lookup(deals, meetings, ["lead_id"], "inner").where("created_at >= submitted_at")
+    return lookup(deals, meetings, ["lead_id"], "inner").where(F.col("created_at") >= F.col("submitted_at"))
 
 
 def deals_by_segment(leads: DataFrame, deals: DataFrame, recent_days: int = 27) -> DataFrame:
@@ -42,12 +42,13 @@ def deals_by_segment(leads: DataFrame, deals: DataFrame, recent_days: int = 27)
         .agg(F.sum("deals").alias("deals"), F.count("*").alias("contacts"), F.sum("with_amount").alias("with_amount"))
     )
     cohorts = OrderedGroups.of(settled(totals), ["cohort"], ["segment"]).annotate(total=seq.overall(F.sum, "deals"))
-    return cohorts.rows().selectExpr("cohort", "segment", "deals", "contacts", "deals / total AS share", "with_amount")
+    share = F.col("deals") / F.col("total")
+    return cohorts.rows().select("cohort", "segment", "deals", "contacts", share.alias("share"), "with_amount")
 
 
 def meeting_deal_movement(leads: DataFrame, deals: DataFrame) -> DataFrame:
     """Per week: booked meetings, and the deals that came of them, whenever that was."""
-    meetings = leads.where("booked").select("lead_id", "submitted_at", meeting_kept().alias("kept"))
+    meetings = leads.where(F.col("booked")).select("lead_id", "submitted_at", meeting_kept().alias("kept"))
     held = meetings.groupBy(week_start("submitted_at")).agg(
         F.count("*").alias("meetings"), F.count_if("kept").alias("kept")
     )
@@ -57,16 +58,17 @@ def meeting_deal_movement(leads: DataFrame, deals: DataFrame) -> DataFrame:
         .agg(
             F.count_distinct("lead_id").alias("with_deal"),
             F.count("*").alias("deals"),
-            F.expr("count_if(deal_stage = 'won')").alias("won"),
-            F.expr("count_if(deal_stage = 'lost')").alias("lost"),
+            F.count_if(F.col("deal_stage") == "won").alias("won"),
+            F.count_if(F.col("deal_stage") == "lost").alias("lost"),
         )
     )
-    return held.join(followed, "week_start", "left").fillna(0).withColumn("deal_rate", F.expr("with_deal / meetings"))
+    weeks = held.join(followed, "week_start", "left").fillna(0)
+    return weeks.withColumn("deal_rate", F.col("with_deal") / F.col("meetings"))
 
 
 def call_trends(calls: DataFrame, deals: DataFrame, limit: int = 5) -> DataFrame:
     """The labels that most calls mention, per week, segment and topic. No call or deal can be told from it."""
-    analysed = lookup(calls.where("analysis IS NOT NULL"), deals.select("deal_id", "deal_segment"), ["deal_id"])
+    analysed = lookup(calls.where(F.col("analysis").isNotNull()), deals.select("deal_id", "deal_segment"), ["deal_id"])
 
     def labels(topic: str) -> Column:
         return F.array_except(F.transform(f"analysis.{topic}", normalize_identity), F.lit([""]))
@@ -83,7 +85,8 @@ def call_trends(calls: DataFrame, deals: DataFrame, limit: int = 5) -> DataFrame
     )
     top = top_per_group(mentions, ["week_start", "segment", "topic"], [F.desc("calls"), F.col("label")], limit)
     totals = analysed.groupBy(week_start("held_at"), _segment()).count()
-    return top.join(totals, ["week_start", "segment"]).selectExpr(*mentions.columns, "calls / count AS share", "place")
+    share = F.col("calls") / F.col("count")
+    return top.join(totals, ["week_start", "segment"]).select(*mentions.columns, share.alias("share"), "place")
 
 
 def call_stage_gap(calls: DataFrame, deals: DataFrame) -> DataFrame:
@@ -100,9 +103,9 @@ def call_stage_gap(calls: DataFrame, deals: DataFrame) -> DataFrame:
         .groupBy(week_start("held_at"), _segment())
         .agg(
             F.count("*").alias("deals"),
-            F.expr("count_if(deal_stage = judged_stage)").alias("agreeing"),
+            F.count_if(F.col("deal_stage") == F.col("judged_stage")).alias("agreeing"),
             F.count_if(progress("deal_stage") > progress("judged_stage")).alias("overstated"),
             F.count_if(progress("deal_stage") < progress("judged_stage")).alias("understated"),
         )
     )
-    return counts.withColumn("other", F.expr("deals - agreeing - overstated - understated"))
+    return counts.withColumn("other", F.col("deals") - F.col("agreeing") - F.col("overstated") - F.col("understated"))

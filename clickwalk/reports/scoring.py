@@ -68,7 +68,7 @@ def visitor_booking(views: DataFrame, outcomes: DataFrame, named_pages: int = 12
     The model sees how often each of the ``named_pages`` most used pages was viewed, since studying logs
     means something else than checking invoices. The baseline is the plain number of views.
     """
-    submitted = materialize(outcomes.where("submitted_at IS NOT NULL"))
+    submitted = materialize(outcomes.where(F.col("submitted_at").isNotNull()))
     visitors = submitted.select(
         "email",
         "submitted_at",
@@ -77,12 +77,12 @@ def visitor_booking(views: DataFrame, outcomes: DataFrame, named_pages: int = 12
     )
     evidence = materialize(
         lookup(views.where(F.col("prop") != SITE), visitors, ["email"], "inner")
-        .where("ts <= submitted_at")
+        .where(F.col("ts") <= F.col("submitted_at"))
         .groupBy("email", "held_out", "prop", "page")
         .count()
     )
     page = F.col("page")
-    named = top_values(evidence.where("NOT held_out"), "page", named_pages)
+    named = top_values(evidence.where(~F.col("held_out")), "page", named_pages)
     usage = (
         evidence.groupBy("email", F.when(page.isin(named), page).otherwise(F.col("prop")).alias("name"))
         .agg(F.sum("count").alias("views"))
@@ -98,8 +98,8 @@ def visitor_booking(views: DataFrame, outcomes: DataFrame, named_pages: int = 12
         .fillna({"product_views": 0})
         .withColumn("features", F.coalesce(F.array_append("by_page", total), F.array(total)))
     )
-    model = fit_logistic(described.where("NOT held_out"), "booked")
-    scores = described.where("held_out").select("email", "product_views", "booked", model.score().alias("score"))
+    model = fit_logistic(described.where(~F.col("held_out")), "booked")
+    scores = described.where(F.col("held_out")).select("email", "product_views", "booked", model.score().alias("score"))
     compared = scores.withColumnRenamed("product_views", "baseline")
     return Scoring(model, scores, score_quality(compared, "booked", ["score", "baseline"]))
 
@@ -119,7 +119,7 @@ def enterprise_routing(leads: DataFrame) -> Scoring:
         categories(size=size_band("size_text"), **{name: F.col(name) for name in answers}).alias("features"),
         crm_says_icp().alias("baseline"),
     )
-    model = fit_logistic(described.where("subset = 'train'"), "enterprise")
+    model = fit_logistic(described.where(F.col("subset") == "train"), "enterprise")
     scored = described.withColumn("score", model.score())
-    quality = score_quality(scored.where("subset = 'test'"), "enterprise", ["score", "baseline"])
+    quality = score_quality(scored.where(F.col("subset") == "test"), "enterprise", ["score", "baseline"])
     return Scoring(model, scored.select("lead_id", "subset", "enterprise", "score"), quality)

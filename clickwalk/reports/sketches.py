@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickwalk.functions.pages import Naming
@@ -40,7 +40,7 @@ def rolling_visitors(events: DataFrame, site: SiteSettings, window_days: int = 1
     """
     days = materialize(
         pageviews.page_view_events(events, site)
-        .where("visitor_id IS NOT NULL")
+        .where(F.col("visitor_id").isNotNull())
         .groupBy("event_date")
         .agg(
             F.count("*").alias("pageviews"),
@@ -65,7 +65,7 @@ def path_sketches(views: DataFrame) -> DataFrame:
 
 def page_visitors(sketches: DataFrame, node: Naming) -> DataFrame:
     """Views and estimated visitors from :func:`path_sketches`, per path, per ``node`` and for the site."""
-    merged = [F.expr("coalesce(sum(views), 0) AS views"), F.hll_union_agg("visitors").alias("visitors")]
+    merged = [F.coalesce(F.sum("views"), F.lit(0)).alias("views"), F.hll_union_agg("visitors").alias("visitors")]
     nodes = sketches.groupBy(node(F.col("path")).alias("label")).agg(*merged)
     grains = {
         "path": sketches.withColumnRenamed("path", "label"),
@@ -82,21 +82,19 @@ def dwell_quantiles(ordered_views: DataFrame, node: Naming) -> DataFrame:
     quantiles read from it have no error at all.
     """
     histogram = (
-        ordered_views.where("next_path IS NOT NULL")
+        ordered_views.where(F.col("next_path").isNotNull())
         .groupBy(node(F.col("path")).alias("node"), "dwell_s")
         .agg(F.count("*").alias("n"))
         .withColumn("page", and_overall("node"))
-        .selectExpr(
-            "*",
-            "sum(n) OVER (PARTITION BY page ORDER BY dwell_s) AS up_to",
-            "sum(n) OVER (PARTITION BY page) AS views",
-        )
+        .withColumn("up_to", F.sum("n").over(Window.partitionBy("page").orderBy("dwell_s")))
+        .withColumn("views", F.sum("n").over(Window.partitionBy("page")))
     )
     quantiles = (
-        F.expr(f"min(dwell_s) FILTER (WHERE 100 * up_to >= {percent} * views)").alias(f"p{percent}_s")
+        F.min(F.when(100 * F.col("up_to") >= percent * F.col("views"), F.col("dwell_s"))).alias(f"p{percent}_s")
         for percent in (50, 75, 95)
     )
-    return histogram.groupBy("page", "views").agg(F.expr("sum(n * dwell_s) / views").alias("mean_s"), *quantiles)
+    mean = F.sum(F.col("n") * F.col("dwell_s")) / F.col("views")
+    return histogram.groupBy("page", "views").agg(mean.alias("mean_s"), *quantiles)
 
 
 def heavy_pages(views: DataFrame, min_share: float = 0.0015) -> DataFrame:
@@ -105,14 +103,15 @@ def heavy_pages(views: DataFrame, min_share: float = 0.0015) -> DataFrame:
     Counts are off by at most 0.035% of the total. Tasks' sketches are merged in two levels, so that no
     single task has to read them all.
     """
-    partial = (
-        views.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
-        .groupBy("merge_group")
-        .agg(F.expr(f"approx_top_k_accumulate(path, {_TRACKED_PATHS}) AS sketch"), F.count("*").alias("views"))
+    tracked = F.lit(_TRACKED_PATHS)
+    grouped = views.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+    partial = grouped.groupBy("merge_group").agg(
+        F.call_function("approx_top_k_accumulate", F.col("path"), tracked).alias("sketch"), F.count("*").alias("views")
     )
     # Grouping by a constant gives no row for no views, where combining zero sketches would fail.
     merged = partial.groupBy(F.lit(OVERALL)).agg(
-        F.expr(f"approx_top_k_combine(sketch, {_TRACKED_PATHS}) AS sketch"), F.sum("views").alias("total_views")
+        F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
+        F.sum("views").alias("total_views"),
     )
-    estimates = f"inline(approx_top_k_estimate(sketch, {_TRACKED_PATHS})) AS (path, views)"
-    return merged.selectExpr(estimates, "total_views").where(F.col("views") >= min_share * F.col("total_views"))
+    estimates = F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), tracked)).alias("path", "views")
+    return merged.select(estimates, "total_views").where(F.col("views") >= min_share * F.col("total_views"))

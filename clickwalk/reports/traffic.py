@@ -89,8 +89,12 @@ def site_graph(walk: DataFrame, site: SiteSettings) -> DataFrame:
     """The page graph as one table of kinds 'page', 'edge' and 'entry'."""
     hops, node = site_hops(walk, site)
     named = walk.select("visitor_id", node(F.col("path")).alias("path"))
-    pages = graph.page_stats(hops, named, "visitor_id").selectExpr(
-        "'page' AS kind", "path AS src", "'' AS dst", "visits AS n", "dwell_s", "visitors", "entries", "visits_booked"
+    pages = graph.page_stats(hops, named, "visitor_id").select(
+        F.lit("page").alias("kind"),
+        F.col("path").alias("src"),
+        F.lit("").alias("dst"),
+        F.col("visits").alias("n"),
+        *("dwell_s", "visitors", "entries", "visits_booked"),
     )
     return pages.unionByName(graph.edges_and_entries(hops), allowMissingColumns=True)
 
@@ -104,10 +108,10 @@ def page_leaks(views: DataFrame, site: SiteSettings) -> DataFrame:
         steps_of(walk.rows())
         .groupBy(*SESSION, "path")
         .agg(
-            F.expr("bool_or(step = 1) AS enters"),
-            F.expr("bool_or(steps_total = 1) AS bounces"),
-            F.bool_or(F.expr("step = steps_total") & ~on_form).alias("exits"),
-            F.expr("bool_or(step < last_form_step) AS goes_on"),
+            F.bool_or(F.col("step") == 1).alias("enters"),
+            F.bool_or(F.col("steps_total") == 1).alias("bounces"),
+            F.bool_or((F.col("step") == F.col("steps_total")) & ~on_form).alias("exits"),
+            F.bool_or(F.col("step") < F.col("last_form_step")).alias("goes_on"),
         )
     )
     return passes.groupBy("path").agg(
@@ -115,20 +119,21 @@ def page_leaks(views: DataFrame, site: SiteSettings) -> DataFrame:
         F.count_if("enters").alias("entries"),
         F.count_if("bounces").alias("bounces"),
         F.count_if("exits").alias("exits"),
-        F.expr("count_if(exits) / count(*) AS exit_rate"),
+        (F.count_if("exits") / F.count("*")).alias("exit_rate"),
         F.count_if("goes_on").alias("on_to_form"),
     )
 
 
 def bridge_pages(walk: DataFrame) -> DataFrame:
     """The pages that sessions ending on the form pass through, as opposed to start on."""
+    step, steps_left = F.col("step"), F.col("steps_total") - F.col("step")
     passes = (
         steps_of(walk)
-        .where("booked")
+        .where(F.col("booked"))
         .groupBy(*SESSION, "path")
         .agg(
-            F.expr("bool_or(step = 1)").alias("entered"),
-            F.expr("min(steps_total - step) FILTER (WHERE step > 1 AND step < steps_total)").alias("steps_to_end"),
+            F.bool_or(step == 1).alias("entered"),
+            F.min(F.when((step > 1) & (steps_left > 0), steps_left)).alias("steps_to_end"),
         )
     )
     pages = materialize(
@@ -139,7 +144,7 @@ def bridge_pages(walk: DataFrame) -> DataFrame:
         )
     )
     bridge_share = F.col("bridged") / pages.agg(F.sum("entered")).scalar()
-    return pages.where("bridged > 0").select(
+    return pages.where(F.col("bridged") > 0).select(
         "path", "bridged", "entered", bridge_share.alias("bridge_share"), "mean_steps_to_end"
     )
 
@@ -150,14 +155,14 @@ def feed_extent(page_views: DataFrame) -> DataFrame:
     They are counted before paths are looked at, so that a report can say how many sessions it left out.
     """
     sessions = (
-        page_views.where("session_id IS NOT NULL")
+        page_views.where(F.col("session_id").isNotNull())
         .groupBy(*SESSION)
         .agg(F.min("event_date").alias("first_day"), F.max("event_date").alias("last_day"), F.count("*").alias("n"))
     )
-    return sessions.selectExpr(
-        "min(first_day) AS first_day",
-        "max(last_day) AS last_day",
-        "coalesce(sum(n), 0) AS pageviews",
-        "count(visitor_id) AS sessions",
-        "count(DISTINCT visitor_id) AS visitors",
+    return sessions.agg(
+        F.min("first_day").alias("first_day"),
+        F.max("last_day").alias("last_day"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("pageviews"),
+        F.count("visitor_id").alias("sessions"),
+        F.count_distinct("visitor_id").alias("visitors"),
     )

@@ -5,7 +5,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,7 +17,7 @@ from clickwalk.functions.leads import email_domain, flag, is_icp, meeting_kept
 from clickwalk.functions.text import first_match
 from clickwalk.operators import pageviews
 from clickwalk.operators.funnel import BOOKED
-from clickwalk.operators.pageviews import HAS_SESSION, SESSION
+from clickwalk.operators.pageviews import SESSION, has_session
 from clickwalk.operators.reshape import OVERALL, and_overall, fill_gaps, memberships, stack, with_every
 from clickwalk.reports.accounts import enterprise_visits
 from clickwalk.reports.exports import accepted_records, converts
@@ -50,7 +50,7 @@ STAGE_DAYS: Mapping[str, int] = {
 def _weekly(rows: DataFrame, time: str, **metrics: Column) -> DataFrame:
     """Aggregates per week as ``metric``, ``week_start`` and ``n``, without the weeks in which one is null."""
     weeks = rows.groupBy(week_start(time)).agg(*(value.alias(name) for name, value in metrics.items()))
-    return weeks.unpivot("week_start", list(metrics), "metric", "n").where("n IS NOT NULL")
+    return weeks.unpivot("week_start", list(metrics), "metric", "n").where(F.col("n").isNotNull())
 
 
 def _number_of(condition: Column) -> Column:
@@ -64,9 +64,9 @@ def weekly_kpis(
     """The ``HEADLINE_METRICS`` as one series each, from its first to its last week, with zeros in gaps."""
     # Copies of a visit cannot change a count of distinct companies, so they need not be removed first.
     accounts = enterprise_visits(accepted_records(export_records)).dropna(subset=["company", "visited_at"])
-    payments = charges.where("status = 'succeeded'")
+    payments = charges.where(F.col("status") == "succeeded")
     each_once = payments.select("charge_id", "ts", "amount_cents").distinct()
-    first_payments = payments.where("account_id IS NOT NULL").groupBy("account_id").agg(F.min("ts").alias("ts"))
+    first_payments = payments.where(F.col("account_id").isNotNull()).groupBy("account_id").agg(F.min("ts").alias("ts"))
     series = [
         _weekly(
             sessions,
@@ -98,31 +98,27 @@ def week_over_week(weekly: DataFrame, today: Column) -> DataFrame:
         weekly.withColumn("weeks_back", weeks_back)
         .groupBy("metric")
         .agg(
-            F.expr("sum(n) FILTER (WHERE weeks_back = 0)").alias("current_n"),
-            F.expr("sum(n) FILTER (WHERE weeks_back = 1)").alias("previous_n"),
+            F.sum(F.when(F.col("weeks_back") == 0, F.col("n"))).alias("current_n"),
+            F.sum(F.when(F.col("weeks_back") == 1, F.col("n"))).alias("previous_n"),
         )
     )
     return (
         with_every(values, "metric", HEADLINE_METRICS)
-        .withColumn("week_start", last_week)
-        .selectExpr(
-            "metric",
-            "week_start",
-            "current_n",
-            "previous_n",
-            "current_n - previous_n AS delta",
-            "try_divide(current_n - previous_n, previous_n) AS delta_rate",
-        )
+        .select("metric", last_week.alias("week_start"), "current_n", "previous_n")
+        .withColumn("delta", F.col("current_n") - F.col("previous_n"))
+        .withColumn("delta_rate", F.try_divide("delta", "previous_n"))
     )
 
 
 def complete_weeks(events: DataFrame) -> DataFrame:
     """The ``week_start`` of every week whose seven days all lie within the feed's reporting days."""
-    span = events.selectExpr("next_day(min(event_date) - 1, 'Mon') AS monday", "max(event_date) - 6 AS latest")
-    offsets = span.where("monday <= latest").selectExpr(
-        "monday", "explode(sequence(0, datediff(latest, monday), 7)) AS days"
+    span = events.agg(
+        F.next_day(F.date_sub(F.min("event_date"), 1), "Mon").alias("first_monday"),
+        F.date_sub(F.max("event_date"), 6).alias("latest_start"),
     )
-    return offsets.selectExpr("monday + days AS week_start")
+    days = F.datediff("latest_start", "first_monday")
+    offsets = span.where(days >= 0).withColumn("offset", F.explode(F.sequence(F.lit(0), days, F.lit(7))))
+    return offsets.select(F.date_add("first_monday", "offset").alias("week_start"))
 
 
 def source_week_over_week(sessions: DataFrame, events: DataFrame) -> DataFrame:
@@ -135,13 +131,12 @@ def source_week_over_week(sessions: DataFrame, events: DataFrame) -> DataFrame:
     grid = complete_weeks(events).withColumn("origin", F.explode(F.lit([*EVENT_CHANNELS, OVERALL])))
     weeks = Window.partitionBy("origin").orderBy("week_start")
     measures = ("sessions", "reached")
+    changes = {name: F.try_divide(F.col(name) - F.col(f"previous_{name}"), f"previous_{name}") for name in measures}
     return (
         grid.join(counts, ["week_start", "origin"], "left")
         .fillna(0)
         .withColumns({f"previous_{name}": F.lag(name).over(weeks) for name in measures})
-        .withColumns(
-            {f"{name}_change": F.expr(f"try_divide({name} - previous_{name}, previous_{name})") for name in measures}
-        )
+        .withColumns({f"{name}_change": change for name, change in changes.items()})
     )
 
 
@@ -155,7 +150,7 @@ def assistant_sessions(sessions: DataFrame, events: DataFrame, site: SiteSetting
     referred = pageviews.on_site(events, site).groupBy(*SESSION).agg(first_touch["assistant"].alias("assistant"))
     return (
         sessions.where(F.col("origin") != GOOGLE_ADS)
-        .join(referred.where("assistant IS NOT NULL"), SESSION)
+        .join(referred.where(F.col("assistant").isNotNull()), SESSION)
         .groupBy(week_start("start_date"), "assistant")
         .agg(F.count("*").alias("sessions"), F.count_if("reached").alias("reached"))
     )
@@ -164,7 +159,7 @@ def assistant_sessions(sessions: DataFrame, events: DataFrame, site: SiteSetting
 def recent_sessions(events: DataFrame, site: SiteSettings, days: int) -> DataFrame:
     """The distinct sessions with a page_view event in the feed's last ``days`` reporting days."""
     recent = in_last_days("event_date", days, pageviews.latest_event_date(events))
-    return pageviews.page_view_events(events, site).where(HAS_SESSION).where(recent).select(*SESSION).distinct()
+    return pageviews.page_view_events(events, site).where(has_session()).where(recent).select(*SESSION).distinct()
 
 
 def stage_weekly_rates(events: DataFrame, leads: DataFrame, site: SiteSettings) -> DataFrame:
@@ -195,7 +190,7 @@ def stage_weekly_rates(events: DataFrame, leads: DataFrame, site: SiteSettings)
     return (
         with_every(counts, "stage", list(STAGE_DAYS))
         .withColumn("window_days", window_days)
-        .selectExpr("stage", "window_days", "n", "n * 7 / window_days AS per_week")
+        .select("stage", "window_days", "n", (F.col("n") * 7 / F.col("window_days")).alias("per_week"))
     )
 
 
@@ -205,11 +200,11 @@ def cohort_rates(sessions: DataFrame, exported: DataFrame, lead_walk: DataFrame,
     Only outcomes matter here, so no funnel is built. ``exported`` are visits with their steps.
     """
     lead_cohorts = {"lead site sessions": F.col("touches_site"), "lead all sessions": F.lit(True)}
-    lead_sessions = lead_walk.where("view_no = 1").select(
+    lead_sessions = lead_walk.where(F.col("view_no") == 1).select(
         memberships(lead_cohorts).alias("cohort"), (F.col("ending") == BOOKED).alias("converts")
     )
     others = {
-        "all traffic": sessions.selectExpr("reached AS converts"),
+        "all traffic": sessions.select(F.col("reached").alias("converts")),
         "identified": exported.select(F.when(F.size("paths") > 0, converts(site)).alias("converts")),
     }
     counts = (
@@ -218,7 +213,7 @@ def cohort_rates(sessions: DataFrame, exported: DataFrame, lead_walk: DataFrame,
         .groupBy("cohort")
         .agg(F.count("converts").alias("sessions"), F.count_if("converts").alias("converted"))
     )
-    traffic_rate = F.expr("max(if(cohort = 'all traffic', rate, NULL))").over(Window.partitionBy())
+    traffic_rate = F.max(F.when(F.col("cohort") == "all traffic", F.col("rate"))).over(Window.partitionBy())
     return (
         with_every(counts, "cohort", [*others, *lead_cohorts])
         .withColumn("rate", F.try_divide("converted", "sessions"))
@@ -240,7 +235,7 @@ def signup_domain_split(signups: DataFrame, site: SiteSettings) -> DataFrame:
             F.count_if(domain.isNull()).alias("no_domain"),
         )
     )
-    return counts.withColumn("business_share", F.expr("business / signups"))
+    return counts.withColumn("business_share", F.col("business") / F.col("signups"))
 
 
 def monthly_ratio_index(
@@ -249,7 +244,7 @@ def monthly_ratio_index(
     """Signups and bookings per site visitor and month. Nobody is followed: it is an index, not a funnel."""
     calendar = (
         events.agg(F.trunc(F.max("event_date"), "month").alias("last_month"))
-        .where("last_month IS NOT NULL")
+        .where(F.col("last_month").isNotNull())
         .withColumn("offset", F.explode(F.sequence(F.lit(1 - months), F.lit(0))))
         .select(F.add_months("last_month", "offset").alias("month_start"))
     )
@@ -257,7 +252,7 @@ def monthly_ratio_index(
     counts = [
         page_views.groupBy(month_start("event_date")).agg(F.count_distinct("visitor_id").alias("visitors")),
         signups.groupBy(month_start("created_at")).agg(F.count("*").alias("signups")),
-        leads.where("booked").groupBy(month_start("submitted_at")).agg(F.count("*").alias("bookings")),
+        leads.where(F.col("booked")).groupBy(month_start("submitted_at")).agg(F.count("*").alias("bookings")),
     ]
     index = reduce(lambda joined, more: joined.join(more, "month_start", "left"), counts, calendar).fillna(0)
     return index.withColumns(
@@ -265,29 +260,29 @@ def monthly_ratio_index(
     )
 
 
+def with_streak(series: DataFrame, by: Sequence[str], amount: str) -> DataFrame:
+    """Add to weekly series without gaps their ``streak``: k after k weeks of growth, -k after k weeks of decline."""
+    weeks = Window.partitionBy(*by).orderBy("week_start")
+    direction = F.col("direction")
+    turns = ~direction.eqNullSafe(F.lag(direction).over(weeks))
+    return (
+        series.withColumn("direction", F.coalesce(F.signum(F.col(amount) - F.lag(amount).over(weeks)), F.lit(0)))
+        .withColumn("turned_in", F.max(F.when(turns, F.col("week_start"))).over(weeks))
+        .withColumn("streak", (direction * (F.datediff("week_start", "turned_in") / 7 + 1)).cast("int"))
+        .drop("direction", "turned_in")
+    )
+
+
 def usage_cohorts(usage: DataFrame, signups: DataFrame) -> DataFrame:
     """Per signup month and week: active accounts, minutes, and the ``streak`` of weeks of growth or decline."""
     cohorts = signups.select("account_id", F.date_format(F.to_date("created_at"), "yyyy-MM").alias("cohort"))
     totals = (
         usage.groupBy("account_id", week_start("usage_date"))
-        .agg(F.expr("coalesce(sum(used_seconds), 0)").alias("seconds"))
+        .agg(F.coalesce(F.sum("used_seconds"), F.lit(0)).alias("seconds"))
         .join(cohorts, "account_id", "left")
         .groupBy(F.coalesce("cohort", F.lit("unknown")).alias("cohort"), "week_start")
-        .agg(F.expr("count_if(seconds > 0)").alias("active_accounts"), F.sum("seconds").alias("seconds"))
+        .agg(F.count_if(F.col("seconds") > 0).alias("active_accounts"), F.sum("seconds").alias("seconds"))
     )
     last_week = usage.agg(week_start(F.max("usage_date"))).scalar()
-    weeks = Window.partitionBy("cohort").orderBy("week_start")
-    seconds, direction = F.col("seconds"), F.col("direction")
-    turns = ~direction.eqNullSafe(F.lag(direction).over(weeks))
-    return (
-        fill_gaps(totals, ["cohort"], "week_start", 7, until=last_week)
-        .withColumn("direction", F.coalesce(F.signum(seconds - F.lag(seconds).over(weeks)), F.lit(0)))
-        .withColumn("turned_in", F.max(F.when(turns, F.col("week_start"))).over(weeks))
-        .selectExpr(
-            "cohort",
-            "week_start",
-            "active_accounts",
-            "seconds / 60 AS minutes",
-            "int(direction * (datediff(week_start, turned_in) DIV 7 + 1)) AS streak",
-        )
-    )
+    series = with_streak(fill_gaps(totals, ["cohort"], "week_start", 7, until=last_week), ["cohort"], "seconds")
+    return series.select("cohort", "week_start", "active_accounts", (F.col("seconds") / 60).alias("minutes"), "streak")

@@ -39,7 +39,8 @@ class DocumentStore:
     def publish(self, documents: DataFrame) -> None:
         """Upsert documents by key, all at once. A repeated or an older build changes nothing."""
         stored = self._builds.read().groupBy("payload_key").agg(F.max("built_at").alias("stored_at"))
-        newer = documents.join(stored, "payload_key", "left").where("stored_at IS NULL OR built_at > stored_at")
+        is_newer = F.col("stored_at").isNull() | (F.col("built_at") > F.col("stored_at"))
+        newer = documents.join(stored, "payload_key", "left").where(is_newer)
         self._builds.append(uuid.uuid4().hex, newer)
 
     def builds(self) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +18,8 @@ _CONVERTIBLE = {("int", "bigint"), ("timestamp", "timestamp_ntz")}
 
 def _converted(name: str, declared: str) -> Column:
     if declared == "timestamp_ntz":
-        epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-        return (epoch + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(name)).alias(name)
+        epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+        return (epoch + F.lit(timedelta(microseconds=1)) * F.unix_micros(name)).alias(name)
     return F.col(name).cast(declared)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickwalk.functions.dates import week_start
 from clickwalk.functions.text import blank_to_null, is_filled
-from clickwalk.operators.pageviews import HAS_SESSION, SESSION, on_site
+from clickwalk.operators.pageviews import SESSION, has_session, on_site
 from clickwalk.reports.paid import UNTAGGED_ADS, with_campaign_label
 from clickwalk.settings import SiteSettings
 from clickwalk.sinks.scratch import materialize
@@ -32,7 +32,7 @@ class CampaignSessions(StreamJob):
         self._counts = SnapshotTable(spark, f"{folder}/counts", _DAY_AND_LABEL | {"sessions": "bigint"})
 
     def prepare(self, events: DataFrame) -> DataFrame:
-        clicks = on_site(events, self._site).where(HAS_SESSION).where(is_filled("click_id"))
+        clicks = on_site(events, self._site).where(has_session()).where(is_filled("click_id"))
         return clicks.select(
             *SESSION, "event_date", week_start("event_date"), blank_to_null("campaign_id").alias("campaign_id")
         )

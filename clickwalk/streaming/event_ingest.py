@@ -46,17 +46,19 @@ class EventIngest(StreamJob):
         )
         known = self._known_keys(self.events.partitions_of(rows), batch)
         judged = materialize(arrived.join(known, "event_key", "left").withColumn("is_new", F.isnull("known")))
+        stored = F.col("is_new") & F.col("reason").isNull()
+        quarantined = F.col("is_new") & F.col("reason").isNotNull()
         receipt = judged.groupBy("event_date").agg(
-            F.expr("sum(copies) AS received"),
-            F.expr("count_if(is_new AND reason IS NULL) AS stored"),
-            F.expr("count_if(is_new AND reason IS NOT NULL) AS quarantined"),
-            F.expr("sum(copies) - count_if(is_new) AS duplicates"),
-            F.expr("count_if(is_new AND reason IS NULL AND datediff(date(loaded_at), event_date) > 1) AS late"),
+            F.sum("copies").alias("received"),
+            F.count_if(stored).alias("stored"),
+            F.count_if(quarantined).alias("quarantined"),
+            (F.sum("copies") - F.count_if("is_new")).alias("duplicates"),
+            F.count_if(stored & (F.datediff(F.to_date("loaded_at"), "event_date") > 1)).alias("late"),
         )
         together(
             self.spark,
-            lambda: self.events.append(batch, judged.where("is_new AND reason IS NULL")),
-            lambda: self.quarantine.append(batch, judged.where("is_new AND reason IS NOT NULL")),
+            lambda: self.events.append(batch, judged.where(stored)),
+            lambda: self.quarantine.append(batch, judged.where(quarantined)),
             lambda: self._receipts.append(batch, receipt),
         )
 

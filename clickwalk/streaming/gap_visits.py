@@ -47,13 +47,13 @@ class GapVisits(StreamJob):
         self._spans = SnapshotTable(spark, f"{folder}/visits", _VISIT | {"week_start": "date"}, partition="week_start")
 
     def prepare(self, events: DataFrame) -> DataFrame:
-        views = page_view_events(events, self._site).where("visitor_id IS NOT NULL")
-        return views.selectExpr(
+        views = page_view_events(events, self._site).where(F.col("visitor_id").isNotNull())
+        return views.select(
             "visitor_id",
-            "ts AS started_at",
-            "ts AS ended_at",
-            "1 AS views",
-            "int(session_id IS NULL) AS untracked_views",
+            F.col("ts").alias("started_at"),
+            F.col("ts").alias("ended_at"),
+            F.lit(1).alias("views"),
+            F.col("session_id").isNull().cast("int").alias("untracked_views"),
         )
 
     def apply(self, batch: str, rows: DataFrame) -> None:

@@ -21,7 +21,8 @@ def session_shard() -> Column:
     Session ids are start times, so this is the week in which a session began and a delivery touches few
     shards. Other ids cost pruning, not correctness: a session's rows always share a shard.
     """
-    return F.expr(f"int(pmod(session_id DIV {_WEEK_SECONDS}, {_SESSION_SHARDS}))").alias("shard")
+    week = (F.col("session_id") / _WEEK_SECONDS).cast("bigint")
+    return F.pmod(week, F.lit(_SESSION_SHARDS)).cast("int").alias("shard")
 
 
 class StreamJob(ABC):

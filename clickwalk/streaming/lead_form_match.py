@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +30,7 @@ def match_form_views(leads: DataFrame, views: DataFrame, lookback: Column) -> Da
     with a view, and a robot with many of both costs no more than their sum.
     """
     tracked = is_filled("visitor_id")
-    just_before = F.col("submitted_at") - lookback - F.expr("INTERVAL 1 MICROSECOND")
+    just_before = F.col("submitted_at") - lookback - F.lit(timedelta(microseconds=1))
     probes = (
         leads.where(tracked)
         .withColumnRenamed("ts", "submitted_at")
@@ -69,12 +71,12 @@ class LeadFormMatch(StreamJob):
 
     def prepare(self, events: DataFrame, leads: DataFrame) -> DataFrame:
         form_views = site_views(events, self._site).where(F.col("path") == self._site.form_path).drop("path")
-        submissions = leads.selectExpr("lead_id", "visitor_id", "submitted_at AS ts")
+        submissions = leads.select("lead_id", "visitor_id", F.col("submitted_at").alias("ts"))
         return form_views.unionByName(submissions, allowMissingColumns=True).select("*", week_start("ts"))
 
     def apply(self, batch: str, rows: DataFrame) -> None:
         rows = materialize(rows)
-        new_views, new_leads = rows.where("lead_id IS NULL"), rows.where("lead_id IS NOT NULL")
+        new_views, new_leads = rows.where(F.col("lead_id").isNull()), rows.where(F.col("lead_id").isNotNull())
         self._views.append(batch, new_views)
 
         waiting = self._matches.read(self._weeks_within(new_views, self._lookback))

@@ -55,7 +55,7 @@ class SessionCounts(StreamJob):
         return self._counts.read()
 
     def _totals(self, counts: DataFrame) -> DataFrame:
-        return counts.groupBy(*self._key).agg(F.sum("n").alias("n")).where("n != 0")
+        return counts.groupBy(*self._key).agg(F.sum("n").alias("n")).where(F.col("n") != 0)
 
 
 class LiveFunnel(SessionCounts):
