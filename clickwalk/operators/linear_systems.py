@@ -1,46 +1,58 @@
 """The sparse linear systems of absorbing Markov chains, many at once and of any size.
 
-Each state has the equation ``diagonal * x[state] = constant + sum(weight * x[neighbour])``. A system
-whose measured size fits a task is solved inside one, side by side with the others. A larger one is
-solved by joins, and never comes together anywhere.
-
-Both ways repeat the same cycle. A few Jacobi sweeps spread the residual along the links; reduced rank
-extrapolation (Sidi, "Vector Extrapolation Methods with Applications", 2017) jumps ahead from them; and
-the busiest states are solved exactly. Sweeps alone would need about as many passes as the longest
-session has views, which is hopeless once a robot has circled a few pages a million times.
+Each state has the equation ``diagonal * x[state] = constant + sum(weight * x[neighbour])``. The states of a system
+are dealt into blocks of bounded size. In a *sweep*, tasks solve all blocks exactly and side by side, and only the
+values at the blocks' borders are exchanged (block Jacobi iteration).
+
+Sweeps alone would need about as many passes as the longest session has views, which is hopeless once a robot has
+circled the site a thousand times. Three things keep their number small:
+
+* The busiest states share one block, the *core*, which most walks never leave.
+* A page that nearly always leads to the same next one is a *corridor*. Its equation is rewritten to lead straight
+  to the core, in steps that each double the distance covered.
+* After every few sweeps, reduced rank extrapolation (Sidi, "Vector Extrapolation Methods with Applications", 2017)
+  adds what many more of them would have.
 """
 
 from __future__ import annotations
 
+import math
+import sys
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickwalk.errors import ConvergenceError
-from clickwalk.operators import relaxation
-from clickwalk.operators.ranking import top_per_group
-from clickwalk.operators.skew import SALT, find_hot_keys
-from clickwalk.sinks.scratch import materialize
+from clickwalk.sinks.scratch import materialize, release, scratch_scope
 from clickwalk.sources.literals import literal_rows
 from clickwalk.sources.schemas import ddl
 
-TASK_SYSTEM_BYTES = "spark.clickwalk.taskSystemBytes"
+BLOCK_STATES = "spark.clickwalk.blockStates"
 
-_BYTES_PER_ROW = 64
-_SWEEPS = 8
-_CORE_STATES = 1000
+# A system is solved when a sweep changes no value by more than this share of it.
+_TOLERANCE = 1e-12
+_SWEEPS_PER_CYCLE = 8
+# A link that takes more than this share of a state's traffic makes it a corridor.
+_CORRIDOR_SHARE = 0.5
+_MAX_DOUBLINGS = 40
+# Inside a block, so many terms of the series are tried before its matrix is factorised.
+_SERIES_TERMS = 1000
+# A walk with more expected steps than this never ends; only rounding has kept its matrix from being singular.
+_ENDLESS = 1e13
 
 # The task code travels with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(relaxation)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 @dataclass(frozen=True)
 class LinearSystems:
-    """Systems of equations that are told apart by the ``system`` columns.
+    """Systems of equations that are told apart by the ``system`` columns, of which there are few.
 
     Attributes:
         states: One row per system and ``state``, with its ``diagonal`` and one constant per unknown, all
@@ -51,152 +63,190 @@ class LinearSystems:
 
     states: DataFrame
     links: DataFrame
-    system: Sequence[str]
+    system: list[str]
     unknowns: Sequence[str]
 
 
-def solve(systems: LinearSystems, max_cycles: int = 100) -> DataFrame:
-    """The ``states`` with the solutions in place of the constants. Fails if any has not converged."""
-    is_large = _too_large_for_a_task(systems)
-    if is_large is None:
-        return _solve_in_tasks(systems)
-    small, large = (
-        replace(systems, states=systems.states.where(kept), links=systems.links.where(kept))
-        for kept in (~is_large, is_large)
-    )
-    return _solve_in_tasks(small).unionByName(_JoinSolver(large).run(max_cycles))
-
-
-def _too_large_for_a_task(systems: LinearSystems) -> Column | None:
-    """A condition that picks the rows of the oversized systems, or None if there is no such system."""
-    limit = int(systems.states.sparkSession.conf.get(TASK_SYSTEM_BYTES, str(256 * 2**20)))
-    system = F.xxhash64(*systems.system)
-
-    def sizes(rows: DataFrame, *names: str) -> DataFrame:
-        return rows.select(system.alias("system"), sum(map(F.octet_length, names), _BYTES_PER_ROW).alias("bytes"))
+def _deal_into_blocks(systems: LinearSystems, block_states: int) -> tuple[DataFrame, DataFrame]:
+    """The states with their ``block``, and the links with the blocks of both ends, all divided by the diagonal.
 
-    rows = sizes(systems.states, "state").unionByName(sizes(systems.links, "state", "neighbour"))
-    oversized = rows.groupBy("system").agg(F.sum("bytes").alias("bytes")).where(F.col("bytes") > limit).collect()
-    return system.isin([row.system for row in oversized]) if oversized else None
-
-
-def _solve_in_tasks(systems: LinearSystems) -> DataFrame:
-    solve_table, unknowns = relaxation.solve_table, list(systems.unknowns)
-    # Both sides descend from one table, and cogroup needs their columns to be told apart.
-    links = systems.links.toDF(*systems.links.columns)
-    return (
-        systems.states.groupBy(*systems.system)
-        .cogroup(links.groupBy(*systems.system))
-        .applyInArrow(lambda states, links: solve_table(states, links, unknowns), systems.states.schema.toNullable())
-    )
-
-
-class _JoinSolver:
-    """Iterates with the links left in place, so that only the much smaller table of states is shuffled.
-
-    For each unknown ``u`` the states carry the estimate ``x_u`` and this cycle's residuals, the array
-    ``r_u``. They are stored after every sweep, so a lost executor costs one sweep at most.
+    The core, block 0, is a sample of the states weighted by traffic. So besides the hubs it holds pages all along
+    any much-used corridor. Priorities are counted by level, which finds the highest without sorting the states.
     """
-
-    def __init__(self, systems: LinearSystems) -> None:
-        self._systems = systems
-        self._system, self._unknowns = list(systems.system), systems.unknowns
-        self._key = [*systems.system, "state"]
-        # A large share of all links can lead to one page, typically the homepage.
-        self._hubs = find_hot_keys(systems.links, [*systems.system, "neighbour"])
-        self._link_key = [*self._hubs.columns, SALT]
-        self._links = (
-            self._hubs.spread(systems.links).repartition(*self._link_key).sortWithinPartitions(*self._link_key)
-        )
-
-    def run(self, max_cycles: int) -> DataFrame:
-        states = materialize(self._systems.states.withColumns({f"x_{u}": F.lit(0.0) for u in self._unknowns}))
-        core = self._core(states)
-        self._links.persist()
-        try:
-            for _ in range(max_cycles):
-                states = self._with_residuals(states)
-                if states.where(F.col("error") > relaxation.TOLERANCE).isEmpty():
-                    solved = states.withColumns({u: F.col(f"x_{u}") for u in self._unknowns})
-                    return solved.select(*self._systems.states.columns)
-                for _ in range(_SWEEPS):
-                    states = self._sweep(states)
-                states = self._settle(self._extrapolate(states), core)
-        finally:
-            self._links.unpersist()
-        raise ConvergenceError(f"the chains have not converged after {max_cycles} cycles")
-
-    def _core(self, states: DataFrame) -> LinearSystems:
-        """The busiest states of each system with the links among them: few enough for one task."""
-        busiest = top_per_group(states, self._system, [F.desc("diagonal"), F.col("state")], _CORE_STATES)
-        names = materialize(busiest.select(*self._key))
-        links = self._systems.links
-        for end in ("state", "neighbour"):
-            links = links.join(F.broadcast(names.withColumnRenamed("state", end)), [*self._system, end], "left_semi")
-        return replace(self._systems, states=names, links=materialize(links))
-
-    def _pull(self, states: DataFrame, values: Mapping[str, Column]) -> DataFrame:
-        """Add, under each name, the weighted sum of a value over a state's neighbours, per diagonal."""
-        offered = states.select(
-            *self._system, F.col("state").alias("neighbour"), *(value.alias(name) for name, value in values.items())
+    system, key = systems.system, [*systems.system, "state"]
+    luck = (F.pmod(F.xxhash64("state"), F.lit(1 << 30)) + 1) / (1 << 30)
+    ranked = systems.states.withColumn("level", F.floor(16 * F.log2(F.col("diagonal") / luck)))
+    whole_system = Window.partitionBy(*system)
+    levels = (
+        ranked.groupBy(*system, "level")
+        .count()
+        .withColumn("in_core", F.sum("count").over(whole_system.orderBy(F.desc("level"))) <= block_states)
+        .withColumn("others", F.sum(F.when(~F.col("in_core"), F.col("count"))).over(whole_system))
+    )
+    block = F.when(F.col("in_core"), 0).otherwise(1 + F.pmod(F.hash("state"), F.ceil(F.col("others") / block_states)))
+    states = materialize(
+        ranked.join(F.broadcast(levels), [*system, "level"])
+        .select(*systems.states.columns, block.alias("block"))
+        .withColumns({name: F.col(name) / F.col("diagonal") for name in systems.unknowns})
+    )
+    neighbours = states.select(*system, F.col("state").alias("neighbour"), F.col("block").alias("neighbour_block"))
+    # Nothing relies on the partitioning of these joins, so adaptive execution may split the links of a hub.
+    links = (
+        systems.links.join(states.select(*key, "block", "diagonal"), key)
+        .join(neighbours, [*system, "neighbour"])
+        .repartition(*key, "neighbour")
+        .groupBy(*key, "block", "neighbour", "neighbour_block")
+        .agg((F.sum("weight") / F.max("diagonal")).alias("share"))
+    )
+    return states, materialize(links)
+
+
+def _bypass_corridors(states: DataFrame, links: DataFrame, systems: LinearSystems) -> tuple[DataFrame, DataFrame]:
+    """The same equations, but with that of the next state put in wherever a corridor does not yet end in the core."""
+    system, key = systems.system, [*systems.system, "state"]
+    leads_on = (F.col("share") > _CORRIDOR_SHARE) & (F.col("neighbour_block") != 0)
+    for _ in range(_MAX_DOUBLINGS):
+        steps = links.where(leads_on).select(*key, "block", F.col("neighbour").alias("via"), "share")
+        if steps.isEmpty():
+            break
+        as_next = [*system, F.col("state").alias("via"), F.struct("*").alias("next")]
+        constants = steps.join(states.select(*as_next), [*system, "via"])
+        onward_links = steps.join(links.select(*as_next), [*system, "via"])
+        gains = {name: F.coalesce(F.col("share") * F.col("next")[name], F.lit(0)) for name in systems.unknowns}
+        longer_links = onward_links.select(
+            *key, "block", "next.neighbour", "next.neighbour_block", F.col("share") * F.col("next.share")
         )
-        sums = (
-            self._links.join(self._hubs.replicate(offered), self._link_key)
-            .groupBy(*self._key)
-            .agg(*(F.expr(f"sum(weight * {name})").alias(name) for name in values))
+        replaced = states, links
+        states = materialize(
+            states.join(constants.drop("block"), key, "left")
+            .withColumns({name: F.col(name) + gain for name, gain in gains.items()})
+            .select(*states.columns)
         )
-        return states.join(sums, self._key, "left").withColumns(
-            {name: F.expr(f"coalesce({name}, 0) / diagonal") for name in values}
+        links = materialize(
+            links.where(~leads_on)
+            .union(longer_links)
+            .groupBy(*key, "block", "neighbour", "neighbour_block")
+            .agg(F.sum("share").alias("share"))
         )
+        release(*replaced)
+    return states, links
+
+
+def _solve_block(states: pa.Table, links: pa.Table, columns: Sequence[str]) -> pa.Table:
+    """One block's ``states`` with the solutions in place of the constants in ``columns``; infinite without any."""
+    names = states["state"].combine_chunks()
+    state, neighbour = (pc.index_in(links[end], names).to_numpy() for end in ("state", "neighbour"))
+    share, constants = links["share"].to_numpy(), np.array([states[name].to_numpy() for name in columns])
+    scale = abs(constants).max(axis=1, keepdims=True)
+    solutions, terms = constants.copy(), constants
+    for _ in range(_SERIES_TERMS):
+        terms = np.array([np.bincount(state, share * term[neighbour], len(names)) for term in terms])
+        solutions += terms
+        if (abs(terms) <= np.finfo(float).eps * scale).all():
+            break
+    else:
+        matrix = np.eye(len(names))
+        matrix[state, neighbour] -= share
+        try:
+            solutions = np.linalg.solve(matrix, constants.T).T.copy()
+        except np.linalg.LinAlgError:
+            solutions[:] = math.inf
+        solutions[abs(solutions) > _ENDLESS * scale] = math.inf
+    for name, solution in zip(columns, solutions, strict=True):
+        states = states.set_column(states.schema.get_field_index(name), name, pa.array(solution))
+    return states
+
+
+def _pull(states: DataFrame, borders: DataFrame, system: list[str], values: Mapping[str, Column]) -> DataFrame:
+    """Add, under each name, what a state gets of a value from its neighbours in other blocks."""
+    offered = states.withColumns(values).select(*system, F.col("state").alias("neighbour"), *values)
+    pulled = (
+        borders.join(offered, [*system, "neighbour"])
+        .groupBy(*system, "state")
+        .agg(*(F.sum(F.col("share") * F.col(name)).alias(name) for name in values))
+    )
+    return states.join(pulled, [*system, "state"], "left").fillna(0.0, list(values))
 
-    def _with_residuals(self, states: DataFrame) -> DataFrame:
-        pulled, residuals, errors = {}, {}, []
-        for u in self._unknowns:
-            pulled |= {f"sum_{u}": F.col(f"x_{u}"), f"size_{u}": F.abs(f"x_{u}")}
-            residual = F.expr(f"{u} / diagonal + sum_{u} - x_{u}")
-            error = F.abs(residual) / F.expr(f"1 + abs(x_{u}) + size_{u}")
-            residuals[f"r_{u}"] = F.array(F.when(error > relaxation.NOISE, residual).otherwise(0.0))
-            errors.append(error)
-        measured = self._pull(states, pulled).withColumns({**residuals, "error": F.array_max(F.array(*errors))})
-        return materialize(measured.drop(*pulled))
-
-    def _sweep(self, states: DataFrame) -> DataFrame:
-        pulled = {f"next_{u}": F.element_at(f"r_{u}", -1) for u in self._unknowns}
-        appended = {f"r_{u}": F.array_append(f"r_{u}", F.col(f"next_{u}")) for u in self._unknowns}
-        return materialize(self._pull(states, pulled).withColumns(appended).drop(*pulled))
-
-    def _extrapolate(self, states: DataFrame) -> DataFrame:
-        """Move each estimate by the best mix of its residuals, and reduce ``r_u`` to what is left."""
-        terms = [f"(r[{sweep}] - r[{sweep + 1}])" for sweep in range(_SWEEPS)] + [f"r[{_SWEEPS}]"]
-        products = ", ".join(f"sum(diagonal * {left} * {right})" for left in terms for right in terms)
-        residuals = states.unpivot([*self._system, "diagonal"], [f"r_{u}" for u in self._unknowns], "name", "r")
-        grams = residuals.groupBy(*self._system, "name").agg(F.expr(f"array({products})").alias("gram"))
-
-        mixes: dict[tuple, dict] = {}
-        for *system, name, gram in grams.collect():
-            row = mixes.setdefault(tuple(system), dict(zip(self._system, system, strict=True)))
-            row[f"step_{name}"], row[f"left_{name}"] = relaxation.extrapolate(np.reshape(gram, (len(terms), -1)))
-        columns = {f"{mix}_r_{u}": "array<double>" for u in self._unknowns for mix in ("step", "left")}
-        schema = ddl(dict(states.select(*self._system).dtypes) | columns)
-
-        def mixed(mix: str, u: str) -> Column:
-            parts = F.zip_with(f"{mix}_r_{u}", f"r_{u}", lambda weight, residual: weight * residual)
-            return F.aggregate(parts, F.lit(0.0), lambda total, part: total + part)
-
-        moved = {f"x_{u}": F.col(f"x_{u}") + mixed("step", u) for u in self._unknowns}
-        left = {f"r_{u}": mixed("left", u) for u in self._unknowns}
-        one_row_per_system = F.broadcast(literal_rows(states.sparkSession, mixes.values(), schema))
-        return materialize(states.join(one_row_per_system, self._system).withColumns(moved | left).drop(*columns))
-
-    def _settle(self, states: DataFrame, core: LinearSystems) -> DataFrame:
-        """Absorb the remaining residuals: exactly among the core states, and as one more sweep elsewhere."""
-        unsettled = states.join(F.broadcast(core.states), self._key, "left_semi").select(
-            *self._key, "diagonal", *(F.expr(f"r_{u} * diagonal").alias(f"exact_{u}") for u in self._unknowns)
-        )
-        corrections = [f"exact_{u}" for u in self._unknowns]
-        exact = _solve_in_tasks(replace(core, states=unsettled, unknowns=corrections)).drop("diagonal")
-        return (
-            states.join(F.broadcast(materialize(exact)), self._key, "left")
-            .withColumns({f"x_{u}": F.expr(f"x_{u} + coalesce(exact_{u}, r_{u})") for u in self._unknowns})
-            .drop(*corrections)
-        )
+
+def _sweep(states: DataFrame, links: DataFrame, systems: LinearSystems, number: int) -> DataFrame:
+    """Improve the estimate ``x_u`` of each unknown ``u``, and append what that changed to its cycle's ``changes_u``.
+
+    A cycle's first sweep goes back to the equations, so that rounding errors do not pile up. The others only pass
+    on the last change, which keeps all digits of it however small it is.
+    """
+    system, unknowns = systems.system, systems.unknowns
+    opens_cycle, is_inner = number % _SWEEPS_PER_CYCLE == 0, F.col("block") == F.col("neighbour_block")
+    offered = {f"new_{u}": F.col(f"x_{u}") if opens_cycle else F.element_at(f"changes_{u}", -1) for u in unknowns}
+    if number == 0:
+        states = states.withColumns({f"{prefix}_{u}": F.lit(0.0) for prefix in ("x", "new") for u in unknowns})
+    else:
+        states = _pull(states, links.where(~is_inner), system, offered)
+    if opens_cycle:
+        states = states.withColumns({f"new_{u}": F.col(f"new_{u}") + F.col(u) for u in unknowns})
+
+    columns = list(offered)
+    solved = (
+        states.groupBy(*system, "block")
+        .cogroup(links.where(is_inner).toDF(*links.columns).groupBy(*system, "block"))
+        .applyInArrow(lambda block, inner: _solve_block(block, inner, columns), states.schema.toNullable())
+    )
+    for u in unknowns:
+        x, new = F.col(f"x_{u}"), F.col(f"new_{u}")
+        if opens_cycle:
+            solved = solved.withColumns({f"x_{u}": new, f"changes_{u}": F.array(new - x)})
+        else:
+            solved = solved.withColumns({f"x_{u}": x + new, f"changes_{u}": F.array_append(f"changes_{u}", new)})
+    return solved.drop(*columns)
+
+
+def _extrapolate(states: DataFrame, systems: LinearSystems) -> DataFrame:
+    """Add to each estimate the mix of a cycle's changes that, by least squares, leaves the least still to come."""
+    system, unknowns, last = systems.system, systems.unknowns, _SWEEPS_PER_CYCLE - 1
+    changes = states.unpivot([*system, "diagonal"], [f"changes_{u}" for u in unknowns], "name", "changes")
+    terms = [F.col("changes")[sweep] - F.col("changes")[sweep + 1] for sweep in range(last)] + [F.col("changes")[last]]
+    products = (F.sum(F.col("diagonal") * left * right) for left in terms[:-1] for right in terms)
+
+    mixes: dict[tuple, dict] = {}
+    for *which, name, sums in changes.groupBy(*system, "name").agg(F.array(*products)).collect():
+        gram, target = np.hsplit(np.reshape(sums, (last, -1)), [last])
+        norms = np.sqrt(np.where(np.diag(gram) > 0, np.diag(gram), 1))
+        mix = np.linalg.lstsq(gram / norms / norms[:, None], target.ravel() / norms, rcond=1e-13)[0] / norms
+        mixes.setdefault(tuple(which), dict(zip(system, which, strict=True)))[f"mix_{name}"] = mix
+
+    mix_columns = {f"mix_changes_{u}": "array<double>" for u in unknowns}
+    schema = ddl(dict(states.select(*system).dtypes) | mix_columns)
+    moved = states.join(F.broadcast(literal_rows(states.sparkSession, mixes.values(), schema)), system)
+    for u in unknowns:
+        parts = (F.col(f"mix_changes_{u}")[sweep] * F.col(f"changes_{u}")[sweep + 1] for sweep in range(last))
+        moved = moved.withColumn(f"x_{u}", F.col(f"x_{u}") + sum(parts))
+    return moved.drop(*mix_columns)
+
+
+def solve(systems: LinearSystems, max_sweeps: int = 400) -> DataFrame:
+    """The ``states`` with the solutions in place of the constants.
+
+    Every sweep is stored and the one before it removed, so a lost executor costs one sweep at most. The
+    ``BLOCK_STATES`` setting, 4096 by default, says how many states a task solves together.
+
+    Raises:
+        ConvergenceError: if a system has no solution, or ``max_sweeps`` have not reached it.
+    """
+    block_states = int(systems.states.sparkSession.conf.get(BLOCK_STATES, "4096"))
+    estimates = {u: F.col(f"x_{u}") for u in systems.unknowns}
+    changed = (F.abs(F.element_at(f"changes_{u}", -1)) / (1 + F.abs(x)) for u, x in estimates.items())
+    greatest_change = F.max(F.array_max(F.array(*changed)))
+    with scratch_scope() as keep:
+        states, links = _bypass_corridors(*_deal_into_blocks(systems, block_states), systems)
+        has_borders = not links.where(F.col("block") != F.col("neighbour_block")).isEmpty()
+        for number in range(max_sweeps):
+            before = states
+            if number and number % _SWEEPS_PER_CYCLE == 0:
+                states = _extrapolate(states, systems)
+            states = materialize(_sweep(states, links, systems, number))
+            release(before)
+            change = states.agg(greatest_change).first()[0] or 0.0
+            if not math.isfinite(change):
+                raise ConvergenceError("a chain has states from which no walk ever ends")
+            if change <= _TOLERANCE or not has_borders:
+                return keep(states).withColumns(estimates).select(*systems.states.columns)
+    raise ConvergenceError(f"the chains have not converged after {max_sweeps} sweeps")

@@ -4,14 +4,13 @@ from collections import Counter
 from random import Random
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from clickwalk.errors import ConvergenceError
-from clickwalk.operators import markov, relaxation
+from clickwalk.operators import linear_systems, markov
 from clickwalk.operators.graph import BOOKED_END, LOST_END
-from clickwalk.operators.linear_systems import TASK_SYSTEM_BYTES, LinearSystems, solve
+from clickwalk.operators.linear_systems import BLOCK_STATES, LinearSystems, solve
 from clickwalk.sources.literals import literal_rows
 from tests.builders import rows
 from tests.comparison import assert_same_rows
@@ -89,33 +88,63 @@ def test_reloads_do_not_change_gravity(spark):
     assert_same_rows(rows(solved, "page", "gravity"), [("A", 0.44), ("G", 0.6)])
 
 
-@pytest.mark.parametrize("kappa", [0, 2])
-def test_a_long_tail_with_a_circling_robot_inside_a_task(spark, kappa):
-    sessions = long_tail_sessions()
-    solved = markov.page_gravity(chains_of(spark, only=sessions), [kappa])
-    assert_same_rows(rows(solved, *OUTLOOK), dense_solution(sessions, kappa))
+def dense_solutions(models):
+    return [
+        (model, kappa, *state)
+        for model, sessions in models.items()
+        for kappa in (0, 2)
+        for state in dense_solution(sessions, kappa)
+    ]
+
+
+def circle_of_equations(spark, size, leak):
+    """States that each hand on all their traffic but for the ``leak`` to the next two."""
+    states = [(1, str(state), 2 + leak, 1.0) for state in range(size)]
+    links = [(1, str(state), str((state + step) % size), 1.0) for state in range(size) for step in (1, 2)]
+    return LinearSystems(
+        literal_rows(spark, states, "id int, state string, diagonal double, x double"),
+        literal_rows(spark, links, "id int, state string, neighbour string, weight double"),
+        ["id"],
+        ["x"],
+    )
 
 
-def test_an_oversized_chain_is_solved_by_joins_beside_a_small_one(spark, at_scale, configure):
-    configure(TASK_SYSTEM_BYTES, 1000)
+@pytest.mark.parametrize("block_states", [4096, 500])
+def test_a_long_tail_with_a_circling_robot_beside_a_small_chain(spark, configure, block_states):
+    configure(BLOCK_STATES, block_states)
     models = {"large": long_tail_sessions(), "small": FOUR_SESSIONS}
-    expected = [(model, *state) for model, sessions in models.items() for state in dense_solution(sessions, 2)]
-    assert_same_rows(rows(markov.page_gravity(chains_of(spark, **models)), "model", *OUTLOOK), expected)
+    solved = markov.page_gravity(chains_of(spark, **models), [0, 2])
+    assert_same_rows(rows(solved, "model", "kappa", *OUTLOOK), dense_solutions(models))
+
+
+def test_robots_that_circle_thousands_of_pages_across_many_blocks(spark, at_scale, configure):
+    configure(BLOCK_STATES, 600)
+    models = {
+        f"circle of {size}": [*FOUR_SESSIONS, ([f"r{page}" for page in range(size)] * 1000 + ["A", "G"], True)]
+        for size in (2000, 5000)
+    }
+    solved = markov.page_gravity(chains_of(spark, **models), [0, 2])
+    assert_same_rows(rows(solved, "model", "kappa", *OUTLOOK), dense_solutions(models))
+
+
+def test_a_chain_without_a_way_out_is_refused(spark):
+    with pytest.raises(ConvergenceError, match="no walk ever ends"):
+        solve(circle_of_equations(spark, size=7, leak=0.0))
 
 
-def test_joins_fail_rather_than_return_unconverged_values(spark, configure):
-    configure(TASK_SYSTEM_BYTES, 1)
-    states = literal_rows(spark, [(1, "a", 2.0, 1.0)], "id int, state string, diagonal double, x double")
-    links = literal_rows(spark, [], "id int, state string, neighbour string, weight double")
-    with pytest.raises(ConvergenceError):
-        solve(LinearSystems(states, links, ["id"], ["x"]), max_cycles=0)
+def test_an_unconverged_solve_fails_and_never_holds_more_than_three_tables(spark, configure, tmp_path, monkeypatch):
+    held, release = [], linear_systems.release
 
+    def count_and_release(*tables):
+        held.append(len(list(tmp_path.iterdir())))
+        release(*tables)
 
-def test_a_task_fails_rather_than_return_unconverged_values():
-    states = pa.table({"state": ["a", "b"], "diagonal": [1.0, 1.0], "x": [1.0, 1.0]})
-    endless = pa.table({"state": ["a", "b"], "neighbour": ["b", "a"], "weight": [1.0, 1.0]})
-    with pytest.raises((ArithmeticError, np.linalg.LinAlgError)):
-        relaxation.solve_table(states, endless, ["x"])
+    configure(BLOCK_STATES, 10)
+    monkeypatch.setattr("clickwalk.sinks.scratch.shared_folder", lambda _spark: str(tmp_path))
+    monkeypatch.setattr(linear_systems, "release", count_and_release)
+    with pytest.raises(ConvergenceError, match="after 4 sweeps"):
+        solve(circle_of_equations(spark, size=40, leak=0.001), max_sweeps=4)
+    assert held == [3] * 4 and not list(tmp_path.iterdir())
 
 
 @pytest.mark.parametrize(
