@@ -1,77 +1,43 @@
-"""Logistic regression on named features, and the measures by which scores are judged."""
+"""Logistic regression on hashed features, and the measures by which scores are judged."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickwalk.functions.text import or_empty
 from clickwalk.operators import sequences as seq
-from clickwalk.operators.ranking import top_values
 from clickwalk.operators.sequences import OrderedGroups
 from clickwalk.operators.skew import settled
 from clickwalk.sinks.scratch import materialize
 
 
-def feature(name: Column | str, value: Column) -> Column:
-    """One element of a ``features`` array. A row holds each name at most once; absent names count as 0."""
-    return F.struct(F.lit(name).alias("name"), value.cast("double").alias("value"))
+def with_logistic_score(
+    rows: DataFrame, training: Column, features: Sequence[str], label: str, slots: int = 1 << 18, ridge: float = 4.0
+) -> DataFrame:
+    """Add to every row the ``score`` of a model that is fitted to the boolean ``label`` of the ``training`` rows.
 
-
-def categories(**columns: Column) -> Column:
-    """A ``features`` array with one indicator per column, named after the column and its value."""
-    names = (F.concat(F.lit(f"{name}="), or_empty(value.cast("string"))) for name, value in columns.items())
-    return F.array(*(feature(name, F.lit(1)) for name in names))
-
-
-@dataclass(frozen=True)
-class LogisticModel:
-    """A fitted model, small enough to read and to score with a column expression."""
-
-    intercept: float
-    weights: Mapping[str, float]
-
-    def score(self) -> Column:
-        """The probability for a row's ``features``. Names that the model doesn't know add nothing."""
-        log_odds = F.lit(self.intercept)
-        if self.weights:
-            weights = F.map_from_arrays(F.lit(list(self.weights)), F.lit(list(self.weights.values())))
-            log_odds = F.aggregate(
-                "features",
-                log_odds,
-                lambda total, item: total + F.coalesce(weights[item["name"]] * item["value"], F.lit(0.0)),
-            )
-        return 1 / (1 + F.exp(-log_odds))
-
-
-def fit_logistic(training: DataFrame, label: str, max_features: int = 100, ridge: float = 4.0) -> LogisticModel:
-    """Fit the ``max_features`` most frequent ``features`` to a boolean label.
-
-    ``ridge`` is the precision of a prior that pulls weights to 0, so it fades as the data grows. Equal
-    rows are merged first, which leaves few when the features are categories.
+    Every value of a text or boolean feature, however rare, gets a weight in one of the hashed ``slots``. So does
+    each numeric feature, and a null adds nothing. ``ridge`` is the precision of a prior that pulls the weights
+    to 0, so it fades as the data grows. Equal rows are merged first, which leaves few when all are categories.
     """
-    cells = materialize(training.groupBy("features", F.col(label).cast("double").alias("label")).count())
-    rows, positives = cells.selectExpr("coalesce(sum(count), 0)", "coalesce(sum(count * label), 0)").first()
-    names = top_values(cells.select(F.inline("features"), "count"), "name", max_features, "count")
-    if not names or positives in (0, rows):
-        return LogisticModel(math.log((positives + 1) / (rows - positives + 1)), {})
+    cells = materialize(rows.where(training).groupBy(*features, F.col(label).cast("double").alias(label)).count())
+    totals = dict(cells.groupBy(label).agg(F.sum("count")).collect())
+    if len(totals) < 2:
+        return rows.withColumn("score", F.lit((totals.get(1, 0) + 1) / (sum(totals.values()) + 2)))
 
-    values = F.transform(F.lit(names), lambda name: F.coalesce(F.col("by_name")[name], F.lit(0.0)))
-    vectors = cells.withColumn("by_name", F.map_from_entries("features")).select(
-        array_to_vector(values).alias("features"), "label", "count"
-    )
+    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=slots)
     # MLlib weighs the penalty against the mean loss, where the prior weighs against the total.
-    regression = LogisticRegression(weightCol="count", regParam=ridge / rows, standardization=False)
-    fitted = regression.fit(vectors)
+    regression = LogisticRegression(
+        labelCol=label, weightCol="count", regParam=ridge / sum(totals.values()), standardization=False
+    )
+    predicted = regression.fit(hasher.transform(cells)).transform(hasher.transform(rows))
     # Tasks finish in any order, which moves the last digits of a sum; dropping them makes scores repeatable.
-    weights = {name: round(float(weight), 6) for name, weight in zip(names, fitted.coefficients, strict=True)}
-    return LogisticModel(round(fitted.intercept, 6), weights)
+    return predicted.select(*rows.columns, F.round(vector_to_array(F.col("probability"))[1], 7).alias("score"))
 
 
 def score_quality(scored: DataFrame, label: str, scores: Sequence[str]) -> DataFrame:
@@ -88,14 +54,16 @@ def score_quality(scored: DataFrame, label: str, scores: Sequence[str]) -> DataF
         .agg(F.count_if(positive).alias("yes"), F.count_if(~positive).alias("no"))
     )
     ranked = OrderedGroups.of(settled(levels), ["scorer"], ["level"]).annotate(no_so_far=seq.running_sum("no"))
-    squared_error = F.expr("sum(yes * pow(1 - level, 2) + no * pow(level, 2)) / sum(yes + no)")
+    yes, no, level = F.col("yes"), F.col("no"), F.col("level")
+    squared_error = F.sum(yes * (1 - level) ** 2 + no * level**2) / F.sum(yes + no)
+    pairs_in_order = F.sum(yes * (F.col("no_so_far") - no / 2))
     return (
         ranked.rows()
         .groupBy("scorer")
         .agg(
             F.sum("yes").alias("positives"),
             F.sum("no").alias("negatives"),
-            F.expr("try_divide(sum(yes * (no_so_far - no / 2)), double(sum(yes)) * sum(no))").alias("auc"),
+            F.try_divide(pairs_in_order, F.sum(yes).cast("double") * F.sum(no)).alias("auc"),
             F.when(F.max("level") <= 1, squared_error).alias("mean_squared_error"),
         )
     )

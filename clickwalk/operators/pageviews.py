@@ -14,8 +14,9 @@ from clickwalk.functions.pages import normalize_path
 from clickwalk.functions.text import blank_to_null, is_filled
 from clickwalk.operators import sequences as seq
 from clickwalk.operators.funnel import booked_or_exit
-from clickwalk.operators.sequences import OrderedGroups
-from clickwalk.operators.sessions import build_walk, dwell_seconds
+from clickwalk.operators.sequences import Measure, OrderedGroups
+from clickwalk.operators.sessions import build_walk, dwell_seconds, steps_of
+from clickwalk.operators.skew import settled
 from clickwalk.settings import SiteSettings
 
 SESSION = ["visitor_id", "session_id"]
@@ -145,6 +146,18 @@ def site_walk(events: DataFrame, site: SiteSettings) -> DataFrame:
     return walk_touches(session_touches(events, site), site)
 
 
+def site_steps(events: DataFrame, site: SiteSettings) -> DataFrame:
+    """The steps of :func:`site_walk` without their origin, which spares moving the events that are no views."""
+    walk = build_walk(in_session_order(settled(site_views(events, site))))
+    steps = steps_of(walk.annotate(last_form_step=last_form_step(site)).rows())
+    return steps.withColumn("booked", F.col("last_path") == site.form_path)
+
+
+def last_form_step(site: SiteSettings) -> Measure:
+    """The number of a session's last step on the form; null without any."""
+    return seq.overall(F.max, F.when(F.col("path") == site.form_path, F.col("step")))
+
+
 def latest_event_date(events: DataFrame) -> Column:
     """The feed's last reporting day, as a scalar subquery."""
     return events.agg(F.max("event_date")).scalar()

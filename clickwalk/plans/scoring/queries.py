@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from clickwalk.jobs import inputs
-from clickwalk.operators.pageviews import viewing_sessions
+from clickwalk.operators.pageviews import site_steps, viewing_sessions
 from clickwalk.operators.reshape import stack
 from clickwalk.parallel import together
 from clickwalk.reports import scoring
@@ -25,8 +25,8 @@ def _reported(name: str, fitted: scoring.Scoring) -> DataFrame:
 
 def form_reach_model(spark: SparkSession, data_dir: str, site: SiteSettings = EXAMPLE_SITE) -> DataFrame:
     """For each recent session, the chance of ending on the form as it could be known on the first page."""
-    sessions = viewing_sessions(Tables.in_folder(spark, data_dir).web_events, site)
-    return _reported("form reach", scoring.form_reach(sessions, site))
+    events = Tables.in_folder(spark, data_dir).web_events
+    return _reported("form reach", scoring.form_reach(viewing_sessions(events, site), site_steps(events, site), site))
 
 
 def visitor_booking_model(spark: SparkSession, data_dir: str, site: SiteSettings = EXAMPLE_SITE) -> DataFrame:
@@ -43,8 +43,9 @@ def icp_rule_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_quality(spark: SparkSession, data_dir: str, site: SiteSettings = EXAMPLE_SITE) -> DataFrame:
     """The held-out quality of all three models and their baselines, as one table."""
     tables = Tables.in_folder(spark, data_dir)
+    sessions, steps = viewing_sessions(tables.web_events, site), site_steps(tables.web_events, site)
     fits = {
-        "form reach": lambda: scoring.form_reach(viewing_sessions(tables.web_events, site), site).quality,
+        "form reach": lambda: scoring.form_reach(sessions, steps, site).quality,
         "visitor booking": lambda: scoring.visitor_booking(*inputs.lead_activity(tables, site)).quality,
         "enterprise routing": lambda: scoring.enterprise_routing(tables.leads).quality,
     }

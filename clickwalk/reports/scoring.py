@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from clickwalk.functions.dates import in_last_days, minutes
 from clickwalk.functions.leads import crm_says_icp, routed_to_enterprise, size_band
-from clickwalk.functions.pages import SITE
-from clickwalk.functions.text import first_match
+from clickwalk.functions.pages import APP, DOCS, SITE
+from clickwalk.functions.text import first_match, or_empty
 from clickwalk.operators.funnel import BOOKED
-from clickwalk.operators.logistic import LogisticModel, categories, feature, fit_logistic, score_quality
+from clickwalk.operators.logistic import score_quality, with_logistic_score
 from clickwalk.operators.pageviews import SESSION
 from clickwalk.operators.ranking import top_values
 from clickwalk.operators.skew import lookup
@@ -22,12 +22,14 @@ from clickwalk.sinks.scratch import materialize
 
 HELD_OUT_DAYS = 21
 
+# Enough hash slots for a model whose few dozen features the settings fix.
+_FEW_FEATURES = 1 << 14
+
 
 @dataclass(frozen=True)
 class Scoring:
-    """A fitted model with its ``scores``, and the held-out ``quality`` of 'score' and 'baseline'."""
+    """A model's ``scores``, and the held-out ``quality`` of 'score' and 'baseline'."""
 
-    model: LogisticModel
     scores: DataFrame
     quality: DataFrame
 
@@ -37,29 +39,26 @@ def _submitted_lately(rows: DataFrame) -> Column:
     return F.col("submitted_at") > rows.agg(F.max("submitted_at") - minutes(HELD_OUT_DAYS * 24 * 60)).scalar()
 
 
-def form_reach(sessions: DataFrame, site: SiteSettings) -> Scoring:
+def form_reach(sessions: DataFrame, steps: DataFrame, site: SiteSettings) -> Scoring:
     """Score the latest sessions' chance of ending on the form, from their channel and first page alone.
 
-    The baseline is the training rate of the first page's node. Even the choice of the pages that get a
-    node of their own is made on the training sessions.
+    The model tells apart the pages on which most training sessions begin. The baseline is the training rate of
+    the first page's node in the funnel, whose names go to the pages with most ``steps``.
     """
     sessions = materialize(sessions.select(*SESSION, "origin", "start_date", "entry_path", "reached"))
     held_out = in_last_days("start_date", HELD_OUT_DAYS, sessions.agg(F.max("start_date")).scalar())
-    node = funnel_nodes(sessions.where(~held_out).withColumnRenamed("entry_path", "path"), site)
-    described = sessions.withColumn("node", node(F.col("entry_path"))).withColumn(
-        "features", categories(node=F.col("node"), origin=F.col("origin"))
-    )
-    training = described.where(~held_out)
-    model = fit_logistic(training, "reached")
-    scored = described.where(held_out).withColumn("score", model.score())
+    entrance = funnel_nodes(sessions.where(~held_out).withColumnRenamed("entry_path", "path"), site)
+    node, first_page = funnel_nodes(steps, site), F.col("entry_path")
+    described = sessions.withColumns({"entrance": entrance(first_page), "node": node(first_page)})
+    scored = with_logistic_score(described, ~held_out, ["entrance", "origin"], "reached", _FEW_FEATURES).where(held_out)
 
-    rate = F.expr("avg(int(reached))")
+    training, rate = described.where(~held_out), F.avg(F.col("reached").cast("int"))
     one_row_per_node = F.broadcast(training.groupBy("node").agg(rate.alias("node_rate")))
     compared = scored.join(one_row_per_node, "node", "left").withColumn(
         "baseline", F.coalesce("node_rate", training.agg(rate).scalar())
     )
     quality = score_quality(compared, "reached", ["score", "baseline"])
-    return Scoring(model, scored.select(*SESSION, "reached", "score"), quality)
+    return Scoring(scored.select(*SESSION, "reached", "score"), quality)
 
 
 def visitor_booking(views: DataFrame, outcomes: DataFrame, named_pages: int = 12) -> Scoring:
@@ -83,25 +82,18 @@ def visitor_booking(views: DataFrame, outcomes: DataFrame, named_pages: int = 12
     )
     page = F.col("page")
     named = top_values(evidence.where(~F.col("held_out")), "page", named_pages)
-    usage = (
-        evidence.groupBy("email", F.when(page.isin(named), page).otherwise(F.col("prop")).alias("name"))
-        .agg(F.sum("count").alias("views"))
-        .groupBy("email")
-        .agg(
-            F.sum("views").alias("product_views"),
-            F.sort_array(F.collect_list(feature(F.col("name"), F.log1p("views")))).alias("by_page"),
-        )
-    )
-    total = feature("all pages", F.log1p("product_views"))
-    described = (
-        visitors.join(usage, "email", "left")
-        .fillna({"product_views": 0})
-        .withColumn("features", F.coalesce(F.array_append("by_page", total), F.array(total)))
+    kinds = {f"page_{number}": page == name for number, name in enumerate(named)}
+    kinds |= {f"other_{prop}": ~page.isin(named) & (F.col("prop") == prop) for prop in (APP, DOCS)}
+    usage = evidence.groupBy("email").agg(
+        F.sum("count").alias("product_views"),
+        F.log1p(F.sum("count")).alias("all_pages"),
+        *(F.log1p(F.sum(F.when(is_kind, F.col("count")))).alias(kind) for kind, is_kind in kinds.items()),
     )
-    model = fit_logistic(described.where(~F.col("held_out")), "booked")
-    scores = described.where(F.col("held_out")).select("email", "product_views", "booked", model.score().alias("score"))
+    described = visitors.join(usage, "email", "left").fillna(0)
+    scored = with_logistic_score(described, ~F.col("held_out"), ["all_pages", *kinds], "booked", _FEW_FEATURES)
+    scores = scored.where(F.col("held_out")).select("email", "product_views", "booked", "score")
     compared = scores.withColumnRenamed("product_views", "baseline")
-    return Scoring(model, scores, score_quality(compared, "booked", ["score", "baseline"]))
+    return Scoring(scores, score_quality(compared, "booked", ["score", "baseline"]))
 
 
 def enterprise_routing(leads: DataFrame) -> Scoring:
@@ -116,10 +108,10 @@ def enterprise_routing(leads: DataFrame) -> Scoring:
         "lead_id",
         first_match(subsets, "train").alias("subset"),
         enterprise.alias("enterprise"),
-        categories(size=size_band("size_text"), **{name: F.col(name) for name in answers}).alias("features"),
+        size_band("size_text").alias("size"),
+        *(or_empty(F.col(name).cast("string")).alias(name) for name in answers),
         crm_says_icp().alias("baseline"),
     )
-    model = fit_logistic(described.where(F.col("subset") == "train"), "enterprise")
-    scored = described.withColumn("score", model.score())
+    scored = with_logistic_score(described, F.col("subset") == "train", ["size", *answers], "enterprise")
     quality = score_quality(scored.where(F.col("subset") == "test"), "enterprise", ["score", "baseline"])
-    return Scoring(model, scored.select("lead_id", "subset", "enterprise", "score"), quality)
+    return Scoring(scored.select("lead_id", "subset", "enterprise", "score"), quality)

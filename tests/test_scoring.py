@@ -1,16 +1,18 @@
 """The propensity models: held-out accuracy, and that held-out outcomes cannot reach the scores."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
 from clickwalk.jobs import inputs
-from clickwalk.operators.logistic import categories, fit_logistic, score_quality
-from clickwalk.operators.pageviews import viewing_sessions
+from clickwalk.operators.logistic import score_quality, with_logistic_score
+from clickwalk.operators.pageviews import site_steps, viewing_sessions
 from clickwalk.plans.scoring import queries
 from clickwalk.reports import scoring
 from clickwalk.sources.literals import literal_rows
 from clickwalk.sources.tables import Tables
-from tests.builders import SITE, rows
+from tests.builders import SITE, rows, table, visit
 
 
 @pytest.fixture(scope="module")
@@ -36,17 +38,42 @@ def test_the_area_under_the_curve_equals_counting_pairs(spark):
 
 
 def test_a_fit_on_few_heavy_cells_recovers_their_rates(spark):
-    training = spark.range(200_000).selectExpr("id < 20000 AS warm", "id % if(id < 20000, 2, 50) = 0 AS label")
-    described = training.withColumn("features", categories(warm=F.col("warm")))
-    scores = dict(described.select("warm", fit_logistic(described, "label").score()).distinct().collect())
-    assert scores == pytest.approx({True: 0.5, False: 0.02}, abs=0.002)
+    warm = F.col("id") < 20_000
+    label = F.col("id") % F.when(warm, 2).otherwise(50) == 0
+    training = spark.range(200_000).select(warm.alias("warm"), label.alias("label"))
+    scores = with_logistic_score(training, F.lit(True), ["warm"], "label").select("warm", "score").distinct()
+    assert dict(rows(scores)) == pytest.approx({True: 0.5, False: 0.02}, abs=0.002)
+
+
+def test_the_rarest_of_five_hundred_values_still_moves_the_score(spark):
+    common = [(f"source {value}", number == 0) for value in range(499) for number in range(20)]
+    training = literal_rows(spark, [*common, *[("rare", True)] * 15], "source string, label boolean")
+    scores = dict(rows(with_logistic_score(training, F.lit(True), ["source"], "label"), "source", "score"))
+    assert scores.pop("rare") > 0.3 and scores["source 0"] == pytest.approx(0.05, abs=0.005)
+
+
+def test_the_form_baseline_goes_by_the_nodes_of_the_funnel(spark):
+    # '/x' has the most steps, so it gets the one name although no session begins on it, and '/a' and '/b' share a node.
+    training = [["/a", "/x", "/gate"], ["/a", "/x", "/gate"], ["/b", "/x"], ["/a", "/x"], ["/", "/x"]]
+    held_out = [["/a", "/gate"], ["/b"], ["/blog"]]
+    events = [
+        view
+        for number, paths in enumerate(training + held_out)
+        for view in visit(*paths, session_id=number, days=0 if number < len(training) else 21)
+    ]
+    events, site = table(spark, "web_events", events), replace(SITE, funnel_pages=1)
+    quality = scoring.form_reach(viewing_sessions(events, site), site_steps(events, site), site).quality
+    # The shared node has the rate 2/4, and '/blog' falls back on the overall 2/5.
+    squared_error = (0.5**2 + 0.5**2 + 0.4**2) / 3
+    assert rows(quality)[0] == ("baseline", 1, 2, 0.75, pytest.approx(squared_error))
 
 
 def test_form_scores_ignore_held_out_outcomes_and_row_order(sample):
     sessions = viewing_sessions(sample.web_events, SITE)
     held_out = F.col("start_date") > sessions.agg(F.date_sub(F.max("start_date"), 21)).scalar()
     flipped = sessions.withColumn("reached", F.col("reached") != held_out).repartition(5)
-    scores = [rows(scoring.form_reach(variant, SITE).scores.drop("reached")) for variant in (sessions, flipped)]
+    steps = site_steps(sample.web_events, SITE)
+    scores = [rows(scoring.form_reach(variant, steps, SITE).scores.drop("reached")) for variant in (sessions, flipped)]
     assert scores[0] == scores[1] != []
 
 
@@ -54,7 +81,8 @@ def test_routing_scores_ignore_test_labels(sample):
     fitted = scoring.enterprise_routing(sample.leads)
     team = F.when(F.col("subset") == "test", "growth").otherwise(F.col("routing_team"))
     relabelled = sample.leads.join(fitted.scores, "lead_id").withColumn("routing_team", team)
-    assert scoring.enterprise_routing(relabelled.select(*sample.leads.columns)).model == fitted.model
+    refitted = scoring.enterprise_routing(relabelled.select(*sample.leads.columns))
+    assert rows(refitted.scores, "lead_id", "score") == rows(fitted.scores, "lead_id", "score")
     assert fitted.scores.count() == sample.leads.count()
 
 
