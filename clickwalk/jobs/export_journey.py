@@ -13,7 +13,7 @@ from clickwalk.parallel import together
 from clickwalk.reports import exports
 from clickwalk.settings import SiteSettings, require
 from clickwalk.sinks.scratch import materialize, scratch_scope
-from clickwalk.sources.csv_files import export_headers, read_visitor_exports
+from clickwalk.sources.csv_files import read_visitor_exports
 from clickwalk.sources.literals import literal_rows
 
 DOCUMENT_KEY = "export-journey"
@@ -28,9 +28,10 @@ log = logging.getLogger(__name__)
 
 def ingest_exports(spark: SparkSession, intake_folder: str) -> DataFrame:
     """The distinct visits in a folder of export files. The number of records dropped as copies is logged."""
-    visits = materialize(exports.distinct_visits(read_visitor_exports(spark, intake_folder)))
+    records, files = read_visitor_exports(spark, intake_folder)
+    visits = materialize(exports.distinct_visits(records))
     duplicates = visits.agg(F.sum(F.col("copies") - 1)).first()[0] or 0
-    log.info("%s: dropped %d duplicate records", intake_folder, duplicates)
+    log.info("%s: dropped %d duplicate records of %d files", intake_folder, duplicates, files)
     return visits
 
 
@@ -38,14 +39,13 @@ def ingest_exports(spark: SparkSession, intake_folder: str) -> DataFrame:
 def build_export_journey(intake_folder: str, site: SiteSettings, output: Output) -> DataFrame:
     """Write the document, which names no company, and return one row that accounts for every record."""
     require(intake_folder=intake_folder, site=site, output=output)
-    headers = export_headers(output.spark, intake_folder)
-    visits = exports.distinct_visits(read_visitor_exports(output.spark, intake_folder, headers))
+    records, files = read_visitor_exports(output.spark, intake_folder)
+    visits = exports.distinct_visits(records)
     stepped = materialize(exports.with_steps(visits, site).select("visited_at", "copies", "paths", "origin"))
-    funnel, totals, files = together(
+    funnel, totals = together(
         output.spark,
         lambda: FunnelChart.of(exports.export_funnel(stepped, site), site.max_steps),
         exports.intake_totals(stepped, site).first,
-        headers.count,
     )
     funnel.check("exports", totals.included)
 

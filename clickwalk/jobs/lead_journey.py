@@ -34,7 +34,8 @@ def ingest_lead_files(data_folder: str, site: SiteSettings, output: Output) -> t
     """Read both CSV files, put malformed page records into quarantine, and return views and outcomes."""
     outcomes = lead_records.current_outcomes(read_lead_outcomes(output.spark, f"{data_folder}/{OUTCOMES_FILE}"))
     pages = materialize(read_lead_pages(output.spark, f"{data_folder}/{PAGES_FILE}"))
-    output.replace_table(QUARANTINE_TABLE, lead_records.rejected_records(pages))
+    reason = F.when(F.col("unparsed").isNotNull(), "malformed record").otherwise(F.col("reason"))
+    output.replace_table(QUARANTINE_TABLE, lead_records.rejected_records(pages).withColumn("reason", reason))
     return lead_records.lead_views(pages, site), outcomes
 
 

@@ -47,6 +47,10 @@ class Location:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in names if name.startswith(prefix))
 
+    def matches(self) -> list[str]:
+        """The sorted names of the files that this path matches as a glob pattern."""
+        return sorted(status.getPath().getName() for status in self._fs.globStatus(self._path) or ())
+
     def make_folder(self) -> None:
         """Create this folder and its parents, unless they exist."""
         self._fs.mkdirs(self._path)

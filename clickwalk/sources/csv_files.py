@@ -1,109 +1,174 @@
 """The CSV inputs: the two lead files and the folder of visitor exports.
 
-All are UTF-8, with or without a byte order mark, and their columns are found by name. Spark's own
-reader binds a declared schema by position, which would silently swap the columns of a reordered file.
-A lead file without a ``line_no`` column is numbered in the order in which it is read.
+All are UTF-8, with or without a byte order mark, and their columns are found by name. Records are taken apart
+with regular expressions, because Spark's own reader lets an unclosed quote swallow the rest of a file, changes
+line ends inside quotes, and gives a whole file to one task if values may hold line breaks. Here every record is
+either returned unchanged or reported.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwalk.errors import SchemaError
-from clickwalk.operators.skew import lookup
+from clickwalk.operators import sequences as seq
+from clickwalk.operators.sequences import OrderedGroups
+from clickwalk.sinks.files import Location
 from clickwalk.sinks.scratch import materialize
 from clickwalk.sources.schemas import EXPORTED_VISIT, JOURNEY_PAGES, VISITOR_OUTCOMES, Schema
 
 EXPORT_FILE_PATTERN = "*Visitors Export*.csv"
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-_EXPORT_SEPARATOR = ";"
 
+# The grammar of RFC 4180, except that a value which does not begin with a quote may hold some. Possessive
+# quantifiers keep the time linear and the stack flat.
+_OPEN_QUOTE = '"(?:[^"]++|"")*+'
+_LEAD_CELL = rf'(?:{_OPEN_QUOTE}"|(?!")[^,\r\n]*+)'
+_STRICT_LEAD_CELL = rf'(?:{_OPEN_QUOTE}"|[^",\r\n]*+)'
+_EXPORT_CELL = rf'(?:{_OPEN_QUOTE}"|(?!")[^;\r\n]*+)'
+# A well-formed record, or else one line.
+_EXPORT_RECORD = rf"(?!\z)({_EXPORT_CELL}(?:;{_EXPORT_CELL})*+|[^\n]*+)(?:\r?\n|\r?\z)"
 
-def _has_line_breaks_in_values(spark: SparkSession, path: str) -> bool:
-    """Whether any line ends inside quotes. Only then must a file be read from its start, by one task."""
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return spark.read.text(path).where(quotes % 2 == 1).count() > 0
 
+def _cells(record: Column, cell: str, separator: str) -> Column:
+    """The values of a record, with null for an empty one. Null altogether if the record is not well-formed."""
 
-def _read_by_header(spark: SparkSession, path: str, schema: Schema, optional: Collection[str]) -> DataFrame:
-    multiline = _has_line_breaks_in_values(spark, path)
-    text = spark.read.csv(path, header=True, enforceSchema=False, escape='"', multiLine=multiline)
-    if "line_no" not in text.columns:
-        text = text.withColumn("line_no", F.monotonically_increasing_id())
-    missing = [name for name in schema if name not in text.columns and name not in optional]
-    if missing:
-        raise SchemaError(f"{path} lacks the columns: {', '.join(missing)}")
-    return text.select(
-        *(
-            (F.col(name) if name in text.columns else F.lit(None)).try_cast(data_type).alias(name)
-            for name, data_type in schema.items()
-        )
-    )
+    def value_of(text: Column) -> Column:
+        unquoted = F.replace(F.substring(text, 2, F.length(text) - 2), F.lit('""'), F.lit('"'))
+        return F.when(text.isin("", '""'), None).when(text.startswith('"'), unquoted).otherwise(text)
 
+    cells = F.regexp_extract_all(F.concat(record, F.lit(separator)), F.lit(f"({cell}){separator}"), 1)
+    return F.when(record.rlike(rf"^{cell}(?:{separator}{cell})*+\z"), F.transform(cells, value_of))
 
-def read_lead_pages(spark: SparkSession, path: str) -> DataFrame:
-    """The page views of known leads, from one CSV file or a folder of parts with the same header."""
-    return _read_by_header(spark, path, JOURNEY_PAGES, optional={"email"})
 
+def _joined_fragments(fragments: DataFrame) -> DataFrame:
+    """Put lines that are no records by themselves together, where one leaves a quote open and the next goes on.
 
-def read_lead_outcomes(spark: SparkSession, path: str) -> DataFrame:
-    """What became of known leads, from one CSV file or a folder of parts with the same header."""
-    return _read_by_header(spark, path, VISITOR_OUTCOMES, optional={"heard_about", "submitted_at"})
+    Whether a line ends inside quotes can depend on whether it began inside them. It either settles that by
+    itself, passes it on, or turns it around, so two running measures tell the state before every line.
+    """
+    line, left_open = F.col("value"), rf"^(?:{_LEAD_CELL},)*+{_OPEN_QUOTE}\z"
+    resumed = F.concat(F.lit('"'), line)
+    opens, stays_open = line.rlike(left_open), resumed.rlike(left_open)
+    closes = resumed.rlike(rf"^{_LEAD_CELL}(?:,{_LEAD_CELL})*+\r?\z")
+    turns, passes_on, odd_turns = closes & opens, stays_open & ~opens, F.col("turns") % 2 == 1
+    inside = F.col("settled_as").eqNullSafe(True) != (odd_turns != turns)
+    numbered = (
+        OrderedGroups.of(fragments, ["file_path"], ["split_start", "position"])
+        .annotate(turns=seq.running_count(turns))
+        .annotate(settled_as=seq.previous(F.when(~turns & ~passes_on, opens != odd_turns)))
+        .annotate(record_no=seq.running_count(~(inside & (stays_open | closes))))
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("split_start", "position", "value")))
+    return (
+        numbered.rows()
+        .groupBy("file_path", "record_no")
+        .agg(F.min("position").alias("position"), F.array_join(in_order["value"], "\n").alias("value"))
+    )
 
 
-def export_headers(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per export file in ``folder``: its ``file_path``, its ``header`` and the ``columns`` that this names.
+def _read_lead_file(spark: SparkSession, path: str, schema: Schema, optional: Collection[str]) -> DataFrame:
+    """The declared columns, and as ``unparsed`` the text of each record that does not have the header's shape.
 
-    The files grow in number, so tasks find their first lines. A title such as "Pages Viewed" names the
-    column ``pages_viewed``.
+    The file is read line by line, by any number of tasks. A line that is a whole record by itself always counts
+    as one, so a stray quote costs only the record that it stands in.
     """
-    lines = (
-        spark.read.text(folder, pathGlobFilter=EXPORT_FILE_PATTERN)
-        .where("_metadata.file_block_start = 0 AND value != ''")
-        .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("position"))
+    header = spark.read.csv(path, header=True, escape='"').columns
+    if missing := [name for name in schema if name not in (*header, *optional, "line_no")]:
+        raise SchemaError(f"{path} lacks the columns: {', '.join(missing)}")
+
+    whole_record = rf"^{_STRICT_LEAD_CELL}(?:,{_STRICT_LEAD_CELL}){{{len(header) - 1}}}\r?\z"
+    lines = materialize(
+        spark.read.text(path, lineSep="\n").select(
+            "_metadata.file_path",
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.monotonically_increasing_id().alias("position"),
+            "value",
+            F.col("value").rlike(whole_record).alias("is_whole"),
+        )
+    )
+    record = F.regexp_replace("value", r"\r\z", "")
+    first_lines = lines.where((F.col("split_start") == 0) & (record != ""))
+    headers = first_lines.groupBy("file_path").agg(F.min_by("value", "position").alias("value"))
+    if deviant := headers.where(~_cells(record, _LEAD_CELL, ",").eqNullSafe(F.lit(header))).first():
+        raise SchemaError(f"{unquote(deviant.file_path)} does not have the header {','.join(header)}")
+
+    fits, cells = F.array_size("cells").eqNullSafe(len(header)), F.col("cells")
+    values = {"line_no": F.col("position")} | {name: F.when(fits, cells[at]) for at, name in enumerate(header)}
+    return (
+        lines.where(F.col("is_whole"))
+        .unionByName(_joined_fragments(lines.where(~F.col("is_whole"))), allowMissingColumns=True)
+        .where((record != "") & (F.replace(record, F.lit('"')) != ",".join(header)))
+        .withColumn("cells", _cells(record, _LEAD_CELL, ","))
+        .select(
+            *(values.get(name, F.lit(None)).try_cast(data_type).alias(name) for name, data_type in schema.items()),
+            "file_path",
+            F.when(~fits, record).alias("unparsed"),
+        )
     )
-    header = F.split(F.translate(F.min_by("value", "position"), '"' + BYTE_ORDER_MARK, ""), _EXPORT_SEPARATOR)
-    columns = F.transform("header", lambda title: F.translate(F.lower(title), " ", "_"))
-    return materialize(lines.groupBy("file_path").agg(header.alias("header")).withColumn("columns", columns))
 
 
-def _exported_value(name: str, data_type: str) -> Column:
-    return F.element_at("cells", F.array_position("columns", name).cast("int")).try_cast(data_type).alias(name)
+def read_lead_pages(spark: SparkSession, path: str) -> DataFrame:
+    """The page views of known leads, from one CSV file or a folder of parts with the same header.
 
+    A record with an unclosed quote or the wrong number of values has only its text, as ``unparsed``. Without a
+    ``line_no`` column, records are numbered in the order in which they are read.
+    """
+    return _read_lead_file(spark, path, JOURNEY_PAGES, optional={"email"}).drop("file_path")
 
-def read_visitor_exports(spark: SparkSession, folder: str, headers: DataFrame | None = None) -> DataFrame:
-    """The records of all export files in ``folder``, each file bound by its own header.
 
-    The result has the columns of the ``visitor_exports`` table. Empty text reads as null; other text
-    keeps its padding, separators, quotes and line breaks. Pass ``headers`` if they were already read.
+def read_lead_outcomes(spark: SparkSession, path: str) -> DataFrame:
+    """What became of known leads, from one CSV file or a folder of parts with the same header.
 
     Raises:
-        SchemaError: if a file's header lacks a declared column.
+        SchemaError: naming a file with a record that cannot be taken apart, since any record may overrule another.
     """
-    headers = export_headers(spark, folder) if headers is None else headers
+    records = materialize(_read_lead_file(spark, path, VISITOR_OUTCOMES, optional={"heard_about", "submitted_at"}))
+    if damaged := records.where(F.col("unparsed").isNotNull()).select("file_path").first():
+        raise SchemaError(f"{unquote(damaged.file_path)} has an unclosed quote or a record of the wrong length")
+    return records.select(*VISITOR_OUTCOMES)
+
+
+def read_visitor_exports(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:
+    """The records of all export files in ``folder``, each file bound by its own header, and the number of files.
+
+    The records have the columns of the ``visitor_exports`` table. A title such as "Pages Viewed" names the column
+    ``pages_viewed``. Empty text reads as null; other text keeps its padding, separators, quotes and line breaks.
+    The exporting tool caps a file at 10,000 records, so each is read whole and it is the files that grow in number.
+
+    Raises:
+        SchemaError: naming a file that lacks a column, has a malformed record, or that Spark would take for hidden.
+    """
+    if hidden := (Location(spark, folder) / f"[._]{EXPORT_FILE_PATTERN}").matches():
+        raise SchemaError(f"{folder}/{hidden[0]} must be renamed, as Spark skips names that begin with '.' or '_'")
+
+    texts = F.regexp_extract_all(F.regexp_replace("value", f"^{BYTE_ORDER_MARK}", ""), F.lit(_EXPORT_RECORD), 1)
+    titles = _cells(F.get("records", 0), _EXPORT_CELL, ";")
+    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     lacking = F.array_except(F.lit(list(EXPORTED_VISIT)), "columns")
-    width, faulty = headers.agg(
-        F.max(F.size("header")), F.min(F.when(F.size(lacking) > 0, F.struct("file_path", lacking)))
-    ).first()
-    if faulty:
-        raise SchemaError(f"{faulty[0]} lacks the columns: {', '.join(faulty[1])}")
-
-    positions = [f"cell_{index}" for index in range(width or len(EXPORTED_VISIT))]
-    records = spark.read.csv(
-        folder,
-        schema=", ".join(f"{position} string" for position in positions),
-        sep=_EXPORT_SEPARATOR,
-        escape='"',
-        multiLine=True,
-        pathGlobFilter=EXPORT_FILE_PATTERN,
-    ).select("_metadata.file_path", "_metadata.file_name", F.array(*positions).alias("cells"))
-    is_header = F.slice("cells", 1, F.size("header")) == F.col("header")
-    file_name = F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B")))
-    return (
-        lookup(records, headers, ["file_path"])
-        .where(~is_header)
-        .select(file_name.alias("export_file"), *(_exported_value(*column) for column in EXPORTED_VISIT.items()))
+    fault = F.when(F.size(lacking) > 0, F.concat(F.lit("lacks the columns: "), F.array_join(lacking, ", "))).when(
+        ~(F.array_size("cells") == F.array_size("columns")).eqNullSafe(True),
+        F.format_string("has an unclosed quote or the wrong number of values in record %d", "record_no"),
     )
+    values = (
+        F.get("cells", F.array_position("columns", name).cast("int") - 1).try_cast(data_type).alias(name)
+        for name, data_type in EXPORTED_VISIT.items()
+    )
+    records = materialize(
+        spark.read.text(folder, wholetext=True, pathGlobFilter=EXPORT_FILE_PATTERN)
+        .select(file_name.alias("export_file"), F.array_remove(texts, "").alias("records"))
+        .withColumn("columns", F.transform(titles, lambda title: F.translate(F.lower(title), " ", "_")))
+        .select("export_file", "columns", F.posexplode_outer("records").alias("record_no", "record"))
+        .where(F.col("record").isNotNull())
+        .withColumn("cells", _cells(F.col("record"), _EXPORT_CELL, ";"))
+        .select("export_file", *values, "record_no", fault.alias("fault"))
+    )
+    first_fault = F.min(F.when(F.col("fault").isNotNull(), F.struct("export_file", "record_no", "fault")))
+    files, faulty = records.agg(F.count_if(F.col("record_no") == 0), first_fault).first()
+    if faulty:
+        raise SchemaError(f"{folder}/{faulty.export_file} {faulty.fault}")
+    return records.where(F.col("record_no") > 0).drop("record_no", "fault"), files

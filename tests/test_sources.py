@@ -2,6 +2,7 @@
 
 import csv
 from datetime import datetime
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -62,13 +63,40 @@ def test_without_line_numbers_the_order_of_the_file_counts(spark, tmp_path):
     assert rows(lead_records.current_outcomes(outcomes), "outcome") == [("booked",)]
 
 
-@pytest.mark.parametrize(("page", "splits"), [('/a,"b"', True), ("/a\nb", False), ("/a\rb", False)])
-def test_a_large_file_is_shared_among_tasks_unless_a_value_holds_a_line_break(spark, tmp_path, configure, page, splits):
+@pytest.mark.parametrize(("quoting", "line_end"), [(csv.QUOTE_MINIMAL, "\r\n"), (csv.QUOTE_ALL, "\n")])
+def test_quoted_line_breaks_survive_when_many_tasks_share_a_file(spark, tmp_path, configure, quoting, line_end):
     configure("spark.sql.files.maxPartitionBytes", 2000)
-    records = [{"session_key": "s", "ts_utc": "t", "page": page, "dwell_s": f"{number:04d}"} for number in range(500)]
-    pages = read_lead_pages(spark, write_csv(tmp_path / "pages.csv", records, "utf-8-sig"))
-    assert (pages.rdd.getNumPartitions() > 1) is splits
-    assert [row[1:] for row in rows(pages, "line_no", "page", "dwell_s")] == [(page, row["dwell_s"]) for row in records]
+    random = Random(1)
+    texts = ["".join(random.choices(["a", '"', ",", "\n", "\r\n", "\r"], k=random.randint(1, 4))) for _ in range(1000)]
+    records = [{"page": texts[n], "ts_utc": "t", "dwell_s": f"{n:03d}", "session_key": texts[-n]} for n in range(500)]
+    path = write_csv(tmp_path / "pages.csv", records, "utf-8-sig", quoting=quoting, lineterminator=line_end)
+    pages = read_lead_pages(spark, path)
+    assert len(pages.inputFiles()) > 3
+    assert rows(pages, "dwell_s", "page", "session_key", "unparsed") == [
+        (record["dwell_s"], record["page"], record["session_key"], None) for record in records
+    ]
+
+
+def test_a_stray_quote_costs_only_its_own_record(spark, tmp_path):
+    lines = ['s,t,"/unclosed,1', *(f"s,t,/{n},1" for n in range(100)), 's,t,/5" disk,1', "s,t", 's,t,"/a\nb",1']
+    (tmp_path / "pages.csv").write_text("\n".join(["session_key,ts_utc,page,dwell_s", *lines]))
+    found = rows(read_lead_pages(spark, str(tmp_path / "pages.csv")), "line_no", "page", "unparsed")
+    assert [row[1:] for row in found] == [
+        (None, lines[0]),
+        *((f"/{n}", None) for n in range(100)),
+        ('/5" disk', None),
+        (None, "s,t"),
+        ("/a\nb", None),
+    ]
+
+
+def test_a_damaged_outcome_file_or_a_part_with_another_header_is_named(spark, tmp_path):
+    (tmp_path / "first.csv").write_text('email,status\na,"Cancelled\nb,Cancelled\n')
+    with pytest.raises(SchemaError, match="first.csv has an unclosed quote"):
+        read_lead_outcomes(spark, str(tmp_path))
+    (tmp_path / "second.csv").write_text("status,email\nCancelled,c\n")
+    with pytest.raises(SchemaError, match="csv does not have the header"):
+        read_lead_outcomes(spark, str(tmp_path))
 
 
 def test_malformed_page_records_are_rejected_with_their_reason(spark, tmp_path):
@@ -94,7 +122,8 @@ def test_each_export_file_is_bound_by_its_own_header(spark, tmp_path):
     write_csv(tmp_path / "A Visitors Export (1).csv", [VISIT, VISIT], delimiter=";")
     write_csv(tmp_path / "B+ Visitors Export.csv", [reordered], "utf-8-sig", delimiter=";", quoting=csv.QUOTE_ALL)
     write_csv(tmp_path / "Watchlist.csv", [VISIT], delimiter=";")
-    records = read_visitor_exports(spark, str(tmp_path))
+    records, files = read_visitor_exports(spark, str(tmp_path))
+    assert files == 2
     assert rows(records, "export_file") == [("A Visitors Export (1).csv",)] * 2 + [("B+ Visitors Export.csv",)]
     assert rows(exports.distinct_visits(records), *EXPORTED_VISIT, "copies") == [(*VISIT.values(), 3)]
 
@@ -102,7 +131,7 @@ def test_each_export_file_is_bound_by_its_own_header(spark, tmp_path):
 def test_export_headers_may_be_written_as_titles(spark, tmp_path):
     titled = {name.replace("_", " ").title(): value for name, value in VISIT.items()}
     write_csv(tmp_path / "Visitors Export.csv", [titled], delimiter=";")
-    assert rows(read_visitor_exports(spark, str(tmp_path)), *EXPORTED_VISIT) == [tuple(VISIT.values())]
+    assert rows(read_visitor_exports(spark, str(tmp_path))[0], *EXPORTED_VISIT) == [tuple(VISIT.values())]
 
 
 def test_an_export_file_that_lacks_a_column_is_named(spark, tmp_path):
@@ -116,3 +145,25 @@ def test_an_export_file_without_a_header_is_not_read_as_blank_visits(spark, tmp_
     (tmp_path / "Visitors Export.csv").write_text("a;b\n")
     with pytest.raises(SchemaError, match="lacks the columns"):
         read_visitor_exports(spark, str(tmp_path))
+
+
+def test_line_ends_inside_a_value_do_not_depend_on_those_of_its_file(spark, tmp_path):
+    visit = VISIT | {"company_name": "A\r\nB\nC\r", "utm_params": "last\r"}
+    for name, line_end in (("Unix", "\n"), ("Windows", "\r\n")):
+        path = tmp_path / f"{name} Visitors Export.csv"
+        write_csv(path, [visit], delimiter=";", lineterminator=line_end, quoting=csv.QUOTE_ALL)
+    records, _ = read_visitor_exports(spark, str(tmp_path))
+    assert rows(exports.distinct_visits(records), *EXPORTED_VISIT, "copies") == [(*visit.values(), 2)]
+
+
+def test_an_export_file_with_an_unclosed_quote_is_named(spark, tmp_path):
+    lines = [";".join(EXPORTED_VISIT), ";Firm;;;;;;", ';"Unclosed;;;;;;', ";Other;;;;;;"]
+    (tmp_path / "Visitors Export.csv").write_text("\n".join(lines))
+    with pytest.raises(SchemaError, match="Visitors Export.csv has an unclosed quote .* record 2"):
+        read_visitor_exports(spark, str(tmp_path))
+
+
+def test_an_export_file_that_spark_would_skip_is_named(spark, tmp_path):
+    write_csv(tmp_path / "_3 Visitors Export.csv", [VISIT], delimiter=";")
+    with pytest.raises(SchemaError, match="_3 Visitors Export.csv must be renamed"):
+        read_visitor_exports(spark, str(tmp_path))
