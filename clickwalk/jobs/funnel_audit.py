@@ -28,16 +28,17 @@ def audit_funnels(tables: Tables, site: SiteSettings) -> DataFrame:
         ConservationError: naming the first funnel and column that does not balance, and both totals.
     """
     events = tables.web_events
-    views = site_views(events, site)
 
     def balance(name: str, funnel: DataFrame, population: DataFrame) -> list[Row]:
         return stack("funnel", {name: column_balance(funnel, population, site.max_steps)}).collect()
 
     def site_funnel() -> list[Row]:
-        return balance("site", traffic.site_funnel(site_walk(events, site), site), views.select(*SESSION).distinct())
+        sessions = site_views(events, site).select(*SESSION).distinct()
+        return balance("site", traffic.site_funnel(site_walk(events, site), site), sessions)
 
     def paid_funnels() -> list[Row]:
         sessions = inputs.paid_sessions(tables, site)
+        views = materialize(site_views(paid.paid_page_views(events, sessions, site), site))
         moves = paid.paid_moves(views, sessions, site)
         included = materialize(paid.paid_conversions(views, sessions, site).where(F.col("in_funnel")).select("reached"))
         everyone = balance("paid", paid.paid_funnel(moves, site), included)

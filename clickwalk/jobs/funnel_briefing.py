@@ -110,11 +110,11 @@ def build_funnel_briefing(tables: Tables, site: SiteSettings, output: Output) ->
     """Write the briefing as a dated snapshot, and return its five tiles."""
     require(tables=tables, site=site, output=output)
     lead_views = lead_records.lead_views(tables.journey_pages, site)
-    recent = trends.recent_sessions(tables.web_events, site, trends.STAGE_DAYS["sessions"])
-    sections, windows, audience = together(
+    windows = _windows(tables, lead_views)
+    recent = trends.recent_sessions(tables.web_events, site, trends.STAGE_DAYS["sessions"], windows["tracking"][1])
+    sections, audience = together(
         output.spark,
         lambda: _sections(tables, lead_views, site),
-        lambda: _windows(tables, lead_views),
         recent.agg(F.count_distinct("visitor_id"), F.count("*")).first,
     )
     tiles = _tiles(sections, *audience)

@@ -47,14 +47,14 @@ def site_views(events: DataFrame, site: SiteSettings) -> DataFrame:
     return views.where(~F.col("path").isin(*site.excluded_paths))
 
 
-def unusable_views(events: DataFrame, site: SiteSettings) -> DataFrame:
-    """One row: the page views that :func:`site_views` leaves out for a null, each under its first fault."""
-    return page_view_events(events, site).agg(
+def unusable_view_counts() -> list[Column]:
+    """Aggregates of page_view events: those that :func:`site_views` leaves out for a null, by their first fault."""
+    return [
         F.count_if(~has_session() | F.col("page_path").isNull()).alias("left_out"),
         F.count_if(F.col("visitor_id").isNull()).alias("no_visitor"),
         F.count_if(F.col("visitor_id").isNotNull() & F.col("session_id").isNull()).alias("no_session"),
         F.count_if(has_session() & F.col("page_path").isNull()).alias("no_path"),
-    )
+    ]
 
 
 def in_session_order(views: DataFrame) -> OrderedGroups:
@@ -117,16 +117,21 @@ def click_sessions(events: DataFrame, site: SiteSettings) -> DataFrame:
     )
 
 
-def walk_touches(touches: DataFrame, site: SiteSettings, session_facts: DataFrame | None = None) -> DataFrame:
+def walk_touches(
+    touches: DataFrame, site: SiteSettings, session_facts: DataFrame | None = None, **more: Measure
+) -> DataFrame:
     """The walk of :func:`session_touches`, joined with any ``session_facts``, at most one row per session.
 
     The other events ride along with the views through the one shuffle and leave once the origin is
-    known. That is cheaper than aggregating origins apart and joining them back.
+    known. That is cheaper than aggregating origins apart and joining them back. ``more`` measures are taken once
+    the steps are numbered.
     """
     sessions = OrderedGroups.of(touches.withColumn("is_view", F.isnotnull("path")), SESSION, ["is_view", *VIEW_ORDER])
     if session_facts is not None:
         sessions = sessions.join(session_facts, SESSION)
     walk = build_walk(sessions, first_touch=seq.overall(F.min, touch()), start_date=seq.overall(F.min, "event_date"))
+    if more:
+        walk = walk.annotate(**more)
     booked = F.col("last_path") == site.form_path
     derived = {
         "dwell_s": dwell_seconds(site.max_dwell_s),
@@ -141,9 +146,10 @@ def walk_touches(touches: DataFrame, site: SiteSettings, session_facts: DataFram
 def site_walk(events: DataFrame, site: SiteSettings) -> DataFrame:
     """The usable views with their place in the session, their steps, and the session's origin and outcome.
 
-    Analytics sees few real submissions, so ``booked`` here means that the session ended on the form.
+    Analytics sees few real submissions, so ``booked`` here means that the session ended on the form. A large
+    feed is scanned once, and the search for hot sessions and all later passes read the narrow result.
     """
-    return walk_touches(session_touches(events, site), site)
+    return walk_touches(settled(session_touches(events, site)), site)
 
 
 def site_steps(events: DataFrame, site: SiteSettings) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwalk.sinks.files import Location
-from clickwalk.sinks.scratch import materialize
+from clickwalk.sinks.scratch import materialize, shared_folder
 
 HOT_KEY_ROWS = "spark.clickwalk.hotKeyRows"
 SALT = "_salt"
@@ -44,8 +44,10 @@ def _has_light_sources(rows: DataFrame) -> bool:
 def is_small(rows: DataFrame) -> bool:
     """Whether the sources behind ``rows`` are known, without running a job, to be too small for skew to matter.
 
-    Bytes alone don't prove it, because Parquet compresses a flood of copies to almost nothing.
+    Bytes alone don't prove it, because Parquet compresses a flood of copies to almost nothing. Larger inputs need
+    the shared folder, so its absence is reported here already and not on the day that a table has grown.
     """
+    shared_folder(rows.sparkSession)
     if not _has_light_sources(rows):
         return False
     files = [unquote(uri) for uri in rows.inputFiles() if uri.endswith(".parquet")]
@@ -54,7 +56,7 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def settled(rows: DataFrame) -> DataFrame:
-    """``rows`` in a form that a search for hot keys can read without repeating their shuffles."""
+    """``rows`` in a form that a search for hot keys can read without repeating their scans and shuffles."""
     return rows if is_small(rows) else materialize(rows)
 
 

@@ -8,20 +8,17 @@ from clickwalk.jobs import inputs
 from clickwalk.jobs.output import Output
 from clickwalk.jobs.paid_journey import store_paid_sessions
 from clickwalk.operators.pageviews import site_views
+from clickwalk.operators.skew import settled
 from clickwalk.reports import paid
-from clickwalk.reports.lead_journeys import lead_journeys
 from clickwalk.settings import EXAMPLE_SITE, SiteSettings
 from clickwalk.sources.tables import Tables
 
 
 def _moves(tables: Tables, site: SiteSettings) -> DataFrame:
-    return paid.paid_moves(site_views(tables.web_events, site), inputs.paid_sessions(tables, site), site)
-
-
-def _spend(tables: Tables, sessions: DataFrame, site: SiteSettings) -> DataFrame:
-    campaigns = paid.current_campaigns(tables.campaign_history, site)
-    extent = paid.paid_extent(paid.paid_page_views(tables.web_events, sessions, site))
-    return paid.campaign_spend(tables.campaign_stats, campaigns, extent)
+    """The paid sessions' views are set apart first, so that a robot among the others is never sorted or sliced."""
+    sessions = inputs.paid_sessions(tables, site)
+    views = site_views(paid.paid_page_views(tables.web_events, sessions, site), site)
+    return paid.paid_moves(settled(views), sessions, site)
 
 
 def paid_sessions_table(
@@ -46,7 +43,9 @@ def paid_form_funnel(spark: SparkSession, data_dir: str, site: SiteSettings = EX
 def campaign_spend(spark: SparkSession, data_dir: str, site: SiteSettings = EXAMPLE_SITE) -> DataFrame:
     """What each campaign cost, and its clicks, on the days that the paid funnel covers."""
     tables = Tables.in_folder(spark, data_dir)
-    return _spend(tables, paid.paid_signals(tables.web_events, site), site)
+    events, campaigns = tables.web_events, paid.current_campaigns(tables.campaign_history, site)
+    extent = paid.paid_extent(paid.paid_page_views(events, paid.paid_signals(events, site), site))
+    return paid.campaign_spend(tables.campaign_stats, campaigns, extent)
 
 
 def campaign_outcomes(spark: SparkSession, data_dir: str, site: SiteSettings = EXAMPLE_SITE) -> DataFrame:
@@ -59,9 +58,9 @@ def campaign_outcomes(spark: SparkSession, data_dir: str, site: SiteSettings = E
 def ads_full_funnel(spark: SparkSession, data_dir: str, site: SiteSettings = EXAMPLE_SITE) -> DataFrame:
     """Each campaign from spend to booked meetings, with its cost per booking."""
     tables = Tables.in_folder(spark, data_dir)
-    events, sessions = tables.web_events, inputs.paid_sessions(tables, site)
-    journeys = lead_journeys(tables.leads, events, site)
-    return paid.ads_full_funnel(sessions, site_views(events, site), journeys, _spend(tables, sessions, site), site)
+    campaigns = paid.current_campaigns(tables.campaign_history, site)
+    funnel, _ = paid.ads_full_funnel(tables.web_events, campaigns, tables.campaign_stats, tables.leads, site)
+    return funnel.drop("ad_clicks")
 
 
 def click_session_reconciliation(spark: SparkSession, data_dir: str, site: SiteSettings = EXAMPLE_SITE) -> DataFrame:

@@ -2,70 +2,79 @@
 
 from __future__ import annotations
 
-import logging
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from clickwalk.operators import funnel, pageviews
-from clickwalk.operators.sessions import steps_of
 from clickwalk.reports import traffic
 from clickwalk.settings import EXAMPLE_SITE, SiteSettings
 from clickwalk.sources.tables import Tables
 
-log = logging.getLogger(__name__)
-
-
-def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Tables.in_folder(spark, data_dir).web_events
-
 
-def site_pageviews(spark: SparkSession, data_dir: str, site: SiteSettings = EXAMPLE_SITE) -> DataFrame:
+def site_pageviews(
+    spark: SparkSession,
+    data_dir: str,
+    site: SiteSettings = EXAMPLE_SITE,
+    left_out: Observation | str = "unusable_pageviews",
+) -> DataFrame:
     """The site's cleaned page views in session order, each with the next page and its dwell time."""
-    events = _events(spark, data_dir)
-    log.info("unusable page views: %s", pageviews.unusable_views(events, site).first().asDict())
-    return traffic.ordered_views(pageviews.site_views(events, site), site)
+    events = Tables.in_folder(spark, data_dir).web_events
+    page_views = pageviews.page_view_events(events, site).select(
+        *pageviews.SESSION, "ts", "event_name", "host", "page_path"
+    )
+    # The views without a visitor, session or path are counted on the way, for the caller or a query listener.
+    counted = page_views.observe(left_out, *pageviews.unusable_view_counts())
+    return traffic.ordered_views(pageviews.site_views(counted, site), site)
 
 
 def unusable_pageviews(spark: SparkSession, data_dir: str, site: SiteSettings = EXAMPLE_SITE) -> DataFrame:
     """How many page views every web report loses to a missing visitor, session or path."""
-    return pageviews.unusable_views(_events(spark, data_dir), site)
+    events = Tables.in_folder(spark, data_dir).web_events
+    return pageviews.page_view_events(events, site).agg(*pageviews.unusable_view_counts())
 
 
 def session_origins(spark: SparkSession, data_dir: str, site: SiteSettings = EXAMPLE_SITE) -> DataFrame:
     """Each session's first-touch channel and first reporting day."""
-    return pageviews.site_sessions(_events(spark, data_dir), site).select(*pageviews.SESSION, "origin", "start_date")
+    events = Tables.in_folder(spark, data_dir).web_events
+    return pageviews.site_sessions(events, site).select(*pageviews.SESSION, "origin", "start_date")
 
 
 def session_steps(spark: SparkSession, data_dir: str, site: SiteSettings = EXAMPLE_SITE) -> DataFrame:
     """Each session's numbered steps, reloads collapsed, with the name that the funnel gives each page."""
-    return traffic.labelled_steps(pageviews.site_walk(_events(spark, data_dir), site), site)
+    events = Tables.in_folder(spark, data_dir).web_events
+    return traffic.labelled_steps(pageviews.site_steps(events, site), site)
 
 
 def site_funnel(spark: SparkSession, data_dir: str, site: SiteSettings = EXAMPLE_SITE) -> DataFrame:
     """Where sessions come from, which pages they walk through, and how many end on the form."""
-    return traffic.site_funnel(pageviews.site_walk(_events(spark, data_dir), site), site)
+    events = Tables.in_folder(spark, data_dir).web_events
+    return traffic.site_funnel(pageviews.site_walk(events, site), site)
 
 
 def site_graph(spark: SparkSession, data_dir: str, site: SiteSettings = EXAMPLE_SITE) -> DataFrame:
     """The main pages with their statistics, the transitions between them, and entries by channel."""
-    return traffic.site_graph(pageviews.site_walk(_events(spark, data_dir), site), site)
+    events = Tables.in_folder(spark, data_dir).web_events
+    return traffic.site_graph(pageviews.site_walk(events, site), site)
 
 
 def depth_survival(spark: SparkSession, data_dir: str, site: SiteSettings = EXAMPLE_SITE) -> DataFrame:
     """How many sessions are still there at the first, second, ... page."""
-    return funnel.depth_survival(steps_of(pageviews.site_walk(_events(spark, data_dir), site)), site.max_steps)
+    events = Tables.in_folder(spark, data_dir).web_events
+    return funnel.depth_survival(pageviews.site_steps(events, site), site.max_steps)
 
 
 def page_leaks(spark: SparkSession, data_dir: str, site: SiteSettings = EXAMPLE_SITE) -> DataFrame:
     """For every page, the sessions that enter, bounce, leave, or carry on to the form."""
-    return traffic.page_leaks(pageviews.site_views(_events(spark, data_dir), site), site)
+    events = Tables.in_folder(spark, data_dir).web_events
+    return traffic.page_leaks(pageviews.site_steps(events, site), site)
 
 
 def bridge_pages(spark: SparkSession, data_dir: str, site: SiteSettings = EXAMPLE_SITE) -> DataFrame:
     """The pages that lie on the way to the form, and how close to it."""
-    return traffic.bridge_pages(pageviews.site_walk(_events(spark, data_dir), site))
+    events = Tables.in_folder(spark, data_dir).web_events
+    return traffic.bridge_pages(pageviews.site_steps(events, site))
 
 
 def audience_window_funnels(spark: SparkSession, data_dir: str, site: SiteSettings = EXAMPLE_SITE) -> DataFrame:
     """The site funnel for new, returning and all visitors, over the last week, four weeks and all time."""
-    return traffic.audience_funnels(_events(spark, data_dir), site)
+    events = Tables.in_folder(spark, data_dir).web_events
+    return traffic.audience_funnels(events, site)

@@ -17,14 +17,16 @@ from clickwalk.operators.funnel import booked_or_exit, count_moves, fold_moves
 from clickwalk.operators.pageviews import SESSION, has_session
 from clickwalk.operators.ranking import latest_per_key, top_values
 from clickwalk.operators.sessions import build_walk, cut_at_confirmation, steps_of
-from clickwalk.operators.skew import lookup
-from clickwalk.reports.lead_journeys import leads_per_session
+from clickwalk.operators.skew import lookup, settled
+from clickwalk.reports.lead_journeys import lead_journeys, leads_per_session
 from clickwalk.reports.traffic import funnel_nodes
 from clickwalk.settings import SiteSettings
 from clickwalk.sinks.scratch import materialize
 
 UNTAGGED_ADS = "google ads (untagged)"
 
+_PAGE_VIEW_COLUMNS = (*SESSION, "ts", "event_date", "event_name", "host", "page_path")
+
 
 def current_campaigns(versions: DataFrame, site: SiteSettings) -> DataFrame:
     """Each campaign's newest version with its display ``label``.
@@ -146,9 +148,8 @@ def campaign_outcomes(conversions: DataFrame) -> DataFrame:
 
 def paid_page_views(events: DataFrame, paid: DataFrame, site: SiteSettings) -> DataFrame:
     """The paid sessions' page_view events, whatever their path: all that the paid reports need of the feed."""
-    page_views = pageviews.page_view_events(events, site).where(has_session())
-    narrow = page_views.select(*SESSION, "ts", "event_date", "event_name", "host", "page_path")
-    return lookup(narrow, paid.select(*SESSION), SESSION, "left_semi")
+    page_views = pageviews.page_view_events(events, site).where(has_session()).select(*_PAGE_VIEW_COLUMNS)
+    return lookup(page_views, paid.select(*SESSION), SESSION, "left_semi")
 
 
 def paid_extent(page_views: DataFrame) -> DataFrame:
@@ -180,9 +181,17 @@ def campaign_spend(stats: DataFrame, campaigns: DataFrame, extent: DataFrame) ->
 
 
 def ads_full_funnel(
-    paid: DataFrame, views: DataFrame, journeys: DataFrame, spend: DataFrame, site: SiteSettings
-) -> DataFrame:
-    """Per campaign: spend, sessions, form visits, the leads submitted in them and their bookings."""
+    events: DataFrame, campaigns: DataFrame, stats: DataFrame, leads: DataFrame, site: SiteSettings
+) -> tuple[DataFrame, DataFrame]:
+    """Per campaign: spend, clicks, sessions, form visits, the leads submitted in them and their bookings.
+
+    The :func:`paid_extent` that the spend refers to is returned too. The feed is scanned twice: for the signs of
+    paid sessions, and for the site's page views, which all other figures share.
+    """
+    paid = paid_sessions(events, campaigns, site)
+    page_views = settled(pageviews.page_view_events(events, site).where(has_session()).select(*_PAGE_VIEW_COLUMNS))
+    extent = paid_extent(paid_page_views(page_views, paid, site))
+    journeys, views = lead_journeys(leads, page_views, site), pageviews.site_views(page_views, site)
     reached = views.where(F.col("path").isin(site.form_path, site.confirmation_path)).select(*SESSION).distinct()
     results = (
         paid.join(reached.withColumn("reached", F.lit(True)), SESSION, "left")
@@ -195,8 +204,8 @@ def ads_full_funnel(
             F.sum("booked").alias("booked"),
         )
     )
-    campaigns = spend.select("label", "spend").join(results, "label", "full").fillna(0)
-    return campaigns.withColumn("cost_per_booking", F.try_divide("spend", "booked"))
+    funnel = campaign_spend(stats, campaigns, extent).join(results, "label", "full").fillna(0)
+    return funnel.withColumn("cost_per_booking", F.try_divide("spend", "booked")), extent
 
 
 def clicks_against_sessions(events: DataFrame, stats: DataFrame, site: SiteSettings) -> DataFrame:

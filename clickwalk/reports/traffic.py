@@ -1,6 +1,6 @@
 """All traffic of the marketing site: its funnel, its page graph and where it leaks.
 
-Most functions take the ``walk`` of :func:`clickwalk.operators.pageviews.site_walk`.
+Most functions take the ``walk`` of :func:`clickwalk.operators.pageviews.site_walk`, or its ``steps``.
 """
 
 from __future__ import annotations
@@ -10,18 +10,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickwalk.functions.dates import in_last_days
 from clickwalk.functions.pages import Naming, fine_bucket, fold_tail
+from clickwalk.functions.text import first_match
 from clickwalk.operators import graph, pageviews
-from clickwalk.operators import sequences as seq
 from clickwalk.operators.funnel import count_moves, fold_moves
 from clickwalk.operators.pageviews import SESSION
 from clickwalk.operators.ranking import top_values
 from clickwalk.operators.reshape import memberships
 from clickwalk.operators.sessions import build_walk, dwell_seconds, steps_of
+from clickwalk.operators.skew import settled
 from clickwalk.settings import SiteSettings
 from clickwalk.sinks.scratch import materialize
 
+# The slices that the dashboard offers. A period is the feed's last so many days, or all of it.
+PERIODS = {"all": None, "28 days": 28, "7 days": 7}
+AUDIENCES = ("all", "new", "returning")
+
 
 def ordered_views(views: DataFrame, site: SiteSettings) -> DataFrame:
     """Each view with its number in the session, the next path and its dwell time."""
@@ -40,9 +44,9 @@ def graph_nodes(views: DataFrame, site: SiteSettings, weight: str | None = None)
     return fold_tail(top_values(views, "path", site.graph_pages, weight), site)
 
 
-def labelled_steps(walk: DataFrame, site: SiteSettings) -> DataFrame:
+def labelled_steps(steps: DataFrame, site: SiteSettings) -> DataFrame:
     """Every step with its path and the ``node`` under which the funnel shows it."""
-    steps = materialize(steps_of(walk).select(*SESSION, "step", "steps_total", "path"))
+    steps = materialize(steps.select(*SESSION, "step", "steps_total", "path"))
     return steps.withColumn("node", funnel_nodes(steps, site)(F.col("path")))
 
 
@@ -52,27 +56,34 @@ def site_funnel(walk: DataFrame, site: SiteSettings) -> DataFrame:
     return fold_moves(moves, funnel_nodes(moves, site, "n"))
 
 
-def audience_funnels(events: DataFrame, site: SiteSettings, window_days: Sequence[int] = (28, 7)) -> DataFrame:
-    """The site funnel per ``period`` and ``audience``, with the same page names in every slice.
+def audience_steps(events: DataFrame, site: SiteSettings) -> DataFrame:
+    """The steps of all sessions, with the session's ``audience`` and the shortest of the ``PERIODS`` that it is in.
 
-    A visitor's first session is 'new' and the others are 'returning'. Steps are counted once, and only
-    the counts are repeated for the slices that overlap.
+    A visitor's first session is 'new' and the others are 'returning'.
     """
+    touches = settled(pageviews.session_touches(events, site))
     first_sessions = (
-        pageviews.site_views(events, site)
+        touches.where(F.col("path").isNotNull())
         .groupBy("visitor_id")
-        .agg(F.min(F.struct("ts", "session_id"))["session_id"].alias("session_id"), F.lit(True).alias("is_new"))
+        .agg(F.min(F.struct("ts", "session_id"))["session_id"].alias("session_id"), F.lit("new").alias("audience"))
     )
-    walk = pageviews.walk_touches(pageviews.session_touches(events, site), site, first_sessions)
-    steps = steps_of(walk).withColumn("today", pageviews.latest_event_date(events))
-    recent = {f"in_{days}_days": in_last_days("start_date", days, F.col("today")) for days in window_days}
-    moves = materialize(count_moves(steps.withColumns(recent), site.max_steps, ["is_new", *recent]))
+    walk = pageviews.walk_touches(touches, site, first_sessions, last_form_step=pageviews.last_form_step(site))
+    aged = steps_of(walk).withColumn("age", F.datediff(pageviews.latest_event_date(events), "start_date"))
+    period_days = first_match((F.col("age") < days, days) for days in sorted(filter(None, PERIODS.values())))
+    return aged.withColumn("period_days", period_days).fillna({"audience": "returning"}).drop("age", "ts", "dwell_s")
+
+
+def in_slices(counts: DataFrame) -> DataFrame:
+    """Repeat counts of :func:`audience_steps` for every ``period`` and ``audience`` that they belong to."""
+    periods = {period: F.col("period_days") <= days if days else F.lit(True) for period, days in PERIODS.items()}
+    audiences = F.explode(F.array(F.lit("all"), "audience"))
+    return counts.withColumn("period", memberships(periods)).withColumn("audience", audiences)
 
-    everyone = {"all": F.lit(True)}
-    periods = everyone | {f"{days} days": F.col(f"in_{days}_days") for days in window_days}
-    audiences = everyone | {"new": F.isnotnull("is_new"), "returning": F.isnull("is_new")}
-    sliced = moves.withColumn("period", memberships(periods)).withColumn("audience", memberships(audiences))
-    return fold_moves(sliced, funnel_nodes(moves, site, "n"), ["period", "audience"])
+
+def audience_funnels(steps: DataFrame, site: SiteSettings) -> DataFrame:
+    """The funnel of :func:`audience_steps` per ``period`` and ``audience``, with the same page names in each."""
+    moves = materialize(count_moves(steps, site.max_steps, ["audience", "period_days"]))
+    return fold_moves(in_slices(moves), funnel_nodes(moves, site, "n"), ["period", "audience"])
 
 
 def site_hops(walk: DataFrame, site: SiteSettings) -> tuple[DataFrame, Naming]:
@@ -99,22 +110,19 @@ def site_graph(walk: DataFrame, site: SiteSettings) -> DataFrame:
     return pages.unionByName(graph.edges_and_entries(hops), allowMissingColumns=True)
 
 
-def page_leaks(views: DataFrame, site: SiteSettings) -> DataFrame:
-    """Per path: the sessions that pass it, enter on it, bounce, leave from it, or go on to the form."""
+def page_leaks(steps: DataFrame, site: SiteSettings, by: Sequence[str] = ()) -> DataFrame:
+    """Per path: the sessions that pass it, enter on it, bounce, leave from it, or go on to the form.
+
+    ``steps`` need their session's ``last_form_step``, and ``by`` names further columns that describe the session.
+    """
     on_form = F.col("path") == site.form_path
-    last_form_step = seq.overall(F.max, F.when(on_form, F.col("step")))
-    walk = build_walk(pageviews.in_session_order(views)).annotate(last_form_step=last_form_step)
-    passes = (
-        steps_of(walk.rows())
-        .groupBy(*SESSION, "path")
-        .agg(
-            F.bool_or(F.col("step") == 1).alias("enters"),
-            F.bool_or(F.col("steps_total") == 1).alias("bounces"),
-            F.bool_or((F.col("step") == F.col("steps_total")) & ~on_form).alias("exits"),
-            F.bool_or(F.col("step") < F.col("last_form_step")).alias("goes_on"),
-        )
+    passes = steps.groupBy(*SESSION, *by, "path").agg(
+        F.bool_or(F.col("step") == 1).alias("enters"),
+        F.bool_or(F.col("steps_total") == 1).alias("bounces"),
+        F.bool_or((F.col("step") == F.col("steps_total")) & ~on_form).alias("exits"),
+        F.bool_or(F.col("step") < F.col("last_form_step")).alias("goes_on"),
     )
-    return passes.groupBy("path").agg(
+    return passes.groupBy(*by, "path").agg(
         F.count("*").alias("sessions"),
         F.count_if("enters").alias("entries"),
         F.count_if("bounces").alias("bounces"),
@@ -124,12 +132,11 @@ def page_leaks(views: DataFrame, site: SiteSettings) -> DataFrame:
     )
 
 
-def bridge_pages(walk: DataFrame) -> DataFrame:
+def bridge_pages(steps: DataFrame) -> DataFrame:
     """The pages that sessions ending on the form pass through, as opposed to start on."""
     step, steps_left = F.col("step"), F.col("steps_total") - F.col("step")
     passes = (
-        steps_of(walk)
-        .where(F.col("booked"))
+        steps.where(F.col("booked"))
         .groupBy(*SESSION, "path")
         .agg(
             F.bool_or(step == 1).alias("entered"),

@@ -6,13 +6,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickwalk.functions.channels import CHATGPT, EVENT_CHANNELS, GOOGLE_ADS, assistant_name
-from clickwalk.functions.dates import in_last_days, month_start, week_start
+from clickwalk.functions.dates import date_literal, in_last_days, month_start, week_start
 from clickwalk.functions.leads import email_domain, flag, is_icp, meeting_kept
 from clickwalk.functions.text import first_match
 from clickwalk.operators import pageviews
@@ -156,9 +157,9 @@ def assistant_sessions(sessions: DataFrame, events: DataFrame, site: SiteSetting
     )
 
 
-def recent_sessions(events: DataFrame, site: SiteSettings, days: int) -> DataFrame:
-    """The distinct sessions with a page_view event in the feed's last ``days`` reporting days."""
-    recent = in_last_days("event_date", days, pageviews.latest_event_date(events))
+def recent_sessions(events: DataFrame, site: SiteSettings, days: int, last_day: date | None) -> DataFrame:
+    """The distinct sessions with a page_view event in the ``days`` reporting days up to ``last_day``."""
+    recent = in_last_days("event_date", days, date_literal(last_day))
     return pageviews.page_view_events(events, site).where(has_session()).where(recent).select(*SESSION).distinct()
 
 
@@ -167,7 +168,9 @@ def stage_weekly_rates(events: DataFrame, leads: DataFrame, site: SiteSettings)
 
     Web stages and lead stages are different populations. Dividing one by another would invent a rate.
     """
-    last_day = pageviews.latest_event_date(events)
+    # As a constant, unlike as a subquery, the day lets the scans skip all earlier history.
+    (latest,) = events.agg(F.max("event_date")).first()
+    last_day = date_literal(latest)
 
     def stages(rows: DataFrame, time: str, conditions: Mapping[str, Column]) -> DataFrame:
         recent = rows.where(in_last_days(time, max(STAGE_DAYS[stage] for stage in conditions), last_day))
@@ -179,7 +182,7 @@ def stage_weekly_rates(events: DataFrame, leads: DataFrame, site: SiteSettings)
     actions = {"demo starts": name == "demo_start", "signup clicks": name == "signup_click"}
     meetings = {"submissions": F.lit(True), "meetings booked": flag("booked"), "meetings kept": meeting_kept()}
     counts = (
-        recent_sessions(events, site, STAGE_DAYS["sessions"])
+        recent_sessions(events, site, STAGE_DAYS["sessions"], latest)
         .select(F.lit("sessions").alias("stage"))
         .unionByName(stages(pageviews.on_site(events, site), "event_date", actions))
         .unionByName(stages(leads, "submitted_at", meetings))

@@ -3,14 +3,20 @@
 import re
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from clickwalk.jobs import inputs
 from clickwalk.operators import pageviews
 from clickwalk.operators.funnel import count_moves
 from clickwalk.operators.sessions import steps_of
-from clickwalk.reports import exports, lead_journeys, sales, traffic
+from clickwalk.plans.catalog import named_queries
+from clickwalk.reports import exports, lead_journeys, sales, traffic, trends
+from clickwalk.sources.tables import Tables
 from tests.builders import SITE
 
+QUERIES = named_queries()
+
 
 @pytest.fixture
 def plan(capsys, configure):
@@ -73,3 +79,31 @@ def test_top_lists_are_cut_before_they_are_brought_together(awkward, plan):
     journeys = lead_journeys.lead_journeys(awkward.leads, awkward.web_events, SITE)
     assert "TakeOrderedAndProject" in plan(lead_journeys.landing_pages(journeys))
     assert operators(plan(sales.call_trends(awkward.sales_calls, awkward.deals)), "WindowGroupLimit") == 2
+
+
+def test_recent_figures_push_their_first_day_down_to_every_scan(awkward, plan, configure):
+    configure("spark.sql.maxMetadataStringLength", 1000)
+    text = plan(trends.stage_weekly_rates(awkward.web_events, awkward.leads, SITE))
+    bounded = re.findall(r"PushedFilters: .*GreaterThan(?:OrEqual)?\((\w+),", text)
+    assert bounded == ["event_date", "event_date", "submitted_at"]
+
+
+@pytest.mark.parametrize(("name", "scans"), [("site_graph", 1), ("paid_funnel", 3), ("ads_full_funnel", 2)])
+def test_scans_of_a_large_feed_over_all_jobs_of_a_query(spark, awkward, at_scale, monkeypatch, name, scans):
+    passes = spark.sparkContext.accumulator(0)
+
+    def count_pass(batches):
+        passes.add(1)
+        yield from batches
+
+    tables = Tables(lambda table: getattr(awkward, table))
+    tables.web_events = awkward.web_events.coalesce(1).mapInArrow(count_pass, awkward.web_events.schema)
+    monkeypatch.setattr(Tables, "in_folder", lambda _spark, _folder: tables)
+    QUERIES[name](spark, "unused").collect()
+    assert passes.value == scans
+
+
+def test_unusable_views_are_counted_in_the_pass_that_leaves_them_out(spark, awkward_dir):
+    left_out = Observation()
+    QUERIES["site_pageviews"](spark, awkward_dir, left_out=left_out).agg(F.max("view_no")).collect()
+    assert left_out.get == QUERIES["unusable_pageviews"](spark, awkward_dir).first().asDict()
