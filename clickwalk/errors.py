@@ -10,7 +10,7 @@ class SchemaError(ValueError):
 
 
 class ConservationError(RuntimeError):
-    """A funnel loses or gains sessions between its columns."""
+    """A funnel or a Markov chain loses or gains sessions on the way."""
 
 
 class ConvergenceError(RuntimeError):

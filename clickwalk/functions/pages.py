@@ -71,14 +71,16 @@ def hide_entity_id(page: Column, site: SiteSettings) -> Column:
     return F.when(has_id, f"{site.entity_folder}/:{site.entity_name}").otherwise(page)
 
 
-def holds_email(name: Column) -> Column:
-    """Whether a page name contains something like an email address, plain or URL-encoded."""
-    return name.rlike("[A-Za-z0-9](?:@|%40)[A-Za-z0-9]")
+def identity_patterns(site: SiteSettings) -> dict[str, str]:
+    """What gives an identity away in a name: an email address, plain or URL-encoded, or a customer's object id."""
+    nothing = "(?!)"
+    entity_id = f"{re.escape(site.entity_name)}_[0-9a-fA-F]" if site.entity_name else nothing
+    return {"email": "[A-Za-z0-9](?:@|%40)[A-Za-z0-9]", "entity id": entity_id}
 
 
-def holds_entity_id(name: Column, site: SiteSettings) -> Column:
-    """Whether a page name contains the id of a customer's object."""
-    return name.rlike(f"{re.escape(site.entity_name)}_[0-9a-fA-F]") if site.entity_name else F.lit(False)
+def holds_identity(name: Column, site: SiteSettings) -> Column:
+    """Whether a page name or a search query matches any of the :func:`identity_patterns`."""
+    return name.rlike("|".join(identity_patterns(site).values()))
 
 
 def is_app(page: Column, site: SiteSettings) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwalk.jobs.output import Output
-from clickwalk.jobs.sections import FunnelChart
+from clickwalk.jobs.sections import FunnelChart, without_identities
 from clickwalk.parallel import together
 from clickwalk.reports import exports
 from clickwalk.settings import SiteSettings, require
@@ -57,5 +57,5 @@ def build_export_journey(intake_folder: str, site: SiteSettings, output: Output)
     }
     excluded = {"empty or off-site": totals.empty_or_offsite, "duplicate export rows": totals.duplicate_rows}
     sankey = funnel.section("identified", excluded, confirmed=totals.confirmed, booked=funnel.booked)
-    output.write(DOCUMENT_KEY, {"meta": meta, "sankey": sankey})
+    output.write(DOCUMENT_KEY, {"meta": meta, "sankey": without_identities(sankey, site)})
     return literal_rows(output.spark, [totals.asDict() | {"files": files, "booked": funnel.booked}], _SUMMARY)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickwalk.jobs.output import Output
+from clickwalk.jobs.sections import without_identities
 from clickwalk.operators import funnel, markov, pageviews
 from clickwalk.operators.reshape import stack
 from clickwalk.operators.sessions import steps_of
@@ -64,7 +65,10 @@ def _sections(tables: Tables, lead_views: DataFrame, site: SiteSettings) -> dict
     at_form = walk.where(F.col("path") == site.form_path).select(*pageviews.SESSION, "origin").distinct()
 
     def page_gravity() -> list[dict]:
-        pages = markov.page_gravity(gravity.site_chain(walk, site)).where(F.col("page") != site.form_path)
+        chain = gravity.site_chain(walk, site)
+        solved = markov.page_gravity(chain)
+        markov.require_sound(gravity.chain_checks(chain, solved, gravity.site_population(walk), site).collect())
+        pages = solved.where(F.col("page") != site.form_path)
         return sorted(records(pages.drop(*gravity.MODEL)), key=lambda page: (-page["gravity"], page["page"]))
 
     def cohort_rates() -> list[dict]:
@@ -107,7 +111,7 @@ def _tiles(sections: Mapping[str, Any], visitors: int, sessions: int) -> list[di
 
 @scratch_scope()
 def build_funnel_briefing(tables: Tables, site: SiteSettings, output: Output) -> DataFrame:
-    """Write the briefing as a dated snapshot, and return its five tiles."""
+    """Write the briefing as a dated snapshot, and return its five tiles. An unsound chain stops it."""
     require(tables=tables, site=site, output=output)
     lead_views = lead_records.lead_views(tables.journey_pages, site)
     windows = _windows(tables, lead_views)
@@ -124,5 +128,5 @@ def build_funnel_briefing(tables: Tables, site: SiteSettings, output: Output) ->
         "tiles": [tile | scopes[tile["tile"]] for tile in tiles],
         **{name: scopes[name] | {"rows": rows} for name, rows in sections.items()},
     }
-    output.write_snapshot(DOCUMENT_KEY, document)
+    output.write_snapshot(DOCUMENT_KEY, without_identities(document, site))
     return literal_rows(output.spark, tiles, "tile string, n bigint, total bigint, rate double")

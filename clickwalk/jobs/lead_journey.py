@@ -1,15 +1,19 @@
-"""The lead document: the page graph and the funnel of known leads, without anything that identifies one."""
+"""The lead document: the page graph and the funnel of known leads.
+
+It has no row for any single lead, but it names every page, and a page's name can hold an email address or an entity
+id. If any does, the whole document goes to the private folder, and the one that is served lacks the graph.
+"""
 
 from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from clickwalk.functions.pages import SITE
+from clickwalk.functions.pages import SITE, holds_identity
 from clickwalk.jobs.output import Output
-from clickwalk.jobs.sections import FunnelChart, edge_list, entry_list, page_list
+from clickwalk.jobs.sections import FunnelChart, edge_list, entry_list, page_list, without_identities
 from clickwalk.parallel import together
 from clickwalk.reports import lead_records, lead_sessions
 from clickwalk.reports.lead_sessions import DOCS_ONLY, PURE_APP
@@ -21,7 +25,7 @@ from clickwalk.sources.literals import literal_rows
 
 DOCUMENT_KEY = "lead-journey"
 PAGES_FILE, OUTCOMES_FILE = "journey_pages.csv", "visitor_outcomes.csv"
-QUARANTINE_TABLE = "rejected_lead_pages"
+QUARANTINE_TABLE, PAGE_TABLE, EDGE_TABLE = "rejected_lead_pages", "lead_graph_pages", "lead_graph_edges"
 
 _SUMMARY = (
     "first_day date, last_day date, visitors bigint, visitors_booked bigint, sessions bigint, "
@@ -39,22 +43,28 @@ def ingest_lead_files(data_folder: str, site: SiteSettings, output: Output) -> t
     return lead_records.lead_views(pages, site), outcomes
 
 
-def _graph_sections(walk: DataFrame, site: SiteSettings) -> dict[str, RenderedList]:
-    """No page is folded in this graph, so its lists grow with the data and tasks have to render them."""
+def _graph_sections(walk: DataFrame, site: SiteSettings, output: Output) -> tuple[dict[str, RenderedList], Row]:
+    """The graph's lists, and how many page names hold an identity.
+
+    No page is folded, so the lists grow with the data. Tasks render them, and they are stored as tables too.
+    """
     spark = walk.sparkSession
     hops = materialize(lead_sessions.lead_hops(walk))
     pages, edges = together(
         spark,
-        lambda: materialize(lead_sessions.graph_pages(hops, walk, site)),
-        lambda: materialize(lead_sessions.graph_edges(hops)),
+        lambda: output.replace_table(PAGE_TABLE, lead_sessions.graph_pages(hops, walk, site)),
+        lambda: output.replace_table(EDGE_TABLE, lead_sessions.graph_edges(hops)),
     )
+    flagged = holds_identity(F.col("page"), site)
+    scan = pages.agg(F.count("*").alias("scanned_pages"), F.count_if(flagged).alias("flagged_pages")).first()
     lists = {
         "pages": page_list(pages),
         "edges": edge_list(edges.where(F.col("scope") == "all")),
         "edgesWww": edge_list(edges.where(F.col("scope") == SITE)),
         "entryOrigins": entry_list(edges),
     }
-    return dict(zip(lists, together(spark, *(partial(render_list, rows) for rows in lists.values())), strict=True))
+    rendered = together(spark, *(partial(render_list, rows) for rows in lists.values()))
+    return dict(zip(lists, rendered, strict=True)), scan
 
 
 @scratch_scope()
@@ -62,10 +72,10 @@ def build_lead_journey(data_folder: str, site: SiteSettings, output: Output) ->
     """Write the document from the two CSV files in ``data_folder``, and return one row of its totals."""
     require(data_folder=data_folder, site=site, output=output)
     walk = materialize(lead_sessions.lead_walk(*ingest_lead_files(data_folder, site, output), site))
-    funnel, graph, totals = together(
+    funnel, (graph, scan), totals = together(
         output.spark,
         lambda: FunnelChart.of(lead_sessions.lead_funnel(walk, site), site.max_steps),
-        lambda: _graph_sections(walk, site),
+        lambda: _graph_sections(walk, site, output),
         lead_sessions.lead_totals(walk, site).first,
     )
     funnel.check("leads", totals.included)
@@ -73,10 +83,13 @@ def build_lead_journey(data_folder: str, site: SiteSettings, output: Output) ->
     excluded = {PURE_APP: totals.pure_app, DOCS_ONLY: totals.docs_no_site}
     counts = {name: totals[name] for name in ("visitors", "visitors_booked", "sessions", "pageviews")}
     document = {
-        "meta": {"date_range": [totals.first_day, totals.last_day], **counts},
-        **graph,
+        "meta": {"date_range": [totals.first_day, totals.last_day], **counts, **scan.asDict()},
         "inclusion": {"sessionsAll": totals.sessions, "sessionsWww": totals.included, "excluded": excluded},
         "sankey": funnel.section("icp", excluded, appHopsElided=totals.app_hops_elided),
     }
-    output.write(DOCUMENT_KEY, document)
+    if scan.flagged_pages:
+        output.write_private(DOCUMENT_KEY, document | graph)
+        output.write(DOCUMENT_KEY, without_identities(document, site))
+    else:
+        output.write(DOCUMENT_KEY, document | graph)
     return literal_rows(output.spark, [totals.asDict() | {"booked_sessions": funnel.booked}], _SUMMARY)

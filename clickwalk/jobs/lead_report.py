@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from clickwalk.jobs.output import Output
+from clickwalk.jobs.sections import without_identities
 from clickwalk.parallel import together
 from clickwalk.reports import lead_journeys
 from clickwalk.reports.leads import ICP_BREAKDOWNS, TEAM_BREAKDOWN, booking_rates, breakdowns, size_bands, weekly_leads
@@ -61,7 +62,7 @@ def build_lead_report(tables: Tables, site: SiteSettings, output: Output) -> Dat
     )
     meta = span.asDict() | coverage.asDict()
     document = {"meta": meta, "funnel": rates, "weekly": weeks, **journeys, **lists, "size_bands": sizes}
-    output.publish({DOCUMENT_KEY: document})
+    output.publish({DOCUMENT_KEY: without_identities(document, site)})
 
     totals = {
         "routed": rates["all"]["routed"],

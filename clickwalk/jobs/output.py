@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickwalk.settings import require
 from clickwalk.sinks.document_store import DocumentStore, load_documents
@@ -18,7 +19,7 @@ class Output:
     """An output folder and the time of the build, in UTC.
 
     ``documents/`` and ``store/`` hold only aggregates and may be served to dashboards. ``private/``
-    holds the tables with ids, emails or company names.
+    holds whatever has ids, emails or company names.
     """
 
     def __init__(self, spark: SparkSession, folder: str, built_at: datetime | None = None) -> None:
@@ -46,12 +47,18 @@ class Output:
         day = self.built_at.date()
         self.write(f"{key}-{day}", {"snapshot_date": day, **document})
 
+    def write_private(self, key: str, document: Document) -> None:
+        """Replace the file of a document that must not be served."""
+        write_document(self.spark, f"{self.folder}/private/{key}.json", document)
+
     def publish(self, documents: Mapping[str, Document]) -> None:
-        """Write documents, and then put them into the store together."""
-        for key, document in documents.items():
-            self.write(key, document)
-        files = {key: self.document_path(key) for key in documents}
-        self.store.publish(load_documents(self.spark, files, self.built_at))
+        """Write documents, and then put them into the store together. Neither displaces a build that is as new."""
+        stored = dict(self.store.build_times().where(F.col("payload_key").isin(*documents)).collect())
+        files = {key: self.document_path(key) for key in documents if stored.get(key, datetime.min) < self.built_at}
+        for key in files:
+            self.write(key, documents[key])
+        if files:
+            self.store.publish(load_documents(self.spark, files, self.built_at))
 
     def replace_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Create or replace a private table, and return its rows as stored."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from clickwalk.jobs.output import Output
-from clickwalk.jobs.sections import FunnelChart
+from clickwalk.jobs.sections import FunnelChart, without_identities
 from clickwalk.operators.pageviews import site_views
 from clickwalk.parallel import together
 from clickwalk.reports import paid
@@ -88,7 +88,7 @@ def build_paid_journey(tables: Tables, site: SiteSettings, output: Output) -> Da
         )
         documents[DOCUMENT_KEYS[variant]] = {
             "meta": meta,
-            "sankey": sankey,
+            "sankey": without_identities(sankey, site),
             "campaign_spend": spend_list,
             "campaign_outcomes": outcomes,
         }

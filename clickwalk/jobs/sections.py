@@ -2,16 +2,42 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from clickwalk.functions.pages import holds_identity, identity_patterns
 from clickwalk.operators.funnel import BOOKED, END, FLOW, require_balance
 from clickwalk.operators.graph import EDGE, ENTRY
+from clickwalk.settings import SiteSettings
+from clickwalk.sinks.documents import Document
+
+
+def shown_name(column: str, site: SiteSettings) -> Column:
+    """A column of page names or search queries as a document may list them: null where one holds an identity."""
+    return F.when(~holds_identity(F.col(column), site), F.col(column))
+
+
+def without_identities(document: Document, site: SiteSettings) -> Document:
+    """The document with a numbered stand-in for every name that holds an identity, so that charts still link up.
+
+    Lists that tasks have rendered are not looked into; they use :func:`shown_name`.
+    """
+    pattern, stand_ins = re.compile("|".join(identity_patterns(site).values())), {}
+
+    def shown(value: Any) -> Any:
+        if isinstance(value, str) and pattern.search(value):
+            return stand_ins.setdefault(value, f"(withheld {len(stand_ins) + 1})")
+        if isinstance(value, Mapping):
+            return {key: shown(member) for key, member in value.items()}
+        return [shown(item) for item in value] if isinstance(value, list) else value
+
+    return shown(document)
 
 
 @dataclass(frozen=True)
@@ -24,8 +50,13 @@ class FunnelChart:
 
     @classmethod
     def of(cls, funnel: DataFrame, max_steps: int) -> FunnelChart:
-        """Compute a funnel and put its rows in chart order, the truncated ends last."""
-        rows = sorted(funnel.collect(), key=lambda row: (row.truncated, row.c, row.src, row.dst))
+        """Compute a funnel."""
+        return cls.of_rows(funnel.collect(), max_steps)
+
+    @classmethod
+    def of_rows(cls, rows: Iterable[Row], max_steps: int) -> FunnelChart:
+        """Put a funnel's rows in chart order, the truncated ends last."""
+        rows = sorted(rows, key=lambda row: (row.truncated, row.c, row.src, row.dst))
         return cls([row for row in rows if row.kind == FLOW], [row for row in rows if row.kind == END], max_steps)
 
     @property

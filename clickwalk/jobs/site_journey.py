@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickwalk.functions.pages import SITE
 from clickwalk.jobs.output import Output
-from clickwalk.jobs.sections import FunnelChart, edge_list, entry_list, page_list
+from clickwalk.jobs.sections import FunnelChart, edge_list, entry_list, page_list, without_identities
 from clickwalk.operators import pageviews
 from clickwalk.parallel import together
 from clickwalk.reports import traffic
@@ -61,7 +61,7 @@ def build_site_journey(tables: Tables, site: SiteSettings, output: Output) -> Da
         "graphMode": "reach",
     }
     sankey = funnel.section("site", {"no usable page view": excluded}, reachedForm=funnel.booked)
-    output.publish({DOCUMENT_KEY: {"meta": meta, **graph, "sankey": sankey}})
+    output.publish({DOCUMENT_KEY: without_identities({"meta": meta, **graph, "sankey": sankey}, site)})
 
     totals = {
         "included": funnel.entered,

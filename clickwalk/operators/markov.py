@@ -17,9 +17,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from clickwalk.errors import ConservationError
 from clickwalk.operators.graph import BOOKED_END, views_where
 from clickwalk.operators.linear_systems import LinearSystems, solve
 from clickwalk.operators.ranking import with_place
@@ -213,6 +214,13 @@ def check_chains(
     return sessions.join(evidence, chains.model, "left").withColumn("passed", passed.eqNullSafe(True)).drop("shrinkage")
 
 
+def require_sound(checks: Sequence[Row]) -> None:
+    """Stop, with its evidence, at the first row of :func:`check_chains` that has not passed."""
+    for check in checks:
+        if not check.passed:
+            raise ConservationError(f"a chain fails its checks: {check.asDict()}")
+
+
 def removal_effects(chains: Chains, pages: Sequence[str]) -> DataFrame:
     """Per model and each of a few ``pages``: the share of conversions lost if it became a dead end.
 

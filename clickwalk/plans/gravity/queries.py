@@ -64,8 +64,10 @@ def kappa_sensitivity(spark: SparkSession, data_dir: str, site: SiteSettings = E
 def chain_checks(spark: SparkSession, data_dir: str, site: SiteSettings = EXAMPLE_SITE) -> DataFrame:
     """Whether each fitted chain conserves its sessions and agrees with its own base rate."""
     tables = Tables.in_folder(spark, data_dir)
-    leads, traffic = lead_views(tables.journey_pages, site), site_views(tables.web_events, site)
-    return gravity.chain_checks(_all_chains(tables, site), leads, traffic, site)
+    leads = gravity.lead_populations(lead_views(tables.journey_pages, site))
+    traffic = gravity.site_population(site_views(tables.web_events, site))
+    chains = _all_chains(tables, site)
+    return gravity.chain_checks(chains, page_gravity(chains), leads.unionByName(traffic), site)
 
 
 def channel_gravity(spark: SparkSession, data_dir: str, site: SiteSettings = EXAMPLE_SITE) -> DataFrame:

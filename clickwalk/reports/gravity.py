@@ -129,17 +129,28 @@ def removal_effects(chain: Chains) -> DataFrame:
     return markov.removal_effects(chain, nodes).drop(*MODEL)
 
 
-def chain_checks(chains: Chains, lead_views: DataFrame, site_views: DataFrame, site: SiteSettings) -> DataFrame:
-    """Validate :func:`all_chains` against sessions that are counted afresh from the views."""
-    lead_sessions = (
-        lead_views.groupBy(*LEAD_SESSION)
-        .agg(F.bool_or(F.col("prop") == SITE).alias("touches_site"))
-        .select(scope().alias("scope"))
-        .groupBy("scope")
-        .agg(F.count("*").alias("sessions"))
-        .withColumn("lens", F.explode(F.lit([FATE, EVENT])))
+def _population(sessions: DataFrame) -> DataFrame:
+    return sessions.groupBy(*MODEL).agg(
+        F.count("*").alias("sessions"),
+        F.to_date(F.min("started_at")).alias("first_day"),
+        F.to_date(F.max("started_at")).alias("last_day"),
     )
-    site_sessions = site_views.agg(F.count_distinct(*SESSION).alias("sessions")).withColumns(_site_model())
-    sessions = lead_sessions.unionByName(site_sessions).where(F.col("sessions") > 0)
-    gravity = markov.page_gravity(chains)
+
+
+def lead_populations(views: DataFrame) -> DataFrame:
+    """For each of the :func:`lead_chains` with any: its ``sessions`` and their days, counted afresh from the views."""
+    sessions = views.groupBy(*LEAD_SESSION).agg(
+        F.bool_or(F.col("prop") == SITE).alias("touches_site"), F.min("ts").alias("started_at")
+    )
+    return _population(sessions.withColumn("scope", scope()).withColumn("lens", F.explode(F.lit([FATE, EVENT]))))
+
+
+def site_population(views: DataFrame) -> DataFrame:
+    """The same as :func:`lead_populations` for the :func:`site_chain`."""
+    return _population(views.groupBy(*SESSION).agg(F.min("ts").alias("started_at")).withColumns(_site_model()))
+
+
+def chain_checks(chains: Chains, gravity: DataFrame, populations: DataFrame, site: SiteSettings) -> DataFrame:
+    """Validate chains and their solution against their ``populations``. Only the fate lens may book off the form."""
+    sessions = populations.select(*MODEL, "sessions")
     return markov.check_chains(chains, gravity, sessions, site.form_path, books_anywhere=F.col("lens") == FATE)

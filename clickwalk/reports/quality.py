@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickwalk.functions.dates import minutes, week_start
-from clickwalk.functions.pages import holds_email, holds_entity_id
+from clickwalk.functions.pages import identity_patterns
 from clickwalk.functions.text import first_match, is_filled, or_label
 from clickwalk.operators import pageviews
 from clickwalk.operators import sequences as seq
@@ -162,8 +162,7 @@ def privacy_scan(page_names: Mapping[str, DataFrame], site: SiteSettings) -> Dat
 
     ``page_names`` gives, per feed, one row for each view with the page's ``name``.
     """
-    name = F.col("name")
-    findings = {"email": holds_email(name), "entity id": holds_entity_id(name, site)}
+    findings = {finding: F.col("name").rlike(pattern) for finding, pattern in identity_patterns(site).items()}
 
     def scan(views: DataFrame) -> DataFrame:
         results = (

@@ -38,7 +38,7 @@ class DocumentStore:
 
     def publish(self, documents: DataFrame) -> None:
         """Upsert documents by key, all at once. A repeated or an older build changes nothing."""
-        stored = self._builds.read().groupBy("payload_key").agg(F.max("built_at").alias("stored_at"))
+        stored = self.build_times().withColumnRenamed("built_at", "stored_at")
         is_newer = F.col("stored_at").isNull() | (F.col("built_at") > F.col("stored_at"))
         newer = documents.join(stored, "payload_key", "left").where(is_newer)
         self._builds.append(uuid.uuid4().hex, newer)
@@ -47,6 +47,10 @@ class DocumentStore:
         """Every build that was accepted, the superseded ones too."""
         return self._builds.read()
 
+    def build_times(self) -> DataFrame:
+        """Each key with the time of its newest build. No document is read for this."""
+        return self.builds().groupBy("payload_key").agg(F.max("built_at").alias("built_at"))
+
     def current(self) -> DataFrame:
         """The newest document of each key."""
         return latest_per_key(self.builds(), ["payload_key"], ["built_at", "payload"])

@@ -1,6 +1,7 @@
 """What the builds write. The summaries that they return are compared with SQL elsewhere."""
 
 import json
+import re
 import shutil
 from dataclasses import replace
 from datetime import date
@@ -19,7 +20,7 @@ from clickwalk.jobs.nightly import LIVE_VIEWS, LiveView, NightlyRun
 from clickwalk.jobs.output import Output
 from clickwalk.jobs.paid_journey import build_paid_journey, store_paid_sessions
 from clickwalk.jobs.site_journey import build_site_journey
-from clickwalk.reports import paid
+from clickwalk.reports import gravity, paid
 from clickwalk.settings import SiteSettings
 from clickwalk.sources.schemas import EXPORTED_VISIT
 from tests.builders import APP, SITE, START, at, exported, rows, write_csv
@@ -155,6 +156,40 @@ def test_the_lead_document_is_built_from_csv_without_identities(output, tmp_path
     assert rows(output.read_table("rejected_lead_pages"), "reason") == [("missing page",)]
 
 
+def test_a_lead_graph_that_names_a_person_is_not_served(output, tmp_path):
+    # The address is made up for the test.
+    page = "/unsubscribe/pat@firm.example"
+    write_csv(tmp_path / PAGES_FILE, [{"email": "a", "session_key": "s", "ts_utc": START, "page": page, "dwell_s": 2}])
+    write_csv(tmp_path / OUTCOMES_FILE, [{"email": "a", "status": "Cancelled"}])
+    build_lead_journey(str(tmp_path), SITE, output)
+
+    served = document(output, "lead-journey")
+    assert "@" not in text_of(output, "lead-journey") and "pages" not in served
+    assert served["meta"]["flagged_pages"] == 1 and served["sankey"]["flows"][0]["to"] == "(withheld 1)"
+    assert json.loads(Path(output.folder, "private", "lead-journey.json").read_text())["pages"][0]["id"] == page
+    assert rows(output.read_table("lead_graph_pages"), "page") == [(page,)]
+
+
+def test_no_live_document_shows_a_page_name_with_an_identity(night):
+    served = "".join(path.read_text() for path in Path(night.folder, "documents").glob("*.json"))
+    assert "(withheld 3)" in served and not re.search("a@b|a%40b|item_F", served)
+
+
+def test_an_older_build_leaves_file_and_store_on_the_newer_one(spark, output):
+    for day in (2, 1):
+        Output(spark, output.folder, at(days=day)).publish({"view": {"day": day}, f"only {day}": {}})
+    assert document(output, "view") == {"day": 2} and document(output, "only 1") == {}
+    assert rows(output.store.current())[-1] == ("view", '{"day":2}', at(days=2))
+
+
+def test_an_unsound_chain_stops_the_briefing(awkward, output, monkeypatch):
+    counted = gravity.site_population
+    monkeypatch.setattr(gravity, "site_population", lambda views: counted(views.where(views.visitor_id != "v1")))
+    with pytest.raises(ConservationError, match="a chain fails its checks"):
+        build_funnel_briefing(awkward, SITE, output)
+    assert not Path(output.folder).exists()
+
+
 def test_a_copied_export_changes_only_the_intake_counts(output, tmp_path):
     blank = dict.fromkeys(EXPORTED_VISIT) | {"company_name": "Firm Ltd", "visited_at": START}
     visits = [blank | exported(*paths) for paths in (["/", "/thanks"], ["/gate"], [])]
