@@ -14,6 +14,7 @@ from clickwalk.streaming.job import StreamJob
 
 _CONTENT = [name for name in WEB_EVENTS if name != "loaded_at"]
 _EVENT = {"event_key": "binary", **WEB_EVENTS}
+_SET_ASIDE = _EVENT | {"reason": "string"}
 _COUNTS = ("received", "stored", "quarantined", "duplicates", "late")
 
 
@@ -28,7 +29,7 @@ class EventIngest(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.events = AppendTable(spark, f"{folder}/events", _EVENT, partition="event_date")
-        self.quarantine = AppendTable(spark, f"{folder}/quarantine", _EVENT | {"reason": "string"})
+        self.quarantine = AppendTable(spark, f"{folder}/quarantine", _SET_ASIDE, partition="event_date")
         self._receipts = AppendTable(
             spark, f"{folder}/receipts", {"event_date": "date"} | dict.fromkeys(_COUNTS, "bigint")
         )
@@ -69,5 +70,5 @@ class EventIngest(StreamJob):
     def _known_keys(self, days: list[object], batch: str) -> DataFrame:
         """The events of these days that earlier batches brought. A replay must not find its own."""
         stored = self.events.read(days, without=batch)
-        set_aside = self.quarantine.read(without=batch).where(F.col("event_date").isin(days))
+        set_aside = self.quarantine.read(days, without=batch)
         return stored.select("event_key").union(set_aside.select("event_key")).withColumn("known", F.lit(True))

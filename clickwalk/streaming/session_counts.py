@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from abc import abstractmethod
 from collections.abc import Sequence
+from functools import reduce
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,7 @@ from clickwalk.sources.schemas import Schema
 from clickwalk.streaming.job import StreamJob, session_shard
 
 _VIEW = {"visitor_id": "string", "session_id": "bigint", "ts": "timestamp_ntz", "path": "string"}
+_BATCHES_PER_TOTAL = 8
 
 
 class SessionCounts(StreamJob):
@@ -29,12 +32,16 @@ class SessionCounts(StreamJob):
     A late row can change anything about its session. So for each session in a batch, what its earlier
     rows contributed is withdrawn and what all its rows contribute is added, by the operators that the
     batch reports use. Sessions that the batch does not touch are not looked at.
+
+    A batch stores only that difference. The table of all counts is rewritten every few batches, and readers add
+    the differences since.
     """
 
     def __init__(self, spark: SparkSession, folder: str, kept: Schema, counted_by: Schema) -> None:
         super().__init__(spark, folder)
         self._key = list(counted_by)
         self._history = AppendTable(spark, f"{folder}/history", {**kept, "shard": "int"}, partition="shard")
+        self._changes = AppendTable(spark, f"{folder}/changes", {**counted_by, "n": "bigint"})
         self._counts = SnapshotTable(spark, f"{folder}/counts", {**counted_by, "n": "bigint"})
 
     @abstractmethod
@@ -48,11 +55,23 @@ class SessionCounts(StreamJob):
         earlier = settled(lookup(nearby, arrived.select(*SESSION).distinct(), SESSION, "left_semi"))
         withdrawn = self.contribution(earlier).withColumn("n", -F.col("n"))
         added = self.contribution(earlier.unionByName(arrived))
-        self._counts.merge(batch, added.unionByName(withdrawn), self._totals)
+        self._changes.append(batch, self._totals(added.unionByName(withdrawn)))
+        if len(pending := self._pending_changes()) >= _BATCHES_PER_TOTAL:
+            self._counts.merge(batch, reduce(DataFrame.unionByName, pending), self._totals)
 
     def current(self) -> DataFrame:
         """The counts as of the last finished batch."""
-        return self._counts.read()
+        while True:
+            totalled = self._counts.batches()
+            counts = reduce(DataFrame.unionByName, self._pending_changes(), self._counts.read())
+            # If the running job has rewritten the table meanwhile, the two parts may not fit together.
+            if totalled == self._counts.batches():
+                return self._totals(counts)
+
+    def _pending_changes(self) -> list[DataFrame]:
+        batches, totalled = self._changes.batches(), self._counts.batches()
+        pending = takewhile(lambda batch: batch not in totalled, reversed(batches))
+        return [self._changes.read_batch(batch) for batch in pending]
 
     def _totals(self, counts: DataFrame) -> DataFrame:
         return counts.groupBy(*self._key).agg(F.sum("n").alias("n")).where(F.col("n") != 0)

@@ -5,6 +5,7 @@ from itertools import groupby, pairwise
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from clickwalk.operators import graph, pageviews
@@ -111,6 +112,38 @@ def test_a_late_view_replaces_the_transition_that_it_splits(spark, tmp_path, at_
     assert rows(job.current()) == expected
 
 
+def test_a_batch_opens_no_more_files_after_thirty_deliveries_than_after_sixteen(spark, tmp_path, monkeypatch):
+    ingest, transitions = EventIngest(spark, f"{tmp_path}/ingest"), LiveTransitions(spark, f"{tmp_path}/counts", SITE)
+    opened, read_parquet = [], DataFrameReader.parquet
+
+    def read_and_count(reader, *paths):
+        found = read_parquet(reader, *paths)
+        opened[-1] += len(found.inputFiles())
+        return found
+
+    monkeypatch.setattr(DataFrameReader, "parquet", read_and_count)
+    # Each week brings a session, a view without one, and a late view of the session before. Two batches are replayed.
+    for week in sorted([*range(30), 7, 29]):
+        delivery = [
+            event("/", days=7 * week, session_id=604_800 * (week + 1)),
+            event("/", days=7 * week, session_id=None),
+            event("/gate", 1, days=7 * (week - 1), session_id=604_800 * week),
+        ]
+        opened.append(0)
+        for job in (ingest, transitions):
+            job.apply(str(week), job.prepare(table(spark, "web_events", delivery)))
+
+    assert 0 < max(opened[17:]) <= max(opened[:17])
+    assert rows(ingest.current().agg(F.sum("stored"), F.sum("quarantined"), F.sum("duplicates"))) == [(60, 30, 0)]
+    assert rows(transitions.current()) == [
+        ("/", "/gate", 29),
+        ("/", "__LOST__", 1),
+        ("/gate", "__BOOKED__", 30),
+        ("__START__", "/", 30),
+        ("__START__", "/gate", 1),
+    ]
+
+
 def test_campaign_sessions_count_each_session_once_per_day_and_label(spark, awkward, feed_events):
     campaigns = paid.current_campaigns(awkward.campaign_history, SITE)
     job = feed_events(lambda folder: CampaignSessions(spark, folder, SITE, campaigns))
