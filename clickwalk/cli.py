@@ -15,8 +15,11 @@ from pyspark.sql import SparkSession
 
 from clickwalk.errors import ConservationError, ConvergenceError, MissingSettingError, SchemaError
 from clickwalk.jobs.account_report import build_account_report
+from clickwalk.jobs.dashboards import build_feed_health, build_site_dashboard, build_tile_sources
+from clickwalk.jobs.demand import build_ads_funnel, build_organic_demand
 from clickwalk.jobs.export_journey import build_export_journey
 from clickwalk.jobs.funnel_briefing import build_funnel_briefing
+from clickwalk.jobs.gravity_scores import build_gravity_scores
 from clickwalk.jobs.headline_tiles import build_headline_tiles
 from clickwalk.jobs.lead_journey import build_lead_journey
 from clickwalk.jobs.lead_report import build_lead_report
@@ -24,6 +27,7 @@ from clickwalk.jobs.nightly import NightlyRun
 from clickwalk.jobs.output import Output
 from clickwalk.jobs.paid_journey import build_paid_journey
 from clickwalk.jobs.site_journey import build_site_journey
+from clickwalk.jobs.weekly_digest import TILE, USAGE, WeeklyDigest, build_weekly_digest
 from clickwalk.plans.catalog import named_queries
 from clickwalk.reports.paid import current_campaigns
 from clickwalk.session import build_session
@@ -41,6 +45,16 @@ _TABLE_BUILDS = {
     "paid-journey": build_paid_journey,
     "lead-report": build_lead_report,
     "funnel-briefing": build_funnel_briefing,
+    "site-dashboard": build_site_dashboard,
+    "ads-funnel": build_ads_funnel,
+    "organic-demand": build_organic_demand,
+    "gravity-scores": build_gravity_scores,
+}
+_WEEKLY_BUILDS = {
+    "headline-tiles": build_headline_tiles,
+    "tile-sources": build_tile_sources,
+    "feed-health": build_feed_health,
+    "weekly-digest": build_weekly_digest,
 }
 _CSV_BUILDS = {"lead-journey": build_lead_journey, "export-journey": build_export_journey}
 _SITE_STREAMS = {"transitions": LiveTransitions, "visits": GapVisits, "lead-forms": LeadFormMatch}
@@ -62,8 +76,8 @@ def _build(spark: SparkSession, site: SiteSettings, options: argparse.Namespace)
     tables, output = Tables.in_folder(spark, options.data), Output(spark, options.output)
     if options.document in _CSV_BUILDS:
         summary = _CSV_BUILDS[options.document](options.data, site, output)
-    elif options.document == "headline-tiles":
-        summary = build_headline_tiles(tables, site, output, options.today)
+    elif options.document in _WEEKLY_BUILDS:
+        summary = _WEEKLY_BUILDS[options.document](tables, site, output, options.today)
     elif options.document == "account-report":
         summary = build_account_report(tables, output)
     else:
@@ -71,6 +85,12 @@ def _build(spark: SparkSession, site: SiteSettings, options: argparse.Namespace)
     summary.show(truncate=False)
 
 
+def _correct(spark: SparkSession, _site: SiteSettings, options: argparse.Namespace) -> None:
+    correction = [(options.kind, options.label, options.week, options.text)]
+    columns = "kind string, label string, week_start date, correction string"
+    WeeklyDigest(Output(spark, options.output)).correct(spark.createDataFrame(correction, columns))
+
+
 def _nightly(spark: SparkSession, site: SiteSettings, options: argparse.Namespace) -> None:
     built_at = options.built_at or datetime.combine(datetime.now(UTC).date(), time())
     run = NightlyRun(Output(spark, options.output, built_at))
@@ -118,10 +138,17 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--rows", type=int, default=20, help="rows to show")
 
     build = command("build", _build, "build one document")
-    build.add_argument("document", choices=[*_TABLE_BUILDS, "headline-tiles", "account-report", *_CSV_BUILDS])
+    build.add_argument("document", choices=[*_TABLE_BUILDS, *_WEEKLY_BUILDS, "account-report", *_CSV_BUILDS])
     build.add_argument("--data", required=True, help="folder of Parquet tables, or of CSV files for the last two")
     build.add_argument("--output", required=True, help="output folder")
-    build.add_argument("--today", type=date.fromisoformat, help="the day that headline-tiles looks back from")
+    build.add_argument("--today", type=date.fromisoformat, help="the day that the weekly documents look back from")
+
+    correct = command("correct", _correct, "record a correction on a row of the weekly digest")
+    correct.add_argument("kind", choices=[TILE, USAGE])
+    correct.add_argument("label", help="the metric or the cohort")
+    correct.add_argument("week", type=date.fromisoformat, help="the week's Monday")
+    correct.add_argument("text")
+    correct.add_argument("--output", required=True, help="output folder")
 
     nightly = command("nightly", _nightly, "rebuild and publish every live view, or finish doing so")
     nightly.add_argument("--data", required=True, help="folder of Parquet tables")

@@ -16,10 +16,13 @@ LINKEDIN = "linkedin"
 DIRECT = "direct / untagged"
 OTHER_REFERRAL = "other referral"
 GOOGLE = "google"
+RECOMMENDATION = "recommendation"
 UNLISTED = "other / unlisted"
 
 # The channels of analytics events, strongest evidence first. The order also settles ties in time.
 EVENT_CHANNELS = (GOOGLE_ADS, CHATGPT, GOOGLE_ORGANIC, LINKEDIN, DIRECT, OTHER_REFERRAL)
+# The channels that leads can name themselves.
+REPORTED_CHANNELS = (GOOGLE, CHATGPT, RECOMMENDATION, UNLISTED)
 
 
 def _source() -> Column:
@@ -76,7 +79,7 @@ def utm_channel(query_string: Column | str) -> Column:
 def reported_channel(heard_about: Column | str) -> Column:
     """The channel that a lead names when the form asks how they heard of the company."""
     answer = strip(heard_about)
-    rules = [(answer == "google_search", GOOGLE), (answer.isin(CHATGPT, "recommendation"), answer)]
+    rules = [(answer == "google_search", GOOGLE), (answer.isin(CHATGPT, RECOMMENDATION), answer)]
     return first_match(rules, UNLISTED)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from clickwalk.functions.text import blank_to_null, first_match, is_filled, normalize_identity
+from clickwalk.settings import SiteSettings
 
 ENTERPRISE = "enterprise"
 
@@ -13,6 +14,8 @@ ENTERPRISE = "enterprise"
 SIZE_BANDS = (("1-9", 1), ("10-49", 10), ("50-99", 50), ("100-499", 100), ("500+", 500))
 UNKNOWN_SIZE = "unknown"
 
+MAILBOX_KINDS = BUSINESS, FREE_MAIL, NO_DOMAIN = ("business", "free_mail", "no_domain")
+
 
 def flag(name: str) -> Column:
     """A boolean column, with false for null."""
@@ -49,3 +52,9 @@ def email_domain(email: Column | str) -> Column:
     """The lower-case text after the last '@'; null if there is none."""
     address = normalize_identity(email)
     return F.when(address.contains("@"), blank_to_null(F.substring_index(address, "@", -1)))
+
+
+def mailbox_kind(email: Column | str, site: SiteSettings) -> Column:
+    """Whether an address is a company's, a free mailbox or has no domain."""
+    domain = email_domain(email)
+    return first_match([(domain.isNull(), NO_DOMAIN), (domain.isin(*site.free_mail_domains), FREE_MAIL)], BUSINESS)

@@ -29,6 +29,8 @@ from clickwalk.operators.skew import lookup, settled
 from clickwalk.sinks.scratch import materialize
 
 DEFAULT_KAPPA = 2
+# From no smoothing to heavy smoothing.
+KAPPAS = (0, DEFAULT_KAPPA, 10, 20)
 MIN_RANKED_VISITS = 8
 
 
@@ -167,12 +169,12 @@ def rank_by_gravity(gravity: DataFrame, model: Sequence[str], min_visits: int =
     )
 
 
-def kappa_sensitivity(chains: Chains, kappas: Sequence[float] = (0, DEFAULT_KAPPA, 10, 20)) -> DataFrame:
-    """Each page's gravity and place under every kappa, and its ``place_shift`` against the default."""
-    ranked = rank_by_gravity(page_gravity(chains, sorted({*kappas, DEFAULT_KAPPA})), chains.model)
+def kappa_sensitivity(gravity: DataFrame, model: Sequence[str]) -> DataFrame:
+    """Each page's gravity and place under every kappa solved for, and its ``place_shift`` against the default."""
     default_place = F.max(F.when(F.col("kappa") == DEFAULT_KAPPA, F.col("place")))
-    shift = F.col("place") - default_place.over(Window.partitionBy(*chains.model, "page"))
-    return ranked.select(*chains.model, "kappa", "page", "visits", "gravity", "place", shift.alias("place_shift"))
+    shift = F.col("place") - default_place.over(Window.partitionBy(*model, "page"))
+    ranked = rank_by_gravity(gravity, model)
+    return ranked.select(*model, "kappa", "page", "visits", "gravity", "place", shift.alias("place_shift"))
 
 
 def check_chains(

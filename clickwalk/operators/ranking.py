@@ -54,3 +54,13 @@ def with_place(rows: DataFrame, by: Sequence[str], score: Column, tie: str, **me
     groups = OrderedGroups.of(keyed, by or ["_group"], ["_descending", tie])
     placed = groups.annotate(place=position(), **measures).rows()
     return placed.withColumn("place", F.col("place").cast("int")).drop("_group", "_descending")
+
+
+def with_shared_place(rows: DataFrame, count: str) -> DataFrame:
+    """Add as ``place`` 1 plus the number of rows with a greater ``count``. ``rows`` are read twice.
+
+    Ranking the distinct counts, of which a total of n can make only about sqrt(2n), spares sorting the rows.
+    """
+    ahead = F.sum("tied").over(Window.orderBy(F.desc(count))) - F.col("tied")
+    places = rows.groupBy(count).agg(F.count("*").alias("tied")).select(count, (ahead + 1).cast("int").alias("place"))
+    return rows.join(F.broadcast(places), count).select(*rows.columns, "place")

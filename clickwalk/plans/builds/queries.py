@@ -7,7 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from clickwalk.jobs.account_report import build_account_report
+from clickwalk.jobs.dashboards import build_feed_health, build_site_dashboard, build_tile_sources
+from clickwalk.jobs.demand import build_ads_funnel, build_organic_demand
 from clickwalk.jobs.funnel_briefing import build_funnel_briefing
+from clickwalk.jobs.gravity_scores import build_gravity_scores
 from clickwalk.jobs.headline_tiles import build_headline_tiles
 from clickwalk.jobs.lead_report import build_lead_report
 from clickwalk.jobs.output import Output
@@ -59,3 +62,53 @@ def funnel_briefing_build(
 def account_report_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the dated account report, and return its stages from identified visit to enterprise account."""
     return build_account_report(Tables.in_folder(spark, data_dir), Output.at(spark, output_dir))
+
+
+def site_dashboard_build(
+    spark: SparkSession, data_dir: str, site: SiteSettings = EXAMPLE_SITE, output_dir: str | None = None
+) -> DataFrame:
+    """Publish a funnel and a leak table for every period and audience, and return their totals."""
+    return build_site_dashboard(Tables.in_folder(spark, data_dir), site, Output.at(spark, output_dir))
+
+
+def tile_sources_build(
+    spark: SparkSession,
+    data_dir: str,
+    site: SiteSettings = EXAMPLE_SITE,
+    output_dir: str | None = None,
+    today: date | None = None,
+) -> DataFrame:
+    """Publish and return the weekly figures behind the headline tiles, source by source."""
+    return build_tile_sources(Tables.in_folder(spark, data_dir), site, Output.at(spark, output_dir), today)
+
+
+def feed_health_build(
+    spark: SparkSession,
+    data_dir: str,
+    site: SiteSettings = EXAMPLE_SITE,
+    output_dir: str | None = None,
+    today: date | None = None,
+) -> DataFrame:
+    """Publish freshness, anomalies, capture rates and build times, and return the health of each feed."""
+    return build_feed_health(Tables.in_folder(spark, data_dir), site, Output.at(spark, output_dir), today)
+
+
+def ads_funnel_build(
+    spark: SparkSession, data_dir: str, site: SiteSettings = EXAMPLE_SITE, output_dir: str | None = None
+) -> DataFrame:
+    """Publish every campaign from spend to booked meetings, and return the totals."""
+    return build_ads_funnel(Tables.in_folder(spark, data_dir), site, Output.at(spark, output_dir))
+
+
+def organic_demand_build(
+    spark: SparkSession, data_dir: str, site: SiteSettings = EXAMPLE_SITE, output_dir: str | None = None
+) -> DataFrame:
+    """Publish search queries and landing pages by the ICP leads that they produce, and return the pages."""
+    return build_organic_demand(Tables.in_folder(spark, data_dir), site, Output.at(spark, output_dir))
+
+
+def gravity_scores_build(
+    spark: SparkSession, data_dir: str, site: SiteSettings = EXAMPLE_SITE, output_dir: str | None = None
+) -> DataFrame:
+    """Fit and check all five chains, store their scores, publish the rankings, and return each model's totals."""
+    return build_gravity_scores(Tables.in_folder(spark, data_dir), site, Output.at(spark, output_dir))

@@ -53,12 +53,13 @@ def entry_gravity(spark: SparkSession, data_dir: str, site: SiteSettings = EXAMP
 
 def gravity_ranking(spark: SparkSession, data_dir: str, site: SiteSettings = EXAMPLE_SITE) -> DataFrame:
     """The well-visited pages of every model, ranked and measured against its base rate."""
-    return gravity.gravity_ranking(_all_chains(Tables.in_folder(spark, data_dir), site), site)
+    return gravity.gravity_ranking(page_gravity(_all_chains(Tables.in_folder(spark, data_dir), site)), site)
 
 
 def kappa_sensitivity(spark: SparkSession, data_dir: str, site: SiteSettings = EXAMPLE_SITE) -> DataFrame:
     """Which rankings hold up as smoothing is turned from none to heavy."""
-    return markov.kappa_sensitivity(_all_chains(Tables.in_folder(spark, data_dir), site))
+    chains = _all_chains(Tables.in_folder(spark, data_dir), site)
+    return markov.kappa_sensitivity(page_gravity(chains, markov.KAPPAS), chains.model)
 
 
 def chain_checks(spark: SparkSession, data_dir: str, site: SiteSettings = EXAMPLE_SITE) -> DataFrame:

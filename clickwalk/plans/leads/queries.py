@@ -64,7 +64,19 @@ def attribution_gap(spark: SparkSession, data_dir: str, site: SiteSettings = EXA
     return leads.attribution_gap(form_sessions, tables.web_events, tables.leads)
 
 
+def lead_channel_attribution(spark: SparkSession, data_dir: str, site: SiteSettings = EXAMPLE_SITE) -> DataFrame:
+    """Leads and bookings credited to the first, the last and all channels of their journeys."""
+    tables = Tables.in_folder(spark, data_dir)
+    return journeys.channel_attribution(tables.leads, tables.web_events, site)
+
+
 def organic_icp_demand(spark: SparkSession, data_dir: str, site: SiteSettings = EXAMPLE_SITE) -> DataFrame:
     """The landing pages of organic search, ranked by the ICP leads that they produce."""
     tables = Tables.in_folder(spark, data_dir)
     return journeys.organic_demand(journeys.organic_landings(tables.web_events, site), _journeys(tables, site))
+
+
+def search_query_demand(spark: SparkSession, data_dir: str, site: SiteSettings = EXAMPLE_SITE) -> DataFrame:
+    """The search console's queries, ranked by their share of the ICP leads of the pages that they lead to."""
+    clicks = journeys.clicks_by_query(Tables.in_folder(spark, data_dir).search_clicks, site)
+    return journeys.search_query_demand(organic_icp_demand(spark, data_dir, site), clicks)

@@ -41,9 +41,9 @@ def heavy_visitors(spark: SparkSession, data_dir: str, site: SiteSettings = EXAM
 
 
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feed's span, missing days and lag, as green, amber or red."""
+    """The span, missing days and lag of each feed but the search console, as green, amber or red."""
     tables = Tables.in_folder(spark, data_dir)
-    feeds = {name: getattr(tables, name) for name in quality.FEED_DATES}
+    feeds = {name: getattr(tables, name) for name in quality.FEED_DATES if name != "search_clicks"}
     return quality.source_freshness(feeds, latest_delivery_date(tables.web_events))
 
 

@@ -99,10 +99,9 @@ def lens_transitions(chains: Chains) -> DataFrame:
     return markov.transition_probabilities(chains, F.when(F.col("lens") == EVENT, EXIT_END).otherwise(LOST_END))
 
 
-def gravity_ranking(chains: Chains, site: SiteSettings) -> DataFrame:
+def gravity_ranking(gravity: DataFrame, site: SiteSettings) -> DataFrame:
     """The well-visited pages of each model by gravity. The form is left out, as it would always lead."""
-    gravity = markov.page_gravity(chains).where(F.col("page") != site.form_path)
-    return markov.rank_by_gravity(gravity, MODEL).select(
+    return markov.rank_by_gravity(gravity.where(F.col("page") != site.form_path), MODEL).select(
         *MODEL, "page", "visits", "gravity", "base_rate", "multiple", "points_over_base", "place"
     )
 

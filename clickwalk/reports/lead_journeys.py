@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickwalk.functions.channels import GOOGLE_ORGANIC
+from clickwalk.functions.channels import EVENT_CHANNELS, GOOGLE_ORGANIC, reported_channel
 from clickwalk.functions.dates import seconds_between
 from clickwalk.functions.leads import flag, is_icp
-from clickwalk.functions.text import is_filled, normalize_identity
+from clickwalk.functions.pages import normalize_path
+from clickwalk.functions.text import is_filled, normalize_identity, or_label
 from clickwalk.operators import pageviews
 from clickwalk.operators import sequences as seq
 from clickwalk.operators.pageviews import SESSION
 from clickwalk.operators.quantiles import exact_quantiles
-from clickwalk.operators.ranking import top_per_group, with_place
+from clickwalk.operators.ranking import top_per_group, with_place, with_shared_place
+from clickwalk.operators.reshape import emit
 from clickwalk.operators.skew import lookup, settled
 from clickwalk.settings import SiteSettings
 from clickwalk.sinks.scratch import materialize
 
 JOURNEY_COLUMNS = ("lead_id", *SESSION, "pageviews", "sessions", "first_ts", "landing_path", "days_considering")
+NO_JOURNEY, UNKNOWN_QUERY = "(no journey)", "(unknown)"
 
 
 def lead_journeys(leads: DataFrame, events: DataFrame, site: SiteSettings) -> DataFrame:
@@ -116,6 +119,55 @@ def landing_pages(journeys: DataFrame, limit: int = 20) -> DataFrame:
     return top_per_group(counts, [], [F.desc("n"), F.col("landing_path")], limit)
 
 
+def channel_attribution(leads: DataFrame, events: DataFrame, site: SiteSettings) -> DataFrame:
+    """Credit leads to the ``observed`` channels of their journeys, beside the channel that they ``reported``.
+
+    Each ``rule`` hands out 1 per lead: to the 'first' session, to the 'last', in which the lead submitted, or in
+    'even' parts to all. Sessions are counted per channel along the visitor's timeline, so no lead is paired with them.
+    """
+    submissions = leads.select(
+        "visitor_id",
+        F.col("submitted_at").alias("ts"),
+        reported_channel("heard_about").alias("reported"),
+        is_icp().alias("icp"),
+        flag("booked").alias("booked"),
+    )
+    tracked = submissions.where(is_filled("visitor_id"))
+    touches = pageviews.session_touches(events, site.with_all_pages())
+    their_touches = lookup(touches, tracked.select("visitor_id").distinct(), ["visitor_id"], "left_semi")
+    views = pageviews.walk_touches(settled(their_touches), site).select(*SESSION, "ts", "view_no", "origin")
+
+    origin, opens = F.col("origin"), F.col("view_no") == 1
+    counts = {f"sessions_{number}": channel for number, channel in enumerate(EVENT_CHANNELS)}
+    journeys = seq.as_of(
+        tracked,
+        settled(views),
+        ["visitor_id"],
+        ["ts", "session_id"],
+        earliest=seq.overall(F.min, F.when(opens, F.struct("ts", "session_id", origin))),
+        latest=seq.previous(origin),
+        sessions=seq.running_count(opens),
+        **{name: seq.running_count(opens & (origin == channel)) for name, channel in counts.items()},
+    ).unionByName(submissions.where(~is_filled("visitor_id")), allowMissingColumns=True)
+
+    found = F.col("latest").isNotNull()
+    shares = [
+        (F.lit(True), "first", F.when(found, F.col("earliest.origin")).otherwise(NO_JOURNEY), 1.0),
+        (F.lit(True), "last", F.coalesce("latest", F.lit(NO_JOURNEY)), 1.0),
+        (~found, "even", NO_JOURNEY, 1.0),
+        *((F.col(name) > 0, "even", channel, F.try_divide(name, "sessions")) for name, channel in counts.items()),
+    ]
+    credits = emit(*((met, {"rule": rule, "observed": to, "credit": credit}) for met, rule, to, credit in shares))
+    return (
+        journeys.select("reported", "icp", "booked", credits)
+        .groupBy("rule", "reported", "observed")
+        .agg(
+            F.sum("credit").alias("routed"),
+            *(F.sum(F.when(F.col(name), F.col("credit")).otherwise(0)).alias(name) for name in ("icp", "booked")),
+        )
+    )
+
+
 def organic_landings(events: DataFrame, site: SiteSettings) -> DataFrame:
     """The sessions that came from organic search, each with its ``landing_path``."""
     sessions = pageviews.viewing_sessions(events, site.with_all_pages())
@@ -130,34 +182,43 @@ def organic_demand(landings: DataFrame, journeys: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("sessions"), *(F.sum(name).alias(name) for name in ("routed", "icp", "icp_booked")))
         .fillna(0)
     )
-    # Ranking the distinct lead counts, of which n leads can make only about sqrt(2n), spares sorting all pages.
-    ahead = F.sum("count").over(Window.orderBy(F.desc("icp"))) - F.col("count")
-    places = pages.groupBy("icp").count().select("icp", (ahead + 1).cast("int").alias("place"))
-    return pages.join(F.broadcast(places), "icp").select(
-        *pages.columns, (F.col("icp") / F.col("sessions")).alias("icp_per_session"), "place"
+    return with_shared_place(pages.withColumn("icp_per_session", F.col("icp") / F.col("sessions")), "icp")
+
+
+def clicks_by_query(search_clicks: DataFrame, site: SiteSettings) -> DataFrame:
+    """The search console's ``clicks`` per ``query`` and ``landing_path``, stored.
+
+    Queries are stripped and lower-cased, and those that the console withholds are '(unknown)'. Paths are normalized
+    like those of page views, and a row without one is left out. Null and negative clicks count as none.
+    """
+    query = or_label(normalize_identity("query"), UNKNOWN_QUERY)
+    return materialize(
+        search_clicks.where(F.col("landing_path").isNotNull())
+        .groupBy(query.alias("query"), normalize_path(F.col("landing_path"), site).alias("landing_path"))
+        .agg(F.sum(F.greatest("clicks", F.lit(0))).alias("clicks"))
     )
 
 
-def search_query_demand(demand: DataFrame, search_clicks: DataFrame) -> DataFrame:
+def search_query_demand(demand: DataFrame, clicks: DataFrame) -> DataFrame:
     """Rank search queries by the ICP leads that they can be expected to have produced.
 
-    Search engines hide the query behind a visit and report only ``search_clicks``: rows of ``query``,
-    ``landing_path`` and ``clicks``. The leads of each page in :func:`organic_demand` are therefore
-    shared among the page's queries in proportion to their clicks.
+    Search engines hide the query behind a visit and report only :func:`clicks_by_query`. The leads of each page in
+    :func:`organic_demand` are therefore shared among the page's queries in proportion to their clicks. Those of a
+    page without any click go to '(unknown)', so queries and pages add up to the same.
     """
-    clicks = materialize(
-        search_clicks.groupBy(normalize_identity("query").alias("query"), "landing_path")
-        .agg(F.sum("clicks").alias("clicks"))
-        .where("query != '' AND clicks > 0")
-    )
-    pages = clicks.groupBy("landing_path").agg(F.sum("clicks").alias("page_clicks"))
-    credited = (
-        F.expr(f"coalesce(sum({name} / page_clicks * clicks), 0) AS {name}") for name in ("routed", "icp", "icp_booked")
-    )
+    page_clicks = clicks.groupBy("landing_path").agg(F.sum("clicks").alias("page_clicks"))
+    pages = materialize(demand.join(page_clicks, "landing_path", "left").fillna(0))
+    shared = lookup(clicks, pages, ["landing_path"]).withColumn("share", F.try_divide("clicks", "page_clicks"))
+    unclaimed = pages.where(F.col("page_clicks") == 0).withColumns({"query": F.lit(UNKNOWN_QUERY), "share": F.lit(1.0)})
     queries = (
-        lookup(clicks, pages.join(demand, "landing_path", "left"), ["landing_path"])
+        shared.unionByName(unclaimed, allowMissingColumns=True)
         .groupBy("query")
-        .agg(F.count("*").alias("pages"), F.sum("clicks").alias("clicks"), *credited)
-        .withColumn("icp_per_click", F.col("icp") / F.col("clicks"))
+        .agg(
+            F.count_if(F.col("clicks") > 0).alias("pages"),
+            F.sum("clicks").alias("clicks"),
+            *(F.sum(F.col("share") * F.col(name)).alias(name) for name in ("routed", "icp", "icp_booked")),
+        )
+        .fillna(0)
+        .withColumn("icp_per_click", F.try_divide("icp", "clicks"))
     )
     return with_place(queries, [], F.round("icp", 9), "query")

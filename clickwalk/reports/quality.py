@@ -29,6 +29,7 @@ FEED_DATES: Mapping[str, str] = {
     "signups": "created_at",
     "charges": "ts",
     "product_usage": "usage_date",
+    "search_clicks": "click_date",
 }
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from clickwalk.functions.channels import CHATGPT, EVENT_CHANNELS, GOOGLE_ADS, assistant_name
 from clickwalk.functions.dates import date_literal, in_last_days, month_start, week_start
-from clickwalk.functions.leads import email_domain, flag, is_icp, meeting_kept
+from clickwalk.functions.leads import MAILBOX_KINDS, flag, is_icp, mailbox_kind, meeting_kept
 from clickwalk.functions.text import first_match
 from clickwalk.operators import pageviews
 from clickwalk.operators.funnel import BOOKED
@@ -226,17 +226,10 @@ def cohort_rates(sessions: DataFrame, exported: DataFrame, lead_walk: DataFrame,
 
 def signup_domain_split(signups: DataFrame, site: SiteSettings) -> DataFrame:
     """Signups per week, by whether the address is a company's or a free mailbox."""
-    domain = F.col("domain")
-    free = domain.isin(*site.free_mail_domains)
     counts = (
-        signups.withColumn("domain", email_domain("email"))
+        signups.withColumn("kind", mailbox_kind("email", site))
         .groupBy(week_start("created_at"))
-        .agg(
-            F.count("*").alias("signups"),
-            F.count_if(domain.isNotNull() & ~free).alias("business"),
-            F.count_if(free).alias("free_mail"),
-            F.count_if(domain.isNull()).alias("no_domain"),
-        )
+        .agg(F.count("*").alias("signups"), *(F.count_if(F.col("kind") == kind).alias(kind) for kind in MAILBOX_KINDS))
     )
     return counts.withColumn("business_share", F.col("business") / F.col("signups"))
 

@@ -110,6 +110,7 @@ TABLES: Mapping[str, Schema] = {
         "status": "string",
     },
     "product_usage": {"account_id": "bigint", "usage_date": "date", "used_seconds": "bigint"},
+    "search_clicks": {"query": "string", "landing_path": "string", "click_date": "date", "clicks": "bigint"},
 }
 
 

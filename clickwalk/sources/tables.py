@@ -60,6 +60,7 @@ class Tables:
     signups: DataFrame
     charges: DataFrame
     product_usage: DataFrame
+    search_clicks: DataFrame
 
     def __init__(self, read: Callable[[str], DataFrame]) -> None:
         self._read = read

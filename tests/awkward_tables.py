@@ -266,6 +266,18 @@ class _Generator:
             for _ in range(120)
         ]
 
+    def search_clicks(self) -> list[dict]:
+        queries = [None, "", "(unknown)", "a@b.example", "café", *(f"query {number}" for number in range(12))]
+        return [
+            {
+                "query": self.untidy(self.pick(queries)),
+                "landing_path": self.pick([*_PATHS, None, "/never-visited"]),
+                "click_date": self.time().date(),
+                "clicks": self.pick([None, -2, 0, 0, 1, 1, 5]),
+            }
+            for _ in range(200)
+        ]
+
 
 def write_table(folder: Path, table: str, rows: list[dict]) -> None:
     """Write rows as a Parquet table with its declared columns; those that a row leaves out are null."""

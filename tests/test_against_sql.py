@@ -18,6 +18,7 @@ SKEW_SENSITIVE = (
     "deals_by_segment",
     "fold_rare_pages",
     "gravity_ranking",
+    "lead_channel_attribution",
     "lead_journeys",
     "lead_sessions",
     "lead_step_funnel",
@@ -30,19 +31,24 @@ SKEW_SENSITIVE = (
 # These promise rows, or do arithmetic on totals, even when there is nothing to count.
 FIXED_SHAPE = (
     "account_report_build",
+    "ads_funnel_build",
     "app_usage_mix",
     "chain_checks",
+    "feed_health_build",
     "funnel_briefing_build",
     "funnel_conservation",
     "gate_profile",
+    "gravity_scores_build",
     "headline_tiles_build",
     "journey_shape",
     "label_privacy_scan",
     "lead_report_build",
     "lead_size_bands",
     "paid_journey_build",
+    "site_dashboard_build",
     "site_journey_build",
     "source_freshness",
+    "tile_sources_build",
 )
 
 

@@ -26,15 +26,18 @@ def test_each_lead_of_a_visitor_gets_the_journey_up_to_its_own_submission(spark)
 
 
 def test_search_queries_share_a_pages_leads_by_clicks(spark):
-    demand = [("/a", 8, 4, 0), ("/b", 2, 2, 2)]
+    demand = [("/a", 10, 5, 0), ("/b", 2, 2, 2), ("/unclicked", 1, 1, 0)]
     pages = literal_rows(spark, demand, "landing_path string, routed int, icp int, icp_booked int")
-    clicks = [("Cheap ", "/a", 2), ("cheap", "/a", 1), ("best", "/a", 1), ("best", "/b", 7), ("idle", "/c", 5)]
-    clicks += [(None, "/a", 9), ("none", "/a", 0)]
+    clicks = [("Cheap ", "/a", 2), ("cheap", "/es/a/", 1), ("best", "/a", 1), ("best", "/b", 7), ("idle", "/c", 5)]
+    clicks += [(None, "/a", 1), ("none", "/a", None), ("none", "/b", -3), ("lost", None, 9)]
     search = literal_rows(spark, clicks, "query string, landing_path string, clicks int")
-    assert rows(lead_journeys.search_query_demand(pages, search), "place", "query", "clicks", "icp") == [
+    queries = lead_journeys.search_query_demand(pages, lead_journeys.clicks_by_query(search, SITE))
+    assert rows(queries, "place", "query", "clicks", "icp") == [
         (1, "best", 8, 3.0),
         (2, "cheap", 3, 3.0),
-        (3, "idle", 5, 0.0),
+        (3, "(unknown)", 1, 2.0),
+        (4, "idle", 5, 0.0),
+        (5, "none", 0, 0.0),
     ]
 
 
