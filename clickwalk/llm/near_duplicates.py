@@ -4,147 +4,314 @@ Documents that agree on a band of their signatures fall into one bucket. A bucke
 corpus, so its pairs are never listed:
 
 1. Of documents with the same set of shingles, only one takes part.
-2. Every member of a bucket is compared with the bucket's smallest. That joins nearly all that belongs together.
-3. Buckets that still hold several groups are cut into tiles of bounded size, in which tasks compare the
-   signatures of different groups. So no link is lost that could change a group.
+2. Every member of a bucket is compared with the bucket's *pivot*, the member that has most company in all its
+   buckets. That is usually the text of which the others are versions, so most that belongs together is joined.
+3. Buckets that still hold several groups are cut into tiles of bounded size. A task compares the different groups
+   in a tile, and reports only the links that join two of them. So no link is lost that could change a group.
+4. Alternating large-star and small-star turns the links into connected components.
 
 Signatures only rule pairs out. Every link is confirmed on the two texts' full sets.
 """
 
 from __future__ import annotations
 
-from functools import lru_cache, partial
+import hashlib
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+from fractions import Fraction
+from functools import cached_property, partial
+from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwalk.llm.arrays import Batches, as_bytes, byte_view, chunks, expand, runs, small_batches, whole_groups
-from clickwalk.llm.components import connected_components
+from clickwalk.llm.arrays import (
+    Batches,
+    as_binary,
+    byte_view,
+    hash_words,
+    offsets_of,
+    scramble,
+    small_batches,
+    split_words,
+)
 from clickwalk.llm.frames import one_row_per_id, store
-from clickwalk.llm.minhash import SIGNATURE_FIELDS, MinHash
-from clickwalk.operators.skew import lookup
-from clickwalk.sinks.scratch import scratch_scope
+from clickwalk.sinks.scratch import release, scratch_scope
+
+_SIGNED = "doc_id long, n_shingles long, set_digest binary, signature binary"
+_PIVOT_LINKS = "doc_id long, pivot struct<company long, doc_id long>"
+_TILE_ROWS = "tile long, side int, band int, doc_id long, group long, signature binary"
 
-_PAIRS = "doc_id long, other_id long"
 _BATCH_BYTES = 2 << 20
-_PAIRS_PER_STEP = 1 << 11
+# So many shingles times all hash functions stay within the processor's cache.
+_SHINGLES_PER_STEP = 512
+# The signatures of a pair at the threshold fall this many standard deviations short once in a million times.
+_SIGNATURE_SLACK = 5
+# In a block, every document counts for this many shingles besides its own, which bounds the number of short ones.
+_DOCUMENT_WEIGHT = 512
+_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
+
+@dataclass(frozen=True)
+class MinHash:
+    """What counts as a near duplicate, and how candidates are found.
 
+    Words are what stands between ASCII white space, with A to Z in lower case. A text's set holds its
+    distinct runs of ``shingle_words`` words, or all its words as one if it has fewer. Two texts are linked if
+    the Jaccard similarity of their sets is at least ``threshold``.
 
-def _signature_rows(signatures: pa.Array) -> np.ndarray:
-    return byte_view(signatures)[0].reshape(len(signatures), -1)
+    A pair of similarity s shares a band with probability 1 - (1 - s ** band_rows) ** bands. The defaults miss
+    one in 760,000 pairs that are exactly at the threshold, and one in 400 million at 0.8.
+    """
+
+    shingle_words: int = 5
+    threshold: float = 0.75
+    bands: int = 50
+    band_rows: int = 5
+
+    @property
+    def size(self) -> int:
+        """The number of hash functions."""
+        return self.bands * self.band_rows
+
+    @cached_property
+    def exact_threshold(self) -> Fraction:
+        """The threshold as it was written, so that a pair exactly at it is linked."""
+        return Fraction(str(self.threshold))
+
+    def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
+        """Each text's set, as sorted 64-bit hashes."""
+        words, counts = split_words(pc.ascii_lower(texts))
+        # Blanks after each text keep shingles from reaching into the next, and fill up a short text's only one.
+        width = self.shingle_words
+        padded = np.insert(hash_words(words), np.repeat(np.cumsum(counts), width), 0)
+        shingles = np.zeros(len(padded) - width + 1, np.uint64)
+        for word in range(width):
+            shingles = shingles * _ODD_MULTIPLIER + padded[word:][: len(shingles)]
+        sets = []
+        for start, count in zip(offsets_of(counts + width).tolist(), counts.tolist(), strict=False):
+            own = np.sort(shingles[start : start + min(count, max(count - width + 1, 1))])
+            sets.append(np.append(own[:1], own[1:][own[1:] != own[:-1]]))
+        return sets
+
+    def sign(self, sets: list[np.ndarray]) -> pa.Array:
+        """Each set's signature, which keeps the last two bytes of its minimum under every hash function."""
+        # Multiplying by a random odd number is a universal hash (Dietzfelbinger et al., 1997).
+        multipliers = scramble(np.arange(self.size)).astype(np.uint32)[:, None] | 1
+        minima = np.full((len(sets), self.size), ~np.uint32(0))
+        for least, shingles in zip(minima, sets, strict=True):
+            keys = (shingles >> 32).astype(np.uint32)
+            for start in range(0, len(keys), _SHINGLES_PER_STEP):
+                np.minimum(least, (multipliers * keys[start : start + _SHINGLES_PER_STEP]).min(axis=1), out=least)
+        return as_binary(minima.astype(np.uint16).ravel(), np.full(len(sets), self.size))
+
+    def buckets(self, signature: str) -> Column:
+        """The key of each band of a signature."""
+        width = 2 * self.band_rows
+        starts = F.sequence(F.lit(1), F.lit(width * self.bands), F.lit(width))
+        return F.transform(starts, lambda start: F.xxhash64(start, F.substring(signature, start, width)))
+
+    def minima(self, signatures: pa.Array) -> np.ndarray:
+        """Signatures as an array by document, band and row."""
+        return byte_view(signatures)[0].view(np.uint16).reshape(-1, self.bands, self.band_rows)
+
+    def may_be_linked(self, equal_minima: np.ndarray) -> np.ndarray:
+        """Which pairs have enough of their minima in common."""
+        deviation = math.sqrt(self.size * self.threshold * (1 - self.threshold))
+        agreements = np.bitwise_count(np.packbits(equal_minima.reshape(-1, self.size), axis=1)).sum(axis=1)
+        return agreements >= self.size * self.threshold - _SIGNATURE_SLACK * deviation
+
+    def are_linked(self, left: np.ndarray, right: np.ndarray) -> bool:
+        """Whether two sets, neither of them empty, are similar enough."""
+        shared = int(np.count_nonzero(right.take(right.searchsorted(left), mode="clip") == left))
+        needed = self.exact_threshold
+        return shared * needed.denominator >= needed.numerator * (len(left) + len(right) - shared)
 
 
 def _sign(batches: Batches, minhash: MinHash) -> Batches:
     for batch in small_batches(batches, "text", _BATCH_BYTES):
-        yield pa.record_batch({"doc_id": batch["doc_id"], **minhash.sign(batch["text"])})
-
-
-def _keep_agreeing(batches: Batches, minhash: MinHash) -> Batches:
-    for batch in filter(len, batches):
-        agree = minhash.signatures_agree(_signature_rows(batch["own"]), _signature_rows(batch["other"]))
-        yield batch.select(["doc_id", "other_id"]).filter(agree)
-
-
-def _keep_linked(batches: Batches, minhash: MinHash) -> Batches:
-    shingles = lru_cache(maxsize=4)(minhash.shingles)
-    for batch in small_batches(batches, "own", _BATCH_BYTES):
-        texts = zip(as_bytes(batch["own"]), as_bytes(batch["other"]), strict=True)
-        linked = [minhash.are_linked(shingles(own), shingles(other)) for own, other in texts]
-        yield batch.select(["doc_id", "other_id"]).filter(linked)
-
-
-def _compare_within_tiles(batches: Batches, minhash: MinHash) -> Batches:
-    """Pairs of different groups whose signatures agree. A tile lists its first block, then its second if any."""
-    for batch in whole_groups(batches, "tile"):
-        doc_id, group, side = (batch[name].to_numpy() for name in ("doc_id", "component", "side"))
-        signatures = _signature_rows(batch["signature"])
-        starts, sizes = runs(batch["tile"].to_numpy())
-        end, in_second_block = np.repeat(starts + sizes, sizes), np.repeat(np.add.reduceat(side, starts), sizes)
-        partners = np.where(in_second_block > 0, in_second_block * (1 - side), end - 1 - np.arange(len(batch)))
-        found = []
-        for rows in chunks(partners, _PAIRS_PER_STEP):
-            own, other = expand(partners[rows])
-            own += rows.start
-            pairs = np.stack([own, end[own] - 1 - other])
-            pairs = pairs[:, group[pairs[0]] != group[pairs[1]]]
-            found.append(doc_id[pairs[:, minhash.signatures_agree(*signatures[pairs])]])
-            if len(found) == _PAIRS_PER_STEP // 8 or rows.stop == len(batch):
-                pairs, found = np.concatenate(found, axis=1), []
-                yield pa.record_batch({"doc_id": pairs.max(axis=0), "other_id": pairs.min(axis=0)})
-
-
-def _side_by_side(pairs: DataFrame, values: DataFrame) -> DataFrame:
-    """The pairs with the value of either document, as ``own`` and ``other``."""
-    pairs = lookup(pairs, values.toDF("other_id", "other"), ["other_id"], "inner")
-    return lookup(pairs, values.toDF("doc_id", "own"), ["doc_id"], "inner")
-
-
-def _shared_buckets(signed: DataFrame) -> DataFrame:
-    """The members of all buckets that have several, each with the id of the one that has the fewest shingles."""
-    members = signed.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
-    shared = store(members.groupBy("bucket").count().where("count > 1"))
-    members = store(lookup(members, shared, ["bucket"], "left_semi"))
-    smallest = members.groupBy("bucket").agg(F.min(F.struct("n_shingles", "doc_id"))["doc_id"].alias("other_id"))
-    return store(lookup(members, store(smallest), ["bucket"]))
-
-
-def _undecided(members: DataFrame) -> DataFrame:
-    """The members of buckets that hold several groups, with the ``largest`` group and the size of it and the rest."""
-    groups = members.groupBy("bucket", "component").count()
-    buckets = (
-        groups.groupBy("bucket")
-        .agg(F.max(F.struct("count", "component")).alias("top"), F.sum("count").alias("size"))
-        .selectExpr("bucket", "top.component AS largest", "top.count AS inside", "size - top.count AS outside")
+        sets = minhash.shingle_sets(batch["text"])
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"],
+                "n_shingles": pa.array(map(len, sets), pa.int64()),
+                "set_digest": [hashlib.sha256(shingles).digest()[:16] for shingles in sets],
+                "signature": minhash.sign(sets),
+            }
+        )
+
+
+def _candidates(distinct_sets: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """The documents that share any ``buckets``, with their text and a ``rank`` that grows with those buckets' sizes."""
+    members = distinct_sets.select("doc_id", F.posexplode(minhash.buckets("signature")).alias("band", "bucket"))
+    shared = store(members.groupBy("bucket").count().where(F.col("count") > 1))
+    memberships = (
+        members.join(shared.hint("shuffle_hash"), "bucket")
+        .groupBy("doc_id")
+        .agg(F.sum("count").alias("company"), F.collect_list(F.struct("band", "bucket")).alias("buckets"))
+    )
+    described = distinct_sets.join(memberships, "doc_id").select(
+        "doc_id", "n_shingles", "signature", "buckets", F.struct("company", "doc_id").alias("rank")
+    )
+    # A hash join spares sorting the texts.
+    return texts.join(described.hint("shuffle_hash"), "doc_id")
+
+
+def _link_to_pivots(candidates: DataFrame, minhash: MinHash) -> DataFrame:
+    """Each document with the rank of every ``pivot`` of its buckets that it is linked with."""
+
+    @F.arrow_udf("boolean")
+    def signatures_agree(own: pa.Array, other: pa.Array) -> pa.Array:
+        return pa.array(minhash.may_be_linked(minhash.minima(own) == minhash.minima(other)))
+
+    def keep_linked(batches: Batches) -> Batches:
+        for batch in small_batches(batches, "text", _BATCH_BYTES):
+            pivots = batch["pivot_text"].dictionary_encode()
+            sets, pivot_sets = minhash.shingle_sets(batch["text"]), minhash.shingle_sets(pivots.dictionary)
+            pairs = zip(sets, pivots.indices.to_numpy(), strict=True)
+            linked = [minhash.are_linked(own, pivot_sets[pivot]) for own, pivot in pairs]
+            yield batch.select(["doc_id", "pivot"]).filter(linked)
+
+    members = candidates.select("doc_id", "rank", F.inline("buckets"))
+    pivots = store(members.groupBy("bucket").agg(F.max("rank").alias("pivot")))
+    as_pivot = candidates.withColumnsRenamed({"rank": "pivot", "signature": "pivot_signature", "text": "pivot_text"})
+    return (
+        members.join(pivots, "bucket")
+        .where(F.col("rank") != F.col("pivot"))
+        .select("doc_id", "pivot")
+        .distinct()
+        .join(as_pivot.select("pivot", "pivot_signature"), "pivot")
+        .join(candidates.select("doc_id", "signature", "text"), "doc_id")
+        .where(signatures_agree("signature", "pivot_signature"))
+        .join(as_pivot.select("pivot", "pivot_text"), "pivot")
+        .select("doc_id", "pivot", "text", "pivot_text")
+        .mapInArrow(keep_linked, _PIVOT_LINKS)
     )
-    return lookup(members, store(buckets.where("outside > 0")), ["bucket"], "inner")
 
 
-def _tiles(undecided: DataFrame, block_size: int) -> DataFrame:
-    """Each member once for every pair of blocks that it is compared in, with its ``side`` of that tile.
+def _tiles(candidates: DataFrame, pivot_links: DataFrame, block_shingles: int) -> DataFrame:
+    """The members of the buckets that hold several groups, once for every pair of blocks that they are compared in.
 
-    The blocks of the largest group are numbered last. They meet the other blocks, but never each other.
+    A document's ``group`` is the best pivot that it is linked with. If the largest group of a bucket fills blocks
+    of its own, they are numbered last. They meet the other blocks, but never each other.
     """
-    outside, inside = (F.ceil(F.col(name) / block_size) for name in ("outside", "inside"))
-    is_inside, draw = F.col("component") == F.col("largest"), F.xxhash64("doc_id")
-    block = F.when(is_inside, outside + F.pmod(draw, inside)).otherwise(F.pmod(draw, outside))
-    partners = F.sequence(F.lit(0), F.when(is_inside, outside).otherwise(outside + inside) - 1)
-    return undecided.select("*", block.alias("block"), F.explode(partners).alias("partner")).selectExpr(
-        "xxhash64(bucket, least(block, partner), greatest(block, partner)) AS tile",
-        "bigint(block > partner) AS side",
-        "doc_id",
-        "component",
-        "signature",
+    groups = pivot_links.groupBy("doc_id").agg(F.max("pivot")["doc_id"].alias("group"))
+    grouped = candidates.join(groups, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
+    inside = F.when(F.col("top.weight") > block_shingles, F.col("top.weight")).otherwise(0)
+    undecided = store(
+        grouped.select("group", "n_shingles", F.inline("buckets"))
+        .groupBy("bucket", "group")
+        .agg(F.count("*").alias("n"), F.sum(F.col("n_shingles") + _DOCUMENT_WEIGHT).alias("weight"))
+        .groupBy("bucket")
+        .agg(F.sum("n").alias("n"), F.sum("weight").alias("weight"), F.max(F.struct("weight", "group")).alias("top"))
+        # Of two members one is the pivot, so they have been compared already.
+        .where((F.col("n") > 2) & (F.col("weight") > F.col("top.weight")))
+        .select(
+            "bucket",
+            F.col("top.group").alias("largest"),
+            F.ceil(inside / block_shingles).alias("own_blocks"),
+            F.ceil((F.col("weight") - inside) / block_shingles).alias("mixed_blocks"),
+        )
+    )
+
+    own, mixed, draw = F.col("own_blocks"), F.col("mixed_blocks"), F.xxhash64("doc_id")
+    is_apart = (F.col("group") == F.col("largest")) & (own > 0)
+    return (
+        candidates.select("doc_id", F.inline("buckets"))
+        .join(undecided, "bucket")
+        .join(grouped.select("doc_id", "group", "signature"), "doc_id")
+        .withColumn("block", F.when(is_apart, mixed + F.pmod(draw, own)).otherwise(F.pmod(draw, mixed)))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.when(is_apart, mixed).otherwise(mixed + own) - 1)))
+        .withColumn("tile", F.xxhash64("bucket", F.least("block", "partner"), F.greatest("block", "partner")))
+        .withColumn("side", (F.col("block") > F.col("partner")).cast("int"))
+        .select("tile", "side", "band", "doc_id", "group", "signature")
     )
 
 
-def _link_distinct_sets(signed: DataFrame, texts: DataFrame, minhash: MinHash, block_size: int) -> DataFrame:
-    """The components, as from :func:`connected_components`, of documents whose sets all differ."""
-    members = _shared_buckets(signed)
-    candidates = signed.select("doc_id", "signature").join(members.select("doc_id").distinct(), "doc_id")
-    candidates = store(texts.join(candidates, "doc_id"))
-    signatures, texts = candidates.select("doc_id", "signature"), candidates.select("doc_id", "text")
+def _open_pairs(tile: pa.Table, group: np.ndarray, minhash: MinHash) -> Iterator[tuple[int, np.ndarray]]:
+    """Each row of a tile's first block, with the rows of other groups whose signatures allow a link with it.
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        return _side_by_side(store(pairs), texts).mapInArrow(partial(_keep_linked, minhash=minhash), _PAIRS)
+    A pair that shares several bands is left to the bucket of the first.
+    """
+    minima, band = minhash.minima(tile["signature"].combine_chunks()), tile["band"].to_numpy()
+    first_block, second_block = (np.flatnonzero(tile["side"].to_numpy() == side) for side in (0, 1))
+    for turn, own in enumerate(first_block):
+        others = second_block if len(second_block) else first_block[turn + 1 :]
+        others = others[group[others] != group[own]]
+        equal = minima[others] == minima[own]
+        if (agrees := minhash.may_be_linked(equal)).any():
+            yield own, others[agrees][equal[agrees].all(axis=2).argmax(axis=1) == band[own]]
 
-    members = members.where("doc_id != other_id")
-    stars = _side_by_side(store(members.select("doc_id", "other_id").distinct()), signatures)
-    groups = connected_components(confirmed(stars.mapInArrow(partial(_keep_agreeing, minhash=minhash), _PAIRS)))
 
-    members = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    members = store(members.selectExpr("bucket", "doc_id", "n_shingles", "coalesce(component, doc_id) AS component"))
-    open_pairs = (
-        _tiles(_undecided(members).join(signatures, "doc_id"), block_size)
-        .repartition("tile")
-        .sortWithinPartitions("tile", "side")
-        .mapInArrow(partial(_compare_within_tiles, minhash=minhash), _PAIRS)
-    )
-    return connected_components(groups.union(confirmed(open_pairs.distinct())))
+def _link_within_tiles(tiles: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """Links between different groups, fewer in each tile than it has rows. Only the texts needed are moved."""
+
+    def keep_paired(tile: pa.Table) -> pa.Table:
+        is_paired = np.zeros(len(tile), bool)
+        for own, others in _open_pairs(tile, tile["group"].to_numpy(), minhash):
+            is_paired[own] |= len(others) > 0
+            is_paired[others] = True
+        return tile.filter(is_paired)
 
+    def join_groups(tile: pa.Table) -> pa.Table:
+        sets = minhash.shingle_sets(tile["text"].combine_chunks())
+        group, links = tile["group"].to_numpy().copy(), []
+        for own, others in _open_pairs(tile, group, minhash):
+            for other in others:
+                if group[other] != group[own] and minhash.are_linked(sets[own], sets[other]):
+                    group[group == group[other]] = group[own]
+                    links.append((own, other))
+        ends = np.array(links, np.int64).reshape(-1, 2).T
+        return pa.table([tile["doc_id"].take(rows) for rows in ends], ["doc_id", "other_id"])
 
-def group_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), block_size: int = 256) -> DataFrame:
+    paired = tiles.groupBy("tile").applyInArrow(keep_paired, _TILE_ROWS)
+    return paired.join(texts, "doc_id").groupBy("tile").applyInArrow(join_groups, "doc_id long, other_id long")
+
+
+def _large_star(edges: DataFrame, least: DataFrame) -> DataFrame:
+    """Each node hands its larger neighbours over to its smallest."""
+    joined = edges.join(least.withColumnRenamed("node", "low"), "low", "left")
+    return joined.select("high", F.coalesce("least", "low").alias("low"))
+
+
+def _small_star(edges: DataFrame, least: DataFrame) -> DataFrame:
+    """Each node attaches itself and its smaller neighbours to its smallest."""
+    joined = edges.join(least.withColumnRenamed("node", "high"), "high")
+    attached = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
+    return joined.select(attached.alias("high"), F.col("least").alias("low"))
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """The components of the graph whose edges are the first two columns of ``links``.
+
+    Large-star and small-star alternate until every component is a star (Kiveris et al., SoCC 2014). They never
+    add to the number of edges, and a chain of n nodes takes about log n alternations. Every step is stored, so a
+    lost executor costs one step at most. Loops, repeated links and links with a null are ignored.
+
+    Returns:
+        ``node`` and ``component``, which is the smallest node that it can reach, for every node but those
+        smallest ones themselves.
+    """
+    high, low = F.col("high"), F.col("low")
+    edges = links.select(F.greatest(*links.columns[:2]).alias("high"), F.least(*links.columns[:2]).alias("low"))
+    edges = store(edges.where(high > low).distinct())
+    for step in cycle([_large_star, _small_star]):
+        ends = edges.select(F.explode(F.array(high, low)).alias("node"), low)
+        nodes = ends.groupBy("node").agg(F.min(low).alias("least"), F.count("*").alias("degree"))
+        least = store(nodes.where(F.col("least") < F.col("node")))
+        if least.where(F.col("degree") > 1).isEmpty():
+            break
+        before, edges = edges, store(step(edges, least).distinct())
+        release(before, least)
+    release(least)
+    return edges.toDF("node", "component")
+
+
+def group_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), block_shingles: int = 1 << 18) -> DataFrame:
     """Group the documents that a chain of similar texts connects. :class:`MinHash` says what is similar.
 
     Texts of any length are compared whole. A null or blank text has an empty set and is linked with nothing,
@@ -152,23 +319,32 @@ def group_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), block_s
     with their greatest text. Other columns are ignored, and no rows give no rows.
 
     Args:
-        block_size: About how many members of a bucket a task compares with as many others. This changes the
-            cost but never the result.
+        block_shingles: About how much of a bucket a task compares with as much again. This changes the cost but
+            never the result.
 
     Returns:
         One row per document: ``doc_id``, the size of its set as ``n_shingles``, the smallest ``doc_id`` of its
         group as ``component_id``, and whether it is that one and so is ``kept``.
     """
     texts = one_row_per_id(docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")))
+    signed = store(texts.mapInArrow(partial(_sign, minhash=minhash), _SIGNED))
     with scratch_scope() as keep:
-        signed = store(texts.mapInArrow(partial(_sign, minhash=minhash), f"doc_id long, {SIGNATURE_FIELDS}"))
-        sets = signed.where("n_shingles > 0").groupBy("set_digest").agg(F.min("doc_id").alias("node"))
-        sets = store(sets)
-        distinct = signed.join(sets.select(F.col("node").alias("doc_id")), "doc_id")
-        groups = sets.join(_link_distinct_sets(distinct, texts, minhash, block_size), "node", "left")
-        component = F.coalesce("component", "node", "doc_id").alias("component_id")
-        result = lookup(signed, store(groups), ["set_digest"]).select("doc_id", "n_shingles", component)
-        return keep(store(result)).withColumn("kept", F.expr("doc_id = component_id"))
+        distinct_sets = store(
+            signed.where(F.col("n_shingles") > 0)
+            .groupBy("set_digest", "n_shingles", "signature")
+            .agg(F.min("doc_id").alias("doc_id"))
+        )
+        candidates = store(_candidates(distinct_sets, texts, minhash))
+        pivot_links = store(_link_to_pivots(candidates, minhash))
+        tiles = _tiles(candidates, pivot_links, block_shingles)
+        more_links = _link_within_tiles(tiles, candidates.select("doc_id", "text"), minhash)
+        links = more_links.unionByName(pivot_links.select("doc_id", F.col("pivot.doc_id").alias("other_id")))
+        nodes = distinct_sets.select("set_digest", F.col("doc_id").alias("node"))
+        groups = keep(store(nodes.join(connected_components(links), "node", "left")))
+    component = F.coalesce("component", "node", "doc_id")
+    return signed.join(groups, "set_digest", "left").select(
+        "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")
+    )
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

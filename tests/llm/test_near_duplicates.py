@@ -5,8 +5,7 @@ from random import Random
 
 import pytest
 
-from clickwalk.llm.components import connected_components
-from clickwalk.llm.near_duplicates import group_near_duplicates
+from clickwalk.llm.near_duplicates import connected_components, group_near_duplicates
 from clickwalk.sources.literals import literal_rows
 from tests.builders import rows
 from tests.llm.corpora import documents, edited, prose, untidy_corpus
@@ -38,8 +37,8 @@ def test_components_of_a_long_chain_a_hub_and_stray_links(spark, at_scale):
     assert rows(found) == [pair for pair in smallest_reachable(range(300), links).items() if pair[0] != pair[1]]
 
 
-@pytest.mark.parametrize("block_size", [256, 4])
-def test_groups_equal_those_from_all_pairs(spark, at_scale, block_size):
+@pytest.mark.parametrize("block_shingles", [1 << 18, 2500])
+def test_groups_equal_those_from_all_pairs(spark, at_scale, block_shingles):
     random = Random(1)
     base, passage, long_text = prose(random, 200), prose(random, 60), prose(random, 20_000)
     exact, below, drifting = prose(random, 12).split(), prose(random, 104).split(), prose(random, 200).split()
@@ -54,7 +53,7 @@ def test_groups_equal_those_from_all_pairs(spark, at_scale, block_size):
         *(long_text, edited(random, long_text, 300), f"{long_text[:60_000]} {prose(random, 10_000)}"),
     ]
     docs, tidy = untidy_corpus(spark, random.sample(texts, len(texts)))
-    assert rows(group_near_duplicates(docs, block_size=block_size)) == brute_force(tidy)
+    assert rows(group_near_duplicates(docs, block_shingles=block_shingles)) == brute_force(tidy)
 
 
 def test_no_documents_give_no_groups(spark):
