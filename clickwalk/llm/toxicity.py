@@ -361,18 +361,20 @@ def _training_sample(docs: DataFrame, labels: DataFrame, max_texts: int, max_byt
     """Whole labelled texts in a fixed random order, within both bounds for each class."""
     is_toxic = F.max(F.col("toxic").cast("int")) > 0
     labels = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(is_toxic.alias("toxic"))
-    # Spark applies the limit on a row number before the shuffle too, so no class meets in one task.
-    in_turn = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    drawn = labels.withColumn("turn", F.row_number().over(in_turn)).where(F.col("turn") <= max_texts)
-    texts = (
+    drawn = labels.withColumn("turn", F.xxhash64("doc_id"))
+    clean, toxic = (drawn.where(F.col("toxic") == label).orderBy("turn").limit(max_texts) for label in (False, True))
+    in_turn = Window.partitionBy("toxic").orderBy("turn")
+    return (
         docs.select("doc_id", "text")
         .where(F.octet_length("text") <= max_bytes)
-        .join(F.broadcast(drawn), "doc_id")
-        .groupBy("toxic", "doc_id", "turn")
+        .join(F.broadcast(clean.union(toxic)), "doc_id")
+        .groupBy("toxic", "turn")
         .agg(F.max("text").alias("text"))
+        .withColumn("bytes", F.sum(F.octet_length("text")).over(in_turn))
+        .where(F.col("bytes") <= max_bytes)
+        .toArrow()
+        .sort_by([("toxic", "ascending"), ("turn", "ascending")])
     )
-    sized = texts.withColumn("bytes", F.sum(F.octet_length("text")).over(in_turn))
-    return sized.where(F.col("bytes") <= max_bytes).toArrow().sort_by([("toxic", "ascending"), ("turn", "ascending")])
 
 
 def train_toxicity(
