@@ -77,4 +77,4 @@ def bridge_pages(spark: SparkSession, data_dir: str, site: SiteSettings = EXAMPL
 def audience_window_funnels(spark: SparkSession, data_dir: str, site: SiteSettings = EXAMPLE_SITE) -> DataFrame:
     """The site funnel for new, returning and all visitors, over the last week, four weeks and all time."""
     events = Tables.in_folder(spark, data_dir).web_events
-    return traffic.audience_funnels(events, site)
+    return traffic.audience_funnels(traffic.audience_steps(events, site), site)

@@ -74,11 +74,8 @@ def paid_signals(events: DataFrame, site: SiteSettings) -> DataFrame:
 def paid_sessions(events: DataFrame, campaigns: DataFrame, site: SiteSettings) -> DataFrame:
     """Each paid session with its campaign's ``label``, if any, and its ``origin`` on the funnel's axis."""
     hand_tagged = short_campaign_name(F.col("campaign_tag"), site)
-    labelled = materialize(
-        with_campaign_label(paid_signals(events, site), campaigns, hand_tagged).select(
-            *SESSION, "label", "linkedin", "clicked"
-        )
-    )
+    labelled = with_campaign_label(settled(paid_signals(events, site)), campaigns, hand_tagged)
+    labelled = materialize(labelled.select(*SESSION, "label", "linkedin", "clicked"))
     label = F.col("label")
     origins = [
         (label.isin(top_values(labelled, "label", site.named_campaigns)), label),

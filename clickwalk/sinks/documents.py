@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from itertools import groupby
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,6 +51,12 @@ def _pieces(value: Any) -> Iterator[str | tuple[Location, int]]:
             yield f"{',' if index else ''}{json.dumps(key)}:"
             yield from _pieces(member)
         yield "}"
+    elif isinstance(value, list):
+        yield "["
+        for index, item in enumerate(value):
+            yield "," if index else ""
+            yield from _pieces(item)
+        yield "]"
     else:
         yield json.dumps(value, separators=(",", ":"), allow_nan=False, default=lambda day: day.isoformat())
 
@@ -60,9 +67,9 @@ def write_document(spark: SparkSession, path: str, document: Document) -> None:
     Rendered lists are spliced in as bytes and never held in memory.
     """
     with Location(spark, path).writing() as stream:
-        for piece in _pieces(document):
-            if isinstance(piece, str):
-                stream.write(piece.encode())
+        for is_text, pieces in groupby(_pieces(document), key=lambda piece: isinstance(piece, str)):
+            if is_text:
+                stream.write("".join(pieces).encode())
             else:
-                part, length = piece
-                part.copy_into(stream, length)
+                for part, length in pieces:
+                    part.copy_into(stream, length)

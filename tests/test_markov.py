@@ -109,7 +109,7 @@ def circle_of_equations(spark, size, leak):
     )
 
 
-@pytest.mark.parametrize("block_states", [4096, 500])
+@pytest.mark.parametrize("block_states", [4096, 950])
 def test_a_long_tail_with_a_circling_robot_beside_a_small_chain(spark, configure, block_states):
     configure(BLOCK_STATES, block_states)
     models = {"large": long_tail_sessions(), "small": FOUR_SESSIONS}
