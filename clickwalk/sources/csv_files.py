@@ -11,12 +11,13 @@ from __future__ import annotations
 from collections.abc import Collection
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickwalk.errors import SchemaError
 from clickwalk.operators import sequences as seq
 from clickwalk.operators.sequences import OrderedGroups
+from clickwalk.operators.skew import settled
 from clickwalk.sinks.files import Location
 from clickwalk.sinks.scratch import materialize
 from clickwalk.sources.schemas import EXPORTED_VISIT, JOURNEY_PAGES, VISITOR_OUTCOMES, Schema
@@ -24,11 +25,13 @@ from clickwalk.sources.schemas import EXPORTED_VISIT, JOURNEY_PAGES, VISITOR_OUT
 EXPORT_FILE_PATTERN = "*Visitors Export*.csv"
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
+# A quote that stays open for this many lines is a stray one. Its line is reported, and the others are records.
+_MAX_LINES_PER_RECORD = 10_000
+
 # The grammar of RFC 4180, except that a value which does not begin with a quote may hold some. Possessive
 # quantifiers keep the time linear and the stack flat.
 _OPEN_QUOTE = '"(?:[^"]++|"")*+'
 _LEAD_CELL = rf'(?:{_OPEN_QUOTE}"|(?!")[^,\r\n]*+)'
-_STRICT_LEAD_CELL = rf'(?:{_OPEN_QUOTE}"|[^",\r\n]*+)'
 _EXPORT_CELL = rf'(?:{_OPEN_QUOTE}"|(?!")[^;\r\n]*+)'
 # A well-formed record, or else one line.
 _EXPORT_RECORD = rf"(?!\z)({_EXPORT_CELL}(?:;{_EXPORT_CELL})*+|[^\n]*+)(?:\r?\n|\r?\z)"
@@ -45,63 +48,74 @@ def _cells(record: Column, cell: str, separator: str) -> Column:
     return F.when(record.rlike(rf"^{cell}(?:{separator}{cell})*+\z"), F.transform(cells, value_of))
 
 
-def _joined_fragments(fragments: DataFrame) -> DataFrame:
-    """Put lines that are no records by themselves together, where one leaves a quote open and the next goes on.
+def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of all files with their ``position``, which runs without gaps however many tasks share a file."""
+    split = ["file_path", "file_block_start"]
+    lines = materialize(
+        spark.read.text(path, lineSep="\n").select(
+            *(f"_metadata.{name}" for name in split), F.monotonically_increasing_id().alias("id"), "value"
+        )
+    )
+    # This window and this broadcast have one row for each piece into which Spark has cut the files.
+    shift = F.sum("lines").over(Window.orderBy(*split)) - F.col("lines") - F.col("first_id")
+    shifts = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.min("id").alias("first_id"))
+    numbered = lines.join(F.broadcast(shifts.withColumn("shift", shift)), split)
+    return numbered.select("file_path", (F.col("id") + F.col("shift")).alias("position"), "value")
+
+
+def _joined_lines(lines: DataFrame) -> DataFrame:
+    """Put the lines of each record that has line breaks inside quotes together again.
 
-    Whether a line ends inside quotes can depend on whether it began inside them. It either settles that by
-    itself, passes it on, or turns it around, so two running measures tell the state before every line.
+    Whether a line ends inside quotes can depend on whether it began inside them. It either settles that by itself,
+    passes it on, or turns it around, so two running measures tell the state before every line. Only the few lines
+    that could open or close a quote have to be sorted for that.
     """
     line, left_open = F.col("value"), rf"^(?:{_LEAD_CELL},)*+{_OPEN_QUOTE}\z"
     resumed = F.concat(F.lit('"'), line)
     opens, stays_open = line.rlike(left_open), resumed.rlike(left_open)
     closes = resumed.rlike(rf"^{_LEAD_CELL}(?:,{_LEAD_CELL})*+\r?\z")
-    turns, passes_on, odd_turns = closes & opens, stays_open & ~opens, F.col("turns") % 2 == 1
+    turns, odd_turns = closes & opens, F.col("turns") % 2 == 1
     inside = F.col("settled_as").eqNullSafe(True) != (odd_turns != turns)
-    numbered = (
-        OrderedGroups.of(fragments, ["file_path"], ["split_start", "position"])
+    borders = (
+        OrderedGroups.of(settled(lines.where(line.contains('"') & (opens | closes))), ["file_path"], ["position"])
         .annotate(turns=seq.running_count(turns))
-        .annotate(settled_as=seq.previous(F.when(~turns & ~passes_on, opens != odd_turns)))
+        .annotate(settled_as=seq.previous(F.when(~turns, opens != odd_turns)))
         .annotate(record_no=seq.running_count(~(inside & (stays_open | closes))))
     )
-    in_order = F.sort_array(F.collect_list(F.struct("split_start", "position", "value")))
-    return (
-        numbered.rows()
+    parts = materialize(
+        borders.rows()
         .groupBy("file_path", "record_no")
-        .agg(F.min("position").alias("position"), F.array_join(in_order["value"], "\n").alias("value"))
+        .agg(
+            F.min("position").alias("first"),
+            F.max("position").alias("last"),
+            F.max_by(closes, "position").alias("is_closed"),
+        )
+        .where(F.col("is_closed") & (F.col("last") - F.col("first")).between(1, _MAX_LINES_PER_RECORD))
+        .select("first", F.explode(F.sequence("first", "last")).alias("position"))
     )
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("position", "value")))["value"], "\n")
+    joined = lines.join(parts, "position").groupBy("file_path", "first").agg(text.alias("value"))
+    return lines.join(parts, "position", "left_anti").unionByName(joined.withColumnRenamed("first", "position"))
 
 
 def _read_lead_file(spark: SparkSession, path: str, schema: Schema, optional: Collection[str]) -> DataFrame:
     """The declared columns, and as ``unparsed`` the text of each record that does not have the header's shape.
 
-    The file is read line by line, by any number of tasks. A line that is a whole record by itself always counts
-    as one, so a stray quote costs only the record that it stands in.
+    The file is read line by line, by any number of tasks. A quote that is never closed costs only its own line.
     """
     header = spark.read.csv(path, header=True, escape='"').columns
     if missing := [name for name in schema if name not in (*header, *optional, "line_no")]:
         raise SchemaError(f"{path} lacks the columns: {', '.join(missing)}")
 
-    whole_record = rf"^{_STRICT_LEAD_CELL}(?:,{_STRICT_LEAD_CELL}){{{len(header) - 1}}}\r?\z"
-    lines = materialize(
-        spark.read.text(path, lineSep="\n").select(
-            "_metadata.file_path",
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("position"),
-            "value",
-            F.col("value").rlike(whole_record).alias("is_whole"),
-        )
-    )
-    record = F.regexp_replace("value", r"\r\z", "")
-    first_lines = lines.where((F.col("split_start") == 0) & (record != ""))
-    headers = first_lines.groupBy("file_path").agg(F.min_by("value", "position").alias("value"))
+    lines, record = _numbered_lines(spark, path), F.regexp_replace("value", r"\r\z", "")
+    headers = lines.where(record != "").groupBy("file_path").agg(F.min_by("value", "position").alias("value"))
     if deviant := headers.where(~_cells(record, _LEAD_CELL, ",").eqNullSafe(F.lit(header))).first():
         raise SchemaError(f"{unquote(deviant.file_path)} does not have the header {','.join(header)}")
 
     fits, cells = F.array_size("cells").eqNullSafe(len(header)), F.col("cells")
     values = {"line_no": F.col("position")} | {name: F.when(fits, cells[at]) for at, name in enumerate(header)}
     return (
-        lines.where(F.col("is_whole"))
-        .unionByName(_joined_fragments(lines.where(~F.col("is_whole"))), allowMissingColumns=True)
+        _joined_lines(lines)
         .where((record != "") & (F.replace(record, F.lit('"')) != ",".join(header)))
         .withColumn("cells", _cells(record, _LEAD_CELL, ","))
         .select(
