@@ -60,7 +60,7 @@ def _windows(tables: Tables, lead_views: DataFrame) -> dict[str, list[date | Non
 
 def _sections(tables: Tables, lead_views: DataFrame, site: SiteSettings) -> dict[str, Any]:
     events = tables.web_events
-    walk = materialize(pageviews.site_walk(events, site).drop("ts", "start_date", "previous_path"))
+    walk = materialize(pageviews.site_walk(events, site).drop("start_date", "previous_path"))
     sessions = walk.where(F.col("view_no") == 1).select(F.col("booked").alias("reached"))
     at_form = walk.where(F.col("path") == site.form_path).select(*pageviews.SESSION, "origin").distinct()
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -23,6 +23,14 @@ def shown_name(column: str, site: SiteSettings) -> Column:
     return F.when(~holds_identity(F.col(column), site), F.col(column))
 
 
+def _in_chart_order(sankey: dict[str, Any]) -> dict[str, Any]:
+    """A funnel's section with its flows and ends by column and name, the truncated ends last."""
+    return sankey | {
+        "flows": sorted(sankey["flows"], key=lambda flow: (flow["c"], flow["from"], flow["to"])),
+        "ends": sorted(sankey["ends"], key=lambda end: ("t" in end, end["c"], end["from"], end["end"])),
+    }
+
+
 def without_identities(document: Document, site: SiteSettings) -> Document:
     """The document with a numbered stand-in for every name that holds an identity, so that charts still link up.
 
@@ -34,7 +42,8 @@ def without_identities(document: Document, site: SiteSettings) -> Document:
         if isinstance(value, str) and pattern.search(value):
             return stand_ins.setdefault(value, f"(withheld {len(stand_ins) + 1})")
         if isinstance(value, Mapping):
-            return {key: shown(member) for key, member in value.items()}
+            section = {key: shown(member) for key, member in value.items()}
+            return _in_chart_order(section) if "flows" in section else section
         return [shown(item) for item in value] if isinstance(value, list) else value
 
     return shown(document)
@@ -54,9 +63,8 @@ class FunnelChart:
         return cls.of_rows(funnel.collect(), max_steps)
 
     @classmethod
-    def of_rows(cls, rows: Iterable[Row], max_steps: int) -> FunnelChart:
-        """Put a funnel's rows in chart order, the truncated ends last."""
-        rows = sorted(rows, key=lambda row: (row.truncated, row.c, row.src, row.dst))
+    def of_rows(cls, rows: Sequence[Row], max_steps: int) -> FunnelChart:
+        """A funnel from rows that are computed already."""
         return cls([row for row in rows if row.kind == FLOW], [row for row in rows if row.kind == END], max_steps)
 
     @property
@@ -86,7 +94,7 @@ class FunnelChart:
 
     def section(self, mode: str, excluded: dict[str, int], **more: Any) -> dict[str, Any]:
         """The document's ``sankey`` section. ``excluded`` counts what the funnel leaves out, by reason."""
-        return {
+        sankey = {
             "maxstep": self.max_steps,
             "mode": mode,
             "origins": sorted({row.src for row in (*self.flows, *self.ends) if row.c == 0}),
@@ -100,6 +108,7 @@ class FunnelChart:
                 for end in self.ends
             ],
         }
+        return _in_chart_order(sankey)
 
 
 def page_list(pages: DataFrame) -> DataFrame:

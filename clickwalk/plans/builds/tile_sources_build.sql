@@ -11,7 +11,8 @@ WITH facts(metric, source, happened, amount) AS (
     SELECT metric, source, date_trunc('week', happened)::DATE AS week_start, sum(amount) AS amount FROM facts GROUP BY ALL
 ), weeks AS (
     SELECT metric, unnest(generate_series(min(week_start), max(last_week), INTERVAL 7 DAY))::DATE AS week_start
-    FROM weekly_kpis, (SELECT date_trunc('week', max(loaded_at))::DATE - 7 AS last_week FROM web_events) GROUP BY metric
+    FROM weekly_kpis, (SELECT date_trunc('week', max(loaded_at))::DATE - 7 AS last_week FROM web_events)
+    WHERE metric IN ('sessions', 'form_reach', 'leads', 'icp_leads', 'icp_bookings', 'signups') GROUP BY metric
 ), grid AS (
     SELECT *, unnest(CASE WHEN metric = 'signups' THEN ['business', 'free_mail', 'no_domain']
                           WHEN metric IN ('sessions', 'form_reach')
