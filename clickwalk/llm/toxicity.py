@@ -329,6 +329,8 @@ def fit_insult_model(
     Each refit takes the witnesses under the machine before it, and adds the clean words that it scored highest.
     """
     sample = _Sample.of(texts, is_toxic)
+    # Arrow would hold on to the memory of the split texts, which NumPy cannot reuse.
+    pa.default_memory_pool().release_unused()
     words, contenders = sample.vocabulary, np.arange(len(sample.vocabulary))
     margins, floor = sample.suspicion(), -np.log(len(words) + 1) / 2
     is_clean = (np.bincount(sample.word[~is_toxic[sample.text]], minlength=len(words)) > 0) & (margins <= 0)
