@@ -48,6 +48,17 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
     return store(wrapped.groupBy(key).agg(best.alias("row")).select("row.*"))
 
 
+def draw(rows: DataFrame, key: str, count: int) -> DataFrame:
+    """A repeatable random sample: the ``count`` rows whose unique ``key`` has the smallest hash, in that order.
+
+    A limit alone would bring the first ``count`` rows of every partition into one task. Only the hashes that
+    stand a chance are let through to it, which are about twice as many as are wanted.
+    """
+    share_needed = (2 * count + 100) / max(rows.count(), 1)
+    hashed = F.xxhash64(key)
+    return rows.where(hashed / 2.0**64 + 0.5 <= share_needed).orderBy(hashed).limit(count)
+
+
 def running_total(rows: DataFrame, group: Sequence[str], order: Sequence[str], weight: Column) -> DataFrame:
     """Add ``before``, the weight of the rows that precede each row in its group, and the group's ``total``.
 

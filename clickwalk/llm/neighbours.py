@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickwalk.llm.arrays import Batches, as_lists, chunks, expand, runs
-from clickwalk.llm.frames import one_row_per_id, store
+from clickwalk.llm.frames import draw, one_row_per_id, store
 from clickwalk.sources.literals import literal_rows
 
 _FILED = "vec_id long, embedding array<double>, leaf long"
@@ -113,10 +113,6 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return one_row_per_id(vectors, "vec_id", "embedding").where(finite & F.exists("embedding", lambda x: x != 0))
 
 
-def _drawn(vectors: DataFrame, count: int) -> pa.Table:
-    return vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(count).toArrow()
-
-
 def _matrix(rows: pa.Table | pa.RecordBatch, dimensions: int) -> np.ndarray:
     """The embeddings as rows of one length, filled up with zeros."""
     embeddings = pc.list_slice(rows["embedding"], 0, dimensions)
@@ -240,7 +236,7 @@ class VectorIndex:
             ``query_id``, ``rank`` from 1, ``vec_id``, and the inner product in double precision as ``score``.
         """
         queries, dimensions = _usable(queries), self.tree.dimensions
-        visits = self.calibrate(_drawn(queries, calibration_queries), k, recall)
+        visits = self.calibrate(draw(queries, "vec_id", calibration_queries).toArrow(), k, recall)
         # Neighbouring small leaves are shipped together as a pack.
         packs = np.empty(self.tree.leaves, np.int64)
         for pack, leaves in enumerate(chunks(self.leaf_sizes, tile_rows)):
@@ -296,7 +292,7 @@ def build_index(
     """
     vectors = _usable(vectors)
     dimensions = vectors.agg(F.max(F.size("embedding"))).first()[0] or 1
-    sample = _matrix(_drawn(vectors, max(1, sample_values // dimensions)), dimensions)
+    sample = _matrix(draw(vectors, "vec_id", max(1, sample_values // dimensions)).toArrow(), dimensions)
     tree = KMeansTree(sample if len(sample) else np.zeros((1, 1)), branching, leaf_size)
     filed = vectors.mapInArrow(partial(_file_under_leaves, tree=tree), _FILED)
     rows, leaf_sizes = store(filed), np.zeros(tree.leaves, np.int64)

@@ -36,7 +36,7 @@ from clickwalk.llm.arrays import (
     split_words,
     text_chunks,
 )
-from clickwalk.llm.frames import share
+from clickwalk.llm.frames import draw, share
 
 # The score from which a document is rejected.
 TOXIC_FROM = 0.7
@@ -363,14 +363,13 @@ def _training_sample(docs: DataFrame, labels: DataFrame, max_texts: int, max_byt
     """Whole labelled texts in a fixed random order, within both bounds for each class."""
     is_toxic = F.max(F.col("toxic").cast("int")) > 0
     labels = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(is_toxic.alias("toxic"))
-    drawn = labels.withColumn("turn", F.xxhash64("doc_id"))
-    clean, toxic = (drawn.where(F.col("toxic") == label).orderBy("turn").limit(max_texts) for label in (False, True))
+    clean, toxic = (draw(labels.where(F.col("toxic") == label), "doc_id", max_texts) for label in (False, True))
     in_turn = Window.partitionBy("toxic").orderBy("turn")
     return (
         docs.select("doc_id", "text")
         .where(F.octet_length("text") <= max_bytes)
         .join(F.broadcast(clean.union(toxic)), "doc_id")
-        .groupBy("toxic", "turn")
+        .groupBy("toxic", F.xxhash64("doc_id").alias("turn"))
         .agg(F.max("text").alias("text"))
         .withColumn("bytes", F.sum(F.octet_length("text")).over(in_turn))
         .where(F.col("bytes") <= max_bytes)
