@@ -4,12 +4,15 @@ Every variant of a line within the edit bound becomes a hashed key. A line is co
 of each of its keys, and never with the others, so a footer with a million versions gives a million
 comparisons. A line has as many variants as it is long, so they are only made for the first copy of a line,
 and only if it shares a part with another; the rest provably have no partner.
+
+The smaller side of every join grows with the corpus. The joins are therefore shuffled hash joins, which never
+broadcast that side and spare sorting the larger one.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Literal
@@ -17,31 +20,115 @@ from typing import Literal
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwalk.llm.arrays import (
     Batches,
-    as_binary,
     as_bytes,
     as_lists,
-    byte_view,
+    chunks,
     expand,
     hash_words,
+    offsets_of,
     scramble,
     small_batches,
     split_words,
 )
-from clickwalk.llm.edit_keys import Sequences, edit_distance
 from clickwalk.llm.frames import one_row_per_id, store
-from clickwalk.llm.rivals import Packing, bucket_count, find_rivals, new_records, record_type
-from clickwalk.operators.skew import lookup
 from clickwalk.sinks.scratch import scratch_scope
 
 _BATCH_BYTES = 1 << 20
-_PLACE, _PLACE_FIELDS = ["doc_id", "line_no"], "doc_id long, line_no int"
-_PART = np.dtype([("key", "i8"), ("start", "i4"), ("end", "i4")])
-_KEYED_LINE = record_type(start="i4", end="i4")
+_VARIANTS_PER_STEP = 1 << 17
+
+_PLACE = ["doc_id", "line_no"]
+_LINES = "doc_id long, line_no int, digest binary, parts array<struct<key long, start int, end int>>"
+_VARIANTS = "doc_id long, line_no int, key long"
+_MEASURED = "doc_id long, line_no int, earlier struct<doc_id long, line_no int>, distance int"
+
+
+def edit_distance(left: Sequence, right: Sequence, limit: int) -> int:
+    """The Levenshtein distance, or ``limit + 1`` if it is greater, in time linear in the length (Ukkonen, 1985)."""
+    # For each difference of positions: how much of `left` is matched with the edits made so far.
+    reached = {0: -1}
+    for edits in range(limit + 1):
+        before, reached = reached, {}
+        for shift in range(max(-edits, -len(left)), min(edits, len(right)) + 1):
+            end = min(len(left), len(right) - shift)
+            at = min(end, max(before.get(shift, -2) + 1, before.get(shift - 1, -2), before.get(shift + 1, -2) + 1))
+            while at < end and left[at] == right[at + shift]:
+                at += 1
+            reached[shift] = at
+        if reached.get(len(right) - len(left)) == len(left):
+            return edits
+    return limit + 1
+
+
+class Sequences:
+    """Sequences of hashed symbols that lie end to end, whose parts can be hashed in constant time.
+
+    A sequence's hash is the sum of its symbols, each times a random weight for its place. Running sums with the
+    weights moved by up to ``max_edits`` places give the hash of any stretch after deletions or insertions.
+    """
+
+    def __init__(self, symbols: np.ndarray, lengths: np.ndarray, max_edits: int) -> None:
+        self._symbols, self._lengths, self._max_edits = symbols, lengths, max_edits
+        self._firsts, self._places = offsets_of(lengths), expand(lengths)[1]
+        self._weights = scramble(np.arange(lengths.max(initial=0) + 2 * max_edits)) | np.uint64(1)
+        self._sums: dict[int, np.ndarray] = {}
+
+    def _hash(self, sequence: np.ndarray, start: np.ndarray, end: np.ndarray, shift: int) -> np.ndarray:
+        """The hash of some stretches as if they stood ``shift`` places further to the front."""
+        if shift not in self._sums:
+            weighted = self._symbols * self._weights[self._max_edits - shift :][self._places]
+            self._sums[shift] = np.cumulative_sum(weighted, include_initial=True)
+        first = self._firsts[sequence]
+        return self._sums[shift][first + end] - self._sums[shift][first + start]
+
+    def part_keys(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A few keys per sequence, of which any two within the bound share one; with each part's start and end.
+
+        Cut the shorter of two such sequences into ``max_edits + 1`` parts. One part escapes all edits, and so
+        occurs in the other sequence at nearly the same place (Li et al., "Pass-Join", 2011).
+        """
+        bound, everyone, keys = self._max_edits, np.arange(len(self._lengths)), []
+        for longer_by in range(bound + 1):
+            length = np.maximum(self._lengths - longer_by, 0)
+            for part in range(bound + 1):
+                for shift in range(max(-part, longer_by - bound + part), min(part, longer_by + bound - part) + 1):
+                    borders = (length * border // (bound + 1) + shift for border in (part, part + 1))
+                    start, end = (np.clip(border, 0, self._lengths) for border in borders)
+                    key = self._hash(everyone, start, end, shift) + scramble(~(length * (bound + 1) + part))
+                    keys.append((key.view(np.int64), start, end))
+        return tuple(np.column_stack(column) for column in zip(*keys, strict=True))
+
+    def variant_keys(self, fixed_start: np.ndarray, fixed_end: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Batches of sequence numbers and the keys of all their variants that leave the fixed stretch alone.
+
+        A variant has ``max_edits`` marked gaps. At each, a symbol was deleted or another sequence may delete
+        one. Since the gaps are part of the key, two sequences share a key exactly if they are within the bound
+        (Bocek et al., "Fast Similarity Search in Large Dictionaries", 2007).
+        """
+
+        def mark_gaps(sequence: np.ndarray, resume: np.ndarray, key: np.ndarray, gaps: int, deleted: int) -> Iterator:
+            length = self._lengths[sequence]
+            if gaps == self._max_edits:
+                yield sequence, (key + self._hash(sequence, resume, length, deleted)).view(np.int64)
+                return
+            for deletes in (0, 1):
+                choices = length - resume + 1 - deletes
+                for some in chunks(choices, _VARIANTS_PER_STEP):
+                    parent, place = expand(choices[some])
+                    parent += some.start
+                    place += resume[parent]
+                    free = (place + deletes <= fixed_start[sequence[parent]]) | (place >= fixed_end[sequence[parent]])
+                    parent, place = parent[free], place[free]
+                    longer = key[parent] + self._hash(sequence[parent], resume[parent], place, deleted)
+                    longer += scramble(~(place - deleted))
+                    yield from mark_gaps(sequence[parent], place + deletes, longer, gaps + 1, deleted + deletes)
+
+        count = len(self._lengths)
+        return mark_gaps(np.arange(count), np.zeros(count, np.int64), np.zeros(count, np.uint64), 0, 0)
 
 
 @dataclass(frozen=True)
@@ -90,42 +177,23 @@ def _describe_lines(batches: Batches, similarity: LineSimilarity) -> Batches:
         sequences, lengths = similarity.sequences(words, counts)
         is_long = lengths >= similarity.min_length
         key, start, end = (column[is_long] for column in sequences.part_keys())
-        parts = new_records(_PART, key=key.ravel(), start=start.ravel(), end=end.ravel())
+        fields = [key.ravel(), start.ravel().astype(np.int32), end.ravel().astype(np.int32)]
+        parts = pa.StructArray.from_arrays(fields, ["key", "start", "end"])
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"].take(row),
                 "line_no": line_no.astype(np.int32),
                 "digest": pa.array([hashlib.sha256(line).digest()[:16] for line in spelt], pa.binary()),
-                "parts": as_binary(parts, is_long * key.shape[1]),
+                "parts": as_lists(parts, is_long * key.shape[1]),
             }
         ).filter(counts > 0)
 
 
-def _keyed(lines: pa.RecordBatch, row: np.ndarray, **fields: np.ndarray) -> np.ndarray:
-    """Records with the given fields, and with the place and the digest of the line in each ``row``."""
-    doc_id, line_no = (lines[name].to_numpy()[row] for name in _PLACE)
-    digest = byte_view(lines["digest"])[0].view(np.int64)[2 * row]
-    return new_records(_KEYED_LINE, doc_id=doc_id, position=line_no, digest=digest, **fields)
-
-
-def _list_parts(batches: Batches) -> Iterator[np.ndarray]:
-    for batch in batches:
-        data, offsets = byte_view(batch["parts"])
-        row, _ = expand(np.diff(offsets) // _PART.itemsize)
-        yield _keyed(batch, row, **{name: data.view(_PART)[name] for name in _PART.names})
-
-
-def _list_variants(batches: Batches, similarity: LineSimilarity) -> Iterator[np.ndarray]:
+def _list_variants(batches: Batches, similarity: LineSimilarity) -> Batches:
     for batch in small_batches(batches, "line", _BATCH_BYTES):
         sequences, _ = similarity.sequences(*split_words(batch["line"]))
         for row, key in sequences.variant_keys(batch["start"].to_numpy(), batch["end"].to_numpy()):
-            yield _keyed(batch, row, key=key)
-
-
-def _contested(records: np.ndarray) -> pa.RecordBatch:
-    records = records[records["has_rival"]]
-    names = {"key": "key", "doc_id": "doc_id", "line_no": "position", "start": "start", "end": "end"}
-    return pa.record_batch({column: records[field].copy() for column, field in names.items()})
+            yield batch.select(_PLACE).take(row).append_column("key", pa.array(key))
 
 
 def _measure(batches: Batches, similarity: LineSimilarity) -> Batches:
@@ -134,23 +202,12 @@ def _measure(batches: Batches, similarity: LineSimilarity) -> Batches:
         yield batch.select([*_PLACE, "earlier"]).append_column("distance", pa.array(distances, pa.int32()))
 
 
-def _with_earliest(lines: DataFrame, key: str) -> DataFrame:
-    """The lines that are not the first with their ``key``, each with the place of the ``earlier`` one that is."""
-    first = lines.groupBy(key).agg(F.min(F.struct(*_PLACE)).alias("earlier"), F.count("*").alias("n")).where("n > 1")
-    later = lookup(lines, store(first), [key], "inner").where(F.struct(*_PLACE) != F.col("earlier"))
-    return later.select(*_PLACE, "earlier")
-
-
-def _shared_keys(lines: DataFrame, list_keys: Callable[[Batches], Iterator[np.ndarray]], count: float) -> DataFrame:
-    """The keys, out of about ``count``, that different lines have in common; once for each such line."""
-    packing = Packing(_KEYED_LINE, bucket_count(lines.sparkSession, count))
-    return find_rivals(lines, list_keys, packing, _contested, f"key long, {_PLACE_FIELDS}, start int, end int")
-
-
-def _suspects(lines: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
+def _suspects(first_copies: DataFrame, texts: DataFrame) -> DataFrame:
     """The lines that share a part with another, and the stretch that lies in all their shared parts."""
+    parts = first_copies.select("earlier.*", F.inline("parts"))
+    shared = store(parts.groupBy("key").count().where(F.col("count") > 1).select("key"))
     wanted = (
-        _shared_keys(lines, _list_parts, lines.count() * (similarity.max_edits + 1) ** 3)
+        parts.join(shared.hint("shuffle_hash"), "key", "left_semi")
         .repartition("doc_id")
         .groupBy(*_PLACE)
         .agg(F.max("start").alias("start"), F.min("end").alias("end"))
@@ -158,25 +215,30 @@ def _suspects(lines: DataFrame, texts: DataFrame, similarity: LineSimilarity) ->
         .agg(F.collect_list(F.struct("line_no", "start", "end")).alias("wanted"))
     )
     return (
-        texts.join(store(wanted), "doc_id")
+        texts.join(wanted.hint("shuffle_hash"), "doc_id")
         .select("doc_id", "wanted", F.split("text", "\n").alias("lines"))
         .select("doc_id", "lines", F.inline("wanted"))
-        .select(*_PLACE, "start", "end", F.expr("lines[line_no] AS line"))
-        .withColumn("digest", F.unhex(F.substring(F.sha2("line", 256), 1, 32)))
+        .select(*_PLACE, "start", "end", F.get("lines", F.col("line_no")).alias("line"))
     )
 
 
 def _near_repeats(suspects: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    most_variants = suspects.agg(F.sum(F.pow(2 * F.length("line"), similarity.max_edits))).first()[0] or 0
-    variants = store(_shared_keys(suspects, partial(_list_variants, similarity=similarity), most_variants))
-    pairs = store(_with_earliest(variants, "key").distinct())
-    measured = f"{_PLACE_FIELDS}, earlier struct<{_PLACE_FIELDS}>, distance int"
-    earlier_lines = suspects.select(F.struct(*_PLACE).alias("earlier"), F.col("line").alias("earlier_line"))
+    """The suspects that are within the bound of an earlier one, each with the earliest such line."""
+    place = F.struct(*_PLACE)
+    variants = suspects.mapInArrow(partial(_list_variants, similarity=similarity), _VARIANTS)
+    holders = variants.groupBy("key").agg(F.min(place).alias("earlier"), F.count("*").alias("n"))
+    shared = store(holders.where(F.col("n") > 1))
+    pairs = variants.join(shared.hint("shuffle_hash"), "key").where(place != F.col("earlier"))
+    earlier_lines = suspects.select(place.alias("earlier"), F.col("line").alias("earlier_line"))
     return (
-        lookup(pairs, earlier_lines, ["earlier"], "inner")
+        pairs.select(*_PLACE, "earlier")
+        .distinct()
+        .join(earlier_lines, "earlier")
         .join(suspects.select(*_PLACE, "line"), _PLACE)
-        .mapInArrow(partial(_measure, similarity=similarity), measured)
+        .mapInArrow(partial(_measure, similarity=similarity), _MEASURED)
         .where(F.col("distance") <= similarity.max_edits)
+        .groupBy(*_PLACE)
+        .agg(F.min("earlier").alias("earlier"), F.min_by("distance", "earlier").alias("distance"))
     )
 
 
@@ -193,13 +255,21 @@ def find_repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimila
         repeat names the line's first copy, and any other the earliest line within the bound.
     """
     texts = one_row_per_id(docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")))
-    describe = partial(_describe_lines, similarity=similarity)
+    place = F.struct(*_PLACE)
     with scratch_scope() as keep:
-        lines = store(texts.mapInArrow(describe, f"{_PLACE_FIELDS}, digest binary, parts binary"))
-        near = _near_repeats(store(_suspects(lines, texts, similarity)), similarity)
-        repeats = _with_earliest(lines, "digest").withColumn("distance", F.lit(0)).unionByName(near)
-        best = F.min(F.struct(F.col("distance") > 0, "earlier", "distance")).alias("best")
-        return keep(store(repeats.groupBy(*_PLACE).agg(best).select(*_PLACE, "best.earlier", "best.distance")))
+        lines = store(texts.mapInArrow(partial(_describe_lines, similarity=similarity), _LINES))
+        first_copies = store(
+            lines.groupBy("digest").agg(
+                F.min(place).alias("earlier"), F.count("*").alias("copies"), F.first("parts").alias("parts")
+            )
+        )
+        exact = (
+            lines.join(first_copies.where(F.col("copies") > 1).hint("shuffle_hash"), "digest")
+            .where(place != F.col("earlier"))
+            .select(*_PLACE, "earlier", F.lit(0).alias("distance"))
+        )
+        near = _near_repeats(store(_suspects(first_copies, texts)), similarity)
+        return keep(store(exact.unionByName(near)))
 
 
 def drop_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -212,13 +282,17 @@ def drop_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
         text; and ``n_removed``, the number of lines that it lost.
     """
     dropped = lines.groupBy("doc_id").agg(F.collect_set(F.col("line_no").cast("int")).alias("dropped"))
-    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
-    shortened = F.array_join(F.transform(kept, lambda line_no: F.col("lines")[line_no]), "\n")
+
+    def shorten(own_lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(own_lines) - 1), "dropped")
+        return F.array_join(F.transform(kept, lambda line_no: own_lines[line_no]), "\n")
+
+    # As a lambda's argument the text is split once. A column could be inlined, and split again for every line.
+    shortened = F.when(F.col("dropped").isNotNull(), F.transform(F.array(F.split("document.text", "\n")), shorten)[0])
     return (
         one_row_per_id(docs)
         .select("doc_id", F.struct("*").alias("document"))
-        .join(dropped, "doc_id", "left")
-        .withColumn("lines", F.when(F.col("dropped").isNotNull(), F.split("document.text", "\n")))
+        .join(dropped.hint("shuffle_hash"), "doc_id", "left")
         .select(
             F.col("document").withField("text", F.coalesce(shortened, "document.text")).alias("document"),
             F.coalesce(F.array_size("dropped"), F.lit(0)).cast("long").alias("n_removed"),

@@ -9,8 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from clickwalk.llm.arrays import scramble
-from clickwalk.llm.edit_keys import Sequences, edit_distance
-from clickwalk.llm.line_duplicates import LineSimilarity, drop_lines, find_repeated_lines
+from clickwalk.llm.line_duplicates import LineSimilarity, Sequences, drop_lines, edit_distance, find_repeated_lines
 from tests.builders import rows
 from tests.llm.corpora import documents, edited, prose, untidy_corpus
 
