@@ -16,6 +16,7 @@ Hashes only decide where windows meet. Whether two are equal is always decided o
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -25,26 +26,21 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwalk.llm.arrays import (
-    Batches,
-    as_lists,
-    byte_lengths,
-    byte_view,
-    chunks,
-    offsets_of,
-    runs,
-    small_batches,
-    whole_groups,
-)
-from clickwalk.llm.burrows_wheeler import END, merge, transform
+from clickwalk.llm.arrays import Batches, as_lists, byte_lengths, byte_view, chunks, offsets_of, runs, small_batches
 from clickwalk.llm.frames import one_row_per_id, store
-from clickwalk.operators.skew import lookup
 from clickwalk.sinks.scratch import release, scratch_scope
 
 _RUNS = "doc_id long, start long, windows long"
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start long, length long>>, kept binary"
 
+# Ends every string of a shard. It sorts before all other symbols, and an earlier string's before a later one's.
+END = 0
+
 _BATCH_BYTES = 2 << 20
+_SEGMENTS_PER_GROUP = 1 << 13
+_MIN_LENGTHS = range(8, 1 << 16)
+# Two ranks and a place are sorted as one number, so a shard may hold up to a million symbols.
+_RANK_BITS = 21
 # The next three keep a task's arrays within the processor's cache.
 _WINDOWS_PER_SCAN = 1 << 15
 _SHARD_BYTES = 1 << 13
@@ -52,6 +48,71 @@ _MERGE_BYTES = 1 << 15
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
+class Transform(NamedTuple):
+    """The suffixes of some strings in sorted order: where each ``starts``, and the symbol that ``precedes`` it."""
+
+    precedes: np.ndarray
+    starts: np.ndarray
+
+
+def transform_shard(symbols: np.ndarray, positions: np.ndarray) -> Transform:
+    """The Burrows-Wheeler transform of one shard, by prefix doubling. ``positions`` say where its symbols stand."""
+    is_end, places = symbols == END, np.arange(len(symbols))
+    rank = np.where(is_end, np.cumsum(is_end), symbols.astype(np.int64) + len(symbols))
+    compared = 1
+    while True:
+        keys = rank << 2 * _RANK_BITS | places
+        keys[:-compared] |= rank[compared:] << _RANK_BITS
+        keys.sort()
+        order, ranks = keys & (1 << _RANK_BITS) - 1, keys >> _RANK_BITS
+        differs = ranks[1:] != ranks[:-1]
+        if differs.all():
+            return Transform(symbols[order - 1], positions[order])
+        rank[order] = offsets_of(differs)
+        compared *= 2
+
+
+def merge_transforms(shards: Sequence[Transform], depth: int) -> tuple[Transform, np.ndarray]:
+    """Interleave the shards' rows until they are in order by their first ``depth`` symbols.
+
+    No suffixes are compared. A pass deals the current interleave into buckets by the preceding symbol, which gives
+    the interleave for prefixes that are one symbol longer (Holt and McMillan, "Merging of multi-string BWTs", 2014).
+    The pass in which a row parts from the row above is the length of their common prefix, and a row that has parted
+    from both neighbours is left out of later passes (Egidi and Manzini, "Lightweight BWT and LCP merging", 2017).
+
+    Returns:
+        The merged transform, and each row's common prefix with the row above, up to ``depth``.
+    """
+    precedes, starts = (np.concatenate(column) for column in zip(*shards, strict=True))
+    # The last-to-first mapping leads from each row to the row of its shard whose suffix is one symbol longer.
+    longer = np.empty(len(precedes), np.intp)
+    for first, shard in zip(offsets_of([len(shard.starts) for shard in shards]), shards, strict=False):
+        longer[first + np.argsort(shard.precedes, kind="stable")] = first + np.arange(len(shard.starts))
+    bucket = np.empty_like(precedes)
+    bucket[longer] = precedes
+
+    interleave = np.argsort(bucket, kind="stable")
+    rows, places, leading = interleave.copy(), np.arange(len(bucket)), bucket[interleave]
+    tied = (leading == np.roll(leading, 1)) & (leading != END)
+    common = tied * depth
+    for length in range(1, depth):
+        is_open = tied.copy()
+        is_open[:-1] |= tied[1:]
+        settled = np.flatnonzero(~is_open)
+        interleave[places[settled]] = rows[settled]
+        # Settled rows fall into the first bucket and are cut off. On single bytes the stable sort only counts.
+        bucket[rows[settled]] = END
+        rows = longer.take(rows)
+        dealt = bucket.take(rows).argsort(kind="stable")[len(settled) :]
+        rows, block = rows.take(dealt), np.cumsum(~tied, dtype=np.int32).take(dealt)
+        places, tied = places[is_open], tied[is_open]
+        parted = 1 + np.flatnonzero(tied[1:] & (block[1:] != block[:-1]))
+        tied[parted] = False
+        common[places[parted]] = length
+    interleave[places] = rows
+    return Transform(precedes[interleave], starts[interleave]), common
+
+
 class _Segments(NamedTuple):
     """Runs of windows with the same anchor. ``position`` counts through all texts of a batch."""
 
@@ -121,8 +182,8 @@ def _list_anchors(batches: Batches, length: int) -> Batches:
     for batch in small_batches(batches, "text", _BATCH_BYTES):
         data, offsets = byte_view(batch["text"])
         anchor, row, position, windows = _segments(data, offsets, length)
-        doc_id = batch["doc_id"].take(row)
-        yield pa.record_batch({"anchor": anchor, "doc_id": doc_id, "start": position - offsets[row], "windows": windows})
+        doc_id, start = batch["doc_id"].take(row), position - offsets[row]
+        yield pa.record_batch({"anchor": anchor, "doc_id": doc_id, "start": start, "windows": windows})
 
 
 def _cut_shared_segments(batches: Batches, length: int) -> Batches:
@@ -144,14 +205,18 @@ def _cut_shared_segments(batches: Batches, length: int) -> Batches:
 
 
 def _first_windows_among(segments: pa.RecordBatch, length: int) -> pa.RecordBatch:
-    """The runs of windows that no earlier place in these segments has."""
-    segments = segments.sort_by([("doc_id", "ascending"), ("start", "ascending")])
+    """The runs of windows that no earlier place in these segments has. The segments come in order of anchor."""
+    by_place = pc.sort_indices(segments, [("doc_id", "ascending"), ("start", "ascending")]).to_numpy()
+    segments = segments.take(by_place)
     data, offsets = byte_view(segments["content"])
     # UTF-8 has no byte 255, so adding one makes room for the end symbol.
     symbols = np.insert(data + 1, offsets[1:], END)
     offsets = offsets + np.arange(len(offsets))
-    borders = [(offsets[shard.start], offsets[shard.stop]) for shard in chunks(np.diff(offsets), _SHARD_BYTES)]
-    merged, common = merge([transform(symbols[start:end], start) for start, end in borders], length)
+    # Rivals are dealt to different shards. That leaves their long common prefixes to the merge.
+    shard_count = min(len(segments), max(2, len(symbols) // _SHARD_BYTES))
+    shard_of = np.repeat(by_place % shard_count, np.diff(offsets))
+    shards = (np.flatnonzero(shard_of == shard) for shard in range(shard_count))
+    merged, common = merge_transforms([transform_shard(symbols[shard], shard) for shard in shards], length)
 
     is_first = np.zeros(len(symbols), bool)
     is_first[np.minimum.reduceat(merged.starts, np.flatnonzero(common < length))] = True
@@ -161,16 +226,18 @@ def _first_windows_among(segments: pa.RecordBatch, length: int) -> pa.RecordBatc
     return pa.record_batch({"doc_id": segments["doc_id"].take(row), "start": start, "windows": windows})
 
 
-def _find_first_windows(batches: Batches, length: int) -> Batches:
-    for batch in whole_groups(batches, "anchor"):
-        _, group_sizes = runs(batch["anchor"].to_numpy())
-        has_rival = np.repeat(group_sizes > 1, group_sizes)
-        alone, rivals = batch.filter(~has_rival), batch.filter(has_rival)
-        windows = pa.array(byte_lengths(alone["content"]) - length + 1)
-        yield alone.select(["doc_id", "start"]).append_column("windows", windows)
-        first_rows = offsets_of(group_sizes[group_sizes > 1])
-        for groups in chunks(np.diff(offsets_of(byte_lengths(rivals["content"]))[first_rows]), _MERGE_BYTES):
-            yield _first_windows_among(rivals[first_rows[groups.start] : first_rows[groups.stop]], length)
+def _find_first_windows(group: pa.Table, length: int) -> pa.Table:
+    """The first occurrences among the different segments of some anchors, a few anchors at a time."""
+    (segments,) = group.sort_by("anchor").combine_chunks().to_batches()
+    _, counts = runs(segments["anchor"].to_numpy())
+    has_rival = np.repeat(counts > 1, counts)
+    alone, rivals = segments.filter(~has_rival), segments.filter(has_rival)
+    windows = byte_lengths(alone["content"]) - length + 1
+    found = [pa.record_batch({"doc_id": alone["doc_id"], "start": alone["start"], "windows": windows})]
+    first_rows = offsets_of(counts[counts > 1])
+    for anchors in chunks(np.diff(offsets_of(byte_lengths(rivals["content"]))[first_rows]), _MERGE_BYTES):
+        found.append(_first_windows_among(rivals[first_rows[anchors.start] : first_rows[anchors.stop]], length))
+    return pa.Table.from_batches(found)
 
 
 def _cut_repeats(batches: Batches, length: int) -> Batches:
@@ -214,7 +281,7 @@ def _unique_runs(texts: DataFrame, length: int) -> DataFrame:
     """The segments whose anchor occurs only once in the corpus."""
     anchors = texts.mapInArrow(partial(_list_anchors, length=length), f"anchor long, {_RUNS}")
     places = (F.min(name).alias(name) for name in ("doc_id", "start", "windows"))
-    return anchors.groupBy("anchor").agg(F.count("*").alias("n"), *places).where("n = 1")
+    return anchors.groupBy("anchor").agg(F.count("*").alias("n"), *places).where(F.col("n") == 1)
 
 
 def _first_shared_runs(marked: DataFrame, length: int, max_rivals: int) -> DataFrame:
@@ -225,20 +292,22 @@ def _first_shared_runs(marked: DataFrame, length: int, max_rivals: int) -> DataF
     release(copies)
 
     crowded = store(segments.groupBy("anchor").count().where(F.col("count") > max_rivals))
+    groups = 1 + segments.count() // _SEGMENTS_PER_GROUP
     indexed = (
-        lookup(segments, crowded, ["anchor"], "left_anti")
-        .repartition("anchor")
-        .sortWithinPartitions("anchor")
-        .mapInArrow(partial(_find_first_windows, length=length), _RUNS)
+        segments.join(crowded, "anchor", "left_anti")
+        .groupBy(F.pmod(F.xxhash64("anchor"), F.lit(groups)))
+        .applyInArrow(lambda group: _find_first_windows(group, length), _RUNS)
     )
     # A phrase that occurs in countless contexts is no use as an anchor. There each window is its own.
+    shift = F.col("shift")
     windows = (
-        lookup(segments, crowded, ["anchor"], "left_semi")
+        segments.join(crowded, "anchor", "left_semi")
         .repartition("content")
         .withColumn("shift", F.explode(F.sequence(F.lit(0), F.length("content") - length)))
-        .selectExpr("doc_id", "start + shift AS start", f"substring(content, shift + 1, {length}) AS content")
+        .withColumns({"start": F.col("start") + shift, "content": F.substring("content", shift + 1, length)})
     )
-    return indexed.unionByName(_earliest(windows, "content").selectExpr("doc_id", "start", "1L AS windows"))
+    single_windows = _earliest(windows, "content").select("doc_id", "start", F.lit(1).cast("long").alias("windows"))
+    return indexed.unionByName(single_windows)
 
 
 def remove_repeated_passages(docs: DataFrame, min_length: int = 100, max_rivals: int = 4096) -> DataFrame:
@@ -257,16 +326,17 @@ def remove_repeated_passages(docs: DataFrame, min_length: int = 100, max_rivals:
         One row per document: ``doc_id``, ``n_bytes``, the maximal ``removed`` spans by ``start`` and ``length``,
         and the ``kept`` bytes. A cut can fall inside a character; ``make_valid_utf8`` mends that.
     """
-    if min_length < 8:
-        raise ValueError("min_length must be at least 8 bytes")
+    if min_length not in _MIN_LENGTHS:
+        raise ValueError(f"min_length must lie between {_MIN_LENGTHS[0]} and {_MIN_LENGTHS[-1]} bytes")
     encoded = F.coalesce("text", F.lit("")).cast("binary")
     texts = one_row_per_id(docs.select(F.col("doc_id").cast("long"), encoded.alias("text")))
     unique = store(_by_document(_unique_runs(texts, min_length)))
-    marked = texts.join(unique, "doc_id", "left")
+    # Hash joins spare sorting the texts.
+    marked = texts.join(unique.hint("shuffle_hash"), "doc_id", "left")
     with scratch_scope() as keep:
         first = keep(store(_by_document(_first_shared_runs(marked, min_length, max_rivals))))
     return (
-        marked.join(first.withColumnRenamed("runs", "more_runs"), "doc_id", "left")
+        marked.join(first.withColumnRenamed("runs", "more_runs").hint("shuffle_hash"), "doc_id", "left")
         .select("doc_id", "text", F.flatten(F.array_compact(F.array("runs", "more_runs"))).alias("runs"))
         .mapInArrow(partial(_cut_repeats, length=min_length), _RESULT)
     )

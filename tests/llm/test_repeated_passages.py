@@ -9,8 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from clickwalk.llm.burrows_wheeler import merge, transform
-from clickwalk.llm.repeated_passages import remove_repeated_passages
+from clickwalk.llm.repeated_passages import merge_transforms, remove_repeated_passages, transform_shard
 from tests.builders import rows
 from tests.llm.corpora import documents, edited, prose, untidy_corpus
 
@@ -35,7 +34,8 @@ def brute_force(texts, length):
 def test_merging_shards_equals_sorting_all_suffixes(shards):
     joined = ["".join(f"{string}\0" for string in shard).encode() for shard in shards]
     text, offsets = b"".join(joined), np.cumsum([0, *map(len, joined)])
-    merged, common = merge([transform(np.frombuffer(part, np.uint8), at) for part, at in zip(joined, offsets)], 20)
+    symbols, positions = np.frombuffer(text, np.uint8), np.split(np.arange(len(text)), offsets[1:-1])
+    merged, common = merge_transforms([transform_shard(symbols[shard], shard) for shard in positions], 20)
     suffixes = sorted((text[start : text.index(0, start)], start) for start in range(len(text)))
     assert merged.starts.tolist() == [start for _, start in suffixes]
     assert merged.precedes.tolist() == [text[start - 1] for _, start in suffixes]
