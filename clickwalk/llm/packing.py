@@ -12,15 +12,17 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from clickwalk.llm.arrays import (
     Batches,
     WordMemo,
     as_binary,
     as_lists,
+    byte_view,
     offsets_of,
     small_batches,
     split_words,
@@ -38,8 +40,9 @@ _EXPONENT_BITS = 5
 _BATCH_BYTES = 8 << 20
 # Put between words that are encoded in one call, to find their borders among the ids.
 _DIVIDER = "~"
-_CALL_BYTES = 16 << 10
-_WHITE_SPACE_PROBE = f" One two\tthree\n\n4,  five's {_DIVIDER} six.\r\n\x0b\x0cseven "
+_WORDS_PER_CALL = 256
+_PLAIN_WORD = "^[a-zß-öø-ÿ]+$"
+_PROBE = f" One Two\tthree\n\n4,  five's {_DIVIDER} Six.\r\n\x0b\x0cseven, über unbelievably"
 
 
 def vocabulary_file(tokenizer_dir: str | None = None) -> str:
@@ -49,46 +52,72 @@ def vocabulary_file(tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir, VOCABULARY)
 
 
+def _with_fewer_spellings(texts: pa.Array) -> pa.Array:
+    """The texts with "Word," written as "word ,", which leaves a third fewer different words."""
+    data, offsets = byte_view(texts.fill_null(""))
+    data, is_small = data.copy(), data - ord("a") < 26
+    capitals = 1 + np.flatnonzero((data[:-2] == ord(" ")) & (data[1:-1] - ord("A") < 26) & is_small[2:])
+    data[capitals] += ord("a") - ord("A")
+    marks = 1 + np.flatnonzero(is_small[:-1] & ((data[1:] == ord(".")) | (data[1:] == ord(","))))
+    return as_binary(np.insert(data, marks, ord(" ")), np.diff(offsets + np.searchsorted(marks, offsets)))
+
+
+def _encode(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
+    # Spark already runs one task per core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
 class TextEncoder:
     """Encodes texts exactly as the tokenizer does when it adds no special tokens.
 
-    If the tokenizer drops white space, a text's ids are those of its words in turn. Each distinct word is
-    then encoded only once, which is several times faster.
+    If the tokenizer drops case and white space, a text's ids are those of its words in turn. Each distinct word is
+    then encoded only once, and a plain one goes straight to the merges. That is many times faster, and is done
+    if it gives the same ids for a probe.
     """
 
     def __init__(self, tokenizer_file: str) -> None:
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._divider_ids, whole, *words = self._ids([_DIVIDER, _WHITE_SPACE_PROBE, *_WHITE_SPACE_PROBE.split()])
-        drops_white_space = len(self._divider_ids) == 1 and whole == list(chain(*words))
-        self._word_ids = WordMemo(self._encode_words) if drops_white_space else None
+        self._merges_only = Tokenizer(self._tokenizer.model)
+        self._merges_only.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+        )
+        self._divider_ids, probe_ids = _encode(self._tokenizer, [_DIVIDER, _PROBE])
+        self._word_ids = WordMemo(self._encode_words)
+        divided = (_encode(tokenizer, [f" {_DIVIDER} "]) for tokenizer in (self._tokenizer, self._merges_only))
+        can_divide = len(self._divider_ids) == 1 and all(ids == [self._divider_ids] for ids in divided)
+        if not can_divide or self(pa.array([_PROBE]))[0].tolist() != probe_ids:
+            self._word_ids = None
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each text has. A null text has none."""
         if self._word_ids is None:
-            ids = pa.array(self._ids(texts.fill_null("").to_pylist()), pa.list_(pa.uint32()))
+            ids = pa.array(_encode(self._tokenizer, texts.fill_null("").to_pylist()), pa.list_(pa.uint32()))
             return ids.flatten().to_numpy(), np.diff(ids.offsets).astype(np.int64)
-        words, counts = split_words(texts)
+        words, counts = split_words(_with_fewer_spellings(texts))
         ids = self._word_ids(words)
         return ids.flatten().to_numpy(), np.diff(ids.offsets.to_numpy()[offsets_of(counts)]).astype(np.int64)
 
-    def _ids(self, texts: list[str]) -> list[list[int]]:
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        encoded = [pa.array([], pa.list_(pa.uint32()))]
-        for chunk in text_chunks(words, _CALL_BYTES):
-            some = words[chunk].to_numpy(zero_copy_only=False).tolist()
-            ids = np.array(self._ids([f" {_DIVIDER} ".join([*some, ""])])[0], np.uint32)
-            ends = np.flatnonzero(ids == self._divider_ids[0])
-            if len(ends) == len(some):
-                encoded.append(as_lists(np.delete(ids, ends), np.diff(ends, prepend=-1) - 1))
-            else:  # One of the words holds the divider itself.
-                encoded.append(pa.array(self._ids(some), pa.list_(pa.uint32())))
-        return pa.concat_arrays(encoded)
+        is_plain = np.array(pc.match_substring_regex(words, _PLAIN_WORD), bool)
+        has_divider = np.array(pc.match_substring(words, _DIVIDER), bool)
+        plain, alone, others = (np.flatnonzero(kind) for kind in (is_plain, has_divider, ~is_plain & ~has_divider))
+        spelt = words.to_numpy(zero_copy_only=False)
+        encoded = [
+            self._encode_together(self._merges_only, spelt[plain].tolist()),
+            pa.array(_encode(self._tokenizer, spelt[alone].tolist()), pa.list_(pa.uint32())),
+            self._encode_together(self._tokenizer, spelt[others].tolist()),
+        ]
+        return pa.concat_arrays(encoded).take(np.argsort(np.concatenate([plain, alone, others])))
+
+    def _encode_together(self, tokenizer: Tokenizer, words: list[str]) -> pa.Array:
+        starts = range(0, len(words), _WORDS_PER_CALL)
+        calls = (f" {_DIVIDER} ".join([*words[start : start + _WORDS_PER_CALL], ""]) for start in starts)
+        ids = np.fromiter(chain.from_iterable(_encode(tokenizer, [call])[0] for call in calls), np.uint32)
+        ends = np.flatnonzero(np.isin(ids, self._divider_ids))
+        return as_lists(np.delete(ids, ends), np.diff(ends, prepend=-1) - 1)
 
 
 def token_count(spark: SparkSession, text: Column | str, tokenizer_file: str) -> Column:

@@ -19,6 +19,7 @@ from tests.builders import rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
 TRICKY = [" ", "\n", "\x0b", "\x1f", "\xa0", "~", "'s", "'", "\u0301", "A", "Σ", "İ", "7", ".", "<|endoftext|>", "\0"]
+TRICKY += [" Ab", "ab", ",", "!", " J", "\u030c", "àßí", "<|Endoftext|>"]
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -27,7 +28,7 @@ def encoders(request):
     return TextEncoder(path), Tokenizer.from_file(path)
 
 
-@settings(deadline=None, database=None, derandomize=True)
+@settings(max_examples=400, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.none() | st.lists(st.sampled_from(TRICKY) | st.text(max_size=5)).map("".join), min_size=1))
 def test_encoding_word_by_word_changes_no_id(encoders, texts):
     encoder, tokenizer = encoders
