@@ -100,7 +100,7 @@ def test_each_stage_of_the_pipeline_removes_what_was_planted_for_it(spark, tmp_p
     # The insult is made up for the test.
     texts += [f"{prose(random, 30)} grobnik" for _ in range(20)]
     texts += [texts[0], f"{texts[1]}\nonly this is new", f"first {texts[2]} last", None, ""]
-    table = [(n, text, "en", None if n % 10 == 0 else "hot", text and len(text)) for n, text in enumerate(texts)]
+    table = [(n, text, "en", None if n % 10 == 0 else "hot", len(text or "")) for n, text in enumerate(texts)]
     docs = with_clashing_columns(literal_rows(spark, [*table, table[5], (None, "no id", None, None, 5)], DOCUMENTS))
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     marks = literal_rows(spark, [(n, int(n >= 100)) for n in range(115)], "doc_id long, toxic int")
