@@ -30,7 +30,9 @@ from clickwalk.llm.arrays import Batches, as_lists, byte_lengths, byte_view, chu
 from clickwalk.llm.frames import one_row_per_id, store
 from clickwalk.sinks.scratch import release, scratch_scope
 
-_RUNS = "doc_id long, start long, windows long"
+# A run of windows travels as one number: where it starts, followed by this many bits for how many windows it has.
+_COUNT_BITS = 16
+_RUNS = "doc_id long, run long"
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start long, length long>>, kept binary"
 
 # Ends every string of a shard. It sorts before all other symbols, and an earlier string's before a later one's.
@@ -38,7 +40,7 @@ END = 0
 
 _BATCH_BYTES = 2 << 20
 _SEGMENTS_PER_GROUP = 1 << 13
-_MIN_LENGTHS = range(8, 1 << 16)
+_MIN_LENGTHS = range(8, 1 << _COUNT_BITS)
 # Two ranks and a place are sorted as one number, so a shard may hold up to a million symbols.
 _RANK_BITS = 21
 # The next three keep a task's arrays within the processor's cache.
@@ -163,8 +165,8 @@ def _segments(data: np.ndarray, offsets: np.ndarray, length: int) -> _Segments:
 
 def _listed_runs(lists: pa.ListArray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The position in the batch and the number of windows of the runs that each row lists."""
-    listed, counts = lists.flatten(), pc.list_value_length(lists).fill_null(0).to_numpy()
-    return np.repeat(offsets[:-1], counts) + listed.field("start").to_numpy(), listed.field("windows").to_numpy()
+    starts, windows = np.divmod(lists.flatten().to_numpy(), 1 << _COUNT_BITS)
+    return np.repeat(offsets[:-1], pc.list_value_length(lists).fill_null(0).to_numpy()) + starts, windows
 
 
 def _true_runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -182,8 +184,8 @@ def _list_anchors(batches: Batches, length: int) -> Batches:
     for batch in small_batches(batches, "text", _BATCH_BYTES):
         data, offsets = byte_view(batch["text"])
         anchor, row, position, windows = _segments(data, offsets, length)
-        doc_id, start = batch["doc_id"].take(row), position - offsets[row]
-        yield pa.record_batch({"anchor": anchor, "doc_id": doc_id, "start": start, "windows": windows})
+        run = (position - offsets[row]) << _COUNT_BITS | windows
+        yield pa.record_batch({"anchor": anchor, "doc_id": batch["doc_id"].take(row), "run": run})
 
 
 def _cut_shared_segments(batches: Batches, length: int) -> Batches:
@@ -223,7 +225,7 @@ def _first_windows_among(segments: pa.RecordBatch, length: int) -> pa.RecordBatc
     position, windows = _true_runs(is_first & _covered(offsets[:-1], np.diff(offsets) - length, len(symbols)))
     row = np.searchsorted(offsets, position, side="right") - 1
     start = segments["start"].to_numpy()[row] + position - offsets[row]
-    return pa.record_batch({"doc_id": segments["doc_id"].take(row), "start": start, "windows": windows})
+    return pa.record_batch({"doc_id": segments["doc_id"].take(row), "run": start << _COUNT_BITS | windows})
 
 
 def _find_first_windows(group: pa.Table, length: int) -> pa.Table:
@@ -233,7 +235,7 @@ def _find_first_windows(group: pa.Table, length: int) -> pa.Table:
     has_rival = np.repeat(counts > 1, counts)
     alone, rivals = segments.filter(~has_rival), segments.filter(has_rival)
     windows = byte_lengths(alone["content"]) - length + 1
-    found = [pa.record_batch({"doc_id": alone["doc_id"], "start": alone["start"], "windows": windows})]
+    found = [pa.record_batch({"doc_id": alone["doc_id"], "run": alone["start"].to_numpy() << _COUNT_BITS | windows})]
     first_rows = offsets_of(counts[counts > 1])
     for anchors in chunks(np.diff(offsets_of(byte_lengths(rivals["content"]))[first_rows]), _MERGE_BYTES):
         found.append(_first_windows_among(rivals[first_rows[anchors.start] : first_rows[anchors.stop]], length))
@@ -273,15 +275,14 @@ def _earliest(rows: DataFrame, *keys: Column | str) -> DataFrame:
 
 def _by_document(window_runs: DataFrame) -> DataFrame:
     # Partial lists would hardly be shorter than their rows, so the rows are moved first.
-    grouped = window_runs.select("doc_id", "start", "windows").repartition("doc_id").groupBy("doc_id")
-    return grouped.agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
+    return window_runs.repartition("doc_id").groupBy("doc_id").agg(F.collect_list("run").alias("runs"))
 
 
 def _unique_runs(texts: DataFrame, length: int) -> DataFrame:
     """The segments whose anchor occurs only once in the corpus."""
     anchors = texts.mapInArrow(partial(_list_anchors, length=length), f"anchor long, {_RUNS}")
-    places = (F.min(name).alias(name) for name in ("doc_id", "start", "windows"))
-    return anchors.groupBy("anchor").agg(F.count("*").alias("n"), *places).where(F.col("n") == 1)
+    place = [F.min(name).alias(name) for name in ("doc_id", "run")]
+    return anchors.groupBy("anchor").agg(F.count("*").alias("n"), *place).where(F.col("n") == 1).drop("anchor", "n")
 
 
 def _first_shared_runs(marked: DataFrame, length: int, max_rivals: int) -> DataFrame:
@@ -306,8 +307,8 @@ def _first_shared_runs(marked: DataFrame, length: int, max_rivals: int) -> DataF
         .withColumn("shift", F.explode(F.sequence(F.lit(0), F.length("content") - length)))
         .withColumns({"start": F.col("start") + shift, "content": F.substring("content", shift + 1, length)})
     )
-    single_windows = _earliest(windows, "content").select("doc_id", "start", F.lit(1).cast("long").alias("windows"))
-    return indexed.unionByName(single_windows)
+    single_window = (F.shiftleft("start", _COUNT_BITS) + 1).alias("run")
+    return indexed.unionByName(_earliest(windows, "content").select("doc_id", single_window))
 
 
 def remove_repeated_passages(docs: DataFrame, min_length: int = 100, max_rivals: int = 4096) -> DataFrame:
