@@ -417,3 +417,10 @@ def test_label_privacy_scan(expect):
     expected = [("site", "email", 3, 2, 3), ("site", "entity id", 3, 0, 0)]
     expected += [("leads", "email", 2, 0, 0), ("leads", "entity id", 2, 1, 1)]
     expect("label_privacy_scan", tables, "feed finding scanned flagged views", expected)
+
+
+def test_dwell_quantiles_leave_out_the_last_view_and_cap_the_longest(expect):
+    # The views dwell for 0, 10, 10 and 1,801 seconds.
+    tables = {"web_events": [*(event("/", second) for second in (0, 0, 10, 20, 1821)), event(None, 5)]}
+    expected = [(page, 4, 455.0, 10, 10, 1800) for page in ("homepage", "(all)")]
+    expect("approx_dwell_quantiles", tables, "page views mean_s p50_s p75_s p95_s", expected)
