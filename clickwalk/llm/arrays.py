@@ -13,6 +13,8 @@ import xxhash
 Batches = Iterator[pa.RecordBatch]
 
 _ROW_OVERHEAD_BYTES = 64
+# Masks that keep the first 0 to 8 bytes of a little-endian number.
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -84,18 +86,6 @@ def small_batches(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int
             yield batch[chunk]
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Batches:
-    """Batches that are sorted by an integer ``key``, cut anew so that no key spans two of them."""
-    held: list[pa.RecordBatch] = []
-    for batch in filter(len, batches):
-        batch = pa.concat_batches([*held, batch])
-        last_start = int(runs(batch[key].to_numpy())[0][-1])
-        if last_start:
-            yield batch[:last_start]
-        held = [batch[last_start:]]
-    yield from held
-
-
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The runs of characters between ASCII white space, and how many each text has. A null has none."""
     trimmed = pc.ascii_trim_whitespace(texts.cast(pa.string()))
@@ -109,10 +99,16 @@ def as_bytes(strings: pa.Array) -> np.ndarray:
 
 
 def hash_words(words: pa.Array) -> np.ndarray:
-    """A 64-bit hash of each word."""
-    encoded = words.dictionary_encode()
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, as_bytes(encoded.dictionary)), np.uint64)
-    return hashes[encoded.indices.to_numpy()]
+    """A 64-bit hash of each word. Most words fit into two numbers with their length, and are hashed all at once."""
+    data, offsets = byte_view(words)
+    starts, lengths = offsets[:-1], np.diff(offsets)
+    eight_bytes = np.ndarray(len(data) + 9, "<u8", np.pad(data, (0, 16)), strides=1)
+    head = eight_bytes[starts] & _FIRST_BYTES[np.minimum(lengths, 8)]
+    tail = eight_bytes[starts + 8] & _FIRST_BYTES[np.clip(lengths - 8, 0, 7)]
+    hashes = scramble(scramble(head) + (tail | lengths.astype(np.uint64) << 56))
+    longer = np.flatnonzero(lengths > 15)
+    hashes[longer] = np.fromiter(map(xxhash.xxh3_64_intdigest, as_bytes(words.take(longer))), np.uint64)
+    return hashes
 
 
 class WordMemo:

@@ -42,7 +42,7 @@ _BATCH_BYTES = 1 << 20
 _VARIANTS_PER_STEP = 1 << 17
 
 _PLACE = ["doc_id", "line_no"]
-_LINES = "doc_id long, line_no int, digest binary, parts array<struct<key long, start int, end int>>"
+_LINES = "doc_id long, line_no int, digest binary, parts array<long>"
 _VARIANTS = "doc_id long, line_no int, key long"
 _MEASURED = "doc_id long, line_no int, earlier struct<doc_id long, line_no int>, distance int"
 
@@ -176,23 +176,26 @@ def _describe_lines(batches: Batches, similarity: LineSimilarity) -> Batches:
         spelt = as_bytes(pc.binary_join(as_lists(words, counts), " "))
         sequences, lengths = similarity.sequences(words, counts)
         is_long = lengths >= similarity.min_length
-        key, start, end = (column[is_long] for column in sequences.part_keys())
-        fields = [key.ravel(), start.ravel().astype(np.int32), end.ravel().astype(np.int32)]
-        parts = pa.StructArray.from_arrays(fields, ["key", "start", "end"])
+        keys, _, _ = sequences.part_keys()
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"].take(row),
                 "line_no": line_no.astype(np.int32),
                 "digest": pa.array([hashlib.sha256(line).digest()[:16] for line in spelt], pa.binary()),
-                "parts": as_lists(parts, is_long * key.shape[1]),
+                "parts": as_lists(keys[is_long].ravel(), is_long * keys.shape[1]),
             }
         ).filter(counts > 0)
 
 
 def _list_variants(batches: Batches, similarity: LineSimilarity) -> Batches:
+    """The variants of each line. No partner can differ from it in the stretch that lies in all its shared parts."""
     for batch in small_batches(batches, "line", _BATCH_BYTES):
         sequences, _ = similarity.sequences(*split_words(batch["line"]))
-        for row, key in sequences.variant_keys(batch["start"].to_numpy(), batch["end"].to_numpy()):
+        _, starts, ends = sequences.part_keys()
+        counts = pc.list_value_length(batch["shared_parts"]).to_numpy()
+        shared, firsts = (expand(counts)[0], batch["shared_parts"].flatten().to_numpy()), offsets_of(counts)[:-1]
+        fixed = np.maximum.reduceat(starts[shared], firsts), np.minimum.reduceat(ends[shared], firsts)
+        for row, key in sequences.variant_keys(*fixed):
             yield batch.select(_PLACE).take(row).append_column("key", pa.array(key))
 
 
@@ -203,22 +206,22 @@ def _measure(batches: Batches, similarity: LineSimilarity) -> Batches:
 
 
 def _suspects(first_copies: DataFrame, texts: DataFrame) -> DataFrame:
-    """The lines that share a part with another, and the stretch that lies in all their shared parts."""
-    parts = first_copies.select("earlier.*", F.inline("parts"))
+    """The lines that share a part with another, with their text and the numbers of those parts."""
+    parts = first_copies.select("earlier.*", F.posexplode("parts").alias("part", "key"))
     shared = store(parts.groupBy("key").count().where(F.col("count") > 1).select("key"))
     wanted = (
         parts.join(shared.hint("shuffle_hash"), "key", "left_semi")
         .repartition("doc_id")
         .groupBy(*_PLACE)
-        .agg(F.max("start").alias("start"), F.min("end").alias("end"))
+        .agg(F.collect_list("part").alias("shared_parts"))
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("line_no", "start", "end")).alias("wanted"))
+        .agg(F.collect_list(F.struct("line_no", "shared_parts")).alias("wanted"))
     )
     return (
         texts.join(wanted.hint("shuffle_hash"), "doc_id")
         .select("doc_id", "wanted", F.split("text", "\n").alias("lines"))
         .select("doc_id", "lines", F.inline("wanted"))
-        .select(*_PLACE, "start", "end", F.get("lines", F.col("line_no")).alias("line"))
+        .select(*_PLACE, "shared_parts", F.get("lines", F.col("line_no")).alias("line"))
     )
 
 

@@ -4,11 +4,12 @@ from collections import defaultdict
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from clickwalk.llm.arrays import scramble
+from clickwalk.llm.arrays import hash_words, scramble
 from clickwalk.llm.line_duplicates import LineSimilarity, Sequences, drop_lines, edit_distance, find_repeated_lines
 from tests.builders import rows
 from tests.llm.corpora import documents, edited, prose, untidy_corpus
@@ -53,6 +54,12 @@ def test_keys_meet_exactly_within_the_bound(left, right, bound):
     assert distance > bound or np.intersect1d(*sequences.part_keys()[0]).size
 
 
+def test_a_words_hash_depends_on_every_byte_and_not_on_its_neighbours():
+    words = ["a" * before + odd + "a" * after for before in range(20) for after in range(20) for odd in "b\0é"]
+    hashes = hash_words(pa.array(words)).tolist()
+    assert len(set(hashes)) == len(words) and hash_words(pa.array(words[::-1])).tolist() == hashes[::-1]
+
+
 @pytest.mark.parametrize("similarity", [LineSimilarity(), LineSimilarity("character", max_edits=2, min_length=10)])
 def test_repeats_equal_those_from_all_pairs(spark, at_scale, similarity):
     random = Random(1)
