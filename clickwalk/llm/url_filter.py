@@ -3,6 +3,7 @@
 A URL can be matched by only a handful of list entries: one of its parent domains followed by a beginning of
 its path, or a word of its host. Those keys, over all pages, are the universe of a Bloom filter cascade that
 then tells exactly which of them are listed. No page is joined or shuffled, so a huge host does no harm.
+A list too long for one cascade is divided by the keys' hashes, and applied in one pass for each part.
 """
 
 from __future__ import annotations
@@ -11,13 +12,13 @@ import math
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwalk.llm.frames import store
-from clickwalk.sinks.scratch import scratch_scope
+from clickwalk.sinks.scratch import release, scratch_scope
 from clickwalk.sources.literals import literal_rows
 
 ALLOW, BLOCK = "allow", "block"
@@ -39,10 +40,18 @@ BLOCKED_HOST_WORDS = (
     *("malware", "phishing", "spam", "warez"),
 )
 
+# A cascade travels with every plan that uses it. This much holds some five million keys out of a hundred billion.
+MAX_CASCADE_BYTES = 32 << 20
+
+_WORDS_PER_ROW = 4096
 _WORD = "word"
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
 
+class CascadeTooLargeError(ValueError):
+    """The listed keys do not fit into one cascade of the allowed size."""
+
+
 def _positions(key: Column, depth: int, hashes: int, words: int) -> Column:
     seeds = F.sequence(F.lit(1), F.lit(hashes))
     return F.transform(seeds, lambda seed: F.pmod(F.xxhash64(F.lit(depth), seed, key), F.lit(64 * words)))
@@ -50,30 +59,34 @@ def _positions(key: Column, depth: int, hashes: int, words: int) -> Column:
 
 @dataclass(frozen=True)
 class _Level:
-    """One Bloom filter. Its bits are held in 64-bit ``words``, and its ``depth`` seeds its hash functions."""
+    """One Bloom filter of ``size`` 64-bit ``words``, written out with commas. Its ``depth`` seeds its hashes."""
 
     depth: int
     hashes: int
-    words: np.ndarray
+    size: int
+    words: str
 
     @classmethod
     def of(cls, keys: DataFrame, depth: int, hashes: int, size: int) -> _Level:
         bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("position") % 64).cast("int"))
-        filled = (
+        blank = keys.sparkSession.range(size).select(F.col("id").alias("word"), F.lit(0).cast("long").alias("bits"))
+        in_order = F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"]
+        stretches = (
             keys.select(F.explode(_positions(F.col("key"), depth, hashes, size)).alias("position"))
-            .groupBy(F.shiftright("position", 6).alias("word"))
-            .agg(F.bit_or(bit).alias("bits"))
-            .toArrow()
+            .select(F.shiftright("position", 6).alias("word"), bit.alias("bits"))
+            .unionByName(blank)
+            .groupBy("word")
+            .agg(F.bit_or("bits").alias("bits"))
+            .groupBy(F.floor(F.col("word") / _WORDS_PER_ROW))
+            .agg(F.array_join(in_order.cast("array<string>"), ","))
         )
-        words = np.zeros(size, np.int64)
-        words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-        return cls(depth, hashes, words)
+        return cls(depth, hashes, size, ",".join(words for _, words in sorted(stretches.collect())))
 
     def lets_through(self, key: Column) -> Column:
         # The optimizer folds this into one array constant; a literal for each word would be slow to build.
-        words = F.split(F.lit(",".join(map(str, self.words.tolist()))), ",").cast("array<long>")
+        words = F.split(F.lit(self.words), ",").cast("array<long>")
         return F.forall(
-            _positions(key, self.depth, self.hashes, len(self.words)),
+            _positions(key, self.depth, self.hashes, self.size),
             lambda position: F.getbit(words[F.shiftright(position, 6)], (position % 64).cast("int")) == 1,
         )
 
@@ -98,7 +111,7 @@ class BloomCascade:
 
 
 def build_cascade(
-    listed: DataFrame, universe: DataFrame, min_hashes: int = 4, max_bytes: int = 32 << 20
+    listed: DataFrame, universe: DataFrame, min_hashes: int = 4, max_bytes: int = MAX_CASCADE_BYTES
 ) -> BloomCascade:
     """The cascade that tells the ``listed`` keys from all others in ``universe``.
 
@@ -107,8 +120,9 @@ def build_cascade(
 
     Args:
         min_hashes: Each hash function halves a level's false positives. Fewer make a smaller, deeper cascade.
-        max_bytes: The cascade travels with every plan that uses it, so a larger one is refused. The default
-            holds some five million keys out of a hundred billion.
+
+    Raises:
+        CascadeTooLargeError: before a level is built that would take the cascade beyond ``max_bytes``.
     """
     listed, universe = (keys.select("key").dropna() for keys in (listed, universe))
     levels: list[_Level] = []
@@ -119,23 +133,54 @@ def build_cascade(
             # Enough hash functions to let through no more keys than the level holds.
             hashes = max(min_hashes, (n_others // n_held).bit_length())
             size = math.ceil(n_held * hashes / math.log(2) / 64)
-            if 8 * (size + sum(len(level.words) for level in levels)) > max_bytes:
-                raise ValueError(f"the listed keys need a cascade of more than {max_bytes} bytes")
+            if 8 * (size + sum(level.size for level in levels)) > max_bytes:
+                raise CascadeTooLargeError(f"the listed keys need a cascade of more than {max_bytes} bytes")
             levels.append(_Level.of(held, len(levels), hashes, size))
             let_through = others.where(levels[-1].lets_through(F.col("key"))).distinct()
             held, others, n_others = store(let_through.exceptAll(held)), held, n_held
     return BloomCascade(tuple(levels))
 
 
+def _in_part(key: Column, part: int, parts: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(parts)) == part
+
+
+def _not_ruled_out(cascade: BloomCascade, part: int, parts: int, key: Column) -> Column:
+    return key.isNotNull() & (~_in_part(key, part, parts) | cascade.contains(key))
+
+
+def keep_listed_keys(rows: DataFrame, listed: DataFrame, max_bytes: int = MAX_CASCADE_BYTES) -> DataFrame:
+    """Leave in each row's array of ``keys`` only those that are a ``key`` of ``listed``, in their order.
+
+    The list may be of any length. It is halved by hash until each part fits a cascade of ``max_bytes``, and the
+    rows are stored between parts, so no plan holds more than one cascade. A null key is never listed.
+    """
+    if max_bytes < 8:
+        raise ValueError("a cascade needs at least 8 bytes")
+    universe = rows.select(F.explode_outer("keys").alias("key"))
+    pending, stored = [(0, 1)], []
+    while pending:
+        part, parts = pending.pop()
+        belongs = _in_part(F.col("key"), part, parts)
+        try:
+            cascade = build_cascade(listed.where(belongs), universe.where(belongs), max_bytes=max_bytes)
+        except CascadeTooLargeError:
+            pending += [(part, 2 * parts), (part + parts, 2 * parts)]
+            continue
+        rows = rows.withColumn("keys", F.filter("keys", partial(_not_ruled_out, cascade, part, parts)))
+        if pending:
+            rows = store(rows)
+            release(*stored)
+            stored = [rows]
+    return rows
+
+
 def _key(kind: Column | str, entry: Column) -> Column:
     return F.concat(F.lit(kind), F.lit(" "), entry)
 
 
 def _possible_rules(rules: DataFrame) -> Column:
-    """Every rule that would fit a row's host and path, among those as deep and as long as some real one.
-
-    The greatest of them is the one that decides: the longest, then the one that blocks.
-    """
+    """The keys of all rules that would fit a row's host and path, and are as deep and as long as some real one."""
     shapes = rules.agg(F.collect_set(F.size(F.split("host", r"\."))), F.collect_set(F.length("path"))).first()
     depths, lengths = (F.lit(sorted(values)).cast("array<int>") for values in shapes)
     labels = F.split("host", r"\.")
@@ -145,19 +190,12 @@ def _possible_rules(rules: DataFrame) -> Column:
     )
     prefixes = F.transform(F.filter(lengths, lambda n: n <= F.length("path")), lambda n: F.left("path", n))
     names = F.flatten(F.transform(domains, lambda host: F.transform(prefixes, lambda path: F.concat(host, path))))
+    return F.flatten(F.transform(names, lambda name: F.array(_key(ALLOW, name), _key(BLOCK, name))))
 
-    def with_either_verdict(name: Column) -> Column:
-        return F.array(
-            *(
-                F.struct(F.length(name).alias("length"), F.lit(verdict).alias("verdict"), name.alias("name"))
-                for verdict in (ALLOW, BLOCK)
-            )
-        )
 
-    return F.flatten(F.transform(names, with_either_verdict))
-
-
-def judge_urls(pages: DataFrame, rules: DataFrame, blocked_words: Sequence[str] = ()) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: DataFrame, blocked_words: Sequence[str] = (), max_bytes: int = MAX_CASCADE_BYTES
+) -> DataFrame:
     """Allow or block the ``url`` of every page.
 
     The host runs from the first ``://`` to the next ``/``, ``?`` or ``#``, with A to Z in lower case, and the
@@ -171,6 +209,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, blocked_words: Sequence[str]
             longest rule wins, and in a tie the one that blocks.
         blocked_words: Where no rule fits, a host with one of these lower-case words between its dots, hyphens
             and digits is blocked. All other URLs are allowed.
+        max_bytes: The size of a cascade. This changes the number of passes but never the result.
 
     Returns:
         ``page_id``, ``host``, ``path``, the deciding ``rule`` as host and path or null, the ``verdict``, and
@@ -187,23 +226,25 @@ def judge_urls(pages: DataFrame, rules: DataFrame, blocked_words: Sequence[str]
         words.select(_key(_WORD, F.col("word")))
     )
 
-    possible_rules, host_words = _possible_rules(rules), F.split("host", "[^a-z]+")
-    keys = F.concat(
-        F.transform(possible_rules, lambda rule: _key(rule["verdict"], rule["name"])),
-        F.transform(host_words, lambda word: _key(_WORD, word)),
-    )
-    cascade = build_cascade(listed, urls.select(F.explode(keys).alias("key")))
+    word_keys = F.transform(F.split("host", "[^a-z]+"), lambda word: _key(_WORD, word))
+    matched = keep_listed_keys(urls.withColumn("keys", F.concat(_possible_rules(rules), word_keys)), listed, max_bytes)
+
+    def as_entry(key: Column) -> Column:
+        kind = F.substring_index(key, " ", 1)
+        name = F.substr(key, F.length(kind) + 2)
+        return F.struct(F.length(name).alias("length"), kind.alias("kind"), name.alias("name"))
 
-    fitting = F.filter(possible_rules, lambda rule: cascade.contains(_key(rule["verdict"], rule["name"])))
-    offending = F.filter(host_words, lambda word: cascade.contains(_key(_WORD, word)))
+    fitting = F.filter("entries", lambda entry: entry["kind"] != _WORD)
+    offending = F.filter("entries", lambda entry: entry["kind"] == _WORD)
     by_words = F.when(F.col("blocked_word").isNull(), ALLOW).otherwise(BLOCK)
     return (
-        urls.withColumn("best", F.array_max(fitting))
-        .withColumn("blocked_word", F.when(F.col("best").isNull(), F.get(offending, 0)))
+        matched.withColumn("entries", F.transform("keys", as_entry))
+        .withColumn("best", F.array_max(fitting))
+        .withColumn("blocked_word", F.when(F.col("best").isNull(), F.get(offending, 0)["name"]))
         .select(
             *urls.columns,
             F.col("best.name").alias("rule"),
-            F.coalesce("best.verdict", by_words).alias("verdict"),
+            F.coalesce("best.kind", by_words).alias("verdict"),
             "blocked_word",
         )
     )

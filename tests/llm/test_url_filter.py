@@ -6,7 +6,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from clickwalk.llm.url_filter import URL_RULES, build_cascade, judge_urls
+from clickwalk.llm.url_filter import URL_RULES, build_cascade, judge_urls, keep_listed_keys
 from clickwalk.sources.literals import literal_rows
 from tests.builders import rows
 from tests.llm.corpora import with_clashing_columns
@@ -33,6 +33,16 @@ def test_a_cascade_beyond_its_size_bound_is_refused(spark):
         build_cascade(keys(spark, 1000), keys(spark, 2000), max_bytes=100)
 
 
+def test_a_list_too_long_for_one_cascade_is_applied_in_parts(spark):
+    held = [(number, [str(number + 1000), None, str(number), str(number)]) for number in range(1000)]
+    table = literal_rows(spark, [*held, (1000, []), (1001, None)], "number long, keys array<string>")
+    listed = keys(spark, 2000, 3)
+    with pytest.raises(ValueError, match="more than 400 bytes"):
+        build_cascade(listed, keys(spark, 2000), max_bytes=400)
+    expected = [(number, [key for key in own if key and int(key) % 3 == 0]) for number, own in held]
+    assert rows(keep_listed_keys(table, listed, max_bytes=400)) == [*expected, (1000, []), (1001, None)]
+
+
 def test_urls_by_hand(spark):
     expected = {
         "HTTP://WWW.Example.COM/en/A?q=/x": ("www.example.com", "/en/A", "www.example.com/en/", "allow"),
