@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwalk.llm.arrays import Batches, as_bytes, expand, runs, small_batches
-from clickwalk.llm.frames import one_row_per_id, store
+from clickwalk.llm.frames import one_row_per_id, salted_join, store
 from clickwalk.sinks.scratch import scratch_scope
 
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -114,7 +114,7 @@ def _digests(batches: Batches) -> Batches:
 
 
 def _repeated_fingerprints(fingerprints: DataFrame, bits: int) -> DataFrame:
-    """The values that occur more than once. However often, each takes two slots of a partition's filter."""
+    """The values with a ``count`` above one. However great it is, each takes two slots of a partition's filter."""
     range_bits = min(bits, max(_MIN_RANGE_BITS, (fingerprints.count() // _FINGERPRINTS_PER_RANGE).bit_length()))
     inner_bits = bits - range_bits
 
@@ -133,10 +133,11 @@ def _repeated_fingerprints(fingerprints: DataFrame, bits: int) -> DataFrame:
     def merge_filters(filters: pa.Table) -> pa.Table:
         parts = (CountingQuotientFilter(**row) for row in filters.drop_columns("range").to_pylist())
         inner, counts = CountingQuotientFilter.merge(parts).items()
-        return pa.table({"fingerprint": filters["range"][0].as_py() << inner_bits | inner[counts > 1]})
+        counted = pa.table({"fingerprint": filters["range"][0].as_py() << inner_bits | inner, "count": counts})
+        return counted.filter(counts > 1)
 
     filters = fingerprints.mapInArrow(build_filters, _FILTERS)
-    return filters.groupBy("range").applyInArrow(merge_filters, "fingerprint long")
+    return filters.groupBy("range").applyInArrow(merge_filters, "fingerprint long, count long")
 
 
 def _verified_groups(suspects: DataFrame, texts: DataFrame) -> DataFrame:
@@ -146,9 +147,10 @@ def _verified_groups(suspects: DataFrame, texts: DataFrame) -> DataFrame:
     suspects = texts.join(suspects.hint("shuffle_hash"), "doc_id")
     suspects = store(suspects.select("doc_id", "length", "fingerprint", content))
     groups = suspects.groupBy("fingerprint", "content").agg(
-        F.min_by("doc_id", F.struct(-F.col("length"), "doc_id")).alias("keep_id"), F.count("*").alias("group_size")
+        F.min_by("doc_id", F.struct(-F.col("length"), "doc_id")).alias("keep_id"), F.count("*").alias("count")
     )
-    return suspects.join(store(groups), ["fingerprint", "content"]).select("doc_id", "keep_id", "group_size")
+    members = salted_join(suspects, store(groups), ["fingerprint", "content"], spread_by=["doc_id"])
+    return members.select("doc_id", "keep_id", F.col("count").alias("group_size"))
 
 
 def group_exact_duplicates(docs: DataFrame, fingerprint_bits: int = 56) -> DataFrame:
@@ -173,7 +175,8 @@ def group_exact_duplicates(docs: DataFrame, fingerprint_bits: int = 56) -> DataF
     )
     with scratch_scope() as keep:
         repeated = store(_repeated_fingerprints(digests.select("fingerprint"), fingerprint_bits))
-        groups = keep(store(_verified_groups(digests.join(repeated, "fingerprint", "left_semi"), texts)))
+        suspects = salted_join(digests, repeated, ["fingerprint"], spread_by=["doc_id"], how="left_semi")
+        groups = keep(store(_verified_groups(suspects, texts)))
     keep_id = F.coalesce("keep_id", "doc_id")
     return digests.join(groups, "doc_id", "left").select(
         "doc_id",

@@ -2,7 +2,7 @@
 
 Any key of a corpus, be it a source, a line or a text, can hold a third of the rows. The operators all deal with
 that alike: they aggregate by the key, which shrinks it before the shuffle, :func:`store` the aggregate, and join
-it back. Such a join has a plain shuffle on either side, so adaptive execution splits the frequent key's partition.
+it back with :func:`salted_join`, which reads off the aggregate's counts how many tasks each key needs.
 """
 
 from __future__ import annotations
@@ -14,10 +14,13 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickwalk.operators.skew import shuffle_partitions
+from clickwalk.operators.skew import HOT_KEY_ROWS, shuffle_partitions
 from clickwalk.sinks.scratch import materialize
+from clickwalk.sources.literals import literal_rows
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# One task gets through this many rows of a key sooner than they could be spread over several.
+_ROWS_PER_SALT = 200_000
 
 
 def store(rows: DataFrame) -> DataFrame:
@@ -34,6 +37,44 @@ def store(rows: DataFrame) -> DataFrame:
         conf.set(_SHUFFLE_CLEANUP, before)
 
 
+def salted_join(
+    rows: DataFrame,
+    summary: DataFrame,
+    on: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """Join ``rows`` to a ``summary`` with one row per key, so that no frequent key's rows meet in one task.
+
+    Such a key's rows are dealt out by the hash of ``spread_by``, and its summary is repeated for each share.
+    As many keys are salted as there are shuffle partitions at most, which bounds the broadcast of their
+    hashes. Any further key has fewer rows than a partition's fair share.
+
+    Args:
+        how: 'inner', 'left', 'left_semi' or 'left_anti'.
+        counts: Each key with the ``count`` of its rows or an upper bound on it, if the summary has no such column.
+    """
+    spark, key = rows.sparkSession, F.xxhash64(*on)
+    tasks, rows_per_salt = shuffle_partitions(spark), int(spark.conf.get(HOT_KEY_ROWS, "0")) or _ROWS_PER_SALT
+    frequent = (
+        (summary if counts is None else counts)
+        .where(F.col("count") > rows_per_salt)
+        .select(key, F.ceil(F.col("count") / rows_per_salt).alias("salts"))
+        .orderBy(F.desc("salts"))
+        .take(tasks)
+    )
+    if not frequent:
+        return rows.join(summary, list(on), how)
+    salts_of = {hashed: min(salts, tasks) for hashed, salts in frequent}
+    hot = F.broadcast(literal_rows(spark, list(salts_of.items()), "hot_key long, salts long"))
+    is_hot, salts = key == F.col("hot_key"), F.coalesce("salts", F.lit(1))
+    dealt = rows.join(hot, is_hot, "left").select(*rows.columns, F.pmod(F.xxhash64(*spread_by), salts).alias("salt"))
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt")
+    repeated = summary.join(hot, is_hot, "left").select(*summary.columns, every_salt)
+    return dealt.join(repeated.hint("shuffle_hash"), [*on, "salt"], how).drop("salt")
+
+
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
     """``rows`` as a table that ``key`` identifies.
 

@@ -35,7 +35,7 @@ from clickwalk.llm.arrays import (
     small_batches,
     split_words,
 )
-from clickwalk.llm.frames import one_row_per_id, store
+from clickwalk.llm.frames import one_row_per_id, salted_join, store
 from clickwalk.sinks.scratch import scratch_scope
 
 _BATCH_BYTES = 1 << 20
@@ -208,9 +208,9 @@ def _measure(batches: Batches, similarity: LineSimilarity) -> Batches:
 def _suspects(first_copies: DataFrame, texts: DataFrame) -> DataFrame:
     """The lines that share a part with another, with their text and the numbers of those parts."""
     parts = first_copies.select("earlier.*", F.posexplode("parts").alias("part", "key"))
-    shared = store(parts.groupBy("key").count().where(F.col("count") > 1).select("key"))
+    shared = store(parts.groupBy("key").count().where(F.col("count") > 1))
     wanted = (
-        parts.join(shared.hint("shuffle_hash"), "key", "left_semi")
+        salted_join(parts, shared.hint("shuffle_hash"), ["key"], spread_by=_PLACE, how="left_semi")
         .repartition("doc_id")
         .groupBy(*_PLACE)
         .agg(F.collect_list("part").alias("shared_parts"))
@@ -229,14 +229,18 @@ def _near_repeats(suspects: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The suspects that are within the bound of an earlier one, each with the earliest such line."""
     place = F.struct(*_PLACE)
     variants = suspects.mapInArrow(partial(_list_variants, similarity=similarity), _VARIANTS)
-    holders = variants.groupBy("key").agg(F.min(place).alias("earlier"), F.count("*").alias("n"))
-    shared = store(holders.where(F.col("n") > 1))
-    pairs = variants.join(shared.hint("shuffle_hash"), "key").where(place != F.col("earlier"))
+    holders = variants.groupBy("key").agg(F.min(place).alias("earlier"), F.count("*").alias("count"))
+    shared = store(holders.where(F.col("count") > 1))
+    pairs = (
+        salted_join(variants, shared.hint("shuffle_hash"), ["key"], spread_by=_PLACE)
+        .where(place != F.col("earlier"))
+        .select(*_PLACE, "earlier")
+        .distinct()
+    )
+    partners = shared.groupBy("earlier").agg(F.sum("count").alias("count"))
     earlier_lines = suspects.select(place.alias("earlier"), F.col("line").alias("earlier_line"))
     return (
-        pairs.select(*_PLACE, "earlier")
-        .distinct()
-        .join(earlier_lines, "earlier")
+        salted_join(pairs, earlier_lines, ["earlier"], spread_by=_PLACE, counts=partners)
         .join(suspects.select(*_PLACE, "line"), _PLACE)
         .mapInArrow(partial(_measure, similarity=similarity), _MEASURED)
         .where(F.col("distance") <= similarity.max_edits)
@@ -263,11 +267,12 @@ def find_repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimila
         lines = store(texts.mapInArrow(partial(_describe_lines, similarity=similarity), _LINES))
         first_copies = store(
             lines.groupBy("digest").agg(
-                F.min(place).alias("earlier"), F.count("*").alias("copies"), F.first("parts").alias("parts")
+                F.min(place).alias("earlier"), F.count("*").alias("count"), F.first("parts").alias("parts")
             )
         )
+        copied = first_copies.where(F.col("count") > 1).drop("parts")
         exact = (
-            lines.join(first_copies.where(F.col("copies") > 1).hint("shuffle_hash"), "digest")
+            salted_join(lines, copied.hint("shuffle_hash"), ["digest"], spread_by=_PLACE)
             .where(place != F.col("earlier"))
             .select(*_PLACE, "earlier", F.lit(0).alias("distance"))
         )

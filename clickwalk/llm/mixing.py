@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwalk.llm.frames import one_row_per_id, running_total, store
+from clickwalk.llm.frames import one_row_per_id, running_total, salted_join, store
 from clickwalk.llm.packing import token_count, vocabulary_file
 
 # Up to about this many epochs, repeated text teaches nearly as much as new (Muennighoff et al., 2023).
@@ -105,12 +105,12 @@ def mix_sources(
     # Inside a struct, a null source equals itself in joins.
     sized = store(one_row_per_id(docs).select("doc_id", F.struct("source").alias("origin"), tokens.alias("tokens")))
     sized = sized.where(F.col("tokens") > 0)
-    sources = store(sized.groupBy("origin").agg(F.sum("tokens").alias("source_tokens")))
+    sources = store(sized.groupBy("origin").agg(F.sum("tokens").alias("source_tokens"), F.count("*").alias("count")))
     budgets = _source_budgets(sources, budget, target_entropy, max_repeats).where(F.col("budget") > 0)
     source_tokens = F.col("source_tokens")
     blocks, epochs = F.ceil(source_tokens / block_tokens), F.ceil(F.col("budget") / source_tokens).cast("int")
     candidates = (
-        sized.join(budgets, "origin")
+        salted_join(sized, budgets, ["origin"], spread_by=["doc_id"], counts=sources)
         .withColumn("draw", F.xxhash64(F.lit(seed), "doc_id"))
         .withColumn("block", F.pmod("draw", blocks))
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), epochs - 1)))

@@ -39,7 +39,7 @@ from clickwalk.llm.arrays import (
     small_batches,
     split_words,
 )
-from clickwalk.llm.frames import one_row_per_id, store
+from clickwalk.llm.frames import one_row_per_id, salted_join, store
 from clickwalk.sinks.scratch import release, scratch_scope
 
 _SIGNED = "doc_id long, n_shingles long, set_digest binary, signature binary"
@@ -150,7 +150,7 @@ def _candidates(distinct_sets: DataFrame, texts: DataFrame, minhash: MinHash) ->
     members = distinct_sets.select("doc_id", F.posexplode(minhash.buckets("signature")).alias("band", "bucket"))
     shared = store(members.groupBy("bucket").count().where(F.col("count") > 1))
     memberships = (
-        members.join(shared.hint("shuffle_hash"), "bucket")
+        salted_join(members, shared.hint("shuffle_hash"), ["bucket"], spread_by=["doc_id"])
         .groupBy("doc_id")
         .agg(F.sum("count").alias("company"), F.collect_list(F.struct("band", "bucket")).alias("buckets"))
     )
@@ -177,17 +177,22 @@ def _link_to_pivots(candidates: DataFrame, minhash: MinHash) -> DataFrame:
             yield batch.select(["doc_id", "pivot"]).filter(linked)
 
     members = candidates.select("doc_id", "rank", F.inline("buckets"))
-    pivots = store(members.groupBy("bucket").agg(F.max("rank").alias("pivot")))
+    pivots = store(members.groupBy("bucket").agg(F.max("rank").alias("pivot"), F.count("*").alias("count")))
     as_pivot = candidates.withColumnsRenamed({"rank": "pivot", "signature": "pivot_signature", "text": "pivot_text"})
-    return (
-        members.join(pivots, "bucket")
+    company = as_pivot.select("pivot", F.col("pivot.company").alias("count"))
+    pairs = (
+        salted_join(members, pivots, ["bucket"], spread_by=["doc_id"])
         .where(F.col("rank") != F.col("pivot"))
         .select("doc_id", "pivot")
         .distinct()
-        .join(as_pivot.select("pivot", "pivot_signature"), "pivot")
+    )
+    likely_pairs = (
+        salted_join(pairs, as_pivot.select("pivot", "pivot_signature"), ["pivot"], spread_by=["doc_id"], counts=company)
         .join(candidates.select("doc_id", "signature", "text"), "doc_id")
         .where(signatures_agree("signature", "pivot_signature"))
-        .join(as_pivot.select("pivot", "pivot_text"), "pivot")
+    )
+    return (
+        salted_join(likely_pairs, as_pivot.select("pivot", "pivot_text"), ["pivot"], ["doc_id"], counts=company)
         .select("doc_id", "pivot", "text", "pivot_text")
         .mapInArrow(keep_linked, _PIVOT_LINKS)
     )
@@ -212,6 +217,7 @@ def _tiles(candidates: DataFrame, pivot_links: DataFrame, block_shingles: int) -
         .where((F.col("n") > 2) & (F.col("weight") > F.col("top.weight")))
         .select(
             "bucket",
+            F.col("n").alias("count"),
             F.col("top.group").alias("largest"),
             F.ceil(inside / block_shingles).alias("own_blocks"),
             F.ceil((F.col("weight") - inside) / block_shingles).alias("mixed_blocks"),
@@ -221,8 +227,7 @@ def _tiles(candidates: DataFrame, pivot_links: DataFrame, block_shingles: int) -
     own, mixed, draw = F.col("own_blocks"), F.col("mixed_blocks"), F.xxhash64("doc_id")
     is_apart = (F.col("group") == F.col("largest")) & (own > 0)
     return (
-        candidates.select("doc_id", F.inline("buckets"))
-        .join(undecided, "bucket")
+        salted_join(candidates.select("doc_id", F.inline("buckets")), undecided, ["bucket"], spread_by=["doc_id"])
         .join(grouped.select("doc_id", "group", "signature"), "doc_id")
         .withColumn("block", F.when(is_apart, mixed + F.pmod(draw, own)).otherwise(F.pmod(draw, mixed)))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.when(is_apart, mixed).otherwise(mixed + own) - 1)))
@@ -274,13 +279,13 @@ def _link_within_tiles(tiles: DataFrame, texts: DataFrame, minhash: MinHash) ->
 
 def _large_star(edges: DataFrame, least: DataFrame) -> DataFrame:
     """Each node hands its larger neighbours over to its smallest."""
-    joined = edges.join(least.withColumnRenamed("node", "low"), "low", "left")
-    return joined.select("high", F.coalesce("least", "low").alias("low"))
+    joined = salted_join(edges, least.withColumnRenamed("node", "low"), ["low"], spread_by=["high"])
+    return joined.select("high", F.col("least").alias("low"))
 
 
 def _small_star(edges: DataFrame, least: DataFrame) -> DataFrame:
     """Each node attaches itself and its smaller neighbours to its smallest."""
-    joined = edges.join(least.withColumnRenamed("node", "high"), "high")
+    joined = salted_join(edges, least.withColumnRenamed("node", "high"), ["high"], spread_by=["low"])
     attached = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
     return joined.select(attached.alias("high"), F.col("least").alias("low"))
 
@@ -301,9 +306,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = store(edges.where(high > low).distinct())
     for step in cycle([_large_star, _small_star]):
         ends = edges.select(F.explode(F.array(high, low)).alias("node"), low)
-        nodes = ends.groupBy("node").agg(F.min(low).alias("least"), F.count("*").alias("degree"))
-        least = store(nodes.where(F.col("least") < F.col("node")))
-        if least.where(F.col("degree") > 1).isEmpty():
+        least = store(ends.groupBy("node").agg(F.min(low).alias("least"), F.count("*").alias("count")))
+        if least.where((F.col("least") < F.col("node")) & (F.col("count") > 1)).isEmpty():
             break
         before, edges = edges, store(step(edges, least).distinct())
         release(before, least)
@@ -328,21 +332,23 @@ def group_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), block_s
     """
     texts = one_row_per_id(docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")))
     signed = store(texts.mapInArrow(partial(_sign, minhash=minhash), _SIGNED))
+    has_words = F.col("n_shingles") > 0
     with scratch_scope() as keep:
         distinct_sets = store(
-            signed.where(F.col("n_shingles") > 0)
+            signed.where(has_words)
             .groupBy("set_digest", "n_shingles", "signature")
-            .agg(F.min("doc_id").alias("doc_id"))
+            .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("count"))
         )
         candidates = store(_candidates(distinct_sets, texts, minhash))
         pivot_links = store(_link_to_pivots(candidates, minhash))
         tiles = _tiles(candidates, pivot_links, block_shingles)
         more_links = _link_within_tiles(tiles, candidates.select("doc_id", "text"), minhash)
         links = more_links.unionByName(pivot_links.select("doc_id", F.col("pivot.doc_id").alias("other_id")))
-        nodes = distinct_sets.select("set_digest", F.col("doc_id").alias("node"))
+        nodes = distinct_sets.select("set_digest", "count", F.col("doc_id").alias("node"))
         groups = keep(store(nodes.join(connected_components(links), "node", "left")))
+    grouped = salted_join(signed.where(has_words), groups, ["set_digest"], spread_by=["doc_id"])
     component = F.coalesce("component", "node", "doc_id")
-    return signed.join(groups, "set_digest", "left").select(
+    return grouped.unionByName(signed.where(~has_words), allowMissingColumns=True).select(
         "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")
     )
 

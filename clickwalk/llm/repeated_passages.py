@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwalk.llm.arrays import Batches, as_lists, byte_lengths, byte_view, chunks, offsets_of, runs, small_batches
-from clickwalk.llm.frames import one_row_per_id, store
+from clickwalk.llm.frames import one_row_per_id, salted_join, store
 from clickwalk.sinks.scratch import release, scratch_scope
 
 # A run of windows travels as one number: where it starts, followed by this many bits for how many windows it has.
@@ -295,14 +295,14 @@ def _first_shared_runs(marked: DataFrame, length: int, max_rivals: int) -> DataF
     crowded = store(segments.groupBy("anchor").count().where(F.col("count") > max_rivals))
     groups = 1 + segments.count() // _SEGMENTS_PER_GROUP
     indexed = (
-        segments.join(crowded, "anchor", "left_anti")
+        salted_join(segments, crowded, ["anchor"], spread_by=["doc_id", "start"], how="left_anti")
         .groupBy(F.pmod(F.xxhash64("anchor"), F.lit(groups)))
         .applyInArrow(lambda group: _find_first_windows(group, length), _RUNS)
     )
     # A phrase that occurs in countless contexts is no use as an anchor. There each window is its own.
     shift = F.col("shift")
     windows = (
-        segments.join(crowded, "anchor", "left_semi")
+        salted_join(segments, crowded, ["anchor"], spread_by=["doc_id", "start"], how="left_semi")
         .repartition("content")
         .withColumn("shift", F.explode(F.sequence(F.lit(0), F.length("content") - length)))
         .withColumns({"start": F.col("start") + shift, "content": F.substring("content", shift + 1, length)})

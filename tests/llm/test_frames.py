@@ -5,7 +5,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from clickwalk.llm.frames import draw, running_total
+from clickwalk.llm.frames import draw, running_total, salted_join
 from tests.builders import rows
 
 
@@ -15,6 +15,23 @@ def test_a_draw_is_the_beginning_of_the_whole_table_in_hash_order(spark, size):
     assert draw(table, "id", 20).collect() == table.orderBy(F.xxhash64("id")).take(20)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_changes_no_row_even_with_more_hot_keys_than_tasks(spark, at_scale, how):
+    number = F.col("id")
+    table = spark.range(600).withColumn("key", F.when(number < 400, number % 5).when(number < 550, number))
+    summary = table.groupBy("key").count().where(F.col("key").isNull() | (F.col("key") % 4 != 0))
+    assert rows(salted_join(table, summary, ["key"], ["id"], how)) == rows(table.join(summary, "key", how))
+
+
+def test_a_hot_key_is_spread_over_tasks_without_adaptive_execution(spark, at_scale, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    table = spark.range(3000).withColumn("key", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")))
+    joined = salted_join(table, table.groupBy("key").count(), ["key"], ["id"])
+    sizes = [size for _, size in joined.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    assert sum(sizes) == 3000 and max(sizes) < 500
+
+
 def test_running_totals_by_slices_equal_those_over_whole_groups(spark):
     table = spark.range(600).withColumns({"hot": F.col("id") % 50 > 0, "turn": F.xxhash64("id")})
     found = rows(running_total(table, ["hot"], ["turn"], F.col("id")), "hot", "turn", "id", "before", "total")

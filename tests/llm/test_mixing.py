@@ -48,6 +48,13 @@ def test_each_source_fills_its_budget_in_whole_epochs_of_permuted_blocks(spark,
     assert Counter(source for source, position, *_ in draws if position < 0.1) == {"hot": 120, "small": 60, None: 30}
 
 
+def test_a_hot_source_is_queued_in_several_tasks(spark, at_scale, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    mix = mix_sources(corpus(spark), F.length("text"), block_tokens=100).withColumn("task", F.spark_partition_id())
+    tasks = Counter(task for source, task in rows(mix, "source", "task") if source == "hot")
+    assert max(tasks.values()) < 0.75 * tasks.total()
+
+
 def test_the_draw_follows_the_seed_and_not_the_order_of_the_rows(spark):
     docs = corpus(spark)
     first, reordered, reseeded = (

@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from clickwalk.llm.neighbours import build_index
 from clickwalk.sources.literals import literal_rows
@@ -45,13 +46,13 @@ def test_the_calibrated_recall_holds_for_all_queries(spark, draw):
     vectors = draw(np.random.default_rng(1))
     table = embeddings(spark, enumerate(vectors.tolist()))
     index = build_index(table, sample_values=16 * 2000)
-    found = rows(index.search(table.where("vec_id % 8 = 0"), k=10, calibration_queries=100, tile_rows=300))
+    found = rows(index.search(table.where(F.col("vec_id") % 8 == 0), k=10, calibration_queries=100, tile_rows=300))
     assert len(found) == 5000 and recall(found, vectors, 10) >= 0.93
 
 
 def test_clustered_vectors_need_few_visits_and_more_for_a_higher_recall(spark):
     table = embeddings(spark, enumerate(clustered(np.random.default_rng(1)).tolist()))
-    index, queries = build_index(table), table.where("vec_id < 100").toArrow()
+    index, queries = build_index(table), table.where(F.col("vec_id") < 100).toArrow()
     assert index.calibrate(queries, 10, 0.5) < index.calibrate(queries, 10, 0.95) < index.tree.leaves / 10
 
 
@@ -59,7 +60,7 @@ def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(1, [1.0, 0.0]), (2, [2.0, 5.0]), (3, [2.0]), (4, [-1.0, 0.0]), (4, [-1.0, 0.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
     table = embeddings(spark, [*usable, (None, [9.0, 9.0]), *enumerate(unusable, 10)])
-    found = build_index(table).search(table.where("vec_id = 1 OR vec_id >= 10"), k=20)
+    found = build_index(table).search(table.where((F.col("vec_id") == 1) | (F.col("vec_id") >= 10)), k=20)
     assert rows(found) == [(1, 1, 2, 2.0), (1, 2, 3, 2.0), (1, 3, 4, -1.0)]
 
 

@@ -10,6 +10,7 @@ import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from clickwalk.llm.exact_duplicates import exact_duplicate_groups
@@ -80,7 +81,7 @@ def test_passage_digests(spark, sample_dir, texts):
 
 def test_toxicity_on_held_out_labels(spark, large_sample_dir):
     labels = spark.read.parquet(f"{large_sample_dir}/labels.parquet")
-    held_out = toxicity_scores(spark, large_sample_dir).where("held_out").join(labels, "doc_id")
+    held_out = toxicity_scores(spark, large_sample_dir).where(F.col("held_out")).join(labels, "doc_id")
     found = rows(held_out, "doc_id", "toxic", "predicted")
     assert all(zlib.crc32(str(doc_id).encode()) % 3 == 1 for doc_id, *_ in found)
     counts = Counter(row[1:] for row in found)
@@ -113,10 +114,10 @@ def test_each_stage_of_the_pipeline_removes_what_was_planted_for_it(spark, tmp_p
     given, polite, unrepeated, distinct, mixed = (Counter(n for n, *_ in rows(result)) for result in results[:-1])
     assert given - polite == Counter(range(100, 120))
     assert polite - unrepeated == Counter([120, 5, None])
-    assert rows(results[2].where("doc_id = 121"), "text", "n_chars") == [("only this is new", 16)]
+    assert rows(results[2].where(F.col("doc_id") == 121), "text", "n_chars") == [("only this is new", 16)]
     assert unrepeated - distinct == Counter([122])
     assert mixed.keys() < distinct.keys() and min(mixed[n] for n in range(0, 100, 10)) >= 1 < max(mixed.values())
-    assert Counter(n for (n,) in rows(results[-1].where("start = 0"), "doc_id")) == mixed
+    assert Counter(n for (n,) in rows(results[-1].where(F.col("start") == 0), "doc_id")) == mixed
     assert all(zlib.crc32(ids) == checksum for ids, checksum in rows(results[-1], "ids", "ids_crc32"))
 
 
