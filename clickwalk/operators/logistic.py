@@ -4,16 +4,31 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwalk.operators import sequences as seq
 from clickwalk.operators.sequences import OrderedGroups
 from clickwalk.operators.skew import settled
-from clickwalk.sinks.scratch import materialize
+from clickwalk.sinks.files import TemporaryFolder
+from clickwalk.sinks.scratch import materialize, shared_folder
+
+
+def _without_summary(spark: SparkSession, model: LogisticRegressionModel) -> LogisticRegressionModel:
+    """A copy of the model that tasks can receive.
+
+    A freshly fitted model holds its training summary and through that the session, which cannot be serialised once
+    it has used an ``Observation``. Saving the model is the public way to leave the summary behind.
+    """
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    try:
+        model.save(f"{folder.path}/model")
+        return LogisticRegressionModel.load(f"{folder.path}/model")
+    finally:
+        folder.remove()
 
 
 def with_logistic_score(
@@ -35,7 +50,8 @@ def with_logistic_score(
     regression = LogisticRegression(
         labelCol=label, weightCol="count", regParam=ridge / sum(totals.values()), standardization=False
     )
-    predicted = regression.fit(hasher.transform(cells)).transform(hasher.transform(rows))
+    model = _without_summary(rows.sparkSession, regression.fit(hasher.transform(cells)))
+    predicted = model.transform(hasher.transform(rows))
     # Tasks finish in any order, which moves the last digits of a sum; dropping them makes scores repeatable.
     return predicted.select(*rows.columns, F.round(vector_to_array(F.col("probability"))[1], 7).alias("score"))
 

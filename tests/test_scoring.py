@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from clickwalk.jobs import inputs
@@ -20,6 +21,14 @@ def sample(spark, sample_dir):
     return Tables.in_folder(spark, sample_dir)
 
 
+@pytest.fixture(scope="module", autouse=True)
+def session_that_has_observed(spark):
+    """From its first observation on, a session cannot travel to tasks inside a model."""
+    observation = Observation()
+    spark.range(3).observe(observation, F.count("*").alias("rows")).collect()
+    assert observation.get == {"rows": 3}
+
+
 def test_every_model_beats_its_baseline_on_the_held_out_weeks(spark, large_sample_dir):
     quality = {(row.model, row.scorer): row for row in queries.model_quality(spark, large_sample_dir).collect()}
     for model in ("form reach", "visitor booking", "enterprise routing"):
