@@ -1,252 +1,210 @@
 """The sparse linear systems of absorbing Markov chains, many at once and of any size.
 
-Each state has the equation ``diagonal * x[state] = constant + sum(weight * x[neighbour])``. The states of a system
-are dealt into blocks of bounded size. In a *sweep*, tasks solve all blocks exactly and side by side, and only the
-values at the blocks' borders are exchanged (block Jacobi iteration).
-
-Sweeps alone would need about as many passes as the longest session has views, which is hopeless once a robot has
-circled the site a thousand times. Three things keep their number small:
-
-* The busiest states share one block, the *core*, which most walks never leave.
-* A page that nearly always leads to the same next one is a *corridor*. Its equation is rewritten to lead straight
-  to the core, in steps that each double the distance covered.
-* After every few sweeps, reduced rank extrapolation (Sidi, "Vector Extrapolation Methods with Applications", 2017)
-  adds what many more of them would have.
+A state's traffic either follows a link or *leaks* out of the chain, and it has the equation
+
+    (leak + sum(weight)) * x[state] = constant + sum(weight * x[neighbour])
+
+All systems are solved alike:
+
+1. While a system has more states than one task takes, states with few links are eliminated exactly (a Schur
+   complement). That removes the long tail of a site, and it shortens the circles that robots run in, on which an
+   iteration would need about as many passes as the robot made views.
+2. What is left is solved by :mod:`clickwalk.operators.block_sweeps`, until its residuals prove it accurate.
+3. The eliminated states take their values from their neighbours, the last ones first. No error grows on the way.
+
+Elimination works on leaks instead of diagonals and so never subtracts (Grassmann, Taksar and Heyman, 1985).
 """
 
 from __future__ import annotations
 
-import math
-import sys
-from collections.abc import Mapping, Sequence
+from collections import Counter
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickwalk.errors import ConvergenceError
+from clickwalk.operators.block_sweeps import Equations, is_one_of, sweep_until_sure
+from clickwalk.operators.skew import lookup
 from clickwalk.sinks.scratch import materialize, release, scratch_scope
-from clickwalk.sources.literals import literal_rows
-from clickwalk.sources.schemas import ddl
 
 BLOCK_STATES = "spark.clickwalk.blockStates"
 
-# A system is solved when a sweep changes no value by more than this share of it.
-_TOLERANCE = 1e-12
-_SWEEPS_PER_CYCLE = 8
-# A link that takes more than this share of a state's traffic makes it a corridor.
-_CORRIDOR_SHARE = 0.5
-_MAX_DOUBLINGS = 40
-# Inside a block, so many terms of the series are tried before its matrix is factorised.
-_SERIES_TERMS = 1000
-# A walk with more expected steps than this never ends; only rounding has kept its matrix from being singular.
-_ENDLESS = 1e13
-
-# The task code travels with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+# A state may be eliminated if it has at most this many links, and at most this many new ones replace each of them.
+_MAX_LINKS, _MAX_FILL = 64, 4
+_MAX_LEVELS = 64
+# A level that removes less than this share of a block is the last.
+_MIN_PROGRESS = 0.01
 
 
 @dataclass(frozen=True)
 class LinearSystems:
-    """Systems of equations that are told apart by the ``system`` columns, of which there are few.
+    """Systems of equations that are told apart by the ``system`` columns, whose values are few and never null.
 
     Attributes:
-        states: One row per system and ``state``, with its ``diagonal`` and one constant per unknown, all
-            doubles. Other columns pass through.
-        links: Rows of ``state``, ``neighbour`` and ``weight`` between different states of a system.
-        unknowns: The columns that hold the constants, and that the solutions will replace.
+        states: One row per system and ``state``, with its leaks and constants as doubles. Other columns pass through.
+        links: Rows of ``state``, ``neighbour`` and ``weight`` between different states of a system. They add up.
+        unknowns: For each column of constants, which its solution will replace, the column with the leak that it
+            goes with. However many leaks there are, they share the one table of links.
     """
 
     states: DataFrame
     links: DataFrame
     system: list[str]
-    unknowns: Sequence[str]
+    unknowns: Mapping[str, str]
+
+    @property
+    def key(self) -> list[str]:
+        """The columns that tell terms apart."""
+        return [*self.system, "state", "neighbour"]
+
+    @property
+    def weights(self) -> dict[str, str]:
+        """For each leak, the column for the weights under it, which come to differ as states are eliminated."""
+        return {leak: f"weight_{leak}" for leak in self.unknowns.values()}
 
+    @property
+    def amounts(self) -> dict[str, str]:
+        """The weights, leaks and constants, each with its leak."""
+        weights = {weight: leak for leak, weight in self.weights.items()}
+        return {**weights, **{leak: leak for leak in self.weights}, **self.unknowns}
 
-def _deal_into_blocks(systems: LinearSystems, block_states: int) -> tuple[DataFrame, DataFrame]:
-    """The states with their ``block``, and the links with the blocks of both ends, all divided by the diagonal.
+    @property
+    def others(self) -> list[str]:
+        """The columns that only pass through."""
+        return [name for name in self.states.columns if name not in (*self.system, "state", *self.amounts)]
 
-    The core, block 0, is a sample of the states weighted by traffic. So besides the hubs it holds pages all along
-    any much-used corridor. Priorities are counted by level, which finds the highest without sorting the states.
+    def terms(self) -> DataFrame:
+        """States and links as one table, in which a state's own row has no ``neighbour``."""
+        weights = (F.col("weight").alias(name) for name in self.weights.values())
+        links = self.links.select(*self.system, "state", "neighbour", *weights)
+        return self.states.unionByName(links, allowMissingColumns=True)
+
+    def totals(self) -> list[Column]:
+        """The aggregates that add terms up."""
+        return [*(F.sum(name).alias(name) for name in self.amounts), *(F.max(name).alias(name) for name in self.others)]
+
+
+def _choose_pivots(terms: DataFrame, systems: LinearSystems, level: int) -> DataFrame:
+    """States with few links, no two of them neighbours, each with its ``own`` terms and the links ``arriving`` at it.
+
+    Of neighbouring candidates the one that causes fewer new links goes first. Hubs are only ever counted.
     """
-    system, key = systems.system, [*systems.system, "state"]
-    luck = (F.pmod(F.xxhash64("state"), F.lit(1 << 30)) + 1) / (1 << 30)
-    ranked = systems.states.withColumn("level", F.floor(16 * F.log2(F.col("diagonal") / luck)))
-    whole_system = Window.partitionBy(*system)
-    levels = (
-        ranked.groupBy(*system, "level")
-        .count()
-        .withColumn("in_core", F.sum("count").over(whole_system.orderBy(F.desc("level"))) <= block_states)
-        .withColumn("others", F.sum(F.when(~F.col("in_core"), F.col("count"))).over(whole_system))
+    system, key, pivot = systems.system, [*systems.system, "pivot"], F.col("pivot")
+    both_ends = F.explode(F.array_compact(F.array("state", "neighbour"))).alias("pivot")
+    ends = terms.select(*system, both_ends, F.struct(*terms.drop(*system).columns).alias("term"))
+    is_own, inward, outward = F.col("term.state") == pivot, F.col("inward"), F.col("outward")
+    diagonals = {
+        f"diagonal_{leak}": F.sum(F.when(is_own, F.coalesce(f"term.{leak}", f"term.{weight}")))
+        for leak, weight in systems.weights.items()
+    }
+    degrees = {"inward": F.count_if(~is_own), "outward": F.count_if(is_own) - 1}
+    candidates = (
+        ends.groupBy(*key)
+        .agg(*(total.alias(name) for name, total in (degrees | diagonals).items()))
+        .where((inward + outward <= _MAX_LINKS) & (inward * outward <= _MAX_FILL * (inward + outward)))
+        .where(F.array_min(F.array(*diagonals)) > 0)
+        .select(*key, *diagonals, (inward * outward - inward - outward).alias("fill"))
     )
-    block = F.when(F.col("in_core"), 0).otherwise(1 + F.pmod(F.hash("state"), F.ceil(F.col("others") / block_states)))
-    states = materialize(
-        ranked.join(F.broadcast(levels), [*system, "level"])
-        .select(*systems.states.columns, block.alias("block"))
-        .withColumns({name: F.col(name) / F.col("diagonal") for name in systems.unknowns})
+    own, arriving = (F.collect_list(F.when(side, F.col("term"))) for side in (is_own, ~is_own))
+    with scratch_scope() as keep:
+        stars = materialize(
+            lookup(ends, candidates, key, "inner")
+            .groupBy(*candidates.columns)
+            .agg(own.alias("own"), arriving.alias("arriving"))
+            .withColumn("turn", F.struct("fill", F.xxhash64(pivot, F.lit(level)).alias("luck"), pivot))
+        )
+        neighbours = F.explode(F.array_compact(F.concat("own.neighbour", "arriving.state"))).alias("pivot")
+        rivals = stars.select(*system, neighbours, "turn").groupBy(*key).agg(F.min("turn").alias("rival"))
+        chosen = stars.join(rivals, key, "left").where(F.col("rival").isNull() | (F.col("turn") < F.col("rival")))
+        return keep(materialize(chosen.select(*key, *diagonals, "own", "arriving")))
+
+
+def _eliminate(terms: DataFrame, pivots: DataFrame, systems: LinearSystems) -> DataFrame:
+    """The equations without the pivots: each link to one is replaced by its share of that pivot's own terms."""
+    system, key = systems.system, systems.key
+    shares = (
+        (F.col("term")[name] * F.col("link")[systems.weights[leak]] / F.col(f"diagonal_{leak}")).alias(name)
+        for name, leak in systems.amounts.items()
     )
-    neighbours = states.select(*system, F.col("state").alias("neighbour"), F.col("block").alias("neighbour_block"))
-    # Nothing relies on the partitioning of these joins, so adaptive execution may split the links of a hub.
-    links = (
-        systems.links.join(states.select(*key, "block", "diagonal"), key)
-        .join(neighbours, [*system, "neighbour"])
-        .repartition(*key, "neighbour")
-        .groupBy(*key, "block", "neighbour", "neighbour_block")
-        .agg((F.sum("weight") / F.max("diagonal")).alias("share"))
+    inherited = (
+        pivots.withColumn("link", F.explode("arriving"))
+        .withColumn("term", F.explode("own"))
+        .select(*system, "link.state", "term.neighbour", *shares)
+        # A link back to the state itself would stand on both sides of its equation.
+        .where(~F.col("state").eqNullSafe(F.col("neighbour")))
     )
-    return states, materialize(links)
-
-
-def _bypass_corridors(states: DataFrame, links: DataFrame, systems: LinearSystems) -> tuple[DataFrame, DataFrame]:
-    """The same equations, but with that of the next state put in wherever a corridor does not yet end in the core."""
-    system, key = systems.system, [*systems.system, "state"]
-    leads_on = (F.col("share") > _CORRIDOR_SHARE) & (F.col("neighbour_block") != 0)
-    for _ in range(_MAX_DOUBLINGS):
-        steps = links.where(leads_on).select(*key, "block", F.col("neighbour").alias("via"), "share")
-        if steps.isEmpty():
-            break
-        as_next = [*system, F.col("state").alias("via"), F.struct("*").alias("next")]
-        constants = steps.join(states.select(*as_next), [*system, "via"])
-        onward_links = steps.join(links.select(*as_next), [*system, "via"])
-        gains = {name: F.coalesce(F.col("share") * F.col("next")[name], F.lit(0)) for name in systems.unknowns}
-        longer_links = onward_links.select(
-            *key, "block", "next.neighbour", "next.neighbour_block", F.col("share") * F.col("next.share")
-        )
-        replaced = states, links
-        states = materialize(
-            states.join(constants.drop("block"), key, "left")
-            .withColumns({name: F.col(name) + gain for name, gain in gains.items()})
-            .select(*states.columns)
-        )
-        links = materialize(
-            links.where(~leads_on)
-            .union(longer_links)
-            .groupBy(*key, "block", "neighbour", "neighbour_block")
-            .agg(F.sum("share").alias("share"))
-        )
-        release(*replaced)
-    return states, links
-
-
-def _solve_block(states: pa.Table, links: pa.Table, columns: Sequence[str]) -> pa.Table:
-    """One block's ``states`` with the solutions in place of the constants in ``columns``; infinite without any."""
-    names = states["state"].combine_chunks()
-    state, neighbour = (pc.index_in(links[end], names).to_numpy() for end in ("state", "neighbour"))
-    share, constants = links["share"].to_numpy(), np.array([states[name].to_numpy() for name in columns])
-    scale = abs(constants).max(axis=1, keepdims=True)
-    solutions, terms = constants.copy(), constants
-    for _ in range(_SERIES_TERMS):
-        terms = np.array([np.bincount(state, share * term[neighbour], len(names)) for term in terms])
-        solutions += terms
-        if (abs(terms) <= np.finfo(float).eps * scale).all():
-            break
-    else:
-        matrix = np.eye(len(names))
-        matrix[state, neighbour] -= share
-        try:
-            solutions = np.linalg.solve(matrix, constants.T).T.copy()
-        except np.linalg.LinAlgError:
-            solutions[:] = math.inf
-        solutions[abs(solutions) > _ENDLESS * scale] = math.inf
-    for name, solution in zip(columns, solutions, strict=True):
-        states = states.set_column(states.schema.get_field_index(name), name, pa.array(solution))
-    return states
-
-
-def _pull(states: DataFrame, borders: DataFrame, system: list[str], values: Mapping[str, Column]) -> DataFrame:
-    """Add, under each name, what a state gets of a value from its neighbours in other blocks."""
-    offered = states.withColumns(values).select(*system, F.col("state").alias("neighbour"), *values)
-    pulled = (
-        borders.join(offered, [*system, "neighbour"])
-        .groupBy(*system, "state")
-        .agg(*(F.sum(F.col("share") * F.col(name)).alias(name) for name in values))
+    replaced = pivots.select(*system, F.inline(F.concat("own", "arriving"))).select(*key, F.lit(True).alias("gone"))
+    changes = inherited.unionByName(replaced, allowMissingColumns=True)
+    return (
+        terms.unionByName(changes, allowMissingColumns=True)
+        .groupBy(*key)
+        .agg(*systems.totals(), F.max("gone").alias("gone"))
+        .where(F.col("gone").isNull())
+        .drop("gone")
     )
-    return states.join(pulled, [*system, "state"], "left").fillna(0.0, list(values))
-
 
-def _sweep(states: DataFrame, links: DataFrame, systems: LinearSystems, number: int) -> DataFrame:
-    """Improve the estimate ``x_u`` of each unknown ``u``, and append what that changed to its cycle's ``changes_u``.
 
-    A cycle's first sweep goes back to the equations, so that rounding errors do not pile up. The others only pass
-    on the last change, which keeps all digits of it however small it is.
-    """
+def _substitute(pivots: DataFrame, solved: DataFrame, systems: LinearSystems) -> DataFrame:
+    """The values of the pivots, given those of all states that outlasted them."""
     system, unknowns = systems.system, systems.unknowns
-    opens_cycle, is_inner = number % _SWEEPS_PER_CYCLE == 0, F.col("block") == F.col("neighbour_block")
-    offered = {f"new_{u}": F.col(f"x_{u}") if opens_cycle else F.element_at(f"changes_{u}", -1) for u in unknowns}
-    if number == 0:
-        states = states.withColumns({f"{prefix}_{u}": F.lit(0.0) for prefix in ("x", "new") for u in unknowns})
-    else:
-        states = _pull(states, links.where(~is_inner), system, offered)
-    if opens_cycle:
-        states = states.withColumns({f"new_{u}": F.col(f"new_{u}") + F.col(u) for u in unknowns})
-
-    columns = list(offered)
-    solved = (
-        states.groupBy(*system, "block")
-        .cogroup(links.where(is_inner).toDF(*links.columns).groupBy(*system, "block"))
-        .applyInArrow(lambda block, inner: _solve_block(block, inner, columns), states.schema.toNullable())
+    terms = pivots.drop("arriving").select("*", F.inline("own")).drop("own")
+    # Under its own name a state's row finds nothing either, but does not meet all the others under a null.
+    terms = terms.withColumn("neighbour", F.coalesce("neighbour", "state"))
+    known = solved.select(*system, F.col("state").alias("neighbour"), F.struct(*unknowns).alias("known"))
+
+    def value(name: str, leak: str) -> Column:
+        gain = F.coalesce(name, F.col(systems.weights[leak]) * F.col("known")[name])
+        return F.sum(gain / F.col(f"diagonal_{leak}")).alias(name)
+
+    return (
+        lookup(terms, known, [*system, "neighbour"])
+        .groupBy(*system, "state")
+        .agg(*(value(*unknown) for unknown in unknowns.items()), *(F.max(name).alias(name) for name in systems.others))
+    )
+
+
+def _equations(terms: DataFrame, systems: LinearSystems) -> Equations:
+    system, weights = systems.system, systems.weights
+    diagonals = {leak: F.col(leak) + F.coalesce(weight, F.lit(0.0)) for leak, weight in weights.items()}
+    return Equations(
+        terms.groupBy(*system, "state").agg(*systems.totals()).withColumns(diagonals).drop(*weights.values()),
+        terms.where(F.col("neighbour").isNotNull()).select(*system, "state", "neighbour", *weights.values()),
+        system,
+        {name: (leak, weights[leak]) for name, leak in systems.unknowns.items()},
     )
-    for u in unknowns:
-        x, new = F.col(f"x_{u}"), F.col(f"new_{u}")
-        if opens_cycle:
-            solved = solved.withColumns({f"x_{u}": new, f"changes_{u}": F.array(new - x)})
-        else:
-            solved = solved.withColumns({f"x_{u}": x + new, f"changes_{u}": F.array_append(f"changes_{u}", new)})
-    return solved.drop(*columns)
-
-
-def _extrapolate(states: DataFrame, systems: LinearSystems) -> DataFrame:
-    """Add to each estimate the mix of a cycle's changes that, by least squares, leaves the least still to come."""
-    system, unknowns, last = systems.system, systems.unknowns, _SWEEPS_PER_CYCLE - 1
-    changes = states.unpivot([*system, "diagonal"], [f"changes_{u}" for u in unknowns], "name", "changes")
-    terms = [F.col("changes")[sweep] - F.col("changes")[sweep + 1] for sweep in range(last)] + [F.col("changes")[last]]
-    products = (F.sum(F.col("diagonal") * left * right) for left in terms[:-1] for right in terms)
-
-    mixes: dict[tuple, dict] = {}
-    for *which, name, sums in changes.groupBy(*system, "name").agg(F.array(*products)).collect():
-        gram, target = np.hsplit(np.reshape(sums, (last, -1)), [last])
-        norms = np.sqrt(np.where(np.diag(gram) > 0, np.diag(gram), 1))
-        mix = np.linalg.lstsq(gram / norms / norms[:, None], target.ravel() / norms, rcond=1e-13)[0] / norms
-        mixes.setdefault(tuple(which), dict(zip(system, which, strict=True)))[f"mix_{name}"] = mix
-
-    mix_columns = {f"mix_changes_{u}": "array<double>" for u in unknowns}
-    schema = ddl(dict(states.select(*system).dtypes) | mix_columns)
-    moved = states.join(F.broadcast(literal_rows(states.sparkSession, mixes.values(), schema)), system)
-    for u in unknowns:
-        parts = (F.col(f"mix_changes_{u}")[sweep] * F.col(f"changes_{u}")[sweep + 1] for sweep in range(last))
-        moved = moved.withColumn(f"x_{u}", F.col(f"x_{u}") + sum(parts))
-    return moved.drop(*mix_columns)
+
+
+def _sizes(rows: DataFrame, system: list[str]) -> Counter[tuple]:
+    return Counter({tuple(which): count for *which, count in rows.groupBy(*system).count().collect()})
 
 
 def solve(systems: LinearSystems, max_sweeps: int = 400) -> DataFrame:
-    """The ``states`` with the solutions in place of the constants.
+    """The ``states`` without their leaks, and with the solutions in place of the constants.
 
-    Every sweep is stored and the one before it removed, so a lost executor costs one sweep at most. The
-    ``BLOCK_STATES`` setting, 4096 by default, says how many states a task solves together.
+    Every level and every sweep is stored, so a lost executor costs one at most. The ``BLOCK_STATES`` setting, 4096
+    by default, says how many states a task solves together.
 
     Raises:
         ConvergenceError: if a system has no solution, or ``max_sweeps`` have not reached it.
     """
-    block_states = int(systems.states.sparkSession.conf.get(BLOCK_STATES, "4096"))
-    estimates = {u: F.col(f"x_{u}") for u in systems.unknowns}
-    changed = (F.abs(F.element_at(f"changes_{u}", -1)) / (1 + F.abs(x)) for u, x in estimates.items())
-    greatest_change = F.max(F.array_max(F.array(*changed)))
+    system, block_states = systems.system, int(systems.states.sparkSession.conf.get(BLOCK_STATES, "4096"))
+    terms, sizes, levels = systems.terms(), _sizes(systems.states, system), []
     with scratch_scope() as keep:
-        states, links = _bypass_corridors(*_deal_into_blocks(systems, block_states), systems)
-        has_borders = not links.where(F.col("block") != F.col("neighbour_block")).isEmpty()
-        for number in range(max_sweeps):
-            before = states
-            if number and number % _SWEEPS_PER_CYCLE == 0:
-                states = _extrapolate(states, systems)
-            states = materialize(_sweep(states, links, systems, number))
+        for level in range(_MAX_LEVELS):
+            oversized = [which for which, size in sizes.items() if size > block_states]
+            if not oversized:
+                break
+            before = terms if levels else materialize(terms.groupBy(*systems.key).agg(*systems.totals()))
+            levels.append(_choose_pivots(before.where(is_one_of(system, oversized)), systems, level))
+            terms = materialize(_eliminate(before, levels[-1], systems))
             release(before)
-            change = states.agg(greatest_change).first()[0] or 0.0
-            if not math.isfinite(change):
-                raise ConvergenceError("a chain has states from which no walk ever ends")
-            if change <= _TOLERANCE or not has_borders:
-                return keep(states).withColumns(estimates).select(*systems.states.columns)
-    raise ConvergenceError(f"the chains have not converged after {max_sweeps} sweeps")
+            sizes -= (removed := _sizes(levels[-1], system))
+            if removed.total() < _MIN_PROGRESS * block_states:
+                break
+
+        core = keep(sweep_until_sure(_equations(terms, systems), sizes, block_states, max_sweeps))
+        solved = core.select(*system, "state", *systems.others, *systems.unknowns)
+        for pivots in reversed(levels):
+            solved = solved.unionByName(keep(materialize(_substitute(pivots, solved, systems))))
+        return solved

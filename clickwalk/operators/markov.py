@@ -14,6 +14,7 @@ observed transitions and v(i) the views of page i:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -32,6 +33,9 @@ DEFAULT_KAPPA = 2
 # From no smoothing to heavy smoothing.
 KAPPAS = (0, DEFAULT_KAPPA, 10, 20)
 MIN_RANKED_VISITS = 8
+OUTLOOK = ("gravity", "pageviews_left", "seconds_left")
+# What the checks allow a value x to be off by, as a share of 1 + x.
+CHECK_TOLERANCE = 1e-5
 
 
 def _enters() -> Column:
@@ -71,7 +75,7 @@ class Chains:
         pages = self.transitions.groupBy(*self.model, F.col("path").alias("page")).agg(
             F.sum("n").alias("visits"),
             F.sum("dwell_s").alias("dwell_s"),
-            views_where(F.col("next_path") == F.col("path")).alias("reloads"),
+            views_where(_ends()).alias("ends"),
             views_where(_ends_booked()).alias("booked_ends"),
         )
         return pages.join(F.broadcast(base_rates), list(self.model))
@@ -95,47 +99,73 @@ def transition_probabilities(chains: Chains, failure_state: Column, kappa: float
     )
 
 
-def page_gravity(chains: Chains, kappas: Sequence[float] = (DEFAULT_KAPPA,)) -> DataFrame:
-    """Per model, ``kappa`` and ``page``: ``gravity``, ``pageviews_left`` and ``seconds_left``.
+def _constants(kappa: Column | float) -> dict[str, Column]:
+    """The constant terms of a page's equations, multiplied through by v(i) + kappa, so that links stay plain counts."""
+    views = (F.col("visits") + kappa).cast("double")
+    return {
+        "gravity": F.col("booked_ends") + kappa * F.col("base_rate"),
+        "pageviews_left": views,
+        "seconds_left": F.col("dwell_s") / F.col("visits") * views,
+    }
 
-    The equations are multiplied through by v(i) + kappa, so the links stay plain counts and need no
-    join. Reloads move to the diagonal, where they don't slow the iteration.
+
+def page_gravity(
+    chains: Chains, kappas: Sequence[float] = (DEFAULT_KAPPA,), outlook: Sequence[str] = OUTLOOK
+) -> DataFrame:
+    """Per model, ``kappa`` and ``page``: ``visits``, ``base_rate``, and the wanted values of the ``OUTLOOK``.
+
+    Smoothing only changes how much of a page's traffic ends there, so all kappas are solved over one table of links.
+    Reloads stand on both sides of their equation and cancel.
     """
-    system = [*chains.model, "kappa"]
-    each_kappa = F.explode(F.lit(list(kappas)))
-    visits, kappa = F.col("visits"), F.col("kappa")
-    states = (
-        chains.pages()
-        .withColumn("kappa", each_kappa)
-        .select(
-            *system,
-            F.col("page").alias("state"),
-            "visits",
-            "base_rate",
-            (visits - F.col("reloads") + kappa).cast("double").alias("diagonal"),
-            (F.col("booked_ends") + kappa * F.col("base_rate")).alias("gravity"),
-            (visits + kappa).cast("double").alias("pageviews_left"),
-            (F.col("dwell_s") / visits * (visits + kappa)).alias("seconds_left"),
-        )
-    )
+    columns, unknowns = {}, {}
+    for variant, kappa in enumerate(kappas):
+        columns[f"leak_{variant}"] = (F.col("ends") + kappa).cast("double")
+        columns |= {f"{name}_{variant}": _constants(kappa)[name] for name in outlook}
+        unknowns |= {f"{name}_{variant}": f"leak_{variant}" for name in outlook}
+    states = chains.pages().withColumns(columns).select(*chains.model, "page", "visits", "base_rate", *columns)
     links = (
         chains.transitions.where(F.col("next_path") != F.col("path"))
-        .withColumn("kappa", each_kappa)
         .withColumnsRenamed({"path": "state", "next_path": "neighbour"})
-        .select(*system, "state", "neighbour", F.col("n").cast("double").alias("weight"))
+        .select(*chains.model, "state", "neighbour", F.col("n").cast("double").alias("weight"))
     )
-    solved = solve(LinearSystems(states, links, system, ["gravity", "pageviews_left", "seconds_left"]))
-    # The bounds hold exactly in theory; the last digit of the arithmetic can cross them.
-    return solved.select(
-        *system,
-        F.col("state").alias("page"),
-        "visits",
-        "base_rate",
-        F.least(F.greatest("gravity", F.lit(0)), F.lit(1)).alias("gravity"),
-        F.greatest("pageviews_left", F.lit(1)).alias("pageviews_left"),
-        "seconds_left",
+    solved = solve(LinearSystems(states.withColumnRenamed("page", "state"), links, list(chains.model), unknowns))
+
+    def values(variant: int) -> Column:
+        gravity, pageviews, seconds = (F.col(f"{name}_{variant}") for name in OUTLOOK)
+        # The bounds hold exactly in theory; the last digit of the arithmetic can cross them.
+        bounded = (F.least(F.greatest(gravity, F.lit(0)), F.lit(1)), F.greatest(pageviews, F.lit(1)), seconds)
+        wanted = (bounded[OUTLOOK.index(name)].alias(name) for name in outlook)
+        return F.struct(F.lit(kappas[variant]).alias("kappa"), *wanted)
+
+    by_kappa = solved.select("*", F.inline(F.array(*map(values, range(len(kappas))))))
+    return by_kappa.select(*chains.model, "kappa", F.col("state").alias("page"), "visits", "base_rate", *outlook)
+
+
+def error_bounds(chains: Chains, solution: DataFrame) -> DataFrame:
+    """Per model and each value x of the ``OUTLOOK``: the most by which any page's is off, as a share of 1 + x.
+
+    The ``solution``, for a single kappa, is put back into the equations as the transitions give them, so nothing
+    depends on how it was found. What it misses them by can add up once for each page view that is left.
+    """
+    key, kappa = [*chains.model, "page"], F.col("kappa")
+    at_next_page = solution.select(*chains.model, F.col("page").alias("next_path"), *OUTLOOK)
+    onward = (
+        lookup(chains.transitions.where(~_ends()), at_next_page, [*chains.model, "next_path"], "inner")
+        .groupBy(*chains.model, F.col("path").alias("page"))
+        .agg(*(F.sum(F.col("n") * F.col(name)).alias(f"onward_{name}") for name in OUTLOOK))
     )
 
+    def residual(name: str) -> Column:
+        implied = (_constants(kappa)[name] + F.col(f"onward_{name}")) / (F.col("visits") + kappa)
+        return F.max(F.abs(implied - F.col(name)))
+
+    def bound(name: str) -> Column:
+        certainty, spread = 1 - residual("pageviews_left"), F.max(F.col("pageviews_left") / (1 + F.abs(name)))
+        return F.when(certainty.between(0.5, 1), residual(name) * spread / certainty).otherwise(math.inf).alias(name)
+
+    pages = chains.pages().join(solution.select(*key, "kappa", *OUTLOOK), key, "left").join(onward, key, "left")
+    return pages.fillna(0).groupBy(*chains.model).agg(*map(bound, OUTLOOK))
+
 
 def entry_gravity(chains: Chains, gravity: DataFrame) -> DataFrame:
     """Per model and origin, and for '(all)': the mean gravity of first pages beside the observed rate."""
@@ -185,7 +215,8 @@ def check_chains(
     ``gravity`` is for a single kappa, and ``sessions`` counts each model's sessions independently.
     Every session must enter once and be absorbed once, and only models that meet ``books_anywhere``
     may book away from the form. Summing the gravity equations over all pages also gives an identity
-    that a correct solution satisfies: start gravity = p + kappa * sum(p - gravity) / sessions.
+    that a correct solution satisfies: start gravity = p + kappa * sum(p - gravity) / sessions. Finally, the
+    :func:`error_bounds` of all three values must be small.
     """
     flows = chains.transitions.groupBy(*chains.model, F.col("path").alias("page")).agg(
         views_where(_enters()).alias("entries"),
@@ -211,9 +242,11 @@ def check_chains(
         & (F.col("min_gravity") >= 0)
         & (F.col("max_gravity") <= 1)
         & (books_anywhere | (F.col("booked_off_gate") == 0))
-        & (F.abs(F.col("start_gravity") - implied_start) <= 1e-5)
+        & (F.abs(F.col("start_gravity") - implied_start) <= CHECK_TOLERANCE)
+        & (F.greatest(*OUTLOOK) <= CHECK_TOLERANCE)
     )
-    return sessions.join(evidence, chains.model, "left").withColumn("passed", passed.eqNullSafe(True)).drop("shrinkage")
+    checked = sessions.join(evidence.join(error_bounds(chains, gravity), chains.model), chains.model, "left")
+    return checked.withColumn("passed", passed.eqNullSafe(True)).drop("shrinkage", *OUTLOOK)
 
 
 def require_sound(checks: Sequence[Row]) -> None:
@@ -233,7 +266,7 @@ def removal_effects(chains: Chains, pages: Sequence[str]) -> DataFrame:
     variants = chains.transitions.withColumn("removed", F.explode(F.lit(list(pages)).cast("array<string>")))
     cut = variants.withColumns({name: F.when(~dead_end, F.col(name)) for name in ("next_path", "end_state")})
     model = [*chains.model, "removed"]
-    starts = entry_gravity(Chains(model, variants), page_gravity(Chains(model, cut), kappas=[0]))
+    starts = entry_gravity(Chains(model, variants), page_gravity(Chains(model, cut), [0], ["gravity"]))
     return starts.where(F.col("origin") == OVERALL).select(
         *chains.model,
         F.col("removed").alias("page"),

@@ -41,25 +41,26 @@ def site_page_gravity(spark: SparkSession, data_dir: str, site: SiteSettings = E
 def unfolded_site_gravity(spark: SparkSession, data_dir: str, site: SiteSettings = EXAMPLE_SITE) -> DataFrame:
     """The gravity of every single path, however long the tail."""
     walk = site_walk(Tables.in_folder(spark, data_dir).web_events, site)
-    solved = page_gravity(gravity.unfolded_site_chain(walk))
+    solved = page_gravity(gravity.unfolded_site_chain(walk), outlook=["gravity", "pageviews_left"])
     return solved.select(F.col("page").alias("path"), "visits", "gravity", "pageviews_left")
 
 
 def entry_gravity(spark: SparkSession, data_dir: str, site: SiteSettings = EXAMPLE_SITE) -> DataFrame:
     """What each model predicts for a session as it begins, per origin, beside what really happened."""
     chains = _all_chains(Tables.in_folder(spark, data_dir), site)
-    return markov.entry_gravity(chains, page_gravity(chains))
+    return markov.entry_gravity(chains, page_gravity(chains, outlook=["gravity"]))
 
 
 def gravity_ranking(spark: SparkSession, data_dir: str, site: SiteSettings = EXAMPLE_SITE) -> DataFrame:
     """The well-visited pages of every model, ranked and measured against its base rate."""
-    return gravity.gravity_ranking(page_gravity(_all_chains(Tables.in_folder(spark, data_dir), site)), site)
+    chains = _all_chains(Tables.in_folder(spark, data_dir), site)
+    return gravity.gravity_ranking(page_gravity(chains, outlook=["gravity"]), site)
 
 
 def kappa_sensitivity(spark: SparkSession, data_dir: str, site: SiteSettings = EXAMPLE_SITE) -> DataFrame:
     """Which rankings hold up as smoothing is turned from none to heavy."""
     chains = _all_chains(Tables.in_folder(spark, data_dir), site)
-    return markov.kappa_sensitivity(page_gravity(chains, markov.KAPPAS), chains.model)
+    return markov.kappa_sensitivity(page_gravity(chains, markov.KAPPAS, ["gravity"]), chains.model)
 
 
 def chain_checks(spark: SparkSession, data_dir: str, site: SiteSettings = EXAMPLE_SITE) -> DataFrame:
@@ -74,13 +75,13 @@ def chain_checks(spark: SparkSession, data_dir: str, site: SiteSettings = EXAMPL
 def channel_gravity(spark: SparkSession, data_dir: str, site: SiteSettings = EXAMPLE_SITE) -> DataFrame:
     """Page gravity per self-reported channel, to see whether channels differ in more than volume."""
     chains = gravity.channel_chains(inputs.lead_walk(Tables.in_folder(spark, data_dir), site))
-    return page_gravity(chains).select("channel", "page", "visits", "base_rate", "gravity")
+    return page_gravity(chains, outlook=["gravity"]).select("channel", "page", "visits", "base_rate", "gravity")
 
 
 def last_session_gravity(spark: SparkSession, data_dir: str, site: SiteSettings = EXAMPLE_SITE) -> DataFrame:
     """Page gravity when a booking is credited to the visitor's last session before it."""
     chain = gravity.last_session_chain(*inputs.lead_activity(Tables.in_folder(spark, data_dir), site), site)
-    return page_gravity(chain).select("page", "visits", "base_rate", "gravity")
+    return page_gravity(chain, outlook=["gravity"]).select("page", "visits", "base_rate", "gravity")
 
 
 def lens_disagreement(spark: SparkSession, data_dir: str, site: SiteSettings = EXAMPLE_SITE) -> DataFrame:

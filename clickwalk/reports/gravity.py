@@ -112,7 +112,7 @@ def lens_disagreement(chains: Chains) -> DataFrame:
     A large positive ``places_apart`` marks a page that shapes who books, typically in the product, and
     a negative one a page on which the booking gets done.
     """
-    ranked = markov.rank_by_gravity(markov.page_gravity(chains), MODEL)
+    ranked = markov.rank_by_gravity(markov.page_gravity(chains, outlook=["gravity"]), MODEL)
     sides = (
         F.max(F.when(F.col("lens") == lens, F.col(measure))).alias(f"{lens}_{measure}")
         for measure in ("gravity", "place")

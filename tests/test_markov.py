@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickwalk.errors import ConvergenceError
-from clickwalk.operators import linear_systems, markov
+from clickwalk.operators import block_sweeps, markov
 from clickwalk.operators.graph import BOOKED_END, LOST_END
 from clickwalk.operators.linear_systems import BLOCK_STATES, LinearSystems, solve
 from clickwalk.sources.literals import literal_rows
@@ -97,18 +97,31 @@ def dense_solutions(models):
     ]
 
 
-def circle_of_equations(spark, size, leak):
-    """States that each hand on all their traffic but for the ``leak`` to the next two."""
-    states = [(1, str(state), 2 + leak, 1.0) for state in range(size)]
-    links = [(1, str(state), str((state + step) % size), 1.0) for state in range(size) for step in (1, 2)]
+def circle_of_equations(spark, size, leak, fan=2):
+    """States that each hand on all their traffic but for the ``leak`` to the next ``fan``."""
+    states = [(1, str(state), leak, 1.0) for state in range(size)]
+    links = [(1, str(state), str((state + 1 + step) % size), 1.0) for state in range(size) for step in range(fan)]
     return LinearSystems(
-        literal_rows(spark, states, "id int, state string, diagonal double, x double"),
+        literal_rows(spark, states, "id int, state string, leak double, x double"),
         literal_rows(spark, links, "id int, state string, neighbour string, weight double"),
         ["id"],
-        ["x"],
+        {"x": "leak"},
     )
 
 
+@pytest.fixture
+def sweeps(monkeypatch):
+    """For each sweep, what it works on: the unknowns, and the number of links inside blocks by system."""
+    seen, sweep = [], block_sweeps._sweep
+
+    def note_and_sweep(states, inner, borders, todo, number):
+        seen.append((set(todo.unknowns), dict(inner.groupBy(*todo.system).count().collect())))
+        return sweep(states, inner, borders, todo, number)
+
+    monkeypatch.setattr(block_sweeps, "_sweep", note_and_sweep)
+    return seen
+
+
 @pytest.mark.parametrize("block_states", [4096, 950])
 def test_a_long_tail_with_a_circling_robot_beside_a_small_chain(spark, configure, block_states):
     configure(BLOCK_STATES, block_states)
@@ -127,13 +140,49 @@ def test_robots_that_circle_thousands_of_pages_across_many_blocks(spark, at_scal
     assert_same_rows(rows(solved, "model", "kappa", *OUTLOOK), dense_solutions(models))
 
 
-def test_a_chain_without_a_way_out_is_refused(spark):
+def test_a_robot_on_a_branching_circle_is_eliminated_down_to_one_sweep(spark, configure, sweeps):
+    configure(BLOCK_STATES, 700)
+    places = np.cumsum(np.random.default_rng(0).integers(1, 4, 500_000)) % 1500
+    models = {"branching": [*FOUR_SESSIONS, ([f"r{place}" for place in places] + ["A", "G"], True)]}
+    solved = markov.page_gravity(chains_of(spark, **models), [0, 2])
+    assert_same_rows(rows(solved, "model", "kappa", *OUTLOOK), dense_solutions(models))
+    assert len(sweeps) == 1
+
+
+def test_on_pages_too_interlinked_to_eliminate_only_what_is_wanted_and_unproven_is_swept(spark, configure, sweeps):
+    configure(BLOCK_STATES, 30)
+    random = Random(1)
+    tangle = [([f"p{random.randrange(60)}" for _ in range(2000)], number % 3 == 0) for number in range(6)]
+    models = {"tangle": tangle, "small": FOUR_SESSIONS}
+    solved = markov.page_gravity(chains_of(spark, **models), [0, 20_000], ["gravity", "seconds_left"])
+    expected = [
+        (model, kappa, page, gravity, seconds)
+        for model, sessions in models.items()
+        for kappa in (0, 20_000)
+        for page, gravity, _, seconds in dense_solution(sessions, kappa)
+    ]
+    assert_same_rows(rows(solved.drop("visits", "base_rate")), expected)
+    assert not any(name.startswith("pageviews") for unknowns, _ in sweeps for name in unknowns)
+    assert "gravity_1" in sweeps[1][0] and sweeps[-1][0] <= {"gravity_0", "seconds_left_0"}
+    assert [set(links) for _, links in sweeps[:2]] == [{"tangle", "small"}, {"tangle"}]
+
+
+def test_all_kappas_share_one_set_of_links(spark, sweeps):
+    chains = chains_of(spark, only=long_tail_sessions()[:-1])
+    for kappas in ([2], markov.KAPPAS):
+        markov.page_gravity(chains, kappas)
+    assert len(sweeps) == 2 and sweeps[0][1] == sweeps[1][1]
+
+
+@pytest.mark.parametrize("block_states", [4096, 5])
+def test_a_chain_without_a_way_out_is_refused(spark, configure, block_states):
+    configure(BLOCK_STATES, block_states)
     with pytest.raises(ConvergenceError, match="no walk ever ends"):
         solve(circle_of_equations(spark, size=7, leak=0.0))
 
 
-def test_an_unconverged_solve_fails_and_never_holds_more_than_three_tables(spark, configure, tmp_path, monkeypatch):
-    held, release = [], linear_systems.release
+def test_an_unconverged_solve_fails_and_its_sweeps_leave_no_tables_behind(spark, configure, tmp_path, monkeypatch):
+    held, release = [], block_sweeps.release
 
     def count_and_release(*tables):
         held.append(len(list(tmp_path.iterdir())))
@@ -141,10 +190,10 @@ def test_an_unconverged_solve_fails_and_never_holds_more_than_three_tables(spark
 
     configure(BLOCK_STATES, 10)
     monkeypatch.setattr("clickwalk.sinks.scratch.shared_folder", lambda _spark: str(tmp_path))
-    monkeypatch.setattr(linear_systems, "release", count_and_release)
+    monkeypatch.setattr(block_sweeps, "release", count_and_release)
     with pytest.raises(ConvergenceError, match="after 4 sweeps"):
-        solve(circle_of_equations(spark, size=40, leak=0.001), max_sweeps=4)
-    assert held == [3] * 4 and not list(tmp_path.iterdir())
+        solve(circle_of_equations(spark, size=40, leak=0.001, fan=12), max_sweeps=4)
+    assert len(held) == 3 and len(set(held)) == 1 and not list(tmp_path.iterdir())
 
 
 @pytest.mark.parametrize(
@@ -156,3 +205,15 @@ def test_checks_notice_lost_sessions_wrong_values_and_stray_bookings(spark, sess
     gravity = markov.page_gravity(chains).withColumn("gravity", F.col("gravity") + error)
     counted = literal_rows(spark, [("only", sessions)], "model string, sessions bigint")
     assert markov.check_chains(chains, gravity, counted, form, books_anywhere=F.lit(False)).first().passed is passed
+
+
+@pytest.mark.parametrize("value", markov.OUTLOOK)
+def test_an_error_in_one_value_of_one_page_is_bounded_and_refused(spark, value):
+    sessions = long_tail_sessions()[:200]
+    chains = chains_of(spark, only=sessions)
+    error = F.when(F.col("page") == sessions[0][0][0], 1e-4 * (1 + F.col(value))).otherwise(0)
+    perturbed = markov.page_gravity(chains).withColumn(value, F.col(value) + error)
+    bounds = markov.error_bounds(chains, perturbed).first()
+    assert all(0.99e-4 < bounds[name] < 0.01 if name == value else bounds[name] < 1e-12 for name in markov.OUTLOOK)
+    counted = literal_rows(spark, [("only", len(sessions))], "model string, sessions bigint")
+    assert not markov.check_chains(chains, perturbed, counted, "G", books_anywhere=F.lit(True)).first().passed
