@@ -21,17 +21,21 @@ from clickwalk.jobs.export_journey import build_export_journey
 from clickwalk.jobs.funnel_briefing import build_funnel_briefing
 from clickwalk.jobs.gravity_scores import build_gravity_scores
 from clickwalk.jobs.headline_tiles import build_headline_tiles
+from clickwalk.jobs.lead_files import build_lead_files
 from clickwalk.jobs.lead_journey import build_lead_journey
 from clickwalk.jobs.lead_report import build_lead_report
+from clickwalk.jobs.lead_routes import build_lead_routes
 from clickwalk.jobs.nightly import NightlyRun
 from clickwalk.jobs.output import Output
 from clickwalk.jobs.paid_journey import build_paid_journey
+from clickwalk.jobs.sales_report import build_sales_report
 from clickwalk.jobs.site_journey import build_site_journey
 from clickwalk.jobs.weekly_digest import TILE, USAGE, WeeklyDigest, build_weekly_digest
 from clickwalk.plans.catalog import named_queries
 from clickwalk.reports.paid import current_campaigns
 from clickwalk.session import build_session
 from clickwalk.settings import SiteSettings, require
+from clickwalk.sinks.versions import KEPT_VERSIONS
 from clickwalk.sources.tables import Tables, conform, stream_table
 from clickwalk.streaming.campaign_sessions import CampaignSessions
 from clickwalk.streaming.event_ingest import EventIngest
@@ -49,12 +53,15 @@ _TABLE_BUILDS = {
     "ads-funnel": build_ads_funnel,
     "organic-demand": build_organic_demand,
     "gravity-scores": build_gravity_scores,
+    "lead-routes": build_lead_routes,
+    "lead-files": lambda *given: build_lead_files(*given).groupBy("status").count(),
 }
 _WEEKLY_BUILDS = {
     "headline-tiles": build_headline_tiles,
     "tile-sources": build_tile_sources,
     "feed-health": build_feed_health,
     "weekly-digest": build_weekly_digest,
+    "sales-report": build_sales_report,
 }
 _CSV_BUILDS = {"lead-journey": build_lead_journey, "export-journey": build_export_journey}
 _SITE_STREAMS = {"transitions": LiveTransitions, "visits": GapVisits, "lead-forms": LeadFormMatch}
@@ -93,8 +100,16 @@ def _correct(spark: SparkSession, _site: SiteSettings, options: argparse.Namespa
 
 def _nightly(spark: SparkSession, site: SiteSettings, options: argparse.Namespace) -> None:
     built_at = options.built_at or datetime.combine(datetime.now(UTC).date(), time())
-    run = NightlyRun(Output(spark, options.output, built_at))
+    output = Output(spark, options.output, built_at)
+    run = NightlyRun.of_reports(output) if options.jobs == "reports" else NightlyRun(output)
     run.start(Tables.in_folder(spark, options.data), site).show(truncate=False)
+    if failures := run.failures():
+        raise SystemExit("\n".join(f"clickwalk: {job} has failed: {error}" for job, error in failures.items()))
+
+
+def _expired(spark: SparkSession, _site: SiteSettings, options: argparse.Namespace) -> None:
+    for folder in Output(spark, options.output, keep=options.keep).expired():
+        print(folder)
 
 
 def _stream(spark: SparkSession, site: SiteSettings, options: argparse.Namespace) -> None:
@@ -150,11 +165,16 @@ def _parser() -> argparse.ArgumentParser:
     correct.add_argument("text")
     correct.add_argument("--output", required=True, help="output folder")
 
-    nightly = command("nightly", _nightly, "rebuild and publish every live view, or finish doing so")
+    nightly = command("nightly", _nightly, "rebuild and publish the live documents, or finish doing so")
+    nightly.add_argument("jobs", nargs="?", choices=["views", "reports"], default="views")
     nightly.add_argument("--data", required=True, help="folder of Parquet tables")
     nightly.add_argument("--output", required=True, help="output folder")
     nightly.add_argument("--built-at", type=datetime.fromisoformat, help="UTC time that names the run; default 00:00")
 
+    expired = command("expired", _expired, "list the superseded tables and documents that may be removed")
+    expired.add_argument("--output", required=True, help="output folder")
+    expired.add_argument("--keep", type=int, default=KEPT_VERSIONS, help="versions of each to keep")
+
     stream = command("stream", _stream, "keep a result current as deliveries arrive")
     stream.add_argument("job", choices=["events", "funnel", "campaigns", *_SITE_STREAMS])
     stream.add_argument("--events", required=True, help="folder in which event deliveries arrive")

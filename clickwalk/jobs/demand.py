@@ -100,6 +100,7 @@ def build_organic_demand(tables: Tables, site: SiteSettings, output: Output) ->
         shown_query = shown_name("query", site)
         sections = {
             "date_ranges": lambda: {feed: list(span.first()) for feed, span in spans.items()},
+            "clicks": lambda: pages.agg(F.sum("clicks")).first()[0] or 0,
             "flagged_paths": pages.where(holds_identity(F.col("landing_path"), site)).count,
             "flagged_queries": queries.where(holds_identity(F.col("query"), site)).count,
             "pages": lambda: render_list(pages.orderBy("place", "landing_path").withColumns(shown_pages)),

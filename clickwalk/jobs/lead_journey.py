@@ -1,31 +1,33 @@
 """The lead document: the page graph and the funnel of known leads.
 
 It has no row for any single lead, but it names every page, and a page's name can hold an email address or an entity
-id. If any does, the whole document goes to the private folder, and the one that is served lacks the graph.
+id. Such a page appears throughout under a stand-in, and only the private tables have its real name.
 """
 
 from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickwalk.functions.pages import SITE, holds_identity
+from clickwalk.functions.pages import SITE
 from clickwalk.jobs.output import Output
-from clickwalk.jobs.sections import FunnelChart, edge_list, entry_list, page_list, without_identities
+from clickwalk.jobs.sections import FunnelChart, edge_list, entry_list, page_list
+from clickwalk.operators.stand_ins import StandIns
 from clickwalk.parallel import together
 from clickwalk.reports import lead_records, lead_sessions
 from clickwalk.reports.lead_sessions import DOCS_ONLY, PURE_APP
 from clickwalk.settings import SiteSettings, require
 from clickwalk.sinks.documents import RenderedList, render_list
 from clickwalk.sinks.scratch import materialize, scratch_scope
-from clickwalk.sources.csv_files import read_lead_outcomes, read_lead_pages
+from clickwalk.sinks.versions import Versions
+from clickwalk.sources.csv_files import OUTCOMES_FILE, PAGES_FILE, read_lead_outcomes, read_lead_pages
 from clickwalk.sources.literals import literal_rows
 
 DOCUMENT_KEY = "lead-journey"
-PAGES_FILE, OUTCOMES_FILE = "journey_pages.csv", "visitor_outcomes.csv"
 QUARANTINE_TABLE, PAGE_TABLE, EDGE_TABLE = "rejected_lead_pages", "lead_graph_pages", "lead_graph_edges"
+STAND_IN_TABLE = "lead_graph_stand_ins"
 
 _SUMMARY = (
     "first_day date, last_day date, visitors bigint, visitors_booked bigint, sessions bigint, "
@@ -35,16 +37,23 @@ _SUMMARY = (
 
 
 def ingest_lead_files(data_folder: str, site: SiteSettings, output: Output) -> tuple[DataFrame, DataFrame]:
-    """Read both CSV files, put malformed page records into quarantine, and return views and outcomes."""
-    outcomes = lead_records.current_outcomes(read_lead_outcomes(output.spark, f"{data_folder}/{OUTCOMES_FILE}"))
-    pages = materialize(read_lead_pages(output.spark, f"{data_folder}/{PAGES_FILE}"))
-    reason = F.when(F.col("unparsed").isNotNull(), "malformed record").otherwise(F.col("reason"))
-    output.replace_table(QUARANTINE_TABLE, lead_records.rejected_records(pages).withColumn("reason", reason))
+    """Read both CSV files, put malformed page records into quarantine, and return views and outcomes.
+
+    The folder holds either the files themselves or the versions of them that :mod:`clickwalk.jobs.lead_files` writes.
+    """
+    folder = Versions(output.spark, data_folder).newest() or data_folder
+    outcomes, pages = together(
+        output.spark,
+        lambda: lead_records.current_outcomes(read_lead_outcomes(output.spark, f"{folder}/{OUTCOMES_FILE}")),
+        lambda: read_lead_pages(output.spark, f"{folder}/{PAGES_FILE}"),
+    )
+    rejected = lead_records.rejected_records(pages).withColumn("reason", F.coalesce("fault", "reason"))
+    output.replace_table(QUARANTINE_TABLE, rejected.drop("fault"))
     return lead_records.lead_views(pages, site), outcomes
 
 
-def _graph_sections(walk: DataFrame, site: SiteSettings, output: Output) -> tuple[dict[str, RenderedList], Row]:
-    """The graph's lists, and how many page names hold an identity.
+def _graph_sections(walk: DataFrame, site: SiteSettings, output: Output) -> tuple[dict[str, RenderedList], StandIns]:
+    """The graph's lists, and the stand-ins that they use.
 
     No page is folded, so the lists grow with the data. Tasks render them, and they are stored as tables too.
     """
@@ -55,8 +64,9 @@ def _graph_sections(walk: DataFrame, site: SiteSettings, output: Output) -> tupl
         lambda: output.replace_table(PAGE_TABLE, lead_sessions.graph_pages(hops, walk, site)),
         lambda: output.replace_table(EDGE_TABLE, lead_sessions.graph_edges(hops)),
     )
-    flagged = holds_identity(F.col("page"), site)
-    scan = pages.agg(F.count("*").alias("scanned_pages"), F.count_if(flagged).alias("flagged_pages")).first()
+    stand_ins = StandIns.of(pages, site)
+    output.replace_table(STAND_IN_TABLE, stand_ins.table)
+    pages, edges = stand_ins.apply(pages, "page"), materialize(stand_ins.apply(edges, "src", "dst"))
     lists = {
         "pages": page_list(pages),
         "edges": edge_list(edges.where(F.col("scope") == "all")),
@@ -64,7 +74,7 @@ def _graph_sections(walk: DataFrame, site: SiteSettings, output: Output) -> tupl
         "entryOrigins": entry_list(edges),
     }
     rendered = together(spark, *(partial(render_list, rows) for rows in lists.values()))
-    return dict(zip(lists, rendered, strict=True)), scan
+    return dict(zip(lists, rendered, strict=True)), stand_ins
 
 
 @scratch_scope()
@@ -72,24 +82,22 @@ def build_lead_journey(data_folder: str, site: SiteSettings, output: Output) ->
     """Write the document from the two CSV files in ``data_folder``, and return one row of its totals."""
     require(data_folder=data_folder, site=site, output=output)
     walk = materialize(lead_sessions.lead_walk(*ingest_lead_files(data_folder, site, output), site))
-    funnel, (graph, scan), totals = together(
+    steps, (graph, stand_ins), totals = together(
         output.spark,
-        lambda: FunnelChart.of(lead_sessions.lead_funnel(walk, site), site.max_steps),
+        lambda: materialize(lead_sessions.lead_funnel(walk, site)),
         lambda: _graph_sections(walk, site, output),
         lead_sessions.lead_totals(walk, site).first,
     )
+    funnel = FunnelChart.of(stand_ins.apply(steps, "src", "dst"), site.max_steps)
     funnel.check("leads", totals.included)
 
     excluded = {PURE_APP: totals.pure_app, DOCS_ONLY: totals.docs_no_site}
     counts = {name: totals[name] for name in ("visitors", "visitors_booked", "sessions", "pageviews")}
     document = {
-        "meta": {"date_range": [totals.first_day, totals.last_day], **counts, **scan.asDict()},
+        "meta": {"date_range": [totals.first_day, totals.last_day], **counts, **stand_ins.counts()},
         "inclusion": {"sessionsAll": totals.sessions, "sessionsWww": totals.included, "excluded": excluded},
         "sankey": funnel.section("icp", excluded, appHopsElided=totals.app_hops_elided),
     }
-    if scan.flagged_pages:
-        output.write_private(DOCUMENT_KEY, document | graph)
-        output.write(DOCUMENT_KEY, without_identities(document, site))
-    else:
+    if not output.versions(STAND_IN_TABLE).outdates(output.built_at):
         output.write(DOCUMENT_KEY, document | graph)
     return literal_rows(output.spark, [totals.asDict() | {"booked_sessions": funnel.booked}], _SUMMARY)

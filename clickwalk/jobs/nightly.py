@@ -1,16 +1,27 @@
-"""The nightly run, which rebuilds and publishes every live view and can be resumed."""
+"""The nightly runs, which rebuild and publish the live documents and can be resumed."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickwalk.jobs import headline_tiles, lead_report, paid_journey, site_journey
+from clickwalk.jobs import (
+    dashboards,
+    demand,
+    headline_tiles,
+    lead_report,
+    paid_journey,
+    sales_report,
+    site_journey,
+    weekly_digest,
+)
 from clickwalk.jobs.output import Output
+from clickwalk.operators.reshape import stack
 from clickwalk.settings import SiteSettings, require
 from clickwalk.sinks.stored_tables import AppendTable
 from clickwalk.sources.literals import literal_rows
@@ -19,87 +30,176 @@ from clickwalk.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
-# One row per start of the run, without a job, and one per job that a start finished.
-_JOURNAL = {"job": "string", "start": "int"}
+# One row per start of the run, without a job, and one per attempt at a job, with the error if it failed.
+_JOURNAL = {"entry": "int", "start": "int", "job": "string", "error": "string"}
 
 
 @dataclass(frozen=True)
 class LiveView:
-    """A job, the keys that it publishes, and where the first of those documents has its headline figure."""
+    """A job and the keys that it publishes.
+
+    Attributes:
+        sections: The schema of what the first of those documents says about its headline figure.
+        headline: The SQL expression that takes the figure from there.
+        watches_others: Whether the document shows the others' build times, and so is outdated by each of them.
+    """
 
     job: str
     build: Callable[[Tables, SiteSettings, Output], DataFrame]
     keys: Sequence[str]
+    sections: str
     headline: str
+    watches_others: bool = False
+
 
+def _total(numbers: str) -> str:
+    return f"aggregate(array_compact({numbers}), 0L, (total, n) -> total + n)"
+
+
+_INCLUDED = ("sankey struct<included bigint>", "sankey.included")
 
 LIVE_VIEWS = (
-    LiveView("site_journey_build", site_journey.build_site_journey, [site_journey.DOCUMENT_KEY], "$.sankey.included"),
+    LiveView("site_journey_build", site_journey.build_site_journey, [site_journey.DOCUMENT_KEY], *_INCLUDED),
+    LiveView("paid_journey_build", paid_journey.build_paid_journey, [*paid_journey.DOCUMENT_KEYS.values()], *_INCLUDED),
     LiveView(
-        "paid_journey_build",
-        paid_journey.build_paid_journey,
-        list(paid_journey.DOCUMENT_KEYS.values()),
-        "$.sankey.included",
+        "lead_report_build",
+        lead_report.build_lead_report,
+        [lead_report.DOCUMENT_KEY],
+        "funnel struct<all struct<routed bigint>>",
+        "funnel.all.routed",
     ),
-    LiveView("lead_report_build", lead_report.build_lead_report, [lead_report.DOCUMENT_KEY], "$.funnel.all.routed"),
     LiveView(
         "headline_tiles_build",
         headline_tiles.build_headline_tiles,
         [headline_tiles.DOCUMENT_KEY],
-        "$.tiles[0].current_n",
+        "tiles array<struct<current_n bigint>>",
+        "get(tiles.current_n, 0)",
+    ),
+)
+
+LIVE_REPORTS = (
+    LiveView(
+        "site_dashboard_build",
+        dashboards.build_site_dashboard,
+        [dashboards.DASHBOARD_KEY],
+        "slices array<struct<period string, audience string, sessions bigint>>",
+        _total("filter(slices, slice -> slice.period = 'all' AND slice.audience = 'all').sessions"),
+    ),
+    LiveView(
+        "tile_sources_build",
+        dashboards.build_tile_sources,
+        [dashboards.TILE_SOURCES_KEY],
+        ddl(dict.fromkeys(dashboards.TILE_SOURCES, "array<struct<n bigint>>")),
+        _total(f"concat({', '.join(dashboards.TILE_SOURCES)}).n"),
+    ),
+    LiveView("ads_funnel_build", demand.build_ads_funnel, [demand.ADS_KEY], "meta struct<spend bigint>", "meta.spend"),
+    LiveView("organic_demand_build", demand.build_organic_demand, [demand.ORGANIC_KEY], "clicks bigint", "clicks"),
+    LiveView(
+        "sales_report_build",
+        sales_report.build_sales_report,
+        [sales_report.DOCUMENT_KEY],
+        "weeks array<struct<calls bigint>>",
+        _total("weeks.calls"),
+    ),
+    LiveView(
+        "weekly_digest_build",
+        weekly_digest.build_weekly_digest,
+        [weekly_digest.DOCUMENT_KEY],
+        "stored_rows bigint",
+        "stored_rows",
+    ),
+    LiveView(
+        "feed_health_build",
+        dashboards.build_feed_health,
+        [dashboards.HEALTH_KEY],
+        "feeds array<struct<missing_days bigint>>",
+        _total("feeds.missing_days"),
+        watches_others=True,
     ),
 )
 
 
 class NightlyRun:
-    """One night's run, identified by its output's build time. Starting it again continues it.
+    """One night's run of some ``views``, identified by its ``name`` and its output's build time.
 
-    A job is recorded as finished after its documents are published. If the run dies between the two,
-    the job is built again with the same build time, which the store ignores as a repeat.
+    Starting it again continues it. A job is recorded as finished after its documents are published. If the run dies
+    between the two, the job is built again with the same build time, which the store ignores as a repeat. A failed job
+    leaves its earlier documents as they were. It stops the run, unless that is to ``keep_going``.
     """
 
-    def __init__(self, output: Output, views: Sequence[LiveView] = LIVE_VIEWS) -> None:
+    def __init__(
+        self, output: Output, views: Sequence[LiveView] = LIVE_VIEWS, name: str = "views", keep_going: bool = False
+    ) -> None:
         self._output = output
         self._views = views
-        self._journal = AppendTable(output.spark, f"{output.folder}/runs/{output.built_at:%Y%m%dT%H%M%S.%f}", _JOURNAL)
+        self._keep_going = keep_going
+        folder = f"{output.folder}/runs/{name}-{output.built_at:%Y%m%dT%H%M%S.%f}"
+        self._journal = AppendTable(output.spark, folder, _JOURNAL)
 
-    def start(self, tables: Tables, site: SiteSettings) -> DataFrame:
-        """Build the views that are not finished, in order, and return :meth:`status`.
+    @classmethod
+    def of_reports(cls, output: Output) -> NightlyRun:
+        """The run of the ``LIVE_REPORTS``. They rest on different feeds, so one that fails holds up no other."""
+        return cls(output, LIVE_REPORTS, "reports", keep_going=True)
 
-        A failure stops the run and leaves the failed job's earlier documents as they were.
-        """
+    def start(self, tables: Tables, site: SiteSettings) -> DataFrame:
+        """Build the views that are unfinished or outdated, in order, and return :meth:`status`."""
         require(tables=tables, site=site)
-        recorded = self._journal.batches()
-        start = 1 + sum(entry.startswith("start-") for entry in recorded)
-        self._record(f"start-{start}", None, start)
+        history = self._journal.read().orderBy("entry").collect()
+        start = 1 + sum(row.job is None for row in history)
+        built = [row.job for row in history if row.job and row.error is None]
+        self._record(start)
         for view in self._views:
-            if view.job in recorded:
+            if view.job in (built[-1:] if view.watches_others else built):
                 log.info("%s is already finished", view.job)
                 continue
             log.info("building %s", view.job)
-            view.build(tables, site, self._output)
-            self._record(view.job, view.job, start)
+            # A rebuilt document has to be newer than its first build, but still older than any later run's.
+            built_at = self._output.built_at + timedelta(microseconds=built.count(view.job))
+            try:
+                view.build(tables, site, Output(self._output.spark, self._output.folder, built_at, self._output.keep))
+            except Exception as error:
+                self._record(start, view.job, f"{type(error).__name__}: {error}".splitlines()[0])
+                if not self._keep_going:
+                    raise
+                log.error("%s has failed, and the run goes on: %s", view.job, error)
+            else:
+                self._record(start, view.job)
+                built.append(view.job)
         return self.status()
 
+    def failures(self) -> dict[str, str]:
+        """The jobs whose last attempt failed, each with its error."""
+        last = self._journal.read().groupBy("job").agg(F.max_by("error", "entry").alias("error"))
+        return dict(last.where(F.col("error").isNotNull()).orderBy("job").collect())
+
     def status(self) -> DataFrame:
-        """Per job: the start that finished it, and its documents, headline and build time in the store."""
-        keys = [
-            (view.job, key, view.headline if key == view.keys[0] else None) for view in self._views for key in view.keys
-        ]
-        expected = literal_rows(self._output.spark, keys, "job string, payload_key string, headline string")
-        headline = F.call_function("get_json_object", F.col("payload"), F.col("headline"))
+        """One row per job, from what is stored.
+
+        The journal gives the last start that built it as ``finished_in``, its ``builds`` and its ``failures``. The
+        store gives its ``documents``, its ``headline`` and its ``built_at``.
+        """
+        store, succeeded = self._output.store, F.col("error").isNull()
+        keys = [(view.job, key) for view in self._views for key in view.keys]
         stored = (
-            expected.join(self._output.store.current(), "payload_key", "left")
+            literal_rows(self._output.spark, keys, "job string, payload_key string")
+            .join(store.build_times(), "payload_key", "left")
             .groupBy("job")
-            .agg(
-                F.count("payload").alias("documents"),
-                F.max(headline.cast("bigint")).alias("headline"),
-                F.max("built_at").alias("built_at"),
-            )
+            .agg(F.count("built_at").alias("documents"), F.max("built_at").alias("built_at"))
         )
-        return stored.join(self._journal.read(), "job", "left").select(
-            "job", F.col("start").alias("finished_in"), "documents", "headline", "built_at"
+        attempts = self._journal.read().groupBy("job").agg(
+            F.max(F.when(succeeded, F.col("start"))).alias("finished_in"),
+            F.count_if(succeeded).cast("int").alias("builds"),
+            F.count_if(~succeeded).cast("int").alias("failures"),
         )
 
-    def _record(self, entry: str, job: str | None, start: int) -> None:
-        self._journal.append(entry, literal_rows(self._output.spark, [(job, start)], ddl(_JOURNAL)))
+        def headline(view: LiveView) -> DataFrame:
+            document = store.read(view.sections, view.keys[:1]).select("document.*")
+            return document.select(F.expr(view.headline).alias("headline"))
+
+        headlines = stack("job", {view.job: headline(view) for view in self._views})
+        known = stored.join(attempts, "job", "left").fillna(0, ["builds", "failures"]).join(headlines, "job", "left")
+        return known.select("job", "finished_in", "builds", "failures", "documents", "headline", "built_at")
+
+    def _record(self, start: int, job: str | None = None, error: str | None = None) -> None:
+        entry = len(self._journal.batches())
+        self._journal.append(str(entry), literal_rows(self._output.spark, [(entry, start, job, error)], ddl(_JOURNAL)))

@@ -2,32 +2,39 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickwalk.settings import require
-from clickwalk.sinks.document_store import DocumentStore, load_documents
+from clickwalk.sinks.document_store import DocumentStore
 from clickwalk.sinks.documents import Document, write_document
-from clickwalk.sinks.scratch import new_folder
-from clickwalk.sinks.stored_tables import SnapshotTable
+from clickwalk.sinks.files import Location
+from clickwalk.sinks.scratch import materialize, new_folder
+from clickwalk.sinks.versions import KEPT_VERSIONS, Versions
+
+log = logging.getLogger(__name__)
 
 
 class Output:
-    """An output folder and the time of the build, in UTC.
+    """An output folder, the time of the build in UTC, and how many versions of each result to ``keep``.
 
     ``documents/`` and ``store/`` hold only aggregates and may be served to dashboards. ``private/``
     holds whatever has ids, emails or company names.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, built_at: datetime | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, built_at: datetime | None = None, keep: int = KEPT_VERSIONS
+    ) -> None:
         require(output_folder=folder)
+        built_at = built_at or datetime.now(UTC)
         self.spark = spark
         self.folder = str(folder)
-        self.built_at = built_at or datetime.now(UTC).replace(tzinfo=None)
-        self.store = DocumentStore(spark, f"{folder}/store")
+        self.built_at = built_at.astimezone(UTC).replace(tzinfo=None) if built_at.tzinfo else built_at
+        self.keep = keep
+        self.store = DocumentStore(spark, f"{folder}/store", keep)
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str | None) -> Output:
@@ -47,26 +54,41 @@ class Output:
         day = self.built_at.date()
         self.write(f"{key}-{day}", {"snapshot_date": day, **document})
 
-    def write_private(self, key: str, document: Document) -> None:
-        """Replace the file of a document that must not be served."""
-        write_document(self.spark, f"{self.folder}/private/{key}.json", document)
-
     def publish(self, documents: Mapping[str, Document]) -> None:
-        """Write documents, and then put them into the store together. Neither displaces a build that is as new."""
-        stored = dict(self.store.build_times().where(F.col("payload_key").isin(*documents)).collect())
-        files = {key: self.document_path(key) for key in documents if stored.get(key, datetime.min) < self.built_at}
-        for key in files:
-            self.write(key, documents[key])
-        if files:
-            self.store.publish(load_documents(self.spark, files, self.built_at))
+        """Put documents into the store together, and copy them to their files. Neither displaces a newer build.
+
+        The files follow the store, so repeating a build mends those that a stop has left behind.
+        """
+        self.store.publish(documents, self.built_at)
+        for key, (stored, built_at) in self.store.files().items():
+            if key in documents and built_at == self.built_at:
+                with Location(self.spark, self.document_path(key)).writing() as stream:
+                    stored.copy_into(stream, stored.size())
+
+    def versions(self, name: str) -> Versions:
+        """The versions of a private result."""
+        return Versions(self.spark, f"{self.folder}/private/{name}", self.keep)
 
     def replace_table(self, name: str, rows: DataFrame) -> DataFrame:
-        """Create or replace a private table, and return its rows as stored."""
-        table = SnapshotTable(self.spark, f"{self.folder}/private/{name}", dict(rows.dtypes))
-        table.replace(rows)
-        return table.read()
+        """Create or replace a private table, and return its rows as stored.
+
+        A build that is older than the table leaves it alone, and goes on with its own rows from a scratch copy.
+        """
+        versions = self.versions(name)
+        if versions.outdates(self.built_at):
+            log.warning("%s stays as it is: it was built after %s", name, self.built_at)
+            return materialize(rows)
+        stored = versions.add(self.built_at, rows.write.parquet)
+        versions.tidy()
+        return self.spark.read.schema(rows.schema).parquet(stored)
 
     def read_table(self, name: str) -> DataFrame:
-        """The current rows of a private table. Its folder also holds the versions that they replaced."""
-        path = f"{self.folder}/private/{name}"
-        return SnapshotTable(self.spark, path, dict(self.spark.read.parquet(path).drop("batch").dtypes)).read()
+        """The newest version of a private table."""
+        if not (newest := self.versions(name).newest()):
+            raise FileNotFoundError(f"{self.folder} has no table {name}")
+        return self.spark.read.parquet(newest)
+
+    def expired(self) -> list[str]:
+        """The superseded tables and documents that earlier runs have left, and that a retention job may remove."""
+        names = Location(self.spark, f"{self.folder}/private").names()
+        return [*(folder for name in names for folder in self.versions(name).expired()), *self.store.expired()]

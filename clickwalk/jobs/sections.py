@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from clickwalk.functions.pages import holds_identity, identity_patterns
 from clickwalk.operators.funnel import BOOKED, END, FLOW, require_balance
 from clickwalk.operators.graph import EDGE, ENTRY
+from clickwalk.operators.stand_ins import STAND_IN
 from clickwalk.settings import SiteSettings
 from clickwalk.sinks.documents import Document
 
@@ -40,7 +41,7 @@ def without_identities(document: Document, site: SiteSettings) -> Document:
 
     def shown(value: Any) -> Any:
         if isinstance(value, str) and pattern.search(value):
-            return stand_ins.setdefault(value, f"(withheld {len(stand_ins) + 1})")
+            return stand_ins.setdefault(value, STAND_IN % (len(stand_ins) + 1))
         if isinstance(value, Mapping):
             section = {key: shown(member) for key, member in value.items()}
             return _in_chart_order(section) if "flows" in section else section

@@ -6,7 +6,7 @@ carries it along, so that the same wrong explanation is not given twice.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,7 +19,8 @@ from clickwalk.reports import trends
 from clickwalk.settings import SiteSettings, require
 from clickwalk.sinks.documents import records
 from clickwalk.sinks.scratch import materialize, scratch_scope
-from clickwalk.sinks.stored_tables import SnapshotTable
+from clickwalk.sources.literals import literal_rows
+from clickwalk.sources.schemas import ddl
 from clickwalk.sources.tables import Tables
 
 DOCUMENT_KEY = "weekly-digest"
@@ -68,23 +69,29 @@ class WeeklyDigest:
 
     def __init__(self, output: Output) -> None:
         self._output = output
-        self._table = SnapshotTable(output.spark, f"{output.folder}/private/{DIGEST_TABLE}", _ROW)
+        self._versions = output.versions(DIGEST_TABLE)
 
     def current(self) -> DataFrame:
         """All rows, each with its ``correction`` and, as ``carried``, that of the week before."""
-        return self._table.read()
+        spark, newest = self._output.spark, self._versions.newest()
+        return spark.read.schema(ddl(_ROW)).parquet(newest) if newest else literal_rows(spark, [], ddl(_ROW))
 
     def publish(self, figures: DataFrame) -> None:
         """Upsert :func:`weekly_figures`, and publish the usage cohorts and each series' latest week.
 
-        Corrections are free text that may name a customer, so they stay out of the document.
+        Corrections are free text that may name a customer, so they stay out of the document. A build that is older
+        than the stored figures changes nothing.
         """
+        if self._versions.outdates(self._output.built_at):
+            return
         stored = self.current()
         updated = figures.join(stored.select(*_KEY, "correction"), _KEY, "left")
-        self._replace(updated.unionByName(stored.join(figures, _KEY, "left_anti").drop("carried")))
+        untouched = stored.join(figures, _KEY, "left_anti").drop("carried")
+        self._replace(updated.unionByName(untouched), self._output.built_at)
 
         shown = self.current().select(*_KEY, *_FIGURES)
         document = {
+            "stored_rows": shown.count(),
             "latest": records(latest_per_key(shown, _SERIES, ["week_start"]).orderBy(*_SERIES)),
             "usage_cohorts": records(shown.where(F.col("kind") == USAGE).orderBy(*_KEY).drop("kind")),
         }
@@ -96,11 +103,14 @@ class WeeklyDigest:
         if unknown := corrections.join(stored, _KEY, "left_anti").first():
             raise ValueError(f"the digest has no {unknown.kind} '{unknown.label}' in the week of {unknown.week_start}")
         given = corrections.groupBy(*_KEY).agg(F.max("correction").alias("given"))
-        self._replace(stored.join(given, _KEY, "left").withColumn("correction", F.coalesce("given", "correction")))
+        corrected = stored.join(given, _KEY, "left").withColumn("correction", F.coalesce("given", "correction"))
+        # Under the build time of its figures, a correction does not lock out a run that is yet to be resumed.
+        self._replace(corrected, self._versions.built_at() or datetime.min)
 
-    def _replace(self, rows: DataFrame) -> None:
+    def _replace(self, rows: DataFrame, built_at: datetime) -> None:
         carried = F.lag("correction").over(Window.partitionBy(*_SERIES).orderBy("week_start"))
-        self._table.replace(rows.withColumn("carried", carried))
+        self._versions.add(built_at, rows.withColumn("carried", carried).select(*_ROW).write.parquet)
+        self._versions.tidy()
 
 
 @scratch_scope()

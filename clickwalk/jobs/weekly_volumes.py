@@ -9,21 +9,18 @@ from pyspark.sql import functions as F
 
 from clickwalk.functions.dates import time_literal, week_start
 from clickwalk.sinks.document_store import DocumentStore
+from clickwalk.sinks.documents import Document, records
 
 _DOCUMENT_SCHEMA = "weekly array<struct<week_start: date, n: bigint>>"
 
 
-def volume_document(key: str, rows: DataFrame, time: str, built_at: datetime) -> DataFrame:
-    """A one-row table for the document store: ``rows`` counted per week, as they stood at ``built_at``."""
-    cutoff = time_literal(built_at)
-    weeks = rows.where(F.col(time) <= cutoff).groupBy(week_start(time)).agg(F.count("*").alias("n"))
-    weekly = F.sort_array(F.collect_list(F.struct("week_start", "n"))).alias("weekly")
-    return weeks.agg(
-        F.lit(key).alias("payload_key"), F.to_json(F.struct(weekly)).alias("payload"), cutoff.alias("built_at")
-    )
+def volume_document(rows: DataFrame, time: str, built_at: datetime) -> Document:
+    """``rows`` counted per week, as they stood at ``built_at``."""
+    weeks = rows.where(F.col(time) <= time_literal(built_at)).groupBy(week_start(time)).agg(F.count("*").alias("n"))
+    return {"weekly": records(weeks.orderBy("week_start"))}
 
 
-def served_volumes(store: DocumentStore, snapshots: DataFrame) -> DataFrame:
+def served_volumes(store: DocumentStore, snapshots: DocumentStore) -> DataFrame:
     """The weekly counts that readers get for each key, with whether they are live and when they were built."""
     served = store.serve(snapshots, _DOCUMENT_SCHEMA, required_section="weekly")
     return served.select("payload_key", F.inline("document.weekly"), "served", "built_at")

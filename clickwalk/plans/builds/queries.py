@@ -12,9 +12,12 @@ from clickwalk.jobs.demand import build_ads_funnel, build_organic_demand
 from clickwalk.jobs.funnel_briefing import build_funnel_briefing
 from clickwalk.jobs.gravity_scores import build_gravity_scores
 from clickwalk.jobs.headline_tiles import build_headline_tiles
+from clickwalk.jobs.lead_files import build_lead_files
 from clickwalk.jobs.lead_report import build_lead_report
+from clickwalk.jobs.lead_routes import build_lead_routes
 from clickwalk.jobs.output import Output
 from clickwalk.jobs.paid_journey import build_paid_journey
+from clickwalk.jobs.sales_report import build_sales_report
 from clickwalk.jobs.site_journey import build_site_journey
 from clickwalk.settings import EXAMPLE_SITE, SiteSettings
 from clickwalk.sources.tables import Tables
@@ -112,3 +115,28 @@ def gravity_scores_build(
 ) -> DataFrame:
     """Fit and check all five chains, store their scores, publish the rankings, and return each model's totals."""
     return build_gravity_scores(Tables.in_folder(spark, data_dir), site, Output.at(spark, output_dir))
+
+
+def sales_report_build(
+    spark: SparkSession,
+    data_dir: str,
+    site: SiteSettings = EXAMPLE_SITE,
+    output_dir: str | None = None,
+    today: date | None = None,
+) -> DataFrame:
+    """Publish call trends, stage gaps and meeting-to-deal movement, and return the totals of each finished week."""
+    return build_sales_report(Tables.in_folder(spark, data_dir), site, Output.at(spark, output_dir), today)
+
+
+def lead_routes_build(
+    spark: SparkSession, data_dir: str, site: SiteSettings = EXAMPLE_SITE, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the chains per channel, the fate of every transition and last-session gravity; return each channel."""
+    return build_lead_routes(Tables.in_folder(spark, data_dir), site, Output.at(spark, output_dir))
+
+
+def lead_files_build(
+    spark: SparkSession, data_dir: str, site: SiteSettings = EXAMPLE_SITE, output_dir: str | None = None
+) -> DataFrame:
+    """Make the two private lead files from the leads and the event feed, and return the page views in them."""
+    return build_lead_files(Tables.in_folder(spark, data_dir), site, Output.at(spark, output_dir))

@@ -15,8 +15,9 @@ from clickwalk.settings import SiteSettings
 
 LOST = "lost"
 
+SCHEDULED, CANCELLED, NOT_SCHEDULED = "Meeting Scheduled", "Cancelled", "Not Scheduled"
 # The statuses that mean a meeting was scheduled. A cancelled meeting was booked first.
-BOOKED_STATUSES = ("Meeting Scheduled", "Cancelled")
+BOOKED_STATUSES = (SCHEDULED, CANCELLED)
 
 # What is assumed of a visitor who is missing from the outcome file.
 UNKNOWN_VISITOR = {"outcome": LOST, "origin": UNLISTED}

@@ -66,8 +66,8 @@ def meeting_deal_movement(leads: DataFrame, deals: DataFrame) -> DataFrame:
     return weeks.withColumn("deal_rate", F.col("with_deal") / F.col("meetings"))
 
 
-def call_trends(calls: DataFrame, deals: DataFrame, limit: int = 5) -> DataFrame:
-    """The labels that most calls mention, per week, segment and topic. No call or deal can be told from it."""
+def call_mentions(calls: DataFrame, deals: DataFrame) -> DataFrame:
+    """Per week, segment, topic and label: the ``calls`` that mention it, and their ``share`` of the analysed ones."""
     analysed = lookup(calls.where(F.col("analysis").isNotNull()), deals.select("deal_id", "deal_segment"), ["deal_id"])
 
     def labels(topic: str) -> Column:
@@ -83,10 +83,19 @@ def call_trends(calls: DataFrame, deals: DataFrame, limit: int = 5) -> DataFrame
         .groupBy("week_start", "segment", "topic", "label")
         .agg(F.count("*").alias("calls"))
     )
-    top = top_per_group(mentions, ["week_start", "segment", "topic"], [F.desc("calls"), F.col("label")], limit)
     totals = analysed.groupBy(week_start("held_at"), _segment()).count()
     share = F.col("calls") / F.col("count")
-    return top.join(totals, ["week_start", "segment"]).select(*mentions.columns, share.alias("share"), "place")
+    return mentions.join(totals, ["week_start", "segment"]).select(*mentions.columns, share.alias("share"))
+
+
+def top_mentions(mentions: DataFrame, limit: int = 5) -> DataFrame:
+    """The first ``limit`` of the :func:`call_mentions` of each week, segment and topic, with their ``place``."""
+    return top_per_group(mentions, ["week_start", "segment", "topic"], [F.desc("calls"), F.col("label")], limit)
+
+
+def call_trends(calls: DataFrame, deals: DataFrame, limit: int = 5) -> DataFrame:
+    """The labels that most calls mention, per week, segment and topic. No call or deal can be told from it."""
+    return top_mentions(call_mentions(calls, deals), limit)
 
 
 def call_stage_gap(calls: DataFrame, deals: DataFrame) -> DataFrame:

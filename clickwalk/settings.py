@@ -119,6 +119,12 @@ class SiteSettings:
         """Settings from parsed JSON, with absent required keys reported like empty ones."""
         return cls(**{"host": "", "form_path": "", "confirmation_path": "", **values})
 
+    @property
+    def all_hosts(self) -> tuple[str, str, str]:
+        """The hosts of the marketing site, the app and the docs, which share one domain."""
+        domain = self.host.removeprefix("www.")
+        return self.host, self.app_prefix + domain, self.docs_prefix + domain
+
     def with_all_pages(self) -> SiteSettings:
         """The same site with no page excluded, for reports on people who are known to be buyers."""
         return replace(self, excluded_paths=())

@@ -1,9 +1,13 @@
-"""The store from which dashboards fetch their documents by key."""
+"""The store from which dashboards fetch their documents by key.
+
+Each document is an immutable JSON file. A small table, the *manifest*, says which file is a key's newest build, so no
+row ever holds a document, and finding the current ones opens none.
+"""
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import datetime
 from functools import reduce
 
@@ -12,62 +16,87 @@ from pyspark.sql import functions as F
 
 from clickwalk.functions.dates import time_literal
 from clickwalk.operators.ranking import latest_per_key
+from clickwalk.operators.reshape import stack
+from clickwalk.sinks.documents import Document, write_document
+from clickwalk.sinks.files import Location
 from clickwalk.sinks.stored_tables import AppendTable
+from clickwalk.sinks.versions import KEPT_VERSIONS, Versions
+from clickwalk.sources.literals import literal_rows
+from clickwalk.sources.schemas import ddl
 
-_SCHEMA = {"payload_key": "string", "payload": "string", "built_at": "timestamp_ntz"}
+# The file is named from the store's own folder, so that a store can be moved.
+_MANIFEST = {"payload_key": "string", "payload_file": "string", "bytes": "bigint", "built_at": "timestamp_ntz"}
 
 
-def load_documents(spark: SparkSession, files: Mapping[str, str], built_at: datetime) -> DataFrame:
-    """Written documents, given as paths by key, as rows of ``payload_key``, ``payload`` and ``built_at``."""
-    documents = (
-        spark.read.text(path, wholetext=True).select(
-            F.lit(key).alias("payload_key"),
-            F.col("value").alias("payload"),
-            time_literal(built_at).alias("built_at"),
-        )
-        for key, path in files.items()
-    )
-    return reduce(DataFrame.unionByName, documents)
+class DocumentStore:
+    """JSON documents of any size, of which each key answers with its newest build. It has one writer at a time."""
 
+    def __init__(self, spark: SparkSession, path: str, keep: int = KEPT_VERSIONS) -> None:
+        self._spark, self._root, self._keep = spark, Location(spark, path), keep
+        self._manifest = AppendTable(spark, f"{path}/manifest", _MANIFEST)
 
-class DocumentStore:
-    """A table of JSON documents in which each key answers with its newest build."""
+    def _payloads(self, key: str) -> Versions:
+        return Versions(self._spark, f"{self._root.path}/payloads/{key}", self._keep)
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._builds = AppendTable(spark, path, _SCHEMA)
+    def _write(self, key: str, document: Document, built_at: datetime) -> Location:
+        def write(folder: str) -> None:
+            write_document(self._spark, f"{folder}/document.json", document)
 
-    def publish(self, documents: DataFrame) -> None:
+        return Location(self._spark, self._payloads(key).add(built_at, write)) / "document.json"
+
+    def publish(self, documents: Mapping[str, Document], built_at: datetime) -> None:
         """Upsert documents by key, all at once. A repeated or an older build changes nothing."""
-        stored = self.build_times().withColumnRenamed("built_at", "stored_at")
-        is_newer = F.col("stored_at").isNull() | (F.col("built_at") > F.col("stored_at"))
-        newer = documents.join(stored, "payload_key", "left").where(is_newer)
-        self._builds.append(uuid.uuid4().hex, newer)
+        stored = dict(self.build_times().collect())
+        newer = [key for key in documents if key not in stored or stored[key] < built_at]
+        files = {key: self._write(key, documents[key], built_at) for key in newer}
+        inside = len(self._root.path) + 1
+        if entries := [(key, file.path[inside:], file.size(), built_at) for key, file in files.items()]:
+            self._manifest.append(uuid.uuid4().hex, literal_rows(self._spark, entries, ddl(_MANIFEST)).coalesce(1))
+        for key in newer:
+            self._payloads(key).tidy()
 
     def builds(self) -> DataFrame:
-        """Every build that was accepted, the superseded ones too."""
-        return self._builds.read()
+        """The manifest: the ``payload_key``, ``payload_file``, ``bytes`` and ``built_at`` of every accepted build."""
+        return self._manifest.read()
+
+    def current(self) -> DataFrame:
+        """Each key's newest row of the manifest."""
+        return latest_per_key(self.builds(), ["payload_key"], ["built_at"])
 
     def build_times(self) -> DataFrame:
-        """Each key with the time of its newest build. No document is read for this."""
+        """Each key with the time of its newest build."""
         return self.builds().groupBy("payload_key").agg(F.max("built_at").alias("built_at"))
 
-    def current(self) -> DataFrame:
-        """The newest document of each key."""
-        return latest_per_key(self.builds(), ["payload_key"], ["built_at", "payload"])
+    def files(self) -> dict[str, tuple[Location, datetime]]:
+        """Each key's current file and its build time."""
+        return {row.payload_key: (self._root / row.payload_file, row.built_at) for row in self.current().collect()}
 
-    def serve(self, snapshots: DataFrame, schema: str, required_section: str) -> DataFrame:
-        """What readers get for each key: the stored document if it is usable, or else its dated snapshot.
+    def expired(self) -> list[str]:
+        """The folders of the documents that have long been superseded."""
+        live = {key: file.path for key, (file, _) in self.files().items()}
+        return [old for key in sorted(live) for old in self._payloads(key).expired() if not live[key].startswith(old)]
+
+    def read(self, schema: str, keys: Collection[str] | None = None) -> DataFrame:
+        """The ``payload_key``, ``built_at`` and parsed ``document`` of all or some keys, unless it is lost or damaged.
 
-        A document is usable if it parses as ``schema`` and has the ``required_section``. The result has
-        ``payload_key``, ``served`` ('live' or 'snapshot'), ``built_at`` and the parsed ``document``.
+        The parser streams through a file and skips what ``schema`` does not declare, however large that is.
         """
-        offers = self.current().withColumn("live", F.lit(True)).unionByName(
-            snapshots.withColumn("live", F.lit(False))
+        reader = self._spark.read.schema(schema).options(multiLine=True, mode="DROPMALFORMED")
+        parsed = (
+            reader.json(file.path).select(F.lit(key), time_literal(built_at), F.struct("*"))
+            for key, (file, built_at) in self.files().items()
+            if (keys is None or key in keys) and file.exists()
         )
-        well_formed = F.when(F.json_object_keys("payload").isNotNull(), F.col("payload"))
-        usable = offers.withColumn("document", F.from_json(well_formed, schema)).where(
-            F.col("document")[required_section].isNotNull()
-        )
-        chosen = latest_per_key(usable.drop("payload"), ["payload_key"], ["live", "built_at"])
-        served = F.when(F.col("live"), "live").otherwise("snapshot")
-        return chosen.select("payload_key", served.alias("served"), "built_at", "document")
+        columns = f"payload_key string, built_at timestamp_ntz, document struct<{schema}>"
+        return reduce(DataFrame.union, parsed, literal_rows(self._spark, [], columns))
+
+    def serve(self, snapshots: DocumentStore, schema: str, required_section: str) -> DataFrame:
+        """What readers get for each key: the stored document if it is usable, or else its dated snapshot.
+
+        A document is usable if :meth:`read` finds the ``required_section`` in it. The result has ``payload_key``,
+        ``served`` ('live' or 'snapshot'), ``built_at`` and the parsed ``document``.
+        """
+        offers = stack("served", {"live": self.read(schema), "snapshot": snapshots.read(schema)})
+        usable = offers.where(F.col("document")[required_section].isNotNull())
+        preferred = usable.withColumn("is_live", F.col("served") == "live")
+        return latest_per_key(preferred, ["payload_key"], ["is_live"]).drop("is_live")

@@ -77,15 +77,29 @@ class Location:
             self.spark._jvm.org.apache.commons.io.IOUtils.copyLarge(source, stream, 0, length)
 
 
-class TemporaryFolder(Location):
-    """A new, uniquely named folder that goes when the application ends. Nothing else is ever removed."""
+class OwnFolder(Location):
+    """A folder under a new, unique name, which only this run can have filled. Nothing else is ever removed."""
 
-    def __init__(self, spark: SparkSession, parent: str) -> None:
-        super().__init__(spark, f"{parent}/clickwalk-scratch-{uuid.uuid4().hex}")
-        self.make_folder()
-        self._fs.deleteOnExit(self._path)
+    def __init__(self, parent: Location, purpose: str) -> None:
+        super().__init__(parent.spark, f"{parent.path}/{purpose}-{uuid.uuid4().hex}")
+        self._parent = parent
+
+    def rename(self, name: str) -> None:
+        """Give the folder another name, which must be free, in one step."""
+        target = self._parent / name
+        self.move_to(target)
+        self.path, self._path = target.path, target._path
 
     def remove(self) -> None:
         """Remove the folder now."""
         self._fs.delete(self._path, True)
         self._fs.cancelDeleteOnExit(self._path)
+
+
+class TemporaryFolder(OwnFolder):
+    """A new, empty folder that goes when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(Location(spark, parent), "clickwalk-scratch")
+        self.make_folder()
+        self._fs.deleteOnExit(self._path)

@@ -114,10 +114,6 @@ class SnapshotTable(_BatchedTable):
         parts = {part for folder in self._folders().values() for part in self._parts(folder).values()}
         return [f"{self._root.path}/{part}" for part in sorted(parts.difference(self._newest_parts()))]
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the content of the partitions that they fall into, or of an undivided table."""
-        self._commit(uuid.uuid4().hex, lambda: rows)
-
     def merge(self, batch: str, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert ``changes``, unless a batch of this name is already in.
 

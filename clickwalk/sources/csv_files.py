@@ -1,188 +1,54 @@
-"""The CSV inputs: the two lead files and the folder of visitor exports.
-
-All are UTF-8, with or without a byte order mark, and their columns are found by name. Records are taken apart
-with regular expressions, because Spark's own reader lets an unclosed quote swallow the rest of a file, changes
-line ends inside quotes, and gives a whole file to one task if values may hold line breaks. Here every record is
-either returned unchanged or reported.
-"""
+"""The CSV inputs: the two lead files and the folder of visitor exports. Each file is bound by its own header."""
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from urllib.parse import unquote
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwalk.errors import SchemaError
-from clickwalk.operators import sequences as seq
-from clickwalk.operators.sequences import OrderedGroups
-from clickwalk.operators.skew import settled
 from clickwalk.sinks.files import Location
-from clickwalk.sinks.scratch import materialize
-from clickwalk.sources.schemas import EXPORTED_VISIT, JOURNEY_PAGES, VISITOR_OUTCOMES, Schema
+from clickwalk.sources.csv_records import CsvLayout, CsvRecords, read_csv_records
+from clickwalk.sources.schemas import EXPORTED_VISIT, JOURNEY_PAGES, VISITOR_OUTCOMES
 
+PAGES_FILE, OUTCOMES_FILE = "journey_pages.csv", "visitor_outcomes.csv"
 EXPORT_FILE_PATTERN = "*Visitors Export*.csv"
-BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-
-# A quote that stays open for this many lines is a stray one. Its line is reported, and the others are records.
-_MAX_LINES_PER_RECORD = 10_000
-
-# The grammar of RFC 4180, except that a value which does not begin with a quote may hold some. Possessive
-# quantifiers keep the time linear and the stack flat.
-_OPEN_QUOTE = '"(?:[^"]++|"")*+'
-_LEAD_CELL = rf'(?:{_OPEN_QUOTE}"|(?!")[^,\r\n]*+)'
-_EXPORT_CELL = rf'(?:{_OPEN_QUOTE}"|(?!")[^;\r\n]*+)'
-# A well-formed record, or else one line.
-_EXPORT_RECORD = rf"(?!\z)({_EXPORT_CELL}(?:;{_EXPORT_CELL})*+|[^\n]*+)(?:\r?\n|\r?\z)"
-
-
-def _cells(record: Column, cell: str, separator: str) -> Column:
-    """The values of a record, with null for an empty one. Null altogether if the record is not well-formed."""
 
-    def value_of(text: Column) -> Column:
-        unquoted = F.replace(F.substring(text, 2, F.length(text) - 2), F.lit('""'), F.lit('"'))
-        return F.when(text.isin("", '""'), None).when(text.startswith('"'), unquoted).otherwise(text)
+_DATE = r"\d{4}-\d\d-\d\d"
+_PAGES = CsvLayout(JOURNEY_PAGES, ("ts_utc", _DATE), optional={"line_no", "email"})
+_OUTCOMES = CsvLayout(VISITOR_OUTCOMES, ("email", "@"), optional={"line_no", "heard_about", "submitted_at"})
+_EXPORTS = CsvLayout(EXPORTED_VISIT, ("visited_at", _DATE), separator=";")
 
-    cells = F.regexp_extract_all(F.concat(record, F.lit(separator)), F.lit(f"({cell}){separator}"), 1)
-    return F.when(record.rlike(rf"^{cell}(?:{separator}{cell})*+\z"), F.transform(cells, value_of))
 
-
-def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of all files with their ``position``, which runs without gaps however many tasks share a file."""
-    split = ["file_path", "file_block_start"]
-    lines = materialize(
-        spark.read.text(path, lineSep="\n").select(
-            *(f"_metadata.{name}" for name in split), F.monotonically_increasing_id().alias("id"), "value"
-        )
-    )
-    # This window and this broadcast have one row for each piece into which Spark has cut the files.
-    shift = F.sum("lines").over(Window.orderBy(*split)) - F.col("lines") - F.col("first_id")
-    shifts = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.min("id").alias("first_id"))
-    numbered = lines.join(F.broadcast(shifts.withColumn("shift", shift)), split)
-    return numbered.select("file_path", (F.col("id") + F.col("shift")).alias("position"), "value")
-
-
-def _joined_lines(lines: DataFrame) -> DataFrame:
-    """Put the lines of each record that has line breaks inside quotes together again.
-
-    Whether a line ends inside quotes can depend on whether it began inside them. It either settles that by itself,
-    passes it on, or turns it around, so two running measures tell the state before every line. Only the few lines
-    that could open or close a quote have to be sorted for that.
-    """
-    line, left_open = F.col("value"), rf"^(?:{_LEAD_CELL},)*+{_OPEN_QUOTE}\z"
-    resumed = F.concat(F.lit('"'), line)
-    opens, stays_open = line.rlike(left_open), resumed.rlike(left_open)
-    closes = resumed.rlike(rf"^{_LEAD_CELL}(?:,{_LEAD_CELL})*+\r?\z")
-    turns, odd_turns = closes & opens, F.col("turns") % 2 == 1
-    inside = F.col("settled_as").eqNullSafe(True) != (odd_turns != turns)
-    borders = (
-        OrderedGroups.of(settled(lines.where(line.contains('"') & (opens | closes))), ["file_path"], ["position"])
-        .annotate(turns=seq.running_count(turns))
-        .annotate(settled_as=seq.previous(F.when(~turns, opens != odd_turns)))
-        .annotate(record_no=seq.running_count(~(inside & (stays_open | closes))))
-    )
-    parts = materialize(
-        borders.rows()
-        .groupBy("file_path", "record_no")
-        .agg(
-            F.min("position").alias("first"),
-            F.max("position").alias("last"),
-            F.max_by(closes, "position").alias("is_closed"),
-        )
-        .where(F.col("is_closed") & (F.col("last") - F.col("first")).between(1, _MAX_LINES_PER_RECORD))
-        .select("first", F.explode(F.sequence("first", "last")).alias("position"))
-    )
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("position", "value")))["value"], "\n")
-    joined = lines.join(parts, "position").groupBy("file_path", "first").agg(text.alias("value"))
-    return lines.join(parts, "position", "left_anti").unionByName(joined.withColumnRenamed("first", "position"))
-
-
-def _read_lead_file(spark: SparkSession, path: str, schema: Schema, optional: Collection[str]) -> DataFrame:
-    """The declared columns, and as ``unparsed`` the text of each record that does not have the header's shape.
-
-    The file is read line by line, by any number of tasks. A quote that is never closed costs only its own line.
-    """
-    header = spark.read.csv(path, header=True, escape='"').columns
-    if missing := [name for name in schema if name not in (*header, *optional, "line_no")]:
-        raise SchemaError(f"{path} lacks the columns: {', '.join(missing)}")
-
-    lines, record = _numbered_lines(spark, path), F.regexp_replace("value", r"\r\z", "")
-    headers = lines.where(record != "").groupBy("file_path").agg(F.min_by("value", "position").alias("value"))
-    if deviant := headers.where(~_cells(record, _LEAD_CELL, ",").eqNullSafe(F.lit(header))).first():
-        raise SchemaError(f"{unquote(deviant.file_path)} does not have the header {','.join(header)}")
-
-    fits, cells = F.array_size("cells").eqNullSafe(len(header)), F.col("cells")
-    values = {"line_no": F.col("position")} | {name: F.when(fits, cells[at]) for at, name in enumerate(header)}
-    return (
-        _joined_lines(lines)
-        .where((record != "") & (F.replace(record, F.lit('"')) != ",".join(header)))
-        .withColumn("cells", _cells(record, _LEAD_CELL, ","))
-        .select(
-            *(values.get(name, F.lit(None)).try_cast(data_type).alias(name) for name, data_type in schema.items()),
-            "file_path",
-            F.when(~fits, record).alias("unparsed"),
-        )
-    )
+def _read_lead_file(spark: SparkSession, path: str, layout: CsvLayout) -> CsvRecords:
+    """One file, or a folder of its parts. Records without a ``line_no`` are numbered in the order of reading."""
+    records = read_csv_records(spark, path, layout)
+    if not records.files:
+        raise SchemaError(f"{path} has no header")
+    return CsvRecords(records.rows.withColumn("line_no", F.coalesce("line_no", "position")), records.files)
 
 
 def read_lead_pages(spark: SparkSession, path: str) -> DataFrame:
-    """The page views of known leads, from one CSV file or a folder of parts with the same header.
-
-    A record with an unclosed quote or the wrong number of values has only its text, as ``unparsed``. Without a
-    ``line_no`` column, records are numbered in the order in which they are read.
-    """
-    return _read_lead_file(spark, path, JOURNEY_PAGES, optional={"email"}).drop("file_path")
+    """The page views of known leads. A damaged record has only its place, its ``fault`` and its ``unparsed`` text."""
+    return _read_lead_file(spark, path, _PAGES).rows.drop("position")
 
 
 def read_lead_outcomes(spark: SparkSession, path: str) -> DataFrame:
-    """What became of known leads, from one CSV file or a folder of parts with the same header.
+    """What became of known leads.
 
     Raises:
-        SchemaError: naming a file with a record that cannot be taken apart, since any record may overrule another.
+        SchemaError: naming the first damaged record, since any record may overrule another.
     """
-    records = materialize(_read_lead_file(spark, path, VISITOR_OUTCOMES, optional={"heard_about", "submitted_at"}))
-    if damaged := records.where(F.col("unparsed").isNotNull()).select("file_path").first():
-        raise SchemaError(f"{unquote(damaged.file_path)} has an unclosed quote or a record of the wrong length")
-    return records.select(*VISITOR_OUTCOMES)
+    return _read_lead_file(spark, path, _OUTCOMES).require_sound().select(*VISITOR_OUTCOMES)
 
 
 def read_visitor_exports(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:
-    """The records of all export files in ``folder``, each file bound by its own header, and the number of files.
-
-    The records have the columns of the ``visitor_exports`` table. A title such as "Pages Viewed" names the column
-    ``pages_viewed``. Empty text reads as null; other text keeps its padding, separators, quotes and line breaks.
-    The exporting tool caps a file at 10,000 records, so each is read whole and it is the files that grow in number.
+    """The records of all export files in ``folder``, as in the ``visitor_exports`` table, and the number of files.
 
     Raises:
-        SchemaError: naming a file that lacks a column, has a malformed record, or that Spark would take for hidden.
+        SchemaError: naming a file that lacks a column, has a damaged record, or that Spark would take for hidden.
     """
     if hidden := (Location(spark, folder) / f"[._]{EXPORT_FILE_PATTERN}").matches():
         raise SchemaError(f"{folder}/{hidden[0]} must be renamed, as Spark skips names that begin with '.' or '_'")
-
-    texts = F.regexp_extract_all(F.regexp_replace("value", f"^{BYTE_ORDER_MARK}", ""), F.lit(_EXPORT_RECORD), 1)
-    titles = _cells(F.get("records", 0), _EXPORT_CELL, ";")
-    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    lacking = F.array_except(F.lit(list(EXPORTED_VISIT)), "columns")
-    fault = F.when(F.size(lacking) > 0, F.concat(F.lit("lacks the columns: "), F.array_join(lacking, ", "))).when(
-        ~(F.array_size("cells") == F.array_size("columns")).eqNullSafe(True),
-        F.format_string("has an unclosed quote or the wrong number of values in record %d", "record_no"),
-    )
-    values = (
-        F.get("cells", F.array_position("columns", name).cast("int") - 1).try_cast(data_type).alias(name)
-        for name, data_type in EXPORTED_VISIT.items()
-    )
-    records = materialize(
-        spark.read.text(folder, wholetext=True, pathGlobFilter=EXPORT_FILE_PATTERN)
-        .select(file_name.alias("export_file"), F.array_remove(texts, "").alias("records"))
-        .withColumn("columns", F.transform(titles, lambda title: F.translate(F.lower(title), " ", "_")))
-        .select("export_file", "columns", F.posexplode_outer("records").alias("record_no", "record"))
-        .where(F.col("record").isNotNull())
-        .withColumn("cells", _cells(F.col("record"), _EXPORT_CELL, ";"))
-        .select("export_file", *values, "record_no", fault.alias("fault"))
-    )
-    first_fault = F.min(F.when(F.col("fault").isNotNull(), F.struct("export_file", "record_no", "fault")))
-    files, faulty = records.agg(F.count_if(F.col("record_no") == 0), first_fault).first()
-    if faulty:
-        raise SchemaError(f"{folder}/{faulty.export_file} {faulty.fault}")
-    return records.where(F.col("record_no") > 0).drop("record_no", "fault"), files
+    records = read_csv_records(spark, folder, _EXPORTS, EXPORT_FILE_PATTERN)
+    file_name = F.url_decode(F.replace(F.substring_index("file_path", "/", -1), F.lit("+"), F.lit("%2B")))
+    return records.require_sound().select(file_name.alias("export_file"), *EXPORTED_VISIT), records.files

@@ -19,6 +19,7 @@ SKEW_SENSITIVE = (
     "fold_rare_pages",
     "gravity_ranking",
     "lead_channel_attribution",
+    "lead_files_build",
     "lead_journeys",
     "lead_sessions",
     "lead_step_funnel",
@@ -42,9 +43,12 @@ FIXED_SHAPE = (
     "headline_tiles_build",
     "journey_shape",
     "label_privacy_scan",
+    "lead_files_build",
     "lead_report_build",
+    "lead_routes_build",
     "lead_size_bands",
     "paid_journey_build",
+    "sales_report_build",
     "site_dashboard_build",
     "site_journey_build",
     "source_freshness",

@@ -3,11 +3,14 @@
 import json
 import re
 import shutil
+from collections import Counter
 from dataclasses import replace
 from datetime import date
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickwalk.errors import ConservationError, MissingSettingError
 from clickwalk.jobs.account_report import build_account_report, store_account_list
@@ -15,13 +18,15 @@ from clickwalk.jobs.export_journey import build_export_journey
 from clickwalk.jobs.funnel_audit import audit_funnels
 from clickwalk.jobs.funnel_briefing import build_funnel_briefing
 from clickwalk.jobs.headline_tiles import build_headline_tiles
-from clickwalk.jobs.lead_journey import OUTCOMES_FILE, PAGES_FILE, build_lead_journey
+from clickwalk.jobs.lead_journey import build_lead_journey
 from clickwalk.jobs.nightly import LIVE_VIEWS, LiveView, NightlyRun
 from clickwalk.jobs.output import Output
 from clickwalk.jobs.paid_journey import build_paid_journey, store_paid_sessions
 from clickwalk.jobs.site_journey import build_site_journey
+from clickwalk.operators.stand_ins import StandIns
 from clickwalk.reports import gravity, paid
 from clickwalk.settings import SiteSettings
+from clickwalk.sources.csv_files import OUTCOMES_FILE, PAGES_FILE
 from clickwalk.sources.schemas import EXPORTED_VISIT
 from tests.builders import APP, SITE, START, at, exported, rows, write_csv
 
@@ -85,7 +90,8 @@ def test_a_stopped_night_resumes_and_ends_like_an_unbroken_one(awkward, output,
         NightlyRun(output, [*LIVE_VIEWS[:2], *broken[2:]]).start(awkward, SITE)
     status = NightlyRun(output, [*broken[:2], *LIVE_VIEWS[2:]]).start(awkward, SITE)
 
-    assert rows(output.store.builds()) == rows(night.store.builds())
+    assert rows(output.store.builds().drop("payload_file")) == rows(night.store.builds().drop("payload_file"))
+    assert all(Path(file.path).read_text() == text_of(night, key) for key, (file, _) in output.store.files().items())
     assert rows(status, "job", "finished_in", "documents", "headline") == [
         ("headline_tiles_build", 2, 1, document(night, "headline-tiles")["tiles"][0]["current_n"]),
         ("lead_report_build", 2, 1, awkward.leads.count()),
@@ -102,13 +108,41 @@ def test_dying_just_after_publishing_does_not_publish_twice(awkward, output):
         if failures:
             raise failures.pop()
 
-    run = NightlyRun(output, [LiveView("job", build, ["view"], "$.n")])
+    run = NightlyRun(output, [LiveView("job", build, ["view"], "n bigint", "n")])
     with pytest.raises(RuntimeError):
         run.start(awkward, SITE)
-    assert rows(run.start(awkward, SITE)) == [("job", 2, 1, 5, START)]
+    assert rows(run.start(awkward, SITE)) == [("job", 2, 1, 1, 1, 5, START)]
     assert output.store.builds().count() == 1
 
 
+def test_a_failed_report_holds_up_no_other_and_the_watcher_follows_each_change(spark, awkward, output):
+    outages = [OSError("feed is down")] * 2
+
+    def view(key, watches_others=False):
+        def build(_tables, _site, target):
+            if key == "shaky" and outages:
+                raise outages.pop()
+            target.publish({key: {"n": target.store.build_times().where(F.year("built_at") == START.year).count()}})
+
+        return LiveView(key, build, [key], "n bigint", "n", watches_others)
+
+    Output(spark, output.folder, at(days=-365)).publish({"shaky": {"n": -1}})
+    run = NightlyRun(output, [view("shaky"), view("steady"), view("watcher", True)], keep_going=True)
+    run.start(awkward, SITE)
+    assert rows(run.start(awkward, SITE).drop("documents", "built_at")) == [
+        ("shaky", None, 0, 2, -1),
+        ("steady", 1, 1, 0, 0),
+        ("watcher", 1, 1, 0, 1),
+    ]
+    assert run.failures() == {"shaky": "OSError: feed is down"}
+    assert rows(run.start(awkward, SITE).drop("documents", "built_at")) == [
+        ("shaky", 3, 1, 2, 2),
+        ("steady", 1, 1, 0, 0),
+        ("watcher", 3, 2, 0, 3),
+    ]
+    assert run.failures() == {}
+
+
 def test_an_unbalanced_funnel_stops_the_build_and_the_audit(awkward, output, monkeypatch):
     output.write("paid-journey-all", {"from": "yesterday"})
     intact = paid.paid_funnel
@@ -156,18 +190,32 @@ def test_the_lead_document_is_built_from_csv_without_identities(output, tmp_path
     assert rows(output.read_table("rejected_lead_pages"), "reason") == [("missing page",)]
 
 
-def test_a_lead_graph_that_names_a_person_is_not_served(output, tmp_path):
-    # The address is made up for the test.
-    page = "/unsubscribe/pat@firm.example"
-    write_csv(tmp_path / PAGES_FILE, [{"email": "a", "session_key": "s", "ts_utc": START, "page": page, "dwell_s": 2}])
+def test_the_served_lead_graph_is_whole_under_stand_ins(output, tmp_path):
+    # The addresses are made up for the test, and one page poses as a stand-in.
+    pat, sam, poser = "/unsubscribe/pat@firm.example", "/unsubscribe/sam%40firm.example", "(withheld 1)"
+    pages = [pat, "/", sam, pat, sam, pat, poser]
+    write_csv(tmp_path / PAGES_FILE, [{"session_key": "s", "ts_utc": START, "page": p, "dwell_s": 2} for p in pages])
     write_csv(tmp_path / OUTCOMES_FILE, [{"email": "a", "status": "Cancelled"}])
     build_lead_journey(str(tmp_path), SITE, output)
 
-    served = document(output, "lead-journey")
-    assert "@" not in text_of(output, "lead-journey") and "pages" not in served
-    assert served["meta"]["flagged_pages"] == 1 and served["sankey"]["flows"][0]["to"] == "(withheld 1)"
-    assert json.loads(Path(output.folder, "private", "lead-journey.json").read_text())["pages"][0]["id"] == page
-    assert rows(output.read_table("lead_graph_pages"), "page") == [(page,)]
+    served, stand_ins = document(output, "lead-journey"), dict(rows(output.read_table("lead_graph_stand_ins")))
+    assert stand_ins == {pat: "(withheld 1)", sam: "(withheld 2)", poser: "(withheld 3)"}
+    assert "firm" not in text_of(output, "lead-journey") and served["meta"]["flagged_pages"] == 2
+    shown = [stand_ins.get(page, page) for page in pages]
+    assert {page["id"]: page["visits"] for page in served["pages"]} == Counter(shown)
+    for section in ("edges", "edgesWww"):
+        edges = {(edge["from"], edge["to"]): edge["n"] for edge in served[section]}
+        assert edges == Counter(pairwise(["__START__", *shown, "__LOST__"]))
+    assert [entry["page"] for entry in served["entryOrigins"]] == [shown[0]] * 2
+    assert [flow["to"] for flow in served["sankey"]["flows"]] == [shown[0], "homepage", *shown[2:6]]
+    assert dict(rows(output.read_table("lead_graph_pages"), "page", "visits")) == Counter(pages)
+
+
+def test_every_one_of_many_flagged_pages_around_a_hub_gets_its_own_stand_in(spark, at_scale):
+    pages = spark.range(3000).select(F.format_string("/u/%d@x", "id").alias("page"), F.lit(1).alias("visits"))
+    edges = pages.select(F.lit("/u/7@x").alias("src"), F.col("page").alias("dst"))
+    hubs, spokes = zip(*rows(StandIns.of(pages, SITE).apply(edges, "src", "dst")), strict=True)
+    assert sorted(spokes) == sorted(f"(withheld {n + 1})" for n in range(3000)) and len({*hubs} & {*spokes}) == 1
 
 
 def test_no_live_document_shows_a_page_name_with_an_identity(night):
@@ -179,7 +227,7 @@ def test_an_older_build_leaves_file_and_store_on_the_newer_one(spark, output):
     for day in (2, 1):
         Output(spark, output.folder, at(days=day)).publish({"view": {"day": day}, f"only {day}": {}})
     assert document(output, "view") == {"day": 2} and document(output, "only 1") == {}
-    assert rows(output.store.current())[-1] == ("view", '{"day":2}', at(days=2))
+    assert rows(output.store.read("day int", ["view"])) == [("view", at(days=2), (2,))]
 
 
 def test_an_unsound_chain_stops_the_briefing(awkward, output, monkeypatch):

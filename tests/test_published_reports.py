@@ -26,7 +26,8 @@ def served(output, key):
     """A document as its file has it, which must be anonymous and the same as in the store."""
     text = Path(output.document_path(key)).read_text(encoding="utf-8")
     assert not re.search(f"{IDENTITIES}|robot", text)
-    assert (key, text, output.built_at) in rows(output.store.current())
+    stored, built_at = output.store.files()[key]
+    assert (Path(stored.path).read_text(encoding="utf-8"), built_at) == (text, output.built_at)
     return json.loads(text)
 
 
@@ -110,3 +111,6 @@ def test_a_correction_outlives_the_next_run_and_is_carried_one_week(spark, awkwa
     digest = served(later, "weekly-digest")
     assert max(week["week_start"] for week in digest["latest"] + digest["usage_cohorts"]) == "2025-03-17"
     assert "Firm" not in str(digest)
+
+    outdated = build_weekly_digest(awkward, SITE, output, today=date(2025, 4, 30))
+    assert rows(outdated) == rows(stored) and served(later, "weekly-digest") == digest

@@ -1,6 +1,7 @@
 """Scratch tables, stored tables, documents and their store. The damaged payloads are made up for the tests."""
 
 import json
+import shutil
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickwalk.errors import MissingSettingError
+from clickwalk.jobs.output import Output
 from clickwalk.jobs.weekly_volumes import served_volumes, volume_document
 from clickwalk.parallel import together
 from clickwalk.sinks.document_store import DocumentStore
@@ -30,12 +32,8 @@ def totals(both):
     return both.groupBy("key", "day").agg(F.sum("n").alias("n"))
 
 
-def documents(spark, *builds):
-    return literal_rows(spark, builds, "payload_key string, payload string, built_at timestamp_ntz")
-
-
 def weekly(n):
-    return json.dumps({"weekly": [{"week_start": "2025-03-03", "n": n}]})
+    return {"weekly": [{"week_start": date(2025, 3, 3), "n": n}]}
 
 
 def test_a_cluster_must_name_its_shared_folder():
@@ -83,10 +81,10 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     stored = SnapshotTable(spark, str(tmp_path), COUNTS)
-    stored.replace(counts(spark, ("a", 1, 1)))
+    stored.merge("one", counts(spark, ("a", 1, 1)), totals)
     failing = spark.range(8).selectExpr("'b' AS key", "1 AS day", "if(id = 7, raise_error('lost'), id) AS n")
     with pytest.raises(Exception, match="lost"):
-        stored.replace(failing)
+        stored.merge("two", failing, totals)
     assert rows(stored.read()) == [("a", 1, 1)]
 
 
@@ -113,25 +111,75 @@ def test_a_document_is_replaced_whole_or_not_at_all(spark, tmp_path):
 
 def test_the_store_keeps_the_newest_build_of_each_key(spark, tmp_path):
     store = DocumentStore(spark, str(tmp_path))
-    builds = [("a", "old", at(0)), ("b", "other", at(0)), ("a", "new", at(2))]
-    for build in [*builds, ("a", "repeat", at(2)), ("a", "late", at(1))]:
-        store.publish(documents(spark, build))
-    assert rows(store.current()) == [("a", "new", at(2)), ("b", "other", at(0))]
-    assert store.builds().count() == 3
+    builds = [("a", "old", 0), ("b", "other", 0), ("a", "new", 2)]
+    for key, text, second in [*builds, ("a", "repeat", 2), ("a", "late", 1)]:
+        store.publish({key: {"text": text}}, at(second))
+    assert rows(store.read("text string")) == [("a", at(2), ("new",)), ("b", at(0), ("other",))]
+    assert store.builds().count() == len(list(tmp_path.rglob("*.json"))) == 3
+
+
+def test_no_row_holds_a_document_and_superseded_ones_are_never_opened(spark, tmp_path):
+    store = DocumentStore(spark, str(tmp_path / "here"), keep=2)
+    store.publish({"a": {"n": 1}}, at(1))
+    superseded, _ = store.files()["a"]
+    store.publish({"a": {"long": render_list(spark.range(200_000)), "n": 2}}, at(2))
+    Path(superseded.path).unlink()
+    moved = DocumentStore(spark, shutil.copytree(tmp_path / "here", tmp_path / "there").as_posix())
+    (entry,) = moved.current().collect()
+    assert entry.bytes > 2_000_000 and len(str(entry)) < 300
+    assert rows(moved.read("n int"), "document.n") == [(2,)]
+
+
+def test_documents_are_published_together_or_not_at_all(spark, tmp_path):
+    store = DocumentStore(spark, str(tmp_path))
+    store.publish({"a": {"n": 1}, "b": {"n": 1}}, at(1))
+    with pytest.raises(ValueError):
+        store.publish({"a": {"n": 2}, "b": {"n": float("nan")}}, at(2))
+    assert rows(store.read("n int"), "document.n") == [(1,), (1,)]
+    assert DocumentStore(spark, str(tmp_path), keep=1).expired() == [] == list(tmp_path.rglob("_draft*"))
 
 
 def test_readers_fall_back_to_the_snapshot_unless_the_stored_document_is_usable(spark, tmp_path):
-    stored = {"sound": weekly(1), "cut": weekly(1)[:-1], "junk": "<html>", "mistyped": '{"weekly": 3}', "bare": "{}"}
-    store = DocumentStore(spark, str(tmp_path))
-    store.publish(documents(spark, *((key, payload, at(9)) for key, payload in stored.items())))
-    keys = [*stored, "missing"]
-    served = served_volumes(store, documents(spark, *((key, weekly(2), at(0)) for key in keys)))
-    expected = [(key, 1, "live", at(9)) if key == "sound" else (key, 2, "snapshot", at(0)) for key in sorted(keys)]
-    assert rows(served, "payload_key", "n", "served", "built_at") == expected
+    store, snapshots = (DocumentStore(spark, str(tmp_path / name)) for name in ("live", "snapshots"))
+    stored = dict.fromkeys(["sound", "cut", "junk", "lost"], weekly(1)) | {"mistyped": {"weekly": 3}, "bare": {}}
+    store.publish(stored, at(9))
+    snapshots.publish(dict.fromkeys([*stored, "missing"], weekly(2)), at(0))
+    files = {key: file for key, (file, _) in store.files().items()}
+    for key, damaged in {"cut": Path(files["cut"].path).read_bytes()[:-1], "junk": b"<html>"}.items():
+        with files[key].writing() as stream:
+            stream.write(damaged)
+    Path(files["lost"].path).unlink()
+    expected = [(key, 1, "live", at(9)) if key == "sound" else (key, 2, "snapshot", at(0)) for key in snapshots.files()]
+    assert rows(served_volumes(store, snapshots), "payload_key", "n", "served", "built_at") == sorted(expected)
 
 
 def test_a_volume_document_counts_up_to_its_build_time(spark):
     signups = table(spark, "signups", [{"created_at": time} for time in (at(days=-1), at(0), at(0), at(0.000001))])
-    assert json.loads(volume_document("signups", signups, "created_at", at(0)).first().payload) == {
-        "weekly": [{"week_start": "2025-02-24", "n": 1}, {"week_start": "2025-03-03", "n": 2}]
+    assert volume_document(signups, "created_at", at(0)) == {
+        "weekly": [{"week_start": date(2025, 2, 24), "n": 1}, {"week_start": date(2025, 3, 3), "n": 2}]
     }
+
+
+def test_an_older_or_failed_build_leaves_a_table_alone_and_a_resumed_one_replaces_it(spark, tmp_path):
+    def build(day, table):
+        return rows(Output(spark, str(tmp_path), at(days=day)).replace_table("scores", table))
+
+    reader = Output(spark, str(tmp_path))
+    assert build(2, spark.range(2)) == [(0,), (1,)] and build(1, spark.range(7, 8)) == [(7,)]
+    with pytest.raises(Exception, match="lost"):
+        build(3, spark.range(1).select(F.raise_error("lost").cast("long").alias("id")))
+    assert rows(reader.read_table("scores")) == [(0,), (1,)] and len(list(tmp_path.glob("private/scores/*"))) == 1
+    assert build(2, spark.range(5, 6)) == rows(reader.read_table("scores")) == [(5,)]
+
+
+def test_thirty_builds_leave_three_copies_and_never_remove_those_of_another_run(spark, tmp_path):
+    foreign = tmp_path / "private" / "scores" / f"built-20240101T000000.000000-000001-{'0' * 32}"
+    foreign.mkdir(parents=True)
+    for day in range(30):
+        output = Output(spark, str(tmp_path), at(days=day))
+        output.replace_table("scores", spark.range(day, day + 1, numPartitions=1))
+        if day % 7 == 1:
+            output.publish({"view": {"day": day}})
+    assert rows(output.read_table("scores")) == rows(output.store.read("day int"), "document.day") == [(29,)]
+    assert len(list(tmp_path.glob("private/scores/*/*.parquet"))) == len(list(tmp_path.glob("store/**/*.json"))) == 3
+    assert foreign.exists() and output.expired() == [str(foreign)]

@@ -12,7 +12,7 @@ from clickwalk.reports import exports, lead_records
 from clickwalk.sources.csv_files import read_lead_outcomes, read_lead_pages, read_visitor_exports
 from clickwalk.sources.schemas import EXPORTED_VISIT
 from clickwalk.sources.tables import Tables, conform
-from tests.builders import SITE, rows, write_csv
+from tests.builders import SITE, START, rows, write_csv
 
 VISIT = {
     "visited_at": datetime(2025, 3, 9, 2, 30, 0, 123456),
@@ -65,10 +65,11 @@ def test_without_line_numbers_the_order_of_the_file_counts(spark, tmp_path):
 
 @pytest.mark.parametrize(("quoting", "line_end"), [(csv.QUOTE_MINIMAL, "\r\n"), (csv.QUOTE_ALL, "\n")])
 def test_quoted_line_breaks_survive_when_many_tasks_share_a_file(spark, tmp_path, configure, quoting, line_end):
-    configure("spark.sql.files.maxPartitionBytes", 2000)
+    configure("spark.sql.files.maxPartitionBytes", 8000)
     random = Random(1)
-    texts = ["".join(random.choices(["a", '"', ",", "\n", "\r\n", "\r"], k=random.randint(1, 4))) for _ in range(1000)]
-    records = [{"page": texts[n], "ts_utc": "t", "dwell_s": f"{n:03d}", "session_key": texts[-n]} for n in range(500)]
+    pieces = [*["a", '"', ",", "\n", "\r\n", "\r"] * 3, *" \t\\#\0\ufeff😀"]
+    texts = ["".join(random.choices(pieces, k=random.randint(1, 5))) for _ in range(4000)]
+    records = [{"page": texts[n], "ts_utc": "t", "dwell_s": f"{n:04d}", "session_key": texts[-n]} for n in range(2000)]
     path = write_csv(tmp_path / "pages.csv", records, "utf-8-sig", quoting=quoting, lineterminator=line_end)
     pages = read_lead_pages(spark, path)
     assert len(pages.inputFiles()) > 3
@@ -90,12 +91,35 @@ def test_a_stray_quote_costs_only_its_own_record(spark, tmp_path):
     ]
 
 
-def test_a_damaged_outcome_file_or_a_part_with_another_header_is_named(spark, tmp_path):
-    (tmp_path / "first.csv").write_text('email,status\na,"Cancelled\nb,Cancelled\n')
-    with pytest.raises(SchemaError, match="first.csv has an unclosed quote"):
-        read_lead_outcomes(spark, str(tmp_path))
-    (tmp_path / "second.csv").write_text("status,email\nCancelled,c\n")
-    with pytest.raises(SchemaError, match="csv does not have the header"):
+def test_a_value_may_have_any_number_of_lines(spark, tmp_path, at_scale, configure):
+    configure("spark.sql.files.maxPartitionBytes", 50_000)
+    pages = ["/", "a, b\n" * 30_000, '""\n' * 50]
+    records = [{"session_key": "s", "ts_utc": START, "page": page, "dwell_s": 1} for page in pages]
+    found = read_lead_pages(spark, write_csv(tmp_path / "pages.csv", records))
+    assert rows(found, "line", "page", "fault") == [(2, pages[0], None), (3, pages[1], None), (30_004, pages[2], None)]
+
+
+def test_records_between_two_stray_quotes_come_back_and_are_counted(spark, tmp_path):
+    pages = dict(enumerate(f"/{n}" for n in range(1000)))
+    pages |= {1: '"/a', 900: '/tv-55"', 950: '"/b', 951: '/c"', 960: '"/d', 961: '"/e,f"', 962: '/g"'}
+    lines = [f"pat@firm.example,s,{START},{page},1" for page in pages.values()]
+    (tmp_path / "pages.csv").write_text("\n".join(["email,session_key,ts_utc,page,dwell_s", *lines]))
+    found = read_lead_pages(spark, str(tmp_path / "pages.csv"))
+    expected = pages | {1: None, 950: None, 960: None, 961: "/e,f"}
+    assert rows(found, "line", "page") == [(n + 2, page) for n, page in expected.items()]
+    assert rows(found.where(F.col("fault").isNotNull()), "line", "fault", "unparsed") == [
+        (n + 2, f"a stray quote that would hide {hidden} records", lines[n])
+        for n, hidden in ((1, 899), (950, 1), (960, 1))
+    ]
+
+
+def test_parts_have_their_own_headers_and_a_damaged_outcome_is_named(spark, tmp_path):
+    (tmp_path / "first.csv").write_text("\nemail,status\na,Cancelled\n\nemail,status\nb,\n")
+    (tmp_path / "second.csv").write_text('"Note, free",Status,Email\nx,Cancelled,c\n')
+    found = rows(read_lead_outcomes(spark, str(tmp_path)), "line_no", "email", "status")
+    assert [row[1:] for row in found] == [("a", "Cancelled"), ("b", None), ("c", "Cancelled")]
+    (tmp_path / "third.csv").write_text('email,status\na,"Cancelled\nb,Cancelled,\n')
+    with pytest.raises(SchemaError, match=r"third.csv has an unclosed quote in line 2 \(1 of 2\)"):
         read_lead_outcomes(spark, str(tmp_path))
 
 
@@ -156,10 +180,19 @@ def test_line_ends_inside_a_value_do_not_depend_on_those_of_its_file(spark, tmp_
     assert rows(exports.distinct_visits(records), *EXPORTED_VISIT, "copies") == [(*visit.values(), 2)]
 
 
+def test_one_export_file_is_shared_by_many_tasks(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", 60_000)
+    visits = [VISIT | {"employees": n, "company_name": ("A\r\nB", "C", 'D;"\n\n')[n % 3]} for n in range(3000)]
+    write_csv(tmp_path / "Visitors Export.csv", visits, "utf-8-sig", delimiter=";")
+    records, files = read_visitor_exports(spark, str(tmp_path))
+    assert files == 1 and len(records.inputFiles()) > 3
+    assert sorted(rows(records, *EXPORTED_VISIT), key=lambda row: row[3]) == [tuple(v.values()) for v in visits]
+
+
 def test_an_export_file_with_an_unclosed_quote_is_named(spark, tmp_path):
     lines = [";".join(EXPORTED_VISIT), ";Firm;;;;;;", ';"Unclosed;;;;;;', ";Other;;;;;;"]
     (tmp_path / "Visitors Export.csv").write_text("\n".join(lines))
-    with pytest.raises(SchemaError, match="Visitors Export.csv has an unclosed quote .* record 2"):
+    with pytest.raises(SchemaError, match="Visitors Export.csv has an unclosed quote in line 3"):
         read_visitor_exports(spark, str(tmp_path))
 
 
