@@ -28,6 +28,7 @@ BASE_PHRASES = (
 _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _RULES_BY_KEYWORD = "map<string, array<struct<priority int, label string, confidence double, pattern string>>>"
 _MATCHES = "array<struct<first_word int, last_word int, priority int, label string, confidence double>>"
+_STRETCH_SIZES = (1 << 15, 1 << 10, 1 << 5)
 
 
 def _gated_rules(words: Column, rules: Sequence[Rule]) -> Column:
@@ -79,7 +80,18 @@ def _without_overlaps(matches: Column) -> Column:
             .otherwise(kept)
         )
 
-    return F.aggregate(matches, F.array().cast(_MATCHES), consider)
+    # A fold copies its list at every step. Only the last match can still go, so stretches are read on from that alone.
+    def read_on(kept: Column, some: Column, sizes: Sequence[int]) -> Column:
+        def add_stretch(kept: Column, stretch: Column) -> Column:
+            final = F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(0)))
+            return F.concat(final, read_on(F.slice(kept, -1, 1), stretch, sizes[1:]))
+
+        if not sizes:
+            return F.aggregate(some, kept, consider)
+        starts = F.sequence(F.lit(1), F.size(some) + 1, F.lit(sizes[0]))
+        return F.aggregate(F.transform(starts, lambda start: F.slice(some, start, sizes[0])), kept, add_stretch)
+
+    return read_on(F.array().cast(_MATCHES), matches, _STRETCH_SIZES)
 
 
 def labels_of(matches: Column) -> Column:

@@ -6,6 +6,7 @@ from random import Random
 import pytest
 from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from clickwalk.llm.license_rules import LICENSE_RULES, Rule
 from clickwalk.llm.licenses import labels_of, scan_licenses
@@ -78,5 +79,11 @@ def test_containment_beats_priority_and_priority_settles_other_overlaps(spark):
     ]
 
 
+def test_an_unbroken_chain_of_two_hundred_thousand_overlapping_matches(spark):
+    rules = [Rule("first", "a", "a b", 0.5), Rule("second", "b", "b a", 0.5)]
+    scanned = scan_licenses(documents(spark, [(1, "b " + "a b " * 100_000)]), rules)
+    assert rows(scanned, F.size("matches"), "detections.first_word") == [(200_000, list(range(1, 200_000, 2)))]
+
+
 def test_no_documents_give_no_findings(spark):
     assert rows(scan_licenses(documents(spark, []))) == []
