@@ -138,7 +138,8 @@ class LineSimilarity:
     Attributes:
         unit: What one edit inserts, deletes or replaces.
         max_edits: The bound on the edit distance. A line of n units has about (2n) ** max_edits variants.
-        min_length: A line with fewer units must match exactly, as one edit would change too much of it.
+        min_length: One edit would change too much of a line with fewer units. A line of so few words is therefore
+            compared by its characters, with other such lines, and one of so few characters must match exactly.
     """
 
     unit: Literal["word", "character"] = "word"
@@ -151,18 +152,22 @@ class LineSimilarity:
 
     def sequences(self, words: pa.Array, counts: np.ndarray) -> tuple[Sequences, np.ndarray]:
         """Lines, given by their words, as sequences of units; and their lengths."""
-        if self.unit == "word":
-            return Sequences(hash_words(words), counts, self.max_edits), counts
-        lines = pc.binary_join(as_lists(words, counts), " ")
-        characters = np.frombuffer("".join(lines.to_pylist()).encode("utf-32-le"), np.uint32)
-        lengths = pc.utf8_length(lines).to_numpy().astype(np.int64)
-        return Sequences(scramble(scramble(characters)), lengths, self.max_edits), lengths
+        is_spelt = (counts < self.min_length) | (self.unit == "character")
+        spelt = pc.binary_join(as_lists(words, counts).filter(is_spelt), " ")
+        characters = np.frombuffer("".join(spelt.to_pylist()).encode("utf-32-le"), np.uint32)
+        lengths = counts.copy()
+        lengths[is_spelt] = pc.utf8_length(spelt).to_numpy()
+        is_character, symbols = np.repeat(is_spelt, lengths), np.empty(lengths.sum(), np.uint64)
+        symbols[is_character] = scramble(scramble(characters))
+        symbols[~is_character] = hash_words(words)[~np.repeat(is_spelt, counts)]
+        return Sequences(symbols, lengths, self.max_edits), lengths
 
     def distance(self, left: bytes, right: bytes) -> int:
         """The edit distance between two lines, or ``max_edits + 1`` if it is greater."""
 
         def units(line: bytes) -> Sequence:
-            return line.split() if self.unit == "word" else b" ".join(line.split()).decode()
+            words = line.split()
+            return words if self.unit == "word" and len(words) >= self.min_length else b" ".join(words).decode()
 
         return edit_distance(units(left), units(right), self.max_edits)
 
@@ -309,7 +314,7 @@ def drop_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the lines that are within one word of an earlier line."""
+    """Each document's text without the lines that are within a word, or if short a character, of an earlier one."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     return drop_lines(docs, find_repeated_lines(docs)).select("document.*", "n_removed")
 

@@ -10,7 +10,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from clickwalk.llm.arrays import hash_words, scramble
-from clickwalk.llm.line_duplicates import LineSimilarity, Sequences, drop_lines, edit_distance, find_repeated_lines
+from clickwalk.llm.line_duplicates import (
+    LineSimilarity,
+    Sequences,
+    drop_lines,
+    edit_distance,
+    find_repeated_lines,
+    texts_without_repeated_lines,
+)
 from tests.builders import rows
 from tests.llm.corpora import documents, edited, prose, untidy_corpus
 
@@ -28,7 +35,8 @@ def brute_force(texts, similarity):
     firsts, repeats = {}, []
     for doc_id, text in sorted(texts.items()):
         for line_no, line in enumerate(text.split("\n")):
-            units = tuple(line.split()) if similarity.unit == "word" else " ".join(line.split())
+            by_word = similarity.unit == "word" and len(line.split()) >= similarity.min_length
+            units = tuple(line.encode().split()) if by_word else " ".join(line.split())
             if units in firsts:
                 repeats.append((doc_id, line_no, firsts[units], 0))
             elif units:
@@ -90,6 +98,12 @@ def test_the_earliest_line_stays_and_other_columns_are_untouched(spark):
     assert rows(cleaned.select("document.*").drop("text")) == rows(docs.drop("text").distinct())
 
 
+def test_short_lines_go_if_they_are_one_character_from_an_earlier_one(spark, tmp_path):
+    texts = ["Page 1 of 20\nRead more\nSo.", "Page 2 of 20\nRead more!\nRead less\nNo."]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    assert rows(texts_without_repeated_lines(spark, str(tmp_path))) == [(0, texts[0], 0), (1, "Read less\nNo.", 2)]
+
+
 def test_no_documents_have_no_repeats(spark):
     docs = documents(spark, [])
     assert rows(drop_lines(docs, find_repeated_lines(docs))) == []
