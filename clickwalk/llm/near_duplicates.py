@@ -6,9 +6,11 @@ corpus, so its pairs are never listed:
 1. Of documents with the same set of shingles, only one takes part.
 2. Every member of a bucket is compared with the bucket's *pivot*, the member that has most company in all its
    buckets. That is usually the text of which the others are versions, so most that belongs together is joined.
-3. Buckets that still hold several groups are cut into tiles of bounded size. A task compares the different groups
-   in a tile, and reports only the links that join two of them. So no link is lost that could change a group.
-4. Alternating large-star and small-star turns the links into connected components.
+3. Buckets that still hold several groups are often pages of one template, all similar and none linked. An exact
+   prefix filter on their rarest shingles drops the members that can have no further link, and regroups the others.
+4. What is left is cut into tiles of bounded size. A task compares the different groups in a tile, and reports only
+   the links that join two of them. So no link is lost that could change a group.
+5. Alternating large-star and small-star turns the links into connected components.
 
 Signatures only rule pairs out. Every link is confirmed on the two texts' full sets.
 """
@@ -33,6 +35,7 @@ from clickwalk.llm.arrays import (
     Batches,
     as_binary,
     byte_view,
+    expand,
     hash_words,
     offsets_of,
     scramble,
@@ -44,7 +47,7 @@ from clickwalk.sinks.scratch import release, scratch_scope
 
 _SIGNED = "doc_id long, n_shingles long, set_digest binary, signature binary"
 _PIVOT_LINKS = "doc_id long, pivot struct<company long, doc_id long>"
-_TILE_ROWS = "tile long, side int, band int, doc_id long, group long, signature binary"
+_TILE_ROWS = "tile long, side int, doc_id long, group long, signature binary"
 
 _BATCH_BYTES = 2 << 20
 # So many shingles times all hash functions stay within the processor's cache.
@@ -125,11 +128,14 @@ class MinHash:
         agreements = np.bitwise_count(np.packbits(equal_minima.reshape(-1, self.size), axis=1)).sum(axis=1)
         return agreements >= self.size * self.threshold - _SIGNATURE_SLACK * deviation
 
+    def is_enough(self, shared: np.ndarray | int, both_sizes: np.ndarray | int) -> np.ndarray | bool:
+        """Whether two sets with so many shingles in common, and so many if each counts its own, are linked."""
+        return shared * self.exact_threshold.denominator >= self.exact_threshold.numerator * (both_sizes - shared)
+
     def are_linked(self, left: np.ndarray, right: np.ndarray) -> bool:
         """Whether two sets, neither of them empty, are similar enough."""
         shared = int(np.count_nonzero(right.take(right.searchsorted(left), mode="clip") == left))
-        needed = self.exact_threshold
-        return shared * needed.denominator >= needed.numerator * (len(left) + len(right) - shared)
+        return self.is_enough(shared, len(left) + len(right))
 
 
 def _sign(batches: Batches, minhash: MinHash) -> Batches:
@@ -147,12 +153,12 @@ def _sign(batches: Batches, minhash: MinHash) -> Batches:
 
 def _candidates(distinct_sets: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     """The documents that share any ``buckets``, with their text and a ``rank`` that grows with those buckets' sizes."""
-    members = distinct_sets.select("doc_id", F.posexplode(minhash.buckets("signature")).alias("band", "bucket"))
+    members = distinct_sets.select("doc_id", F.explode(minhash.buckets("signature")).alias("bucket"))
     shared = store(members.groupBy("bucket").count().where(F.col("count") > 1))
     memberships = (
         salted_join(members, shared.hint("shuffle_hash"), ["bucket"], spread_by=["doc_id"])
         .groupBy("doc_id")
-        .agg(F.sum("count").alias("company"), F.collect_list(F.struct("band", "bucket")).alias("buckets"))
+        .agg(F.sum("count").alias("company"), F.collect_list("bucket").alias("buckets"))
     )
     described = distinct_sets.join(memberships, "doc_id").select(
         "doc_id", "n_shingles", "signature", "buckets", F.struct("company", "doc_id").alias("rank")
@@ -176,7 +182,7 @@ def _link_to_pivots(candidates: DataFrame, minhash: MinHash) -> DataFrame:
             linked = [minhash.are_linked(own, pivot_sets[pivot]) for own, pivot in pairs]
             yield batch.select(["doc_id", "pivot"]).filter(linked)
 
-    members = candidates.select("doc_id", "rank", F.inline("buckets"))
+    members = candidates.select("doc_id", "rank", F.explode("buckets").alias("bucket"))
     pivots = store(members.groupBy("bucket").agg(F.max("rank").alias("pivot"), F.count("*").alias("count")))
     as_pivot = candidates.withColumnsRenamed({"rank": "pivot", "signature": "pivot_signature", "text": "pivot_text"})
     company = as_pivot.select("pivot", F.col("pivot.company").alias("count"))
@@ -198,23 +204,75 @@ def _link_to_pivots(candidates: DataFrame, minhash: MinHash) -> DataFrame:
     )
 
 
-def _tiles(candidates: DataFrame, pivot_links: DataFrame, block_shingles: int) -> DataFrame:
+def _unsettled(candidates: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members of the buckets that hold several groups, each with the ``group`` that it is in so far."""
+    named = groups.toDF("doc_id", "group").hint("shuffle_hash")
+    grouped = candidates.join(named, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
+    members = grouped.select("doc_id", "group", F.explode("buckets").alias("bucket"))
+    # Of two members one is the pivot, so they have been compared already.
+    undecided = store(_contested(members, "bucket").where(F.col("count") > 2))
+    wanted = salted_join(members, undecided, ["bucket"], spread_by=["doc_id"], how="left_semi").select("doc_id")
+    return grouped.join(wanted.distinct().hint("shuffle_hash"), "doc_id", "left_semi").drop("buckets", "rank")
+
+
+def _contested(rows: DataFrame, key: str, *figures: Column) -> DataFrame:
+    """The keys that several groups hold, each with the ``count`` of its rows, its ``first_group`` and more figures."""
+    ends = F.min("group").alias("first_group"), F.max("group").alias("last_group")
+    counted = rows.groupBy(key).agg(F.count("*").alias("count"), *ends, *figures)
+    return counted.where(F.col("first_group") != F.col("last_group")).drop("last_group")
+
+
+def _list_shingles(batches: Batches, minhash: MinHash) -> Batches:
+    for batch in small_batches(batches, "text", _BATCH_BYTES):
+        sets = minhash.shingle_sets(batch["text"])
+        owners = batch.select(["doc_id", "group"]).take(expand(np.array(list(map(len, sets))))[0])
+        yield owners.append_column("shingle", pa.array(np.concatenate(sets).view(np.int64)))
+
+
+def _regroup_by_prefix(unsettled: DataFrame, minhash: MinHash) -> DataFrame:
+    """A few ``bucket`` keys for each document, of which any two linked documents of different groups share one.
+
+    With all shingles ordered from the rarest, two sets have no more in common than either holds from their first
+    common shingle on. So each shingle allows partners up to some size only, and late ones allow none (Xiao et al.,
+    "Efficient Similarity Joins for Near Duplicate Detection", 2008). A bucket gathers the shingles of one first group.
+    """
+    above, below, size = *minhash.exact_threshold.as_integer_ratio(), F.col("n_shingles")
+    shingles = unsettled.mapInArrow(partial(_list_shingles, minhash=minhash), "doc_id long, group long, shingle long")
+    frequencies = store(_contested(shingles, "shingle").drop("first_group"))
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
+    prefix = F.slice("shared", 1, F.greatest(F.size("shared") - F.ceil(size * above / below) + 1, F.lit(0)).cast("int"))
+    prefixes = store(
+        salted_join(shingles.drop("group"), frequencies.hint("shuffle_hash"), ["shingle"], spread_by=["doc_id"])
+        .repartition("doc_id")
+        .groupBy("doc_id")
+        .agg(rarest_first.alias("shared"))
+        .join(unsettled.select("doc_id", "group", size), "doc_id")
+        .select("doc_id", "group", size, F.size("shared").alias("held"), F.posexplode(prefix).alias("place", "shingle"))
+        .withColumn("allows", F.floor((F.col("held") - F.col("place")).cast("long") * (above + below) / above) - size)
+    )
+    limits = store(_contested(prefixes, "shingle", F.min(size).alias("smallest"), F.max("allows").alias("allowed")))
+    return (
+        salted_join(prefixes, limits, ["shingle"], spread_by=["doc_id"])
+        .where((F.col("smallest") <= F.col("allows")) & (size <= F.col("allowed")))
+        .select("doc_id", F.col("first_group").alias("bucket"))
+        .distinct()
+    )
+
+
+def _tiles(unsettled: DataFrame, members: DataFrame, block_shingles: int) -> DataFrame:
     """The members of the buckets that hold several groups, once for every pair of blocks that they are compared in.
 
-    A document's ``group`` is the best pivot that it is linked with. If the largest group of a bucket fills blocks
-    of its own, they are numbered last. They meet the other blocks, but never each other.
+    If the largest group of a bucket fills blocks of its own, they are numbered last. They meet the other blocks, but
+    never each other.
     """
-    groups = pivot_links.groupBy("doc_id").agg(F.max("pivot")["doc_id"].alias("group"))
-    grouped = candidates.join(groups, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
     inside = F.when(F.col("top.weight") > block_shingles, F.col("top.weight")).otherwise(0)
     undecided = store(
-        grouped.select("group", "n_shingles", F.inline("buckets"))
+        members.join(unsettled, "doc_id")
         .groupBy("bucket", "group")
         .agg(F.count("*").alias("n"), F.sum(F.col("n_shingles") + _DOCUMENT_WEIGHT).alias("weight"))
         .groupBy("bucket")
         .agg(F.sum("n").alias("n"), F.sum("weight").alias("weight"), F.max(F.struct("weight", "group")).alias("top"))
-        # Of two members one is the pivot, so they have been compared already.
-        .where((F.col("n") > 2) & (F.col("weight") > F.col("top.weight")))
+        .where(F.col("weight") > F.col("top.weight"))
         .select(
             "bucket",
             F.col("n").alias("count"),
@@ -227,29 +285,25 @@ def _tiles(candidates: DataFrame, pivot_links: DataFrame, block_shingles: int) -
     own, mixed, draw = F.col("own_blocks"), F.col("mixed_blocks"), F.xxhash64("doc_id")
     is_apart = (F.col("group") == F.col("largest")) & (own > 0)
     return (
-        salted_join(candidates.select("doc_id", F.inline("buckets")), undecided, ["bucket"], spread_by=["doc_id"])
-        .join(grouped.select("doc_id", "group", "signature"), "doc_id")
+        salted_join(members, undecided, ["bucket"], spread_by=["doc_id"])
+        .join(unsettled.select("doc_id", "group", "signature"), "doc_id")
         .withColumn("block", F.when(is_apart, mixed + F.pmod(draw, own)).otherwise(F.pmod(draw, mixed)))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.when(is_apart, mixed).otherwise(mixed + own) - 1)))
         .withColumn("tile", F.xxhash64("bucket", F.least("block", "partner"), F.greatest("block", "partner")))
         .withColumn("side", (F.col("block") > F.col("partner")).cast("int"))
-        .select("tile", "side", "band", "doc_id", "group", "signature")
+        .select("tile", "side", "doc_id", "group", "signature")
     )
 
 
 def _open_pairs(tile: pa.Table, group: np.ndarray, minhash: MinHash) -> Iterator[tuple[int, np.ndarray]]:
-    """Each row of a tile's first block, with the rows of other groups whose signatures allow a link with it.
-
-    A pair that shares several bands is left to the bucket of the first.
-    """
-    minima, band = minhash.minima(tile["signature"].combine_chunks()), tile["band"].to_numpy()
+    """Each row of a tile's first block, with the rows of other groups whose signatures allow a link with it."""
+    minima = minhash.minima(tile["signature"].combine_chunks())
     first_block, second_block = (np.flatnonzero(tile["side"].to_numpy() == side) for side in (0, 1))
     for turn, own in enumerate(first_block):
         others = second_block if len(second_block) else first_block[turn + 1 :]
         others = others[group[others] != group[own]]
-        equal = minima[others] == minima[own]
-        if (agrees := minhash.may_be_linked(equal)).any():
-            yield own, others[agrees][equal[agrees].all(axis=2).argmax(axis=1) == band[own]]
+        if (agrees := minhash.may_be_linked(minima[others] == minima[own])).any():
+            yield own, others[agrees]
 
 
 def _link_within_tiles(tiles: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
@@ -258,16 +312,20 @@ def _link_within_tiles(tiles: DataFrame, texts: DataFrame, minhash: MinHash) ->
     def keep_paired(tile: pa.Table) -> pa.Table:
         is_paired = np.zeros(len(tile), bool)
         for own, others in _open_pairs(tile, tile["group"].to_numpy(), minhash):
-            is_paired[own] |= len(others) > 0
-            is_paired[others] = True
+            is_paired[own] = is_paired[others] = True
         return tile.filter(is_paired)
 
     def join_groups(tile: pa.Table) -> pa.Table:
         sets = minhash.shingle_sets(tile["text"].combine_chunks())
         group, links = tile["group"].to_numpy().copy(), []
+        sizes, (distinct, numbers) = np.array(list(map(len, sets))), np.unique_inverse(np.concatenate(sets))
+        starts, holder = offsets_of(sizes), np.full(len(distinct), -1)
         for own, others in _open_pairs(tile, group, minhash):
-            for other in others:
-                if group[other] != group[own] and minhash.are_linked(sets[own], sets[other]):
+            holder[numbers[starts[own] : starts[own + 1]]] = own
+            other, place = expand(sizes[others])
+            shared = np.bincount(other[holder[numbers[starts[others][other] + place]] == own], minlength=len(others))
+            for other in others[minhash.is_enough(shared, sizes[own] + sizes[others])]:
+                if group[other] != group[own]:
                     group[group == group[other]] = group[own]
                     links.append((own, other))
         ends = np.array(links, np.int64).reshape(-1, 2).T
@@ -340,10 +398,12 @@ def group_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), block_s
             .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("count"))
         )
         candidates = store(_candidates(distinct_sets, texts, minhash))
-        pivot_links = store(_link_to_pivots(candidates, minhash))
-        tiles = _tiles(candidates, pivot_links, block_shingles)
-        more_links = _link_within_tiles(tiles, candidates.select("doc_id", "text"), minhash)
-        links = more_links.unionByName(pivot_links.select("doc_id", F.col("pivot.doc_id").alias("other_id")))
+        pivot_links = _link_to_pivots(candidates, minhash).select("doc_id", F.col("pivot.doc_id").alias("other_id"))
+        around_pivots = connected_components(pivot_links)
+        unsettled = store(_unsettled(candidates, around_pivots))
+        release(candidates)
+        tiles = _tiles(unsettled, store(_regroup_by_prefix(unsettled.drop("signature"), minhash)), block_shingles)
+        links = _link_within_tiles(tiles, unsettled.select("doc_id", "text"), minhash).union(around_pivots)
         nodes = distinct_sets.select("set_digest", "count", F.col("doc_id").alias("node"))
         groups = keep(store(nodes.join(connected_components(links), "node", "left")))
     grouped = salted_join(signed.where(has_words), groups, ["set_digest"], spread_by=["doc_id"])

@@ -5,6 +5,7 @@ from random import Random
 
 import pytest
 
+from clickwalk.llm import near_duplicates
 from clickwalk.llm.near_duplicates import connected_components, group_near_duplicates
 from clickwalk.sources.literals import literal_rows
 from tests.builders import rows
@@ -56,5 +57,35 @@ def test_groups_equal_those_from_all_pairs(spark, at_scale, block_shingles):
     assert rows(group_near_duplicates(docs, block_shingles=block_shingles)) == brute_force(tidy)
 
 
+def test_the_prefix_filter_alone_loses_no_link_even_at_the_threshold(spark, monkeypatch):
+    link_to_pivots = near_duplicates._link_to_pivots
+    monkeypatch.setattr(near_duplicates, "_link_to_pivots", lambda *given: link_to_pivots(*given).limit(0))
+    monkeypatch.setattr(near_duplicates, "_unsettled", lambda found, _: found.withColumn("group", found.doc_id))
+    random, texts = Random(2), []
+    for _ in range(150):
+        common = prose(random, random.randint(7, 30))
+        for _ in range(3):
+            texts.append(f"{prose(random, random.randint(0, 3))} {common} {prose(random, random.randint(0, 4))}")
+    docs, tidy = untidy_corpus(spark, texts)
+    assert rows(group_near_duplicates(docs)) == brute_force(tidy)
+
+
+def test_thousands_of_pages_of_one_template_never_meet_in_tiles(spark, monkeypatch):
+    tile_rows, link = [], near_duplicates._link_within_tiles
+
+    def count_and_link(tiles, *more):
+        tile_rows.append(tiles.count())
+        return link(tiles, *more)
+
+    monkeypatch.setattr(near_duplicates, "_link_within_tiles", count_and_link)
+    random = Random(3)
+    template = prose(random, 100)
+    pages = [f"{template} {prose(random, 22)}" for _ in range(4000)]
+    versions = [f"{page} {prose(random, 30)}" for page in pages[:200]]
+    found = group_near_duplicates(documents(spark, enumerate(pages + versions)))
+    assert rows(found, "doc_id", "component_id") == [(n, n % 4000) for n in range(4200)]
+    assert tile_rows[0] <= 2 * len(versions)
+
+
 def test_no_documents_give_no_groups(spark):
     assert rows(group_near_duplicates(documents(spark, []))) == []
