@@ -1,8 +1,11 @@
 """Approximate search for the largest inner products, with a recall that is measured and not assumed.
 
-A hierarchical k-means tree (Muja and Lowe, "Scalable Nearest Neighbor Algorithms", 2014) is fitted on a sample,
-and every vector is filed under a leaf. A query visits the leaves best bin first. Some of the queries are answered
-by brute force, and the number of leaves to visit is widened until the tree finds enough of those answers.
+The top of a hierarchical k-means tree (Muja and Lowe, "Scalable Nearest Neighbor Algorithms", 2014) is fitted on a
+sample, and every vector is filed under one of its leaves. Tasks then grow the tree on below each leaf, from all of
+that leaf's rows, down to *twigs* of a few dozen vectors. A query visits the leaves best bin first, and in each the
+best twigs first. Some of the queries are answered by brute force, and the visits are widened until the tree finds
+enough of those answers.
+
 Each query is then sent only to the leaves that it visits. Neither the vectors nor the queries are broadcast:
 they meet in tiles of bounded size, so a crowded or popular leaf is spread over many tasks.
 """
@@ -14,34 +17,59 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from clickwalk.llm.arrays import Batches, as_lists, chunks, expand, runs
 from clickwalk.llm.frames import draw, one_row_per_id, store
+from clickwalk.sinks.scratch import release
 from clickwalk.sources.literals import literal_rows
 
 _FILED = "vec_id long, embedding array<double>, leaf long"
-_FOUND = "query_id long, vec_id long, leaf long, score double"
+_FOUND = pa.schema({"query_id": "int64", "vec_id": "int64", "leaf": "int64", "depth": "double", "score": "double"})
+_TILE = ["pack", "row_part"]
 _QUERIES_PER_STEP = 256
 _LLOYD_STEPS = 10
 _MAX_DEPTH = 32
 _WIDENING = 1.1
+_DEPTH_STEPS = 256
 # Far more than the relative error of a matrix product.
 _ROUNDING = 1e-12
 
 
 @dataclass(frozen=True)
 class _Node:
-    """An inner node. Each child is a node or the number of a leaf, with a centre and a ``reach`` beyond it."""
+    """An inner node. Each child is a node or the number of a leaf, and has a centre."""
 
     centres: np.ndarray
-    reach: np.ndarray
     children: list[_Node | int]
+    # Where its children stand in the list of all the tree's branches.
+    first_branch: int
+
+
+class Effort(NamedTuple):
+    """How many ``leaves`` a query visits, the share of each that it searches, and about what share of all that is."""
+
+    leaves: int
+    depth: float
+    scanned: float
+
+
+def _reach(counts: np.ndarray, variances: np.ndarray) -> np.ndarray:
+    """In any one direction, the farthest of n scattered points lies about √(2 ln n) deviations out."""
+    return np.sqrt(2 * np.log(counts) * variances)
+
+
+def _promises(queries: np.ndarray, centres: np.ndarray, reach: np.ndarray) -> np.ndarray:
+    """The largest inner product that each query can expect of each cluster."""
+    return queries @ centres.T + np.hypot.reduce(queries, axis=1, keepdims=True, initial=0) * reach
 
 
 def _nearest_centre(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -63,7 +91,7 @@ class KMeansTree:
 
     def __init__(self, sample: np.ndarray, branching: int, leaf_size: int) -> None:
         self.dimensions, self.leaves = sample.shape[1], 0
-        random = np.random.default_rng(0)
+        random, branches = np.random.default_rng(0), []
 
         def grow(vectors: np.ndarray, depth: int) -> _Node:
             clusters = _cluster(vectors, min(branching, math.ceil(len(vectors) / leaf_size)), random)
@@ -74,11 +102,14 @@ class KMeansTree:
                 else:
                     children.append(self.leaves)
                     self.leaves += 1
-            # In any one direction, the farthest of n scattered points lies about √(2 ln n) deviations out.
-            reach = [math.sqrt(2 * math.log(len(cluster)) * cluster.var(axis=0).mean()) for cluster in clusters]
-            return _Node(np.array([cluster.mean(axis=0) for cluster in clusters]), np.array(reach), children)
+            centres = np.array([cluster.mean(axis=0) for cluster in clusters])
+            reach = np.array([_reach(len(cluster), cluster.var(axis=0).mean()) for cluster in clusters])
+            branches.extend(zip(centres, reach, children, strict=True))
+            return _Node(centres, children, len(branches) - len(children))
 
         self._root = grow(np.unique(sample, axis=0), 1)
+        centres, reach, self._branches = zip(*branches, strict=True)
+        self._centres, self._reach = np.array(centres), np.array(reach)
 
     def assign(self, vectors: np.ndarray) -> np.ndarray:
         """The leaf that each vector reaches by always following the nearest centre."""
@@ -92,19 +123,21 @@ class KMeansTree:
                 pending += [(node.children[child], rows[nearest == child]) for child in np.unique(nearest)]
         return leaves
 
-    def best_bins(self, query: np.ndarray) -> Iterator[int]:
-        """All leaves, always continuing with the branch that promises the largest inner product."""
-        queue: list[tuple[float, int, _Node | int]] = [(0.0, 0, self._root)]
-        length, pushed = math.hypot(*query), 0
-        while queue:
-            *_, node = heapq.heappop(queue)
+    def best_bins(self, queries: np.ndarray) -> Iterator[Iterator[int]]:
+        """For each query all leaves, always continuing with the branch that promises the largest inner product."""
+        return (self._traverse(row.tolist()) for row in -_promises(queries, self._centres, self._reach))
+
+    def _traverse(self, priorities: list[float]) -> Iterator[int]:
+        queue, node = [], self._root
+        while True:
             if isinstance(node, int):
                 yield node
-                continue
-            promises = node.centres @ query + length * node.reach
-            for promise, child in zip(promises.tolist(), node.children, strict=True):
-                pushed += 1
-                heapq.heappush(queue, (-promise, pushed, child))
+            else:
+                for branch in range(node.first_branch, node.first_branch + len(node.children)):
+                    heapq.heappush(queue, (priorities[branch], branch))
+            if not queue:
+                return
+            node = self._branches[heapq.heappop(queue)[1]]
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -129,20 +162,58 @@ def _first_copies(vectors: np.ndarray, count: int) -> np.ndarray:
     return np.sort(order[expand(runs(vector[order])[1])[1] < count])
 
 
-def _search_rows(queries: pa.Table, rows: pa.Table, k: int, dimensions: int) -> Iterator[pa.RecordBatch]:
-    """Each query's best ``k`` among the rows of its ``leaves``, or among all rows if it has no such column."""
+def _grow_twigs(rows: pa.Table, dimensions: int, branching: int, twig_size: int) -> pa.Table:
+    """A tile's rows with their ``twig``, from a further tree under each of its leaves."""
     rows = rows.sort_by([("leaf", "ascending"), ("vec_id", "ascending")])
+    vectors, twigs = _matrix(rows, dimensions), np.zeros(len(rows), np.int64)
+    for start, size in zip(*runs(rows["leaf"].to_numpy()), strict=True):
+        own = vectors[start : start + size]
+        within = KMeansTree(own, branching, twig_size).assign(own) if size > twig_size else 0
+        twigs[start : start + size] = start + within
+    return rows.append_column("twig", pa.array(twigs))
+
+
+class _Twigs:
+    """The twigs of a tile whose rows are sorted by twig, and so by leaf."""
+
+    def __init__(self, rows: pa.Table, vectors: np.ndarray) -> None:
+        starts, self._sizes = runs(rows["twig"].to_numpy())
+        self.leaf, self.of_row = rows["leaf"].to_numpy()[starts], expand(self._sizes)[0]
+        self._centres = np.add.reduceat(vectors, starts) / self._sizes[:, None]
+        spread = np.square(vectors - self._centres[self.of_row]).mean(axis=1)
+        self._reach = _reach(self._sizes, np.add.reduceat(spread, starts) / self._sizes)
+
+    def depths(self, queries: np.ndarray, k: int) -> np.ndarray:
+        """By query and twig: the share of the leaf's rows in twigs that promise more, or 0 if those are k at most."""
+        _, family, twigs = np.unique(self.leaf, return_inverse=True, return_counts=True)
+        totals, promises = np.bincount(family, self._sizes), _promises(queries, self._centres, self._reach)
+        order = np.lexsort((-promises, np.broadcast_to(family, promises.shape)))
+        ahead = np.cumsum(self._sizes[order], axis=1) - self._sizes[order] - np.repeat(totals.cumsum() - totals, twigs)
+        np.put_along_axis(promises, order, (ahead > k) * ahead / totals[family], axis=1)
+        return promises
+
+
+def _search_rows(queries: pa.Table, rows: pa.Table, k: int, dimensions: int, depth: float) -> Iterator[pa.RecordBatch]:
+    """Each query's best ``k`` down to some ``depth`` of its ``leaves``, or among all rows if it has no such column."""
+    if not len(rows):
+        return
+    rows = rows.sort_by([("twig", "ascending"), ("vec_id", "ascending")])
     vectors = _matrix(rows, dimensions)
+    twigs = _Twigs(rows, vectors)
     # Ties go to the smaller id, so later copies of a vector cannot be in any answer.
     useful = _first_copies(vectors, k + 1)
-    vectors, vec_id, leaf = vectors[useful], rows["vec_id"].to_numpy()[useful], rows["leaf"].to_numpy()[useful]
-    for some in queries.to_batches(_QUERIES_PER_STEP) if len(rows) else ():
+    vectors, vec_id, twig = vectors[useful], rows["vec_id"].to_numpy()[useful], twigs.of_row[useful]
+    for some in queries.to_batches(_QUERIES_PER_STEP):
         asked, query_id = _matrix(some, dimensions), some["vec_id"].to_numpy()
+        depths = twigs.depths(asked, k)
         if "leaves" in some.column_names:
             scores = np.full((len(asked), len(vectors)), -np.inf)
             visitor, visited = pc.list_parent_indices(some["leaves"]).to_numpy(), some["leaves"].flatten().to_numpy()
-            for start, size in zip(*runs(leaf), strict=True):
-                visitors = visitor[visited == leaf[start]]
+            visits = np.zeros((max(visited.max(), twigs.leaf[-1]) + 1, len(asked)), bool)
+            visits[visited, visitor] = True
+            visits = visits[twigs.leaf] & (depths.T < depth)
+            for start, size in zip(*runs(twig), strict=True):
+                visitors = visits[twig[start]]
                 scores[visitors, start : start + size] = asked[visitors] @ vectors[start : start + size].T
         else:
             scores = asked @ vectors.T
@@ -155,8 +226,17 @@ def _search_rows(queries: pa.Table, rows: pa.Table, k: int, dimensions: int) ->
         query, row = np.nonzero((scores >= bar[:, None]) & (scores > -np.inf))
         score = (asked[query] * vectors[row]).sum(axis=1)
         best = np.lexsort((vec_id[row], -score, query))[expand(runs(query)[1])[1] < k]
-        columns = [query_id[query[best]], vec_id[row[best]], leaf[row[best]], score[best]]
-        yield pa.record_batch(columns, ["query_id", "vec_id", "leaf", "score"])
+        query, row = query[best], row[best]
+        columns = [query_id[query], vec_id[row], twigs.leaf[twig[row]], depths[query, twig[row]], score[best]]
+        yield pa.record_batch(columns, _FOUND)
+
+
+def _widening(limit: int) -> list[int]:
+    """Numbers from 1 to the limit, each about a tenth more than the last."""
+    steps = [1]
+    while steps[-1] < limit:
+        steps.append(min(limit, math.ceil(steps[-1] * _WIDENING)))
+    return steps
 
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:
@@ -170,15 +250,15 @@ def _file_under_leaves(batches: Batches, tree: KMeansTree) -> Batches:
 
 
 def _plan_visits(
-    batches: Batches, tree: KMeansTree, sizes: np.ndarray, packs: np.ndarray, visits: int, k: int
+    batches: Batches, tree: KMeansTree, sizes: list[int], packs: np.ndarray, visits: int, k: int
 ) -> Batches:
     """One row for each query and pack, with the leaves that it visits there."""
     for batch in batches:
         for start in range(0, len(batch), _QUERIES_PER_STEP):
             some, visited = batch.slice(start, _QUERIES_PER_STEP), []
-            for number, query in enumerate(_matrix(some, tree.dimensions)):
+            for number, leaves in enumerate(tree.best_bins(_matrix(some, tree.dimensions))):
                 seen = 0
-                for count, leaf in enumerate(tree.best_bins(query), 1):
+                for count, leaf in enumerate(leaves, 1):
                     visited.append(number * tree.leaves + leaf)
                     seen += sizes[leaf]
                     if count >= visits and seen > k:
@@ -191,34 +271,48 @@ def _plan_visits(
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """A tree, and the stored ``rows`` of ``vec_id``, ``embedding`` and ``leaf``. See :func:`build_index`."""
+    """The top of a tree, and the stored ``rows`` with their ``leaf`` and ``twig``. See :func:`build_index`.
+
+    Neighbouring small leaves are shipped together, and ``packs`` says with which. A crowded pack has ``row_parts``.
+    """
 
     tree: KMeansTree
     rows: DataFrame
     leaf_sizes: np.ndarray
+    packs: np.ndarray
+    row_parts: np.ndarray
 
     def brute_force(self, queries: pa.Table, k: int) -> DataFrame:
         """The exact answers to a few queries, from one pass over all rows."""
         dimensions = self.tree.dimensions
 
-        def search_all(batches: Batches) -> Batches:
-            for batch in batches:
-                yield from _search_rows(queries, pa.Table.from_batches([batch]), k, dimensions)
-
-        return _ranked(self.rows.mapInArrow(search_all, _FOUND), k)
-
-    def calibrate(self, queries: pa.Table, k: int, recall: float) -> int:
-        """How many leaves a query must visit for the recall to be ``recall`` with two standard errors to spare."""
-        answers = self.brute_force(queries, k).groupBy("query_id").agg(F.collect_list("leaf")).collect()
-        vectors = dict(zip(queries["vec_id"].to_pylist(), _matrix(queries, self.tree.dimensions), strict=True))
-        turns = [np.argsort(list(self.tree.best_bins(vectors[query])))[leaves] for query, leaves in sorted(answers)]
-        visits = 1
-        while turns and visits < self.tree.leaves:
-            found = np.array([np.mean(turn < visits) for turn in turns])
-            if found.mean() - 2 * found.std() / math.sqrt(len(found)) >= recall:
-                break
-            visits = math.ceil(visits * _WIDENING)
-        return visits
+        def search_all(rows: pa.Table) -> pa.Table:
+            return pa.Table.from_batches(_search_rows(queries, rows, k, dimensions, 1.0), _FOUND)
+
+        return _ranked(self.rows.groupBy(*_TILE).applyInArrow(search_all, from_arrow_schema(_FOUND)), k)
+
+    def calibrate(self, queries: pa.Table, k: int, recall: float) -> Effort:
+        """The least effort at which the recall is ``recall`` with two standard errors to spare."""
+        answers = self.brute_force(queries, k).toArrow()
+        if not len(answers):
+            return Effort(1, 1.0, 0.0)
+        asker = pc.index_in(answers["query_id"], queries["vec_id"].combine_chunks()).to_numpy()
+        routes = np.array([list(leaves) for leaves in self.tree.best_bins(_matrix(queries, self.tree.dimensions))])
+        turns, depths = np.argsort(routes)[asker, answers["leaf"].to_numpy()], answers["depth"].to_numpy()
+        asked, sizes = np.unique(asker), self.leaf_sizes[routes]
+
+        def suffices(effort: Effort) -> bool:
+            is_found = (turns < effort.leaves) & (depths < effort.depth)
+            found = np.bincount(asker, is_found)[asked] / np.bincount(asker)[asked]
+            return found.mean() - 2 * found.std() / math.sqrt(len(found)) >= recall
+
+        shares = [step / _DEPTH_STEPS for step in _widening(_DEPTH_STEPS)]
+        scanned = {depth: np.minimum(sizes, depth * sizes + k).mean(axis=0).cumsum() for depth in shares}
+        efforts = (
+            Effort(leaves, depth, scanned[depth][leaves - 1] / self.leaf_sizes.sum())
+            for leaves, depth in product(_widening(self.tree.leaves), reversed(shares))
+        )
+        return next(filter(suffices, sorted(efforts, key=lambda effort: effort.scanned)))
 
     def search(
         self, queries: DataFrame, k: int, recall: float = 0.95, calibration_queries: int = 256, tile_rows: int = 8192
@@ -230,54 +324,45 @@ class VectorIndex:
 
         Args:
             recall: The share of the true answers to find, as measured on ``calibration_queries`` of the queries.
-            tile_rows: About how many rows, and how many queries, meet in one task.
+            tile_rows: About how many queries one task answers from its rows.
 
         Returns:
             ``query_id``, ``rank`` from 1, ``vec_id``, and the inner product in double precision as ``score``.
         """
         queries, dimensions = _usable(queries), self.tree.dimensions
-        visits = self.calibrate(draw(queries, "vec_id", calibration_queries).toArrow(), k, recall)
-        # Neighbouring small leaves are shipped together as a pack.
-        packs = np.empty(self.tree.leaves, np.int64)
-        for pack, leaves in enumerate(chunks(self.leaf_sizes, tile_rows)):
-            packs[leaves] = pack
-        plan = partial(_plan_visits, tree=self.tree, sizes=self.leaf_sizes, packs=packs, visits=visits, k=k)
+        effort = self.calibrate(draw(queries, "vec_id", calibration_queries).toArrow(), k, recall)
+        sizes, depth = self.leaf_sizes.tolist(), effort.depth
+        plan = partial(_plan_visits, tree=self.tree, sizes=sizes, packs=self.packs, visits=effort.leaves, k=k)
         planned = store(queries.mapInArrow(plan, "vec_id long, embedding array<double>, pack long, leaves array<long>"))
 
         def search_tile(asking: pa.Table, rows: pa.Table) -> pa.Table:
-            schema = pa.schema({"query_id": "int64", "vec_id": "int64", "leaf": "int64", "score": "double"})
-            return pa.Table.from_batches(_search_rows(asking, rows, k, dimensions), schema)
+            return pa.Table.from_batches(_search_rows(asking, rows, k, dimensions, depth), _FOUND)
 
-        sides = self._tiles(planned, packs, tile_rows)
-        asking, rows = (side.groupBy("pack", "row_part", "query_part") for side in sides)
-        found = asking.cogroup(rows).applyInArrow(search_tile, _FOUND)
+        asking, rows = (side.groupBy(*_TILE, "query_part") for side in self._tiles(planned, tile_rows))
+        found = asking.cogroup(rows).applyInArrow(search_tile, from_arrow_schema(_FOUND))
         return _ranked(found, k).select("query_id", "rank", "vec_id", "score")
 
-    def _tiles(self, planned: DataFrame, packs: np.ndarray, tile_rows: int) -> tuple[DataFrame, DataFrame]:
-        """Cut each pack's rows and its queries into parts, and repeat each part for every part of the other."""
-        asked = dict(planned.groupBy("pack").count().collect())
-        held = np.bincount(packs, self.leaf_sizes)
-        parts = [
-            (leaf, pack, max(1, round(held[pack] / tile_rows)), math.ceil(asked[pack] / tile_rows))
-            for leaf, pack in enumerate(packs.tolist())
-            if pack in asked
-        ]
-        by_leaf = literal_rows(planned.sparkSession, parts, "leaf long, pack long, row_parts long, query_parts long")
+    def _tiles(self, planned: DataFrame, tile_rows: int) -> tuple[DataFrame, DataFrame]:
+        """Cut each pack's queries into parts like its rows, and repeat each part for every part of the other."""
+        asked = planned.groupBy("pack").count().collect()
+        parts = [(pack, self.row_parts[pack], math.ceil(count / tile_rows)) for pack, count in asked]
+        by_pack = F.broadcast(literal_rows(planned.sparkSession, parts, "pack long, row_parts long, query_parts long"))
 
         def cut(rows: DataFrame, own: str, other: str) -> DataFrame:
             every_part = F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1))
-            parted = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), f"{own}s")).withColumn(other, every_part)
+            parted = rows.join(by_pack, "pack").withColumn(own, _part_of(f"{own}s")).withColumn(other, every_part)
             # Both sides descend from one table, and cogroup needs their columns to be told apart.
             return parted.toDF(*parted.columns).drop("row_parts", "query_parts")
 
-        return (
-            cut(planned.join(F.broadcast(by_leaf.drop("leaf").distinct()), "pack"), "query_part", "row_part"),
-            cut(self.rows.join(F.broadcast(by_leaf), "leaf"), "row_part", "query_part"),
-        )
+        return cut(planned, "query_part", "row_part"), cut(self.rows, "row_part", "query_part")
+
+
+def _part_of(parts: str) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), parts)
 
 
 def build_index(
-    vectors: DataFrame, branching: int = 16, leaf_size: int = 32, sample_values: int = 1 << 21
+    vectors: DataFrame, branching: int = 16, leaf_size: int = 32, sample_values: int = 1 << 21, tile_rows: int = 8192
 ) -> VectorIndex:
     """File every ``embedding`` under a leaf of a k-means tree.
 
@@ -286,19 +371,31 @@ def build_index(
     one count once, with their greatest vector. Other columns are ignored, and an empty index finds nothing.
 
     Args:
-        sample_values: The tree is fitted on as many vectors as hold this many components, which also bounds
-            its size. The default is 32,768 vectors of 64 dimensions.
-        leaf_size: A node with more vectors of the sample than this is split.
+        sample_values: The top of the tree is fitted on as many vectors as hold this many components, which also
+            bounds its size. The default is 32,768 vectors of 64 dimensions.
+        leaf_size: A node with more vectors than this is split: at the top by the sample, and below by all its rows.
+        tile_rows: About how many rows one task holds. A leaf with more is divided by hash, and each part grows twigs.
     """
     vectors = _usable(vectors)
     dimensions = vectors.agg(F.max(F.size("embedding"))).first()[0] or 1
     sample = _matrix(draw(vectors, "vec_id", max(1, sample_values // dimensions)).toArrow(), dimensions)
     tree = KMeansTree(sample if len(sample) else np.zeros((1, 1)), branching, leaf_size)
-    filed = vectors.mapInArrow(partial(_file_under_leaves, tree=tree), _FILED)
-    rows, leaf_sizes = store(filed), np.zeros(tree.leaves, np.int64)
-    for leaf, size in rows.groupBy("leaf").count().collect():
+    filed = store(vectors.mapInArrow(partial(_file_under_leaves, tree=tree), _FILED))
+    leaf_sizes, packs = np.zeros(tree.leaves, np.int64), np.empty(tree.leaves, np.int64)
+    for leaf, size in filed.groupBy("leaf").count().collect():
         leaf_sizes[leaf] = size
-    return VectorIndex(tree, rows, leaf_sizes)
+    for pack, leaves in enumerate(chunks(leaf_sizes, tile_rows)):
+        packs[leaves] = pack
+    row_parts = np.maximum(np.rint(np.bincount(packs, leaf_sizes) / tile_rows), 1).astype(np.int64)
+
+    places = zip(range(tree.leaves), packs, row_parts[packs], strict=True)
+    by_leaf = F.broadcast(literal_rows(vectors.sparkSession, places, "leaf long, pack long, row_parts long"))
+    tiles = filed.join(by_leaf, "leaf").select(*filed.columns, "pack", _part_of("row_parts").alias("row_part"))
+    schema = f"{_FILED}, pack long, row_part long, twig long"
+    grown = tiles.groupBy(*_TILE).applyInArrow(lambda tile: _grow_twigs(tile, dimensions, branching, leaf_size), schema)
+    rows = store(grown)
+    release(filed)
+    return VectorIndex(tree, rows, leaf_sizes, packs, row_parts)
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,7 @@ def with_a_crowd(random):
 def test_the_calibrated_recall_holds_for_all_queries(spark, draw):
     vectors = draw(np.random.default_rng(1))
     table = embeddings(spark, enumerate(vectors.tolist()))
-    index = build_index(table, sample_values=16 * 2000)
+    index = build_index(table, sample_values=16 * 2000, tile_rows=300)
     found = rows(index.search(table.where(F.col("vec_id") % 8 == 0), k=10, calibration_queries=100, tile_rows=300))
     assert len(found) == 5000 and recall(found, vectors, 10) >= 0.93
 
@@ -53,7 +53,18 @@ def test_the_calibrated_recall_holds_for_all_queries(spark, draw):
 def test_clustered_vectors_need_few_visits_and_more_for_a_higher_recall(spark):
     table = embeddings(spark, enumerate(clustered(np.random.default_rng(1)).tolist()))
     index, queries = build_index(table), table.where(F.col("vec_id") < 100).toArrow()
-    assert index.calibrate(queries, 10, 0.5) < index.calibrate(queries, 10, 0.95) < index.tree.leaves / 10
+    low, high = (index.calibrate(queries, 10, wanted).leaves for wanted in (0.5, 0.95))
+    assert low < high < index.tree.leaves / 10
+
+
+def test_the_share_that_is_scanned_falls_as_the_table_outgrows_the_sample(spark):
+    vectors, scanned = np.random.default_rng(1).normal(size=(32_000, 8)), []
+    for size in (1000, 32_000):
+        table = embeddings(spark, enumerate(vectors[:size].tolist()))
+        index = build_index(table, sample_values=8 * 500)
+        scanned.append(index.calibrate(table.where(F.col("vec_id") < 100).toArrow(), 10, 0.95).scanned)
+    found = rows(index.search(table.where(F.col("vec_id") % 40 == 0), k=10, calibration_queries=100))
+    assert scanned[1] < scanned[0] / 3 and len(found) == 8000 and recall(found, vectors, 10) >= 0.93
 
 
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
