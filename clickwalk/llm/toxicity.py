@@ -1,23 +1,19 @@
-"""Scoring texts for toxicity with a support vector machine on a subsequence string kernel.
+"""Scoring texts for toxicity with support vector machines on subsequence string kernels.
 
-The gap-weighted subsequence kernel (Lodhi et al., "Text Classification using String Kernels", 2002) puts "idiot"
-close to "idxiot" and "idiiot", with which it has few n-grams in common. The Nyström method approximates it on a
-few hundred landmark words, which makes the machine a linear one.
+Labels say that a sentence is toxic, not which part makes it so. A sentence is therefore a bag of parts (Andrews et al.,
+"Support Vector Machines for Multiple-Instance Learning", 2002): no part of a clean sentence may score high, and one
+part of a toxic sentence, its *witness*, must. One machine takes words for the parts and compares their letters. A
+second learns from the toxic texts that no word explains. Its parts are all windows of a few words, so it finds insults
+that are made of harmless ones. See :mod:`clickwalk.llm.string_kernels` for both kernels.
 
-Labels say that a sentence is toxic, not which word makes it so. A sentence is therefore a bag of words (Andrews
-et al., "Support Vector Machines for Multiple-Instance Learning", 2002): no word of a clean sentence may score
-high, and one word of a toxic sentence, its witness, must.
-
-The machine is fitted on a bounded sample of the labelled texts. The corpus is then scored in one pass, without a
+The machines are fitted on a bounded sample of the labelled texts. The corpus is then scored in one pass, without a
 shuffle, and each text gets the score of its worst sentence.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import islice
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,141 +21,50 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickwalk.llm.arrays import (
-    WordMemo,
-    byte_view,
-    chunks,
-    expand,
-    offsets_of,
-    runs,
-    scramble,
-    split_words,
-    text_chunks,
-)
+from clickwalk.llm.arrays import WordMemo, byte_view, hash_words, offsets_of, runs, split_words, text_chunks
 from clickwalk.llm.frames import draw, share
+from clickwalk.llm.string_kernels import UNLIKE_ANY, Machine, PhraseKernel, SubsequenceKernel
 
 # The score from which a document is rejected.
 TOXIC_FROM = 0.7
 
-_BATCH_BYTES = 8 << 20
-
-# An occurrence is sorted as one number: the hash of its subsequence, then its word, then its gaps.
-_GAP_BITS, _WORD_BITS = 3, 13
-_LOW_BITS = _GAP_BITS + _WORD_BITS
-# A word is at least its two end marks, so the words of a chunk can be numbered in _WORD_BITS.
-_CHUNK_LETTERS = 1 << 12
-_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-
-# Longer runs of letters are read in pieces.
+_BATCH_BYTES = 4 << 20
+# Longer runs of letters are read in pieces that overlap by half.
 _LONGEST_WORD = 40
 _SENTENCE_END = r"[.!?]+\s+|\n"
 # The margin of a clean sentence, which is also given to one without words.
-_CLEAN = -1.0
+_CLEAN = UNLIKE_ANY
 _STEM_LENGTHS = (4, 5, 6, 7, _LONGEST_WORD)
 # The share of texts with an insult that are assumed to be labelled clean all the same.
 _LABEL_NOISE = 0.02
-_REFITS = 4
-# What one refit learns from, and how many of the sample's words are looked at again after the first.
-_NEW_CLEAN_WORDS, _MAX_WITNESSES, _MAX_MISSPELLINGS, _CONTENDERS = 1000, 3000, 1000, 50_000
+# A word whose texts are clean this often only keeps bad company, if that is so many nats likelier than an insult.
+_BAD_COMPANY, _DECISIVE = 0.2, 5.0
+# Texts of up to this many words may be alike without being copies of each other.
+_SENTENCE_WORDS = 24
 _NEWTON_STEPS = 25
-
-
-class Features(NamedTuple):
-    """Words as sparse unit vectors: the ``value`` of a ``subsequence`` (a hash) in a ``word`` (an index)."""
-
-    subsequence: np.ndarray
-    word: np.ndarray
-    value: np.ndarray
-
-
-class Expansion(NamedTuple):
-    """A weighted sum of words in the kernel's feature space, sorted by subsequence."""
-
-    subsequence: np.ndarray
-    weight: np.ndarray
+# The hash that stands for any word that is slipped into a phrase.
+_STRAY_WORD = 1
 
 
 @dataclass(frozen=True)
-class SubsequenceKernel:
-    """A normalised kernel over the subsequences of the given ``lengths``, with marks at both ends of a word.
+class Training:
+    """How the machines are fitted. Every witness in the sample takes part, and every word is scored in every refit.
 
-    Two words are similar if they share subsequences, which count for less with every letter that they skip.
-    An occurrence that skips g letters weighs ``decay ** g``, and nothing beyond ``max_gaps`` (at most 7).
+    Attributes:
+        landmarks: The rank of each kernel's approximation.
+        cost: The penalty on examples inside the margin.
+        refits: How often witnesses are chosen anew under the last machine.
+        hard_examples: How many of the clean parts that score highest join the fit at each refit.
+        misspellings: How many misspelt versions of the commonest witnesses are made up as further examples.
     """
 
-    lengths: tuple[int, ...] = (3, 4)
-    decay: float = 0.6
-    max_gaps: int = 2
-
-    def _chunk_features(self, words: pa.Array, sizes: np.ndarray) -> Features:
-        marked = "".join(f"^{word}$" for word in words.to_numpy(zero_copy_only=False))
-        letters = scramble(np.frombuffer(marked.encode("utf-32-le"), np.uint32))
-        letters = np.pad(letters, (0, max(self.lengths) + self.max_gaps))
-        word, place = expand(sizes)
-        room, tags = sizes[word] - place, word.astype(np.uint64) << _GAP_BITS
-
-        # Each entry stands for one pattern of gaps, at every starting letter: (letters spanned, hashes).
-        patterns, occurrences = [(1, letters[: len(word)])], []
-        for length in range(2, max(self.lengths) + 1):
-            patterns = [
-                (span, hashes * _ODD_MULTIPLIER + letters[span - 1 :][: len(word)])
-                for spanned, hashes in patterns
-                for span in range(spanned + 1, length + self.max_gaps + 1)
-            ]
-            if length in self.lengths:
-                occurrences += [
-                    (hashes << _LOW_BITS | tags | np.uint64(span - length))[room >= span] for span, hashes in patterns
-                ]
-        found = np.sort(np.concatenate(occurrences)).view(np.int64)
-        starts, _ = runs(found >> _GAP_BITS)
-        weights = (self.decay ** np.arange(1 << _GAP_BITS))[found & ((1 << _GAP_BITS) - 1)]
-        value, found = np.add.reduceat(weights, starts), found[starts]
-        word = (found >> _GAP_BITS) & ((1 << _WORD_BITS) - 1)
-        norms = np.sqrt(np.bincount(word, value * value))
-        return Features(found.view(np.uint64) >> _LOW_BITS, word, value / norms[word])
-
-    def _features(self, words: pa.Array) -> Iterator[tuple[slice, Features]]:
-        sizes = pc.utf8_length(words).to_numpy().astype(np.int64) + 2
-        for chunk in chunks(sizes, _CHUNK_LETTERS):
-            yield chunk, self._chunk_features(words[chunk], sizes[chunk])
-
-    def _sorted_features(self, words: pa.Array) -> Features:
-        parts = [features._replace(word=features.word + chunk.start) for chunk, features in self._features(words)]
-        nothing = Features(np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0))
-        columns = [np.concatenate(column) for column in zip(nothing, *parts, strict=True)]
-        order = np.argsort(columns[0], kind="stable")
-        return Features(*(column[order] for column in columns))
-
-    def matrix(self, words: pa.Array, landmarks: pa.Array) -> np.ndarray:
-        """The kernel between every word and every landmark."""
-        known, result = self._sorted_features(landmarks), np.zeros((len(words), len(landmarks)))
-        for chunk, features in self._features(words):
-            first, end = (np.searchsorted(known.subsequence, features.subsequence, side) for side in ("left", "right"))
-            own, other = expand(end - first)
-            other += first[own]
-            cells = features.word[own] * len(landmarks) + known.word[other]
-            products = np.bincount(cells, features.value[own] * known.value[other], result[chunk].size)
-            result[chunk] = products.reshape(result[chunk].shape)
-        return result
-
-    def expansion(self, landmarks: pa.Array, coefficients: np.ndarray) -> Expansion:
-        """The landmarks summed up, so that :meth:`apply` costs the same however many there are."""
-        features = self._sorted_features(landmarks)
-        starts, _ = runs(features.subsequence)
-        weights = np.add.reduceat(features.value * coefficients[features.word], starts)
-        # The last entry is where a search for any greater subsequence ends.
-        return Expansion(np.append(features.subsequence[starts], ~np.uint64(0)), np.append(weights, 0.0))
-
-    def apply(self, words: pa.Array, expansion: Expansion) -> np.ndarray:
-        """The same as ``matrix(words, landmarks) @ coefficients``."""
-        result = np.zeros(len(words))
-        for chunk, features in self._features(words):
-            starts, lengths = runs(features.subsequence)
-            distinct = features.subsequence[starts]
-            at = np.searchsorted(expansion.subsequence, distinct)
-            weights = np.repeat(expansion.weight[at] * (expansion.subsequence[at] == distinct), lengths)
-            result[chunk] = np.bincount(features.word, weights * features.value, len(result[chunk]))
-        return result
+    letters: SubsequenceKernel = SubsequenceKernel()
+    phrases: PhraseKernel = PhraseKernel()
+    landmarks: int = 512
+    cost: float = 10.0
+    refits: int = 4
+    hard_examples: int = 1000
+    misspellings: int = 1000
 
 
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -181,7 +86,9 @@ def _readings(tokens: pa.Array) -> tuple[pa.Array, np.ndarray]:
     apart = pc.ascii_trim_whitespace(pc.replace_substring_regex(pc.utf8_lower(tokens), r"[^\pL\pM]+", " "))
     together = pc.if_else(pc.match_substring(apart, " "), pc.replace_substring(apart, " ", ""), "")
     both = pc.binary_join_element_wise(apart, together, " ")
-    return split_words(pc.replace_substring_regex(both, f"([^ ]{{{_LONGEST_WORD}}})", r"\1 "))
+    half = f"[^ ]{{{_LONGEST_WORD // 2}}}"
+    with_shifted = pc.replace_substring_regex(both, f"{half}({half}[^ ]+)", r"\0 \1")
+    return split_words(pc.replace_substring_regex(with_shifted, half * 2, r"\0 "))
 
 
 def _greatest(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -191,36 +98,18 @@ def _greatest(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.maximum(result, _CLEAN)
 
 
-class InsultModel:
-    """Scores texts from 0 to 1, by a logistic curve over the margin of their worst sentence."""
-
-    def __init__(self, kernel: SubsequenceKernel, expansion: Expansion, bias: float, curve: np.ndarray) -> None:
-        self._kernel, self._expansion, self._bias, self._curve = kernel, expansion, bias, curve
-        self._token_margins = WordMemo(self._margins, max_bytes=32 << 20)
-
-    def _margins(self, tokens: pa.Array) -> pa.Array:
-        words, counts = _readings(tokens)
-        return pa.array(_greatest(self._kernel.apply(words, self._expansion) + self._bias, counts))
-
-    def score(self, texts: pa.Array) -> np.ndarray:
-        """How likely each text is to be toxic."""
-        tokens, counts = _tokens(texts)
-        margins = _greatest(self._token_margins(tokens).to_numpy(), counts)
-        return _logistic(np.polyval(self._curve, margins))
-
-
 @dataclass(frozen=True)
-class _Sample:
-    """Labelled texts as one entry per occurrence of a ``word`` of the ``vocabulary``, in reading order."""
+class _Reading:
+    """Texts as one entry per occurrence of a ``word`` of the ``vocabulary``, in reading order."""
 
     vocabulary: pa.Array
     word: np.ndarray
     sentence: np.ndarray
     text: np.ndarray
-    is_toxic: np.ndarray
+    n_texts: int
 
     @classmethod
-    def of(cls, texts: pa.Array, is_toxic: np.ndarray) -> _Sample:
+    def of(cls, texts: pa.Array) -> _Reading:
         sentences = pc.split_pattern_regex(texts, _SENTENCE_END)
         tokens, token_counts = _tokens(sentences.flatten())
         tokens = tokens.dictionary_encode()
@@ -230,58 +119,125 @@ class _Sample:
         lengths = np.diff(readings.offsets.to_numpy()[offsets_of(token_counts)])
         sentence = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
         text = pc.list_parent_indices(sentences).to_numpy().astype(np.int32)[sentence]
-        return cls(words.dictionary, readings.flatten().to_numpy(), sentence, text, is_toxic)
+        return cls(words.dictionary, readings.flatten().to_numpy(), sentence, text, len(texts))
+
+    def hashed(self) -> np.ndarray:
+        """Each entry's word as a hash."""
+        return hash_words(self.vocabulary)[self.word]
+
+    def worst(self, margins: np.ndarray, entries: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """Each text's greatest margin, given those of all entries or of some ascending ones."""
+        return _greatest(margins, np.bincount(self.text[entries], minlength=self.n_texts))
+
+    def runs_of_words(self, length: int) -> np.ndarray:
+        """The hash of the so many words that end at each entry."""
+        hashes = words = self.hashed()
+        for back in range(1, length):
+            hashes = hashes + np.roll(words, back) * np.uint64(3**back)
+        return hashes
 
-    def _original_texts(self) -> np.ndarray:
+    def original_texts(self) -> np.ndarray:
         """Which texts are not mostly a copy of earlier ones, going by their word triples."""
-        triples = scramble(np.arange(len(self.vocabulary)))[self.word]
-        triples += np.roll(triples, 1) * np.uint64(3) + np.roll(triples, 2) * np.uint64(9)
+        triples = self.runs_of_words(3)
         order = np.argsort(triples)
         first = np.minimum.reduceat(order, runs(triples[order])[0])
-        new, total = (np.bincount(text, minlength=len(self.is_toxic)) for text in (self.text[first], self.text))
+        new, total = (np.bincount(text, minlength=self.n_texts) for text in (self.text[first], self.text))
         return 2 * new >= total
 
-    def suspicion(self) -> np.ndarray:
-        """A first guess at each word's margin, from how closely its beginnings go with the toxic label.
-
-        It is the log odds of "an insult" against "a word like any other", so it is positive only where
-        chance is no explanation.
-        """
-        counted = self._original_texts()[self.text]
-        pairs = np.sort(self.text[counted].astype(np.int64) << 32 | self.word[counted])
-        text, word = np.divmod(pairs[runs(pairs)[0]], 1 << 32)
-        by_chance = (np.count_nonzero(self.is_toxic[text]) + 1) / (len(text) + 2)
-        if_insult = 1 - _LABEL_NOISE * (1 - by_chance)
-        weight = np.where(self.is_toxic, np.log(if_insult / by_chance), np.log(_LABEL_NOISE))
-        best = np.full(len(self.vocabulary), -np.inf)
-        for length in _STEM_LENGTHS:
-            stem = pc.utf8_slice_codeunits(self.vocabulary, 0, length).dictionary_encode().indices.to_numpy()
-            pairs = np.sort(text << 32 | stem[word])
-            holder, held = np.divmod(pairs[runs(pairs)[0]], 1 << 32)
-            evidence = np.bincount(held, weight[holder], len(stem))[stem]
-            # A longer stem that speaks against the word overrules the shorter ones.
-            best = np.where(evidence < 0, evidence, np.maximum(best, evidence))
-        return best - np.log(len(self.vocabulary) + 1)
-
-    def witnesses(self, margins: np.ndarray, floor: float) -> np.ndarray:
-        """The worst word of each toxic sentence, the most frequent first.
-
-        The toxic sentences of a toxic text are those with a positive margin, and its worst if above ``floor``.
-        """
-        entries = np.flatnonzero(self.is_toxic[self.text] & (margins > floor)[self.word])
-        entries = entries[np.argsort(-margins[self.word[entries]], kind="stable")]
+    def witnesses(self, entries: np.ndarray, margins: np.ndarray) -> np.ndarray:
+        """Of some entries of toxic texts: the worst of each text, and of each sentence with a positive margin."""
+        order = np.argsort(-margins, kind="stable")
         in_sentences, in_texts = (
-            self.word[entries[np.unique(bag[entries], return_index=True)[1]]] for bag in (self.sentence, self.text)
+            order[np.unique(bag[entries[order]], return_index=True)[1]] for bag in (self.sentence, self.text)
         )
-        words, counts = np.unique(np.append(in_sentences[margins[in_sentences] > 0], in_texts), return_counts=True)
-        return words[np.argsort(-counts, kind="stable")]
+        return entries[np.append(in_sentences[margins[in_sentences] > 0], in_texts)]
+
+
+@dataclass(frozen=True)
+class _PhraseMachine:
+    """A machine over windows, and the ``endings`` of its witnesses. A window that ends otherwise is clean."""
+
+    machine: Machine
+    endings: np.ndarray
+
+    def text_margins(self, reading: _Reading) -> np.ndarray:
+        words = reading.hashed()
+        ends = np.flatnonzero(np.isin(words, self.endings))
+        return reading.worst(self.machine.margins(self.machine.kernel.windows(words, reading.sentence, ends)), ends)
+
+
+class InsultModel:
+    """Scores texts from 0 to 1, by a logistic curve over the margin of their worst sentence."""
+
+    def __init__(self, words: Machine, phrases: _PhraseMachine | None, curve: np.ndarray) -> None:
+        self._words, self._phrases, self._curve = words, phrases, curve
+        self._token_margins = WordMemo(self._margins, max_bytes=32 << 20)
+
+    def _margins(self, tokens: pa.Array) -> pa.Array:
+        words, counts = _readings(tokens)
+        return pa.array(_greatest(self._words.margins(words), counts))
+
+    def score(self, texts: pa.Array) -> np.ndarray:
+        """How likely each text is to be toxic."""
+        tokens, counts = _tokens(texts)
+        margins = _greatest(self._token_margins(tokens).to_numpy(), counts)
+        if self._phrases:
+            margins = np.maximum(margins, self._phrases.text_margins(_Reading.of(texts)))
+        return _logistic(np.polyval(self._curve, margins))
+
+
+def _distinct_pairs(text: np.ndarray, part: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    pairs = np.sort(text.astype(np.int64) << 32 | part)
+    return np.divmod(pairs[runs(pairs)[0]], 1 << 32)
+
+
+def _evidence(part: np.ndarray, is_toxic: np.ndarray, by_chance: float, parts: int) -> np.ndarray:
+    """For each part, given the labels of the texts that hold it: the log odds of "an insult" against "chance"."""
+    toxic, clean = (np.bincount(part[is_toxic == label], minlength=parts) for label in (True, False))
+    if_insult = 1 - _LABEL_NOISE * (1 - by_chance)
+    against_chance, against_company = (
+        toxic * np.log(if_insult / rate) + clean * np.log((1 - if_insult) / (1 - rate))
+        for rate in (by_chance, 1 - _BAD_COMPANY)
+    )
+    return np.where(against_company < -_DECISIVE, np.minimum(against_company, against_chance), against_chance)
+
+
+def _word_suspicion(sample: _Reading, is_toxic: np.ndarray, is_original: np.ndarray) -> np.ndarray:
+    """A first guess at each word's margin, from its beginnings. It is positive only where chance is no explanation."""
+    counted = is_original[sample.text]
+    text, word = _distinct_pairs(sample.text[counted], sample.word[counted])
+    by_chance = (np.count_nonzero(is_toxic[text]) + 1) / (len(text) + 2)
+    best = np.full(len(sample.vocabulary), -np.inf)
+    for length in _STEM_LENGTHS:
+        stem = pc.utf8_slice_codeunits(sample.vocabulary, 0, length).dictionary_encode().indices.to_numpy()
+        holder, held = _distinct_pairs(text, stem[word])
+        evidence = _evidence(held, is_toxic[holder], by_chance, len(stem))[stem]
+        # A longer stem that speaks against the word overrules the shorter ones.
+        best = np.where(evidence < 0, evidence, np.maximum(best, evidence))
+    return best - np.log(len(sample.vocabulary) + 1)
+
+
+def _phrase_suspicion(sample: _Reading, is_toxic: np.ndarray, counted: np.ndarray, kernel: PhraseKernel) -> np.ndarray:
+    """The same for the window of each entry of the toxic texts, from the runs of words in which it ends."""
+    in_toxic, in_counted = is_toxic[sample.text], counted[sample.text]
+    by_chance = (np.count_nonzero(in_toxic & in_counted) + 1) / (np.count_nonzero(in_counted) + 2)
+    best = np.full(np.count_nonzero(in_toxic), -np.inf)
+    for length in kernel.lengths:
+        hashes = sample.runs_of_words(length)
+        suspects = pc.unique(hashes[in_toxic])
+        run = pc.index_in(hashes, suspects).fill_null(-1).to_numpy()
+        run = np.where(sample.sentence == np.roll(sample.sentence, length - 1), run, -1)
+        holder, held = _distinct_pairs(*(column[in_counted & (run >= 0)] for column in (sample.text, run)))
+        evidence = _evidence(held, is_toxic[holder], by_chance, len(suspects) + 1)
+        best = np.maximum(best, evidence[run[in_toxic]])
+    return best - np.log(len(kernel.lengths) * len(sample.word) + 1) - _DECISIVE
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(values / 2)) / 2
 
 
-def _misspelt(words: pa.Array) -> pa.Array:
+def _misspelt(words: pa.Array, count: int) -> pa.Array:
     """The first words with each inner letter in turn left out, doubled, or preceded by a stray one."""
     variants = (
         word[:at] + instead + word[at + 1 :]
@@ -289,23 +245,12 @@ def _misspelt(words: pa.Array) -> pa.Array:
         for at in range(1, len(word) - 1)
         for instead in ("", 2 * word[at], f"_{word[at]}")
     )
-    return pa.array(islice(variants, _MAX_MISSPELLINGS), pa.string())
+    return pa.array(islice(variants, count), pa.string())
 
 
-def _fit_machine(kernels: np.ndarray, among_landmarks: np.ndarray, signs: np.ndarray, cost: float) -> np.ndarray:
-    """The landmarks' coefficients, then the bias, that minimise the squared hinge loss, by Newton's method."""
-    values, vectors = np.linalg.eigh(among_landmarks)
-    whitening = vectors[:, values > 1e-6] / np.sqrt(values[values > 1e-6])
-    features = np.column_stack([kernels @ whitening, np.ones(len(signs))])
-    inside_margin = np.ones(len(signs), bool)
-    for _ in range(_NEWTON_STEPS):
-        support = features[inside_margin]
-        ridge = np.eye(features.shape[1]) / (2 * cost)
-        weights = np.linalg.solve(support.T @ support + ridge, support.T @ (signs[inside_margin] - _CLEAN))
-        before, inside_margin = inside_margin, signs * (features @ weights + _CLEAN) < 1
-        if (before == inside_margin).all():
-            break
-    return np.append(whitening @ weights[:-1], weights[-1] + _CLEAN)
+def _most_frequent_first(items: np.ndarray) -> np.ndarray:
+    distinct, counts = np.unique(items, axis=0, return_counts=True)
+    return distinct[np.argsort(-counts, kind="stable")]
 
 
 def _fit_curve(margins: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
@@ -321,42 +266,75 @@ def _fit_curve(margins: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
     return curve
 
 
-def fit_insult_model(
-    texts: pa.Array, is_toxic: np.ndarray, kernel: SubsequenceKernel, landmarks: int, cost: float
-) -> InsultModel:
-    """Train on labelled sentences, or on longer texts whose sentences are labelled along the way.
-
-    Each refit takes the witnesses under the machine before it, and adds the clean words that it scored highest.
-    """
-    sample = _Sample.of(texts, is_toxic)
-    # Arrow would hold on to the memory of the split texts, which NumPy cannot reuse.
-    pa.default_memory_pool().release_unused()
-    words, contenders = sample.vocabulary, np.arange(len(sample.vocabulary))
-    margins, floor = sample.suspicion(), -np.log(len(words) + 1) / 2
+def _fit_words(
+    sample: _Reading, is_toxic: np.ndarray, margins: np.ndarray, training: Training
+) -> tuple[Machine, np.ndarray, np.ndarray]:
+    """The machine over words, from first guesses at their ``margins``; its margins; and those of misspelt insults."""
+    words, floor = sample.vocabulary, -np.log(len(sample.vocabulary) + 1) / 2
     is_clean = (np.bincount(sample.word[~is_toxic[sample.text]], minlength=len(words)) > 0) & (margins <= 0)
-    clean = np.random.default_rng(0).permutation(np.flatnonzero(is_clean))[:_NEW_CLEAN_WORDS]
-    for _ in range(_REFITS):
-        witnesses = words.take(sample.witnesses(np.where(is_clean, -np.inf, margins), floor)[:_MAX_WITNESSES])
-        disguised = _misspelt(witnesses)
+    all_clean = np.flatnonzero(is_clean)
+    clean = np.random.default_rng(0).permutation(all_clean)[: training.hard_examples]
+    for _ in range(training.refits):
+        entries = np.flatnonzero(is_toxic[sample.text] & (~is_clean & (margins > floor))[sample.word])
+        entries = sample.witnesses(entries, margins[sample.word[entries]])
+        witnesses = words.take(_most_frequent_first(sample.word[entries]))
+        disguised = _misspelt(witnesses, training.misspellings)
         disguised = disguised.filter(pc.invert(pc.is_in(disguised, words.filter(is_clean))))
-        chosen = pa.concat_arrays([witnesses[: landmarks * 2 // 3], words.take(clean)])[:landmarks]
-        kernels = kernel.matrix(pa.concat_arrays([witnesses, disguised, words.take(clean)]), chosen)
-        signs = np.repeat([1.0, -1.0], [len(witnesses) + len(disguised), len(clean)])
-        *coefficients, bias = _fit_machine(kernels, kernel.matrix(chosen, chosen), signs, cost)
-        expansion = kernel.expansion(chosen, np.array(coefficients))
-
-        margins, floor = np.full(len(words), _CLEAN), _CLEAN / 2
-        margins[contenders] = kernel.apply(words.take(contenders), expansion) + bias
-        contenders = contenders[np.argsort(-margins[contenders], kind="stable")][:_CONTENDERS]
-        by_margin = contenders[is_clean[contenders]]
-        hardest = by_margin[:_NEW_CLEAN_WORDS]
+        landmarks = pa.concat_arrays([witnesses[: training.landmarks * 2 // 3], words.take(clean)])
+        examples = pa.concat_arrays([witnesses, disguised, words.take(clean)])
+        signs = np.repeat([1.0, -1.0], [len(examples) - len(clean), len(clean)])
+        machine = Machine.fit(training.letters, examples, signs, landmarks[: training.landmarks], training.cost)
+
+        margins, floor = machine.margins(words), _CLEAN / 2
+        hardest = all_clean[np.argsort(-margins[all_clean], kind="stable")[: training.hard_examples]]
+        clean = np.append(hardest, np.setdiff1d(clean, hardest))
+    return machine, margins, machine.margins(disguised)
+
+
+def _fit_phrases(
+    sample: _Reading, is_toxic: np.ndarray, unexplained: np.ndarray, is_original: np.ndarray, training: Training
+) -> _PhraseMachine | None:
+    """The machine over windows, if the ``unexplained`` toxic texts share phrases beyond chance."""
+    kernel, entries = training.phrases, np.flatnonzero(unexplained[sample.text])
+    is_short = np.bincount(sample.text, minlength=sample.n_texts) <= _SENTENCE_WORDS
+    margins = _phrase_suspicion(sample, unexplained, (is_original | is_short) & (unexplained | ~is_toxic), kernel)
+    entries, margins, words = entries[margins > 0], margins[margins > 0], sample.hashed()
+    if not len(entries):
+        return None
+    endings, suspects = np.unique(words[entries]), kernel.windows(words, sample.sentence, entries)
+    harmless = np.flatnonzero(~is_toxic[sample.text] & np.isin(words, endings))
+    all_clean = _most_frequent_first(kernel.windows(words, sample.sentence, harmless))
+    clean = np.arange(min(len(all_clean), training.hard_examples))
+    for _ in range(training.refits):
+        witnesses = kernel.windows(words, sample.sentence, sample.witnesses(entries, margins))
+        # Without the words that happen to precede them, the phrases themselves make the best landmarks.
+        bare = _most_frequent_first(witnesses * (np.arange(kernel.width) >= kernel.max_gaps))
+        inner = range(kernel.max_gaps + 1, kernel.width)
+        interrupted = (np.insert(bare, at, _STRAY_WORD, axis=1)[:, 1:] for at in inner)
+        landmarks = np.concatenate([bare[: training.landmarks * 2 // 3], all_clean[clean]])
+        examples = np.concatenate([_most_frequent_first(witnesses), bare, *interrupted, all_clean[clean]])
+        signs = np.repeat([1.0, -1.0], [len(examples) - len(clean), len(clean)])
+        machine = Machine.fit(kernel, examples, signs, landmarks[: training.landmarks], training.cost)
+
+        margins = machine.margins(suspects)
+        hardest = np.argsort(-machine.margins(all_clean), kind="stable")[: training.hard_examples]
         clean = np.append(hardest, np.setdiff1d(clean, hardest))
+    return _PhraseMachine(machine, endings)
 
+
+def fit_insult_model(texts: pa.Array, is_toxic: np.ndarray, training: Training) -> InsultModel:
+    """Train on labelled sentences, or on longer texts whose sentences are labelled along the way."""
+    sample = _Reading.of(texts)
+    # Arrow would hold on to the memory of the split texts, which NumPy cannot reuse.
+    pa.default_memory_pool().release_unused()
+    is_original = sample.original_texts()
+    words, by_word, disguised = _fit_words(sample, is_toxic, _word_suspicion(sample, is_toxic, is_original), training)
+    margins = sample.worst(by_word[sample.word])
+    if phrases := _fit_phrases(sample, is_toxic, is_toxic & (margins <= 0), is_original, training):
+        margins = np.maximum(margins, phrases.text_margins(sample))
     # The disguised insults count as sentences of their own, so that the curve puts them on the toxic side.
-    text_margins = _greatest(margins[sample.word], np.bincount(sample.text, minlength=len(texts)))
-    all_margins = np.append(text_margins, kernel.apply(disguised, expansion) + bias)
-    curve = _fit_curve(all_margins, np.append(is_toxic, np.ones(len(disguised), bool)))
-    return InsultModel(kernel, expansion, bias, curve)
+    curve = _fit_curve(np.append(margins, disguised), np.append(is_toxic, np.ones(len(disguised), bool)))
+    return InsultModel(words, phrases, curve)
 
 
 def _training_sample(docs: DataFrame, labels: DataFrame, max_texts: int, max_bytes: int) -> pa.Table:
@@ -383,9 +361,7 @@ def train_toxicity(
     labels: DataFrame,
     max_texts: int = 5000,
     max_bytes: int = 12 << 20,
-    landmarks: int = 512,
-    cost: float = 10.0,
-    kernel: SubsequenceKernel = SubsequenceKernel(),
+    training: Training = Training(),
 ) -> InsultModel:
     """Learn from the sentences or longer texts in ``docs`` that ``labels`` (``doc_id``, ``toxic``) covers.
 
@@ -396,11 +372,9 @@ def train_toxicity(
     Args:
         max_texts: The most texts of each class to learn from. Only their ids are broadcast.
         max_bytes: The most text of each class to learn from. Texts are taken whole or not at all.
-        landmarks: The rank of the kernel's approximation.
-        cost: The penalty on examples inside the margin.
     """
     sample = _training_sample(docs, labels, max_texts, max_bytes)
-    return fit_insult_model(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), kernel, landmarks, cost)
+    return fit_insult_model(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), training)
 
 
 def toxicity_score(spark: SparkSession, text: Column | str, model: InsultModel) -> Column:

@@ -4,12 +4,15 @@ import math
 from collections import Counter
 from itertools import combinations
 from random import Random
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from clickwalk.llm.toxicity import SubsequenceKernel, toxicity_score, train_toxicity
+from clickwalk.llm.arrays import scramble
+from clickwalk.llm.string_kernels import Machine, PhraseKernel, SubsequenceKernel
+from clickwalk.llm.toxicity import Training, fit_insult_model, toxicity_score, toxicity_scores, train_toxicity
 from clickwalk.sources.literals import literal_rows
 from tests.builders import rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
@@ -33,7 +36,7 @@ def model(spark):
     toxic = [f"{prose(random, 5)} {INSULTS[number % 3]} {prose(random, 6)}" for number in range(60)]
     texts = [*enumerate(clean + toxic), (0, clean[0]), (None, toxic[0]), (-1, None), (-2, ""), (-3, toxic[1])]
     marks = [(number, int(number >= 300)) for number in range(360)] + [(-1, 1), (-2, 0), (-3, None), (None, 1), (0, 0)]
-    return train_toxicity(documents(spark, texts), labels(spark, marks), landmarks=128)
+    return train_toxicity(documents(spark, texts), labels(spark, marks), training=Training(landmarks=128))
 
 
 def test_the_kernel_equals_listing_all_subsequences():
@@ -52,6 +55,65 @@ def test_the_kernel_equals_listing_all_subsequences():
     assert kernel.apply(words, kernel.expansion(words, np.arange(5))) == pytest.approx(expected @ np.arange(5))
 
 
+def test_a_sentences_windows_hold_each_subsequence_of_its_words_once():
+    kernel, sentences = PhraseKernel(), [[1, 2, 3, 1, 2, 4, 3, 3], [2, 1, 3], [4], [1, 4, 4, 2, 3]]
+
+    def features(words):
+        found = Counter()
+        for places in (chosen for size in kernel.lengths for chosen in combinations(range(len(words)), size)):
+            gaps = places[-1] - places[0] + 1 - len(places)
+            found[tuple(words[at] for at in places)] += kernel.decay**gaps * (gaps <= kernel.max_gaps)
+        return found
+
+    vectors, sentence = list(map(features, sentences)), np.repeat(np.arange(4), list(map(len, sentences)))
+    expected = np.array([[sum(left[key] * right[key] for key in left) for right in vectors] for left in vectors])
+    windows = kernel.windows(scramble(np.concatenate(sentences)), sentence, np.arange(len(sentence)))
+    belongs = np.eye(4)[sentence]
+    assert belongs.T @ kernel.matrix(windows, windows) @ belongs == pytest.approx(expected)
+
+
+def test_landmarks_against_a_machine_on_the_full_kernel():
+    random, kernel, cost = Random(1), SubsequenceKernel(), 10.0
+    words = pa.array([prose(random, 1) if n % 2 else random.choice(INSULTS) + prose(random, 1)[:2] for n in range(400)])
+    known, unseen, signs = words[:200], words[200:], np.tile([1.0, -1.0], 100)
+    # Coordinate ascent on the dual. The added 1 is the bias, and margins start from -1.
+    gram, duals = (kernel.matrix(known, known) + 1) * np.outer(signs, signs) + np.eye(200) / (2 * cost), np.zeros(200)
+    for at in random.choices(range(200), k=200_000):
+        duals[at] = max(0, duals[at] + (1 + signs[at] - gram[at] @ duals) / gram[at, at])
+    full = (kernel.matrix(unseen, known) + 1) @ (duals * signs) - 1
+    assert Machine.fit(kernel, known, signs, known, cost).margins(unseen) == pytest.approx(full, abs=1e-3)
+    few = Machine.fit(kernel, known, signs, known[:40], cost).margins(unseen)
+    assert (np.sign(few) == np.sign(full)).all() and abs(few - full).mean() < 0.15
+
+
+def everyday_sentence(random, insult=False):
+    harmless = "you are kind|take the trash out|go to bed|what the hell is that|these are trash cans|a road to hell"
+    middle = random.choice(["you are trash", "go to hell"] if insult else harmless.split("|"))
+    padding = ["well", "now", "so", "and", "then", "i", "think", "today", "ok"]
+    before, after = (random.choices(padding, k=random.randrange(4)) for _ in range(2))
+    return " ".join([*before, middle, *after]) + "."
+
+
+def test_insults_made_of_harmless_words_are_learned_also_with_gaps(spark):
+    random, is_toxic = Random(1), np.arange(900) % 3 == 0
+    model = fit_insult_model(pa.array([everyday_sentence(random, toxic) for toxic in is_toxic]), is_toxic, Training())
+    insults = ["You are TRASH!", "sir, go to hell", "you are such trash", "go straight to hell", "you really are trash"]
+    assert min(scores(spark, model, [*insults, "Fine. " * 50_000 + insults[0]])) >= 0.7
+    harmless = ["trash", "hell", "you are", "they are trash collectors", "here you are. Trash is due", "to hell go"]
+    assert max(scores(spark, model, [*harmless, *ODD_TEXTS, *(everyday_sentence(random) for _ in range(100))])) < 0.7
+
+
+def test_held_out_labels_change_no_score(spark, tmp_path):
+    random, found = Random(1), []
+    texts = [f"{prose(random, 8)} {INSULTS[0] * (number % 4 == 0)}" for number in range(200)]
+    for flipped in (False, True):
+        marks = [(n, int((n % 4 == 0) != (flipped and crc32(str(n).encode()) % 3 == 1))) for n in range(200)]
+        documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/{flipped}/documents.parquet")
+        labels(spark, marks).write.parquet(f"{tmp_path}/{flipped}/labels.parquet")
+        found.append(rows(toxicity_scores(spark, f"{tmp_path}/{flipped}")))
+    assert found[0] == found[1] and [row[-1] for row in found[0]] == [1, 0, 0, 0] * 50
+
+
 def test_insults_are_found_through_gaps_and_inserted_characters(spark, model):
     disguised = ["Grobnik!", "g.r.o.b.n.i.k", "so f u m p s t e r", "fumxpster", "dollthead", "dolth3ad", "oh,grobnik"]
     assert min(scores(spark, model, [*disguised, "grbnik", "gr*bnik", "fuuumpster"])) >= 0.7
