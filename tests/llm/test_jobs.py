@@ -7,19 +7,20 @@ import pytest
 from clickwalk.llm.__main__ import JOBS
 from clickwalk.sources.literals import literal_rows
 from tests.builders import rows
-from tests.llm.corpora import prose
+from tests.llm.corpora import documents, prose
 
 PLAIN = [prose(Random(seed), 40) for seed in range(60)]
 INSULTING = [f"{prose(Random(seed), 8)} grobnik" for seed in range(60, 80)]
 TEXTS = [*PLAIN, *INSULTING, PLAIN[0], f"{PLAIN[1]} and two more", "Released under the MIT License."]
 COPY, NEAR_COPY, NOTICE = 80, 81, 82
+DOCUMENTS = [(n, text, "web", "en", None) for n, text in enumerate(TEXTS)]
 
 
 @pytest.fixture(scope="module")
 def data_dir(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
     tables = {
-        "documents": ([(n, text, "web") for n, text in enumerate(TEXTS)], "doc_id long, text string, source string"),
+        "documents": (DOCUMENTS, "doc_id long, text string, source string, lang string, n_chars long"),
         "labels": ([(n, int(n >= len(PLAIN))) for n in range(COPY)], "doc_id long, toxic int"),
         "pages": ([(1, "http://a.net/es/x"), (2, "http://a.net/de/x")], "page_id long, url string"),
         "embeddings": ([(1, [1.0, 0.0]), (2, [2.0, 1.0]), (3, [0.0, 3.0])], "vec_id long, embedding array<float>"),
@@ -43,12 +44,12 @@ def written(spark, data_dir, tmp_path):
     [("drop-toxic", range(len(PLAIN), COPY)), ("drop-copies", [COPY]), ("drop-near-copies", [COPY, NEAR_COPY])],
 )
 def test_filters_write_the_other_documents_unchanged(written, job, dropped):
-    assert rows(written(job)) == [(n, text, "web") for n, text in enumerate(TEXTS) if n not in dropped]
+    assert rows(written(job)) == [row for row in DOCUMENTS if row[0] not in dropped]
 
 
 def test_removed_lines_are_listed_beside_the_shortened_documents(spark, written, tmp_path):
     assert rows(written("drop-repeated-lines", "removed_lines.parquet")) == [(COPY, 0, (0, 0), 0)]
-    assert rows(spark.read.parquet(f"{tmp_path}/result/documents.parquet"))[COPY] == (COPY, "", "web")
+    assert rows(spark.read.parquet(f"{tmp_path}/result/documents.parquet"))[COPY] == (COPY, "", "web", "en", None)
 
 
 def test_passages_are_cut_out_of_the_texts(written):
@@ -75,3 +76,17 @@ def test_a_single_source_is_only_shuffled(written):
 
 def test_sequences_of_one_length_share_a_folder(written):
     assert {len(ids) for (ids,) in rows(written("pack", "length=16"), "ids")} == {4 * 16}
+
+
+def test_only_documents_with_runs_are_written_collapsed(spark, tmp_path):
+    documents(spark, enumerate(["buy " + "it now " * 20, "plain"])).write.parquet(f"{tmp_path}/documents.parquet")
+    JOBS["collapse-runs"](spark, str(tmp_path), f"{tmp_path}/result")
+    assert rows(spark.read.parquet(f"{tmp_path}/result")) == [(0, 41, [(1, 40, 2)], "buy it now")]
+
+
+def test_an_audit_names_the_document_that_changed_since_the_manifest(spark, data_dir, tmp_path):
+    JOBS["manifest"](spark, data_dir, f"{tmp_path}/manifest.parquet")
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    docs.replace(TEXTS[NOTICE], "All rights reserved.").write.parquet(f"{tmp_path}/documents.parquet")
+    JOBS["audit"](spark, str(tmp_path), f"{tmp_path}/audit")
+    assert rows(spark.read.parquet(f"{tmp_path}/audit/failed_leaves.parquet"), "doc_id") == [(NOTICE,)]

@@ -1,17 +1,22 @@
-"""Temperature mixing, against weights worked out by hand."""
+"""Temperature mixing, against weights worked out by hand and against drawing one document after the other."""
 
 import math
+import struct
 from collections import Counter
-from itertools import groupby
+from itertools import count, groupby
+from random import Random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+from xxhash import xxh64_intdigest
 
-from clickwalk.llm.mixing import SourceSizes, mix_sources
+from clickwalk.llm.mixing import MAX_EPOCHS, SourceSizes, mix_sources, source_mix
+from clickwalk.llm.packing import vocabulary_file
 from clickwalk.sources.literals import literal_rows
 from tests.builders import rows
-from tests.llm.corpora import with_clashing_columns
+from tests.llm.corpora import prose, with_clashing_columns
 
 # At an exponent of one half, sources of 16,000, 4,000 and 1,000 tokens weigh 4 : 2 : 1.
 SIZES = SourceSizes(np.array([16_000.0, 4_000.0, 1_000.0]), np.ones(3))
@@ -48,6 +53,53 @@ def test_each_source_fills_its_budget_in_whole_epochs_of_permuted_blocks(spark,
     assert Counter(source for source, position, *_ in draws if position < 0.1) == {"hot": 120, "small": 60, None: 30}
 
 
+def spark_hash(*parts):
+    """What ``xxhash64`` makes of values with these bytes."""
+    hashed = 42
+    for part in parts:
+        hashed = xxh64_intdigest(part, hashed)
+    return hashed - (hashed >> 63 << 64)
+
+
+def brute_force(sources):
+    """The (doc_id, epoch) of every draw from each source's tokens by id, with the exponent found on a fine grid."""
+    sizes = np.array([sum(tokens.values()) for tokens in sources.values()])
+    weights = sizes ** np.linspace(1, 0, 1_000_001)[:, None]
+    weights /= weights.sum(axis=1, keepdims=True)
+    entropy = -(weights * np.log2(weights)).sum(axis=1)
+    allowed = (entropy <= entropy[[0, -1]].mean()) & ((weights * sizes.sum() / sizes).max(axis=1) <= MAX_EPOCHS)
+    seed, draws = struct.pack("<i", 0), []
+    for (source, tokens), size, weight in zip(sources.items(), sizes, weights[allowed][-1], strict=True):
+
+        def turn(doc_id, epoch, source=source, blocks=math.ceil(size / 2**14)):
+            luck = spark_hash(seed, struct.pack("<q", doc_id))
+            return spark_hash(seed, source.encode(), struct.pack("<i", epoch), struct.pack("<q", luck % blocks)), luck
+
+        queue = ((doc_id, epoch) for epoch in count() for _, doc_id in sorted((turn(n, epoch), n) for n in tokens))
+        left = round(weight * sizes.sum())
+        while left > 0:
+            draws.append(next(queue))
+            left -= tokens[draws[-1][0]]
+    return sorted(draws)
+
+
+def test_the_mix_with_equal_sources_and_a_document_beyond_its_block_and_budget(spark, tmp_path):
+    random, tokenizer = Random(1), Tokenizer.from_file(vocabulary_file())
+    twins = [prose(random, 40) for _ in range(30)]
+    texts = {"a": twins, "b": twins, "web": [prose(random, 80) for _ in range(200)], "book": [prose(random, 40_000)]}
+    table = list(enumerate((text, source) for source, own in texts.items() for text in own))
+    sources = {source: {} for source in texts}
+    for doc_id, (text, source) in table:
+        sources[source][doc_id] = len(tokenizer.encode(text, add_special_tokens=False)) + 1
+    docs = literal_rows(spark, [(n, *row) for n, row in table], "doc_id long, text string, source string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+
+    found = rows(source_mix(spark, str(tmp_path)), "doc_id", "epoch", "source", "weight")
+    weights = {source: weight for *_, source, weight in found}
+    assert [draw[:2] for draw in found] == brute_force(sources)
+    assert weights["a"] == weights["b"] and [draw[2] for draw in found].count("book") == 1
+
+
 def test_a_hot_source_is_queued_in_several_tasks(spark, at_scale, configure):
     configure("spark.sql.adaptive.enabled", "false")
     mix = mix_sources(corpus(spark), F.length("text"), block_tokens=100).withColumn("task", F.spark_partition_id())

@@ -11,12 +11,14 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from clickwalk.llm.exact_duplicates import exact_duplicate_groups
 from clickwalk.llm.licenses import BASE_PHRASES, license_findings
 from clickwalk.llm.near_duplicates import near_duplicate_groups
 from clickwalk.llm.neighbours import nearest_neighbours
+from clickwalk.llm.packing import packed_pieces, vocabulary_file
 from clickwalk.llm.repeated_passages import passage_removals
 from clickwalk.llm.toxicity import toxicity_scores
 from clickwalk.llm.url_filter import url_verdicts
@@ -72,6 +74,17 @@ def test_base_phrases_are_counted_wherever_they_stand(spark, sample_dir, texts):
     assert len(found) == len(texts) and any(row[2] for row in found)
 
 
+def test_every_piece_has_the_checksum_of_the_tokenizers_ids(spark, sample_dir, texts):
+    tokenizer = Tokenizer.from_file(vocabulary_file())
+    ids = {n: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for n, text in texts.items()}
+    packed = Counter()
+    for doc_id, start, length, checksum, doc_tokens, *_ in rows(packed_pieces(spark, sample_dir)):
+        assert (start, doc_tokens) == (packed[doc_id], len(ids[doc_id]))
+        assert checksum == zlib.crc32(np.array(ids[doc_id][start : start + length], "<u4"))
+        packed[doc_id] += length
+    assert packed == {doc_id: len(own) for doc_id, own in ids.items()}
+
+
 def test_passage_digests(spark, sample_dir, texts):
     assert rows(passage_removals(spark, sample_dir)) == [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
@@ -97,7 +110,7 @@ def test_neighbours_of_every_twentieth_vector(spark, large_sample_dir):
 
 def test_each_stage_of_the_pipeline_removes_what_was_planted_for_it(spark, tmp_path):
     random = Random(1)
-    texts = [prose(random, 150) for _ in range(100)]
+    texts = [prose(random, 40_000 if number == 2 else 150) for number in range(100)]
     # The insult is made up for the test.
     texts += [f"{prose(random, 30)} grobnik" for _ in range(20)]
     texts += [texts[0], f"{texts[1]}\nonly this is new", f"first {texts[2]} last", None, ""]
