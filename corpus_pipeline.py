@@ -26,14 +26,20 @@ from clickwalk.sinks.scratch import release, scratch_scope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model rejects. It learns from the folder's ``labels``, but for a held-out third."""
+    """Drop the documents that a model rejects. It learns from the folder's ``labels``, but for a held-out third.
+
+    Every row is scored on its own, and a long text by its worst sentence. A null or empty text stays.
+    """
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     model = train_toxicity(docs, labels.where(F.crc32(F.col("doc_id").cast("string")) % 3 != 1))
     return docs.where(toxicity_score(spark, "text", model) < TOXIC_FROM)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that repeat earlier ones, and the documents that had no others. ``n_chars`` follows the text."""
+    """Remove lines that repeat earlier ones, and the documents that had no others. ``n_chars`` follows the text.
+
+    Lines and texts of any length are compared whole. A null or blank text has no lines to lose, and stays.
+    """
     cleaned = drop_lines(docs, find_repeated_lines(docs))
     untouched, document = F.col("n_removed") == 0, F.col("document")
     if "n_chars" in docs.columns:
@@ -44,14 +50,21 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep the first document of each group of near duplicates.
+
+    Texts of any length are compared whole, as the stage before has left them: a near copy that has lost its shared
+    lines there is no longer near. Null and blank texts are like no other, and all stay.
+    """
     copies = group_near_duplicates(docs).where(~F.col("kept")).select("doc_id")
     whole = one_row_per_id(docs).select("doc_id", F.struct("*").alias("document"))
     return whole.join(copies.hint("shuffle_hash"), "doc_id", "left_anti").select("document.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Even out the sources. A document comes once for each epoch in which it is drawn, always under its own id."""
+    """Even out the sources. A document comes once for each epoch in which it is drawn, always under its own id.
+
+    Documents are drawn whole, even one that is longer than its source's budget. An empty text counts as one token.
+    """
     tokens = token_count(spark, "text", vocabulary_file()) + 1
     draws = mix_sources(docs, tokens, max_repeats=MAX_EPOCHS).select("doc_id")
     whole = one_row_per_id(docs).select("doc_id", F.struct("*").alias("document"))
@@ -59,7 +72,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every row into training sequences, with their token ``ids`` and their batch."""
+    """Cut every row into training sequences, with their token ``ids`` and their batch.
+
+    A long text gives as many full sequences as fit, an empty one only its end mark, and a repeated row its own.
+    """
     pieces = split_into_pieces(docs, vocabulary_file(), END_OF_DOCUMENT)
     return bucket_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")))
 
