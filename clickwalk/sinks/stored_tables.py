@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Sequence
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,14 +25,18 @@ _BATCH = "batch="
 class _BatchedTable:
     """The folder layout that both kinds of table share.
 
-    ``partition`` names a column of dates or small numbers, never null, by which each batch is divided.
+    ``partition`` names a column of dates or small numbers, never null, by which each batch is divided. Its files
+    are sorted by the ``order`` columns, so that a filter on the first lets Parquet skip most of their pages.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema, partition: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: Schema, partition: str | None = None, order: Sequence[str] = ()
+    ) -> None:
         self._spark = spark
         self._root = Location(spark, path)
         self._schema = schema
         self._partition = partition
+        self._order = order
         # A committed batch never changes, so a long-running job lists each one only once.
         self._partition_names = cache(lambda folder: (self._root / folder).names(f"{partition}="))
 
@@ -72,7 +76,8 @@ class _BatchedTable:
         draft = self._root / f"_draft-{uuid.uuid4().hex}"
         if self._partition:
             # Rebalancing gathers small partitions into few files and still splits a crowded one.
-            rows.hint("rebalance", self._partition).write.partitionBy(self._partition).parquet(draft.path)
+            gathered = rows.hint("rebalance", self._partition).sortWithinPartitions(self._partition, *self._order)
+            gathered.write.partitionBy(self._partition).parquet(draft.path)
         else:
             rows.write.parquet(draft.path)
         draft.move_to(self._root / f"{_BATCH}{number:08d}-{batch}")

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import operator
 from abc import ABC, abstractmethod
+from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +16,8 @@ from clickwalk.sinks.scratch import scratch_scope
 
 _WEEK_SECONDS = 7 * 86_400
 _SESSION_SHARDS = 256
+_HOUR_SECONDS = 3600
+_MAX_ID_RANGES = 32
 
 
 def session_shard() -> Column:
@@ -25,6 +30,22 @@ def session_shard() -> Column:
     return F.pmod(week, F.lit(_SESSION_SHARDS)).cast("int").alias("shard")
 
 
+def near_sessions_of(rows: DataFrame) -> Column:
+    """A condition that a scan can skip pages by: a few ranges of ``session_id``, which hold all those of ``rows``.
+
+    The ids are summarised by hour, in as many cells as the shards have hours, and only the widest gaps are left open.
+    """
+    hours = _SESSION_SHARDS * _WEEK_SECONDS // _HOUR_SECONDS
+    cells = rows.groupBy(F.pmod(F.floor(F.col("session_id") / _HOUR_SECONDS), F.lit(hours)))
+    spans = sorted(span for _, *span in cells.agg(F.min("session_id"), F.max("session_id")).collect())
+    if not spans:
+        return F.lit(False)
+    lows, highs = [low for low, _ in spans], list(accumulate((high for _, high in spans), max))
+    cuts = sorted(sorted(range(1, len(spans)), key=lambda at: highs[at - 1] - lows[at])[: _MAX_ID_RANGES - 1])
+    ranges = zip([0, *cuts], [*cuts, len(spans)], strict=True)
+    return reduce(operator.or_, (F.col("session_id").between(lows[first], highs[end - 1]) for first, end in ranges))
+
+
 class StreamJob(ABC):
     """A job whose checkpoint and tables live together in ``folder``, from which it resumes after a stop.
 

@@ -20,7 +20,7 @@ from clickwalk.operators.skew import lookup, settled
 from clickwalk.settings import SiteSettings
 from clickwalk.sinks.stored_tables import AppendTable, SnapshotTable
 from clickwalk.sources.schemas import Schema
-from clickwalk.streaming.job import StreamJob, session_shard
+from clickwalk.streaming.job import StreamJob, near_sessions_of, session_shard
 
 _VIEW = {"visitor_id": "string", "session_id": "bigint", "ts": "timestamp_ntz", "path": "string"}
 _BATCHES_PER_TOTAL = 8
@@ -31,7 +31,7 @@ class SessionCounts(StreamJob):
 
     A late row can change anything about its session. So for each session in a batch, what its earlier
     rows contributed is withdrawn and what all its rows contribute is added, by the operators that the
-    batch reports use. Sessions that the batch does not touch are not looked at.
+    batch reports use. Of the history, only the pages that hold sessions of about the same start are read.
 
     A batch stores only that difference. The table of all counts is rewritten every few batches, and readers add
     the differences since.
@@ -40,7 +40,7 @@ class SessionCounts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, kept: Schema, counted_by: Schema) -> None:
         super().__init__(spark, folder)
         self._key = list(counted_by)
-        self._history = AppendTable(spark, f"{folder}/history", {**kept, "shard": "int"}, partition="shard")
+        self._history = AppendTable(spark, f"{folder}/history", {**kept, "shard": "int"}, "shard", ["session_id"])
         self._changes = AppendTable(spark, f"{folder}/changes", {**counted_by, "n": "bigint"})
         self._counts = SnapshotTable(spark, f"{folder}/counts", {**counted_by, "n": "bigint"})
 
@@ -52,6 +52,7 @@ class SessionCounts(StreamJob):
         self._history.append(batch, rows.select("*", session_shard()))
         arrived = self._history.read_batch(batch)
         nearby = self._history.read(self._history.batch_partitions(batch), without=batch)
+        nearby = nearby.where(near_sessions_of(arrived))
         earlier = settled(lookup(nearby, arrived.select(*SESSION).distinct(), SESSION, "left_semi"))
         withdrawn = self.contribution(earlier).withColumn("n", -F.col("n"))
         added = self.contribution(earlier.unionByName(arrived))

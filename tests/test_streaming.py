@@ -19,6 +19,7 @@ from clickwalk.sources.tables import stream_table
 from clickwalk.streaming.campaign_sessions import CampaignSessions
 from clickwalk.streaming.event_ingest import EventIngest
 from clickwalk.streaming.gap_visits import GapVisits
+from clickwalk.streaming.job import near_sessions_of
 from clickwalk.streaming.lead_form_match import LeadFormMatch
 from clickwalk.streaming.merged_tables import CampaignTable, SessionTable
 from clickwalk.streaming.session_counts import LiveFunnel, LiveTransitions
@@ -144,6 +145,26 @@ def test_a_batch_opens_no_more_files_after_thirty_deliveries_than_after_sixteen(
     ]
 
 
+def test_two_late_views_read_only_a_small_part_of_their_weeks_history(spark, tmp_path):
+    def bytes_read():
+        return sum(counts.getBytesRead() for counts in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    job = LiveTransitions(spark, str(tmp_path), SITE)
+    week = spark.range(600_000).selectExpr(
+        "md5(string(id)) visitor_id", "id * 7 % 600000 session_id", "TIMESTAMP_NTZ '2025-03-03' ts", "'/' path"
+    )
+    job.apply("week", week)
+    before = bytes_read()
+    job.apply("late", week.where("session_id IN (1000, 500000)").withColumn("path", F.lit("/gate")))
+    assert bytes_read() - before < 0.15 * sum(file.stat().st_size for file in tmp_path.glob("history/**/*.parquet"))
+    assert rows(job.current().where("src = '/'"), "dst", "n") == [("/gate", 2), ("__LOST__", 599_998)]
+
+
+def test_the_ranges_around_a_batch_hold_every_one_of_its_ids_however_odd(spark):
+    ids = spark.range(2000).selectExpr("explode(array(id * 7919, xxhash64(id), -id)) AS session_id")
+    assert ids.where(near_sessions_of(ids)).count() == 6000
+
+
 def test_campaign_sessions_count_each_session_once_per_day_and_label(spark, awkward, feed_events):
     campaigns = paid.current_campaigns(awkward.campaign_history, SITE)
     job = feed_events(lambda folder: CampaignSessions(spark, folder, SITE, campaigns))
