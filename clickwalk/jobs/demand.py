@@ -104,7 +104,7 @@ def build_organic_demand(tables: Tables, site: SiteSettings, output: Output) ->
             "flagged_paths": pages.where(holds_identity(F.col("landing_path"), site)).count,
             "flagged_queries": queries.where(holds_identity(F.col("query"), site)).count,
             "pages": lambda: render_list(pages.orderBy("place", "landing_path").withColumns(shown_pages)),
-            "queries": lambda: render_list(queries.orderBy("place").withColumn("query", shown_query)),
+            "queries": lambda: render_list(queries.orderBy("place", "query").withColumn("query", shown_query)),
         }
         output.publish({ORGANIC_KEY: dict(zip(sections, together(output.spark, *sections.values()), strict=True))})
         return pages

@@ -200,7 +200,7 @@ def clicks_by_query(search_clicks: DataFrame, site: SiteSettings) -> DataFrame:
 
 
 def search_query_demand(demand: DataFrame, clicks: DataFrame) -> DataFrame:
-    """Rank search queries by the ICP leads that they can be expected to have produced.
+    """Rank search queries by the ICP leads that they can be expected to have produced; ties share a place.
 
     Search engines hide the query behind a visit and report only :func:`clicks_by_query`. The leads of each page in
     :func:`organic_demand` are therefore shared among the page's queries in proportion to their clicks. Those of a
@@ -209,16 +209,16 @@ def search_query_demand(demand: DataFrame, clicks: DataFrame) -> DataFrame:
     page_clicks = clicks.groupBy("landing_path").agg(F.sum("clicks").alias("page_clicks"))
     pages = materialize(demand.join(page_clicks, "landing_path", "left").fillna(0))
     shared = lookup(clicks, pages, ["landing_path"]).withColumn("share", F.try_divide("clicks", "page_clicks"))
-    unclaimed = pages.where(F.col("page_clicks") == 0).withColumns({"query": F.lit(UNKNOWN_QUERY), "share": F.lit(1.0)})
-    queries = (
+    unclaimed = pages.where((F.col("page_clicks") == 0) & (F.col("routed") > 0))
+    unclaimed = unclaimed.withColumns({"query": F.lit(UNKNOWN_QUERY), "share": F.lit(1.0)})
+    # Equal sums of shares differ in their last digits from run to run; those must not decide a place.
+    credits = (F.round(F.sum(F.col("share") * F.col(name)), 12).alias(name) for name in ("routed", "icp", "icp_booked"))
+    queries = materialize(
         shared.unionByName(unclaimed, allowMissingColumns=True)
         .groupBy("query")
-        .agg(
-            F.count_if(F.col("clicks") > 0).alias("pages"),
-            F.sum("clicks").alias("clicks"),
-            *(F.sum(F.col("share") * F.col(name)).alias(name) for name in ("routed", "icp", "icp_booked")),
-        )
+        .agg(F.sum("clicks").alias("clicks"), F.count_if(F.col("clicks") > 0).alias("pages"), *credits)
         .fillna(0)
-        .withColumn("icp_per_click", F.try_divide("icp", "clicks"))
     )
-    return with_place(queries, [], F.round("icp", 9), "query")
+    levels = with_place(queries.groupBy("icp").count(), [], F.col("icp"), "icp", so_far=seq.running_sum("count"))
+    places = levels.select("icp", (F.col("so_far") - F.col("count") + 1).cast("int").alias("place"))
+    return lookup(queries, places, ["icp"]).select(*queries.columns, "place")

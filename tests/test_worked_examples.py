@@ -59,6 +59,34 @@ def test_page_leaks(expect):
     expect("page_leaks", TRAFFIC, "path sessions entries bounces exits exit_rate on_to_form", expected)
 
 
+def test_the_top_leak_is_never_a_flagged_page(expect):
+    flagged = [event("/u/a@b", visitor_id=f"x{number}", days=28) for number in range(3)]
+    columns = "sessions reached bounces flagged_paths top_leak top_leak_exits"
+    tables = {"web_events": TRAFFIC["web_events"] + flagged}
+    expect("site_dashboard_build", tables, columns, [(7, 2, 4, 1, "/b", 2)], period="all", audience="all")
+
+
+def test_host_share(expect):
+    views = [event("/", host=host, visitor_id=visitor) for host, visitor in [("a", "v"), ("a", "w"), ("", "v")]]
+    views += [event("/", host=None, visitor_id=None), event("/", host="A"), event("/", host="a", event_name="scroll")]
+    expected = [("a", 2, 0.4, 2), ("(none)", 2, 0.4, 1), ("A", 1, 0.2, 1)]
+    expect("host_share", {"web_events": views}, "host pageviews share visitors", expected)
+
+
+def test_a_visitor_is_heavy_from_exactly_a_thousandth_of_the_views(expect):
+    views = [*visit(*"/" * 1990), *visit(*"/" * 7, session_id=2), *visit("/", "/", visitor_id="w")]
+    tables = {"web_events": [*views, event("/", visitor_id="light")]}
+    expected = [("v", 1997, 2, 1990, 0.9985), ("w", 2, 1, 2, 0.001)]
+    expect("heavy_visitors", tables, "visitor_id views sessions longest_session share", expected)
+
+
+def test_a_feed_that_is_on_time_is_amber_if_it_loses_too_many_sessions(expect):
+    views = [event("/"), event("/", session_id=None), event("/", days=7)]
+    tables = {"web_events": views, "deals": [{"deal_id": 1, "created_at": at(days=7)}]}
+    expected = [("web_events", 0.5, "amber"), ("deals", None, "green")]
+    expect("feed_health_build", tables, "feed no_session_rate health", expected, lag_days=1)
+
+
 def test_bridge_pages(expect):
     expected = [("/a", 1, 1, 0.5, 2.0), ("/b", 1, 0, 0.5, 1.0), ("/gate", 1, 0, 0.5, 3.0)]
     expect("bridge_pages", TRAFFIC, "path bridged entered bridge_share mean_steps_to_end", expected)
@@ -233,6 +261,13 @@ def test_ads_full_funnel(expect):
     expect("ads_full_funnel", ADS, "label spend sessions reached routed booked cost_per_booking", expected)
 
 
+def test_the_ads_report_says_how_stale_its_spend_is_and_how_much_of_it_booked_nothing(expect):
+    costs = [(1, 2_000_000), (2, 7_000_000)]
+    stats = [{"campaign_id": campaign, "stat_date": day(0), "cost_micros": cost} for campaign, cost in costs]
+    columns = "last_day spend_through stale_days spend unbooked_spend cost_per_booking"
+    expect("ads_funnel_build", ADS | {"campaign_stats": stats}, columns, [(day(1), day(0), 1, 9, 7, 9.0)])
+
+
 def test_click_session_reconciliation(expect):
     expected = [(day(-7), "1", 5, 0, None), (day(0), "1", 3, 1, 3.0), (day(0), "(untagged)", 0, 1, 0.0)]
     expect("click_session_reconciliation", ADS, "week_start campaign ad_clicks sessions ratio", expected)
@@ -259,6 +294,48 @@ def test_lead_top_values(expect):
     expect("lead_top_values", LEADS, "dimension label share place", expected)
 
 
+def test_lead_booking_rates(expect):
+    expected = [("all", 3, 2, 1, 1, 2 / 3, 1 / 3), ("icp", 2, 1, 0, 1, 0.5, 0.5)]
+    expect("lead_booking_rates", LEADS, "segment routed booked canceled kept booked_rate kept_rate", expected)
+
+
+def test_journey_coverage_leaves_out_the_leads_from_before_tracking(expect):
+    tables = TRAFFIC | {"leads": [*LEADS["leads"], lead(4, days=-1)]}
+    expect("journey_coverage", tables, "journeys_since journey_eligible journey_ok coverage", [(day(0), 3, 2, 2 / 3)])
+
+
+def test_landing_pages(expect):
+    expect("landing_pages", TRAFFIC | LEADS, "landing_path n booked place", [("/", 1, 1, 1), ("/a", 1, 0, 2)])
+
+
+def test_each_source_has_its_share_of_a_tile(expect):
+    answers = [(0, "chatgpt"), (7, "chatgpt"), (8, "chatgpt"), (9, "chatgpt"), (9, "google_search")]
+    tables = TRAFFIC | {"leads": [lead(n, days, heard_about=answer) for n, (days, answer) in enumerate(answers)]}
+    expected = [("chatgpt", 2, 0.75), ("google", 1, 0.25), ("recommendation", 0, 0.0), ("other / unlisted", 0, 0.0)]
+    expect("tile_sources_build", tables, "source delta share", expected, metric="leads", week_start=day(7))
+
+
+# One ICP lead came from search to each of two pages, of which the console knows only the first.
+SEARCH = {
+    "web_events": [event(path, visitor_id=path, event_source="google") for path in ("/a", "/b")],
+    "leads": [lead(number, visitor_id=path, company_match=True) for number, path in enumerate(["/a", "/b"])],
+    "search_clicks": [
+        {"query": query, "landing_path": path, "clicks": n, "click_date": day(0)}
+        for query, path, n in [(" X", "/de/a/", 1), ("w", "/a", 1), (None, "/a", 2), ("z", "/a", -5), ("y", None, 9)]
+    ],
+}
+
+
+def test_a_pages_leads_are_shared_among_its_queries_and_ties_share_a_place(expect):
+    expected = [("(unknown)", 2, 1, 1.5, 1), ("w", 1, 1, 0.25, 2), ("x", 1, 1, 0.25, 2), ("z", 0, 0, 0.0, 4)]
+    expect("search_query_demand", SEARCH, "query clicks pages icp place", expected)
+
+
+def test_a_pages_top_query_is_a_known_one(expect):
+    expected = [("/a", 4, 2, 2, "w", 1), ("/b", 0, 0, 0, None, 1)]
+    expect("organic_demand_build", SEARCH, "landing_path clicks unknown_clicks queries top_query place", expected)
+
+
 def test_journey_shape(expect):
     columns = "n median_pages p75_pages median_sessions multi_session_share same_day_share"
     expect("journey_shape", TRAFFIC | LEADS, columns, [(2, 9.5, 10.75, 2.0, 0.5, 0.5)])
