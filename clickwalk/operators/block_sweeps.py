@@ -124,15 +124,16 @@ def _sweep_block(states: pa.Table, links: pa.Table, unknowns: Unknowns, opens_cy
         diagonal = states[matrix[0]].to_numpy()
         diagonal = np.where(diagonal > 0, diagonal, math.nan)
         share = links[matrix[1]].to_numpy() / diagonal[state]
-        missed, constants, estimates = (
-            np.array([states[prefix + name].to_numpy() for name in group]) for prefix in ("change_", "constant_", "")
+        pulled, left, constants, estimates = (
+            np.array([states[prefix + name].to_numpy() for name in group])
+            for prefix in ("change_", "left_", "constant_", "")
         )
 
         def imbalance(values: np.ndarray, share: np.ndarray = share) -> np.ndarray:
             return np.array([np.bincount(state, share * row[neighbour], len(names)) - row for row in values])
 
         with np.errstate(invalid="ignore"):
-            missed = (missed + constants) / diagonal + imbalance(estimates) if opens_cycle else missed / diagonal
+            missed = pulled / diagonal + (constants / diagonal + imbalance(estimates) if opens_cycle else left)
             changes = _solve_inside(state, neighbour, share, missed)
             found = {"missed_": missed, "change_": changes, "left_": missed + imbalance(changes)}
         results |= {prefix + name: values[at] for prefix, values in found.items() for at, name in enumerate(group)}
@@ -214,9 +215,13 @@ def _unproven(states: DataFrame, todo: Equations, has_borders: Column) -> list[t
     return unproven
 
 
-def sweep_until_sure(equations: Equations, sizes: Mapping[tuple, int], block_states: int, max_sweeps: int) -> DataFrame:
+def sweep_until_sure(
+    equations: Equations, sizes: Mapping[tuple, int], block_states: int, max_sweeps: int, may_give_up: bool
+) -> DataFrame | None:
     """A stored table of the states with the solutions in place of the constants. ``sizes`` counts each system's states.
 
+    If it ``may_give_up``, it returns None when two cycles have not even told roughly how long the walks are.
+
     Raises:
         ConvergenceError: if a system has no solution, or ``max_sweeps`` have not reached it.
     """
@@ -242,6 +247,8 @@ def sweep_until_sure(equations: Equations, sizes: Mapping[tuple, int], block_sta
             unproven = _unproven(states.where(is_open), todo, is_one_of(system, blocks))
             if not unproven:
                 return keep(states)
+            if may_give_up and number == 2 * _SWEEPS_PER_CYCLE and any(name in steps for _, name in unproven):
+                return None
             todo = replace(todo, unknowns={name: todo.unknowns[name] for _, name in unproven})
             is_open, borders = is_one_of(system, sorted({which for which, _ in unproven})), todo.links.where(~is_inner)
     raise ConvergenceError(f"the chains have not converged after {max_sweeps} sweeps")

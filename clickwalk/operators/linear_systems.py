@@ -9,7 +9,8 @@ All systems are solved alike:
 1. While a system has more states than one task takes, states with few links are eliminated exactly (a Schur
    complement). That removes the long tail of a site, and it shortens the circles that robots run in, on which an
    iteration would need about as many passes as the robot made views.
-2. What is left is solved by :mod:`clickwalk.operators.block_sweeps`, until its residuals prove it accurate.
+2. What is left is solved by :mod:`clickwalk.operators.block_sweeps`, until its residuals prove it accurate. If that
+   stalls, a circle has branched too widely for the first step, which is then taken again with costlier states.
 3. The eliminated states take their values from their neighbours, the last ones first. No error grows on the way.
 
 Elimination works on leaks instead of diagonals and so never subtracts (Grassmann, Taksar and Heyman, 1985).
@@ -30,11 +31,11 @@ from clickwalk.sinks.scratch import materialize, release, scratch_scope
 
 BLOCK_STATES = "spark.clickwalk.blockStates"
 
-# A state may be eliminated if it has at most this many links, and at most this many new ones replace each of them.
-_MAX_LINKS, _MAX_FILL = 64, 4
+# A state is eliminated if it has at most so many links, and at most so many new ones replace each of them.
+_CHEAP, _COSTLY = (64, 4), (256, 64)
 _MAX_LEVELS = 64
 # A level that removes less than this share of a block is the last.
-_MIN_PROGRESS = 0.01
+_MIN_PROGRESS = 0.005
 
 
 @dataclass(frozen=True)
@@ -85,7 +86,7 @@ class LinearSystems:
         return [*(F.sum(name).alias(name) for name in self.amounts), *(F.max(name).alias(name) for name in self.others)]
 
 
-def _choose_pivots(terms: DataFrame, systems: LinearSystems, level: int) -> DataFrame:
+def _choose_pivots(terms: DataFrame, systems: LinearSystems, level: int, max_links: int, max_fill: int) -> DataFrame:
     """States with few links, no two of them neighbours, each with its ``own`` terms and the links ``arriving`` at it.
 
     Of neighbouring candidates the one that causes fewer new links goes first. Hubs are only ever counted.
@@ -102,7 +103,7 @@ def _choose_pivots(terms: DataFrame, systems: LinearSystems, level: int) -> Data
     candidates = (
         ends.groupBy(*key)
         .agg(*(total.alias(name) for name, total in (degrees | diagonals).items()))
-        .where((inward + outward <= _MAX_LINKS) & (inward * outward <= _MAX_FILL * (inward + outward)))
+        .where((inward + outward <= max_links) & (inward * outward <= max_fill * (inward + outward)))
         .where(F.array_min(F.array(*diagonals)) > 0)
         .select(*key, *diagonals, (inward * outward - inward - outward).alias("fill"))
     )
@@ -191,20 +192,23 @@ def solve(systems: LinearSystems, max_sweeps: int = 400) -> DataFrame:
     system, block_states = systems.system, int(systems.states.sparkSession.conf.get(BLOCK_STATES, "4096"))
     terms, sizes, levels = systems.terms(), _sizes(systems.states, system), []
     with scratch_scope() as keep:
-        for level in range(_MAX_LEVELS):
-            oversized = [which for which, size in sizes.items() if size > block_states]
-            if not oversized:
-                break
-            before = terms if levels else materialize(terms.groupBy(*systems.key).agg(*systems.totals()))
-            levels.append(_choose_pivots(before.where(is_one_of(system, oversized)), systems, level))
-            terms = materialize(_eliminate(before, levels[-1], systems))
-            release(before)
-            sizes -= (removed := _sizes(levels[-1], system))
-            if removed.total() < _MIN_PROGRESS * block_states:
+        for limits in (_CHEAP, _COSTLY):
+            for _ in range(_MAX_LEVELS):
+                oversized = [which for which, size in sizes.items() if size > block_states]
+                if not oversized:
+                    break
+                before = terms if levels else materialize(terms.groupBy(*systems.key).agg(*systems.totals()))
+                levels.append(_choose_pivots(before.where(is_one_of(system, oversized)), systems, len(levels), *limits))
+                terms = materialize(_eliminate(before, levels[-1], systems))
+                release(before)
+                sizes -= (removed := _sizes(levels[-1], system))
+                if removed.total() < _MIN_PROGRESS * block_states:
+                    break
+            core = sweep_until_sure(_equations(terms, systems), sizes, block_states, max_sweeps, limits is _CHEAP)
+            if core is not None:
                 break
 
-        core = keep(sweep_until_sure(_equations(terms, systems), sizes, block_states, max_sweeps))
-        solved = core.select(*system, "state", *systems.others, *systems.unknowns)
+        solved = keep(core).select(*system, "state", *systems.others, *systems.unknowns)
         for pivots in reversed(levels):
             solved = solved.unionByName(keep(materialize(_substitute(pivots, solved, systems))))
         return solved

@@ -140,13 +140,14 @@ def test_robots_that_circle_thousands_of_pages_across_many_blocks(spark, at_scal
     assert_same_rows(rows(solved, "model", "kappa", *OUTLOOK), dense_solutions(models))
 
 
-def test_a_robot_on_a_branching_circle_is_eliminated_down_to_one_sweep(spark, configure, sweeps):
-    configure(BLOCK_STATES, 700)
-    places = np.cumsum(np.random.default_rng(0).integers(1, 4, 500_000)) % 1500
+@pytest.mark.parametrize(("branches", "block_states", "n_sweeps"), [(3, 900, 1), (10, 1380, 18)])
+def test_a_robot_on_a_branching_circle_is_eliminated(spark, configure, sweeps, branches, block_states, n_sweeps):
+    configure(BLOCK_STATES, block_states)
+    places = np.cumsum(1 + np.random.default_rng(0).integers(branches, size=500_000)) % 1500
     models = {"branching": [*FOUR_SESSIONS, ([f"r{place}" for place in places] + ["A", "G"], True)]}
     solved = markov.page_gravity(chains_of(spark, **models), [0, 2])
     assert_same_rows(rows(solved, "model", "kappa", *OUTLOOK), dense_solutions(models))
-    assert len(sweeps) == 1
+    assert len(sweeps) == n_sweeps
 
 
 def test_on_pages_too_interlinked_to_eliminate_only_what_is_wanted_and_unproven_is_swept(spark, configure, sweeps):
