@@ -10,7 +10,7 @@ class SchemaError(ValueError):
 
 
 class ConservationError(RuntimeError):
-    """A funnel or a Markov chain loses or gains sessions on the way."""
+    """A funnel or a Markov chain loses or gains sessions on the way, or a reader lines."""
 
 
 class ConvergenceError(RuntimeError):

@@ -19,7 +19,7 @@ from clickwalk.parallel import together
 from clickwalk.reports import lead_records, lead_sessions
 from clickwalk.reports.lead_sessions import DOCS_ONLY, PURE_APP
 from clickwalk.settings import SiteSettings, require
-from clickwalk.sinks.documents import RenderedList, render_list
+from clickwalk.sinks.documents import Document, RenderedList, render_list
 from clickwalk.sinks.scratch import materialize, scratch_scope
 from clickwalk.sinks.versions import Versions
 from clickwalk.sources.csv_files import OUTCOMES_FILE, PAGES_FILE, read_lead_outcomes, read_lead_pages
@@ -52,6 +52,12 @@ def ingest_lead_files(data_folder: str, site: SiteSettings, output: Output) -> t
     return lead_records.lead_views(pages, site), outcomes
 
 
+def _intake(quarantine: DataFrame) -> Document:
+    """What readers should know about the page file: the records set aside, and those saved from stray quotes."""
+    counted = quarantine.groupBy("reason").agg(F.count("*"), F.sum("swallowed")).orderBy("reason").fillna(0).collect()
+    return {"rejected": {reason: n for reason, n, _ in counted}, "recovered": sum(saved for *_, saved in counted)}
+
+
 def _graph_sections(walk: DataFrame, site: SiteSettings, output: Output) -> tuple[dict[str, RenderedList], StandIns]:
     """The graph's lists, and the stand-ins that they use.
 
@@ -99,5 +105,5 @@ def build_lead_journey(data_folder: str, site: SiteSettings, output: Output) ->
         "sankey": funnel.section("icp", excluded, appHopsElided=totals.app_hops_elided),
     }
     if not output.versions(STAND_IN_TABLE).outdates(output.built_at):
-        output.write(DOCUMENT_KEY, document | graph)
+        output.write(DOCUMENT_KEY, {**document, "intake": _intake(output.read_table(QUARANTINE_TABLE)), **graph})
     return literal_rows(output.spark, [totals.asDict() | {"booked_sessions": funnel.booked}], _SUMMARY)

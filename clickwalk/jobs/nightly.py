@@ -154,7 +154,7 @@ class NightlyRun:
                 continue
             log.info("building %s", view.job)
             # A rebuilt document has to be newer than its first build, but still older than any later run's.
-            built_at = self._output.built_at + timedelta(microseconds=built.count(view.job))
+            built_at = self._output.built_at + timedelta(microseconds=start - 1 if view.watches_others else 0)
             try:
                 view.build(tables, site, Output(self._output.spark, self._output.folder, built_at, self._output.keep))
             except Exception as error:

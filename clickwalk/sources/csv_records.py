@@ -18,7 +18,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickwalk.errors import SchemaError
+from clickwalk.errors import ConservationError, SchemaError
 from clickwalk.functions.text import first_match
 from clickwalk.operators import sequences as seq
 from clickwalk.operators.sequences import OrderedGroups
@@ -78,7 +78,8 @@ class CsvRecords:
     Attributes:
         rows: One row for each record, with its ``file_path``, its first ``line`` there, counted from 1, and a
             ``position`` that ascends through all files. A sound record has the declared columns. Any other has only
-            its ``fault`` and, as ``unparsed``, its text. Blank lines and headers are no records.
+            its ``fault`` and, as ``unparsed``, its text; a stray quote also has the number of records that it
+            would have ``swallowed``. Blank lines and headers are no records.
     """
 
     rows: DataFrame
@@ -125,8 +126,9 @@ def _numbered_lines(text_files: DataFrame) -> DataFrame:
 
 def _headers(lines: DataFrame, layout: CsvLayout) -> tuple[DataFrame, int, int]:
     """Each file's ``header`` and the names of its ``columns``; the number of files; and the most columns of any."""
-    header = _without_line_end(F.col("text"))
-    titles = F.split(header, f'{re.escape(layout.separator)}(?=(?:[^"]*+"[^"]*+")*+[^"]*+\\z)')
+    header, separator = _without_line_end(F.col("text")), re.escape(layout.separator)
+    each_title = F.lit(rf'\G((?:"[^"]*+"|[^{separator}])*+){separator}')
+    titles = F.regexp_extract_all(F.concat(header, F.lit(layout.separator)), each_title, 1)
     names = F.transform(titles, lambda title: F.translate(F.lower(title), ' "', "_"))
     first_lines = lines.where(F.col("line") == F.col("header_line"))
     headers = materialize(first_lines.select("file_path", header.alias("header"), names.alias("columns")))
@@ -200,9 +202,10 @@ def _false_spans(members: DataFrame, layout: CsvLayout) -> DataFrame:
 
 
 def _whole_records(lines: DataFrame, headers: DataFrame, layout: CsvLayout) -> DataFrame:
-    """The ``text`` of every record. Where a false span began, ``swallowed`` says how many records it hid."""
+    """The ``text`` and ``n_lines`` of every record. Where a false span began, ``swallowed`` counts what it hid."""
     spans, position = materialize(_quoted_spans(lines, layout)), F.col("position")
     in_span = (_stretch("position") == F.col("stretch")) & position.between(F.col("first"), F.col("last"))
+    lines = lines.withColumn("n_lines", F.lit(1))
     members = materialize(lines.join(spans, in_span))
     false_spans = materialize(_false_spans(lookup(members, headers, ["file_path"]), layout))
     members = lookup(members, false_spans, ["first"])
@@ -211,7 +214,7 @@ def _whole_records(lines: DataFrame, headers: DataFrame, layout: CsvLayout) -> D
     joined = (
         members.where(F.col("swallowed").isNull())
         .groupBy("file_path", F.col("first").alias("position"))
-        .agg(F.min("line").alias("line"), in_order.alias("text"))
+        .agg(F.min("line").alias("line"), F.count("*").alias("n_lines"), in_order.alias("text"))
     )
     swallowed = F.when(position == F.col("first"), F.col("swallowed")).alias("swallowed")
     freed = members.where(F.col("swallowed").isNotNull()).select(*joined.columns, swallowed)
@@ -219,6 +222,36 @@ def _whole_records(lines: DataFrame, headers: DataFrame, layout: CsvLayout) -> D
     return single.union(joined).unionByName(freed, allowMissingColumns=True)
 
 
+def _parse(records: DataFrame, headers: DataFrame, layout: CsvLayout, width: int) -> DataFrame:
+    """The declared columns or the fault of each record, and whether it ``is_record`` at all."""
+    text, own_width, is_sound = F.col("text"), F.size("columns"), F.col("fault").isNull()
+    ending = F.concat(F.lit(layout.separator + _END_MARK), F.repeat(F.lit(layout.separator), width - own_width))
+    faults = [
+        (F.col("swallowed") > 0, "a stray quote"),
+        (text.contains('"') & ~layout.is_complete(text), "an unclosed quote"),
+        (~F.get("values", own_width + 1).eqNullSafe(_END_MARK), "the wrong number of values"),
+    ]
+
+    def declared(name: str, data_type: str) -> Column:
+        value = F.get("values", F.nullifzero(F.array_position("columns", name)).cast("int"))
+        return F.when(is_sound, value.try_cast(data_type)).alias(name)
+
+    # Nothing relies on the partitioning of this join, so adaptive execution may split the records of a large file.
+    return (
+        records.withColumn("text", _without_line_end(text))
+        .join(headers, "file_path", "left")
+        .withColumn("parsed", layout.values(F.concat(text, ending), width + 1))
+        .withColumn("values", F.array("parsed.*"))
+        .withColumn("fault", first_match(faults))
+        .select(
+            *(declared(*column) for column in layout.schema.items()),
+            *("file_path", "line", "n_lines", "position", "fault", "swallowed"),
+            F.when(~is_sound, text).alias("unparsed"),
+            ((text != "") & (text != F.col("header"))).alias("is_record"),
+        )
+    )
+
+
 def read_csv_records(spark: SparkSession, path: str, layout: CsvLayout, file_pattern: str = "*") -> CsvRecords:
     """Read a file, or those of a folder that match the pattern: UTF-8, with or without a byte order mark.
 
@@ -231,33 +264,10 @@ def read_csv_records(spark: SparkSession, path: str, layout: CsvLayout, file_pat
     with scratch_scope() as keep:
         lines = _numbered_lines(spark.read.text(path, lineSep="\n", pathGlobFilter=file_pattern))
         headers, files, width = _headers(lines, layout)
-        text, own_width = F.col("text"), F.size("columns")
-        ending = F.concat(F.lit(layout.separator + _END_MARK), F.repeat(F.lit(layout.separator), width - own_width))
-        parsed = (
-            _whole_records(lines, headers, layout)
-            .withColumn("text", _without_line_end(text))
-            .join(headers, "file_path")
-            .where((text != "") & (text != F.col("header")))
-            .withColumn("parsed", layout.values(F.concat(text, ending), width + 1))
-            .withColumn("values", F.array("parsed.*"))
-        )
-        faults = [
-            (F.col("swallowed") > 0, F.format_string("a stray quote that would hide %d records", "swallowed")),
-            (text.contains('"') & ~layout.is_complete(text), "an unclosed quote"),
-            (~F.get("values", own_width + 1).eqNullSafe(_END_MARK), "the wrong number of values"),
-        ]
-        is_sound = F.col("fault").isNull()
-
-        def declared(name: str, data_type: str) -> Column:
-            value = F.get("values", F.nullifzero(F.array_position("columns", name)).cast("int"))
-            return F.when(is_sound, value.try_cast(data_type)).alias(name)
-
-        rows = parsed.withColumn("fault", first_match(faults)).select(
-            *(declared(*column) for column in layout.schema.items()),
-            *("file_path", "line", "position", "fault"),
-            F.when(~is_sound, text).alias("unparsed"),
-        )
-        return CsvRecords(keep(materialize(rows)), files)
+        rows = materialize(_parse(_whole_records(lines, headers, layout), headers, layout, width))
+        if (used := rows.agg(F.sum("n_lines")).first()[0] or 0) != lines.count():
+            raise ConservationError(f"{path} has {lines.count()} lines, but its records and headers take up {used}")
+        return CsvRecords(keep(rows).where(F.col("is_record")).drop("is_record", "n_lines"), files)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

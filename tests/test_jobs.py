@@ -187,7 +187,8 @@ def test_the_lead_document_is_built_from_csv_without_identities(output, tmp_path
     assert built["sankey"]["ends"] == [{"c": 2, "from": "/gate", "end": "booked", "n": 1}]
     assert built["inclusion"] == {"sessionsAll": 2, "sessionsWww": 1, "excluded": {"pure app": 1, "docs, no site": 0}}
     assert not any(secret in text_of(output, "lead-journey") for secret in ("@", "9f3"))
-    assert rows(output.read_table("rejected_lead_pages"), "reason") == [("missing page",)]
+    assert rows(output.read_table("rejected_lead_pages"), "reason", "line") == [("missing page", 5)]
+    assert built["intake"] == {"rejected": {"missing page": 1}, "recovered": 0}
 
 
 def test_the_served_lead_graph_is_whole_under_stand_ins(output, tmp_path):

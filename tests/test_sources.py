@@ -107,9 +107,8 @@ def test_records_between_two_stray_quotes_come_back_and_are_counted(spark, tmp_p
     found = read_lead_pages(spark, str(tmp_path / "pages.csv"))
     expected = pages | {1: None, 950: None, 960: None, 961: "/e,f"}
     assert rows(found, "line", "page") == [(n + 2, page) for n, page in expected.items()]
-    assert rows(found.where(F.col("fault").isNotNull()), "line", "fault", "unparsed") == [
-        (n + 2, f"a stray quote that would hide {hidden} records", lines[n])
-        for n, hidden in ((1, 899), (950, 1), (960, 1))
+    assert rows(found.where(F.col("fault").isNotNull()), "line", "fault", "swallowed", "unparsed") == [
+        (n + 2, "a stray quote", hidden, lines[n]) for n, hidden in ((1, 899), (950, 1), (960, 1))
     ]
 
 
