@@ -23,10 +23,11 @@ from clickwalk.llm.personal_data import (
     surrogate_examples,
     tag_texts,
     train_tagger,
+    write_redacted,
 )
 from clickwalk.llm.skip_chain import TokenGraph, pass_messages
 from tests.builders import rows
-from tests.llm.corpora import ODD_TEXTS, documents
+from tests.llm.corpora import CLASHING, ODD_TEXTS, documents
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -168,3 +169,10 @@ def test_findings_on_the_sample_leave_plain_prose_alone(spark, sample_dir, corpu
         assert digest == hashlib.sha256(",".join(matched).encode()).hexdigest() and {*matched} <= {*spans.split(",")}
         false_alarms += bool(spans) and not re.search(r"\d", texts[doc_id])
     assert len(found) == len(texts) and false_alarms <= 0.01 * len(texts)
+
+
+def test_the_redacted_corpus_keeps_all_other_columns(spark, tmp_path, model, monkeypatch):
+    monkeypatch.setattr("clickwalk.llm.personal_data.train_tagger", lambda _examples: model)
+    documents(spark, [(1, "ask Dr. Okafor at a@b.co now")]).write.parquet(f"{tmp_path}/documents.parquet")
+    write_redacted(spark, str(tmp_path), f"{tmp_path}/clean")
+    assert rows(spark.read.parquet(f"{tmp_path}/clean")) == [(1, "ask Dr. <name> at <email> now", *CLASHING)]
