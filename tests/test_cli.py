@@ -66,6 +66,22 @@ def test_a_build_writes_its_document(awkward_dir, tmp_path):
     assert document["tiles"][0]["week_start"] == "2025-03-10"
 
 
+def test_the_reports_run_publishes_what_it_can_and_ends_with_the_jobs_that_failed(tmp_path):
+    for name in ("sales_calls", "deals", "leads"):
+        write_table(tmp_path, name, [])
+    with pytest.raises(SystemExit, match="(?s)ads_funnel_build has failed.*weekly_digest_build has failed"):
+        run("nightly", "reports", data=tmp_path, output=tmp_path / "output")
+    assert [file.name for file in tmp_path.glob("output/documents/*.json")] == ["sales-report.json"]
+
+
+def test_the_versions_that_earlier_runs_have_left_are_listed(tmp_path, capsys):
+    versions = [tmp_path / f"private/scores/built-2025010{day}T000000.000000-000001-{'0' * 32}" for day in (1, 2, 3)]
+    for folder in versions:
+        folder.mkdir(parents=True)
+    run("expired", output=tmp_path, keep=2)
+    assert capsys.readouterr().out.split() == [str(versions[0])] and versions[0].exists()
+
+
 def test_a_stream_catches_up_and_shows_its_result(tmp_path, capsys):
     (tmp_path / "inbox").mkdir()
     write_table(tmp_path / "inbox", "web_events", visit("/", "/gate"))
