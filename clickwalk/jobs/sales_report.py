@@ -58,16 +58,16 @@ def build_sales_report(tables: Tables, site: SiteSettings, output: Output, today
     today = today or max((last for _, last in spans.values()), default=None)
     is_over = F.col("week_start") < week_start(date_literal(today))
 
+    analysed = sales.analysed_calls(calls, deals).where(is_over)
     mentions, gaps, movement = together(
         spark,
-        lambda: materialize(sales.call_mentions(calls, deals).where(is_over)),
+        lambda: materialize(sales.call_mentions(analysed)),
         lambda: materialize(sales.call_stage_gap(calls, deals).where(is_over)),
         lambda: materialize(sales.meeting_deal_movement(tables.leads, deals).where(is_over)),
     )
-    trends = materialize(sales.top_mentions(mentions))
-    analysed = calls.where(F.col("analysis").isNotNull()).groupBy(week_start("held_at"))
+    trends = materialize(sales.top_mentions(mentions, analysed))
     by_week = (
-        analysed.agg(F.count("*").alias("calls")).where(is_over),
+        analysed.groupBy("week_start").agg(F.count("*").alias("calls")),
         trends.groupBy("week_start").agg(F.count("*").alias("trend_rows")),
         _leading_labels(mentions, site),
         gaps.groupBy("week_start").agg(F.sum("deals").alias("judged"), F.sum("overstated").alias("overstated")),

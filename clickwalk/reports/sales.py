@@ -66,36 +66,42 @@ def meeting_deal_movement(leads: DataFrame, deals: DataFrame) -> DataFrame:
     return weeks.withColumn("deal_rate", F.col("with_deal") / F.col("meetings"))
 
 
-def call_mentions(calls: DataFrame, deals: DataFrame) -> DataFrame:
-    """Per week, segment, topic and label: the ``calls`` that mention it, and their ``share`` of the analysed ones."""
+def analysed_calls(calls: DataFrame, deals: DataFrame) -> DataFrame:
+    """The ``week_start``, ``segment`` and ``analysis`` of every call that has one."""
     analysed = lookup(calls.where(F.col("analysis").isNotNull()), deals.select("deal_id", "deal_segment"), ["deal_id"])
+    return analysed.select(week_start("held_at"), _segment(), "analysis")
+
+
+def call_mentions(analysed: DataFrame) -> DataFrame:
+    """Per week, segment, topic and label: how many of the :func:`analysed_calls` mention it, as ``calls``."""
 
     def labels(topic: str) -> Column:
         return F.array_except(F.transform(f"analysis.{topic}", normalize_identity), F.lit([""]))
 
-    mentions = (
+    return (
         analysed.select(
-            week_start("held_at"),
-            _segment(),
+            "week_start",
+            "segment",
             emit(*((F.lit(True), {"topic": topic, "labels": labels(topic)}) for topic in CALL_TOPICS)),
         )
         .withColumn("label", F.explode("labels"))
         .groupBy("week_start", "segment", "topic", "label")
         .agg(F.count("*").alias("calls"))
     )
-    totals = analysed.groupBy(week_start("held_at"), _segment()).count()
-    share = F.col("calls") / F.col("count")
-    return mentions.join(totals, ["week_start", "segment"]).select(*mentions.columns, share.alias("share"))
 
 
-def top_mentions(mentions: DataFrame, limit: int = 5) -> DataFrame:
-    """The first ``limit`` of the :func:`call_mentions` of each week, segment and topic, with their ``place``."""
-    return top_per_group(mentions, ["week_start", "segment", "topic"], [F.desc("calls"), F.col("label")], limit)
+def top_mentions(mentions: DataFrame, analysed: DataFrame, limit: int = 5) -> DataFrame:
+    """The first :func:`call_mentions` of each week, segment and topic, with their ``share`` of calls and ``place``."""
+    # The cut comes first, because the join would bring all labels of a week's segment into one task.
+    top = top_per_group(mentions, ["week_start", "segment", "topic"], [F.desc("calls"), F.col("label")], limit)
+    totals, share = analysed.groupBy("week_start", "segment").count(), F.col("calls") / F.col("count")
+    return top.join(totals, ["week_start", "segment"]).select(*mentions.columns, share.alias("share"), "place")
 
 
 def call_trends(calls: DataFrame, deals: DataFrame, limit: int = 5) -> DataFrame:
     """The labels that most calls mention, per week, segment and topic. No call or deal can be told from it."""
-    return top_mentions(call_mentions(calls, deals), limit)
+    analysed = analysed_calls(calls, deals)
+    return top_mentions(call_mentions(analysed), analysed, limit)
 
 
 def call_stage_gap(calls: DataFrame, deals: DataFrame) -> DataFrame:
