@@ -34,10 +34,10 @@ def test_search_queries_share_a_pages_leads_by_clicks(spark):
     queries = lead_journeys.search_query_demand(pages, lead_journeys.clicks_by_query(search, SITE))
     assert rows(queries, "place", "query", "clicks", "icp") == [
         (1, "best", 8, 3.0),
-        (2, "cheap", 3, 3.0),
+        (1, "cheap", 3, 3.0),
         (3, "(unknown)", 1, 2.0),
         (4, "idle", 5, 0.0),
-        (5, "none", 0, 0.0),
+        (4, "none", 0, 0.0),
     ]
 
 
