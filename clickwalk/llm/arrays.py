@@ -75,8 +75,13 @@ def byte_view(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def text_chunks(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
-    """Consecutive whole texts, about ``max_bytes`` at a time."""
-    return chunks(byte_lengths(texts) + _ROW_OVERHEAD_BYTES, max_bytes)
+    """Consecutive whole texts, about ``max_bytes`` at a time.
+
+    After the last, Arrow returns the memory that the work on them has freed. A Python worker would otherwise keep its
+    peak while it waits for another task, and an executor can have more waiting workers than busy ones.
+    """
+    yield from chunks(byte_lengths(texts) + _ROW_OVERHEAD_BYTES, max_bytes)
+    pa.default_memory_pool().release_unused()
 
 
 def small_batches(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int) -> Batches:
