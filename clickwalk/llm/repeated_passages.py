@@ -9,6 +9,7 @@ match each other, each small enough for a task:
 2. A segment whose anchor occurs nowhere else holds no repeat. Of the others, one copy of each is kept.
 3. Segments that compete for an anchor meet in a task. It makes the Burrows-Wheeler transforms of their
    shards and merges them; a stretch of rows with a window-long common prefix is one repeated window.
+   If they are too many for a task, they are first cut again by longer anchors.
 4. The earliest place in each stretch is a first occurrence. All other windows are cut out.
 
 Hashes only decide where windows meet. Whether two are equal is always decided on their bytes.
@@ -133,9 +134,8 @@ def _doubling_steps(covered: int, target: int) -> list[int]:
     return steps
 
 
-def _anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+def _anchors(data: np.ndarray, length: int, anchor_length: int) -> tuple[np.ndarray, np.ndarray]:
     """Where the anchor of each window starts, and the hash of every string that could be one."""
-    anchor_length = max(8, length // 3)
     hashes = np.ndarray(len(data) - 7, np.uint64, data, strides=1) * _ODD_MULTIPLIER
     for step in _doubling_steps(8, anchor_length):
         hashes ^= hashes >> 29
@@ -147,11 +147,11 @@ def _anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     return places.astype(np.uint32), hashes
 
 
-def _segments(data: np.ndarray, offsets: np.ndarray, length: int) -> _Segments:
+def _segments(data: np.ndarray, offsets: np.ndarray, length: int, anchor_length: int) -> _Segments:
     """The segments of texts that lie end to end. A text has the same ones whatever its neighbours are."""
     anchor_at, anchor = np.full(len(data), -1), np.empty(len(data), np.uint64)
     for start in range(0, len(data) - length + 1, _WINDOWS_PER_SCAN):
-        places, hashes = _anchors(data[start : start + _WINDOWS_PER_SCAN + length - 1], length)
+        places, hashes = _anchors(data[start : start + _WINDOWS_PER_SCAN + length - 1], length, anchor_length)
         anchor_at[start : start + len(places)] = places + np.int64(start)
         anchor[start : start + len(hashes)] = hashes
     for start, end in zip(np.maximum(offsets[:-1], offsets[1:] - length + 1), offsets[1:], strict=True):
@@ -180,18 +180,18 @@ def _covered(starts: np.ndarray, lengths: np.ndarray, size: int) -> np.ndarray:
     return np.repeat(np.arange(len(borders) - 1) % 2 == 1, np.diff(borders))
 
 
-def _list_anchors(batches: Batches, length: int) -> Batches:
+def _list_anchors(batches: Batches, length: int, anchor_length: int) -> Batches:
     for batch in small_batches(batches, "text", _BATCH_BYTES):
         data, offsets = byte_view(batch["text"])
-        anchor, row, position, windows = _segments(data, offsets, length)
+        anchor, row, position, windows = _segments(data, offsets, length, anchor_length)
         run = (position - offsets[row]) << _COUNT_BITS | windows
         yield pa.record_batch({"anchor": anchor, "doc_id": batch["doc_id"].take(row), "run": run})
 
 
-def _cut_shared_segments(batches: Batches, length: int) -> Batches:
+def _cut_shared_segments(batches: Batches, length: int, anchor_length: int) -> Batches:
     for batch in small_batches(batches, "text", _BATCH_BYTES):
         data, offsets = byte_view(batch["text"])
-        segments = _segments(data, offsets, length)
+        segments = _segments(data, offsets, length, anchor_length)
         is_shared = ~np.isin(segments.position, _listed_runs(batch["runs"], offsets)[0], kind="table")
         anchor, row, position, windows = (column[is_shared] for column in segments)
         text, ends = data.tobytes(), position + windows + length - 1
@@ -200,7 +200,7 @@ def _cut_shared_segments(batches: Batches, length: int) -> Batches:
             {
                 "anchor": anchor,
                 "doc_id": batch["doc_id"].take(row),
-                "start": position - offsets[row],
+                "start": batch["start"].to_numpy()[row] + position - offsets[row],
                 "content": pa.array(content, pa.binary()),
             }
         )
@@ -278,37 +278,38 @@ def _by_document(window_runs: DataFrame) -> DataFrame:
     return window_runs.repartition("doc_id").groupBy("doc_id").agg(F.collect_list("run").alias("runs"))
 
 
-def _unique_runs(texts: DataFrame, length: int) -> DataFrame:
+def _unique_runs(texts: DataFrame, length: int, anchor_length: int) -> DataFrame:
     """The segments whose anchor occurs only once in the corpus."""
-    anchors = texts.mapInArrow(partial(_list_anchors, length=length), f"anchor long, {_RUNS}")
+    list_anchors = partial(_list_anchors, length=length, anchor_length=anchor_length)
+    anchors = texts.mapInArrow(list_anchors, f"anchor long, {_RUNS}")
     place = [F.min(name).alias(name) for name in ("doc_id", "run")]
     return anchors.groupBy("anchor").agg(F.count("*").alias("n"), *place).where(F.col("n") == 1).drop("anchor", "n")
 
 
-def _first_shared_runs(marked: DataFrame, length: int, max_rivals: int) -> DataFrame:
-    """The first occurrences among the windows that ``marked`` does not list as unique."""
-    schema = "anchor long, doc_id long, start long, content binary"
-    copies = store(marked.mapInArrow(partial(_cut_shared_segments, length=length), schema))
+def _first_shared_runs(marked: DataFrame, length: int, anchor_length: int, max_rivals: int) -> DataFrame:
+    """The first occurrences among the windows that ``marked`` does not list as unique.
+
+    Each ``text`` of ``marked`` stands at a ``start`` in its document.
+    """
+    cut = partial(_cut_shared_segments, length=length, anchor_length=anchor_length)
+    copies = store(marked.mapInArrow(cut, "anchor long, doc_id long, start long, content binary"))
     segments = store(_earliest(copies, "anchor", "content"))
     release(copies)
+    group = F.pmod(F.xxhash64("anchor"), F.lit(1 + segments.count() // _SEGMENTS_PER_GROUP))
+
+    def merge(rivals: DataFrame) -> DataFrame:
+        return rivals.groupBy(group).applyInArrow(lambda rows: _find_first_windows(rows, length), _RUNS)
 
     crowded = store(segments.groupBy("anchor").count().where(F.col("count") > max_rivals))
-    groups = 1 + segments.count() // _SEGMENTS_PER_GROUP
-    indexed = (
-        salted_join(segments, crowded, ["anchor"], spread_by=["doc_id", "start"], how="left_anti")
-        .groupBy(F.pmod(F.xxhash64("anchor"), F.lit(groups)))
-        .applyInArrow(lambda group: _find_first_windows(group, length), _RUNS)
-    )
-    # A phrase that occurs in countless contexts is no use as an anchor. There each window is its own.
-    shift = F.col("shift")
-    windows = (
-        salted_join(segments, crowded, ["anchor"], spread_by=["doc_id", "start"], how="left_semi")
-        .repartition("content")
-        .withColumn("shift", F.explode(F.sequence(F.lit(0), F.length("content") - length)))
-        .withColumns({"start": F.col("start") + shift, "content": F.substring("content", shift + 1, length)})
+    if anchor_length == length or crowded.isEmpty():
+        return merge(segments)
+    # A phrase that occurs in countless contexts is no use as an anchor. A longer one takes in some of the context.
+    few, many = (
+        salted_join(segments, crowded, ["anchor"], spread_by=["doc_id", "start"], how=how)
+        for how in ("left_anti", "left_semi")
     )
-    single_window = (F.shiftleft("start", _COUNT_BITS) + 1).alias("run")
-    return indexed.unionByName(_earliest(windows, "content").select("doc_id", single_window))
+    recut = many.select("doc_id", "start", F.col("content").alias("text"), F.array().cast("array<long>").alias("runs"))
+    return merge(few).union(_first_shared_runs(recut, length, min(2 * anchor_length, length), max_rivals))
 
 
 def remove_repeated_passages(docs: DataFrame, min_length: int = 100, max_rivals: int = 4096) -> DataFrame:
@@ -320,8 +321,8 @@ def remove_repeated_passages(docs: DataFrame, min_length: int = 100, max_rivals:
     are one document, with their greatest text. Other columns are ignored, and no rows give no rows.
 
     Args:
-        max_rivals: The most different segments of one anchor that a task indexes. The windows of an anchor
-            with more are spread over all tasks. This changes the cost but never the result.
+        max_rivals: The most different segments of one anchor that a task indexes. Those of an anchor with
+            more are divided among longer anchors. This changes the cost but never the result.
 
     Returns:
         One row per document: ``doc_id``, ``n_bytes``, the maximal ``removed`` spans by ``start`` and ``length``,
@@ -331,11 +332,13 @@ def remove_repeated_passages(docs: DataFrame, min_length: int = 100, max_rivals:
         raise ValueError(f"min_length must lie between {_MIN_LENGTHS[0]} and {_MIN_LENGTHS[-1]} bytes")
     encoded = F.coalesce("text", F.lit("")).cast("binary")
     texts = one_row_per_id(docs.select(F.col("doc_id").cast("long"), encoded.alias("text")))
-    unique = store(_by_document(_unique_runs(texts, min_length)))
+    anchor_length = max(8, min_length // 3)
+    unique = store(_by_document(_unique_runs(texts, min_length, anchor_length)))
     # Hash joins spare sorting the texts.
     marked = texts.join(unique.hint("shuffle_hash"), "doc_id", "left")
     with scratch_scope() as keep:
-        first = keep(store(_by_document(_first_shared_runs(marked, min_length, max_rivals))))
+        shared = _first_shared_runs(marked.withColumn("start", F.lit(0)), min_length, anchor_length, max_rivals)
+        first = keep(store(_by_document(shared)))
     return (
         marked.join(first.withColumnRenamed("runs", "more_runs").hint("shuffle_hash"), "doc_id", "left")
         .select("doc_id", "text", F.flatten(F.array_compact(F.array("runs", "more_runs"))).alias("runs"))

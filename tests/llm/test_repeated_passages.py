@@ -59,10 +59,11 @@ def test_copies_edits_overlaps_and_borders(spark, at_scale, max_rivals):
     assert rows(remove_repeated_passages(docs, max_rivals=max_rivals)) == brute_force(tidy, 100)
 
 
-def test_short_windows_over_two_letters(spark):
+@pytest.mark.parametrize("max_rivals", [4096, 1])
+def test_short_windows_over_two_letters(spark, max_rivals):
     random = Random(2)
     docs, tidy = untidy_corpus(spark, ("".join(random.choices("ab", k=random.randrange(300))) for _ in range(200)))
-    assert rows(remove_repeated_passages(docs, min_length=17)) == brute_force(tidy, 17)
+    assert rows(remove_repeated_passages(docs, min_length=17, max_rivals=max_rivals)) == brute_force(tidy, 17)
 
 
 @pytest.mark.parametrize(("found", "expected"), [([], []), ([(1, None)], [(1, 0, [], b"")])])
