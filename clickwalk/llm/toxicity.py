@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickwalk.llm.arrays import WordMemo, byte_view, hash_words, offsets_of, runs, split_words, text_chunks
+from clickwalk.llm.arrays import WordMemo, byte_view, hash_words, offsets_of, split_words, text_chunks
 from clickwalk.llm.frames import draw, share
 from clickwalk.llm.string_kernels import UNLIKE_ANY, Machine, PhraseKernel, SubsequenceKernel
 
@@ -29,6 +29,9 @@ from clickwalk.llm.string_kernels import UNLIKE_ANY, Machine, PhraseKernel, Subs
 TOXIC_FROM = 0.7
 
 _BATCH_BYTES = 4 << 20
+# Splitting a text into sentences and words takes about ten times its size, so this much is split at a time.
+_READING_BYTES = 1 << 20
+_HASHES_AT_ONCE = 1 << 16
 # Longer runs of letters are read in pieces that overlap by half.
 _LONGEST_WORD = 40
 _SENTENCE_END = r"[.!?]+\s+|\n"
@@ -110,6 +113,17 @@ class _Reading:
 
     @classmethod
     def of(cls, texts: pa.Array) -> _Reading:
+        parts = [cls._at_once(texts[part]) for part in text_chunks(texts, _READING_BYTES)] or [cls._at_once(texts)]
+        words = pa.concat_arrays([part.vocabulary for part in parts]).dictionary_encode()
+        columns, before = np.empty((3, sum(len(part.word) for part in parts)), np.int32), np.zeros((3, 1), np.int32)
+        for part, start in zip(parts, offsets_of([len(part.word) for part in parts]), strict=False):
+            columns[:, start : start + len(part.word)] = before + [part.word, part.sentence, part.text]
+            before[:, 0] += [len(part.vocabulary), part.sentence.max(initial=0) + 1, part.n_texts]
+        columns[0] = words.indices.to_numpy()[columns[0]]
+        return cls(words.dictionary, *columns, len(texts))
+
+    @classmethod
+    def _at_once(cls, texts: pa.Array) -> _Reading:
         sentences = pc.split_pattern_regex(texts, _SENTENCE_END)
         tokens, token_counts = _tokens(sentences.flatten())
         tokens = tokens.dictionary_encode()
@@ -131,18 +145,20 @@ class _Reading:
 
     def runs_of_words(self, length: int) -> np.ndarray:
         """The hash of the so many words that end at each entry."""
-        hashes = words = self.hashed()
-        for back in range(1, length):
-            hashes = hashes + np.roll(words, back) * np.uint64(3**back)
+        of_word, hashes = hash_words(self.vocabulary), np.zeros(len(self.word), np.uint64)
+        for start in range(0, len(hashes), _HASHES_AT_ONCE):
+            entries = np.arange(start, min(start + _HASHES_AT_ONCE, len(hashes)))
+            for back in range(length):
+                hashes[entries] += of_word[self.word.take(entries - back, mode="wrap")] * np.uint64(3**back)
         return hashes
 
     def original_texts(self) -> np.ndarray:
         """Which texts are not mostly a copy of earlier ones, going by their word triples."""
         triples = self.runs_of_words(3)
-        order = np.argsort(triples)
-        first = np.minimum.reduceat(order, runs(triples[order])[0])
-        new, total = (np.bincount(text, minlength=self.n_texts) for text in (self.text[first], self.text))
-        return 2 * new >= total
+        holders = self.text[np.argsort(triples, kind="stable")]
+        triples.sort()
+        repeated = np.bincount(holders[1:][triples[1:] == triples[:-1]], minlength=self.n_texts)
+        return 2 * repeated <= np.bincount(self.text, minlength=self.n_texts)
 
     def witnesses(self, entries: np.ndarray, margins: np.ndarray) -> np.ndarray:
         """Of some entries of toxic texts: the worst of each text, and of each sentence with a positive margin."""
@@ -187,8 +203,12 @@ class InsultModel:
 
 
 def _distinct_pairs(text: np.ndarray, part: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(text.astype(np.int64) << 32 | part)
-    return np.divmod(pairs[runs(pairs)[0]], 1 << 32)
+    pairs = np.stack([part, text], axis=1, dtype="<i4").view("<i8").ravel()
+    pairs.sort()
+    is_new = np.ones(len(pairs), bool)
+    is_new[1:] = pairs[1:] != pairs[:-1]
+    halves = pairs[is_new].view("<i4")
+    return halves[1::2], halves[::2]
 
 
 def _evidence(part: np.ndarray, is_toxic: np.ndarray, by_chance: float, parts: int) -> np.ndarray:
@@ -210,6 +230,7 @@ def _word_suspicion(sample: _Reading, is_toxic: np.ndarray, is_original: np.ndar
     best = np.full(len(sample.vocabulary), -np.inf)
     for length in _STEM_LENGTHS:
         stem = pc.utf8_slice_codeunits(sample.vocabulary, 0, length).dictionary_encode().indices.to_numpy()
+        pa.default_memory_pool().release_unused()
         holder, held = _distinct_pairs(text, stem[word])
         evidence = _evidence(held, is_toxic[holder], by_chance, len(stem))[stem]
         # A longer stem that speaks against the word overrules the shorter ones.
@@ -217,18 +238,26 @@ def _word_suspicion(sample: _Reading, is_toxic: np.ndarray, is_original: np.ndar
     return best - np.log(len(sample.vocabulary) + 1)
 
 
+def _numbers_among(hashes: np.ndarray, is_suspect: np.ndarray) -> np.ndarray:
+    """Each hash's number among the distinct suspect ones, or -1 if no suspect has it."""
+    suspects, numbers = np.unique(hashes[is_suspect]), np.empty(len(hashes), np.int32)
+    for start in range(0, len(hashes), _HASHES_AT_ONCE):
+        part = slice(start, start + _HASHES_AT_ONCE)
+        first, end = (suspects.searchsorted(hashes[part], side) for side in ("left", "right"))
+        numbers[part] = np.where(first < end, first, -1)
+    return numbers
+
+
 def _phrase_suspicion(sample: _Reading, is_toxic: np.ndarray, counted: np.ndarray, kernel: PhraseKernel) -> np.ndarray:
     """The same for the window of each entry of the toxic texts, from the runs of words in which it ends."""
     in_toxic, in_counted = is_toxic[sample.text], counted[sample.text]
     by_chance = (np.count_nonzero(in_toxic & in_counted) + 1) / (np.count_nonzero(in_counted) + 2)
     best = np.full(np.count_nonzero(in_toxic), -np.inf)
     for length in kernel.lengths:
-        hashes = sample.runs_of_words(length)
-        suspects = pc.unique(hashes[in_toxic])
-        run = pc.index_in(hashes, suspects).fill_null(-1).to_numpy()
-        run = np.where(sample.sentence == np.roll(sample.sentence, length - 1), run, -1)
+        run = _numbers_among(sample.runs_of_words(length), in_toxic)
+        run[sample.sentence != np.roll(sample.sentence, length - 1)] = -1
         holder, held = _distinct_pairs(*(column[in_counted & (run >= 0)] for column in (sample.text, run)))
-        evidence = _evidence(held, is_toxic[holder], by_chance, len(suspects) + 1)
+        evidence = _evidence(held, is_toxic[holder], by_chance, run.max(initial=0) + 2)
         best = np.maximum(best, evidence[run[in_toxic]])
     return best - np.log(len(kernel.lengths) * len(sample.word) + 1) - _DECISIVE
 
@@ -298,9 +327,9 @@ def _fit_phrases(
     kernel, entries = training.phrases, np.flatnonzero(unexplained[sample.text])
     is_short = np.bincount(sample.text, minlength=sample.n_texts) <= _SENTENCE_WORDS
     margins = _phrase_suspicion(sample, unexplained, (is_original | is_short) & (unexplained | ~is_toxic), kernel)
-    entries, margins, words = entries[margins > 0], margins[margins > 0], sample.hashed()
-    if not len(entries):
+    if not (margins > 0).any():
         return None
+    entries, margins, words = entries[margins > 0], margins[margins > 0], sample.hashed()
     endings, suspects = np.unique(words[entries]), kernel.windows(words, sample.sentence, entries)
     harmless = np.flatnonzero(~is_toxic[sample.text] & np.isin(words, endings))
     all_clean = _most_frequent_first(kernel.windows(words, sample.sentence, harmless))
@@ -374,7 +403,9 @@ def train_toxicity(
         max_bytes: The most text of each class to learn from. Texts are taken whole or not at all.
     """
     sample = _training_sample(docs, labels, max_texts, max_bytes)
-    return fit_insult_model(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), training)
+    texts, is_toxic = sample["text"].combine_chunks(), sample["toxic"].to_numpy()
+    del sample
+    return fit_insult_model(texts, is_toxic, training)
 
 
 def toxicity_score(spark: SparkSession, text: Column | str, model: InsultModel) -> Column:

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from clickwalk.llm import toxicity
 from clickwalk.llm.arrays import scramble
 from clickwalk.llm.string_kernels import Machine, PhraseKernel, SubsequenceKernel
 from clickwalk.llm.toxicity import Training, fit_insult_model, toxicity_score, toxicity_scores, train_toxicity
@@ -135,3 +136,16 @@ def test_too_few_labels_still_give_scores(spark, marks, ceiling):
     model = train_toxicity(documents(spark, [(1, "some words")]), labels(spark, marks))
     assert all(0 <= score <= ceiling for score in scores(spark, model, ["some words", "others", None]))
     assert scores(spark, model, []) == []
+
+
+def test_the_model_does_not_depend_on_how_much_is_read_at_a_time(monkeypatch):
+    random = Random(9)
+    endings = ["you are kind", "the trash is out", "you are trash", INSULTS[0]]
+    texts = [f"{prose(random, 6)}. {prose(random, 3)} {endings[number % 4]}" for number in range(400)]
+    is_toxic = np.array([number % 4 >= 2 for number in range(400)] + [False] * len(ODD_TEXTS))
+    texts, training = pa.array([*texts, *ODD_TEXTS]), Training(landmarks=64, refits=2)
+    at_once = fit_insult_model(texts, is_toxic, training).score(texts)
+    monkeypatch.setattr(toxicity, "_READING_BYTES", 300)
+    monkeypatch.setattr(toxicity, "_HASHES_AT_ONCE", 97)
+    assert fit_insult_model(texts, is_toxic, training).score(texts) == pytest.approx(at_once)
+    assert np.mean((at_once >= toxicity.TOXIC_FROM) == is_toxic) >= 0.98
