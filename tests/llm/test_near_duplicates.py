@@ -70,7 +70,8 @@ def test_the_prefix_filter_alone_loses_no_link_even_at_the_threshold(spark, monk
     assert rows(group_near_duplicates(docs)) == brute_force(tidy)
 
 
-def test_thousands_of_pages_of_one_template_never_meet_in_tiles(spark, monkeypatch):
+@pytest.mark.parametrize("n_pages", [4000, 16_000])
+def test_thousands_of_pages_of_one_template_never_meet_in_tiles(spark, monkeypatch, n_pages):
     tile_rows, link = [], near_duplicates._link_within_tiles
 
     def count_and_link(tiles, *more):
@@ -80,10 +81,12 @@ def test_thousands_of_pages_of_one_template_never_meet_in_tiles(spark, monkeypat
     monkeypatch.setattr(near_duplicates, "_link_within_tiles", count_and_link)
     random = Random(3)
     template = prose(random, 100)
-    pages = [f"{template} {prose(random, 22)}" for _ in range(4000)]
-    versions = [f"{page} {prose(random, 30)}" for page in pages[:200]]
-    found = group_near_duplicates(documents(spark, enumerate(pages + versions)))
-    assert rows(found, "doc_id", "component_id") == [(n, n % 4000) for n in range(4200)]
+    pages = [f"{template} {prose(random, 22)}" for _ in range(n_pages)]
+    versions = [f"{page} {prose(random, 30)}" for page in pages[: n_pages // 20]]
+    found = rows(group_near_duplicates(documents(spark, enumerate(pages + versions))))
+    assert [(row[0], row[2]) for row in found] == [(n, n % n_pages) for n in range(n_pages + len(versions))]
+    sample = {n: text for n, text in enumerate(pages + versions) if n % n_pages < 100}
+    assert [row for row in found if row[0] in sample] == brute_force(sample)
     assert tile_rows[0] <= 2 * len(versions)
 
 
