@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Collection, Mapping
 from datetime import datetime
 from functools import reduce
+from posixpath import dirname
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,8 +53,8 @@ class DocumentStore:
         inside = len(self._root.path) + 1
         if entries := [(key, file.path[inside:], file.size(), built_at) for key, file in files.items()]:
             self._manifest.append(uuid.uuid4().hex, literal_rows(self._spark, entries, ddl(_MANIFEST)).coalesce(1))
-        for key in newer:
-            self._payloads(key).tidy()
+        for key, file in files.items():
+            self._payloads(key).tidy(live=dirname(file.path))
 
     def builds(self) -> DataFrame:
         """The manifest: the ``payload_key``, ``payload_file``, ``bytes`` and ``built_at`` of every accepted build."""
@@ -73,8 +74,8 @@ class DocumentStore:
 
     def expired(self) -> list[str]:
         """The folders of the documents that have long been superseded."""
-        live = {key: file.path for key, (file, _) in self.files().items()}
-        return [old for key in sorted(live) for old in self._payloads(key).expired() if not live[key].startswith(old)]
+        live = {key: dirname(file.path) for key, (file, _) in self.files().items()}
+        return [old for key in sorted(live) for old in self._payloads(key).expired(live[key])]
 
     def read(self, schema: str, keys: Collection[str] | None = None) -> DataFrame:
         """The ``payload_key``, ``built_at`` and parsed ``document`` of all or some keys, unless it is lost or damaged.

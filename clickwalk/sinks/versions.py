@@ -11,6 +11,7 @@ import re
 import uuid
 from collections.abc import Callable
 from datetime import datetime
+from posixpath import basename
 from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
@@ -68,12 +69,20 @@ class Versions:
         self._own[name] = draft
         return draft.path
 
-    def tidy(self) -> None:
+    def _expired_names(self, live: str | None) -> list[str]:
+        names = [name for name in self._names() if live is None or name <= basename(live)]
+        return names[: -self._keep]
+
+    def tidy(self, live: str | None = None) -> None:
         """Remove those of the :meth:`expired` versions that this application has made itself."""
-        for name in self._names()[: -self._keep]:
+        for name in self._expired_names(live):
             if name in self._own:
                 self._own.pop(name).remove()
 
-    def expired(self) -> list[str]:
-        """The folders of all versions but the wanted ones."""
-        return [f"{self._root.path}/{name}" for name in self._names()[: -self._keep]]
+    def expired(self, live: str | None = None) -> list[str]:
+        """The folders of all versions but the wanted ones.
+
+        Where readers are sent to a ``live`` folder, the wanted ones are counted back from that. Newer ones are still
+        to be published or never were, and must not push out what is being read.
+        """
+        return [f"{self._root.path}/{name}" for name in self._expired_names(live)]

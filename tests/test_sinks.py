@@ -139,6 +139,21 @@ def test_documents_are_published_together_or_not_at_all(spark, tmp_path):
     assert DocumentStore(spark, str(tmp_path), keep=1).expired() == [] == list(tmp_path.rglob("_draft*"))
 
 
+def test_the_files_of_failed_later_builds_never_push_out_the_live_document(spark, tmp_path):
+    store = DocumentStore(spark, str(tmp_path), keep=2)
+    store.publish({"a": {"n": 1}}, at(1))
+    previous, _ = store.files()["a"]
+    for _ in range(2):
+        with pytest.raises(ValueError):
+            store.publish({"a": {"n": 3}, "b": {"n": float("nan")}}, at(3))
+    store.publish({"a": {"n": 2}}, at(2))
+    assert rows(store.read("n int"), "document.n") == [(2,)]
+    assert previous.exists() and store.expired() == []
+    for n in (4, 5):
+        store.publish({"a": {"n": n}}, at(n))
+    assert sorted(json.loads(file.read_text())["n"] for file in tmp_path.rglob("document.json")) == [4, 5]
+
+
 def test_readers_fall_back_to_the_snapshot_unless_the_stored_document_is_usable(spark, tmp_path):
     store, snapshots = (DocumentStore(spark, str(tmp_path / name)) for name in ("live", "snapshots"))
     stored = dict.fromkeys(["sound", "cut", "junk", "lost"], weekly(1)) | {"mistyped": {"weekly": 3}, "bare": {}}
