@@ -57,7 +57,7 @@ def build_site_dashboard(tables: Tables, site: SiteSettings, output: Output) ->
     """
     require(tables=tables, site=site, output=output)
     spark, events = output.spark, tables.web_events
-    steps = materialize(traffic.audience_steps(events, site))
+    steps = materialize(traffic.audience_steps(events, site).drop("view_no", "next_path", "is_step"))
     leaks = (
         traffic.in_slices(traffic.page_leaks(steps, site, ["audience", "period_days"]))
         .groupBy(*_SLICE, "path")
@@ -109,7 +109,7 @@ def build_tile_sources(tables: Tables, site: SiteSettings, output: Output, today
     ``today`` defaults to the day of the newest event delivery. Its own, partial week never shows.
     """
     require(tables=tables, site=site, output=output)
-    sessions = pageviews.viewing_sessions(tables.web_events, site).select(
+    sessions = pageviews.session_outcomes(tables.web_events, site).select(
         memberships({"sessions": F.lit(True), "form_reach": F.col("reached")}).alias("metric"),
         F.col("origin").alias("source"),
         week_start("start_date"),

@@ -6,6 +6,8 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +24,9 @@ from clickwalk.jobs import (
 )
 from clickwalk.jobs.output import Output
 from clickwalk.operators.reshape import stack
+from clickwalk.parallel import together
 from clickwalk.settings import SiteSettings, require
+from clickwalk.sinks.scratch import reuse_scope
 from clickwalk.sinks.stored_tables import AppendTable
 from clickwalk.sources.literals import literal_rows
 from clickwalk.sources.schemas import ddl
@@ -125,33 +129,44 @@ class NightlyRun:
     Starting it again continues it. A job is recorded as finished after its documents are published. If the run dies
     between the two, the job is built again with the same build time, which the store ignores as a repeat. A failed job
     leaves its earlier documents as they were. It stops the run, unless that is to ``keep_going``.
+
+    Jobs that are built ``side_by_side`` fill the cores that each would leave idle between its stages, and a failure
+    does not stop those that are under way. A job that watches the others still waits for them.
     """
 
     def __init__(
-        self, output: Output, views: Sequence[LiveView] = LIVE_VIEWS, name: str = "views", keep_going: bool = False
+        self,
+        output: Output,
+        views: Sequence[LiveView] = LIVE_VIEWS,
+        name: str = "views",
+        keep_going: bool = False,
+        side_by_side: bool = False,
     ) -> None:
         self._output = output
         self._views = views
         self._keep_going = keep_going
+        self._side_by_side = side_by_side
+        self._recording = Lock()
         folder = f"{output.folder}/runs/{name}-{output.built_at:%Y%m%dT%H%M%S.%f}"
         self._journal = AppendTable(output.spark, folder, _JOURNAL)
 
     @classmethod
     def of_reports(cls, output: Output) -> NightlyRun:
         """The run of the ``LIVE_REPORTS``. They rest on different feeds, so one that fails holds up no other."""
-        return cls(output, LIVE_REPORTS, "reports", keep_going=True)
+        return cls(output, LIVE_REPORTS, "reports", keep_going=True, side_by_side=True)
 
     def start(self, tables: Tables, site: SiteSettings) -> DataFrame:
-        """Build the views that are unfinished or outdated, in order, and return :meth:`status`."""
+        """Build the views that are unfinished or outdated, and return :meth:`status`."""
         require(tables=tables, site=site)
         history = self._journal.read().orderBy("entry").collect()
         start = 1 + sum(row.job is None for row in history)
         built = [row.job for row in history if row.job and row.error is None]
         self._record(start)
-        for view in self._views:
+
+        def attempt(view: LiveView) -> None:
             if view.job in (built[-1:] if view.watches_others else built):
                 log.info("%s is already finished", view.job)
-                continue
+                return
             log.info("building %s", view.job)
             # A rebuilt document has to be newer than its first build, but still older than any later run's.
             built_at = self._output.built_at + timedelta(microseconds=start - 1 if view.watches_others else 0)
@@ -165,6 +180,14 @@ class NightlyRun:
             else:
                 self._record(start, view.job)
                 built.append(view.job)
+
+        at_once = [view for view in self._views if self._side_by_side and not view.watches_others]
+        with reuse_scope():
+            if at_once:
+                together(self._output.spark, *(partial(attempt, view) for view in at_once))
+            for view in self._views:
+                if view not in at_once:
+                    attempt(view)
         return self.status()
 
     def failures(self) -> dict[str, str]:
@@ -196,10 +219,13 @@ class NightlyRun:
             document = store.read(view.sections, view.keys[:1]).select("document.*")
             return document.select(F.expr(view.headline).alias("headline"))
 
-        headlines = stack("job", {view.job: headline(view) for view in self._views})
+        figures = together(self._output.spark, *(partial(headline, view) for view in self._views))
+        headlines = stack("job", {view.job: figure for view, figure in zip(self._views, figures, strict=True)})
         known = stored.join(attempts, "job", "left").fillna(0, ["builds", "failures"]).join(headlines, "job", "left")
         return known.select("job", "finished_in", "builds", "failures", "documents", "headline", "built_at")
 
     def _record(self, start: int, job: str | None = None, error: str | None = None) -> None:
-        entry = len(self._journal.batches())
-        self._journal.append(str(entry), literal_rows(self._output.spark, [(entry, start, job, error)], ddl(_JOURNAL)))
+        with self._recording:
+            entry = len(self._journal.batches())
+            row = literal_rows(self._output.spark, [(entry, start, job, error)], ddl(_JOURNAL))
+            self._journal.append(str(entry), row)

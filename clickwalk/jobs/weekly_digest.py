@@ -48,7 +48,7 @@ def weekly_figures(tables: Tables, site: SiteSettings, today: date | None = None
     """
     events, usage = tables.web_events, tables.product_usage
     sunday = F.date_add("week_start", 6)
-    sessions = pageviews.viewing_sessions(events, site)
+    sessions = pageviews.session_outcomes(events, site)
     tiles = (
         trends.weekly_kpis(sessions, tables.leads, tables.signups, tables.visitor_exports, tables.charges)
         .where(sunday < (date_literal(today) if today else pageviews.latest_delivery_date(events)))

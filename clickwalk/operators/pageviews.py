@@ -6,18 +6,24 @@ session id, because the id is only a start time and visitors share values.
 
 from __future__ import annotations
 
+import operator
+from datetime import datetime
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickwalk.functions.channels import channel_rank, touch, touch_channel
+from clickwalk.functions.channels import EVENT_CHANNELS, channel_rank, touch, touch_channel
+from clickwalk.functions.dates import time_literal
 from clickwalk.functions.pages import normalize_path
-from clickwalk.functions.text import blank_to_null, is_filled
+from clickwalk.functions.text import blank_to_null, first_match, is_filled
 from clickwalk.operators import sequences as seq
 from clickwalk.operators.funnel import booked_or_exit
 from clickwalk.operators.sequences import Measure, OrderedGroups
 from clickwalk.operators.sessions import build_walk, dwell_seconds, steps_of
 from clickwalk.operators.skew import settled
 from clickwalk.settings import SiteSettings
+from clickwalk.sinks.scratch import reused
 
 SESSION = ["visitor_id", "session_id"]
 # Times tie within sessions; the path makes the order the same in every run.
@@ -47,6 +53,16 @@ def site_views(events: DataFrame, site: SiteSettings) -> DataFrame:
     return views.where(~F.col("path").isin(*site.excluded_paths))
 
 
+def views_of(events: DataFrame, site: SiteSettings, *paths: str) -> DataFrame:
+    """The :func:`site_views` of a few pages.
+
+    Normalizing only cuts the ends off a path, so a plain search rules out most events first. Only the root can
+    come from a path that does not hold it.
+    """
+    found = (F.col("page_path").contains("" if path == "/" else path) for path in paths)
+    return site_views(events.where(reduce(operator.or_, found)), site).where(F.col("path").isin(*paths))
+
+
 def unusable_view_counts() -> list[Column]:
     """Aggregates of page_view events: those that :func:`site_views` leaves out for a null, by their first fault."""
     return [
@@ -80,30 +96,52 @@ def site_sessions(events: DataFrame, site: SiteSettings) -> DataFrame:
     the first reporting day. ``started_at``, ``entry_path`` and ``exit_path`` are null without a usable
     view; ``saw_form`` says whether any view was of the form.
     """
-    view = F.when(F.isnotnull("path"), F.struct(*VIEW_ORDER))
+    return _sessions(events, site).drop("reached")
+
+
+def _sessions(events: DataFrame, site: SiteSettings) -> DataFrame:
+    """The :func:`site_sessions` with ``reached``, which is null without a usable view.
+
+    Spark sorts every event to find the least or greatest text or struct, but hashes where all aggregates are of
+    fixed size. The origin and ``reached`` are therefore told from plain times, and only readers of a path pay for it.
+    """
+    path, time = F.col("path"), F.coalesce("ts", time_literal(datetime.min))
+    view = F.when(path.isNotNull(), F.struct(*VIEW_ORDER))
+    firsts = {name: F.min(F.when(F.col("channel_rank") == rank, time)) for rank, name in enumerate(EVENT_CHANNELS)}
+    origin = first_match((first == F.min(time), name) for name, first in firsts.items())
+    # Of the views at a session's last moment, the one with the greatest path is its exit.
+    last_view, last_form, last_greater = (
+        F.max(F.when(which, time)) for which in (path.isNotNull(), path == site.form_path, path > site.form_path)
+    )
+    ends_on_form = last_form.eqNullSafe(last_view) & ~last_greater.eqNullSafe(last_view)
     return (
         session_touches(events, site)
         .groupBy(*SESSION)
         .agg(
-            touch_channel(F.min(touch())).alias("origin"),
+            origin.alias("origin"),
             F.min("event_date").alias("start_date"),
             F.min(view)["ts"].alias("started_at"),
             F.min(view)["path"].alias("entry_path"),
             F.max(view)["path"].alias("exit_path"),
-            F.bool_or(F.col("path").eqNullSafe(site.form_path)).alias("saw_form"),
+            F.bool_or(path.eqNullSafe(site.form_path)).alias("saw_form"),
+            F.when(last_view.isNotNull(), ends_on_form).alias("reached"),
         )
     )
 
 
 def viewing_sessions(events: DataFrame, site: SiteSettings) -> DataFrame:
     """The :func:`site_sessions` that have a usable view, with ``reached``: whether they end on the form."""
-    sessions = site_sessions(events, site).where(F.col("exit_path").isNotNull())
-    return sessions.withColumn("reached", F.col("exit_path") == site.form_path)
+    return _sessions(events, site).where(F.col("reached").isNotNull())
+
+
+def session_outcomes(events: DataFrame, site: SiteSettings) -> DataFrame:
+    """What weekly figures need of the :func:`viewing_sessions`, which the builds of one run compute only once."""
+    return reused(viewing_sessions(events, site).select("origin", "start_date", "reached"))
 
 
 def click_sessions(events: DataFrame, site: SiteSettings) -> DataFrame:
     """The sessions with an ad click id: ``start_date``, and the greatest ``campaign_id`` as text, if any."""
-    return (
+    return reused(
         on_site(events, site)
         .where(has_session())
         .groupBy(*SESSION)

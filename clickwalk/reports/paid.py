@@ -18,6 +18,7 @@ from clickwalk.operators.pageviews import SESSION, has_session
 from clickwalk.operators.ranking import latest_per_key, top_values
 from clickwalk.operators.sessions import build_walk, cut_at_confirmation, steps_of
 from clickwalk.operators.skew import lookup, settled
+from clickwalk.parallel import together
 from clickwalk.reports.lead_journeys import lead_journeys, leads_per_session
 from clickwalk.reports.traffic import funnel_nodes
 from clickwalk.settings import SiteSettings
@@ -185,11 +186,16 @@ def ads_full_funnel(
     The :func:`paid_extent` that the spend refers to is returned too. The feed is scanned twice: for the signs of
     paid sessions, and for the site's page views, which all other figures share.
     """
-    paid = paid_sessions(events, campaigns, site)
-    page_views = settled(pageviews.page_view_events(events, site).where(has_session()).select(*_PAGE_VIEW_COLUMNS))
-    extent = paid_extent(paid_page_views(page_views, paid, site))
-    journeys, views = lead_journeys(leads, page_views, site), pageviews.site_views(page_views, site)
-    reached = views.where(F.col("path").isin(site.form_path, site.confirmation_path)).select(*SESSION).distinct()
+    spark, viewed = events.sparkSession, pageviews.page_view_events(events, site).where(has_session())
+    paid, page_views = together(
+        spark, lambda: paid_sessions(events, campaigns, site), lambda: settled(viewed.select(*_PAGE_VIEW_COLUMNS))
+    )
+    extent, journeys = together(
+        spark,
+        lambda: paid_extent(paid_page_views(page_views, paid, site)),
+        lambda: lead_journeys(leads, page_views, site),
+    )
+    reached = pageviews.views_of(page_views, site, site.form_path, site.confirmation_path).select(*SESSION).distinct()
     results = (
         paid.join(reached.withColumn("reached", F.lit(True)), SESSION, "left")
         .join(leads_per_session(journeys), SESSION, "left")

@@ -63,8 +63,7 @@ def submission_reconciliation(
     """
     slack = minutes(slack_minutes)
     confirmations = (
-        pageviews.site_views(events, site)
-        .where(F.col("path") == site.confirmation_path)
+        pageviews.views_of(events, site, site.confirmation_path)
         .groupBy(*SESSION)
         .agg(F.min("ts").alias("confirmed_at"))
         .select("visitor_id", "confirmed_at", (F.col("confirmed_at") + slack).alias("ts"))

@@ -67,7 +67,7 @@ def audience_steps(events: DataFrame, site: SiteSettings) -> DataFrame:
         .groupBy("visitor_id")
         .agg(F.min(F.struct("ts", "session_id"))["session_id"].alias("session_id"), F.lit("new").alias("audience"))
     )
-    walk = pageviews.walk_touches(touches, site, first_sessions, last_form_step=pageviews.last_form_step(site))
+    walk = pageviews.walk_touches(touches, site, settled(first_sessions), last_form_step=pageviews.last_form_step(site))
     aged = steps_of(walk).withColumn("age", F.datediff(pageviews.latest_event_date(events), "start_date"))
     period_days = first_match((F.col("age") < days, days) for days in sorted(filter(None, PERIODS.values())))
     return aged.withColumn("period_days", period_days).fillna({"audience": "returning"}).drop("age", "ts", "dwell_s")

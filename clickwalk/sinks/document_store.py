@@ -11,6 +11,7 @@ from collections.abc import Collection, Mapping
 from datetime import datetime
 from functools import reduce
 from posixpath import dirname
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,8 @@ from clickwalk.sources.schemas import ddl
 
 # The file is named from the store's own folder, so that a store can be moved.
 _MANIFEST = {"payload_key": "string", "payload_file": "string", "bytes": "bigint", "built_at": "timestamp_ntz"}
+# Builds that run side by side take turns at publishing.
+_ONE_WRITER = Lock()
 
 
 class DocumentStore:
@@ -47,14 +50,15 @@ class DocumentStore:
 
     def publish(self, documents: Mapping[str, Document], built_at: datetime) -> None:
         """Upsert documents by key, all at once. A repeated or an older build changes nothing."""
-        stored = dict(self.build_times().collect())
-        newer = [key for key in documents if key not in stored or stored[key] < built_at]
-        files = {key: self._write(key, documents[key], built_at) for key in newer}
-        inside = len(self._root.path) + 1
-        if entries := [(key, file.path[inside:], file.size(), built_at) for key, file in files.items()]:
-            self._manifest.append(uuid.uuid4().hex, literal_rows(self._spark, entries, ddl(_MANIFEST)).coalesce(1))
-        for key, file in files.items():
-            self._payloads(key).tidy(live=dirname(file.path))
+        with _ONE_WRITER:
+            stored = dict(self.build_times().collect())
+            newer = [key for key in documents if key not in stored or stored[key] < built_at]
+            files = {key: self._write(key, documents[key], built_at) for key in newer}
+            inside = len(self._root.path) + 1
+            if entries := [(key, file.path[inside:], file.size(), built_at) for key, file in files.items()]:
+                self._manifest.append(uuid.uuid4().hex, literal_rows(self._spark, entries, ddl(_MANIFEST)).coalesce(1))
+            for key, file in files.items():
+                self._payloads(key).tidy(live=dirname(file.path))
 
     def builds(self) -> DataFrame:
         """The manifest: the ``payload_key``, ``payload_file``, ``bytes`` and ``built_at`` of every accepted build."""

@@ -7,6 +7,8 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from dataclasses import dataclass, field
+from threading import Lock
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +17,7 @@ from clickwalk.errors import MissingSettingError
 from clickwalk.sinks.files import TemporaryFolder
 
 _made_in_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("made_in_scope", default=None)
+_copy_in_scope: ContextVar[Callable[[DataFrame], DataFrame] | None] = ContextVar("copy_in_scope", default=None)
 _folder_of: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 _local_folder_of: WeakKeyDictionary[SparkSession, str] = WeakKeyDictionary()
 
@@ -85,3 +88,49 @@ def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
         _made_in_scope.reset(token)
         for folder in made:
             folder.remove()
+
+
+@dataclass
+class _Reusable:
+    """Rows that several builds may ask for, and their copy once the first has made it."""
+
+    rows: DataFrame
+    table: DataFrame | None = None
+    lock: Lock = field(default_factory=Lock)
+
+
+@contextmanager
+def reuse_scope() -> Iterator[None]:
+    """Let the builds inside the block share what they pass to :func:`reused`. The copies go when the block ends."""
+    known: list[_Reusable] = []
+    made: list[TemporaryFolder] = []
+    lock = Lock()
+
+    def copy_of(rows: DataFrame) -> DataFrame:
+        with lock:
+            entry = next((entry for entry in known if entry.rows.sameSemantics(rows)), None)
+            if entry is None:
+                known.append(entry := _Reusable(rows))
+        with entry.lock:
+            if entry.table is None:
+                # The copy has to outlive the scratch scope of the build that happens to ask first.
+                own_scope = _made_in_scope.set(made)
+                try:
+                    entry.table = materialize(rows)
+                finally:
+                    _made_in_scope.reset(own_scope)
+            return entry.table
+
+    token = _copy_in_scope.set(copy_of)
+    try:
+        yield
+    finally:
+        _copy_in_scope.reset(token)
+        for folder in made:
+            folder.remove()
+
+
+def reused(rows: DataFrame) -> DataFrame:
+    """``rows``, computed only once inside a :func:`reuse_scope` however often they are asked for."""
+    copy_of = _copy_in_scope.get()
+    return rows if copy_of is None else copy_of(rows)
