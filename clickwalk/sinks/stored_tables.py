@@ -65,7 +65,7 @@ class _BatchedTable:
         reader = self._spark.read.schema(ddl(self._schema)).option("basePath", self._root.path)
         return reader.parquet(*paths).select(*self._schema)
 
-    def _commit(self, batch: str, build_rows: Callable[[], DataFrame]) -> None:
+    def _commit(self, batch: str, build_rows: Callable[[], DataFrame], gathered: bool = False) -> None:
         if not re.fullmatch(r"[\w.-]+", batch):
             raise ValueError(f"a batch name may hold only letters, digits, '_', '.' and '-': {batch!r}")
         folders = self._folders()
@@ -76,8 +76,9 @@ class _BatchedTable:
         draft = self._root / f"_draft-{uuid.uuid4().hex}"
         if self._partition:
             # Rebalancing gathers small partitions into few files and still splits a crowded one.
-            gathered = rows.hint("rebalance", self._partition).sortWithinPartitions(self._partition, *self._order)
-            gathered.write.partitionBy(self._partition).parquet(draft.path)
+            rows = rows if gathered else rows.hint("rebalance", self._partition)
+            ordered = rows.sortWithinPartitions(self._partition, *self._order)
+            ordered.write.partitionBy(self._partition).parquet(draft.path)
         else:
             rows.write.parquet(draft.path)
         draft.move_to(self._root / f"{_BATCH}{number:08d}-{batch}")
@@ -86,9 +87,12 @@ class _BatchedTable:
 class AppendTable(_BatchedTable):
     """A table that holds the rows of all its batches."""
 
-    def append(self, batch: str, rows: DataFrame) -> None:
-        """Add ``rows``, unless a batch of this name is already in."""
-        self._commit(batch, lambda: rows)
+    def append(self, batch: str, rows: DataFrame, gathered: bool = False) -> None:
+        """Add ``rows``, unless a batch of this name is already in.
+
+        Rows that are ``gathered``, each partition's in few tasks, are written without another shuffle.
+        """
+        self._commit(batch, lambda: rows, gathered)
 
     def read(self, partitions: Collection[object] | None = None, without: str | None = None) -> DataFrame:
         """All rows, or those of some ``partitions``, optionally ``without`` one batch."""

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickwalk.functions.text import first_match
+from clickwalk.operators.pageviews import has_session
+from clickwalk.operators.reshape import stack
+from clickwalk.operators.skew import find_hot_keys
 from clickwalk.parallel import together
 from clickwalk.sinks.scratch import materialize
 from clickwalk.sinks.stored_tables import AppendTable
@@ -13,17 +18,41 @@ from clickwalk.sources.schemas import WEB_EVENTS
 from clickwalk.streaming.job import StreamJob
 
 _CONTENT = [name for name in WEB_EVENTS if name != "loaded_at"]
+_BY_DAY = ["event_date", *(name for name in _CONTENT if name != "event_date")]
 _EVENT = {"event_key": "binary", **WEB_EVENTS}
 _SET_ASIDE = _EVENT | {"reason": "string"}
 _COUNTS = ("received", "stored", "quarantined", "duplicates", "late")
 
 
+def _with_key(rows: DataFrame) -> DataFrame:
+    content = F.to_json(F.struct(*_CONTENT), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
+    return rows.withColumn("event_key", F.unhex(F.sha2(content, 256)))
+
+
+def _without_floods(rows: DataFrame) -> DataFrame:
+    """Reduce any event with more copies than one task should get to its first delivery, where the copies lie."""
+    hot = find_hot_keys(rows, _CONTENT)
+    if not hot:
+        return rows
+    firsts = rows.where(hot.matches()).groupBy(*_CONTENT).agg(F.min("loaded_at").alias("loaded_at"))
+    return rows.where(~hot.matches()).unionByName(materialize(firsts))
+
+
+def _first_deliveries(rows: DataFrame) -> DataFrame:
+    """Each event once, with its key. The one shuffle that brings copies together also gathers the days."""
+    copies = Window.partitionBy(*_BY_DAY).orderBy(F.asc_nulls_last("loaded_at"))
+    numbered = rows.repartitionByRange(*_BY_DAY).withColumn("copy", F.row_number().over(copies))
+    # A digest does not compress, so it is added after the rows have moved.
+    return _with_key(numbered.where(F.col("copy") == 1).drop("copy"))
+
+
 class EventIngest(StreamJob):
     """Keeps each event once, with its first delivery time, and sets aside those without a session.
 
     The feed has no event id, so rows equal in everything but ``loaded_at`` are one event. Its
     ``event_key`` is the SHA-256 of that content. Copies share their day, so a batch is checked against
-    that one column of the days that it touches, however long ago they were first delivered.
+    that one column of the days that it touches, however long ago they were first delivered. They share their
+    ids too, so each table removes its own copies and is written without an intermediate one.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -38,37 +67,46 @@ class EventIngest(StreamJob):
         return events.select(*WEB_EVENTS)
 
     def apply(self, batch: str, rows: DataFrame) -> None:
-        content = F.to_json(F.struct(*_CONTENT), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
+        received = materialize(rows.groupBy("event_date").agg(F.count("*").alias("n")))
+        days, arrived = self.events.partitions_of(received), _without_floods(rows)
         reason = first_match([(F.isnull("visitor_id"), "no visitor id"), (F.isnull("session_id"), "no session id")])
-        arrived = (
-            rows.groupBy(*_CONTENT)
-            .agg(F.min("loaded_at").alias("loaded_at"), F.count("*").alias("copies"))
-            .withColumns({"event_key": F.unhex(F.sha2(content, 256)), "reason": reason})
-        )
-        known = self._known_keys(self.events.partitions_of(rows), batch)
-        judged = materialize(arrived.join(known, "event_key", "left").withColumn("is_new", F.isnull("known")))
-        stored = F.col("is_new") & F.col("reason").isNull()
-        quarantined = F.col("is_new") & F.col("reason").isNotNull()
-        receipt = judged.groupBy("event_date").agg(
-            F.sum("copies").alias("received"),
-            F.count_if(stored).alias("stored"),
-            F.count_if(quarantined).alias("quarantined"),
-            (F.sum("copies") - F.count_if("is_new")).alias("duplicates"),
-            F.count_if(stored & (F.datediff(F.to_date("loaded_at"), "event_date") > 1)).alias("late"),
-        )
+
+        def land(table: AppendTable, own: DataFrame) -> None:
+            new = _first_deliveries(self._unknown(table, own, days))
+            table.append(batch, new.withColumn("reason", reason), gathered=True)
+
         together(
             self.spark,
-            lambda: self.events.append(batch, judged.where(stored)),
-            lambda: self.quarantine.append(batch, judged.where(quarantined)),
-            lambda: self._receipts.append(batch, receipt),
+            lambda: land(self.events, arrived.where(has_session())),
+            lambda: land(self.quarantine, arrived.where(~has_session())),
         )
+        self._receipts.append(batch, self._receipt(batch, received))
 
     def current(self) -> DataFrame:
         """Per day: the rows received, where they went, and how many stored events came over a day late."""
         return self._receipts.read().groupBy("event_date").agg(*(F.sum(name).alias(name) for name in _COUNTS))
 
-    def _known_keys(self, days: list[object], batch: str) -> DataFrame:
-        """The events of these days that earlier batches brought. A replay must not find its own."""
-        stored = self.events.read(days, without=batch)
-        set_aside = self.quarantine.read(days, without=batch)
-        return stored.select("event_key").union(set_aside.select("event_key")).withColumn("known", F.lit(True))
+    @staticmethod
+    def _unknown(table: AppendTable, rows: DataFrame, days: list[date]) -> DataFrame:
+        """The rows whose event is not in ``table``. Only those of a day that it already has need looking up."""
+        stored = {day for batch in table.batches() for day in table.batch_partitions(batch)}
+        reopened = [day for day in days if str(day) in stored]
+        if not reopened:
+            return rows
+        is_reopened = F.col("event_date").isin(reopened).eqNullSafe(True)
+        known = table.read(reopened).select("event_key")
+        unknown = _with_key(rows.where(is_reopened)).join(known, "event_key", "left_anti")
+        return rows.where(~is_reopened).unionByName(unknown.drop("event_key"))
+
+    def _receipt(self, batch: str, received: DataFrame) -> DataFrame:
+        """A batch's counts, taken from what it has stored so that a replay arrives at the same."""
+        stored, one = self.events.read_batch(batch), F.lit(1).alias("n")
+        counted = {
+            "received": received,
+            "stored": stored.select("event_date", one),
+            "quarantined": self.quarantine.read_batch(batch).select("event_date", one),
+            "late": stored.where(F.datediff(F.to_date("loaded_at"), "event_date") > 1).select("event_date", one),
+        }
+        totals = (F.sum(F.when(F.col("what") == name, F.col("n")).otherwise(0)).alias(name) for name in counted)
+        receipt = stack("what", counted).groupBy("event_date").agg(*totals)
+        return receipt.withColumn("duplicates", F.col("received") - F.col("stored") - F.col("quarantined"))

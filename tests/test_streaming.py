@@ -5,7 +5,7 @@ from itertools import groupby, pairwise
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrameReader
+from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 
 from clickwalk.operators import graph, pageviews
@@ -23,7 +23,7 @@ from clickwalk.streaming.job import near_sessions_of
 from clickwalk.streaming.lead_form_match import LeadFormMatch
 from clickwalk.streaming.merged_tables import CampaignTable, SessionTable
 from clickwalk.streaming.session_counts import LiveFunnel, LiveTransitions
-from tests.builders import SITE, event, rows, table, visit
+from tests.builders import SITE, at, event, rows, table, visit
 from tests.comparison import assert_matches_sql, assert_same_rows
 
 HALF_HOUR = timedelta(minutes=30)
@@ -93,6 +93,34 @@ def test_ingest_keeps_each_event_once_with_its_first_delivery(spark, awkward, fe
     assert rows(counted) == [(len(delivered), len(earliest), len(delivered) - len(earliest))]
 
 
+def test_ingest_shuffles_and_writes_each_event_once_and_never_shuffles_its_key(spark, tmp_path, monkeypatch, capsys):
+    written, parquet = [], DataFrameWriter.parquet
+
+    def recording(writer, path):
+        written.append(writer._df)
+        parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    events = table(spark, "web_events", visit("/", "/a") * 2 + visit("/", session_id=None))
+    EventIngest(spark, str(tmp_path)).apply("0", events)
+    whole = [frame for frame in written if "page_path" in frame.columns]
+    assert sorted(frame.count() for frame in whole) == [1, 2]
+    for frame in whole:
+        frame.explain("formatted")
+        shuffles = [part for part in capsys.readouterr().out.split("\n\n") if ") Exchange\n" in part]
+        assert len(shuffles) == 1 and "event_key" not in shuffles[0]
+
+
+def test_ingest_counts_floods_of_copies_within_and_across_deliveries(spark, tmp_path, at_scale):
+    job, again = EventIngest(spark, str(tmp_path / "job")), {"loaded_at": at(days=5)}
+    first = [event("/")] * 60 + [event("/", **again), event("/", session_id=None)]
+    second = [event("/", **again)] * 60 + [event("/", session_id=None, **again), event("/a", **again)] * 2
+    for delivery in (first, [], second):
+        deliver(spark, tmp_path, job, web_events=table(spark, "web_events", delivery))
+    assert rows(job.events.read(), "page_path", "loaded_at") == [("/", at(days=1)), ("/a", at(days=5))]
+    assert rows(job.current()) == [(at().date(), 126, 2, 1, 123, 1)]
+
+
 def test_the_live_funnel_equals_the_batch_funnel(spark, awkward, awkward_dir, feed_events):
     named = top_values(steps_of(pageviews.site_walk(awkward.web_events, SITE)), "path", SITE.funnel_pages)
     job = feed_events(lambda folder: LiveFunnel(spark, folder, SITE, named))
