@@ -161,11 +161,12 @@ def build_feed_health(
     """
     require(tables=tables, site=site, output=output)
     events, leads = tables.web_events, tables.leads
-    today = today or events.agg(F.to_date(F.max("loaded_at"))).first()[0]
-    feeds = {name: getattr(tables, name) for name in quality.FEED_DATES}
+    counted = {"web_events": pageviews.event_counts(events, site)}
+    today = today or counted["web_events"].agg(F.to_date(F.max("loaded_at"))).first()[0]
+    feeds = {name: getattr(tables, name) for name in quality.FEED_DATES} | counted
     freshness, verdicts, capture, submissions, builds = together(
         output.spark,
-        lambda: records(quality.source_freshness(feeds, date_literal(today)).orderBy("feed")),
+        lambda: records(quality.source_freshness(feeds, date_literal(today), counted=counted).orderBy("feed")),
         lambda: records(quality.metric_anomalies(events, leads, tables.signups, site).orderBy("metric", "metric_date")),
         lambda: records(quality.capture_rates(events, leads, site).orderBy("measure", "week_start")),
         lambda: records(quality.submission_reconciliation(events, leads, site).orderBy("week_start")),

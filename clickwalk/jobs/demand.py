@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clickwalk.functions.pages import holds_identity
 from clickwalk.jobs.output import Output
 from clickwalk.jobs.sections import shown_name
+from clickwalk.operators.pageviews import feed_dates
 from clickwalk.operators.ranking import with_shared_place
 from clickwalk.parallel import together
 from clickwalk.reports import lead_journeys, paid
@@ -94,8 +95,9 @@ def build_organic_demand(tables: Tables, site: SiteSettings, output: Output) ->
         produced = demand.select("landing_path", "sessions", "icp", "icp_booked")
         pages = with_shared_place(keep(materialize(searched.join(produced, "landing_path", "full").fillna(0))), "icp")
 
-        days = {feed: F.to_date(FEED_DATES[feed]) for feed in ("search_clicks", "web_events", "leads")}
-        spans = {feed: getattr(tables, feed).agg(F.min(day), F.max(day)) for feed, day in days.items()}
+        feeds = {"search_clicks": tables.search_clicks, "web_events": feed_dates(events), "leads": tables.leads}
+        days = {feed: F.to_date(FEED_DATES[feed]) for feed in feeds}
+        spans = {feed: feeds[feed].agg(F.min(day), F.max(day)) for feed, day in days.items()}
         shown_pages = {name: shown_name(name, site) for name in ("landing_path", "top_query")}
         shown_query = shown_name("query", site)
         sections = {

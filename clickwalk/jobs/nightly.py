@@ -202,6 +202,7 @@ class NightlyRun:
         store gives its ``documents``, its ``headline`` and its ``built_at``.
         """
         store, succeeded = self._output.store, F.col("error").isNull()
+        files = store.files()
         keys = [(view.job, key) for view in self._views for key in view.keys]
         stored = (
             literal_rows(self._output.spark, keys, "job string, payload_key string")
@@ -216,7 +217,7 @@ class NightlyRun:
         )
 
         def headline(view: LiveView) -> DataFrame:
-            document = store.read(view.sections, view.keys[:1]).select("document.*")
+            document = store.read(view.sections, view.keys[:1], files).select("document.*")
             return document.select(F.expr(view.headline).alias("headline"))
 
         figures = together(self._output.spark, *(partial(headline, view) for view in self._views))

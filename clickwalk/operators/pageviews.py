@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickwalk.functions.channels import EVENT_CHANNELS, channel_rank, touch, touch_channel
-from clickwalk.functions.dates import time_literal
+from clickwalk.functions.dates import time_literal, week_start
 from clickwalk.functions.pages import normalize_path
 from clickwalk.functions.text import blank_to_null, first_match, is_filled
 from clickwalk.operators import sequences as seq
@@ -28,7 +28,7 @@ from clickwalk.sinks.scratch import reused
 SESSION = ["visitor_id", "session_id"]
 # Times tie within sessions; the path makes the order the same in every run.
 VIEW_ORDER = ["ts", "path"]
-PAGE_VIEW = "page_view"
+PAGE_VIEW, FORM_SUBMIT = "page_view", "form_submit"
 
 
 def has_session() -> Column:
@@ -96,24 +96,33 @@ def site_sessions(events: DataFrame, site: SiteSettings) -> DataFrame:
     the first reporting day. ``started_at``, ``entry_path`` and ``exit_path`` are null without a usable
     view; ``saw_form`` says whether any view was of the form.
     """
-    return _sessions(events, site).drop("reached")
+    return _sessions(events, site).drop("reached", "viewed")
 
 
-def _sessions(events: DataFrame, site: SiteSettings) -> DataFrame:
-    """The :func:`site_sessions` with ``reached``, which is null without a usable view.
+def _event_time() -> Column:
+    return F.coalesce("ts", time_literal(datetime.min))
+
+
+def _ends_on_form(path: Column, site: SiteSettings) -> Column:
+    """An aggregate of a session's touches: whether the last with a ``path`` is of the form; null without any."""
+    time = _event_time()
+    # Of the views at a session's last moment, the one with the greatest path is its exit.
+    last_view, last_form, last_greater = (
+        F.max(F.when(which, time)) for which in (path.isNotNull(), path == site.form_path, path > site.form_path)
+    )
+    return F.when(last_view.isNotNull(), last_form.eqNullSafe(last_view) & ~last_greater.eqNullSafe(last_view))
+
+
+def _sessions(events: DataFrame, site: SiteSettings, *more: Column) -> DataFrame:
+    """The :func:`site_sessions` with ``reached``, which is null unless a page was ``viewed``, and ``more`` aggregates.
 
     Spark sorts every event to find the least or greatest text or struct, but hashes where all aggregates are of
     fixed size. The origin and ``reached`` are therefore told from plain times, and only readers of a path pay for it.
     """
-    path, time = F.col("path"), F.coalesce("ts", time_literal(datetime.min))
+    path, time = F.col("path"), _event_time()
     view = F.when(path.isNotNull(), F.struct(*VIEW_ORDER))
     firsts = {name: F.min(F.when(F.col("channel_rank") == rank, time)) for rank, name in enumerate(EVENT_CHANNELS)}
     origin = first_match((first == F.min(time), name) for name, first in firsts.items())
-    # Of the views at a session's last moment, the one with the greatest path is its exit.
-    last_view, last_form, last_greater = (
-        F.max(F.when(which, time)) for which in (path.isNotNull(), path == site.form_path, path > site.form_path)
-    )
-    ends_on_form = last_form.eqNullSafe(last_view) & ~last_greater.eqNullSafe(last_view)
     return (
         session_touches(events, site)
         .groupBy(*SESSION)
@@ -124,19 +133,35 @@ def _sessions(events: DataFrame, site: SiteSettings) -> DataFrame:
             F.min(view)["path"].alias("entry_path"),
             F.max(view)["path"].alias("exit_path"),
             F.bool_or(path.eqNullSafe(site.form_path)).alias("saw_form"),
-            F.when(last_view.isNotNull(), ends_on_form).alias("reached"),
+            _ends_on_form(path, site).alias("reached"),
+            F.max(F.when(path.isNotNull(), time)).isNotNull().alias("viewed"),
+            *more,
         )
     )
 
 
-def viewing_sessions(events: DataFrame, site: SiteSettings) -> DataFrame:
+def viewing_sessions(events: DataFrame, site: SiteSettings, *more: Column) -> DataFrame:
     """The :func:`site_sessions` that have a usable view, with ``reached``: whether they end on the form."""
-    return _sessions(events, site).where(F.col("reached").isNotNull())
+    return _sessions(events, site, *more).where(F.col("viewed")).drop("viewed")
+
+
+def _landings_and_outcomes(events: DataFrame, site: SiteSettings) -> DataFrame:
+    """One aggregate for two kinds of reader: any page can be the ``entry_path``, but ``reached`` skips the excluded."""
+    usable_path = F.when(~F.col("path").isin(*site.excluded_paths), F.col("path"))
+    sessions = viewing_sessions(events, site.with_all_pages(), _ends_on_form(usable_path, site).alias("outcome"))
+    return sessions.select(*SESSION, "origin", "start_date", "entry_path", F.col("outcome").alias("reached"))
 
 
 def session_outcomes(events: DataFrame, site: SiteSettings) -> DataFrame:
     """What weekly figures need of the :func:`viewing_sessions`, which the builds of one run compute only once."""
-    return reused(viewing_sessions(events, site).select("origin", "start_date", "reached"))
+    sessions = reused(_landings_and_outcomes(events, site), alone=viewing_sessions(events, site))
+    return sessions.where(F.col("reached").isNotNull()).select("origin", "start_date", "reached")
+
+
+def session_landings(events: DataFrame, site: SiteSettings) -> DataFrame:
+    """The sessions that viewed any page, excluded or not, with their ``origin`` and ``entry_path``."""
+    sessions = reused(_landings_and_outcomes(events, site), alone=viewing_sessions(events, site.with_all_pages()))
+    return sessions.select(*SESSION, "origin", "entry_path")
 
 
 def click_sessions(events: DataFrame, site: SiteSettings) -> DataFrame:
@@ -202,9 +227,36 @@ def last_form_step(site: SiteSettings) -> Measure:
     return seq.overall(F.max, F.when(F.col("path") == site.form_path, F.col("step")))
 
 
+def event_counts(events: DataFrame, site: SiteSettings) -> DataFrame:
+    """The feed as rows that each stand for ``n`` events, which the builds of one run count only once.
+
+    They keep the ``event_date``, the site's ``host``, the ``event_name`` of page views and submissions, the latter's
+    ``week_start``, whether there was ``no_session_id``, and the newest ``loaded_at``.
+    """
+    host, name = F.col("host"), F.col("event_name")
+    submitted_in = F.when(name == FORM_SUBMIT, week_start("ts"))
+    singly = events.withColumns({"week_start": submitted_in, "no_session_id": F.isnull("session_id"), "n": F.lit(1)})
+    # Other hosts and names are lumped together, so that the calendar bounds the number of rows.
+    counted = singly.groupBy(
+        "event_date",
+        F.when(host == site.host, host).alias("host"),
+        F.when(name.isin(PAGE_VIEW, FORM_SUBMIT), name).alias("event_name"),
+        "week_start",
+        "no_session_id",
+    ).agg(F.max("loaded_at").alias("loaded_at"), F.sum("n").alias("n"))
+    return reused(counted, alone=singly)
+
+
+def feed_dates(events: DataFrame) -> DataFrame:
+    """Rows that hold the feed's first and last ``event_date`` and ``loaded_at``, which a run finds only once."""
+    times = [name for name in ("event_date", "loaded_at") if name in events.columns]
+    ends = (F.struct(*(end(name).alias(name) for name in times)) for end in (F.min, F.max))
+    return reused(events.agg(F.array(*ends).alias("ends")).select(F.inline("ends")), alone=events)
+
+
 def latest_event_date(events: DataFrame) -> Column:
     """The feed's last reporting day, as a scalar subquery."""
-    return events.agg(F.max("event_date")).scalar()
+    return feed_dates(events).agg(F.max("event_date")).scalar()
 
 
 def earliest_event_date(events: DataFrame) -> Column:
@@ -214,4 +266,4 @@ def earliest_event_date(events: DataFrame) -> Column:
 
 def latest_delivery_date(events: DataFrame) -> Column:
     """The day of the newest delivery, which is "today" as far as the data knows, as a scalar subquery."""
-    return events.agg(F.to_date(F.max("loaded_at"))).scalar()
+    return feed_dates(events).agg(F.to_date(F.max("loaded_at"))).scalar()

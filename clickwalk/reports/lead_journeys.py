@@ -170,7 +170,7 @@ def channel_attribution(leads: DataFrame, events: DataFrame, site: SiteSettings)
 
 def organic_landings(events: DataFrame, site: SiteSettings) -> DataFrame:
     """The sessions that came from organic search, each with its ``landing_path``."""
-    sessions = pageviews.viewing_sessions(events, site.with_all_pages())
+    sessions = pageviews.session_landings(events, site)
     return sessions.where(F.col("origin") == GOOGLE_ORGANIC).select(*SESSION, F.col("entry_path").alias("landing_path"))
 
 

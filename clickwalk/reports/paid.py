@@ -22,7 +22,7 @@ from clickwalk.parallel import together
 from clickwalk.reports.lead_journeys import lead_journeys, leads_per_session
 from clickwalk.reports.traffic import funnel_nodes
 from clickwalk.settings import SiteSettings
-from clickwalk.sinks.scratch import materialize
+from clickwalk.sinks.scratch import materialize, reused
 
 UNTAGGED_ADS = "google ads (untagged)"
 
@@ -192,7 +192,7 @@ def ads_full_funnel(
     )
     extent, journeys = together(
         spark,
-        lambda: paid_extent(paid_page_views(page_views, paid, site)),
+        lambda: reused(paid_extent(paid_page_views(page_views, paid, site))),
         lambda: lead_journeys(leads, page_views, site),
     )
     reached = pageviews.views_of(page_views, site, site.form_path, site.confirmation_path).select(*SESSION).distinct()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,14 +33,20 @@ FEED_DATES: Mapping[str, str] = {
 }
 
 
+def _total_where(condition: Column) -> Column:
+    """An aggregate of rows that each stand for ``n`` records: how many records meet a condition."""
+    return F.sum(F.when(condition, F.col("n")).otherwise(0))
+
+
 def capture_rates(events: DataFrame, leads: DataFrame, site: SiteSettings) -> DataFrame:
     """Per week: page views that lost their session id, and ad sessions and leads that kept their tags."""
 
     def measure(rows: DataFrame, time: str, hit: Column) -> DataFrame:
-        return rows.select(week_start(time), hit.alias("hit"))
+        return rows.select(week_start(time), hit.alias("hit"), F.lit(1).alias("n"))
 
+    views = pageviews.page_view_events(pageviews.event_counts(events, site), site)
     measures = {
-        "no_session_id": measure(pageviews.page_view_events(events, site), "event_date", F.isnull("session_id")),
+        "no_session_id": views.select(week_start("event_date"), F.col("no_session_id").alias("hit"), "n"),
         "campaign_id": measure(pageviews.click_sessions(events, site), "start_date", F.isnotnull("campaign_id")),
         "lead_utm": measure(leads, "submitted_at", is_filled("utm_source")),
         "lead_visitor_id": measure(leads, "submitted_at", is_filled("visitor_id")),
@@ -48,7 +54,7 @@ def capture_rates(events: DataFrame, leads: DataFrame, site: SiteSettings) -> Da
     return (
         stack("measure", measures)
         .groupBy("measure", "week_start")
-        .agg(F.count("*").alias("total"), F.count_if("hit").alias("n"))
+        .agg(F.sum("n").alias("total"), _total_where(F.col("hit")).alias("n"))
         .withColumn("rate", F.col("n") / F.col("total"))
     )
 
@@ -75,16 +81,17 @@ def submission_reconciliation(
         settled(confirmations), submissions, ["visitor_id"], ["ts"], last_lead_at=seq.previous("submitted_at")
     )
     leaked = F.coalesce(F.col("last_lead_at") < F.col("confirmed_at") - slack, F.lit(True))
+    counts, one = pageviews.on_site(pageviews.event_counts(events, site), site), F.lit(1).alias("n")
     sources = {
-        "tracked": pageviews.on_site(events, site).where(F.col("event_name") == "form_submit").select(week_start("ts")),
-        "archived": leads.select(week_start("submitted_at")),
+        "tracked": counts.where(F.col("event_name") == pageviews.FORM_SUBMIT).select("week_start", "n"),
+        "archived": leads.select(week_start("submitted_at"), one),
     }
     outcomes = {"confirmed": F.lit(True), "leaked": leaked}
     return (
         stack("what", sources)
-        .unionByName(matched.select(memberships(outcomes).alias("what"), week_start("confirmed_at")))
+        .unionByName(matched.select(memberships(outcomes).alias("what"), week_start("confirmed_at"), one))
         .groupBy("week_start")
-        .agg(*(F.count_if(F.col("what") == name).alias(name) for name in (*sources, *outcomes)))
+        .agg(*(_total_where(F.col("what") == name).alias(name) for name in (*sources, *outcomes)))
         .withColumn("tracked_ratio", F.try_divide("tracked", "archived"))
     )
 
@@ -113,15 +120,21 @@ def heavy_visitors(views: DataFrame, min_share: float = 0.001) -> DataFrame:
 
 
 def source_freshness(
-    feeds: Mapping[str, DataFrame], today: Column, green_lag: int = 1, amber_lag: int = 7
+    feeds: Mapping[str, DataFrame], today: Column, green_lag: int = 1, amber_lag: int = 7, counted: Collection[str] = ()
 ) -> DataFrame:
-    """Per feed named in ``FEED_DATES``: the days that it really covers, and a ``health`` from its lag."""
-    days = {name: rows.select(F.to_date(FEED_DATES[name]).alias("day")) for name, rows in feeds.items()}
+    """Per feed named in ``FEED_DATES``: the days that it really covers, and a ``health`` from its lag.
+
+    In the feeds that are already ``counted``, each row stands for ``n`` records.
+    """
+    days = {
+        name: rows.select(F.to_date(FEED_DATES[name]).alias("day"), "n" if name in counted else F.lit(1).alias("n"))
+        for name, rows in feeds.items()
+    }
     spans = (
         stack("feed", days)
         .groupBy("feed")
         .agg(
-            F.count("*").alias("records"),
+            F.sum("n").alias("records"),
             F.min("day").alias("first_day"),
             F.max("day").alias("last_day"),
             F.count_distinct("day").alias("days"),
@@ -139,12 +152,13 @@ def source_freshness(
 
 def metric_anomalies(events: DataFrame, leads: DataFrame, signups: DataFrame, site: SiteSettings) -> DataFrame:
     """Compare each day with the median of the same weekday in the four weeks before it."""
+    views, one = pageviews.page_view_events(pageviews.event_counts(events, site), site), F.lit(1).alias("n")
     dated = {
-        "pageviews": pageviews.page_view_events(events, site).select(F.col("event_date").alias("metric_date")),
-        "leads": leads.select(F.to_date("submitted_at").alias("metric_date")),
-        "signups": signups.select(F.to_date("created_at").alias("metric_date")),
+        "pageviews": views.select(F.col("event_date").alias("metric_date"), "n"),
+        "leads": leads.select(F.to_date("submitted_at").alias("metric_date"), one),
+        "signups": signups.select(F.to_date("created_at").alias("metric_date"), one),
     }
-    counts = stack("metric", dated).groupBy("metric", "metric_date").agg(F.count("*").alias("n"))
+    counts = stack("metric", dated).groupBy("metric", "metric_date").agg(F.sum("n").alias("n"))
     days = Window.partitionBy("metric").orderBy("metric_date")
     earlier = [F.lag("n", lag).over(days) for lag in (7, 14, 21, 28)]
     median = (sum(earlier) - F.least(*earlier) - F.greatest(*earlier)) / 2

@@ -113,7 +113,7 @@ def week_over_week(weekly: DataFrame, today: Column) -> DataFrame:
 
 def complete_weeks(events: DataFrame) -> DataFrame:
     """The ``week_start`` of every week whose seven days all lie within the feed's reporting days."""
-    span = events.agg(
+    span = pageviews.feed_dates(events).agg(
         F.next_day(F.date_sub(F.min("event_date"), 1), "Mon").alias("first_monday"),
         F.date_sub(F.max("event_date"), 6).alias("latest_start"),
     )

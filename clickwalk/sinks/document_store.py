@@ -31,6 +31,8 @@ _MANIFEST = {"payload_key": "string", "payload_file": "string", "bytes": "bigint
 # Builds that run side by side take turns at publishing.
 _ONE_WRITER = Lock()
 
+_Files = dict[str, tuple[Location, datetime]]
+
 
 class DocumentStore:
     """JSON documents of any size, of which each key answers with its newest build. It has one writer at a time."""
@@ -72,7 +74,7 @@ class DocumentStore:
         """Each key with the time of its newest build."""
         return self.builds().groupBy("payload_key").agg(F.max("built_at").alias("built_at"))
 
-    def files(self) -> dict[str, tuple[Location, datetime]]:
+    def files(self) -> _Files:
         """Each key's current file and its build time."""
         return {row.payload_key: (self._root / row.payload_file, row.built_at) for row in self.current().collect()}
 
@@ -81,15 +83,16 @@ class DocumentStore:
         live = {key: dirname(file.path) for key, (file, _) in self.files().items()}
         return [old for key in sorted(live) for old in self._payloads(key).expired(live[key])]
 
-    def read(self, schema: str, keys: Collection[str] | None = None) -> DataFrame:
+    def read(self, schema: str, keys: Collection[str] | None = None, files: _Files | None = None) -> DataFrame:
         """The ``payload_key``, ``built_at`` and parsed ``document`` of all or some keys, unless it is lost or damaged.
 
-        The parser streams through a file and skips what ``schema`` does not declare, however large that is.
+        The parser streams through a file and skips what ``schema`` does not declare, however large that is. Callers
+        that read several times can pass the store's :meth:`files`, so that the manifest is consulted only once.
         """
         reader = self._spark.read.schema(schema).options(multiLine=True, mode="DROPMALFORMED")
         parsed = (
             reader.json(file.path).select(F.lit(key), time_literal(built_at), F.struct("*"))
-            for key, (file, built_at) in self.files().items()
+            for key, (file, built_at) in (self.files() if files is None else files).items()
             if (keys is None or key in keys) and file.exists()
         )
         columns = f"payload_key string, built_at timestamp_ntz, document struct<{schema}>"

@@ -130,7 +130,11 @@ def reuse_scope() -> Iterator[None]:
             folder.remove()
 
 
-def reused(rows: DataFrame) -> DataFrame:
-    """``rows``, computed only once inside a :func:`reuse_scope` however often they are asked for."""
-    copy_of = _copy_in_scope.get()
-    return rows if copy_of is None else copy_of(rows)
+def reused(rows: DataFrame, alone: DataFrame | None = None) -> DataFrame:
+    """``rows``, computed only once inside a :func:`reuse_scope` however often they are asked for.
+
+    Some summaries pay off only if they are shared. ``alone`` is what to read in their place outside such a scope.
+    """
+    if (copy_of := _copy_in_scope.get()) is not None:
+        return copy_of(rows)
+    return rows if alone is None else alone

@@ -1,17 +1,46 @@
 """The builds of one run share the cluster and what they compute, with the results that each has alone."""
 
+import json
 from itertools import product
 from pathlib import Path
 from threading import Barrier
 
+import pytest
+
 from clickwalk.functions.channels import CHATGPT, DIRECT, GOOGLE_ADS
-from clickwalk.jobs import nightly
+from clickwalk.jobs import dashboards, nightly
 from clickwalk.jobs.nightly import LiveView, NightlyRun
+from clickwalk.jobs.output import Output
 from clickwalk.operators import pageviews
-from clickwalk.sinks.scratch import scratch_scope, shared_folder
+from clickwalk.reports import lead_journeys, trends
+from clickwalk.sinks.scratch import reuse_scope, scratch_scope, shared_folder
 from clickwalk.sources.tables import Tables
 from tests.builders import SITE, event, rows, table, visit
 
+ODD_EVENTS = [
+    *visit("/careers", SITE.form_path, "/about-us", event_source="google") * 2,
+    *visit("/careers", session_id=2, event_source="google"),
+    *visit(None, "/", session_id=3, days=20, ts=None),
+    event("/", session_id=4, event_name="scroll"),
+    event("/", session_id=5, event_date=None, loaded_at=None),
+    event("/", session_id=None),
+    event("/", visitor_id=None, days=8),
+    event("/", host=None, days=-9),
+    event("/", event_name=None, days=30),
+    *[event("/", event_name="form_submit", days=7, session_id=None)] * 2,
+    event("/", event_name="form_submit", host="docs.example.com"),
+]
+
+
+def with_pass_count(events):
+    passes = events.sparkSession.sparkContext.accumulator(0)
+
+    def count_pass(batches):
+        passes.add(1)
+        yield from batches
+
+    return events.coalesce(1).mapInArrow(count_pass, events.schema), passes
+
 
 def test_reports_are_built_side_by_side_and_their_watcher_last(output, monkeypatch):
     under_way = Barrier(3, timeout=60)
@@ -58,6 +87,36 @@ def test_a_run_finds_its_sessions_once_and_leaves_no_copy(spark, output):
     assert passes.value == 1 and set(Path(shared_folder(spark)).iterdir()) == before
 
 
+@pytest.mark.parametrize("feed", [ODD_EVENTS, []], ids=["odd", "empty"])
+def test_a_run_reads_the_feed_once_for_its_dates_and_once_for_outcomes_and_landings(spark, feed):
+    def figures(events):
+        dates = spark.range(1).select(pageviews.latest_event_date(events), pageviews.latest_delivery_date(events))
+        sessions = pageviews.session_outcomes(events, SITE), lead_journeys.organic_landings(events, SITE)
+        return [rows(result) for result in (dates, trends.complete_weeks(events), *sessions)]
+
+    events = table(spark, "web_events", feed)
+    watched, passes = with_pass_count(events)
+    with reuse_scope():
+        shared = figures(watched)
+    assert shared == figures(events) and passes.value <= 2
+
+
+@pytest.mark.parametrize("feed", [ODD_EVENTS, []], ids=["odd", "empty"])
+def test_the_health_document_of_a_run_takes_all_its_counts_from_one_pass(spark, awkward, tmp_path, feed):
+    def document(events, folder):
+        output = Output(spark, str(tmp_path / folder))
+        tables = Tables(lambda name: events if name == "web_events" else getattr(awkward, name))
+        dashboards.build_feed_health(tables, SITE, output)
+        return json.loads(Path(output.document_path(dashboards.HEALTH_KEY)).read_text())
+
+    events = table(spark, "web_events", feed)
+    watched, passes = with_pass_count(events)
+    with reuse_scope():
+        shared = document(watched, "shared")
+    # The other two passes are for the ad-click sessions and the confirmations.
+    assert shared == document(events, "alone") and passes.value <= 3
+
+
 def test_origins_and_outcomes_are_found_without_sorting_the_events(awkward, capsys):
     pageviews.viewing_sessions(awkward.web_events, SITE).select("origin", "start_date", "reached").explain()
     assert "Sort" not in capsys.readouterr().out
