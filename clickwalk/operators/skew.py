Plan each batch of stream_event_ingest from one count of its rows

Symptom: stream_event_ingest read a delivery up to ten times, to count it, to search it for floods, and to sample and then move each part of each table.
Evidence: On 0.06 GB of input the three deliveries were scanned 24 times, and the run read 53,849,200 rows in 67 stages and 193 task CPU seconds.
Fix: One count by day now sizes the tasks in place of range sampling and limits the flood search to days that can hold one; a few late or sessionless rows are set apart in one pass, and the receipt reads the stored batch once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1275 -> 1130 s, shuffle 2.54 -> 3.03 GB, spill 0.00 -> 0.00 GB, read 9.48 -> 4.74 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 336 -> 84 MB; at 6 GB of input CPU 5693 -> 4684 s, shuffle 15.21 -> 18.14 GB, spill 0.00 -> 0.00 GB, read 54.86 -> 28.58 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 436 -> 202 MB; with hot keys, at 1 GB of input CPU 1234 -> 1148 s, shuffle 2.61 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 9.15 -> 4.67 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 336 -> 84 MB.

@@ -86,6 +86,11 @@ class HotKeys:
         return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
 
 
+def hot_size(spark: SparkSession, total: int) -> float:
+    """The number of rows from which :func:`find_hot_keys` takes a key for hot, in a table of ``total`` rows."""
+    return int(spark.conf.get(HOT_KEY_ROWS, "0")) or max(_MIN_HOT_ROWS, total / shuffle_partitions(spark))
+
+
 def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
     """Estimate which keys are hot, from one pass over the key columns that shuffles almost nothing.
 

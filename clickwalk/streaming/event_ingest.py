@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import math
+from collections import Counter
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickwalk.functions.dates import date_literal
 from clickwalk.functions.text import first_match
 from clickwalk.operators.pageviews import has_session
 from clickwalk.operators.reshape import stack
-from clickwalk.operators.skew import find_hot_keys
+from clickwalk.operators.skew import find_hot_keys, hot_size, shuffle_partitions
 from clickwalk.parallel import together
 from clickwalk.sinks.scratch import materialize
 from clickwalk.sinks.stored_tables import AppendTable
@@ -22,6 +26,10 @@ _BY_DAY = ["event_date", *(name for name in _CONTENT if name != "event_date")]
 _EVENT = {"event_key": "binary", **WEB_EVENTS}
 _SET_ASIDE = _EVENT | {"reason": "string"}
 _COUNTS = ("received", "stored", "quarantined", "duplicates", "late")
+# Fewer rows are not worth a task, and so a file, of their own.
+_MIN_TASK_ROWS = 10_000
+# Up to this share of a batch, storing some of its rows costs less than reading it again to find them.
+_MAX_SHARE_APART = 0.25
 
 
 def _with_key(rows: DataFrame) -> DataFrame:
@@ -29,21 +37,65 @@ def _with_key(rows: DataFrame) -> DataFrame:
     return rows.withColumn("event_key", F.unhex(F.sha2(content, 256)))
 
 
-def _without_floods(rows: DataFrame) -> DataFrame:
-    """Reduce any event with more copies than one task should get to its first delivery, where the copies lie."""
-    hot = find_hot_keys(rows, _CONTENT)
+def _on_days(days: Sequence[date | None]) -> Column:
+    """Whether a row is of one of the ``days``. Never null itself."""
+    day = F.col("event_date")
+    return F.when(day.isNull(), None in days).otherwise(day.isin(list(filter(None, days)))) if days else F.lit(False)
+
+
+def _census(rows: DataFrame) -> DataFrame:
+    """Per ``event_date`` and ``has_session``: the number ``n`` of rows, and the ``most_copies`` that an event can have.
+
+    Copies share a hash bucket, so the fullest bounds them. Without a flood it holds about half a task's share or less.
+    """
+    bucket = F.pmod(F.xxhash64(*_CONTENT), F.lit(2 * shuffle_partitions(rows.sparkSession)))
+    buckets = rows.groupBy("event_date", has_session().alias("has_session"), bucket).count()
+    totals = F.sum("count").alias("n"), F.max("count").alias("most_copies")
+    return buckets.groupBy("event_date", "has_session").agg(*totals)
+
+
+def _without_floods(rows: DataFrame, census: Sequence[Row]) -> tuple[DataFrame, Sequence[Row]]:
+    """Reduce any event with more copies than one task should get to its first delivery, where the copies lie.
+
+    Only the days on which the ``census`` leaves room for one are searched. That of the remaining rows is returned too.
+    """
+    flood = hot_size(rows.sparkSession, sum(part.n for part in census))
+    crowded = [part.event_date for part in census if part.most_copies >= flood]
+    hot = find_hot_keys(rows.where(_on_days(crowded)), _CONTENT)
     if not hot:
-        return rows
+        return rows, census
     firsts = rows.where(hot.matches()).groupBy(*_CONTENT).agg(F.min("loaded_at").alias("loaded_at"))
-    return rows.where(~hot.matches()).unionByName(materialize(firsts))
+    remaining = rows.where(~hot.matches()).unionByName(materialize(firsts))
+    return remaining, _census(remaining).collect()
+
 
+def _in_day_order(rows: DataFrame, census: Sequence[Row]) -> DataFrame:
+    """Give each row a ``task`` and move it there, so that tasks get equally many rows, of few days.
 
-def _first_deliveries(rows: DataFrame) -> DataFrame:
+    The days are laid end to end at their known sizes, and a row's place in its day is the hash of its content.
+    Partitioning by range would compute ``rows`` once more, only to sample them.
+    """
+    sizes: Counter[date] = Counter()
+    for part in census:
+        sizes[part.event_date or date.min] += part.n
+    tasks = min(shuffle_partitions(rows.sparkSession), math.ceil(sizes.total() / _MIN_TASK_ROWS))
+    if tasks <= 1:
+        return rows.withColumn("task", F.lit(0)).repartition(1)
+    spans, start = [], 0
+    for day, size in sorted(sizes.items()):
+        spans += [date_literal(day), F.struct(F.lit(start).alias("start"), F.lit(size).alias("size"))]
+        start += size
+    span = F.create_map(*spans)[F.coalesce("event_date", date_literal(date.min))]
+    place = span["start"] + F.pmod(F.xxhash64(*_CONTENT), span["size"])
+    return rows.withColumn("task", (place * tasks / sizes.total()).cast("int")).repartitionById(tasks, "task")
+
+
+def _first_deliveries(rows: DataFrame, census: Sequence[Row]) -> DataFrame:
     """Each event once, with its key. The one shuffle that brings copies together also gathers the days."""
-    copies = Window.partitionBy(*_BY_DAY).orderBy(F.asc_nulls_last("loaded_at"))
-    numbered = rows.repartitionByRange(*_BY_DAY).withColumn("copy", F.row_number().over(copies))
+    copies = Window.partitionBy(*_BY_DAY, "task").orderBy(F.asc_nulls_last("loaded_at"))
+    numbered = _in_day_order(rows, census).withColumn("copy", F.row_number().over(copies))
     # A digest does not compress, so it is added after the rows have moved.
-    return _with_key(numbered.where(F.col("copy") == 1).drop("copy"))
+    return _with_key(numbered.where(F.col("copy") == 1).drop("copy", "task"))
 
 
 class EventIngest(StreamJob):
@@ -67,18 +119,26 @@ class EventIngest(StreamJob):
         return events.select(*WEB_EVENTS)
 
     def apply(self, batch: str, rows: DataFrame) -> None:
-        received = materialize(rows.groupBy("event_date").agg(F.count("*").alias("n")))
-        days, arrived = self.events.partitions_of(received), _without_floods(rows)
+        received = materialize(_census(rows))
+        reopened = self._reopened(self.events, self.events.partitions_of(received))
+        arrived, census = _without_floods(rows, received.collect())
+        # Rows without a session and rows to look up have several readers. If they are few, one pass finds them for all.
+        unusual = arrived.where(~has_session() | _on_days(reopened))
+        unusual_rows = sum(part.n for part in census if not part.has_session or part.event_date in reopened)
+        if reopened and unusual_rows <= _MAX_SHARE_APART * sum(part.n for part in census):
+            unusual = materialize(unusual)
         reason = first_match([(F.isnull("visitor_id"), "no visitor id"), (F.isnull("session_id"), "no session id")])
 
-        def land(table: AppendTable, own: DataFrame) -> None:
-            new = _first_deliveries(self._unknown(table, own, days))
+        def land(table: AppendTable, source: DataFrame, with_session: bool) -> None:
+            is_own, own = has_session() == with_session, [part for part in census if part.has_session == with_session]
+            days = [part.event_date for part in own]
+            new = _first_deliveries(self._unknown(table, source.where(is_own), unusual.where(is_own), days), own)
             table.append(batch, new.withColumn("reason", reason), gathered=True)
 
         together(
             self.spark,
-            lambda: land(self.events, arrived.where(has_session())),
-            lambda: land(self.quarantine, arrived.where(~has_session())),
+            lambda: land(self.events, arrived, with_session=True),
+            lambda: land(self.quarantine, unusual, with_session=False),
         )
         self._receipts.append(batch, self._receipt(batch, received))
 
@@ -87,26 +147,33 @@ class EventIngest(StreamJob):
         return self._receipts.read().groupBy("event_date").agg(*(F.sum(name).alias(name) for name in _COUNTS))
 
     @staticmethod
-    def _unknown(table: AppendTable, rows: DataFrame, days: list[date]) -> DataFrame:
-        """The rows whose event is not in ``table``. Only those of a day that it already has need looking up."""
+    def _reopened(table: AppendTable, days: list[date]) -> list[date]:
+        """Those of the ``days`` that ``table`` already has."""
         stored = {day for batch in table.batches() for day in table.batch_partitions(batch)}
-        reopened = [day for day in days if str(day) in stored]
+        return [day for day in days if str(day) in stored]
+
+    @classmethod
+    def _unknown(cls, table: AppendTable, rows: DataFrame, doubtful: DataFrame, days: list[date]) -> DataFrame:
+        """The ``rows``, which are of these ``days``, whose event is not in ``table``.
+
+        Only those of a day that it already has need looking up. They are read from ``doubtful``, which holds them all.
+        """
+        reopened = cls._reopened(table, days)
         if not reopened:
             return rows
-        is_reopened = F.col("event_date").isin(reopened).eqNullSafe(True)
-        known = table.read(reopened).select("event_key")
-        unknown = _with_key(rows.where(is_reopened)).join(known, "event_key", "left_anti")
-        return rows.where(~is_reopened).unionByName(unknown.drop("event_key"))
+        is_reopened, known = _on_days(reopened), table.read(reopened).select("event_key")
+        unknown = _with_key(doubtful.where(is_reopened)).join(known, "event_key", "left_anti").drop("event_key")
+        return unknown if reopened == days else rows.where(~is_reopened).unionByName(unknown)
 
     def _receipt(self, batch: str, received: DataFrame) -> DataFrame:
         """A batch's counts, taken from what it has stored so that a replay arrives at the same."""
         stored, one = self.events.read_batch(batch), F.lit(1).alias("n")
+        late, not_late = F.datediff(F.to_date("loaded_at"), "event_date") > 1, F.lit(False).alias("late")
         counted = {
-            "received": received,
-            "stored": stored.select("event_date", one),
-            "quarantined": self.quarantine.read_batch(batch).select("event_date", one),
-            "late": stored.where(F.datediff(F.to_date("loaded_at"), "event_date") > 1).select("event_date", one),
+            "received": received.select("event_date", "n", not_late),
+            "stored": stored.select("event_date", one, late.alias("late")),
+            "quarantined": self.quarantine.read_batch(batch).select("event_date", one, not_late),
         }
         totals = (F.sum(F.when(F.col("what") == name, F.col("n")).otherwise(0)).alias(name) for name in counted)
-        receipt = stack("what", counted).groupBy("event_date").agg(*totals)
+        receipt = stack("what", counted).groupBy("event_date").agg(*totals, F.count_if("late").alias("late"))
         return receipt.withColumn("duplicates", F.col("received") - F.col("stored") - F.col("quarantined"))

@@ -121,6 +121,37 @@ def test_ingest_counts_floods_of_copies_within_and_across_deliveries(spark, tmp_
     assert rows(job.current()) == [(at().date(), 126, 2, 1, 123, 1)]
 
 
+def test_ingest_reads_a_new_a_partly_late_and_a_repeated_delivery_three_times_each(spark, tmp_path, at_scale):
+    job, passes = EventIngest(spark, str(tmp_path)), spark.sparkContext.accumulator(0)
+
+    def count_pass(batches):
+        passes.add(1)
+        yield from batches
+
+    first = [event(None), event(None), event("/", visitor_id=None), event("/", event_date=None, loaded_at=None)]
+    again = [event(None, loaded_at=at(days=5)), event("/a", loaded_at=at(days=5)), event("/", visitor_id=None)]
+    next_day = [event(f"/{n}", days=1) for n in range(15)] + [event("/", days=1, session_id=None)]
+    for number, delivery in enumerate([first, again + next_day, again], 1):
+        events = table(spark, "web_events", delivery)
+        job.apply(str(number), events.coalesce(1).mapInArrow(count_pass, events.schema))
+        assert passes.value == 3 * number
+    assert rows(job.current()) == [
+        (None, 1, 1, 0, 0, 0),
+        (at().date(), 9, 2, 1, 6, 1),
+        (at(days=1).date(), 16, 15, 1, 0, 0),
+    ]
+
+
+def test_ingest_spreads_a_crowded_day_evenly_and_still_brings_its_copies_together(spark, tmp_path):
+    twice = table(spark, "web_events", visit("/") * 2).crossJoin(spark.range(20_000))
+    day = F.date_add("event_date", F.when(F.col("id") < 300, F.col("id") % 3 + 1).otherwise(0).cast("int"))
+    job = EventIngest(spark, str(tmp_path))
+    job.apply("0", job.prepare(twice.withColumns({"engagement_ms": F.col("id"), "event_date": day})))
+    files = rows(job.events.read().withColumn("file", F.input_file_name()).groupBy("event_date", "file").count())
+    sizes = [size for _, _, size in files]
+    assert sum(sizes) == 20_000 and sizes[4:] == [100] * 3 and all(4_400 < size < 5_400 for size in sizes[:4])
+
+
 def test_the_live_funnel_equals_the_batch_funnel(spark, awkward, awkward_dir, feed_events):
     named = top_values(steps_of(pageviews.site_walk(awkward.web_events, SITE)), "path", SITE.funnel_pages)
     job = feed_events(lambda folder: LiveFunnel(spark, folder, SITE, named))
