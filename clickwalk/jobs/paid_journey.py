@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from clickwalk.jobs.output import Output
 from clickwalk.jobs.sections import FunnelChart, without_identities
-from clickwalk.operators.pageviews import site_views
+from clickwalk.operators.pageviews import page_view_events, site_views
+from clickwalk.operators.skew import hot_size
 from clickwalk.parallel import together
-from clickwalk.reports import paid
+from clickwalk.reports import paid, traffic
 from clickwalk.settings import SiteSettings, require
 from clickwalk.sinks.documents import RenderedList, records, render_list
-from clickwalk.sinks.scratch import materialize, scratch_scope
+from clickwalk.sinks.scratch import earlier_copy, materialize, scratch_scope
 from clickwalk.sources.literals import literal_rows
 from clickwalk.sources.tables import Tables
 
@@ -30,6 +31,15 @@ def store_paid_sessions(events: DataFrame, campaigns: DataFrame, site: SiteSetti
     return output.replace_table(SESSION_TABLE, paid.paid_sessions(events, campaigns, site))
 
 
+def _may_have_hot_sessions(events: DataFrame, site: SiteSettings) -> bool:
+    """True unless the all-traffic build of this run has counted the sessions, and even the longest fits a task."""
+    counted = earlier_copy(traffic.feed_extent(page_view_events(events, site)))
+    if counted is None:
+        return True
+    extent = counted.first()
+    return extent.longest_session >= hot_size(events.sparkSession, extent.pageviews)
+
+
 def _funnels(views: DataFrame, sessions: DataFrame, site: SiteSettings) -> dict[str, FunnelChart]:
     moves = paid.paid_moves(views, sessions, site)
     return {
@@ -61,7 +71,7 @@ def build_paid_journey(tables: Tables, site: SiteSettings, output: Output) -> Da
     events, stats = tables.web_events, tables.campaign_stats
     campaigns = paid.current_campaigns(tables.campaign_history, site)
     sessions = store_paid_sessions(events, campaigns, site, output)
-    page_views = materialize(paid.paid_page_views(events, sessions, site))
+    page_views = materialize(paid.paid_page_views(events, sessions, site, _may_have_hot_sessions(events, site)))
     views = site_views(page_views, site)
     funnels, (counts, outcomes), (extent, spend, spend_list) = together(
         output.spark,

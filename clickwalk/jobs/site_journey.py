@@ -13,7 +13,7 @@ from clickwalk.parallel import together
 from clickwalk.reports import traffic
 from clickwalk.settings import SiteSettings, require
 from clickwalk.sinks.documents import records
-from clickwalk.sinks.scratch import materialize, scratch_scope
+from clickwalk.sinks.scratch import materialize, reused, scratch_scope
 from clickwalk.sources.literals import literal_rows
 from clickwalk.sources.tables import Tables
 
@@ -48,7 +48,7 @@ def build_site_journey(tables: Tables, site: SiteSettings, output: Output) -> Da
         output.spark,
         lambda: FunnelChart.of(traffic.site_funnel(walk, site), site.max_steps),
         lambda: _graph_sections(walk, site),
-        traffic.feed_extent(pageviews.page_view_events(events, site)).first,
+        lambda: reused(traffic.feed_extent(pageviews.page_view_events(events, site))).first(),
     )
     funnel.check("site", sum(page["entries"] for page in graph["pages"]))
 

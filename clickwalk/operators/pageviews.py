@@ -261,7 +261,7 @@ def latest_event_date(events: DataFrame) -> Column:
 
 def earliest_event_date(events: DataFrame) -> Column:
     """The feed's first reporting day, as a scalar subquery."""
-    return events.agg(F.min("event_date")).scalar()
+    return feed_dates(events).agg(F.min("event_date")).scalar()
 
 
 def latest_delivery_date(events: DataFrame) -> Column:

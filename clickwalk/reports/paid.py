@@ -17,7 +17,7 @@ from clickwalk.operators.funnel import booked_or_exit, count_moves, fold_moves
 from clickwalk.operators.pageviews import SESSION, has_session
 from clickwalk.operators.ranking import latest_per_key, top_values
 from clickwalk.operators.sessions import build_walk, cut_at_confirmation, steps_of
-from clickwalk.operators.skew import lookup, settled
+from clickwalk.operators.skew import is_small, lookup, settled
 from clickwalk.parallel import together
 from clickwalk.reports.lead_journeys import lead_journeys, leads_per_session
 from clickwalk.reports.traffic import funnel_nodes
@@ -144,9 +144,14 @@ def campaign_outcomes(conversions: DataFrame) -> DataFrame:
     return totals.withColumn("place", F.row_number().over(ranking))
 
 
-def paid_page_views(events: DataFrame, paid: DataFrame, site: SiteSettings) -> DataFrame:
-    """The paid sessions' page_view events, whatever their path: all that the paid reports need of the feed."""
+def paid_page_views(events: DataFrame, paid: DataFrame, site: SiteSettings, may_be_hot: bool = True) -> DataFrame:
+    """The paid sessions' page_view events, whatever their path: all that the paid reports need of the feed.
+
+    If a session ``may_be_hot``, looking for it takes another pass over the feed.
+    """
     page_views = pageviews.page_view_events(events, site).where(has_session()).select(*_PAGE_VIEW_COLUMNS)
+    if not may_be_hot and not is_small(paid):
+        return page_views.join(paid.select(*SESSION), SESSION, "left_semi")
     return lookup(page_views, paid.select(*SESSION), SESSION, "left_semi")
 
 

@@ -20,7 +20,7 @@ from clickwalk.operators.reshape import memberships
 from clickwalk.operators.sessions import build_walk, dwell_seconds, steps_of
 from clickwalk.operators.skew import settled
 from clickwalk.settings import SiteSettings
-from clickwalk.sinks.scratch import materialize
+from clickwalk.sinks.scratch import materialize, reused
 
 # The slices that the dashboard offers. A period is the feed's last so many days, or all of it.
 PERIODS = {"all": None, "28 days": 28, "7 days": 7}
@@ -99,6 +99,7 @@ def site_hops(walk: DataFrame, site: SiteSettings) -> tuple[DataFrame, Naming]:
 def site_graph(walk: DataFrame, site: SiteSettings) -> DataFrame:
     """The page graph as one table of kinds 'page', 'edge' and 'entry'."""
     hops, node = site_hops(walk, site)
+    hops = reused(hops)
     named = walk.select("visitor_id", node(F.col("path")).alias("path"))
     pages = graph.page_stats(hops, named, "visitor_id").select(
         F.lit("page").alias("kind"),
@@ -160,6 +161,7 @@ def feed_extent(page_views: DataFrame) -> DataFrame:
     """One row on the page_view events that have a session id: their days, number, sessions and visitors.
 
     They are counted before paths are looked at, so that a report can say how many sessions it left out.
+    ``longest_session`` is the most that any one session has.
     """
     sessions = (
         page_views.where(F.col("session_id").isNotNull())
@@ -172,4 +174,5 @@ def feed_extent(page_views: DataFrame) -> DataFrame:
         F.coalesce(F.sum("n"), F.lit(0)).alias("pageviews"),
         F.count("visitor_id").alias("sessions"),
         F.count_distinct("visitor_id").alias("visitors"),
+        F.coalesce(F.max(F.when(pageviews.has_session(), F.col("n"))), F.lit(0)).alias("longest_session"),
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, field
@@ -18,6 +18,7 @@ from clickwalk.sinks.files import TemporaryFolder
 
 _made_in_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("made_in_scope", default=None)
 _copy_in_scope: ContextVar[Callable[[DataFrame], DataFrame] | None] = ContextVar("copy_in_scope", default=None)
+_known_in_scope: ContextVar[Sequence[_Reusable]] = ContextVar("known_in_scope", default=())
 _folder_of: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 _local_folder_of: WeakKeyDictionary[SparkSession, str] = WeakKeyDictionary()
 
@@ -121,10 +122,11 @@ def reuse_scope() -> Iterator[None]:
                     _made_in_scope.reset(own_scope)
             return entry.table
 
-    token = _copy_in_scope.set(copy_of)
+    token, known_token = _copy_in_scope.set(copy_of), _known_in_scope.set(known)
     try:
         yield
     finally:
+        _known_in_scope.reset(known_token)
         _copy_in_scope.reset(token)
         for folder in made:
             folder.remove()
@@ -138,3 +140,8 @@ def reused(rows: DataFrame, alone: DataFrame | None = None) -> DataFrame:
     if (copy_of := _copy_in_scope.get()) is not None:
         return copy_of(rows)
     return rows if alone is None else alone
+
+
+def earlier_copy(rows: DataFrame) -> DataFrame | None:
+    """The copy that :func:`reused` has made of ``rows`` in this scope, if any. Nothing is computed."""
+    return next((entry.table for entry in _known_in_scope.get() if entry.rows.sameSemantics(rows)), None)

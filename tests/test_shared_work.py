@@ -8,12 +8,13 @@ from threading import Barrier
 import pytest
 
 from clickwalk.functions.channels import CHATGPT, DIRECT, GOOGLE_ADS
-from clickwalk.jobs import dashboards, nightly
+from clickwalk.jobs import dashboards, nightly, paid_journey
 from clickwalk.jobs.nightly import LiveView, NightlyRun
 from clickwalk.jobs.output import Output
 from clickwalk.operators import pageviews
-from clickwalk.reports import lead_journeys, trends
-from clickwalk.sinks.scratch import reuse_scope, scratch_scope, shared_folder
+from clickwalk.operators.skew import HOT_KEY_ROWS
+from clickwalk.reports import lead_journeys, paid, traffic, trends
+from clickwalk.sinks.scratch import reuse_scope, reused, scratch_scope, shared_folder
 from clickwalk.sources.tables import Tables
 from tests.builders import SITE, event, rows, table, visit
 
@@ -117,6 +118,26 @@ def test_the_health_document_of_a_run_takes_all_its_counts_from_one_pass(spark,
     assert shared == document(events, "alone") and passes.value <= 3
 
 
+def test_the_nightly_views_read_a_large_feed_eight_times(spark, awkward, at_scale, configure, output):
+    configure(HOT_KEY_ROWS, 100_000)
+    events, passes = with_pass_count(table(spark, "web_events", visit("/", "/a", click_id="c") + ODD_EVENTS[-7:]))
+    tables = Tables(lambda name: events if name == "web_events" else getattr(awkward, name))
+    headlines = dict(rows(NightlyRun(output).start(tables, SITE), "job", "headline"))
+    assert (headlines["site_journey_build"], headlines["paid_journey_build"]) == (1, 1)
+    assert passes.value == 8
+
+
+@pytest.mark.parametrize(("feed", "hot"), [([], False), (ODD_EVENTS, False), (ODD_EVENTS * 4, True)])
+def test_paid_views_skip_the_search_for_hot_sessions_only_if_the_run_has_ruled_them_out(spark, at_scale, feed, hot):
+    events, sessions = table(spark, "web_events", feed), table(spark, "web_events", visit("/"))
+    with reuse_scope():
+        assert paid_journey._may_have_hot_sessions(events, SITE)
+        reused(traffic.feed_extent(pageviews.page_view_events(events, SITE)))
+        assert paid_journey._may_have_hot_sessions(events, SITE) == hot
+    plain, searched = (rows(paid.paid_page_views(events, sessions, SITE, may_be_hot)) for may_be_hot in (False, True))
+    assert plain == searched
+
+
 def test_origins_and_outcomes_are_found_without_sorting_the_events(awkward, capsys):
     pageviews.viewing_sessions(awkward.web_events, SITE).select("origin", "start_date", "reached").explain()
     assert "Sort" not in capsys.readouterr().out
